@@ -14,13 +14,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.boxes import clamp, squared_length
+from kerbside.functions.boxes import squared_length
 from kerbside.functions.draws import DEFAULT_SEED
 from kerbside.operators.cars import CAR, endpoints
 from kerbside.workspace import materialize, task_count
 
 ZONES = 4
-GRID_CELLS = 256
+GRID_CELLS = 128
 SEEDING_STARTS, SEEDING_STEPS = 16, 100
 
 
@@ -65,7 +65,7 @@ def nearest_centre(position: Column) -> Column:
     )
 
 
-def _seed_centres(sites: DataFrame, group: str, k: int, cell_size: float, seed: int) -> DataFrame:
+def _seed_centres(sites: DataFrame, group: str, k: int, seed: int) -> DataFrame:
     @F.arrow_udf("array<struct<x: double, y: double>>")
     def seeded(summaries: pa.Array) -> pa.Array:
         def centres(cells: pa.StructArray) -> list[dict]:
@@ -74,8 +74,10 @@ def _seed_centres(sites: DataFrame, group: str, k: int, cell_size: float, seed:
 
         return pa.array([centres(summary.values) for summary in summaries])
 
-    place = (clamp(F.floor(F.col(axis) / cell_size), 0, GRID_CELLS - 1) for axis in "xy")
-    cells = sites.groupBy(group, *place).agg(_weighted_mean().withField("weight", F.sum("weight")).alias("cell"))
+    extent = F.greatest(*(F.max(axis) - F.min(axis) for axis in "xy"))
+    gridded = sites.join(sites.groupBy(group).agg((extent / GRID_CELLS).alias("cell_size")), group)
+    place = (F.floor(F.try_divide(axis, "cell_size")) for axis in "xy")
+    cells = gridded.groupBy(group, *place).agg(_weighted_mean().withField("weight", F.sum("weight")).alias("cell"))
     dealt = cells.repartition(task_count(sites.sparkSession), group)
     summaries = dealt.groupBy(group).agg(F.sort_array(F.collect_list("cell")).alias("cells"))
     return summaries.select(group, seeded("cells").alias("centres"))
@@ -106,15 +108,15 @@ def _lloyd_step(sites: DataFrame, models: DataFrame, group: str, k: int, toleran
 
 
 def fit_zones(
-    positions: DataFrame, group: str, cell_size: float, tolerance: float, k: int = ZONES, seed: int = DEFAULT_SEED
+    positions: DataFrame, group: str, tolerance: float, k: int = ZONES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Per group, the `centres` of `k` non-empty clusters of its (`x`, `y`) positions and their `cost`.
 
     A group with fewer different positions gets fewer centres. Each centre lies within `tolerance` of its
-    members' mean. `cell_size` is the side of a cell of the seeding grid, in the positions' unit.
+    members' mean.
     """
     sites = materialize(positions.groupBy(group, "x", "y").agg(F.count("*").alias("weight")))
-    models, finished = _seed_centres(sites, group, k, cell_size, seed), []
+    models, finished = _seed_centres(sites, group, k, seed), []
     while True:
         step = materialize(_lloyd_step(sites, models, group, k, tolerance))
         finished.append(step.where("settled").select(group, "centres", "cost"))
@@ -136,7 +138,7 @@ def car_positions(track_log: DataFrame, at: str = "start") -> DataFrame:
 
 def fit_video_zones(positions: DataFrame, k: int = ZONES, seed: int = DEFAULT_SEED) -> DataFrame:
     """`fit_zones` for each video's pixel positions."""
-    return fit_zones(positions, "video_id", cell_size=16, tolerance=0.5, k=k, seed=seed)
+    return fit_zones(positions, "video_id", tolerance=0.5, k=k, seed=seed)
 
 
 def assign_video_zones(positions: DataFrame, models: DataFrame) -> DataFrame:
@@ -156,7 +158,7 @@ def zone_flows(track_log: DataFrame, videos: DataFrame, k: int = ZONES, seed: in
     cars = endpoints(track_log).join(videos.where(F.col("camera").isNotNull()), "video_id")
     trips = materialize(cars.select("camera", *(place.alias(name) for name, place in zip(ends, relative))))
     positions = trips.select("camera", F.inline(F.array(*ends)))
-    models = fit_zones(positions, "camera", cell_size=1 / 128, tolerance=0.0005, k=k, seed=seed)
+    models = fit_zones(positions, "camera", tolerance=0.0005, k=k, seed=seed)
 
     zones = {f"{name}_zone": nearest_centre(F.col(name))["zone"] for name in ends}
     centres = [F.get("centres", f"{name}_zone")[axis].alias(f"{name}_{axis}") for name in ends for axis in "xy"]

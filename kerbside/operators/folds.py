@@ -222,7 +222,8 @@ def fold_series(
     blocks = BlockFold(rule, keys, ["_position"], SERIES_BLOCK_BITS, SERIES_RUN_UP)
     folded = blocks.run(number_rows(unique, keys, order, "_position"))
     if measures:
-        folded = running(folded, keys, ["_position"], measures, blocks.block())
+        integers = {name: (kind, F.col(source).cast("bigint")) for name, (kind, source) in measures.items()}
+        folded = running(folded, keys, ["_position"], integers, blocks.block())
     return _fold_short_series(short_rows, keys, order, rule, prefer, measures).unionByName(folded.drop("_position"))
 
 
