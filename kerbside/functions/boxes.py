@@ -35,10 +35,15 @@ class Edges(NamedTuple):
         """The box in the corner columns `x_min`, `y_min`, `x_max` and `y_max`."""
         return cls(*(corner.cast("double") for corner in _fields(source, *CORNERS)))
 
+    @property
+    def area(self) -> Column:
+        """The product of the sides."""
+        return (self.right - self.left) * (self.bottom - self.top)
+
     def box(self) -> "Box":
         """The same box by centre and size."""
         left, top, right, bottom = self
-        return Box((left + right) / 2, (top + bottom) / 2, right - left, bottom - top)
+        return Box((left + right) * 0.5, (top + bottom) * 0.5, right - left, bottom - top)
 
     def scaled(self, width: Column, height: Column) -> "Edges":
         """A relative box in the pixels of a picture."""
@@ -83,7 +88,8 @@ class Box(NamedTuple):
 
     def edges(self) -> Edges:
         """The same box by its sides."""
-        return Edges(self.x - self.w / 2, self.y - self.h / 2, self.x + self.w / 2, self.y + self.h / 2)
+        half_w, half_h = self.w * 0.5, self.h * 0.5
+        return Edges(self.x - half_w, self.y - half_h, self.x + half_w, self.y + half_h)
 
     def scaled(self, width: Column, height: Column) -> "Box":
         """A relative box in the pixels of a picture."""
@@ -101,15 +107,30 @@ def intersection(a: Edges, b: Edges) -> Column:
     return F.greatest(width, F.lit(0.0)) * F.greatest(height, F.lit(0.0))
 
 
+def touches(a: Edges, b: Edges) -> Column:
+    """Whether two boxes have a point in common: a cheap test that every overlapping pair passes."""
+    across = (a.left <= F.greatest(b.left, b.right)) & (b.left <= F.greatest(a.left, a.right))
+    return across & (a.top <= F.greatest(b.top, b.bottom)) & (b.top <= F.greatest(a.top, a.bottom))
+
+
 def union(a: Box, b: Box) -> Column:
     """The area that two boxes cover together."""
     return a.area + b.area - intersection(a.edges(), b.edges())
 
 
+def overlap_share(common: Column, area_a: Column, area_b: Column) -> Column:
+    """The IoU of two boxes from their areas and the area that they have in `common`; 0 without overlap."""
+    return F.when(common > 0, F.try_divide(common, area_a + area_b - common)).otherwise(0.0)
+
+
 def iou(a: Box, b: Box) -> Column:
     """Intersection over union; 0 without overlap."""
-    common = intersection(a.edges(), b.edges())
-    return F.when(common > 0, common / (a.area + b.area - common)).otherwise(0.0)
+    return overlap_share(intersection(a.edges(), b.edges()), a.area, b.area)
+
+
+def edges_iou(a: Edges, b: Edges) -> Column:
+    """`iou` for boxes that are given by their sides."""
+    return overlap_share(intersection(a, b), a.area, b.area)
 
 
 def hull(a: Edges, b: Edges) -> Edges:

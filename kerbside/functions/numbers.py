@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A bigint has 2 ** 6 bits.
+WORD_BITS = 6
+
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division of non-negative numbers, with no detour through floating point."""
@@ -15,3 +18,21 @@ def part_of(position: Column, size: Column | int, parts: Column | int) -> Column
     Part i runs from floor(size * i / parts) to just before floor(size * (i + 1) / parts).
     """
     return quotient((position + 1) * parts - 1, size)
+
+
+def word_of(number: Column | str) -> Column:
+    """The run of 64 consecutive integers that a number belongs to."""
+    return F.shiftright(number, WORD_BITS)
+
+
+def bit_of(number: Column | str) -> Column:
+    """A bigint with the one bit that stands for the number within its `word_of`."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, F.lit(1 << WORD_BITS)).cast("int"))
+
+
+def count_in_word(number: Column | str) -> Column:
+    """The aggregate that counts different non-null numbers in a group whose key includes their `word_of`.
+
+    Unlike `count_distinct` it shuffles one bigint per group, however many rows and repeats the group has.
+    """
+    return F.coalesce(F.bit_count(F.bit_or(bit_of(number))), F.lit(0))

@@ -103,7 +103,7 @@ def code_text(numbers: Column) -> Column:
     return F.array_join(F.transform(numbers, lambda at: F.substring(F.lit(CODE_SYMBOLS), at + 1, 1)), "")
 
 
-def padded(value: Column | str, width: int) -> Column:
-    """A value as text, filled with blanks on the left up to `width`. Longer values are never cut."""
+def padded(value: Column | str, width: int, filler: str = " ") -> Column:
+    """A value as text, filled on the left up to `width`. Longer values are never cut."""
     text = (F.col(value) if isinstance(value, str) else value).cast("string")
-    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), " ")
+    return F.lpad(text, F.greatest(F.octet_length(text), F.lit(width)), filler)

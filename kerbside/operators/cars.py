@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.boxes import CORNERS, Edges, squared_length
-from kerbside.functions.numbers import quotient
+from kerbside.functions.numbers import WORD_BITS, count_in_word, quotient, word_of
 from kerbside.functions.vehicles import HEAVY_CLASSES, box_area, exit_edge, has_shrunk_away, turn_direction
 from kerbside.operators.folds import Rule, fold_series
 from kerbside.operators.kinematics import TRACE_SPACING, blend_velocity, steadied_area
-from kerbside.operators.ordered import counter_block, first_per
+from kerbside.operators.ordered import first_per
 
 CAR = ["video_id", "car_id"]
 GALLERY_TILE_PIXELS = 80
@@ -95,11 +95,12 @@ def endpoints(track_log: DataFrame) -> DataFrame:
 
     Rows are first reduced per car and 64 frames, with a bit for each frame, so only these summaries shuffle.
     """
-    slot = F.pmod("frame", F.lit(64))
-    earliest, latest = (F.shiftleft(slot, 32) + sign * F.col("obj_id").cast("bigint") for sign in (1, -1))
+    # One number orders a stretch's rows by frame, with the lowest `obj_id` of a frame outermost.
+    place = F.shiftleft(F.pmod("frame", F.lit(1 << WORD_BITS)), 32)
+    earliest, latest = place + F.col("obj_id"), place - F.col("obj_id")
     centres = car_rows(track_log).select(*CAR, "frame", "obj_id", *exact_centre())
-    stretches = centres.groupBy(*CAR, counter_block("frame", 6)).agg(
-        F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), slot.cast("int")))).alias("points"),
+    stretches = centres.groupBy(*CAR, word_of("frame")).agg(
+        count_in_word("frame").alias("points"),
         F.min("frame").alias("start_frame"),
         F.max("frame").alias("end_frame"),
         *(F.min_by(axis, earliest).alias(f"start_{axis}") for axis in "xy"),

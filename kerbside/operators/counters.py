@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import count_in_word, word_of
 from kerbside.operators.cleaning import plausible_detections
-from kerbside.operators.ordered import counter_block, every_frame, running
+from kerbside.operators.ordered import FRAME, counter_block, every_frame, running
 from kerbside.workspace import materialize
 
 # Learning the empty road: the rate in the quietest frames, how fast extra vehicles lower it, the number of
@@ -22,37 +23,34 @@ def last_frames(rows: DataFrame) -> DataFrame:
     return rows.groupBy("video_id").agg(F.max("frame").alias("last_frame"))
 
 
-def _count_per_frame(extents: DataFrame, **events: DataFrame) -> DataFrame:
-    """For every frame, the number of rows that each of the named tables has in it."""
+def _box_counts(boxes: DataFrame, number: str, name: str) -> DataFrame:
+    """Partial counts that add up to each frame's boxes with a different `number`."""
+    return boxes.groupBy(*FRAME, word_of(number)).agg(count_in_word(number).alias(name)).select(*FRAME, name)
+
+
+def _per_frame(extents: DataFrame, *partial_counts: DataFrame) -> DataFrame:
+    """Every frame up to its video's `last_frame`, with the sums of the tables' count columns."""
     entries = every_frame(extents)
-    for name, rows in events.items():
-        marked = rows.select("video_id", "frame", F.lit(True).alias(name))
-        entries = entries.unionByName(marked, allowMissingColumns=True)
-    return materialize(entries.groupBy("video_id", "frame").agg(*(F.count(name).alias(name) for name in events)))
-
-
-def count_cars(track_log: DataFrame, extents: DataFrame | None = None) -> DataFrame:
-    """Per frame, the cars confirmed so far and the boxes matched to a track.
-
-    `extents` gives each video's `last_frame`; by default it is the highest frame of the log.
-    """
-    cars = track_log.where(F.col("car_id") > 0).groupBy("video_id", "car_id")
-    frames = _count_per_frame(
-        last_frames(track_log) if extents is None else extents,
-        new_cars=cars.agg(F.min("frame").alias("frame")),
-        cars_matched=track_log.where(is_matched()).select("video_id", "frame", "obj_id").distinct(),
-    )
+    for counts in partial_counts:
+        entries = entries.unionByName(counts, allowMissingColumns=True)
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in entries.columns if name not in FRAME)
+    return materialize(entries.groupBy(*FRAME).agg(*sums))
+
+
+def count_cars(track_log: DataFrame, extents: DataFrame) -> DataFrame:
+    """Per frame up to the `last_frame` in `extents`, the cars confirmed so far and the boxes matched to a track."""
+    cars = track_log.where(F.col("car_id") > 0).groupBy("video_id", "car_id").agg(F.min("frame").alias("frame"))
+    debuts = cars.select(*FRAME, F.lit(1).alias("new_cars"))
+    frames = _per_frame(extents, debuts, _box_counts(track_log.where(is_matched()), "obj_id", "cars_matched"))
     totals = running(frames, ["video_id"], ["frame"], {"cars_total": ("sum", "new_cars")}, counter_block("frame"))
-    return totals.where(F.col("frame") >= 1).select("video_id", "frame", "cars_total", "cars_matched")
+    return materialize(totals.where(F.col("frame") >= 1).select(*FRAME, "cars_total", "cars_matched"))
 
 
 def background_schedule(detections: DataFrame, videos: DataFrame) -> DataFrame:
     """How fast each frame may teach the empty road: the closer to the quietest frame so far, the faster."""
     vehicles = plausible_detections(detections, videos).where("is_vehicle")
-    frames = _count_per_frame(
-        last_frames(detections).join(videos, "video_id", "left_semi"),
-        vehicles=vehicles.select("video_id", "frame", "source_obj_id").distinct(),
-    ).where(F.col("frame") >= 1)
+    extents = last_frames(detections).join(videos, "video_id", "left_semi")
+    frames = _per_frame(extents, _box_counts(vehicles, "source_obj_id", "vehicles")).where(F.col("frame") >= 1)
     fewest = {"fewest": ("min", F.least("vehicles", F.lit(FEWEST_AT_START)))}
     excess = F.col("vehicles") - F.col("fewest")
     return running(frames, ["video_id"], ["frame"], fewest, counter_block("frame")).withColumns(

@@ -1,9 +1,9 @@
 """Judging a detector against the label files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.boxes import Box, Edges, iou
+from kerbside.functions.boxes import Box, Edges, intersection, iou, overlap_share
 from kerbside.operators.classification import image_set_name
 from kerbside.operators.decoding import CELLS_PER_PICTURE, GRID_SIDE, grid_box, grid_place, picture_box, square_box
 from kerbside.operators.ordered import running
@@ -23,17 +23,30 @@ def result_boxes(cells: DataFrame, images: DataFrame, anchors: Anchors, origin:
     return kept.select(*images.columns, "y_class", "cell", "score", *pixels.clipped(origin, width, height).columns())
 
 
+def _outline(box: Box) -> Column:
+    """A box with its corners and area worked out, ready to be compared many times."""
+    return F.struct(*box.edges().columns(), box.area.alias("area"))
+
+
 def proposals(cells: DataFrame, images: DataFrame, anchors: Anchors) -> DataFrame:
     """Per image that has any, the relative `boxes` that survive pairwise suppression by objectness alone."""
     classless = cells.withColumn("class_probs", F.array(F.lit(1.0)))
     kept = suppress_pairwise(classless, anchors).join(images.select("image_id", "width", "height"), "image_id")
-    return kept.groupBy("image_id").agg(F.collect_list(F.struct(*picture_box(Box.of()).columns())).alias("boxes"))
+    outlined = kept.select("image_id", _outline(picture_box(Box.of())).alias("box"))
+    return outlined.groupBy("image_id").agg(F.collect_list("box").alias("boxes"))
 
 
 def best_overlaps(labels: DataFrame, proposed: DataFrame) -> DataFrame:
-    """Each label with `best_iou`, its highest IoU with any of its image's `proposals`; 0 without overlap."""
-    best = F.array_max(F.transform("boxes", lambda box: iou(Box.of(), Box.of(box))))
-    return labels.join(proposed, "image_id", "left").withColumn("best_iou", F.coalesce(best, F.lit(0.0))).drop("boxes")
+    """For each label its `best_iou`, the highest with any of its image's `proposals`; 0 without overlap.
+
+    An image has at most one proposal per cell of the network.
+    """
+    label, box = F.col("label"), F.col("box")
+    outlined = labels.select("image_id", "box_no", _outline(Box.of()).alias("label"))
+    pairs = outlined.join(proposed, "image_id", "left").withColumn("box", F.explode_outer("boxes"))
+    common = F.when(box.isNotNull(), intersection(Edges.of(label), Edges.of(box)))
+    best = F.max(overlap_share(common, label["area"], box["area"]))
+    return pairs.groupBy("image_id", "box_no").agg(best.alias("best_iou"))
 
 
 def running_recall(cells: DataFrame, images: DataFrame, labels: DataFrame, anchors: Anchors) -> DataFrame:
@@ -78,7 +91,7 @@ def _responsible_fits(cells: DataFrame, labels: DataFrame, anchors: Anchors) ->
     )
     col, row = grid_place()
     guess = F.struct(*Box(*(value / GRID_SIDE for value in grid_box(anchors))).columns())
-    guesses = cells.select("image_id", col.alias("col"), row.alias("row"), "cell", guess.alias("guess"), "objectness", "class_probs")
+    guesses = cells.withColumns({"col": col, "row": row, "guess": guess})
 
     truth, box, origin = Box.of(F.col("truth")), Box.of(F.col("guess")), {"x": F.lit(0.0), "y": F.lit(0.0)}
     fit = F.struct(

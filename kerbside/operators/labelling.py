@@ -47,12 +47,16 @@ def box_rows(frames: DataFrame) -> DataFrame:
     return frames.select("video_id", "frame", F.inline("boxes"))
 
 
-def frame_headers(frames: DataFrame, cells: DataFrame, videos: DataFrame) -> DataFrame:
-    """The `box_count` of every frame of the labelled videos, also of those in which nothing was seen."""
+def labelled_extents(cells: DataFrame, videos: DataFrame) -> DataFrame:
+    """The `last_frame` of each known video that has cells: its catalogued length, or else as far as cells go."""
     seen = cells.groupBy("video_id").agg(F.max("frame").alias("last_seen")).join(videos, "video_id")
-    timeline = every_frame(seen.select("video_id", F.greatest("last_seen", "frame_count").alias("last_frame")))
+    return seen.select("video_id", F.greatest("last_seen", "frame_count").alias("last_frame"))
+
+
+def frame_headers(frames: DataFrame, extents: DataFrame) -> DataFrame:
+    """The `box_count` of every frame up to its video's last, also of those in which nothing was seen."""
     counts = frames.select("video_id", "frame", F.size("boxes").alias("box_count"))
-    return timeline.join(counts, ["video_id", "frame"], "left").fillna({"box_count": 0})
+    return every_frame(extents).join(counts, ["video_id", "frame"], "left").fillna({"box_count": 0})
 
 
 def plan_frame_work(videos: DataFrame, nodes: int = 8, workers_per_node: int = 4) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from kerbside.workspace import materialize, task_count
 
+FRAME = ["video_id", "frame"]
+
 COUNTER_BLOCK_BITS = 12
 SORTED_BLOCK_BITS = 16
 
@@ -33,7 +35,9 @@ def counter_block(counter: Column | str, bits: int = COUNTER_BLOCK_BITS) -> Colu
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Order, block: Column | None) -> DataFrame:
     if block is not None:
-        return rows.withColumn("_block", block)
+        # Stating the join's null filters here lets both readers of the rows share the shuffles before them.
+        blocked = rows.withColumn("_block", block)
+        return blocked.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "_block")))
     # Range bounds come from a sample, so the blocks are stored before anything relies on them.
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     return materialize(ordered.withColumn("_block", F.shiftright(F.monotonically_increasing_id(), SORTED_BLOCK_BITS)))
@@ -58,18 +62,21 @@ def running(
     earlier = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     inside = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
-    summaries, carried, results = [], {}, {}
+    summaries, carried, partial, results = [], {}, {}, {}
     for name, (kind, value) in measures.items():
         aggregate, combine = _KINDS[kind]
-        carry = f"_carry_{name}"
+        carry, so_far = f"_carry_{name}", f"_inside_{name}"
         summaries.append(aggregate(value).alias(carry))
         carried[carry] = aggregate(carry).over(earlier)
-        results[name] = combine(F.col(carry), aggregate(value).over(inside))
+        partial[so_far] = aggregate(value).over(inside)
+        results[name] = combine(F.col(carry), F.col(so_far))
 
     blocks = blocked.groupBy(*keys, "_block").agg(F.count("*").alias("_rows"), *summaries).withColumns(carried)
     if size:
         blocks = blocks.withColumn(size, F.sum("_rows").over(group))
-    return blocked.join(blocks.drop("_rows"), [*keys, "_block"]).withColumns(results).drop("_block", *carried)
+    # The window needs the rows dealt by block anyway, so the summaries join them there and nothing is broadcast.
+    joined = blocked.join(blocks.drop("_rows").hint("shuffle_hash"), [*keys, "_block"])
+    return joined.withColumns(partial).withColumns(results).drop("_block", *carried, *partial)
 
 
 def number_rows(

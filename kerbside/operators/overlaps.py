@@ -3,22 +3,32 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.boxes import CORNERS, Box, Edges, clamp, hull, intersection, iou, squared_length
+from kerbside.functions.boxes import CORNERS, Box, Edges, clamp, edges_iou, hull, intersection, squared_length, touches
 from kerbside.functions.vehicles import is_vehicle, repaired_class
 from kerbside.operators.cars import CAR, boxed_rows, pixel_centre, velocities
+from kerbside.operators.ordered import FRAME
 from kerbside.operators.staged_tracking import FARTHEST, HALVES_SHARE, ISOLATED_IOU, MERGED_IOU
 from kerbside.workspace import materialize
 
-FRAME = ["video_id", "frame"]
 DUPLICATE_IOU = 0.6
 
 # The outermost tiles reach to infinity, which limits the copies of a box whatever its size.
 TILE_PIXELS, TILES_PER_SIDE = 512, 16
 
+_PAIR = [*FRAME, "obj_a", "obj_b"]
+
+
+def _extent(side: str | None = None) -> Edges:
+    """The extent of a tiled row, or of side `a` or `b` of a pair."""
+    return Edges(*(F.col(f"{side}.{edge}" if side else edge) for edge in Edges._fields))
+
 
 def _tiled(rows: DataFrame, extent: Edges) -> DataFrame:
-    for axis, low, high in (("x", extent.left, extent.right), ("y", extent.top, extent.bottom)):
-        first, last = (clamp(edge / TILE_PIXELS, 0.0, TILES_PER_SIDE - 1.0).cast("int") for edge in (low, high))
+    """A copy of each row for every `tile` that it touches; `starts_x` and `starts_y` mark its first on an axis."""
+    rows = rows.withColumns(extent._asdict())
+    left, top, right, bottom = _extent()
+    for axis, ends in (("x", (left, right)), ("y", (top, bottom))):
+        first, last = (clamp(edge / TILE_PIXELS, 0.0, TILES_PER_SIDE - 1.0).cast("int") for edge in ends)
         tiles = F.sequence(first, F.greatest(first, last))
         rows = rows.select("*", F.posexplode(tiles).alias(f"offset_{axis}", f"tile_{axis}"))
     tile = F.col("tile_x") * TILES_PER_SIDE + F.col("tile_y")
@@ -26,77 +36,91 @@ def _tiled(rows: DataFrame, extent: Edges) -> DataFrame:
     return rows.withColumns({"tile": tile, **starts}).drop("offset_x", "offset_y", "tile_x", "tile_y")
 
 
-def join_nearby(
+def join_touching(
     left: DataFrame, right: DataFrame, left_extent: Edges | None = None, right_extent: Edges | None = None
 ) -> DataFrame:
-    """The pairs of rows in one frame whose extents share a tile, under the aliases `a` and `b`.
+    """The pairs of rows in one frame whose extents touch, under the aliases `a` and `b`.
 
     Every row is copied to the tiles that it touches, and the tile is part of the join key, so distant boxes
     are never compared. A pair is reported only in its first common tile. Extents default to `Box.tracked`.
     """
-    a, b = (
-        _tiled(rows, extent or Box.tracked().edges()).alias(name)
-        for name, rows, extent in (("a", left, left_extent), ("b", right, right_extent))
-    )
+    tracked = Box.tracked().edges()
+    a, b = _tiled(left, left_extent or tracked).alias("a"), _tiled(right, right_extent or tracked).alias("b")
     first_x, first_y = (F.col(f"a.starts_{axis}") | F.col(f"b.starts_{axis}") for axis in "xy")
-    return a.join(b.hint("merge"), [*FRAME, "tile"]).where(first_x & first_y)
+    # Neither side may be broadcast: the planner does not see how much the copies add. The frame sorts fastest.
+    same_tile = a.join(b.hint("merge"), ["frame", "video_id", "tile"])
+    return same_tile.where(touches(_extent("a"), _extent("b")) & first_x & first_y)
 
 
 def _pair_iou() -> Column:
-    return iou(Box.tracked("a"), Box.tracked("b"))
+    return edges_iou(_extent("a"), _extent("b"))
 
 
 def _distinct_pairs(boxes: DataFrame) -> DataFrame:
-    pairs = join_nearby(boxes, boxes).where(F.col("a.obj_id") < F.col("b.obj_id"))
+    pairs = join_touching(boxes, boxes).where(F.col("a.obj_id") < F.col("b.obj_id"))
     return pairs.withColumns({"obj_a": F.col("a.obj_id"), "obj_b": F.col("b.obj_id")})
 
 
+def _neighbours(boxes: DataFrame, identity: str) -> DataFrame:
+    """Each box with the `other` boxes that it touches and their `iou`.
+
+    A box also meets itself, with an IoU of 0, which keeps those without neighbours in the result.
+    """
+    own, other = F.col(f"a.{identity}"), F.col(f"b.{identity}")
+    shared = F.when(own != other, _pair_iou()).otherwise(0.0)
+    return join_touching(boxes, boxes).select(*FRAME, own, other.alias("other"), shared.alias("iou"))
+
+
 def vehicle_crowding(detections: DataFrame) -> DataFrame:
     """Each vehicle's greatest IoU with another vehicle of its frame, and how many it overlaps."""
     vehicles = detections.where(is_vehicle(repaired_class())).select(*FRAME, "obj_id", *CORNERS).distinct()
-    # Every box meets itself, which keeps those without neighbours in the result.
-    shared = F.when(F.col("a.obj_id") != F.col("b.obj_id"), _pair_iou()).otherwise(0.0)
-    pairs = join_nearby(vehicles, vehicles).select(*FRAME, "a.obj_id", shared.alias("iou"))
-    return pairs.groupBy(*FRAME, "obj_id").agg(
-        F.max("iou").alias("max_iou"), F.count_if(F.col("iou") > 0).alias("neighbours")
-    )
+    per_vehicle = _neighbours(vehicles, "obj_id").groupBy(*FRAME, "obj_id")
+    return per_vehicle.agg(F.max("iou").alias("max_iou"), F.count_if(F.col("iou") > 0).alias("neighbours"))
 
 
 def duplicate_pairs(detections: DataFrame, min_iou: float = DUPLICATE_IOU) -> DataFrame:
     """The pairs of detections, of any class, whose IoU is above `min_iou`."""
     pairs = _distinct_pairs(detections.select(*FRAME, "obj_id", "y_class", *CORNERS).distinct())
     same_class = F.col("a.y_class") == F.col("b.y_class")
-    scored = pairs.select(*FRAME, "obj_a", "obj_b", _pair_iou().alias("iou"), same_class.alias("same_class"))
-    return scored.where(F.col("iou") > min_iou)
+    return pairs.select(*_PAIR, _pair_iou().alias("iou"), same_class.alias("same_class")).where(F.col("iou") > min_iou)
 
 
-def occlusion(points: DataFrame, *columns: str) -> DataFrame:
-    """Each of the car points, with `columns`, and the other car that overlaps it most, the lowest on ties."""
-    shared = F.when(F.col("a.car_id") != F.col("b.car_id"), _pair_iou()).otherwise(0.0)
-    own = [f"a.{name}" for name in ("car_id", *columns)]
-    pairs = join_nearby(points, points).select(*FRAME, *own, shared.alias("iou"), (-F.col("b.car_id")).alias("rank"))
-    worst = pairs.groupBy(*CAR, "frame", *columns).agg(F.max(F.struct("iou", "rank")).alias("worst"))
+def occlusion(points: DataFrame) -> DataFrame:
+    """For each of the car points, the other car that overlaps it most, the lowest on ties."""
+    ranked = F.struct("iou", (-F.col("other")).alias("rank"))
+    worst = _neighbours(points, "car_id").groupBy(*CAR, "frame").agg(F.max(ranked).alias("worst"))
     overlap = F.col("worst.iou")
-    other = {"max_iou": overlap, "other_car_id": F.when(overlap > 0, -F.col("worst.rank"))}
-    return worst.withColumns(other).drop("worst")
+    other = F.when(overlap > 0, -F.col("worst.rank"))
+    return worst.select(*CAR, "frame", overlap.alias("max_iou"), other.alias("other_car_id"))
+
+
+def _vehicle_rows(track_log: DataFrame) -> DataFrame:
+    return boxed_rows(track_log).where(is_vehicle(F.col("y_class")))
+
+
+def _halves(track_log: DataFrame) -> DataFrame:
+    """The pairs of vehicle boxes that overlap enough to be one car, with the corners of the box around both."""
+    vehicles = _vehicle_rows(track_log).select(*FRAME, "obj_id", *CORNERS).distinct()
+    a, b = _extent("a"), _extent("b")
+    overlapping = intersection(a, b) > HALVES_SHARE * F.greatest(F.least(a.area, b.area), F.lit(0.0))
+    around = (corner.cast("int") for corner in hull(Edges.of("a"), Edges.of("b")).columns())
+    return _distinct_pairs(vehicles).where(overlapping).select(*_PAIR, *around)
 
 
 def split_boxes(track_log: DataFrame) -> DataFrame:
     """Overlapping vehicle boxes that may be halves of one car, and the isolated car that their union fits."""
-    vehicles = boxed_rows(track_log).where(is_vehicle(F.col("y_class"))).select(*FRAME, "obj_id", *CORNERS).distinct()
-    a, b = Box.tracked("a"), Box.tracked("b")
-    overlapping = intersection(a.edges(), b.edges()) > HALVES_SHARE * F.greatest(F.least(a.area, b.area), F.lit(0.0))
-    union = (corner.cast("int") for corner in hull(Edges.of("a"), Edges.of("b")).columns())
-    halves = materialize(_distinct_pairs(vehicles).where(overlapping).select(*FRAME, "obj_a", "obj_b", *union))
-
-    # Only the points just before such a frame can predict a fitting box.
-    ahead = velocities(track_log, *CORNERS).withColumn("frame", F.col("frame") + 1)
-    points = materialize(ahead.join(halves.select(*FRAME).distinct(), FRAME, "left_semi"))
-    isolated = occlusion(points, *CORNERS, "vx", "vy").where(F.col("max_iou") < ISOLATED_IOU)
-    predicted = isolated.withColumns({corner: F.col(corner) + F.col(f"v{corner[0]}") for corner in CORNERS})
-    fitting = join_nearby(halves, predicted).where(_pair_iou() > MERGED_IOU)
-    pair = [*FRAME, "obj_a", "obj_b"]
-    return halves.join(fitting.groupBy(*pair).agg(F.min("car_id").alias("car_id")), pair, "left")
+    halves = materialize(_halves(track_log))
+    # From here on a point stands in the frame that it predicts.
+    points = materialize(velocities(track_log, *CORNERS).withColumn("frame", F.col("frame") + 1).drop("run_no"))
+    own = Box.tracked()
+    predicted = own._replace(x=own.x + F.col("vx"), y=own.y + F.col("vy")).edges()
+    fits = join_touching(halves, points, right_extent=predicted).where(_pair_iou() > MERGED_IOU)
+    fitting = materialize(fits.select(*_PAIR, "car_id", *(f"b.{corner}" for corner in CORNERS)))
+
+    in_company = (F.col("a.car_id") != F.col("b.car_id")) & (_pair_iou() >= ISOLATED_IOU)
+    crowded = join_touching(fitting, points).where(in_company).select(*FRAME, "a.car_id")
+    isolated = fitting.join(crowded, [*CAR, "frame"], "left_anti")
+    return halves.join(isolated.groupBy(*_PAIR).agg(F.min("car_id").alias("car_id")), _PAIR, "left")
 
 
 def nearest_to_missing(track_log: DataFrame) -> DataFrame:
@@ -108,11 +132,11 @@ def nearest_to_missing(track_log: DataFrame) -> DataFrame:
             *(F.max_by(F.col(axis).cast("bigint") + F.col(f"v{axis}"), "frame").alias(axis) for axis in "xy"),
         )
     )
-    vehicles = boxed_rows(track_log).where(is_vehicle(F.col("y_class"))).select(*FRAME, "obj_id", *pixel_centre())
+    vehicles = _vehicle_rows(track_log).select(*FRAME, "obj_id", *pixel_centre())
     candidates = vehicles.join(missing, FRAME, "left_semi").distinct()
 
     x, y, reach = F.col("x"), F.col("y"), FARTHEST**0.5
-    near = join_nearby(missing, candidates, Edges(x - reach, y - reach, x + reach, y + reach), Edges(x, y, x, y))
+    near = join_touching(missing, candidates, Edges(x - reach, y - reach, x + reach, y + reach), Edges(x, y, x, y))
     distance = squared_length(*(F.col(f"a.{axis}") - F.col(f"b.{axis}") for axis in "xy"))
     nearest = (
         near.where(distance < FARTHEST)

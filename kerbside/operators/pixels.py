@@ -15,9 +15,9 @@ from pyspark.sql.types import StructType
 
 from kerbside.functions.boxes import CORNERS
 from kerbside.operators.cars import car_points
+from kerbside.operators.ordered import FRAME
 from kerbside.workspace import materialize, spread
 
-FRAME = ["video_id", "frame"]
 MAX_BROADCAST_BOXES = 1_000_000
 
 # A box is moving if more than this share of its core moves.

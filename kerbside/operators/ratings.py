@@ -3,7 +3,7 @@
 A game has `image_id`, `partner_id`, the round `pass_no`, and `wins`: per class, whether the image won.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.ordered import number_rows
@@ -23,7 +23,25 @@ def rating_change(own, other, won):
 def logged_games(comparisons: DataFrame) -> DataFrame:
     """The distinct scored comparisons of two different images, as games. The partner wins ties."""
     played = comparisons.where(F.col("scores").isNotNull() & (F.col("partner_id") != F.col("image_id")))
-    return played.select("image_id", "partner_id", "pass_no", verdicts(lambda own, other: own > other).alias("wins")).distinct()
+    wins = verdicts(lambda own, other: own > other)
+    return played.select("image_id", "partner_id", "pass_no", wins.alias("wins")).distinct()
+
+
+def _game_results(games: DataFrame, standings: DataFrame) -> DataFrame:
+    """One row for each side of each game, with the `gains` per class that the game brings it."""
+
+    def change(won: Column, class_no: Column) -> Column:
+        own, other = (F.coalesce(F.get(side, class_no), F.lit(0.0)) for side in ("own", "other"))
+        return rating_change(own, other, won.cast("int"))
+
+    for side, key in (("own", "image_id"), ("other", "partner_id")):
+        games = games.join(standings.select(F.col("player").alias(key), F.col("gains").alias(side)), key, "left")
+    scored = games.select("image_id", "partner_id", F.transform("wins", change).alias("gains"))
+    sides = F.array(
+        F.struct(F.col("image_id").alias("player"), "gains"),
+        F.struct(F.col("partner_id").alias("player"), F.transform("gains", lambda gain: -gain).alias("gains")),
+    )
+    return scored.select(F.inline(sides), F.lit(1).alias("games"))
 
 
 def replay(games: DataFrame) -> DataFrame:
@@ -32,27 +50,12 @@ def replay(games: DataFrame) -> DataFrame:
     All games of a round use the ratings from before it, so a round is two joins and one aggregation.
     """
     games = materialize(games)
-    gains = [f"gain_{class_no}" for class_no in range(OVERLAP_CLASSES)]
-    changes = [
-        rating_change(
-            *(F.coalesce(F.col(side)[gain], F.lit(0.0)) for side in ("own", "other")), F.col("wins")[at].cast("int")
-        ).alias(gain)
-        for at, gain in enumerate(gains)
-    ]
-    sides = F.posexplode(F.array("image_id", "partner_id")).alias("side", "player")
-    signed = [(F.col(gain) * (1 - 2 * F.col("side"))).alias(gain) for gain in gains]
-    totals = [F.sum(name).alias(name) for name in ("games", *gains)]
-
-    standings = games.limit(0).select(F.col("image_id").alias("player"), F.lit(0).cast("bigint").alias("games"))
-    standings = standings.withColumns(dict.fromkeys(gains, F.lit(0.0)))
+    gains = F.array(*(F.sum(F.col("gains")[class_no]) for class_no in range(OVERLAP_CLASSES)))
+    standings = games.sparkSession.createDataFrame([], "player bigint, gains array<double>, games bigint").limit(0)
     for (pass_no,) in sorted(games.select("pass_no").distinct().collect()):
-        played = games.where(F.col("pass_no") == pass_no)
-        for side, key in (("own", "image_id"), ("other", "partner_id")):
-            played = played.join(standings.select(F.col("player").alias(key), F.struct(*gains).alias(side)), key, "left")
-        results = played.select("image_id", "partner_id", *changes).select(sides, *gains)
-        entries = standings.unionByName(results.select("player", F.lit(1).alias("games"), *signed))
-        standings = materialize(entries.groupBy("player").agg(*totals))
-    ratings = F.array(*(START_RATING + F.col(gain) for gain in gains))
+        entries = standings.unionByName(_game_results(games.where(F.col("pass_no") == pass_no), standings))
+        standings = materialize(entries.groupBy("player").agg(gains.alias("gains"), F.sum("games").alias("games")))
+    ratings = F.transform("gains", lambda gain: START_RATING + gain)
     return standings.select(F.col("player").alias("image_id"), ratings.alias("ratings"), "games")
 
 

@@ -9,6 +9,7 @@ from kerbside.functions.sql import quoted
 
 MAX_RESULTS = 200
 MAX_JSON_ROWS = 100_000
+SEEK_ORDER = ("video_id", "start_frame", "car_id")
 
 
 def _row_json(columns: Sequence[str]) -> Column:
@@ -30,6 +31,14 @@ def search(spark: SparkSession, select: str, table: str, condition: str = "") ->
     return spark.sql(f"SELECT {select}\nFROM {quoted(table)} {where}")
 
 
+def with_seek_times(answer: DataFrame, videos: DataFrame) -> DataFrame:
+    """An answer in `SEEK_ORDER`, with its `start_frame` as `start_seconds`; null for an unknown video."""
+    rates = videos.select("video_id", F.col("fps").alias("video_fps"))
+    seconds = (F.col("start_frame") / F.col("video_fps")).alias("start_seconds")
+    timed = answer.join(rates, "video_id", "left").select(*map(quoted, answer.columns), seconds)
+    return timed.orderBy(*SEEK_ORDER)
+
+
 def top_results(spark: SparkSession, request: str, limit: int = MAX_RESULTS) -> DataFrame:
     """The first `limit` rows of a query, as `result_no` and `row_json`. Null members are left out."""
     query = request.strip().rstrip(";")
@@ -51,18 +60,15 @@ def to_json_array(rows: DataFrame, max_rows: int = MAX_JSON_ROWS) -> str:
     return f"[{','.join(objects)}]"
 
 
-def json_array_lines(stored: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """An answer of any size as a `line` per row; by `place`, the lines of each group read as one JSON array.
+def json_array_lines(stored: DataFrame) -> DataFrame:
+    """An answer of any size as a `line` per row; together, the lines read as one JSON array.
 
     The rows keep their order, and so must have been materialized.
     """
     place = F.col("place")
-    objects = stored.select(
-        F.struct(*per).alias("group"), F.monotonically_increasing_id().alias("place"), _row_json(stored.columns).alias("json")
-    )
-    ends = objects.groupBy("group").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    marks = ends.select(F.explode(F.array_distinct(F.array("first", "last"))).alias("place"), "first", "last")
-    line = F.concat(
-        F.when(place == F.col("first"), "[").otherwise(" "), "json", F.when(place == F.col("last"), "]").otherwise(",")
-    )
-    return objects.join(marks, "place", "left").select("group.*", "place", line.alias("line"))
+    objects = stored.select(F.monotonically_increasing_id().alias("place"), _row_json(stored.columns).alias("json"))
+    first, last = objects.agg(F.min(place), F.max(place)).first()
+    if first is None:
+        return stored.sparkSession.range(1, numPartitions=1).select(F.lit("[]").alias("line"))
+    opening, closing = F.when(place == first, "[").otherwise(" "), F.when(place == last, "]").otherwise(",")
+    return objects.select(F.concat(opening, "json", closing).alias("line"))

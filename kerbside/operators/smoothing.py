@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.arrays import argmax, doubles
 from kerbside.operators.folds import Rule, fold_series
-from kerbside.operators.ordered import with_previous
-
-FRAME = ["video_id", "frame"]
+from kerbside.operators.ordered import FRAME, with_previous
 
 # Exponential smoothing as (weight of the past, weight of the new value).
 METRIC_WEIGHTS = {"smooth_90": (0.9, 0.1), "smooth_95": (0.95, 0.05)}

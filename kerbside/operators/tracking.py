@@ -100,7 +100,8 @@ def number_cars(confirmations: DataFrame) -> DataFrame:
 def with_car_ids(linked: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
     """Linked rows with their `car_id`: the car's number, else the mark. `numbers` is a `number_cars` result."""
     if numbers is None:
-        numbers = number_cars(linked.where(F.col("car_obj") > 0).select(*CAR_KEY).distinct())
+        confirms = (F.col("car_frame") == F.col("frame")) & (F.col("car_obj") == F.col("obj_id"))
+        numbers = number_cars(linked.where(confirms).select(*CAR_KEY))
     return linked.join(numbers, list(CAR_KEY), "left").withColumn("car_id", F.coalesce("car_id", "car_obj"))
 
 

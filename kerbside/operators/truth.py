@@ -54,7 +54,6 @@ def label_files(labelled: DataFrame) -> DataFrame:
 
     return labelled.select(
         paths.derived_path(F.col("file_path"), paths.ANNOTATION_LABEL_PATH).alias("file_path"),
-        F.lit(1).alias("piece_no"),
         F.array_join(F.transform("labels", line), "").alias("text"),
     ).dropDuplicates(["file_path"])
 

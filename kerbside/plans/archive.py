@@ -8,6 +8,7 @@ from kerbside.operators import search
 from kerbside.operators.catalog import flatten_metadata
 from kerbside.operators.traffic import describe_videos
 from kerbside.sources import archive
+from kerbside.sources.named_files import stays_inside
 from kerbside.sources.sinks import write_lines, write_table
 from kerbside.sources.tables import read_table, read_tables
 from kerbside.workspace import materialize, output_folder
@@ -50,14 +51,19 @@ def track_log_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def track_log_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the archive as `videos/<video name>/out.log`, and quarantine rows with missing values."""
+    """Publish the archive as `videos/<video name>/out.log`.
+
+    Rows with missing values are quarantined, and so are videos whose name would lead out of the folder.
+    """
     folder = output_folder(spark, output_dir)
     track_log, videos = read_tables(spark, data_dir, "track_log", "videos")
     complete, incomplete = archive.split_complete_rows(track_log, videos)
-    lines = materialize(archive.export_lines(complete, videos))
+    paths = archive.log_paths(videos)
+    lines = materialize(archive.export_lines(complete)).join(paths, "video_id")
     write_table(incomplete, f"{folder}/quarantine/track_rows")
+    write_table(paths.where(~stays_inside(F.col("file_path"))), f"{folder}/quarantine/video_paths")
     archive.publish_logs(lines, folder)
-    return lines
+    return lines.select("video_id", "line_no", "file_path", "line_text")
 
 
 def video_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,21 +85,17 @@ def car_search(
     table: str = "track_log",
     condition: str = CAR_SEARCH_CONDITION,
 ) -> DataFrame:
-    """Search the archive and write the answer as JSON; by default, when each car was seen moving or standing.
+    """Search the archive and write the answer as a JSON array; by default, when each car moved or stood.
 
-    An answer with `video_id`, `start_frame` and `car_id` gains `start_seconds`, the place to seek to, and
-    is written as one array per video in that order. Any other answer is written as one array as it is.
+    An answer with `video_id`, `start_frame` and `car_id` is put in that order and gains `start_seconds`,
+    the place to seek the video to. Any other answer is written as it is.
     """
     _offer(spark, data_dir, "track_log", "videos")
     answer = search.search(spark, select, table, condition)
-    order, per = ["video_id", "start_frame", "car_id"], []
-    if set(order) <= set(answer.columns):
-        seconds = (F.col("start_frame") / F.col("video_fps")).alias("start_seconds")
-        rates = spark.table("videos").select("video_id", F.col("fps").alias("video_fps"))
-        answer, per = answer.join(rates, "video_id", "left").select(*answer.columns, seconds).orderBy(*order), order[:1]
+    if set(search.SEEK_ORDER) <= set(answer.columns):
+        answer = search.with_seek_times(answer, spark.table("videos"))
     answer = materialize(answer)
-    lines = search.json_array_lines(answer, per)
-    write_lines(lines, F.col("line"), f"{output_folder(spark, output_dir)}/answer", ["place"], per)
+    write_lines(search.json_array_lines(answer), F.col("line"), f"{output_folder(spark, output_dir)}/answer")
     return answer
 
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import cars
-from kerbside.sources.logs import turn_text
-from kerbside.sources.sinks import write_video_texts
+from kerbside.sources.logs import turn_file, write_video_files
 from kerbside.sources.tables import read_table, read_tables
 from kerbside.workspace import materialize, output_folder
 
@@ -26,8 +25,9 @@ def car_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turn_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify each car as going straight, left, right or back, and write each video's turn file."""
-    turns = materialize(cars.turns(read_table(spark, data_dir, "track_log")))
-    write_video_texts(f"{output_folder(spark, output_dir)}/videos", turn_text(turns))
+    track_log = read_table(spark, data_dir, "track_log")
+    turns = materialize(cars.turns(track_log))
+    write_video_files(output_folder(spark, output_dir), track_log, turn_file(turns))
     return turns
 
 

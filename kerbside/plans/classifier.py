@@ -8,7 +8,7 @@ from kerbside.operators import classification
 from kerbside.sources.annotations import image_targets
 from kerbside.sources.lists import parse_named_values, read_list
 from kerbside.sources.matrices import matrix_line
-from kerbside.sources.sinks import write_lines
+from kerbside.sources.sinks import write_sorted_lines
 from kerbside.sources.tables import read_images, read_table
 from kerbside.workspace import materialize, output_folder
 
@@ -58,7 +58,7 @@ def split_accuracy(spark: SparkSession, data_dir: str, model: str = MAIN_MODEL)
 def flip_average_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Average the predictions for each centre crop and its mirror image, and write them as a numeric matrix."""
     averaged = materialize(classification.averaged_passes(_passes(spark, data_dir, MAIN_MODEL), CENTRE_CROP_PASSES))
-    write_lines(averaged, matrix_line(F.col("scores")), f"{output_folder(spark, output_dir)}/score_matrix", ["row_no"])
+    write_sorted_lines(averaged, matrix_line(F.col("scores")), f"{output_folder(spark, output_dir)}/score_matrix", ["row_no"])
     return averaged
 
 

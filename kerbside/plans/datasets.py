@@ -7,7 +7,7 @@ from kerbside.functions.draws import DEFAULT_SEED
 from kerbside.operators import language, splits, vectors
 from kerbside.sources import matrices
 from kerbside.sources.lists import read_list
-from kerbside.sources.sinks import write_lines, write_table, write_unordered_lines
+from kerbside.sources.sinks import write_lines, write_sorted_lines, write_table
 from kerbside.sources.tables import read_images, read_table
 from kerbside.workspace import materialize, output_folder, spread
 
@@ -15,7 +15,8 @@ from kerbside.workspace import materialize, output_folder, spread
 def training_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None, root: str = "/data") -> DataFrame:
     """Write the image list of each edition and set, and the two combined training lists."""
     lists = materialize(splits.edition_lists(read_images(spark, data_dir, "xml"), root))
-    write_lines(lists, F.col("full_path"), f"{output_folder(spark, output_dir)}/lists", ["line_no"], ["list_name"])
+    folder = f"{output_folder(spark, output_dir)}/lists"
+    write_sorted_lines(lists, F.col("full_path"), folder, order=["line_no"], per=["list_name"])
     return lists
 
 
@@ -29,7 +30,7 @@ def holdout_split(
 ) -> DataFrame:
     """Set aside an exact number of random pictures for validation, and write both lists."""
     sides = materialize(splits.hold_out(read_table(spark, data_dir, "images"), size, seed))
-    write_unordered_lines(sides, F.col("image_path"), f"{output_folder(spark, output_dir)}/holdout", ["side"])
+    write_lines(sides, F.col("image_path"), f"{output_folder(spark, output_dir)}/holdout", per=["side"])
     return sides
 
 

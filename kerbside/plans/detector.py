@@ -11,7 +11,7 @@ from kerbside.operators.decoding import decode_direct_cells
 from kerbside.operators.ordered import number_rows
 from kerbside.sources.annotations import label_boxes, without_file
 from kerbside.sources.lists import parse_anchors, parse_numbers, read_anchors, read_lists
-from kerbside.sources.sinks import write_lines, write_table
+from kerbside.sources.sinks import write_sorted_lines, write_table
 from kerbside.sources.tables import read_images, read_table
 from kerbside.workspace import materialize, output_folder
 
@@ -74,7 +74,7 @@ def detector_results_by_class(spark: SparkSession, data_dir: str, output_dir: st
         )
     )
     line = F.format_string("%s %f %f %f %f %f", "stem", "score", *CORNERS)
-    write_lines(results, line, f"{output_folder(spark, output_dir)}/results_by_class", ["image_id", "cell"], ["class_name"])
+    write_sorted_lines(results, line, f"{output_folder(spark, output_dir)}/results_by_class", ["image_id", "cell"], ["class_name"])
     return results
 
 
@@ -85,7 +85,7 @@ def detector_results_numbered(spark: SparkSession, data_dir: str, output_dir: st
     boxes = detector_quality.result_boxes(_cells(spark, data_dir), images, read_anchors(spark, data_dir))
     results = materialize(boxes.select("list_no", (F.col("y_class") + 1).alias("class_no"), "cell", "score", *CORNERS))
     line = F.format_string("%d %d %f %f %f %f %f", "list_no", "class_no", "score", *CORNERS)
-    write_lines(results, line, f"{output_folder(spark, output_dir)}/results_numbered", ["list_no", "cell", "class_no"])
+    write_sorted_lines(results, line, f"{output_folder(spark, output_dir)}/results_numbered", ["list_no", "cell", "class_no"])
     return results
 
 

@@ -10,8 +10,8 @@ from kerbside.operators import labelling, worker_logs
 from kerbside.operators.decoding import decode_frame_cells
 from kerbside.operators.scoring import Detector, colour_detector, score_stills
 from kerbside.sources.lists import read_anchors
-from kerbside.sources.logs import detector_log
-from kerbside.sources.sinks import write_table, write_video_texts
+from kerbside.sources.logs import detector_log_file, write_video_files
+from kerbside.sources.sinks import write_table
 from kerbside.sources.tables import read_table, read_tables
 from kerbside.workspace import materialize, output_folder, spread
 
@@ -42,10 +42,12 @@ def frame_box_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_frames(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the network's cells into pixel boxes without duplicates, and write each video's detector log."""
     cells, videos = read_tables(spark, data_dir, "frame_cells", "videos")
-    frames = materialize(labelling.frame_boxes(labelling.frame_candidates(cells, videos, read_anchors(spark, data_dir))))
+    candidates = labelling.frame_candidates(cells, videos, read_anchors(spark, data_dir))
+    frames = materialize(labelling.frame_boxes(candidates))
     boxes = labelling.box_rows(frames)
-    log = detector_log(labelling.frame_headers(frames, cells, videos), boxes)
-    write_video_texts(f"{output_folder(spark, output_dir)}/videos", log)
+    extents = materialize(labelling.labelled_extents(cells, videos))
+    log = detector_log_file(labelling.frame_headers(frames, extents), boxes)
+    write_video_files(output_folder(spark, output_dir), extents, log)
     return boxes
 
 
@@ -57,9 +59,10 @@ def frame_work_plan(spark: SparkSession, data_dir: str, nodes: int = 8, workers_
 def merge_worker_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the workers' logs into one frame-ordered detector log per video, and quarantine what is unsound."""
     folder = output_folder(spark, output_dir)
-    merged = worker_logs.merge_logs(read_table(spark, data_dir, "worker_logs"))
+    logs = read_table(spark, data_dir, "worker_logs")
+    merged = worker_logs.merge_logs(logs)
     write_table(merged.quarantine, f"{folder}/quarantine/worker_lines")
-    write_video_texts(f"{folder}/videos", detector_log(merged.frames, merged.boxes))
+    write_video_files(folder, logs, detector_log_file(merged.frames, merged.boxes))
     return merged.boxes
 
 

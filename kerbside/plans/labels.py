@@ -9,7 +9,8 @@ from kerbside.functions.paths import LABEL_PATH, MASK_PATH
 from kerbside.operators import masks, truth
 from kerbside.sources import annotations
 from kerbside.sources.lists import read_anchors, read_list
-from kerbside.sources.sinks import stays_inside, write_named_files, write_table, write_unordered_lines
+from kerbside.sources.named_files import stays_inside, write_named_files
+from kerbside.sources.sinks import write_lines, write_table
 from kerbside.sources.tables import read_images, read_table
 from kerbside.workspace import materialize, output_folder
 
@@ -37,7 +38,7 @@ def xml_to_labels(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def first_name_relabel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn annotated images into a classification list, with the annotation's first name in each file name."""
     renamed = materialize(truth.relabel_by_first_name(*_images_and_files(spark, data_dir, "xml")))
-    write_unordered_lines(renamed, F.col("new_path"), f"{output_folder(spark, output_dir)}/relabelled_paths")
+    write_lines(renamed, F.col("new_path"), f"{output_folder(spark, output_dir)}/relabelled_paths")
     return renamed
 
 

@@ -12,7 +12,7 @@ from kerbside.operators.staged_tracking import build_track_log
 from kerbside.operators.tracking import NO_TRACK, track_cars
 from kerbside.operators.worker_logs import merge_logs
 from kerbside.sources import logs
-from kerbside.sources.sinks import write_video_table, write_video_texts
+from kerbside.sources.sinks import write_video_table
 from kerbside.sources.storage import exists
 from kerbside.sources.tables import read_table, read_tables
 from kerbside.workspace import materialize, output_folder
@@ -45,20 +45,19 @@ def track_vehicles_full(spark: SparkSession, data_dir: str, output_dir: str | No
     """Track with staged matching and split-box merging; write each video's track log, counters and turn file."""
     detections, videos = read_tables(spark, data_dir, "detections", "videos")
     track_log = materialize(build_track_log(clean_detections(detections, videos)))
-    counters = materialize(count_cars(track_log, last_frames(detections).join(videos, "video_id", "left_semi")))
-    write_video_texts(
-        f"{output_folder(spark, output_dir)}/videos",
-        logs.track_log_text(track_log),
-        *logs.counter_texts(counters),
-        logs.turn_text(materialize(turns(track_log))),
-    )
+    extents = last_frames(detections).join(videos, "video_id", "left_semi")
+    counters = count_cars(track_log, extents)
+    files = logs.track_log_file(track_log) | logs.counter_files(counters) | logs.turn_file(turns(track_log))
+    logs.write_video_files(output_folder(spark, output_dir), extents, files)
     return track_log
 
 
 def frame_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the cars so far and the matched boxes for every frame, and write both counter files per video."""
-    counters = materialize(count_cars(read_table(spark, data_dir, "track_log")))
-    write_video_texts(f"{output_folder(spark, output_dir)}/videos", *logs.counter_texts(counters))
+    track_log = read_table(spark, data_dir, "track_log")
+    extents = last_frames(track_log)
+    counters = count_cars(track_log, extents)
+    logs.write_video_files(output_folder(spark, output_dir), extents, logs.counter_files(counters))
     return counters
 
 
@@ -70,13 +69,13 @@ def _run_chain(worker_logs: DataFrame, videos: DataFrame, folder: str) -> DataFr
     assigned = tracks.withColumn("is_moving", F.when(F.col("car_id") != NO_TRACK, 1).otherwise(NO_TRACK))
     turned = materialize(turns(tracks))
     write_video_table(merged.quarantine, f"{folder}/quarantine/worker_lines", order=["line_no", "worker"])
-    write_video_texts(
-        f"{folder}/videos",
-        logs.detector_log(merged.frames, merged.boxes),
-        logs.track_rows_text(tracks),
-        *logs.counter_texts(materialize(count_cars(assigned, last_frames(merged.frames)))),
-        logs.turn_text(turned),
-    )
+    files = {
+        **logs.detector_log_file(merged.frames, merged.boxes),
+        **logs.track_rows_file(tracks),
+        **logs.counter_files(count_cars(assigned, last_frames(merged.frames))),
+        **logs.turn_file(turned),
+    }
+    logs.write_video_files(folder, videos, files)
 
     entries = videos.select("video_id")
     for rows, column in ((merged.boxes, "worker"), (tracks, "car_id"), (turned, "direction")):

@@ -1,4 +1,4 @@
-"""The archive's folder layout, `<root>/<video name>/out.log`, and the table that searches use."""
+"""The archive's folder layout, `/videos/<video name>/out.log`, and the table that searches use."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,23 +6,23 @@ from pyspark.sql import functions as F
 from kerbside.functions.sql import quoted
 from kerbside.functions.text import all_lines, is_blank
 from kerbside.operators.ordered import counter_block, number_rows
-from kerbside.sources.files import list_files
-from kerbside.sources.logs import TRACK_LOG_FIELDS, parse_track_lines, track_log_line
-from kerbside.sources.sinks import write_named_files, write_table, write_video_table
+from kerbside.sources.logs import TRACK_LOG, TRACK_LOG_FIELDS, parse_track_lines, track_log_line
+from kerbside.sources.named_files import stays_inside, write_logs
+from kerbside.sources.sinks import write_table, write_video_table
 from kerbside.workspace import materialize, spread
 
-LOG_NAME = "out.log"
+ARCHIVE_ROOT = "/videos/"
 LOG_PATH = r"\A/videos/([^/]+)/out\.log\z"
 LOADED_SCHEMA = ", ".join(["video_name string", *(f"{name} {kind}" for name, (kind, _) in TRACK_LOG_FIELDS.items())])
 
-# A log of more than 2 ** 24 lines, over a gigabyte, goes on in out.log.000001, out.log.000002 and so on.
-FILE_LINE_BITS = 24
+# One file holds 2 ** 20 lines, about 70 MB; an endless feed goes on in sequels.
+FILE_LINE_BITS = 20
 
 
 def stored_logs(raw_files: DataFrame) -> DataFrame:
     """The track log files among the raw files, with their `video_name`."""
     path = F.col("file_path")
-    logs = raw_files.where(path.startswith("/videos/") & path.rlike(LOG_PATH))
+    logs = raw_files.where(path.startswith(ARCHIVE_ROOT) & path.rlike(LOG_PATH))
     return logs.select(F.regexp_extract(path, LOG_PATH, 1).alias("video_name"), "file_path", "body")
 
 
@@ -32,7 +32,7 @@ def stored_log_lines(raw_files: DataFrame) -> DataFrame:
     return lines.where(~is_blank(F.col("line_text"))).drop("body")
 
 
-def stored_video_folders(raw_files: DataFrame, root: str = "/videos") -> DataFrame:
+def stored_video_folders(raw_files: DataFrame, root: str = ARCHIVE_ROOT) -> DataFrame:
     """The `video_name` of every folder directly under `root` that holds a file; none if there is no such root."""
     prefix = root.rstrip("/") + "/"
     inside = F.substr("file_path", F.lit(len(prefix) + 1))
@@ -42,10 +42,12 @@ def stored_video_folders(raw_files: DataFrame, root: str = "/videos") -> DataFra
 
 def load_log_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Write log lines as the typed table `<folder>/track_log`, divided by video, and quarantine the bad ones."""
-    parsed = parse_track_lines(lines)
-    parsed = materialize(parsed.withColumns({name: F.when(~F.col("is_good"), F.col(name)) for name in ("file_path", "line_text")}))
+    is_bad = ~F.col("is_good")
+    # Only the bad lines keep their text, so that the stored rows stay narrow.
+    evidence = {name: F.when(is_bad, F.col(name)) for name in ("file_path", "line_text")}
+    parsed = materialize(parse_track_lines(lines).withColumns(evidence))
     rows = parsed.where("is_good").select("video_name", *TRACK_LOG_FIELDS)
-    write_table(parsed.where(~F.col("is_good")).select(*lines.columns), f"{folder}/quarantine/track_lines")
+    write_table(parsed.where(is_bad).select(*lines.columns), f"{folder}/quarantine/track_lines")
     write_video_table(rows, f"{folder}/track_log", video="video_name")
     return rows
 
@@ -68,28 +70,27 @@ def split_complete_rows(track_log: DataFrame, videos: DataFrame) -> tuple[DataFr
     return known.where(complete).distinct(), known.where(~complete).distinct()
 
 
-def export_lines(complete: DataFrame, videos: DataFrame) -> DataFrame:
+def log_paths(videos: DataFrame) -> DataFrame:
+    """The `file_path` of each video's log in the archive."""
+    path = F.concat(F.lit(ARCHIVE_ROOT), "video_name", F.lit(f"/{TRACK_LOG}"))
+    return videos.select("video_id", path.alias("file_path"))
+
+
+def export_lines(complete: DataFrame) -> DataFrame:
     """Complete rows as the numbered lines of their video's log."""
     numbered = number_rows(complete, ["video_id"], ["frame", "obj_id"], "line_no", block=counter_block("frame"))
-    paths = videos.select("video_id", F.concat(F.lit("/videos/"), "video_name", F.lit(f"/{LOG_NAME}")).alias("file_path"))
-    return numbered.join(paths, "video_id").select("video_id", "line_no", "file_path", track_log_line().alias("line_text"))
+    return numbered.select("video_id", "line_no", track_log_line().alias("line_text"))
 
 
-def publish_logs(lines: DataFrame, root: str, file_line_bits: int = FILE_LINE_BITS) -> None:
-    """Write exported lines under `root`, in place of these videos' earlier logs.
+def publish_logs(lines: DataFrame, folder: str, file_line_bits: int = FILE_LINE_BITS) -> None:
+    """Write exported lines to their `file_path` under `folder`, in place of these videos' earlier logs.
 
-    No file, and so no task, takes more than 2 ** `file_line_bits` lines.
+    Lines whose path would leave the folder are not written.
     """
-    sequel = F.shiftright(F.col("line_no") - 1, file_line_bits)
-    pieces = lines.select(
-        F.concat_ws(".", "file_path", F.when(sequel > 0, F.format_string("%06d", sequel))).alias("file_path"),
-        F.col("line_no").alias("piece_no"),
-        F.concat("line_text", F.lit("\n")).alias("text"),
+    placed = lines.where(stays_inside(F.col("file_path"))).select(
+        F.substr("file_path", F.lit(len(ARCHIVE_ROOT) + 1)).alias("file_path"),
+        F.col("line_no").alias("position"),
+        F.col("video_id").alias("offset"),
+        F.col("line_text").alias("line"),
     )
-    earlier = list_files(lines.sparkSession, root, f"{LOG_NAME}.[0-9]*")
-    if not earlier.isEmpty():
-        # A log that has become shorter must not go on in its old sequels, so all of them are written anew.
-        rewritten = lines.select(F.col("file_path").alias("log")).distinct()
-        old = earlier.join(rewritten, F.regexp_replace("file_path", r"\.[0-9]+\z", "") == F.col("log"), "left_semi")
-        pieces = pieces.unionByName(old.select("file_path", F.lit(0).alias("piece_no"), F.lit("").alias("text")))
-    write_named_files(pieces, root)
+    write_logs(placed, folder + ARCHIVE_ROOT, file_line_bits)

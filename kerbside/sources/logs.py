@@ -1,12 +1,19 @@
-"""The text formats of the video chain: detector log, track log, frame counters and turn file."""
+"""The text files in a video's folder: detector log, track log, track rows, frame counters and turn file."""
 
-from typing import NamedTuple
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.boxes import CORNERS
 from kerbside.functions.text import INTEGER, SPACE, matches, padded, spaced
+from kerbside.sources.named_files import write_logs
+
+DETECTOR_LOG, TRACK_LOG, TRACK_ROWS, TURNS = "detector.log", "out.log", "tracks.csv", "turns.csv"
+COUNTER_FILES = {"cars_total": "cars_total.txt", "cars_matched": "cars_matched.txt"}
+
+# One file holds 2 ** 18 frames, over two hours of video; an endless feed goes on in sequels.
+FILE_FRAME_BITS = 18
 
 BOX_LINE_FIELDS = ("y_class", *CORNERS, "confidence")
 
@@ -27,26 +34,20 @@ TRACK_LOG_FIELDS = {
 }
 TURN_LINE = "%4d, %7.4f, %7.4f, %7.4f, %7.4f, %7.4f, %7.4f, %s"
 
+# File names, each with its lines for many videos: `video_id`, `position`, `offset` and `line`.
+VideoFiles = dict[str, DataFrame]
 
-class VideoText(NamedTuple):
-    """The lines of one kind of text for many videos, as `video_id`, `major`, `minor` and `line`."""
-
-    name: str
-    lines: DataFrame
-
-    ORDER = ("major", "minor")
 
+def _lines(rows: DataFrame, line: Column, position: str, offset: str | None = None) -> DataFrame:
+    place = {"position": F.col(position), "offset": F.col(offset) if offset else F.lit(0)}
+    return rows.select("video_id", *(value.alias(name) for name, value in place.items()), line.alias("line"))
 
-def _lines(rows: DataFrame, line: Column, major: str, minor: str | None = None) -> DataFrame:
-    order = (F.col(major), F.col(minor) if minor else F.lit(0))
-    return rows.select("video_id", *(key.alias(name) for key, name in zip(order, VideoText.ORDER)), line.alias("line"))
 
-
-def detector_log(headers: DataFrame, boxes: DataFrame) -> VideoText:
+def detector_log_file(headers: DataFrame, boxes: DataFrame) -> VideoFiles:
     """For each frame a header `frame count`, then a line `class x_min y_min x_max y_max confidence` per box."""
     header_lines = _lines(headers, F.concat_ws(" ", padded("frame", 5), padded("box_count", 3)), "frame")
     box_lines = _lines(boxes, F.concat_ws(" ", *BOX_LINE_FIELDS), "frame", "obj_id")
-    return VideoText("detector_log", header_lines.unionByName(box_lines))
+    return {DETECTOR_LOG: header_lines.unionByName(box_lines)}
 
 
 def track_log_line() -> Column:
@@ -54,29 +55,40 @@ def track_log_line() -> Column:
     return F.concat_ws(", ", *(padded(name, width) for name, (_, width) in TRACK_LOG_FIELDS.items()))
 
 
-def track_log_text(track_log: DataFrame) -> VideoText:
+def track_log_file(track_log: DataFrame) -> VideoFiles:
     """The twelve-column track log."""
-    return VideoText("track_log", _lines(track_log, track_log_line(), "frame", "obj_id"))
+    return {TRACK_LOG: _lines(track_log, track_log_line(), "frame", "obj_id")}
 
 
-def track_rows_text(tracks: DataFrame) -> VideoText:
+def track_rows_file(tracks: DataFrame) -> VideoFiles:
     """Lines `frame, obj_id, car_id, x_min, y_min, x_max, y_max`."""
-    line = F.concat_ws(", ", "frame", "obj_id", "car_id", *CORNERS)
-    return VideoText("track_rows", _lines(tracks, line, "frame", "obj_id"))
+    return {TRACK_ROWS: _lines(tracks, F.concat_ws(", ", "frame", "obj_id", "car_id", *CORNERS), "frame", "obj_id")}
 
 
-def counter_texts(counters: DataFrame) -> list[VideoText]:
+def counter_files(counters: DataFrame) -> VideoFiles:
     """The two counter files, with lines `frame count`."""
-    return [
-        VideoText(name, _lines(counters, F.concat_ws(" ", padded("frame", 6), name), "frame"))
-        for name in ("cars_total", "cars_matched")
-    ]
+    return {
+        file: _lines(counters, F.concat_ws(" ", padded("frame", 6), counter), "frame")
+        for counter, file in COUNTER_FILES.items()
+    }
 
 
-def turn_text(turns: DataFrame) -> VideoText:
+def turn_file(turns: DataFrame) -> VideoFiles:
     """Lines `car, dx1, dy1, dx2, dy2, dot product, cross product, direction`."""
     fields = ("car_id", "dx1", "dy1", "dx2", "dy2", "dot_product", "cross_product", "direction")
-    return VideoText("turns", _lines(turns, F.format_string(TURN_LINE, *fields), "car_id"))
+    return {TURNS: _lines(turns, F.format_string(TURN_LINE, *fields), "car_id")}
+
+
+def write_video_files(folder: str, videos: DataFrame, files: VideoFiles) -> None:
+    """Write `<folder>/videos/<video_id>/<file name>` for every `video_id` in `videos`, empty if it has no lines.
+
+    A file replaces the one of the same video and name. Other videos and other files are left alone.
+    """
+    heads = videos.select("video_id").distinct().withColumn("file", F.explode(F.lit(list(files))))
+    lines = reduce(DataFrame.unionByName, (rows.withColumn("file", F.lit(name)) for name, rows in files.items()))
+    path = F.concat_ws("/", "video_id", "file")
+    placed = lines.unionByName(heads, allowMissingColumns=True).withColumn("file_path", path)
+    write_logs(placed, f"{folder}/videos", FILE_FRAME_BITS)
 
 
 def parse_track_lines(lines: DataFrame) -> DataFrame:

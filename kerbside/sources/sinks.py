@@ -1,26 +1,16 @@
-"""Writers for tables, ordered text logs and files whose names are prescribed.
+"""Tables and ordered lists, written by Spark's own writers.
 
-Spark's own writers are used wherever the layout is free. A log is then a folder such as `video_id=7`,
-which holds one part file, or several for a long log; in the order of their names they read as one text.
+A list is a folder of part files; in the order of their names they read as one text.
 """
 
-import itertools
-import posixpath
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
-from urllib.parse import quote
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.sources.logs import VideoText
-from kerbside.sources.storage import qualified
 from kerbside.workspace import task_count
 
-# A log is divided between tasks only at multiples of 2 ** PART_BITS frames or lines.
+# A video's table or a list is divided between tasks only at multiples of 2 ** PART_BITS frames or lines.
 PART_BITS = 16
 
 
@@ -35,76 +25,22 @@ def _in_order(rows: DataFrame, per: Sequence[str], order: Sequence[str]) -> Data
     return rows.repartitionByRange(task_count(rows.sparkSession), *per, part).sortWithinPartitions(*per, *order)
 
 
-def _replacing(rows: DataFrame, per: Sequence[str], keep_others: bool) -> DataFrameWriter:
-    mode = "dynamic" if keep_others else "static"
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*per)
-
-
 def write_video_table(
     rows: DataFrame, folder: str, video: str = "video_id", order: Sequence[str] = ("frame", "obj_id")
 ) -> None:
     """Write ordered Parquet rows per video. Videos that `rows` does not hold are left alone."""
-    _replacing(_in_order(rows, [video], order), [video], keep_others=True).parquet(folder)
-
-
-def write_lines(
-    rows: DataFrame,
-    line: Column,
-    folder: str,
-    order: Sequence[str],
-    per: Sequence[str] = (),
-    keep_others: bool = False,
-) -> None:
-    """Write one ordered text per value of `per`. The first column of `order` is a frame or line number.
-
-    The texts replace all of the previous run's, or with `keep_others` only those of the same names.
-    """
-    lines = _in_order(rows, per, order).select(*per, line.alias("value"))
-    _replacing(lines, per, keep_others).text(folder)
-
-
-def write_video_texts(folder: str, *texts: VideoText) -> None:
-    """Write texts into each video's folder, as `<folder>/video_id=<id>/file=<name>`.
+    writer = _in_order(rows, [video], order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(video).parquet(folder)
 
-    A text replaces the one of the same video and name. Other videos and other texts are left alone.
-    """
-    lines = reduce(DataFrame.unionByName, (text.lines.withColumn("file", F.lit(text.name)) for text in texts))
-    write_lines(lines, F.col("line"), folder, VideoText.ORDER, per=["video_id", "file"], keep_others=True)
 
+def write_lines(rows: DataFrame, line: Column, folder: str, per: Sequence[str] = ()) -> None:
+    """Write one text per value of `per`, in place of the previous run's, with the rows in the order they have."""
+    writer = rows.select(*per, line.alias("value")).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*per).text(folder)
 
-def write_unordered_lines(rows: DataFrame, line: Column, folder: str, per: Sequence[str] = ()) -> None:
-    """Write texts whose line order means nothing, straight from where the rows lie."""
-    _replacing(rows.select(*per, line.alias("value")), per, keep_others=False).text(folder)
 
-
-def stays_inside(path: Column) -> Column:
-    """Whether a path from the data stays inside the folder that it is put under."""
-    return ~path.rlike(r"(?:\A|/)\.\.(?:/|\z)")
-
-
-def write_named_files(pieces: DataFrame, root: str) -> None:
-    """Write files under `root` whose names are prescribed, which Spark's writers cannot do.
-
-    `pieces` has `file_path`, `piece_no` and `text`; a file is its pieces in order. The executors write each
-    file under a hidden name and then move it into place, so a lost or repeated task leaves no half file.
-    """
-    uri = quote(qualified(pieces.sparkSession, root), safe=":/@").replace("s3a://", "s3://", 1)
-
-    def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(batch["file_path"].to_pylist(), batch["text"]))
-        for path, file_pieces in itertools.groupby(rows, key=lambda row: row[0]):
-            if ".." in path.split("/"):
-                raise ValueError(f"{path!r} would leave the output folder")
-            target = posixpath.join(base, path.lstrip("/"))
-            draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.draft")
-            store.create_dir(posixpath.dirname(target))
-            with store.open_output_stream(draft) as stream:
-                for _, text in file_pieces:
-                    stream.write(text.as_buffer())
-            store.move(draft, target)
-        yield from ()
-
-    dealt = pieces.repartition(task_count(pieces.sparkSession), "file_path")
-    ordered = dealt.sortWithinPartitions("file_path", "piece_no").select("file_path", "text")
-    ordered.mapInArrow(write_partition, "file_path string").write.format("noop").mode("append").save()
+def write_sorted_lines(
+    rows: DataFrame, line: Column, folder: str, order: Sequence[str], per: Sequence[str] = ()
+) -> None:
+    """`write_lines` in the given order, whose first column is an integer such as a line number."""
+    write_lines(_in_order(rows, per, order), line, folder, per)

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.vehicles import camera_name, expiry_frames, is_vehicle, period_start, repaired_class
 from kerbside.operators.cars import CAR
 from kerbside.operators.labelling import frame_boxes, frame_candidates
-from kerbside.operators.ordered import counter_block
+from kerbside.operators.ordered import FRAME, counter_block
 from kerbside.operators.smoothing import watch_alerts
 from kerbside.sources.lists import Anchors
 from kerbside.streaming.live import LiveTable
@@ -17,33 +17,14 @@ from kerbside.streaming.tables import UpsertTable
 
 def live_labels(cells: DataFrame, videos: DataFrame, anchors: Anchors, folder: str) -> LiveTable:
     """The boxes of each frame. A late cell has its whole frame suppressed again, and may displace a box."""
-    schema = "video_id bigint, frame bigint, obj_id int, y_class int, confidence int, x_min int, y_min int, x_max int, y_max int"
-    table = UpsertTable(cells.sparkSession, f"{folder}/boxes", ["video_id", "frame"], schema)
-    # A frame that has lost its last box keeps a row of nulls, which supersedes the old boxes.
-    boxes = frame_boxes(frame_candidates(cells, videos, anchors)).select(*table.keys, F.inline_outer("boxes"))
-    return LiveTable.merging(boxes, folder, table.write, lambda: table.read().where(F.col("obj_id").isNotNull()))
-
-
-def live_car_index(track_log: DataFrame, folder: str) -> LiveTable:
-    """One row per car with its frames, boxes and best confidence, so that searches need not scan the logs."""
     schema = (
-        "video_id bigint, car_id bigint, start_frame bigint, last_frame bigint, "
-        "boxes bigint, moving_boxes bigint, best_confidence int"
-    )
-    table = UpsertTable(track_log.sparkSession, f"{folder}/cars", CAR, schema)
-    rows = track_log.where(F.col("car_id") > 0).select(*CAR, "frame", "obj_id", "is_moving", "confidence")
-    cars = (
-        rows.dropDuplicates(["video_id", "frame", "obj_id"])
-        .groupBy(*CAR)
-        .agg(
-            F.min("frame").alias("start_frame"),
-            F.max("frame").alias("last_frame"),
-            F.count("*").alias("boxes"),
-            F.count_if(F.col("is_moving") == 1).alias("moving_boxes"),
-            F.max("confidence").alias("best_confidence"),
-        )
+        "video_id bigint, frame bigint, obj_id int, y_class int, confidence int, "
+        "x_min int, y_min int, x_max int, y_max int"
     )
-    return LiveTable.merging(cars, folder, table.write, table.read)
+    table = UpsertTable(cells.sparkSession, f"{folder}/boxes", FRAME, schema)
+    # A frame that has lost its last box keeps a row of nulls, which supersedes the old boxes.
+    boxes = frame_boxes(frame_candidates(cells, videos, anchors)).select(*FRAME, F.inline_outer("boxes"))
+    return LiveTable.merging(boxes, folder, table.write, lambda: table.read().where(F.col("obj_id").isNotNull()))
 
 
 def live_alerts(frame_scores: DataFrame, scenes: Sequence[str], watched: Sequence[int], folder: str) -> LiveTable:
@@ -65,27 +46,66 @@ def _in_two_steps(
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         parts.write(reduce_groups(changed), batch_id)
-        touched = parts.scan([batch_id]).select(*wholes.keys)
+        touched = parts.written_by([batch_id]).select(*wholes.keys)
         wholes.write(join_parts(parts.versions(batch_id + 1, touched)), batch_id)
 
     return LiveTable.merging(groups, folder, merge, wholes.read)
 
 
+def _car_blocks(track_log: DataFrame, *columns: str) -> GroupedData:
+    """The rows of confirmed cars, grouped by car and block of frames: a parked car spreads over many groups."""
+    return track_log.where(F.col("car_id") > 0).groupBy(*CAR, counter_block("frame").alias("block"), *columns)
+
+
+def live_car_index(track_log: DataFrame, folder: str) -> LiveTable:
+    """One row per car with its frames, boxes and best confidence, so that searches need not scan the logs."""
+    schema = (
+        "video_id bigint, car_id bigint, start_frame bigint, last_frame bigint, "
+        "boxes bigint, moving_boxes bigint, best_confidence int"
+    )
+    parts = UpsertTable(track_log.sparkSession, f"{folder}/car_blocks", [*CAR, "block"], f"{schema}, block bigint")
+    index = UpsertTable(track_log.sparkSession, f"{folder}/cars", CAR, schema)
+
+    def count_boxes(blocks: DataFrame) -> DataFrame:
+        moving = F.filter("seen.is_moving", lambda is_moving: is_moving == 1)
+        return blocks.withColumns({"boxes": F.size("seen"), "moving_boxes": F.size(moving)})
+
+    def add_up(blocks: DataFrame) -> DataFrame:
+        return blocks.groupBy(*CAR).agg(
+            F.min("start_frame").alias("start_frame"),
+            F.max("last_frame").alias("last_frame"),
+            F.sum("boxes").alias("boxes"),
+            F.sum("moving_boxes").alias("moving_boxes"),
+            F.max("best_confidence").alias("best_confidence"),
+        )
+
+    groups = _car_blocks(track_log).agg(
+        F.min("frame").alias("start_frame"),
+        F.max("frame").alias("last_frame"),
+        F.max("confidence").alias("best_confidence"),
+        F.collect_set(F.struct("frame", "obj_id", "is_moving")).alias("seen"),
+    )
+    return _in_two_steps(groups, folder, parts, count_boxes, index, add_up)
+
+
 def _unbroken_runs(blocks: DataFrame) -> DataFrame:
     """The runs in each sorted array of `frames` whose gaps the tracker would bridge."""
-    frames, longest_step = F.col("frames"), expiry_frames() + 1
+    frames = F.col("frames")
 
-    def run(start: Column, at: Column) -> Column:
-        stop = F.coalesce(F.get("starts", at + 1), F.size(frames))
-        return F.struct(
-            F.get(frames, start).alias("first_frame"), F.get(frames, stop - 1).alias("last_frame"), (stop - start).alias("frames")
-        )
+    def start_of_run(frame: Column, at: Column) -> Column:
+        return F.when((at == 0) | (frame - F.get(frames, at - 1) > expiry_frames() + 1), at)
+
+    def run(start: Column, run_no: Column) -> Column:
+        stop = F.coalesce(F.get("starts", run_no + 1), F.size(frames))
+        first, last = F.get(frames, start), F.get(frames, stop - 1)
+        return F.struct(first.alias("first_frame"), last.alias("last_frame"), (stop - start).alias("frames"))
 
-    starts = F.transform(frames, lambda frame, at: F.when((at == 0) | (frame - F.get(frames, at - 1) > longest_step), at))
-    return blocks.withColumn("starts", F.array_compact(starts)).select(*CAR, "block", "fps", F.inline(F.transform("starts", run)))
+    marked = blocks.withColumn("starts", F.array_compact(F.transform(frames, start_of_run)))
+    return marked.select(*CAR, "block", "fps", F.inline(F.transform("starts", run)))
 
 
 def _joined_runs(runs: DataFrame) -> DataFrame:
+    """The sightings that result when runs are joined across the borders of their blocks."""
     along = Window.partitionBy(*CAR).orderBy("first_frame")
     goes_on = F.col("first_frame") - F.lag("last_frame").over(along) <= expiry_frames() + 1
     opened = runs.withColumn("start", F.when(~goes_on.eqNullSafe(True), F.col("first_frame")))
@@ -99,11 +119,11 @@ def _joined_runs(runs: DataFrame) -> DataFrame:
 
 def live_sightings(track_log: DataFrame, videos: DataFrame, folder: str) -> LiveTable:
     """Each car's unbroken sightings. Open ones are shown as far as they go, and a late row can join two."""
-    spark, span = track_log.sparkSession, "video_id bigint, car_id bigint, first_frame bigint, last_frame bigint, frames bigint"
+    spark = track_log.sparkSession
+    span = "video_id bigint, car_id bigint, first_frame bigint, last_frame bigint, frames bigint"
     runs = UpsertTable(spark, f"{folder}/runs", [*CAR, "block"], f"{span}, block bigint, fps double")
     sightings = UpsertTable(spark, f"{folder}/sightings", CAR, f"{span}, duration_seconds double")
-    rows = track_log.where(F.col("car_id") > 0).join(videos.select("video_id", "fps"), "video_id")
-    blocks = rows.groupBy(*CAR, counter_block("frame").alias("block"), "fps")
+    blocks = _car_blocks(track_log.join(videos.select("video_id", "fps"), "video_id"), "fps")
     groups = blocks.agg(F.sort_array(F.collect_set("frame")).alias("frames"))
     return _in_two_steps(groups, folder, runs, _unbroken_runs, sightings, _joined_runs)
 
@@ -120,14 +140,18 @@ def live_traffic(detections: DataFrame, videos: DataFrame, folder: str, window_s
         return rows.groupBy(*keys).agg(*sums, F.max("peak_vehicles").alias("peak_vehicles"))
 
     def count_boxes(changed: DataFrame) -> DataFrame:
-        frames = changed.select(*per_video.keys, F.inline("boxes")).groupBy(*per_video.keys, "frame")
-        counts = frames.agg(F.count("*").alias("vehicle_boxes"), F.count_if(F.col("is_moving") == 1).alias("moving_boxes"))
-        return add_up(counts.withColumn("peak_vehicles", F.col("vehicle_boxes")), per_video.keys)
+        frames = (
+            changed.select(*per_video.keys, F.inline("boxes"))
+            .groupBy(*per_video.keys, "frame")
+            .agg(F.count("*").alias("vehicle_boxes"), F.count_if(F.col("is_moving") == 1).alias("moving_boxes"))
+        )
+        return add_up(frames.withColumn("peak_vehicles", F.col("vehicle_boxes")), per_video.keys)
 
     groups = (
         detections.where(is_vehicle(repaired_class()))
         .join(videos, "video_id")
-        .groupBy(camera_name().alias("camera"), period_start(F.col("frame"), window_seconds).alias("window_start"), "video_id")
+        .withColumns({"camera": camera_name(), "window_start": period_start(F.col("frame"), window_seconds)})
+        .groupBy(*per_video.keys)
         .agg(F.collect_set(F.struct("frame", "obj_id", "is_moving")).alias("boxes"))
     )
     return _in_two_steps(groups, folder, per_video, count_boxes, per_camera, add_up)

@@ -2,24 +2,47 @@
 
 Every batch writes the keys that it changed into a folder of its own, and readers take each key's newest
 version. A replayed batch sees only earlier batches and rewrites its own folder, so it changes nothing.
+
+Every 16th batch also carries the current rows of the 15 before it along, every 256th those of the 255 before
+it, and so on. However long a stream has run, a reader therefore opens only a few dozen folders.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbside.operators.ordered import overlay
 from kerbside.sources.storage import matching_paths
 
 BLOCK = ["video_id", "block"]
+COMPACTION_FACTOR = 16
+
+
+def _span(batch_id: int) -> int:
+    """The number of batches, up to this one, whose rows its folder holds."""
+    span = 1
+    while (batch_id + 1) % (span * COMPACTION_FACTOR) == 0:
+        span *= COMPACTION_FACTOR
+    return span
+
+
+def _covering(first: int, last: int) -> Iterator[int]:
+    """The folders that hold the batches from `first` to `last`."""
+    while last >= first:
+        yield last
+        last -= _span(last)
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table in which a batch's rows replace all earlier rows with the same `keys`."""
+    """A table in which a batch's rows replace all earlier rows with the same `keys`.
+
+    Every batch of the stream must call `write`. Stored rows carry the number of the `batch` that wrote them.
+    """
 
     spark: SparkSession
     folder: str
@@ -28,34 +51,42 @@ class UpsertTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch. Readers see them once they are complete."""
-        conformed = rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
-        writer = conformed.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/batch={batch_id}")
+        columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema))
+        stored = rows.select(*columns, F.lit(batch_id).cast("bigint").alias("batch"))
+        if carried := list(_covering(batch_id - _span(batch_id) + 1, batch_id - 1)):
+            stored = overlay(self._newest(carried), stored, self.keys).select(*stored.columns)
+        writer = stored.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.folder}/folder={batch_id}")
+
+    def written_by(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows that these batches wrote themselves."""
+        return self._scan(batch_ids).where(F.col("batch") == F.col("folder")).drop("folder")
 
-    def scan(self, batch_ids: Sequence[int]) -> DataFrame:
-        """Everything that these batches wrote, with their number as `batch`."""
-        schema = f"{self.schema}, batch bigint"
+    def versions(self, before: int, among: DataFrame | None = None) -> DataFrame:
+        """The current rows as they were `before` a batch; with `among`, only those that match one of its rows."""
+        return self._newest(list(_covering(0, before - 1)), among)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        markers = matching_paths(self.spark, f"{self.folder}/folder=*/_SUCCESS")
+        last = max((int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers), default=-1)
+        return self.versions(last + 1).drop("batch")
+
+    def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
+        schema = f"{self.schema}, batch bigint, folder bigint"
         if not batch_ids:
             return self.spark.createDataFrame([], schema).limit(0)
-        folders = (f"{self.folder}/batch={batch_id}" for batch_id in batch_ids)
+        folders = (f"{self.folder}/folder={batch_id}" for batch_id in batch_ids)
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
 
-    def versions(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows with their `batch`: as they were `before` a batch, and only those that match `among`."""
-        markers = matching_paths(self.spark, f"{self.folder}/batch=*/_SUCCESS")
-        complete = (int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        batch_ids = [batch_id for batch_id in complete if before is None or batch_id < before]
-        rows = self.scan(batch_ids)
+    def _newest(self, batch_ids: Sequence[int], among: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(batch_ids).drop("folder")
         wanted = rows if among is None else rows.join(among.distinct(), among.columns, "left_semi")
         if len(batch_ids) < 2:
             return wanted.select(*rows.columns)
         newest = wanted.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
         return rows.join(newest, [*self.keys, "batch"], "left_semi").select(*rows.columns)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.versions().drop("batch")
-
 
 class BlockTable:
     """Rows of videos that are replaced a block of frames at a time, with one summary row per block.
@@ -72,7 +103,7 @@ class BlockTable:
         """The rows of the blocks with these stored summaries."""
         wanted = summaries.select(*BLOCK, "batch")
         batch_ids = [batch_id for (batch_id,) in wanted.select("batch").distinct().collect()]
-        return self.rows.scan(batch_ids).join(wanted, wanted.columns, "left_semi").drop("batch")
+        return self.rows.written_by(batch_ids).join(wanted, wanted.columns, "left_semi").drop("batch")
 
     def write(self, rows: DataFrame, summaries: DataFrame, batch_id: int) -> None:
         """Store the revised blocks of one batch."""

@@ -95,9 +95,10 @@ def grouped(rows: Iterable[SimpleNamespace], *keys: str) -> dict:
     return groups
 
 
-def text_lines(folder: Path) -> list[str]:
-    """The lines of a folder's part files, in the order of the files' names."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+def text_lines(path: Path) -> list[str]:
+    """The lines of a file, or of a folder's part files in the order of their names."""
+    parts = sorted(path.glob("part-*")) if path.is_dir() else [path]
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 def _tuples(source: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from kerbside.operators import search
 from kerbside.operators.worker_logs import merge_logs
 from kerbside.plans import archive, cars, labelling, tracking
-from kerbside.sources import files
+from kerbside.sources import files, logs
 from kerbside.sources.archive import load_log_lines, open_video, publish_logs
 from kerbside.sources.logs import TRACK_LOG_FIELDS
 from kerbside.sources.tables import read_tables
-from tests.support import assert_same_rows, grouped, records, select, text_lines
+from tests.support import assert_same_rows, box, grouped, records, select, text_lines, video, write_tables
 
 
 def catalog_entries(text: str | None) -> list[tuple]:
@@ -46,17 +46,21 @@ def answer(folder: Path) -> list[dict]:
     return json.loads("\n".join(text_lines(folder)))
 
 
-def test_the_default_search_writes_one_ordered_array_per_video(spark, awkward_dir, tmp_path):
-    videos = grouped(records(archive.car_search(spark, awkward_dir, str(tmp_path))), "video_id")
-    for video_id, rows in videos.items():
-        assert rows == sorted(rows, key=lambda row: (row.start_frame, row.car_id))
-        objects = [{name: value for name, value in vars(row).items() if value is not None} for row in rows]
-        assert answer(tmp_path / "answer" / f"video_id={video_id}") == objects
+def test_the_default_search_writes_an_array_in_seek_order(spark, data_dir, tmp_path):
+    rows = records(archive.car_search(spark, data_dir, str(tmp_path)))
+    assert rows == sorted(rows, key=lambda row: (row.video_id, row.start_frame, row.car_id))
+    objects = [{name: value for name, value in vars(row).items() if value is not None} for row in rows]
+    assert answer(tmp_path / "answer") == objects
 
 
-def test_any_other_search_writes_one_array_in_its_own_order(spark, awkward_dir, tmp_path):
-    archive.car_search(spark, awkward_dir, str(tmp_path), "video_id, fps * 2.0", "videos", "video_id < 3 ORDER BY 1 DESC")
-    assert answer(tmp_path / "answer") == [{"video_id": 2, "(fps * 2.0)": 180}, {"video_id": 1, "(fps * 2.0)": 50}]
+def test_any_other_search_writes_an_array_in_its_own_order(spark, awkward_dir, tmp_path):
+    def ask(condition: str) -> list[dict]:
+        archive.car_search(spark, awkward_dir, str(tmp_path), "video_id, fps * 2.0", "videos", condition)
+        return answer(tmp_path / "answer")
+
+    rates = [{"video_id": 2, "(fps * 2.0)": 180}, {"video_id": 1, "(fps * 2.0)": 50}]
+    assert ask("video_id < 3 ORDER BY 1 DESC") == rates
+    assert ask("video_id < 0") == []
 
 
 def test_a_search_without_condition_answers_as_json(spark):
@@ -108,8 +112,9 @@ def test_exported_logs_load_back_and_open_by_name(spark, awkward_dir, tmp_path):
 
 def test_a_long_log_goes_on_in_sequels_which_a_shorter_one_replaces(spark, tmp_path):
     def publish(count: int, *names: str) -> list[str]:
-        rows = [(f"/videos/{name}/out.log", line_no, f"{count}:{line_no}") for name in names for line_no in range(1, count + 1)]
-        publish_logs(spark.createDataFrame(rows, "file_path string, line_no bigint, line_text string"), str(tmp_path), 2)
+        rows = [(1, f"/videos/{name}/out.log", at, f"{count}:{at}") for name in names for at in range(1, count + 1)]
+        lines = spark.createDataFrame(rows, "video_id bigint, file_path string, line_no bigint, line_text string")
+        publish_logs(lines, str(tmp_path), file_line_bits=2)
         return [path.read_text().replace("\n", " ") for path in sorted(tmp_path.glob("videos/*/*"))]
 
     nine = ["9:1 9:2 9:3 9:4 ", "9:5 9:6 9:7 9:8 ", "9:9 "]
@@ -117,6 +122,14 @@ def test_a_long_log_goes_on_in_sequels_which_a_shorter_one_replaces(spark, tmp_p
     assert publish(5, "a") == ["5:1 5:2 5:3 5:4 ", "5:5 ", "", *nine]
 
 
+def test_a_video_name_cannot_lead_out_of_the_output_folder(spark, tmp_path):
+    videos = [video(1), video(2, video_name="../../away")]
+    folder = write_tables(tmp_path / "in", videos=videos, track_log=[box(1, 1, 1, 0, 0), box(2, 1, 1, 0, 0)])
+    assert archive.track_log_export(spark, folder, str(tmp_path / "out")).count() == 2
+    assert [path.parent.name for path in tmp_path.rglob("out.log")] == ["video_1"]
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine/video_paths").first().video_id == 2
+
+
 def test_loading_quarantines_bad_lines_and_lists_the_folders(spark, awkward_dir, tmp_path):
     loaded = archive.track_log_load(spark, awkward_dir, str(tmp_path))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/track_log").select(*loaded.columns), loaded)
@@ -133,8 +146,9 @@ def test_merged_logs_are_sound_and_read_back(spark, awkward_dir, tmp_path):
     again = merge_logs(files.read_worker_logs(spark, f"{tmp_path}/videos"))
     assert_same_rows(again.boxes.drop("worker"), boxes.drop("worker"))
     assert again.quarantine.isEmpty()
-    assert text_lines(tmp_path / "videos/video_id=3/file=detector_log") == ["    2   0"]
-    headers = [line.split() for line in text_lines(tmp_path / "videos/video_id=1/file=detector_log") if len(line.split()) == 2]
+    assert text_lines(tmp_path / "videos/3/detector.log") == ["    2   0"]
+    assert text_lines(tmp_path / "videos/6/detector.log") == []
+    headers = [line.split() for line in text_lines(tmp_path / "videos/1/detector.log") if len(line.split()) == 2]
     assert headers == sorted(headers)
     reasons = {row.reason for row in records(spark.read.parquet(f"{tmp_path}/quarantine/worker_lines"))}
     assert {"wrong_count", "stray_line"} <= reasons
@@ -146,11 +160,19 @@ def test_the_audit_passes_only_videos_without_faults(spark, data_dir, tmp_path):
     assert verdicts == {row.video_id: row.video_id not in faults for row in select(data_dir, "FROM worker_logs")}
 
 
-def test_counter_and_turn_files_hold_the_results_in_order(spark, awkward_dir, tmp_path):
-    counters = records(tracking.frame_counters(spark, awkward_dir, str(tmp_path)).where("video_id = 1").orderBy("frame"))
-    turns = records(cars.turn_vectors(spark, awkward_dir, str(tmp_path)).where("video_id = 1").orderBy("car_id"))
-    folder = tmp_path / "videos/video_id=1"
+def test_counter_files_hold_the_results_in_order(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "FILE_FRAME_BITS", 11)
+    counters = tracking.frame_counters(spark, awkward_dir, str(tmp_path))
+    rows = records(counters.where("video_id = 1").orderBy("frame"))
     for name in ("cars_total", "cars_matched"):
-        assert text_lines(folder / f"file={name}") == [f"{row.frame:6d} {getattr(row, name)}" for row in counters]
-    written = [line.split(",") for line in text_lines(folder / "file=turns")]
-    assert [(*map(float, numbers), direction.strip()) for *numbers, direction in written] == [tuple(vars(row).values())[1:] for row in turns]
+        parts = [text_lines(part) for part in sorted(tmp_path.glob(f"videos/1/{name}.txt*"))]
+        assert [len(part) for part in parts[:-1]] == [2048, 2048]
+        assert sum(parts, []) == [f"{row.frame:6d} {getattr(row, name)}" for row in rows]
+
+
+def test_turn_files_hold_the_results_in_order(spark, awkward_dir, tmp_path):
+    turns = cars.turn_vectors(spark, awkward_dir, str(tmp_path)).where("video_id = 1").drop("video_id")
+    lines = [line.split(",") for line in text_lines(tmp_path / "videos/1/turns.csv")]
+    written = [(*map(float, numbers), direction.strip()) for *numbers, direction in lines]
+    assert written == [tuple(row) for row in turns.orderBy("car_id").collect()]
+    assert text_lines(tmp_path / "videos/11/turns.csv") == []

@@ -86,7 +86,7 @@ def test_scored_frames_lead_back_to_the_painted_box(spark, painted_dir, tmp_path
     (found,) = records(labelling.label_frames(spark, painted_dir, painted_dir))
     assert (found.x_min, found.y_min, found.x_max, found.y_max) == pytest.approx((100, 58, 126, 86), abs=1)
     line = f"2 {found.x_min} {found.y_min} {found.x_max} {found.y_max} 71"
-    assert text_lines(tmp_path / "videos/video_id=1/file=detector_log") == ["    1   0", "    2   1", line, "    3   0"]
+    assert text_lines(tmp_path / "videos/1/detector.log") == ["    1   0", "    2   1", line, "    3   0"]
 
 
 def test_a_supplied_detector_sees_the_padded_square(spark, painted_dir):

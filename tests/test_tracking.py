@@ -10,6 +10,7 @@ from kerbside.operators.cleaning import clean_detections
 from kerbside.operators.staged_tracking import build_track_log
 from kerbside.operators.tracking import track_cars
 from kerbside.plans import labelling_sql, tracking, tracking_sql
+from kerbside.sources import logs
 from kerbside.sources.tables import read_tables
 from tests import by_hand
 from tests.support import assert_same_rows, box, grouped, records, select, text_lines, video, write_tables
@@ -123,11 +124,12 @@ def test_a_car_that_shrinks_away_ends(scenes):
 
 
 def test_the_full_tracker_writes_log_counters_and_turns(scenes):
-    files = {path.name.removeprefix("file="): text_lines(path) for path in (scenes[1] / "video_id=1").iterdir()}
-    assert files["track_log"][8] == "    9,     1,     1,     1,  2, 90,  172,  300,  272,  360,   24,    0"
-    assert files["cars_total"][4:6] == ["     5 0", "     6 1"]
-    assert files["cars_matched"][1:3] == ["     2 0", "     3 1"]
-    assert files["turns"] == ["   1,  1.0000,  0.0000,  1.0000,  0.0000,  1.0000,  0.0000, straight"]
+    files = {path.name: text_lines(path) for path in (scenes[1] / "1").iterdir()}
+    assert files["out.log"][8] == "    9,     1,     1,     1,  2, 90,  172,  300,  272,  360,   24,    0"
+    assert files["cars_total.txt"][4:6] == ["     5 0", "     6 1"]
+    assert files["cars_matched.txt"][1:3] == ["     2 0", "     3 1"]
+    assert files["turns.csv"] == ["   1,  1.0000,  0.0000,  1.0000,  0.0000,  1.0000,  0.0000, straight"]
+    assert text_lines(scenes[1] / "4" / "turns.csv") == []
 
 
 def test_the_full_tracker_recovers_the_cars_of_a_noisy_road(spark, tmp_path):
@@ -177,21 +179,24 @@ def test_the_chain_counts_turns(spark, data_dir, tmp_path):
 
 
 def test_a_restarted_chain_keeps_finished_videos_and_redoes_the_rest(spark, awkward_dir, tmp_path, monkeypatch):
-    out, write, waves = tmp_path / "out", tracking.write_video_texts, []
+    out, write, waves = tmp_path / "out", logs.write_video_files, []
 
     def fail_in_second_wave(*arguments):
         waves.append(write(*arguments))
         if len(waves) == 2:
             raise OSError("stopped")
 
-    monkeypatch.setattr(tracking, "write_video_texts", fail_in_second_wave)
+    def written(video_id: int) -> dict[str, int]:
+        return {path.name: path.stat().st_mtime_ns for path in (out / "videos" / str(video_id)).iterdir()}
+
+    monkeypatch.setattr(logs, "write_video_files", fail_in_second_wave)
     with pytest.raises(OSError, match="stopped"):
         tracking.logs_to_turn_counts(spark, awkward_dir, str(out), videos_per_wave=1)
-    finished, unfinished = (set(out.glob(f"videos/video_id={video_id}/*/part-*")) for video_id in (1, 2))
+    finished, unfinished = written(1), written(2)
 
-    assert_same_rows(tracking.logs_to_turn_counts(spark, awkward_dir, str(out)), chain_by_hand(awkward_dir, tmp_path / "tables"))
-    names = {"detector_log", "track_rows", "cars_total", "cars_matched", "turns"}
-    assert {path.parent.name.removeprefix("file=") for path in finished} == names
-    assert all(path.exists() for path in finished)
-    assert unfinished and not any(path.exists() for path in unfinished)
+    counts = tracking.logs_to_turn_counts(spark, awkward_dir, str(out))
+    assert_same_rows(counts, chain_by_hand(awkward_dir, tmp_path / "tables"))
+    assert set(finished) == {"detector.log", "tracks.csv", "cars_total.txt", "cars_matched.txt", "turns.csv"}
+    assert written(1) == finished
+    assert unfinished and all(written(2)[name] > moment for name, moment in unfinished.items())
     assert spark.read.parquet(f"{out}/quarantine/worker_lines").select("video_id").distinct().count() == 3
