@@ -1,11 +1,13 @@
-"""The command line: `python -m kerbside JOB DATA_DIR [options]`."""
+"""The command line: `python -m kerbside JOB DATA_DIR [options]`, and `ingest_TABLE ROOT DATA_DIR` before that."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from kerbside import ingest
 from kerbside.plans import (
     archive,
     cars,
@@ -25,44 +27,57 @@ from kerbside.plans import (
 )
 from kerbside.session import build_session
 
-JOB_MODULES = (
-    *(labelling, tracking, cars, overlaps, stills, archive, traffic, series, live),
-    *(detector, labels, classifier, hierarchy, pairs, datasets),
-)
+VIDEO_JOBS = (labelling, tracking, cars, overlaps, stills, archive, traffic, series, live)
+IMAGE_JOBS = (detector, labels, classifier, hierarchy, pairs, datasets)
 
+# The parameter types that can be given on the command line, and how their text is read.
 _OPTION_TYPES = {int: int, float: float, str: str, int | None: int, str | None: str}
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its name."""
+def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
     return {
-        name: job
-        for module in JOB_MODULES
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by its name."""
+    return _public_functions(*VIDEO_JOBS, *IMAGE_JOBS)
+
+
+def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> None:
+    """Offer the function's parameters after `spark`: those without a default by position, the others as options."""
+    for parameter in list(inspect.signature(function).parameters.values())[1:]:
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name)
+        elif kind := _OPTION_TYPES.get(parameter.annotation):
+            flag = f"--{parameter.name.replace('_', '-')}"
+            command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m kerbside", description="Run one job on a folder of tables.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
-        command.add_argument("--save", metavar="FOLDER", help="store the result as a new Parquet table")
-        for option in list(inspect.signature(job).parameters.values())[2:]:
-            if kind := _OPTION_TYPES.get(option.annotation):
-                flag = f"--{option.name.replace('_', '-')}"
-                command.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    jobs = all_jobs()
+    for name, function in (_public_functions(ingest) | jobs).items():
+        description = inspect.getdoc(function)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(run=function, save=None)
+        _add_parameters(command, function)
+        if name in jobs:
+            command.add_argument("--save", metavar="FOLDER", help="store the result as a new Parquet table")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     options = vars(_parser().parse_args(arguments))
-    job, save = all_jobs()[options.pop("job")], options.pop("save")
-    result = job(build_session(), **options)
+    run, save = options.pop("run"), options.pop("save")
+    result = run(build_session(), **options)
     if save:
         result.write.parquet(save)
-    else:
+    elif result is not None:
         result.show(truncate=80)

@@ -18,6 +18,7 @@ def _enclosed(opening: str, item: str, closing: str) -> str:
 
 
 _METADATA = _GAP + _enclosed("[", _enclosed("{", _MEMBER, "}"), "]") + _GAP
+_SIZE = r"\A([0-9]+)x([0-9]+)\z"
 
 
 def _plain(token: Column) -> Column:
@@ -51,3 +52,28 @@ def flatten_metadata(videos: DataFrame) -> DataFrame:
         _plain(F.col("member.k")).alias("meta_key"),
         _plain(F.col("member.v")).alias("meta_value"),
     )
+
+
+def catalogue_videos(folders: DataFrame) -> DataFrame:
+    """Video folders with the columns of `videos`, taken from their metadata; null where it does not tell.
+
+    The members `size` (such as "1920x1080"), `fps`, `duration` in seconds, `camera` and `started_at` are used.
+    Without `started_at`, a video is taken to have begun at `first_written`.
+    """
+
+    def member(key: str) -> Column:
+        return F.min_by("meta_value", F.when(F.col("meta_key") == key, F.col("entry_no")))
+
+    width, height = (F.regexp_extract(member("size"), _SIZE, side).try_cast("int") for side in (1, 2))
+    fps = member("fps").try_cast("double")
+    described = flatten_metadata(folders.select("video_id", "meta_json")).groupBy("video_id")
+    facts = described.agg(
+        member("camera").alias("camera"),
+        member("started_at").try_cast("timestamp").alias("started_at"),
+        width.alias("width"),
+        height.alias("height"),
+        fps.alias("fps"),
+        F.round(member("duration").try_cast("double") * fps).try_cast("bigint").alias("frame_count"),
+    )
+    start = F.date_trunc("second", F.coalesce("started_at", "first_written"))
+    return folders.join(facts, "video_id").withColumn("started_at", start).drop("first_written")

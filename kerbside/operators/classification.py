@@ -13,7 +13,7 @@ from kerbside.functions import arrays, draws
 from kerbside.functions.arrays import argmax, constant, doubles, top_k
 from kerbside.functions.numbers import part_of, quotient
 from kerbside.functions.paths import file_stem, first_name_in_path, names_in_path
-from kerbside.functions.text import CODE_PADDING, CODE_SYMBOLS, code_numbers
+from kerbside.functions.text import CODE_PADDING, CODE_SYMBOLS, code_numbers, code_text
 from kerbside.operators.ordered import counter_block, number_rows, running
 from kerbside.workspace import materialize
 
@@ -40,7 +40,8 @@ def model_scores(image_scores: DataFrame, model: str, pass_no: int = 0) -> DataF
 def labels_from_paths(images: DataFrame, names: Sequence[str]) -> DataFrame:
     """Which class names occur in each image's path; a valid image has exactly one."""
     hits = F.col("truth_vector")
-    found = images.select("image_id", names_in_path(F.col("image_path"), names).cast("array<int>").alias("truth_vector"))
+    flags = names_in_path(F.col("image_path"), names).cast("array<int>")
+    found = images.select("image_id", flags.alias("truth_vector"))
     counted = found.withColumns(
         {"matches": F.size(F.array_remove(hits, 0)), "first_class": (F.array_position(hits, 1) - 1).cast("int")}
     )
@@ -131,8 +132,9 @@ def accuracy_per_slice(scored: DataFrame, images: DataFrame, names: Sequence[str
 
 def compare_models(scored_a: DataFrame, scored_b: DataFrame, images: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per image set, which of two models is right when, and McNemar's statistic with continuity correction."""
-    a, b = (rows.select("image_id", argmax(F.col("scores")).alias(side)) for rows, side in ((scored_a, "a"), (scored_b, "b")))
-    a_right, b_right = (F.col(side) == F.col("truth") for side in "ab")
+    a = scored_a.select("image_id", argmax(F.col("scores")).alias("a"))
+    b = scored_b.select("image_id", argmax(F.col("scores")).alias("b"))
+    a_right, b_right = F.col("a") == F.col("truth"), F.col("b") == F.col("truth")
     cases = {
         "both_wrong": ~a_right & ~b_right,
         "only_a": a_right & ~b_right,
@@ -145,18 +147,36 @@ def compare_models(scored_a: DataFrame, scored_b: DataFrame, images: DataFrame,
     return sets.agg(*(F.count_if(case).alias(name) for name, case in cases.items())).withColumn("statistic", statistic)
 
 
+def _read_symbols(length: int) -> Column:
+    """The likeliest symbol at each position of a code, as its place in `CODE_SYMBOLS`."""
+    return F.transform(arrays.chunks(F.col("scores"), length), argmax)
+
+
+def read_codes(scored: DataFrame, images: DataFrame, length: int = CODE_LENGTH) -> DataFrame:
+    """Each known image's `code`, after which its file is named, beside the `reading` of the model."""
+    code = F.rpad(file_stem(F.col("image_path")), length, CODE_PADDING)
+    texts = scored.join(images, "image_id").select(
+        "image_id", code.alias("code"), code_text(_read_symbols(length)).alias("reading")
+    )
+    return texts.withColumn("is_right", F.col("code") == F.col("reading"))
+
+
 def code_accuracy(scored: DataFrame, images: DataFrame, length: int = CODE_LENGTH) -> DataFrame:
     """Per image set, the share of codes and of characters read right. A file is named after its code."""
     padding = CODE_SYMBOLS.index(CODE_PADDING)
+
+    def verdict(true: Column, read: Column) -> Column:
+        """Positions that both sides leave empty get none."""
+        return F.when((true != padding) | (read != padding), true == read)
+
     truth = code_numbers(file_stem(F.col("image_path")), length)
-    read = F.transform(arrays.chunks(F.col("scores"), length), argmax)
-    # Positions that both sides leave empty get no verdict.
-    verdicts = F.array_compact(F.zip_with(truth, read, lambda t, r: F.when((t != padding) | (r != padding), t == r)))
+    verdicts = F.array_compact(F.zip_with(truth, _read_symbols(length), verdict))
     codes = scored.join(images, "image_id").select(image_set_name(), verdicts.alias("verdicts"))
+    right, judged = F.size(F.array_remove("verdicts", False)), F.size("verdicts")
     return codes.groupBy("image_set").agg(
         F.count("*").alias("images"),
-        F.avg((~F.array_contains("verdicts", False)).cast("int")).alias("word_accuracy"),
-        F.try_divide(F.sum(F.size(F.array_remove("verdicts", False))), F.sum(F.size("verdicts"))).alias("char_accuracy"),
+        F.avg((right == judged).cast("int")).alias("word_accuracy"),
+        F.try_divide(F.sum(right), F.sum(judged)).alias("char_accuracy"),
     )
 
 
@@ -174,6 +194,7 @@ def summed_errors(scored: DataFrame, targets: DataFrame) -> DataFrame:
 
 def draw_classes(scored: DataFrame, seed: int = draws.DEFAULT_SEED) -> DataFrame:
     """One class per image, drawn in proportion to its scores. Images whose scores are all 0 drop."""
-    drawn = scored.withColumns({"score_sum": arrays.total(F.col("scores")), "draw": draws.uniform(seed, "class", "image_id")})
+    draw = draws.uniform(seed, "class", "image_id")
+    drawn = scored.withColumns({"score_sum": arrays.total(F.col("scores")), "draw": draw})
     chosen = arrays.first_reaching(F.col("scores"), F.col("draw") * F.col("score_sum"))
     return drawn.where(F.col("score_sum") > 0).select("image_id", "score_sum", "draw", chosen.alias("sampled_class"))

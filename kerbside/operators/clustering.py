@@ -60,9 +60,11 @@ def _apart(a: Column, b: Column) -> Column:
 
 def nearest_centre(position: Column) -> Column:
     """The `zone` of the nearest of the row's `centres`, the lowest on ties, and the squared `distance` to it."""
-    return F.array_min(
-        F.transform("centres", lambda centre, at: F.struct(_apart(centre, position).alias("distance"), at.alias("zone")))
-    )
+
+    def candidate(centre: Column, zone: Column) -> Column:
+        return F.struct(_apart(centre, position).alias("distance"), zone.alias("zone"))
+
+    return F.array_min(F.transform("centres", candidate))
 
 
 def _seed_centres(sites: DataFrame, group: str, k: int, seed: int) -> DataFrame:
@@ -166,8 +168,17 @@ def zone_flows(track_log: DataFrame, videos: DataFrame, k: int = ZONES, seed: in
     return flows.agg(F.count("*").alias("cars"))
 
 
+def relative_positions(positions: DataFrame, videos: DataFrame) -> DataFrame:
+    """The positions in known videos, as shares of the picture's width and height."""
+    sized = positions.join(videos.select("video_id", "width", "height"), "video_id")
+    shares = {"x": F.col("x") / F.col("width"), "y": F.col("y") / F.col("height")}
+    return sized.withColumns(shares).select(*positions.columns)
+
+
 def fit_single_model(positions: DataFrame, k: int = ZONES, seed: int = DEFAULT_SEED) -> tuple[KMeansModel, DataFrame]:
     """One Spark ML model for all given positions, to save or to apply elsewhere, and their `prediction`."""
-    features = materialize(VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(positions))
+    # Spark ML seeds its draws per partition, so a rerun must find the same rows in the same places.
+    dealt = positions.repartition(task_count(positions.sparkSession), *CAR).sortWithinPartitions(*CAR, "frame")
+    features = materialize(VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(dealt))
     model = KMeans(k=k, seed=seed).fit(features)
     return model, model.transform(features).drop("features")

@@ -46,10 +46,13 @@ def count_cars(track_log: DataFrame, extents: DataFrame) -> DataFrame:
     return materialize(totals.where(F.col("frame") >= 1).select(*FRAME, "cars_total", "cars_matched"))
 
 
-def background_schedule(detections: DataFrame, videos: DataFrame) -> DataFrame:
-    """How fast each frame may teach the empty road: the closer to the quietest frame so far, the faster."""
+def background_schedule(detections: DataFrame, videos: DataFrame, extents: DataFrame) -> DataFrame:
+    """How fast each frame may teach the empty road: the closer to the quietest frame so far, the faster.
+
+    Each known video has a row for every frame up to its `last_frame` in `extents`.
+    """
     vehicles = plausible_detections(detections, videos).where("is_vehicle")
-    extents = last_frames(detections).join(videos, "video_id", "left_semi")
+    extents = extents.join(videos, "video_id", "left_semi")
     frames = _per_frame(extents, _box_counts(vehicles, "source_obj_id", "vehicles")).where(F.col("frame") >= 1)
     fewest = {"fewest": ("min", F.least("vehicles", F.lit(FEWEST_AT_START)))}
     excess = F.col("vehicles") - F.col("fewest")

@@ -29,6 +29,9 @@ from kerbside.workspace import materialize, task_count
 SERIES_BLOCK_BITS = 16
 SERIES_RUN_UP = 2048
 
+# The states, as JSON, in which a block began and ended.
+SEAM_COLUMNS = ("entry_state", "exit_state")
+
 _ACCUMULATE = {"sum": np.add.accumulate, "min": np.minimum.accumulate, "max": np.maximum.accumulate}
 
 
@@ -118,7 +121,7 @@ class BlockFold:
         folded = guessed = self.guess(rows)
         for redone in self.repairs(self.seams(guessed), lambda blocks: guessed):
             folded = overlay(folded, redone, self.block_keys)
-        return folded.drop("block", "entry_state", "exit_state")
+        return folded.drop("block", *SEAM_COLUMNS)
 
     def guess(self, rows: DataFrame) -> DataFrame:
         """Fold every block from the state that its run-up leads to."""
@@ -130,7 +133,7 @@ class BlockFold:
 
     def seams(self, folded: DataFrame) -> DataFrame:
         """One row per block, with its `entry_state` and `exit_state`."""
-        return folded.where(F.col("exit_state").isNotNull()).select(*self.block_keys, "entry_state", "exit_state")
+        return folded.where(F.col("exit_state").isNotNull()).select(*self.block_keys, *SEAM_COLUMNS)
 
     def repairs(self, seams: DataFrame, load: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
         """Redo blocks until each begins as its predecessor ended, and yield the rows of every pass.
@@ -165,7 +168,7 @@ class BlockFold:
         )
 
     def _fold(self, dealt: DataFrame, chained: bool) -> DataFrame:
-        states = {"entry_state": pa.string(), "exit_state": pa.string()}
+        states = dict.fromkeys(SEAM_COLUMNS, pa.string())
         schema = _extended(dealt.drop("entry_state"), {**self.rule.outputs, **states})
         ordered = dealt.sortWithinPartitions(*self.block_keys, *self.order)
         return materialize(ordered.mapInArrow(partial(self._fold_partition, chained=chained), schema))

@@ -105,7 +105,8 @@ def descend(scored: DataFrame, tree: Sequence[Node], min_probability: float = 0.
         return F.when(at["depth"] == level, bind(best_child, move)).otherwise(at)
 
     levels = constant(list(range(max((len(node.lineage) for node in tree), default=0))), "array<int>")
-    ends = scored.select("image_id", F.aggregate(levels, place(F.lit(NO_PARENT), F.lit(1.0), F.lit(0)), step).alias("end"))
+    above_roots = place(F.lit(NO_PARENT), F.lit(1.0), F.lit(0))
+    ends = scored.select("image_id", F.aggregate(levels, above_roots, step).alias("end"))
     name = F.get(_nodes(tree), "end.node")["node_name"].alias("node_name")
     return ends.select("image_id", "end.node", name, "end.probability", "end.depth")
 

@@ -6,6 +6,7 @@ Every step works within one image, and so on the content of one file; all of the
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.numbers import bit_of
 from kerbside.sources.annotations import MASK_CLASSES
 
 
@@ -36,14 +37,18 @@ def class_areas(lines: DataFrame) -> DataFrame:
     """The `instances` and `area` of each class in each image; the background is class `MASK_CLASSES`."""
     length = F.col("stop") - F.col("start")
     per_class = _uncovered(_intervals(lines), "image_id", "y_class").withColumn("in_class", length)
+    # Trimmed once more, across the classes, the intervals add up to the pixels that are on at all.
     classes = (
         _uncovered(per_class, "image_id")
         .groupBy("image_id", "pixels", "y_class")
-        .agg(F.count_if(F.col("pair_no") == 0).alias("instances"), F.sum("in_class").alias("area"), F.sum(length).alias("new"))
-    )
-    background = F.struct(
-        F.lit(MASK_CLASSES).alias("y_class"), F.lit(0).alias("instances"), (F.col("pixels") - F.sum("new")).alias("area")
+        .agg(
+            F.count_if(F.col("pair_no") == 0).alias("instances"),
+            F.sum("in_class").alias("area"),
+            F.sum(length).alias("newly_on"),
+        )
     )
+    unmasked = F.col("pixels") - F.sum("newly_on")
+    background = F.struct(F.lit(MASK_CLASSES).alias("y_class"), F.lit(0).alias("instances"), unmasked.alias("area"))
     listed = F.collect_list(F.when(F.col("y_class").isNotNull(), F.struct("y_class", "instances", "area")))
     images = classes.groupBy("image_id", "pixels").agg(F.concat(listed, F.array(background)).alias("classes"))
     return images.select("image_id", F.inline("classes"))
@@ -54,20 +59,22 @@ def exclusive_areas(lines: DataFrame) -> DataFrame:
 
     A sweep along the picture keeps the classes that are on as the bits of one number.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("y_class"))
     borders = F.array(
-        *(F.struct(F.col(end).alias("at"), F.lit(sign).alias("sign")) for end, sign in (("start", 1), ("stop", -1)))
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("sign")),
+        F.struct(F.col("stop").alias("at"), F.lit(-1).alias("sign")),
     )
     intervals = _uncovered(_intervals(lines.dropna(subset="y_class")), "image_id", "y_class")
     along = Window.partitionBy("image_id").orderBy("at")
     swept = intervals.select("image_id", "y_class", F.inline(borders)).withColumns(
         {
-            "classes": F.sum(bit * F.col("sign")).over(along.rowsBetween(Window.unboundedPreceding, 0)),
+            "classes": F.sum(bit_of("y_class") * F.col("sign")).over(along.rowsBetween(Window.unboundedPreceding, 0)),
             "length": F.lead("at").over(along) - F.col("at"),
         }
     )
     classes = F.col("classes")
-    owner = F.when((classes > 0) & (F.col("length") > 0), F.bit_count(classes.bitwiseXOR(classes - 1)) - 1)
+    lowest_class = F.bit_count(classes.bitwiseXOR(classes - 1)) - 1
+    owner = F.when((classes > 0) & (F.col("length") > 0), lowest_class)
+    # Each border counts toward what its own class covers, and gives the stretch after it to that stretch's owner.
     credits = F.array(
         F.struct("y_class", F.lit(0).alias("kept"), (-F.col("sign") * F.col("at")).alias("covered")),
         F.struct(owner.alias("y_class"), F.col("length").alias("kept"), F.lit(0).alias("covered")),

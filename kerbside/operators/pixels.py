@@ -8,12 +8,11 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbside.functions.boxes import CORNERS
 from kerbside.operators.cars import car_points
 from kerbside.operators.ordered import FRAME
 from kerbside.workspace import materialize, spread
@@ -68,9 +67,18 @@ def _core_motion(still: dict) -> Iterator[tuple]:
 
 def measure_motion(detections: DataFrame, stills: DataFrame) -> DataFrame:
     """Whether each detection moves, judged by the motion mask in the central 60% of each of its sides."""
-    core = {"left": ("x_min", "x_max"), "right": ("x_max", "x_min"), "top": ("y_min", "y_max"), "bottom": ("y_max", "y_min")}
-    edges = (F.floor((4.0 * F.col(near) + F.col(far)) / 5).alias(name) for name, (near, far) in core.items())
-    cores = _in_stills(detections, stills).select(*FRAME, "obj_id", *edges)
+
+    def a_fifth_inward(edge: str, opposite: str) -> Column:
+        return F.floor((4.0 * F.col(edge) + F.col(opposite)) / 5)
+
+    cores = _in_stills(detections, stills).select(
+        *FRAME,
+        "obj_id",
+        a_fifth_inward("x_min", "x_max").alias("left"),
+        a_fifth_inward("x_max", "x_min").alias("right"),
+        a_fifth_inward("y_min", "y_max").alias("top"),
+        a_fifth_inward("y_max", "y_min").alias("bottom"),
+    )
     masks = stills.select(*FRAME, "width", "height", "motion")
     measured = _measure(cores, masks, _core_motion, "obj_id int, motion bigint, pixels bigint")
     ratio = F.try_divide(F.col("motion"), 255.0 * F.col("pixels"))

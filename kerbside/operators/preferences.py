@@ -17,7 +17,10 @@ ALL_CLASSES = -1
 
 def verdicts(compare: Callable[[Column, Column], Column]) -> Column:
     """Per class, `compare` applied to the row's score for the image and that for the partner."""
-    return F.transform(positions(OVERLAP_CLASSES), lambda c: compare(F.get("scores", 2 * c), F.get("scores", 2 * c + 1)))
+    return F.transform(
+        positions(OVERLAP_CLASSES),
+        lambda class_no: compare(F.get("scores", 2 * class_no), F.get("scores", 2 * class_no + 1)),
+    )
 
 
 def decided_pairs(comparisons: DataFrame, strengths: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.arrays import argmax, doubles
@@ -26,7 +26,11 @@ def exponential_rule(column: str, weights: Mapping[str, tuple[float, float]], st
     def advance(state: list | None, rows: list[tuple]) -> tuple[list, list[tuple]]:
         curves = []
         for level, (past, new) in zip(state or [start] * len(weights), weights.values()):
-            curves.append([level := value if level is None else past * level + new * value for (value,) in rows])
+            curve = []
+            for (value,) in rows:
+                level = value if level is None else past * level + new * value
+                curve.append(level)
+            curves.append(curve)
         return [curve[-1] for curve in curves], list(zip(*curves))
 
     return Rule((column,), dict.fromkeys(weights, pa.float64()), advance)
@@ -48,11 +52,13 @@ def average_scores(frame_scores: DataFrame, frames: int = 3) -> DataFrame:
     """Each score vector averaged with those of the video's previous scored frames; missing ones count as 0."""
     scored = frame_scores.where(F.col("scores").isNotNull()).select(*FRAME, "scores").dropDuplicates(FRAME)
     earlier = [f"earlier_{back}" for back in range(1, frames)]
-    smoothed = F.transform(
-        doubles("scores"),
-        lambda score, at: sum((F.coalesce(F.get(name, at).cast("double"), F.lit(0.0)) for name in earlier), score) / frames,
-    )
-    averaged = with_previous(scored, ["video_id"], "frame", "scores", earlier).select(*FRAME, smoothed.alias("smoothed"))
+
+    def average(score: Column, scene: Column) -> Column:
+        earlier_scores = (F.coalesce(F.get(name, scene).cast("double"), F.lit(0.0)) for name in earlier)
+        return sum(earlier_scores, score) / frames
+
+    linked = with_previous(scored, ["video_id"], "frame", "scores", earlier)
+    averaged = linked.select(*FRAME, F.transform(doubles("scores"), average).alias("smoothed"))
     return averaged.withColumn("best_class", argmax(F.col("smoothed")))
 
 

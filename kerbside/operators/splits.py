@@ -28,7 +28,8 @@ def edition_lists(images: DataFrame, root: str = "/data") -> DataFrame:
 
 def list_positions(images: DataFrame, *columns: str) -> DataFrame:
     """Each image with `columns`, its `list_pos` from 0 and its list's `list_size`."""
-    return number_rows(images.select("image_id", "task", *columns), ["task"], ["image_id"], "list_pos", 0, size="list_size")
+    listed = images.select("image_id", "task", *columns)
+    return number_rows(listed, ["task"], ["image_id"], "list_pos", start=0, size="list_size")
 
 
 def assign_folds(images: DataFrame, folds: int = 10, test_fold: int = 3, batch_size: int = 64) -> DataFrame:
@@ -79,6 +80,6 @@ def shuffle(images: DataFrame, sections: int = 10, seed: int = draws.DEFAULT_SEE
             "section_ticket": draws.ticket(seed, "section shuffle", "image_id"),
         }
     )
-    shuffled = number_rows(drawn, ["task"], ["full_ticket", "image_id"], "full_pos", 0)
-    twice = number_rows(shuffled, ["task"], [section, "section_ticket", "image_id"], "section_pos", 0)
+    shuffled = number_rows(drawn, ["task"], ["full_ticket", "image_id"], "full_pos", start=0)
+    twice = number_rows(shuffled, ["task"], [section, "section_ticket", "image_id"], "section_pos", start=0)
     return twice.select("image_id", "task", "list_pos", "section_no", "full_pos", "section_pos")

@@ -67,7 +67,8 @@ def _opening_games(players: DataFrame, seed: int) -> DataFrame:
     drawn = entries.withColumn("ticket", draws.ticket(seed, "opening", "pass_no", "image_id"))
     seated = number_rows(drawn, ["pass_no"], ["ticket", "image_id"], "seat", start=0)
     player = F.struct("image_id", "strengths")
-    tables = seated.groupBy("pass_no", quotient(F.col("seat"), 2)).agg(F.min(player).alias("a"), F.max(player).alias("b"))
+    table_no = quotient(F.col("seat"), 2)
+    tables = seated.groupBy("pass_no", table_no).agg(F.min(player).alias("a"), F.max(player).alias("b"))
     return tables.where(F.col("a.image_id") != F.col("b.image_id")).select(
         "a.image_id",
         F.col("b.image_id").alias("partner_id"),

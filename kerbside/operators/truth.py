@@ -9,7 +9,7 @@ from kerbside.functions import draws, paths
 from kerbside.functions.arrays import constant
 from kerbside.functions.boxes import Box, Edges, box_distance, clamp, decode_box, encode_box
 from kerbside.operators.decoding import DIRECT_GRID_SIDE, GRID_SIDE
-from kerbside.sources.annotations import XML_CORNERS, with_file
+from kerbside.sources.annotations import XML_CORNERS, with_readable_file
 from kerbside.sources.lists import Anchors
 
 LABEL = ["image_id", "box_no"]
@@ -60,7 +60,7 @@ def label_files(labelled: DataFrame) -> DataFrame:
 
 def relabel_by_first_name(images: DataFrame, raw_files: DataFrame, folder: str = "/sets/labelled") -> DataFrame:
     """A new path for each annotated picture, with the annotation's first name in it. The XML may be broken."""
-    annotated = with_file(images.select("image_path").distinct(), raw_files, paths.ANNOTATION_PATH).dropna(subset="body")
+    annotated = with_readable_file(images.select("image_path").distinct(), raw_files, paths.ANNOTATION_PATH)
     name = F.regexp_extract("body", r"<name>((?:[^<\r\n]++|\r(?!\n))*+)", 1)
     stem = paths.without_extension(paths.file_name(F.col("image_path")))
     new_path = F.concat(F.lit(f"{folder}/"), stem, F.lit("."), "label_text", F.lit(".JPEG"))

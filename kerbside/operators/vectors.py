@@ -23,7 +23,8 @@ def describe_vectors(embeddings: DataFrame) -> DataFrame:
         "standardised": arrays.standardise,
         "scaled": arrays.unit_range,
     }
-    return finite_vectors(embeddings).select("vec_id", *(of(F.col("vector")).alias(name) for name, of in figures.items()))
+    columns = (figure(F.col("vector")).alias(name) for name, figure in figures.items())
+    return finite_vectors(embeddings).select("vec_id", *columns)
 
 
 def mean_vectors(vectors: DataFrame, length: int) -> DataFrame:

@@ -31,14 +31,23 @@ BUSIEST_VIDEOS_REQUEST = """
     ORDER BY total_records DESC, video_id NULLS FIRST, y_class NULLS FIRST
 """
 
+SEARCH_TABLES = ("track_log", "videos")
 
-def _offer(spark: SparkSession, data_dir: str, *tables: str) -> None:
-    """Make tables, and the library's SQL functions, available to requests under their plain names."""
+
+def _offer_tables(spark: SparkSession, data_dir: str) -> None:
+    """Make the archive's tables, and the library's SQL functions, available to requests under their plain names."""
     register_functions(spark)
-    for name in tables:
+    for name in SEARCH_TABLES:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
 
 
+def _offer_video(spark: SparkSession, video_name: str) -> None:
+    """Make the track log of the video of that name, if there is one, available to requests."""
+    if video := spark.table("videos").where(F.col("video_name") == video_name).first():
+        rows = spark.table("track_log").where(F.col("video_id") == video.video_id)
+        archive.offer_video(rows.drop("received_at"), video_name)
+
+
 def track_log_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the stored text logs into a typed table divided by video, and quarantine their bad lines.
 
@@ -87,10 +96,12 @@ def car_search(
 ) -> DataFrame:
     """Search the archive and write the answer as a JSON array; by default, when each car moved or stood.
 
-    An answer with `video_id`, `start_frame` and `car_id` is put in that order and gains `start_seconds`,
-    the place to seek the video to. Any other answer is written as it is.
+    `table` is `track_log`, `videos` or the name of one video. An answer with `video_id`, `start_frame` and
+    `car_id` is put in that order and gains `start_seconds`, the place to seek the video to.
     """
-    _offer(spark, data_dir, "track_log", "videos")
+    _offer_tables(spark, data_dir)
+    if table.lower() not in SEARCH_TABLES:
+        _offer_video(spark, table)
     answer = search.search(spark, select, table, condition)
     if set(search.SEEK_ORDER) <= set(answer.columns):
         answer = search.with_seek_times(answer, spark.table("videos"))
@@ -103,5 +114,5 @@ def adhoc_top_results(
     spark: SparkSession, data_dir: str, request: str = BUSIEST_VIDEOS_REQUEST, limit: int = search.MAX_RESULTS
 ) -> DataFrame:
     """Answer a free-form query with at most 200 JSON rows; by default, the busiest videos and vehicle classes."""
-    _offer(spark, data_dir, "track_log", "videos")
+    _offer_tables(spark, data_dir)
     return search.top_results(spark, request, limit)

@@ -3,7 +3,8 @@
 from kerbside.plans.shared_sql import INTEGER, SPACE, filled_lines
 
 _COLUMNS = "frame obj_id is_moving car_id y_class confidence x_min y_min x_max y_max dx dy".split()
-_TYPED = (f"f[{at}]::{'BIGINT' if name in ('frame', 'car_id') else 'INT'} AS {name}" for at, name in enumerate(_COLUMNS, 1))
+_TYPES = {"frame": "BIGINT", "car_id": "BIGINT"}
+_TYPED = [f"f[{at}]::{_TYPES.get(name, 'INT')} AS {name}" for at, name in enumerate(_COLUMNS, 1)]
 
 TRACK_LOG_LOAD = rf"""
     SELECT video_name, {", ".join(_TYPED)} FROM (
@@ -41,7 +42,8 @@ ADHOC_TOP_RESULTS = """
         FROM (SELECT *, [video_id, car_id] AS car FROM track_log WHERE car_id > 0 AND y_class IN (2, 5, 7))
         GROUP BY ROLLUP (video_id, y_class)
     )
-    SELECT (row_number() OVER (ORDER BY total_records DESC, video_id NULLS FIRST, y_class NULLS FIRST))::INT AS result_no,
+    SELECT (row_number() OVER (ORDER BY total_records DESC, video_id NULLS FIRST, y_class NULLS FIRST))::INT
+        AS result_no,
            '{' || concat_ws(',', '"video_id":' || video_id, '"y_class":' || y_class,
                             '"total_records":' || total_records, '"cars":' || cars) || '}' AS row_json
     FROM totals QUALIFY result_no <= 200

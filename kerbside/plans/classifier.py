@@ -58,16 +58,24 @@ def split_accuracy(spark: SparkSession, data_dir: str, model: str = MAIN_MODEL)
 def flip_average_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Average the predictions for each centre crop and its mirror image, and write them as a numeric matrix."""
     averaged = materialize(classification.averaged_passes(_passes(spark, data_dir, MAIN_MODEL), CENTRE_CROP_PASSES))
-    write_sorted_lines(averaged, matrix_line(F.col("scores")), f"{output_folder(spark, output_dir)}/score_matrix", ["row_no"])
+    folder = f"{output_folder(spark, output_dir)}/score_matrix"
+    write_sorted_lines(averaged, matrix_line(F.col("scores")), folder, order=["row_no"])
     return averaged
 
 
-def paired_model_test(spark: SparkSession, data_dir: str, model_a: str = MAIN_MODEL, model_b: str = "flat_b") -> DataFrame:
+def paired_model_test(
+    spark: SparkSession, data_dir: str, model_a: str = MAIN_MODEL, model_b: str = "flat_b"
+) -> DataFrame:
     """Compare two classifiers on the same images: who is right when, and whether the difference matters."""
     scored = (_scores(spark, data_dir, model) for model in (model_a, model_b))
     return classification.compare_models(*scored, *_images_and_kinds(spark, data_dir))
 
 
+def code_readings(spark: SparkSession, data_dir: str, model: str = "reader") -> DataFrame:
+    """Spell out the code that the model reads from each picture, beside the one that the picture shows."""
+    return classification.read_codes(_scores(spark, data_dir, model), read_table(spark, data_dir, "images"))
+
+
 def code_reader_accuracy(spark: SparkSession, data_dir: str, model: str = "reader") -> DataFrame:
     """Measure whole-code and per-character accuracy of the model that reads codes from pictures."""
     return classification.code_accuracy(_scores(spark, data_dir, model), read_table(spark, data_dir, "images"))

@@ -17,12 +17,14 @@ def _ranked(scores: str) -> str:
 
 
 _RANKED_A = _ranked(model_scores("flat_a"))
-_HITS = "bool_or(class_no = truth AND rank_no = 1)::INT AS hit1, bool_or(class_no = truth AND rank_no <= 5)::INT AS hit5"
+_HITS = """bool_or(class_no = truth AND rank_no = 1)::INT AS hit1,
+    bool_or(class_no = truth AND rank_no <= 5)::INT AS hit5"""
 
 PATH_LABELS = f"""
     SELECT image_id, list(hit::INT ORDER BY line_no) AS truth_vector, sum(hit::INT)::INT AS matches,
            coalesce(min(line_no) FILTER (hit), -1) AS first_class, sum(hit::INT) = 1 AS is_valid
-    FROM (SELECT image_id, line_no, contains(image_path, line_text) AS hit FROM images JOIN {model_list("kinds")} ON task = 'kinds')
+    FROM (SELECT image_id, line_no, contains(image_path, line_text) AS hit FROM images
+          JOIN {model_list("kinds")} ON task = 'kinds')
     GROUP BY ALL
 """
 
@@ -34,7 +36,8 @@ TOP_LABELS = f"""
 
 CLASSIFIER_ACCURACY = f"""
     WITH {_TRUTHS}
-    SELECT image_id, truth, predicted, avg(hit1) OVER (ORDER BY image_id) AS top1, avg(hit5) OVER (ORDER BY image_id) AS top5
+    SELECT image_id, truth, predicted, avg(hit1) OVER (ORDER BY image_id) AS top1,
+           avg(hit5) OVER (ORDER BY image_id) AS top5
     FROM (SELECT image_id, truth, arg_min(class_no, rank_no) AS predicted, {_HITS}
           FROM {_RANKED_A} JOIN truths USING (image_id) GROUP BY ALL)
 """
@@ -43,7 +46,8 @@ MULTI_CROP_ACCURACY = f"""
     WITH {_TRUTHS}
     SELECT truth, count(*) AS images, sum(passes)::BIGINT AS passes, avg(hit1) AS top1, avg(hit5) AS top5
     FROM (SELECT image_id, truth, passes, {_HITS}
-          FROM {_ranked("(SELECT DISTINCT * FROM image_scores WHERE model_name = 'flat_a')")} JOIN truths USING (image_id)
+          FROM {_ranked("(SELECT DISTINCT * FROM image_scores WHERE model_name = 'flat_a')")}
+          JOIN truths USING (image_id)
           GROUP BY ALL)
     GROUP BY ALL
 """
@@ -55,7 +59,8 @@ SPLIT_ACCURACY = f"""
                bool_or(contains(image_path, line_text) AND rank_no <= 5)::INT AS hit5
         FROM {_RANKED_A} JOIN images USING (image_id) JOIN {model_list("kinds")} ON line_no = class_no GROUP BY image_id
     ),
-    slices AS (SELECT m, s, unnest(range(s)) AS split_no FROM (SELECT count(*) AS m, greatest(m // 1000, 1) AS s FROM hits))
+    slices AS (SELECT m, s, unnest(range(s)) AS split_no
+        FROM (SELECT count(*) AS m, greatest(m // 1000, 1) AS s FROM hits))
     SELECT split_no, count(*) AS images, avg(hit1) AS top1, avg(hit5) AS top5,
            avg(avg(hit1)) OVER (ORDER BY split_no) AS mean_top1, avg(avg(hit5)) OVER (ORDER BY split_no) AS mean_top5
     FROM hits JOIN slices ON n >= split_no * m // s AND n < (split_no + 1) * m // s GROUP BY split_no
@@ -81,15 +86,26 @@ PAIRED_MODEL_TEST = f"""
     FROM verdicts GROUP BY image_set
 """
 
-CODE_READER_ACCURACY = f"""
-    WITH places AS (
-        SELECT image_id, coalesce(image_set, 'none') AS image_set, scores[37 * p + 1 : 37 * p + 37] AS here,
+_CODE_PLACES = f"""
+    places AS (
+        SELECT image_id, p, coalesce(image_set, 'none') AS image_set, scores[37 * p + 1 : 37 * p + 37] AS here,
                rpad(split_part(string_split(image_path, '/')[-1], '.', 1), 10, '.')[p + 1] AS truth,
                '0123456789abcdefghijklmnopqrstuvwxyz.'[list_position(here, list_max(here))] AS guess
         FROM (SELECT *, unnest(range(10)) AS p FROM {model_scores("reader")}) JOIN images USING (image_id)
-    ),
+    )"""
+
+CODE_READINGS = f"""
+    WITH {_CODE_PLACES}
+    SELECT image_id, string_agg(truth, '' ORDER BY p) AS code, string_agg(guess, '' ORDER BY p) AS reading,
+           bool_and(truth = guess) AS is_right
+    FROM places GROUP BY image_id
+"""
+
+CODE_READER_ACCURACY = f"""
+    WITH {_CODE_PLACES},
     words AS (
-        SELECT image_set, bool_and(truth = guess)::INT AS whole, count(*) FILTER (truth = guess AND truth != '.') AS hits,
+        SELECT image_set, bool_and(truth = guess)::INT AS whole,
+               count(*) FILTER (truth = guess AND truth != '.') AS hits,
                count(*) FILTER (truth != '.' OR guess != '.') AS used
         FROM places GROUP BY image_id, image_set
     )
@@ -97,13 +113,14 @@ CODE_READER_ACCURACY = f"""
     FROM words GROUP BY ALL
 """
 
+_TARGET_PATH = derived_path(("images", "targets"), ("JPEGImages", "targets"), (".jpg", ".txt"), (".png", ".txt"))
+
 REGRESSION_ERRORS = f"""
     WITH errors AS (
         SELECT coalesce(image_set, 'none') AS image_set, {tokens("body")}[1] AS token,
                CASE WHEN regexp_full_match(token, '{NUMBER}') THEN abs(try_cast(token AS DOUBLE) - scores[1]) END AS d
         FROM images LEFT JOIN {model_scores("regressor")} USING (image_id)
-        LEFT JOIN raw_files
-          ON file_path = {derived_path(("images", "targets"), ("JPEGImages", "targets"), (".jpg", ".txt"), (".png", ".txt"))}
+        LEFT JOIN raw_files ON file_path = {_TARGET_PATH}
         WHERE task = 'targets'
     )
     SELECT image_set, count(d) AS scored, count(*) - count(d) AS skipped, coalesce(sum(d), 0) AS l1,

@@ -20,7 +20,9 @@ def training_lists(spark: SparkSession, data_dir: str, output_dir: str | None =
     return lists
 
 
-def fold_split(spark: SparkSession, data_dir: str, folds: int = 10, test_fold: int = 3, batch_size: int = 64) -> DataFrame:
+def fold_split(
+    spark: SparkSession, data_dir: str, folds: int = 10, test_fold: int = 3, batch_size: int = 64
+) -> DataFrame:
     """Cut each image list into consecutive folds for cross-validation, and into consecutive batches."""
     return splits.assign_folds(read_table(spark, data_dir, "images"), folds, test_fold, batch_size)
 

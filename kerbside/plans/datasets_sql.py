@@ -4,7 +4,8 @@ from kerbside.plans.shared_sql import INTEGER, NUMBER, SPACE, filled_lines, mode
 
 TRAINING_LISTS = """
     SELECT list_name,
-           row_number() OVER (PARTITION BY list_name ORDER BY edition, image_set = 'test', image_set = 'val', image_id) AS line_no,
+           row_number() OVER (PARTITION BY list_name ORDER BY edition, image_set = 'test', image_set = 'val', image_id)
+               AS line_no,
            image_id, '/data' || image_path AS full_path
     FROM (SELECT *, unnest([edition || '_' || image_set, 'train.all', 'train']) AS list_name FROM images)
     WHERE task = 'xml' AND image_set IN ('train', 'val', 'test') AND NOT (list_name = 'train' AND image_set = 'test')
@@ -19,7 +20,8 @@ FOLD_SPLIT = """
 
 
 def _file_lines(ending: str) -> str:
-    return f"(SELECT file_path, {numbered(filled_lines(), 'line', 'row_no')} FROM raw_files WHERE suffix(file_path, '{ending}'))"
+    return f"""(SELECT file_path, {numbered(filled_lines(), "line", "row_no")}
+        FROM raw_files WHERE suffix(file_path, '{ending}'))"""
 
 
 NUMERIC_CSV_LOAD = f"""
@@ -40,7 +42,8 @@ QUOTED_CSV_FIELDS = rf"""
     WITH pieces AS (
         SELECT *, len(piece) - len(replace(piece, '"', '')) AS quotes,
                (sum(quotes) OVER (PARTITION BY file_path, row_no ORDER BY n) - quotes) % 2 = 0 AS opens
-        FROM (SELECT file_path, row_no, {numbered("string_split(line, ',')", "piece", "n")} FROM {_file_lines(".notes")})
+        FROM (SELECT file_path, row_no, {numbered("string_split(line, ',')", "piece", "n")}
+              FROM {_file_lines(".notes")})
     )
     SELECT file_path, row_no, field_no, string_agg(piece, ',' ORDER BY n) AS field_text,
            regexp_replace(field_text, '[ \t]', '', 'g') AS stripped
@@ -51,19 +54,23 @@ QUOTED_CSV_FIELDS = rf"""
 NEXT_TOKEN_PAIRS = f"""
     WITH read AS (
         SELECT file_path, token_no, try_cast(piece AS INT) AS token
-        FROM (SELECT file_path, {numbered(tokens("body"), "piece", "token_no")} FROM raw_files WHERE suffix(file_path, '.tok'))
+        FROM (SELECT file_path, {numbered(tokens("body"), "piece", "token_no")} FROM raw_files
+              WHERE suffix(file_path, '.tok'))
         QUALIFY bool_and(regexp_full_match(piece, '{INTEGER}')) OVER (PARTITION BY file_path ORDER BY token_no)
     ),
     linked AS (
         SELECT *, coalesce(lead(token) OVER file, first_value(token) OVER file) AS next_token
         FROM read WINDOW file AS (PARTITION BY file_path ORDER BY token_no)
     )
-    SELECT linked.*, a.line_text AS word, b.line_text AS next_word, word IS NOT NULL AND next_word IS NOT NULL AS is_valid
-    FROM linked LEFT JOIN {model_list("vocab")} a ON a.line_no = token LEFT JOIN {model_list("vocab")} b ON b.line_no = next_token
+    SELECT linked.*, a.line_text AS word, b.line_text AS next_word,
+           word IS NOT NULL AND next_word IS NOT NULL AS is_valid
+    FROM linked LEFT JOIN {model_list("vocab")} a ON a.line_no = token
+    LEFT JOIN {model_list("vocab")} b ON b.line_no = next_token
 """
 
 TEXT_PERPLEXITY = """
-    WITH bytes AS (SELECT doc_id, regexp_extract_all(hex(encode(text)), '..') AS symbols FROM documents WHERE strlen(text) > 1),
+    WITH bytes AS (SELECT doc_id, regexp_extract_all(hex(encode(text)), '..') AS symbols FROM documents
+        WHERE strlen(text) > 1),
     pairs AS (
         SELECT doc_id, a, b, count(*) AS n
         FROM (SELECT doc_id, unnest(symbols[:-2]) AS a, unnest(symbols[2:]) AS b FROM bytes) GROUP BY ALL
@@ -85,8 +92,10 @@ _FINITE = """(SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
 VECTOR_NORMALISE = f"""
     SELECT vec_id, total, mean, variance, sqrt(squares) AS norm, sqrt(squares / len(v)) AS rms,
            CASE WHEN highest > lowest THEN list_transform(v, lambda e: (e - mean) / sqrt(variance)) END AS standardised,
-           CASE WHEN highest - lowest < 1e-9 THEN v ELSE list_transform(v, lambda e: (e - lowest) / (highest - lowest)) END AS scaled
-    FROM (SELECT *, list_sum(v) AS total, list_avg(v) AS mean, list_var_pop(v) AS variance, list_dot_product(v, v) AS squares,
+           CASE WHEN highest - lowest < 1e-9 THEN v
+               ELSE list_transform(v, lambda e: (e - lowest) / (highest - lowest)) END AS scaled
+    FROM (SELECT *, list_sum(v) AS total, list_avg(v) AS mean, list_var_pop(v) AS variance,
+                 list_dot_product(v, v) AS squares,
                  list_min(v) AS lowest, list_max(v) AS highest FROM {_FINITE})
 """
 

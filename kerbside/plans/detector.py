@@ -74,7 +74,8 @@ def detector_results_by_class(spark: SparkSession, data_dir: str, output_dir: st
         )
     )
     line = F.format_string("%s %f %f %f %f %f", "stem", "score", *CORNERS)
-    write_sorted_lines(results, line, f"{output_folder(spark, output_dir)}/results_by_class", ["image_id", "cell"], ["class_name"])
+    folder = f"{output_folder(spark, output_dir)}/results_by_class"
+    write_sorted_lines(results, line, folder, order=["image_id", "cell"], per=["class_name"])
     return results
 
 
@@ -85,14 +86,16 @@ def detector_results_numbered(spark: SparkSession, data_dir: str, output_dir: st
     boxes = detector_quality.result_boxes(_cells(spark, data_dir), images, read_anchors(spark, data_dir))
     results = materialize(boxes.select("list_no", (F.col("y_class") + 1).alias("class_no"), "cell", "score", *CORNERS))
     line = F.format_string("%d %d %f %f %f %f %f", "list_no", "class_no", "score", *CORNERS)
-    write_sorted_lines(results, line, f"{output_folder(spark, output_dir)}/results_numbered", ["list_no", "cell", "class_no"])
+    folder = f"{output_folder(spark, output_dir)}/results_numbered"
+    write_sorted_lines(results, line, folder, order=["list_no", "cell", "class_no"])
     return results
 
 
 def detector_recall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow recall, mean best overlap and proposals per image down the list; report images without labels."""
     images, raw_files = read_images(spark, data_dir, "boxes"), read_table(spark, data_dir, "raw_files")
-    write_table(without_file(images, raw_files, LABEL_PATH), f"{output_folder(spark, output_dir)}/images_without_labels")
+    unlabelled = without_file(images, raw_files, LABEL_PATH)
+    write_table(unlabelled, f"{output_folder(spark, output_dir)}/images_without_labels")
     labels = label_boxes(images, raw_files)
     return detector_quality.running_recall(_cells(spark, data_dir), images, labels, read_anchors(spark, data_dir))
 

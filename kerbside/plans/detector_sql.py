@@ -1,6 +1,15 @@
 """The results of the detector's validation jobs that SQL can state, in DuckDB's dialect."""
 
-from kerbside.plans.shared_sql import FITTED_SIZE, LABEL_BOXES, PICTURE_BOX, grid_boxes, iou, model_list, numbered, survivors
+from kerbside.plans.shared_sql import (
+    FITTED_SIZE,
+    LABEL_BOXES,
+    PICTURE_BOX,
+    grid_boxes,
+    iou,
+    model_list,
+    numbered,
+    survivors,
+)
 
 _ANCHOR_CELLS = grid_boxes("image_cells WHERE model_name = 'anchor'")
 
@@ -14,7 +23,8 @@ _KEPT = f"""
 _IN_PIXELS = f"""{_KEPT},
     results AS (
         SELECT image_id, image_path, y_class, cell, score, width, height, {PICTURE_BOX},
-               (x - w / 2) * width AS x0, (y - h / 2) * height AS y0, (x + w / 2) * width AS x1, (y + h / 2) * height AS y1
+               (x - w / 2) * width AS x0, (y - h / 2) * height AS y0,
+               (x + w / 2) * width AS x1, (y + h / 2) * height AS y1
         FROM (SELECT image_id, y_class, cell, score, x AS gx, y AS gy, w AS gw, h AS gh FROM survivors)
         JOIN images USING (image_id)
     )"""
@@ -24,17 +34,19 @@ NMS_PER_CLASS = f"WITH RECURSIVE {_KEPT} SELECT image_id, y_class, cell, score F
 DETECTOR_RESULTS_JSON = f"""
     WITH RECURSIVE {_IN_PIXELS}
     SELECT image_id, y_class, cell,
-           if(contains(image_path, '_'), '0' || regexp_extract(string_split(image_path, '_')[-1], '^[0-9]{{1,18}}'), '0')::BIGINT
-               AS image_no,
+           if(contains(image_path, '_'),
+              '0' || regexp_extract(string_split(image_path, '_')[-1], '^[0-9]{{1,18}}'), '0')::BIGINT AS image_no,
            line_text::INT AS category_id,
-           [greatest(x0, 0), greatest(y0, 0), least(x1, width) - greatest(x0, 0), least(y1, height) - greatest(y0, 0)] AS bbox,
+           [greatest(x0, 0), greatest(y0, 0), least(x1, width) - greatest(x0, 0), least(y1, height) - greatest(y0, 0)]
+               AS bbox,
            score
     FROM results LEFT JOIN {model_list("categories")} ON line_no = y_class
 """
 
 DETECTOR_RESULTS_BY_CLASS = f"""
     WITH RECURSIVE {_IN_PIXELS}
-    SELECT image_id, y_class, cell, line_text AS class_name, split_part(string_split(image_path, '/')[-1], '.', 1) AS stem,
+    SELECT image_id, y_class, cell, line_text AS class_name,
+           split_part(string_split(image_path, '/')[-1], '.', 1) AS stem,
            score, greatest(x0 + 1, 1) AS x_min, greatest(y0 + 1, 1) AS y_min,
            least(x1 + 1, width) AS x_max, least(y1 + 1, height) AS y_max
     FROM results LEFT JOIN {model_list("objects")} ON line_no = y_class
@@ -45,7 +57,8 @@ DETECTOR_RESULTS_NUMBERED = f"""
     SELECT list_no, y_class + 1 AS class_no, cell, score,
            greatest(x0, 0) AS x_min, greatest(y0, 0) AS y_min, least(x1, width) AS x_max, least(y1, height) AS y_max
     FROM results
-    JOIN (SELECT image_id, row_number() OVER (ORDER BY image_id) AS list_no FROM images WHERE task = 'boxes') USING (image_id)
+    JOIN (SELECT image_id, row_number() OVER (ORDER BY image_id) AS list_no FROM images WHERE task = 'boxes')
+        USING (image_id)
 """
 
 DIRECT_GRID_DECODE = f"""
@@ -59,7 +72,8 @@ DIRECT_GRID_DECODE = f"""
 
 DETECTOR_FIT_STATS = f"""
     WITH {LABEL_BOXES},
-    listed AS (SELECT image_id, coalesce(image_set, 'none') AS image_set, {FITTED_SIZE} FROM images WHERE task = 'boxes'),
+    listed AS (SELECT image_id, coalesce(image_set, 'none') AS image_set, {FITTED_SIZE} FROM images
+        WHERE task = 'boxes'),
     cells AS (SELECT *, gx / 13 AS x, gy / 13 AS y, gw / 13 AS w, gh / 13 AS h FROM {_ANCHOR_CELLS}),
     truths AS (
         SELECT image_id, image_set, box_no, y_class, (l.x * nw + (416 - nw) / 2) / 416 AS x,
@@ -71,8 +85,10 @@ DETECTOR_FIT_STATS = f"""
         SELECT image_set, if(cell IS NULL, 0, {iou("t", "c")}) AS iou, least(t.w, c.w) * least(t.h, c.h) AS nested,
                coalesce(class_probs[y_class + 1]::DOUBLE, 0) AS p, coalesce(objectness::DOUBLE, 0) AS obj
         FROM truths t
-        LEFT JOIN cells c ON c.image_id = t.image_id AND cell % 13 = floor(13 * t.x) AND cell // 13 % 13 = floor(13 * t.y)
-        QUALIFY row_number() OVER (PARTITION BY t.image_id, box_no ORDER BY nested / (t.w * t.h + c.w * c.h - nested) DESC, cell) = 1
+        LEFT JOIN cells c ON c.image_id = t.image_id AND cell % 13 = floor(13 * t.x)
+            AND cell // 13 % 13 = floor(13 * t.y)
+        QUALIFY row_number() OVER (PARTITION BY t.image_id, box_no
+                                   ORDER BY nested / (t.w * t.h + c.w * c.h - nested) DESC, cell) = 1
     ),
     everywhere AS (
         SELECT image_set, coalesce(sum(objectness::DOUBLE), 0) / (845 * count(DISTINCT image_id)) AS any_obj

@@ -64,7 +64,8 @@ WORKER_LOG_AUDIT = f"""
     WITH {_RECORDS},
     expected AS (
         SELECT video_id, unnest(range(1, greatest(max(frame), max(frame_count)) + 1)) AS frame
-        FROM (SELECT DISTINCT video_id FROM worker_logs) LEFT JOIN records USING (video_id) LEFT JOIN videos USING (video_id)
+        FROM (SELECT DISTINCT video_id FROM worker_logs) LEFT JOIN records USING (video_id)
+        LEFT JOIN videos USING (video_id)
         GROUP BY video_id
     ),
     absent AS (

@@ -49,7 +49,8 @@ def label_file_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     write_table(unlabelled, f"{output_folder(spark, output_dir)}/images_without_labels")
     edges = Box.of().edges()._asdict()
     sides = (edges[side].alias(f"box_{side}") for side in ("left", "right", "top", "bottom"))
-    return annotations.label_boxes(images, raw_files).select(*truth.LABEL, "label_path", "y_class", *Box._fields, *sides)
+    boxes = annotations.label_boxes(images, raw_files)
+    return boxes.select(*truth.LABEL, "label_path", "y_class", *Box._fields, *sides)
 
 
 def augmented_labels(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

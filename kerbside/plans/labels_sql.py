@@ -1,10 +1,20 @@
 """The results of the annotation jobs that SQL can state, in DuckDB's dialect."""
 
-from kerbside.plans.shared_sql import INTEGER, LABEL_BOXES, SPACE, derived_path, filled_lines, model_list, numbered, tokens
+from kerbside.plans.shared_sql import (
+    INTEGER,
+    LABEL_BOXES,
+    SPACE,
+    derived_path,
+    filled_lines,
+    model_list,
+    numbered,
+    tokens,
+)
 
 LABEL_FILE_LOAD = f"""
     WITH {LABEL_BOXES}
-    SELECT *, x - w / 2 AS box_left, x + w / 2 AS box_right, y - h / 2 AS box_top, y + h / 2 AS box_bottom FROM label_boxes
+    SELECT *, x - w / 2 AS box_left, x + w / 2 AS box_right, y - h / 2 AS box_top, y + h / 2 AS box_bottom
+    FROM label_boxes
 """
 
 GRID_TRUTH = f"""
@@ -31,9 +41,10 @@ ANCHOR_ENCODING = f"""
 
 FIRST_NAME_RELABEL = rf"""
     SELECT DISTINCT image_path,
-           if(contains(body, '<name>'), regexp_split_to_array(body[instr(body, '<name>') + 6:], '<|\r?\n')[1], '') AS label_text,
-           '/sets/labelled/' || regexp_replace(string_split(image_path, '/')[-1], '\.[^.]*$', '') || '.' || label_text || '.JPEG'
-               AS new_path
+           if(contains(body, '<name>'), regexp_split_to_array(body[instr(body, '<name>') + 6:], '<|\r?\n')[1], '')
+               AS label_text,
+           '/sets/labelled/' || regexp_replace(string_split(image_path, '/')[-1], '\.[^.]*$', '')
+               || '.' || label_text || '.JPEG' AS new_path
     FROM images JOIN raw_files ON file_path = {derived_path(("JPEGImages", "Annotations"), (".jpg", ".xml"))}
     WHERE task = 'xml' AND body IS NOT NULL
 """
@@ -57,7 +68,9 @@ TAG_VECTORS = f"""
     FROM found LEFT JOIN tags USING (image_id)
 """
 
-_MASK_PATH = derived_path(("images", "mask"), ("JPEGImages", "mask"), (".jpg", ".txt"), (".JPG", ".txt"), (".JPEG", ".txt"))
+_MASK_PATH = derived_path(
+    ("images", "mask"), ("JPEGImages", "mask"), (".jpg", ".txt"), (".JPG", ".txt"), (".JPEG", ".txt")
+)
 
 _MASK_PIXELS = f"""
     masked AS (
@@ -83,9 +96,11 @@ _MASK_PIXELS = f"""
 
 MASK_AREAS = f"""
     WITH {_MASK_PIXELS}
-    SELECT image_id, y_class, instances, count(pixel) AS area FROM classes LEFT JOIN pixels USING (image_id, y_class) GROUP BY ALL
+    SELECT image_id, y_class, instances, count(pixel) AS area FROM classes LEFT JOIN pixels USING (image_id, y_class)
+    GROUP BY ALL
     UNION ALL
-    SELECT image_id, 32, 0, size - count(DISTINCT pixel) FROM masked LEFT JOIN pixels USING (image_id) GROUP BY image_id, size
+    SELECT image_id, 32, 0, size - count(DISTINCT pixel) FROM masked LEFT JOIN pixels USING (image_id)
+    GROUP BY image_id, size
 """
 
 EXCLUSIVE_MASK_AREAS = f"""

@@ -15,8 +15,8 @@ CAR_INDEX_STREAM_UPSERT = """
 
 CAR_SIGHTINGS_STREAM = """
     WITH seen AS (
-        SELECT *, coalesce(frame - lag(frame) OVER (PARTITION BY video_id, car_id ORDER BY frame) - 1 > floor(0.15 * fps),
-                           true) AS opens
+        SELECT *, frame - lag(frame) OVER (PARTITION BY video_id, car_id ORDER BY frame) - 1 AS unseen,
+               coalesce(unseen > floor(0.15 * fps), true) AS opens
         FROM (SELECT DISTINCT video_id, car_id, frame, fps FROM track_log JOIN videos USING (video_id) WHERE car_id > 0)
     )
     SELECT video_id, car_id, min(frame) AS first_frame, max(frame) AS last_frame, count(*) AS frames,
@@ -27,7 +27,8 @@ CAR_SIGHTINGS_STREAM = """
 
 TRAFFIC_WINDOWS_STREAM = f"""
     SELECT coalesce(camera, 'unknown') AS camera,
-           make_timestamp((floor((epoch(started_at) + floor(frame / fps)) / 60) * 60)::BIGINT * 1000000) AS window_start,
+           make_timestamp((floor((epoch(started_at) + floor(frame / fps)) / 60) * 60)::BIGINT * 1000000)
+               AS window_start,
            sum(boxes)::BIGINT AS vehicle_boxes, sum(moving)::BIGINT AS moving_boxes, max(boxes) AS peak_vehicles
     FROM (SELECT video_id, frame, count(*) AS boxes, count(*) FILTER (is_moving = 1) AS moving
           FROM (SELECT DISTINCT * FROM detections) WHERE {VEHICLE} GROUP BY ALL)
@@ -43,14 +44,17 @@ ALARM_LEVELS_STREAM = """
     alarms AS (
         SELECT *, 0.2 * raw_score AS alarm FROM steps WHERE n = 1
         UNION ALL
-        SELECT s.*, 0.2 * s.raw_score + 0.8 * alarm FROM alarms a JOIN steps s ON s.video_id = a.video_id AND s.n = a.n + 1
+        SELECT s.*, 0.2 * s.raw_score + 0.8 * alarm
+        FROM alarms a JOIN steps s ON s.video_id = a.video_id AND s.n = a.n + 1
     )
-    SELECT video_id, frame, raw_score, alarm, CASE WHEN alarm > 0.97 THEN 2 WHEN alarm > 0.57 THEN 1 ELSE 0 END AS alarm_level
+    SELECT video_id, frame, raw_score, alarm,
+           CASE WHEN alarm > 0.97 THEN 2 WHEN alarm > 0.57 THEN 1 ELSE 0 END AS alarm_level
     FROM alarms
 """
 
 WATCH_LIST_STREAM = f"""
-    SELECT video_id, frame, list(line_text ORDER BY line_no) AS class_names, max(scores[line_no + 1])::DOUBLE AS top_score
+    SELECT video_id, frame, list(line_text ORDER BY line_no) AS class_names,
+           max(scores[line_no + 1])::DOUBLE AS top_score
     FROM (SELECT DISTINCT * FROM frame_scores) JOIN {model_list("scenes")} ON scores[line_no + 1]::DOUBLE > 0.01
     WHERE line_no IN (SELECT line_text::INT FROM {model_list("watch")}) GROUP BY ALL
 """

@@ -45,7 +45,8 @@ SPLIT_BOX_CANDIDATES = f"""
         FROM velocities JOIN occlusion USING (video_id, car_id, frame) JOIN cars USING (video_id, car_id, frame)
         WHERE max_iou < 0.1
     )
-    SELECT video_id, frame, obj_a, obj_b, x_min, y_min, x_max, y_max, min(car_id) FILTER ({iou("u", "p")} > 0.57) AS car_id
+    SELECT video_id, frame, obj_a, obj_b, x_min, y_min, x_max, y_max,
+           min(car_id) FILTER ({iou("u", "p")} > 0.57) AS car_id
     FROM (SELECT *, {TRACKED_BOX} FROM halves) u LEFT JOIN predicted p USING (video_id, frame) GROUP BY ALL
 """
 

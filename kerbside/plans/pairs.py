@@ -18,7 +18,8 @@ def _comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _strengths(spark: SparkSession, data_dir: str, images: DataFrame) -> DataFrame:
-    return materialize(class_strengths(images.select("image_id", "image_path"), read_table(spark, data_dir, "raw_files")))
+    raw_files = read_table(spark, data_dir, "raw_files")
+    return materialize(class_strengths(images.select("image_id", "image_path"), raw_files))
 
 
 def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def elo_tournament(
     finalists = results.where("finalist").join(players.select("image_id", "image_path"), "image_id")
     placed = number_rows(finalists, ["class_no"], [F.desc("rating"), "image_id"], "place")
     line = F.format_string("%s %f", "image_path", "rating")
-    write_sorted_lines(placed, line, f"{output_folder(spark, output_dir)}/finalists", ["place"], ["class_no"])
+    write_sorted_lines(placed, line, f"{output_folder(spark, output_dir)}/finalists", order=["place"], per=["class_no"])
     return results
 
 

@@ -4,7 +4,8 @@ from kerbside.plans.shared_sql import INTEGER, NUMBER, SPACE, derived_path, fill
 
 _DECIDED = f"""
     overlaps_read AS (
-        SELECT image_id, try_cast({tokens("line")}[1] AS INT) AS class_no, try_cast({tokens("line")}[2] AS DOUBLE) AS overlap
+        SELECT image_id, try_cast({tokens("line")}[1] AS INT) AS class_no,
+               try_cast({tokens("line")}[2] AS DOUBLE) AS overlap
         FROM (SELECT image_id, {numbered(filled_lines(), "line", "n")}
               FROM images JOIN raw_files ON file_path = {derived_path(("imgs", "labels"), ("jpg", "txt"))})
         QUALIFY bool_and(regexp_full_match(line, '{SPACE}*{INTEGER}{SPACE}+{NUMBER}{SPACE}*'))
@@ -12,14 +13,16 @@ _DECIDED = f"""
     ),
     strengths AS (
         SELECT image_id, class_no, greatest(max(overlap), 0) AS strength
-        FROM (SELECT image_id, unnest(range(20))::INT AS class_no FROM images) LEFT JOIN overlaps_read USING (image_id, class_no)
+        FROM (SELECT image_id, unnest(range(20))::INT AS class_no FROM images)
+        LEFT JOIN overlaps_read USING (image_id, class_no)
         GROUP BY ALL
     ),
     decided AS (
         SELECT p.image_id, pass_no, a.class_no, partner_id, a.strength, b.strength AS partner_strength,
                a.strength > b.strength AS image_wins, scores
         FROM (SELECT DISTINCT * FROM image_scores WHERE model_name = 'judge') p
-        JOIN strengths a ON a.image_id = p.image_id JOIN strengths b ON b.image_id = partner_id AND b.class_no = a.class_no
+        JOIN strengths a ON a.image_id = p.image_id
+        JOIN strengths b ON b.image_id = partner_id AND b.class_no = a.class_no
         WHERE (a.strength > 0.5 AND b.strength < 0.5) OR (a.strength < 0.5 AND b.strength > 0.5)
     )"""
 

@@ -6,7 +6,8 @@ SCORE_MOVING_AVERAGE = """
         SELECT *, lag(s, 1) OVER video AS s1, lag(s, 2) OVER video AS s2
         FROM scored WINDOW video AS (PARTITION BY video_id ORDER BY frame)
     )
-    SELECT video_id, frame, list_transform(s, lambda v, i: (v + coalesce(s1[i], 0) + coalesce(s2[i], 0)) / 3) AS smoothed,
+    SELECT video_id, frame, list_transform(s, lambda v, i: (v + coalesce(s1[i], 0) + coalesce(s2[i], 0)) / 3)
+        AS smoothed,
            (list_position(smoothed, list_max(smoothed)) - 1)::INT AS best_class
     FROM linked
 """

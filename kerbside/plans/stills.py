@@ -1,8 +1,10 @@
-"""Jobs that look at the pixels inside boxes."""
+"""Jobs that look at the pixels of stored stills."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import pixels
+from kerbside.operators.background import learn_roads
+from kerbside.operators.counters import background_schedule, last_frames
 from kerbside.sources.tables import read_tables
 
 
@@ -19,3 +21,18 @@ def car_foreground_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 def car_colours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each car's dominant colour in a frame, ignoring the road and other cars."""
     return pixels.find_colours(*read_tables(spark, data_dir, "track_log", "frame_images"))
+
+
+def learned_background(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn each video's empty road by blending its stills, the faster the fewer vehicles they show.
+
+    Vehicles are counted in `detections` or, for videos that are already archived, in `track_log`.
+    """
+    stills, detections, track_log, videos = read_tables(
+        spark, data_dir, "frame_images", "detections", "track_log", "videos"
+    )
+    archived = track_log.join(last_frames(detections), "video_id", "left_anti")
+    extents = last_frames(stills)
+    filmed = videos.join(extents, "video_id", "left_semi")
+    boxes = detections.unionByName(archived.select(*detections.columns))
+    return learn_roads(stills, background_schedule(boxes, filmed, extents))

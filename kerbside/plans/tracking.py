@@ -31,7 +31,8 @@ def detection_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def background_learning_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the vehicles in every frame, and find the quiet frames from which the empty road may be learned."""
-    return background_schedule(*read_tables(spark, data_dir, "detections", "videos"))
+    detections, videos = read_tables(spark, data_dir, "detections", "videos")
+    return background_schedule(detections, videos, last_frames(detections))
 
 
 def track_vehicles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,8 +100,8 @@ def logs_to_turn_counts(
     folder = output_folder(spark, output_dir)
     ledger = f"{folder}/finished"
     worker_logs, videos = read_tables(spark, data_dir, "worker_logs", "videos")
-    logged = worker_logs.select("video_id").distinct().join(videos.select("video_id", "width", "height", "fps"), "video_id")
-    logged = materialize(logged)
+    formats = videos.select("video_id", "width", "height", "fps")
+    logged = materialize(formats.join(worker_logs.select("video_id").distinct(), "video_id"))
 
     def finished() -> DataFrame:
         if exists(spark, ledger):

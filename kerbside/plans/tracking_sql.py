@@ -30,7 +30,8 @@ FRAME_COUNTERS = """
     ),
     debuts AS (
         SELECT video_id, frame, count(*) AS cars
-        FROM (SELECT video_id, min(frame) AS frame FROM track_log WHERE car_id > 0 GROUP BY video_id, car_id) GROUP BY ALL
+        FROM (SELECT video_id, min(frame) AS frame FROM track_log WHERE car_id > 0 GROUP BY video_id, car_id)
+        GROUP BY ALL
     )
     SELECT video_id, frame, (sum(coalesce(cars, 0)) OVER (PARTITION BY video_id ORDER BY frame))::BIGINT AS cars_total,
            coalesce(boxes, 0) AS cars_matched

@@ -34,7 +34,27 @@ def origin_destination_zones(
     return clustering.zone_flows(*read_tables(spark, data_dir, "track_log", "videos"), zones, seed)
 
 
-def turning_movement_counts(spark: SparkSession, data_dir: str, period_seconds: int = traffic.QUARTER_HOUR) -> DataFrame:
+def entry_zone_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    zones: int = clustering.ZONES,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Fit one Spark ML model of where in the picture cars appear, over all videos, and save it for reuse.
+
+    Positions are relative to each video's width and height. Every car comes back with its `prediction`.
+    """
+    track_log, videos = read_tables(spark, data_dir, "track_log", "videos")
+    positions = clustering.relative_positions(clustering.car_positions(track_log), videos)
+    model, assigned = clustering.fit_single_model(positions, zones, seed)
+    model.write().overwrite().save(f"{output_folder(spark, output_dir)}/entry_zone_model")
+    return assigned
+
+
+def turning_movement_counts(
+    spark: SparkSession, data_dir: str, period_seconds: int = traffic.QUARTER_HOUR
+) -> DataFrame:
     """Count cars per camera, quarter hour and turn direction, with heavy vehicles and time in view."""
     return traffic.turning_movements(*read_tables(spark, data_dir, "track_log", "videos"), period_seconds)
 

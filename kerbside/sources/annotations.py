@@ -26,28 +26,37 @@ MASK_CLASSES, OVERLAP_CLASSES, TAG_COUNT = 32, 20, 40
 XML_CORNERS = ("xmin", "ymin", "xmax", "ymax")
 
 
+def _join_file(images: DataFrame, files: DataFrame, rule: paths.PathRule, how: str) -> DataFrame:
+    wanted = images.withColumn("file_path", paths.derived_path(F.col("image_path"), rule))
+    return wanted.join(files, "file_path", how)
+
+
+def _readable(raw_files: DataFrame) -> DataFrame:
+    return raw_files.where(F.col("body").isNotNull()).select("file_path", "body")
+
+
 def with_file(images: DataFrame, raw_files: DataFrame, rule: paths.PathRule) -> DataFrame:
     """Images with the `file_path` that a folder convention gives and that file's `body`, null if unreadable."""
-    readable = raw_files.where(F.col("body").isNotNull()).select("file_path", "body")
-    return images.withColumn("file_path", paths.derived_path(F.col("image_path"), rule)).join(readable, "file_path", "left")
+    return _join_file(images, _readable(raw_files), rule, "left")
+
+
+def with_readable_file(images: DataFrame, raw_files: DataFrame, rule: paths.PathRule) -> DataFrame:
+    """`with_file` for just the images whose file can be read."""
+    return _join_file(images, _readable(raw_files), rule, "inner")
 
 
 def without_file(images: DataFrame, raw_files: DataFrame, rule: paths.PathRule) -> DataFrame:
     """The images whose file cannot be read, with the `reason`: 'missing' or 'unreadable'."""
     files = raw_files.select("file_path", F.col("body").isNotNull().alias("readable"))
-    wanted = images.select("image_id", "image_path", paths.derived_path(F.col("image_path"), rule).alias("file_path"))
     reason = F.when(F.col("readable").isNull(), "missing").when(~F.col("readable"), "unreadable")
-    return wanted.join(files, "file_path", "left").select(*wanted.columns, reason.alias("reason")).dropna(subset="reason")
-
-
-def _readable(images: DataFrame, raw_files: DataFrame, rule: paths.PathRule) -> DataFrame:
-    return with_file(images, raw_files, rule).where(F.col("body").isNotNull())
+    judged = _join_file(images, files, rule, "left").withColumn("reason", reason)
+    return judged.dropna(subset="reason").select("image_id", "image_path", "file_path", "reason")
 
 
 def label_boxes(images: DataFrame, raw_files: DataFrame) -> DataFrame:
     """The lines `class x y w h` of each image's label file, up to the first malformed one, with the image's columns."""
     lines = leading_lines(F.col("body"), spaced(INTEGER, NUMBER, NUMBER, NUMBER, NUMBER))
-    rows = _readable(images, raw_files, paths.LABEL_PATH).select(
+    rows = with_readable_file(images, raw_files, paths.LABEL_PATH).select(
         *images.columns, "file_path", F.posexplode(F.transform(lines, tokens)).alias("at", "fields")
     )
     fields = F.col("fields")
@@ -92,14 +101,18 @@ def xml_annotations(images: DataFrame, raw_files: DataFrame) -> DataFrame:
 
     def typed(item: Column) -> Column:
         corners = (value(item[tag], NUMBER, "double").alias(tag) for tag in XML_CORNERS)
-        return F.struct(item["name"].alias("name"), value(item["difficult"], INTEGER, "int").alias("difficult"), *corners)
+        difficult = value(item["difficult"], INTEGER, "int")
+        return F.struct(item["name"].alias("name"), difficult.alias("difficult"), *corners)
 
     def is_incomplete(item: Column) -> Column:
         return F.greatest(*(item[field.name].isNull() for field in _XML_OBJECT))
 
     parse = F.arrow_udf(_xml_texts, from_arrow_type(_XML_TEXTS))
     parsed = with_file(images, raw_files, paths.ANNOTATION_PATH).select(
-        "image_id", "file_path", F.col("body").isNull().alias("absent"), parse(F.coalesce("body", F.lit(""))).alias("xml")
+        "image_id",
+        "file_path",
+        F.col("body").isNull().alias("absent"),
+        parse(F.coalesce("body", F.lit(""))).alias("xml"),
     )
     sides = {side: F.nullif(value(F.col("xml")[side], DIGITS, "int"), F.lit(0)) for side in ("width", "height")}
     fault = (
@@ -130,7 +143,7 @@ def mask_lines(images: DataFrame, raw_files: DataFrame) -> DataFrame:
     lines = F.transform(leading_lines(F.col("body"), spaced(INTEGER, f"{DIGITS}(?:,{DIGITS})*+")), parsed)
     known = leading(lines, lambda line: line["y_class"].between(0, MASK_CLASSES - 1))
     pixels = F.col("width").cast("bigint") * F.col("height")
-    rows = _readable(images, raw_files, paths.MASK_PATH).select(
+    rows = with_readable_file(images, raw_files, paths.MASK_PATH).select(
         "image_id", pixels.alias("pixels"), F.posexplode_outer(known).alias("line_no", "line")
     )
     return rows.select("image_id", "pixels", "line_no", "line.*")
@@ -140,10 +153,11 @@ def class_strengths(images: DataFrame, raw_files: DataFrame) -> DataFrame:
     """Images with `strengths`: per class the highest overlap in their overlap file, and at least 0."""
 
     def strongest(lines: Column) -> Column:
-        return F.transform(
-            positions(OVERLAP_CLASSES),
-            lambda wanted: F.aggregate(lines, F.lit(0.0), lambda best, line: F.greatest(best, F.when(line[0] == wanted, line[1]))),
-        )
+        def of_class(class_no: Column) -> Column:
+            overlaps = F.transform(lines, lambda line: F.when(line[0] == class_no, line[1]))
+            return F.greatest(F.array_max(overlaps), F.lit(0.0))
+
+        return F.transform(positions(OVERLAP_CLASSES), of_class)
 
     lines = leading_lines(F.coalesce("body", F.lit("")), spaced(INTEGER, NUMBER))
     strengths = bind(F.transform(lines, tokens).cast("array<array<double>>"), strongest)
@@ -155,9 +169,8 @@ def image_tags(images: DataFrame, raw_files: DataFrame) -> DataFrame:
     found = F.when(F.col("body").isNotNull(), F.struct("file_path", leading_integers(F.col("body")).alias("tags")))
     first = with_file(images, raw_files, paths.TAG_PATH).select("image_id", "image_path", found.alias("file"))
     either = with_file(first, raw_files, paths.FALLBACK_TAG_PATH).withColumn("file", F.coalesce("file", found))
-    return either.select(
-        "image_id", F.col("file.file_path").alias("tag_path"), multi_hot(F.col("file.tags"), TAG_COUNT).alias("tag_vector")
-    )
+    vector = multi_hot(F.col("file.tags"), TAG_COUNT)
+    return either.select("image_id", F.col("file.file_path").alias("tag_path"), vector.alias("tag_vector"))
 
 
 def image_targets(images: DataFrame, raw_files: DataFrame) -> DataFrame:

@@ -52,6 +52,11 @@ def load_log_lines(lines: DataFrame, folder: str) -> DataFrame:
     return rows
 
 
+def offer_video(rows: DataFrame, video_name: str) -> None:
+    """Make one video's rows a view of that name, in which requests may also spell the motion flag `isMoving`."""
+    rows.withColumn("isMoving", F.col("is_moving")).createOrReplaceTempView(quoted(video_name))
+
+
 def open_video(spark: SparkSession, table_folder: str, video_name: str) -> DataFrame:
     """Make one video of a loaded table queryable under its own name, unless the session already has it."""
     view = quoted(video_name)
@@ -59,7 +64,7 @@ def open_video(spark: SparkSession, table_folder: str, video_name: str) -> DataF
         rows = spark.read.schema(LOADED_SCHEMA).parquet(table_folder).where(F.col("video_name") == video_name)
         if rows.isEmpty():
             raise ValueError(f"there is no video {video_name!r} in {table_folder}")
-        rows.select(*TRACK_LOG_FIELDS).createTempView(view)
+        offer_video(rows.select(*TRACK_LOG_FIELDS), video_name)
     return spark.table(view)
 
 

@@ -1,4 +1,4 @@
-"""Readers that turn folders of real files into the input tables. A missing folder reads as an empty one."""
+"""Readers that turn folders of real files into rows. A missing folder reads as an empty one."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,14 +6,24 @@ from pyspark.sql import functions as F
 from kerbside.functions.paths import file_name, file_stem
 from kerbside.functions.text import is_blank
 from kerbside.operators.ordered import number_rows
+from kerbside.sources.logs import TRACK_LOG
+from kerbside.sources.named_files import SEQUEL_ENDING
 from kerbside.sources.storage import exists, qualified
 
+METADATA = "metadata.json"
+
 _SCHEMAS = {
     "binaryFile": "path string, modificationTime timestamp, length bigint, content binary",
     "text": "value string",
 }
 
 
+def video_id_of(video_name: Column) -> Column:
+    """A stable id for a video's folder: its name if that is a number, else a hash of the name."""
+    number = F.when(video_name.rlike(r"\A(?:0|-?[1-9][0-9]*+)\z"), video_name.try_cast("bigint"))
+    return F.coalesce(number, F.xxhash64(video_name))
+
+
 def _scan(spark: SparkSession, root: str, source: str, names: str) -> DataFrame:
     """The files at any depth under `root` whose name fits a glob, with their `file_path` below the root."""
     if not exists(spark, root):
@@ -26,12 +36,12 @@ def _scan(spark: SparkSession, root: str, source: str, names: str) -> DataFrame:
 
 
 def _top_folder() -> Column:
-    return F.regexp_extract("file_path", r"\A/([^/]+)/", 1)
+    """The folder directly under the root that a file lies in; null for a file in the root itself."""
+    return F.nullif(F.regexp_extract("file_path", r"\A/([^/]+)/", 1), F.lit(""))
 
 
-def list_files(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
-    """The `file_path` and `length` of the non-empty files under `root`, without reading them."""
-    return _scan(spark, root, "binaryFile", names).select("file_path", "length")
+def _in_top_folder(name_pattern: str) -> Column:
+    return F.col("file_path").rlike(rf"\A/[^/]+/{name_pattern}\z")
 
 
 def read_raw_files(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
@@ -44,48 +54,51 @@ def read_raw_files(spark: SparkSession, root: str, names: str = "*") -> DataFram
     )
 
 
-def _numbered_lines(spark: SparkSession, root: str, names: str, *keys: Column) -> DataFrame:
+def _numbered_lines(spark: SparkSession, root: str, names: str, **keys: Column) -> DataFrame:
     """Lines with a `line_no` from 1 per key, through its files in name order. Long files are read in splits."""
     lines = _scan(spark, root, "text", names).withColumn("in_split", F.monotonically_increasing_id())
-    order = F.struct("file_path", "split_start", "in_split").alias("place")
-    keyed = lines.select(*keys, order, F.col("value").alias("line_text"))
-    key_names = keyed.columns[: len(keys)]
-    numbered = number_rows(keyed.dropna(subset=key_names), key_names, ["place"], "line_no")
-    return numbered.select(*key_names, "line_no", "line_text")
+    place = F.struct("file_path", "split_start", "in_split")
+    keyed = lines.withColumns({"place": place, **keys}).select(*keys, "place", F.col("value").alias("line_text"))
+    numbered = number_rows(keyed.dropna(subset=list(keys)), list(keys), ["place"], "line_no")
+    return numbered.select(*keys, "line_no", "line_text")
 
 
 def read_lines(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
     """Line files, such as path lists, as `file_path`, `line_no` from 1 and `line_text`."""
-    return _numbered_lines(spark, root, names, F.col("file_path"))
+    return _numbered_lines(spark, root, names, file_path=F.col("file_path"))
 
 
 def read_model_lists(spark: SparkSession, root: str) -> DataFrame:
     """A folder of line files as the table `model_lists`; a list is named after its file."""
-    lines = _numbered_lines(spark, root, "*", file_stem(F.col("file_path")).alias("list_name"))
+    lines = _numbered_lines(spark, root, "*", list_name=file_stem(F.col("file_path")))
     return lines.withColumn("line_no", F.col("line_no") - 1)
 
 
-def read_worker_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Detector logs as the table `worker_logs`.
+def read_worker_logs(spark: SparkSession, root: str, names: str = "*_[0-9]*.log") -> DataFrame:
+    """The detector logs in each video's folder under `root` as the table `worker_logs`.
 
-    Each video has a folder whose name ends in its id. A file `<name>_<n>.log` is worker n's log; any other
-    files, such as the parts of a merged log, together are worker 0's.
+    A file `<name>_<n>.log` is worker n's log. Any other files that fit the glob `names`, such as a merged log
+    and its sequels, together are worker 0's.
     """
-    video = F.regexp_extract(_top_folder(), r"([0-9]+)\z", 1).try_cast("bigint")
+    video = F.when(_top_folder().isNotNull(), video_id_of(_top_folder()))
     worker = F.regexp_extract(file_name(F.col("file_path")), r"_([0-9]+)\.log\z", 1).try_cast("int")
-    return _numbered_lines(spark, root, "*", video.alias("video_id"), F.coalesce(worker, F.lit(0)).alias("worker"))
+    return _numbered_lines(spark, root, names, video_id=video, worker=F.coalesce(worker, F.lit(0)))
 
 
 def read_track_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """The non-blank lines of every `<root>/<video name>/out.log` and its sequels, read in splits."""
-    lines = _scan(spark, root, "text", "out.log*").where(~is_blank(F.col("value")))
-    logs = lines.where(F.col("file_path").rlike(r"\A/[^/]+/out\.log(?:\.[0-9]+)?\z"))
+    lines = _scan(spark, root, "text", f"{TRACK_LOG}*").where(~is_blank(F.col("value")))
+    logs = lines.where(_in_top_folder(rf"\Q{TRACK_LOG}\E(?:{SEQUEL_ENDING})?"))
     return logs.select(_top_folder().alias("video_name"), "file_path", F.col("value").alias("line_text"))
 
 
 def read_video_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The `video_name` of each folder under `root` that holds a file, with its `metadata.json` as `meta_json`."""
-    folders = list_files(spark, root).select(_top_folder().alias("video_name")).where("video_name != ''").distinct()
-    files = read_raw_files(spark, root, "metadata.json").where(F.col("file_path").rlike(r"\A/[^/]+/[^/]+\z"))
-    metadata = files.select(_top_folder().alias("video_name"), F.col("body").alias("meta_json"))
+    """The `video_name` of each folder under `root` that holds a file, with its `metadata.json` as `meta_json`.
+
+    `first_written` is the time of the folder's oldest file. Only the metadata is read.
+    """
+    files = _scan(spark, root, "binaryFile", "*").withColumn("video_name", _top_folder()).dropna(subset="video_name")
+    folders = files.groupBy("video_name").agg(F.min("modificationTime").alias("first_written"))
+    texts = read_raw_files(spark, root, METADATA).where(_in_top_folder("[^/]+"))
+    metadata = texts.select(_top_folder().alias("video_name"), F.col("body").alias("meta_json"))
     return folders.join(metadata, "video_name", "left")

@@ -21,7 +21,8 @@ _RECORDS_PER_BATCH = 1024
 
 
 def _files(raw_files: DataFrame, ending: str, content: str = "body") -> DataFrame:
-    return raw_files.where(F.col("file_path").endswith(ending) & F.col(content).isNotNull()).select("file_path", content)
+    readable = raw_files.where(F.col("file_path").endswith(ending) & F.col(content).isNotNull())
+    return readable.select("file_path", content)
 
 
 def _numbered(files: DataFrame, lines: Column, *columns: str) -> DataFrame:
@@ -59,7 +60,8 @@ def matrix_line(values: Column) -> Column:
 def remark_fields(raw_files: DataFrame) -> DataFrame:
     """The fields of `.notes` files, split at commas outside quotes, as written and without blanks and tabs."""
     lines = _numbered(_files(raw_files, ".notes"), filled_lines(F.col("body")))
-    fields = lines.select("file_path", "row_no", F.posexplode(quoted_fields(F.col("line"))).alias("field_no", "field_text"))
+    each_field = F.posexplode(quoted_fields(F.col("line"))).alias("field_no", "field_text")
+    fields = lines.select("file_path", "row_no", each_field)
     return fields.withColumns({"field_no": F.col("field_no") + 1, "stripped": without_spaces(F.col("field_text"))})
 
 

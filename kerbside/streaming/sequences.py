@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.boxes import CORNERS
 from kerbside.operators.cleaning import plausible_detections, renumber_boxes
 from kerbside.operators.counters import is_matched
-from kerbside.operators.folds import BlockFold
+from kerbside.operators.folds import SEAM_COLUMNS, BlockFold
 from kerbside.operators.ordered import counter_block, overlay
 from kerbside.operators.smoothing import ALARM, incident_scores, with_alarm_level
 from kerbside.operators.tracking import (
@@ -31,7 +31,7 @@ from kerbside.workspace import materialize
 # Blocks are shorter than in a batch job, since one late row has its whole block redone.
 BLOCK_BITS = 9
 
-_SEAM_SCHEMA = "entry_state string, exit_state string"
+_SEAM_SCHEMA = ", ".join(f"{state} string" for state in SEAM_COLUMNS)
 
 
 def _gathered(stream: DataFrame, bits: int, *columns: Column | str) -> DataFrame:
@@ -77,7 +77,7 @@ def live_tracks(detections: DataFrame, videos: DataFrame, folder: str, bits: int
         renumbered = table.load(untouched.join(numbers, [*CAR_KEY, "car_id"], "left_anti")).drop("car_id")
         rows = with_car_ids(renumbered.unionByName(changed), numbers)
         summaries = rows.groupBy(*BLOCK).agg(
-            *(F.max(state).alias(state) for state in ("entry_state", "exit_state")),
+            *(F.max(state).alias(state) for state in SEAM_COLUMNS),
             F.collect_set(F.when(is_car, F.struct("car_frame", "car_obj", "car_id"))).alias("cars"),
         )
         table.write(rows, summaries, batch_id)
@@ -98,7 +98,7 @@ def live_alarms(frame_scores: DataFrame, folder: str, bits: int = BLOCK_BITS) ->
         table.write(with_alarm_level(changed), fold.seams(changed), batch_id)
 
     groups = _gathered(incident_scores(frame_scores), bits, "raw_score")
-    return LiveTable.merging(groups, folder, merge, lambda: table.rows.read().drop("block", "entry_state", "exit_state"))
+    return LiveTable.merging(groups, folder, merge, lambda: table.rows.read().drop("block", *SEAM_COLUMNS))
 
 
 def _with_debuts(summaries: DataFrame) -> DataFrame:
@@ -127,7 +127,8 @@ def live_counters(track_log: DataFrame, folder: str, bits: int = BLOCK_BITS) ->
             .groupBy(*BLOCK, "frame")
             .agg(F.count_if("matched").alias("cars_matched"), F.collect_set("car_id").alias("car_ids"))
         )
-        seen = frames.withColumn("car_id", F.explode_outer("car_ids")).groupBy(*BLOCK, "car_id").agg(F.min("frame").alias("frame"))
+        appearances = frames.withColumn("car_id", F.explode_outer("car_ids"))
+        seen = appearances.groupBy(*BLOCK, "car_id").agg(F.min("frame").alias("frame"))
         car = F.when(F.col("car_id").isNotNull(), F.struct("car_id", "frame"))
         arrived = seen.groupBy(*BLOCK).agg(F.collect_list(car).alias("cars"))
 

@@ -17,8 +17,24 @@ METADATA = [
     '[{"a": 1.50, "b": -0, "a": 1E+5, "n": null, "t": true}, {}, {"": "", "null": "null"}]',
     r'[ {"k\"ey" : "line\nbreak ä🚗 \\", "looks": "{\"nested\": [1]}", "é": " x : y "} ]' + "\r\n",
     '[{"long": "' + "ab\\t" * 20_000 + '"}' + ', {"x": 1}' * 3000 + "]",
-    *(None, "", "[]", " [ {}, { } ] ", "null", "[1]", "[null]", '{"a": 1}', '[{"a": [1]}]', '[{"a": {}}]', '[{"a": 1}] x'),
-    *('[{"a": 01}]', '[{"a": 1,}]', '[{"a": 1},]', "[{'a': 1}]", '[{"a": NaN}]', '[{"a": "tab\there"}]', '[{"a": "\\x"}]'),
+    None,
+    "",
+    "[]",
+    " [ {}, { } ] ",
+    "null",
+    "[1]",
+    "[null]",
+    '{"a": 1}',
+    '[{"a": [1]}]',
+    '[{"a": {}}]',
+    '[{"a": 1}] x',
+    '[{"a": 01}]',
+    '[{"a": 1,}]',
+    '[{"a": 1},]',
+    "[{'a': 1}]",
+    '[{"a": NaN}]',
+    '[{"a": "tab\there"}]',
+    '[{"a": "\\x"}]',
 ]
 
 
@@ -49,9 +65,11 @@ def traffic(rng: random.Random, video_id: int, first_frame: int, frames: int, ca
             for place in rng.choices([whole, [], whole * 2, halves], [80, 12, 3, 5])[0]:
                 extras = {"confidence": rng.choice([60, 61, 90, 100]), "is_moving": rng.choice([1, 1, 1, 1, 0, None])}
                 seen[frame].append((place, {"car_id": car_id * 2, "y_class": y_class, **extras}))
-    clutter = [(5, 5, 0, 0), (5, 5, 0, 50), (90, 90, -30, -30), (0, 0, 500, 100), (0, 0, 400, 359), (0, 0, 90_000, 9000)]
+    empty = [(5, 5, 0, 0), (5, 5, 0, 50), (90, 90, -30, -30)]
+    huge = [(0, 0, 500, 100), (0, 0, 400, 359), (0, 0, 90_000, 9000)]
+    clutter = [*empty, *huge, (300, 300, 40, 41), (300, 300, 41, 41)]
     for frame in rng.sample(list(seen), frames // 5):
-        seen[frame].append((rng.choice([*clutter, (300, 300, 40, 41), (300, 300, 41, 41)]), {"y_class": rng.choice([2, 28])}))
+        seen[frame].append((rng.choice(clutter), {"y_class": rng.choice([2, 28])}))
     return [
         box(video_id, frame, 2 * at + 1, *place, **extras)
         for frame, boxes in seen.items()
@@ -60,9 +78,11 @@ def traffic(rng: random.Random, video_id: int, first_frame: int, frames: int, ca
 
 
 def _boxes(rng: random.Random) -> list[dict]:
-    stretches = [(1, 1, 60, 8), (1, 4020, 150, 40), (2, 1, 100, 20), (3, 1, 300, 6), (4, 1, 60, 8), (UNKNOWN_VIDEO, 1, 40, 4)]
+    stretches = [(1, 1, 60, 8), (1, 4020, 150, 40), (2, 1, 100, 20), (3, 1, 300, 6), (4, 1, 60, 8)]
+    stretches.append((UNKNOWN_VIDEO, 1, 40, 4))
     rows = [row for stretch in stretches for row in traffic(rng, *stretch)]
-    in_stills = [(-5, -5, 90, 80), (60, 40, 200, 200), (10, 90, 3, 3), (500, 500, 20, 20), (-50, -50, 20, 20), (9, 9, -4, 9)]
+    in_stills = [(-5, -5, 90, 80), (60, 40, 200, 200), (10, 90, 3, 3)]
+    in_stills += [(500, 500, 20, 20), (-50, -50, 20, 20), (9, 9, -4, 9)]
     for frame in range(1, 6):
         rows += [box(5, frame, at, *place, car_id=at) for at, place in enumerate(in_stills[: frame + 2], 1)]
     return rows
@@ -86,7 +106,8 @@ def _stills(rng: random.Random) -> Iterator[dict]:
             road[:, ::3] = 255
             picture = np.where(road == 255, 0, 255).astype(np.uint8)
         motion = noise.choice(np.array([0, 0, 0, 0, 0, 0, 127, 255], np.uint8), (120, 160))
-        planes = {"pixels": picture.tobytes(), "background": None if frame == 2 else road.tobytes(), "motion": motion.tobytes()}
+        background = None if frame == 2 else road.tobytes()
+        planes = {"pixels": picture.tobytes(), "background": background, "motion": motion.tobytes()}
         yield {"video_id": 5, "frame": frame, "width": 160, "height": 120, **planes}
 
 
@@ -104,12 +125,18 @@ def _cells(rng: random.Random, limit: int = 845) -> Iterator[dict]:
         size = 1 - 0.5 * (cell // 169)
         sizes = {name: size + rng.choice([-0.3, 0.0, 0.0, 0.2, 1.3]) for name in ("tw", "th")}
         objectness = rng.choice([0.0, 0.001, 0.24, 0.5, 0.5, 0.9, 1.0])
-        yield {"cell": cell, "tx": rng.random(), "ty": rng.random(), **sizes, "objectness": objectness, "class_probs": probabilities}
+        offsets = {"tx": rng.random(), "ty": rng.random()}
+        yield {"cell": cell, **offsets, **sizes, "objectness": objectness, "class_probs": probabilities}
 
 
 def _worker_logs(rng: random.Random) -> Iterator[dict]:
-    junk = [None, "", " \t", "oops", "1 2 3", "1 2 3 4 5 6 7", "1234567890 1", "1.0 1", "+1 1", "٣ 1", "7 -1", "0 0", "-2 0"]
-    logs = {(6, 0): ["no header here", "2 1 1 5 5 90"], (3, 1): ["2 1 1 5 5 90", "2 0", "2 1", "2 1 1 9 9 9"], (10, 0): [" "]}
+    junk = [None, "", " \t", "oops", "1 2 3", "1 2 3 4 5 6 7"]
+    junk += ["1234567890 1", "1.0 1", "+1 1", "٣ 1", "7 -1", "0 0", "-2 0"]
+    logs = {
+        (6, 0): ["no header here", "2 1 1 5 5 90"],
+        (3, 1): ["2 1 1 5 5 90", "2 0", "2 1", "2 1 1 9 9 9"],
+        (10, 0): [" "],
+    }
     for video_id, first_frame in ((1, 4050), (2, 1), (UNKNOWN_VIDEO, 3)):
         rows = traffic(rng, video_id, first_frame, 120, 25)
         for frame in [*range(first_frame, first_frame + 120), *rng.sample(range(first_frame, first_frame + 120), 9)]:
@@ -127,15 +154,18 @@ def _worker_logs(rng: random.Random) -> Iterator[dict]:
 def _xml(rng: random.Random) -> str | None:
     def item(name: str = "car", difficult: str = "0", xmin: str = "10.5", extra: str = "") -> str:
         corners = f"<xmin>{xmin}</xmin><ymin>20</ymin><xmax>{rng.randint(30, 99)}</xmax><ymax>4e1</ymax>"
-        return f"<object>{extra}<name>{name}</name><difficult>{difficult}</difficult><bndbox>{corners}</bndbox></object>"
+        members = f"<name>{name}</name><difficult>{difficult}</difficult><bndbox>{corners}</bndbox>"
+        return f"<object>{extra}{members}</object>"
 
     part = "<part><name>bus</name><bndbox><xmin>1</xmin></bndbox></part>"
-    good = [item(), item("bus", "2"), item(difficult="1"), item("Car"), item("car "), item("a &amp; b"), item(extra=part)]
+    good = [item(), item("bus", "2"), item(difficult="1")]
+    good += [item("Car"), item("car "), item("a &amp; b"), item(extra=part)]
     good += [item("<![CDATA[truck]]>"), f"<group>{item()}</group>", "<!-- <name>hidden\r\n -->"]
     bad = [item(difficult="no"), item(xmin="left"), item(xmin=""), f"<object>{part}</object>", "<object>"]
     items = "\n".join(rng.choices(good, k=rng.randrange(6)) + rng.choices(bad, k=rng.random() < 0.2))
     width = rng.choices(["200", "0", "-5", "2.5"], [20, 1, 1, 1])[0]
-    body = f'<?xml version="1.0"?>\n<annotation><size><width>{width}</width><height>100</height></size>{items}</annotation>'
+    size = f"<size><width>{width}</width><height>100</height></size>"
+    body = f'<?xml version="1.0"?>\n<annotation>{size}{items}</annotation>'
     return rng.choices([body, body + "junk", "<name>cut", "", None], [20, 1, 1, 1, 1])[0]
 
 
@@ -147,23 +177,33 @@ def _text(rng: random.Random, good: list[str], bad: list[str], most: int = 8) ->
 
 def _image_files(rng: random.Random, number: int, kinds: list[str]) -> Iterator[tuple[str, str, dict[str, str | None]]]:
     """For each task an image path, and the files that lie beside it."""
-    labels = [f"{rng.randint(-1, 33)} {rng.random():.4f}\t{rng.random():.4f} {rng.random() / 2:.3f} 2e-1" for _ in range(40)]
+    labels = [
+        f"{rng.randint(-1, 33)} {rng.random():.4f}\t{rng.random():.4f} {rng.random() / 2:.3f} 2e-1" for _ in range(40)
+    ]
     labels += ["2 0 0 0.1 0.1", " 5 1.0 -0.2 0.005 0.001 ", "7 0.5 0.5 0 -0.1", "2 0 0.5 0.0009 0.3"]
     label_text = _text(rng, labels, ["1 2 3", "x 1 1 1 1", "1.0 1 1 1 1", "1 .5 1 1 1"], 50)
-    folder, ending, label_folder = rng.choice([("images", ".jpg", "labels"), ("JPEGImages/raw/raw", ".JPEG", "labels/labels/raw")])
+    layouts = [("images", ".jpg", "labels"), ("JPEGImages/raw/raw", ".JPEG", "labels/labels/raw")]
+    folder, ending, label_folder = rng.choice(layouts)
     name = rng.choice([f"a.b_00{number}x", f"straße {number}", f"n_{number}_", f"{number}_{'9' * 18}"])
     yield "boxes", f"/s/{folder}/{name}{ending}", {f"/s/{label_folder}/{name}.txt": label_text}
     yield "xml", f"/s/JPEGImages/v.{number}.jpg", {f"/s/Annotations/v.{number}.xml": _xml(rng)}
 
-    masks = [f"{rng.choice([0, 1, 2, 31])} {','.join(str(rng.choice([0, 3, 40, 700])) for _ in range(n))}" for n in range(1, 12)]
+    masks = [
+        f"{rng.choice([0, 1, 2, 31])} {','.join(str(rng.choice([0, 3, 40, 700])) for _ in range(runs))}"
+        for runs in range(1, 12)
+    ]
     mask_text = _text(rng, [*masks, "4\t999999999,999999999,999999999"], ["32 1,2", "3", "3 1,,2", "3 1,-2", "3 1, 2"])
     yield "masks", f"/m/images/{number}.JPG", {f"/m/mask/{number}.txt": mask_text}
 
-    overlaps = [f"{y_class} {value}" for y_class in (-1, 0, 7, 19, 20) for value in ("-0.3", "0.2", "0.5", "5e-1", "0.9")]
-    yield "pairs", f"/p/imgs/{number}.jpg", {f"/p/labels/{number}.txt": _text(rng, overlaps, ["7", "7 1 1", "7.0 1"], 14)}
-    tags = {f"/t/{folder}/{number}.txt": _text(rng, ["0 39", "40", "-1 7 7"], ["3x 4"]) for folder in ("labels", "labels2")}
+    values = ("-0.3", "0.2", "0.5", "5e-1", "0.9")
+    overlaps = [f"{y_class} {value}" for y_class in (-1, 0, 7, 19, 20) for value in values]
+    overlap_text = _text(rng, overlaps, ["7", "7 1 1", "7.0 1"], 14)
+    yield "pairs", f"/p/imgs/{number}.jpg", {f"/p/labels/{number}.txt": overlap_text}
+    tag_paths = (f"/t/{folder}/{number}.txt" for folder in ("labels", "labels2"))
+    tags = {path: _text(rng, ["0 39", "40", "-1 7 7"], ["3x 4"]) for path in tag_paths}
     yield "tags", f"/t/imgs/{number}_iconl.jpeg", tags
-    yield "targets", f"/r/images/{number}.png", {f"/r/targets/{number}.txt": _text(rng, ["0.5", " -2e0 x", "1x"], ["x 1"], 3)}
+    target_text = _text(rng, ["0.5", " -2e0 x", "1x"], ["x 1"], 3)
+    yield "targets", f"/r/images/{number}.png", {f"/r/targets/{number}.txt": target_text}
     names = rng.choices([*kinds, "VAN", "family", "heavy"], k=rng.choice([0, 1, 1, 1, 2]))
     yield "kinds", f"/k/{'/'.join(names)}/{number}.JPEG", {}
     yield "codes", f"/c/{number}/{rng.choice(['', 'ab', 'AB', 'ä1', 'a.b', '0123456789abc'])}.png", {}
@@ -172,10 +212,15 @@ def _image_files(rng: random.Random, number: int, kinds: list[str]) -> Iterator[
 def _image_scores(rng: random.Random, image: dict, partners: list[int | None]) -> Iterator[dict]:
     def reading() -> list[float]:
         symbols = "0123456789abcdefghijklmnopqrstuvwxyz."
-        return [float(symbol == read) for read in rng.choice(["", "a", "ab", "0123456789", "?"]).ljust(10, ".") for symbol in symbols]
+        code = rng.choice(["", "a", "ab", "0123456789", "?"]).ljust(10, ".")
+        return [float(symbol == read) for read in code for symbol in symbols]
 
     outputs = {
-        "kinds": [*(("flat_a", at, _scores(rng, 24)) for at in range(10)), ("flat_b", 0, _scores(rng, 24)), ("tree", 0, _scores(rng, 37))],
+        "kinds": [
+            *(("flat_a", at, _scores(rng, 24)) for at in range(10)),
+            ("flat_b", 0, _scores(rng, 24)),
+            ("tree", 0, _scores(rng, 37)),
+        ],
         "codes": [("reader", 0, reading())],
         "targets": [("regressor", 0, [rng.choice([-1.0, 0.25, 3.5])])],
         "pairs": [("judge", pass_no, _scores(rng, 40)) for pass_no in (0, 2, 7)],
@@ -188,16 +233,23 @@ def _image_scores(rng: random.Random, image: dict, partners: list[int | None]) -
 
 
 def _loose_files(rng: random.Random) -> Iterator[dict]:
-    track_lines = ["    1,     1,    -1,    -1,  2, 87,  929,   86, 1099,  190,    0,    0", "7,2,1,0,2,9,1,1,2,2,\t-3 ,-0\r"]
+    track_lines = [
+        "    1,     1,    -1,    -1,  2, 87,  929,   86, 1099,  190,    0,    0",
+        "7,2,1,0,2,9,1,1,2,2,\t-3 ,-0\r",
+    ]
     texts = {
         "/videos/v {}/out.log": (track_lines, ["1,2,3", track_lines[0] + ",", track_lines[0].replace("87", "8.7")]),
         "/videos/deep/er{}/out.log": (track_lines, [""]),
         "/d/{}.csv": (["3,1.5,-2", "-0.9, 1e-3", "9.9,,x,4,5", "10,1 ,2", "-1", '"1,2",3', ",", "nan,inf,1."], [";"]),
-        "/d/{}.notes": (['a,"b, c",', '"open, on', ' é\t, "x ""y"", z" ,""', ",", 'q"r,s"t,u' * 3000, "a\rb"], ["'a,b'"]),
+        "/d/{}.notes": (
+            ['a,"b, c",', '"open, on', ' é\t, "x ""y"", z" ,""', ",", 'q"r,s"t,u' * 3000, "a\rb"],
+            ["'a,b'"],
+        ),
         "/d/{}.tok": (["0 199", "200 -1", "7"], ["3 x 4", "1234567890"]),
     }
     for at in range(8):
-        yield from ({"file_path": path.format(at), "body": _text(rng, *lines, 4 * at + 2)} for path, lines in texts.items())
+        for path, lines in texts.items():
+            yield {"file_path": path.format(at), "body": _text(rng, *lines, 4 * at + 2)}
     for name, length in (("Z", 3073 * 2), ("a", 3072), ("b", 0), ("é", 3073 * 3 + 5), ("a.b", 3073)):
         yield {"file_path": f"/d/{name}.bin", "payload": bytes(rng.choice([0, 9, 10, 128, 255]) for _ in range(length))}
     yield {"file_path": "/d/unreadable.bin"}
@@ -210,11 +262,17 @@ def _image_tables(rng: random.Random, kinds: list[str]) -> dict[str, list[dict]]
             files += [{"file_path": name, "body": body} for name, body in beside.items() if rng.random() < 0.9]
             for _ in range(rng.choices([1, 2], [9, 1])[0]):
                 width, height = rng.choice([(50, 37), (30, 64), (41, 41)])
-                listing = {"edition": rng.choice([999, 2024]), "image_set": rng.choice(["train", "val", "test", "Test", "none", None])}
+                listing = {
+                    "edition": rng.choice([999, 2024]),
+                    "image_set": rng.choice(["train", "val", "test", "Test", "none", None]),
+                }
                 image_id = len(images) ** 6 - 5
-                images.append({"image_id": image_id, "image_path": path, "task": task, "width": width, "height": height, **listing})
-    strangers = [{"image_id": UNKNOWN_IMAGE + at, "task": task} for at, task in enumerate(("kinds", "pairs", "boxes", "codes"))]
-    partners = [image["image_id"] for image in images if image["task"] == "pairs"][::2] + [None, UNKNOWN_IMAGE, images[0]["image_id"]]
+                size = {"width": width, "height": height}
+                images.append({"image_id": image_id, "image_path": path, "task": task, **size, **listing})
+    tasks = ("kinds", "pairs", "boxes", "codes")
+    strangers = [{"image_id": UNKNOWN_IMAGE + at, "task": task} for at, task in enumerate(tasks)]
+    partners = [image["image_id"] for image in images if image["task"] == "pairs"][::2]
+    partners += [None, UNKNOWN_IMAGE, images[0]["image_id"]]
     cells = [
         {"image_id": image["image_id"], "model_name": model, **cell}
         for image in images[8:] + strangers
@@ -223,14 +281,24 @@ def _image_tables(rng: random.Random, kinds: list[str]) -> dict[str, list[dict]]
         for cell in _cells(rng, limit)
     ]
     scores = [row for image in images + strangers for row in _image_scores(rng, image, partners)]
-    return {"images": images, "raw_files": files, "image_cells": repeated(rng, cells), "image_scores": repeated(rng, scores)}
+    return {
+        "images": images,
+        "raw_files": files,
+        "image_cells": repeated(rng, cells),
+        "image_scores": repeated(rng, scores),
+    }
 
 
 def _shared_tables(rng: random.Random) -> dict[str, list[dict]]:
     values = [1.5, -2.0, 0.0, 1e9, math.nan, math.inf, None]
     times = [None, *(MOMENT + timedelta(seconds=second) for second in range(9))]
     events = [
-        {"event_id": rng.randrange(9), "ts": rng.choice(times), "user_id": rng.choice([1, 2, None]), "value": rng.choice(values)}
+        {
+            "event_id": rng.randrange(9),
+            "ts": rng.choice(times),
+            "user_id": rng.choice([1, 2, None]),
+            "value": rng.choice(values),
+        }
         for _ in range(400)
     ]
     texts = [None, "", "a", "ä", "ab", "ab", " a\tb\r\nc ", "🚗 " * 50, "".join(rng.choices("abcdefgh", k=900))]
@@ -239,7 +307,10 @@ def _shared_tables(rng: random.Random) -> dict[str, list[dict]]:
     return {
         "events": repeated(rng, events),
         "documents": [{"doc_id": at, "text": text} for at, text in enumerate(texts)],
-        "embeddings": [{"vec_id": at, "embedding": v, "label": rng.choice([0, 1, at, None])} for at, v in enumerate(vectors)],
+        "embeddings": [
+            {"vec_id": at, "embedding": vector, "label": rng.choice([0, 1, at, None])}
+            for at, vector in enumerate(vectors)
+        ],
     }
 
 
@@ -261,7 +332,10 @@ def write_awkward_tables(folder: Path, sample_dir: str, seed: int = 1) -> None:
         "track_log": _track_log(rng),
         "worker_logs": _worker_logs(rng),
         "frame_cells": ({"video_id": v, "frame": f, **cell} for v, f in frames for cell in _cells(rng)),
-        "frame_scores": ({"video_id": v, "frame": f, "scores": _scores(rng, 8, levels) if f % 11 else None} for v, f in scored),
+        "frame_scores": (
+            {"video_id": video_id, "frame": frame, "scores": _scores(rng, 8, levels) if frame % 11 else None}
+            for video_id, frame in scored
+        ),
     }
     write_tables(
         folder,

@@ -10,12 +10,18 @@ from tests.support import grouped
 def iou(a: tuple, b: tuple) -> float:
     """Of two boxes (centre x, centre y, width, height)."""
     width, height = (
-        min(a[axis] + a[axis + 2] / 2, b[axis] + b[axis + 2] / 2) - max(a[axis] - a[axis + 2] / 2, b[axis] - b[axis + 2] / 2)
+        min(a[axis] + a[axis + 2] / 2, b[axis] + b[axis + 2] / 2)
+        - max(a[axis] - a[axis + 2] / 2, b[axis] - b[axis + 2] / 2)
         for axis in (0, 1)
     )
     return width * height / (a[2] * a[3] + b[2] * b[3] - width * height) if width > 0 and height > 0 else 0.0
 
 
+def shifted_box(row: SimpleNamespace, dx: int = 0, dy: int = 0) -> tuple:
+    """A row's box as the tracker sees it, centred on its top left corner, and moved by (dx, dy)."""
+    return row.x_min + dx, row.y_min + dy, row.x_max - row.x_min, row.y_max - row.y_min
+
+
 def track(cleaned: list[SimpleNamespace], fps: dict[int, float]) -> list[tuple]:
     """The rows of `track_vehicles`, from those of `detection_cleaning`."""
     result = []
@@ -23,9 +29,9 @@ def track(cleaned: list[SimpleNamespace], fps: dict[int, float]) -> list[tuple]:
         patience, needed = math.floor(0.15 * fps[video_id]), min(max(math.floor(0.1001 * fps[video_id]), 5), 8)
         tracks, cars = [], 0
         for row in sorted(rows, key=lambda row: (row.frame, row.obj_id)):
-            seen = (row.x_min, row.y_min, row.x_max - row.x_min, row.y_max - row.y_min)
+            seen = shifted_box(row)
             fits = [
-                (iou(seen, (t.last.x_min + t.vx, t.last.y_min + t.vy, t.last.x_max - t.last.x_min, t.last.y_max - t.last.y_min)), -age)
+                (iou(seen, shifted_box(t.last, t.vx, t.vy)), -age)
                 for age, t in enumerate(tracks)
                 if 0 <= row.frame - t.last.frame - 1 <= patience
             ]
@@ -64,7 +70,8 @@ def count_turns(tracked: list[tuple]) -> Counter:
 
 def grid_box(cell: SimpleNamespace, anchors: list[str]) -> tuple:
     width, height = map(float, anchors[cell.cell // 169].split())
-    return cell.cell % 13 + cell.tx, cell.cell % 169 // 13 + cell.ty, math.exp(cell.tw) * width, math.exp(cell.th) * height
+    col, row = cell.cell % 13, cell.cell % 169 // 13
+    return col + cell.tx, row + cell.ty, math.exp(cell.tw) * width, math.exp(cell.th) * height
 
 
 def picture_box(grid: tuple, width: int, height: int) -> tuple:
@@ -93,7 +100,9 @@ def elo(games: list[SimpleNamespace]) -> list[tuple]:
             played.update([game.image_id, game.partner_id])
             for class_no in range(20):
                 won = game.scores[2 * class_no] > game.scores[2 * class_no + 1]
-                for own, other, score in ((game.image_id, game.partner_id, won), (game.partner_id, game.image_id, not won)):
+                sides = ((game.image_id, game.partner_id, won), (game.partner_id, game.image_id, not won))
+                for own, other, score in sides:
                     lead = before.get((other, class_no), 1500.0) - before.get((own, class_no), 1500.0)
-                    ratings[own, class_no] = ratings.get((own, class_no), 1500.0) + 32 * (score - 1 / (1 + 10 ** (lead / 400)))
+                    change = 32 * (score - 1 / (1 + 10 ** (lead / 400)))
+                    ratings[own, class_no] = ratings.get((own, class_no), 1500.0) + change
     return [(image_id, class_no, rating, played[image_id]) for (image_id, class_no), rating in ratings.items()]

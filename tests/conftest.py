@@ -38,3 +38,17 @@ def awkward_dir(tmp_path_factory, sample_dir) -> str:
 def data_dir(request) -> str:
     """The sample tables, and then a small set of tables made to be awkward."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def setting(spark):
+    """Change settings of the session for one test."""
+    changed = []
+
+    def change(key: str, value: str) -> None:
+        changed.append(key)
+        spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)

@@ -8,6 +8,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -63,6 +64,13 @@ def box(video_id: int, frame: int, obj_id: int, x: int, y: int, w: int = 100, h:
     return {"video_id": video_id, "frame": frame, "obj_id": obj_id, **corners, **defaults, **changes}
 
 
+def picture_row(video_id: int, frame: int, picture: np.ndarray, **changes) -> dict:
+    """A (height, width, 3) array of bytes as a row of `frame_images`."""
+    height, width, _ = picture.shape
+    size = {"width": width, "height": height}
+    return {"video_id": video_id, "frame": frame, **size, "pixels": picture.tobytes(), **changes}
+
+
 def sql_result(data_dir: str, statement: str) -> pa.Table:
     """What DuckDB makes of a statement over the tables of a folder."""
     with duckdb.connect() as connection:
@@ -131,4 +139,5 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
         assert actual.columns == expected.column_names
     got, wanted = (sorted(_tuples(rows), key=_order) for rows in (actual, expected))
     differing = [(one, other) for one, other in zip(got, wanted) if not _agree(one, other)]
-    assert len(got) == len(wanted) and not differing, f"{len(got)} rows for {len(wanted)}; (got, wanted): {differing[:2]}"
+    assert len(got) == len(wanted), f"{len(got)} rows for {len(wanted)}; (got, wanted): {differing[:2]}"
+    assert not differing, f"(got, wanted): {differing[:2]}"

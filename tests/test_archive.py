@@ -27,7 +27,9 @@ def catalog_entries(text: str | None) -> list[tuple]:
         objects = None
     if not isinstance(objects, list) or not all(isinstance(members, tuple) for members in objects):
         return [(0, "invalid", None, None)]
-    members = [(key, json.dumps(value) if isinstance(value, bool) else value) for entry in objects for key, value in entry]
+    members = [
+        (key, json.dumps(value) if isinstance(value, bool) else value) for entry in objects for key, value in entry
+    ]
     if any(isinstance(value, list | tuple) for _, value in members):
         return [(0, "invalid", None, None)]
     return [(at, "ok", *member) for at, member in enumerate(members, 1)] or [(0, "empty", None, None)]
@@ -71,7 +73,9 @@ def test_a_search_without_condition_answers_as_json(spark):
         search.to_json_array(search.search(spark, "*", "three rows"), max_rows=2)
 
 
-@pytest.mark.parametrize("select_list, table", [(" ", "videos"), ("*", ""), ("*", "nowhere"), ("*", "videos` WHERE `x")])
+@pytest.mark.parametrize(
+    "select_list, table", [(" ", "videos"), ("*", ""), ("*", "nowhere"), ("*", "videos` WHERE `x")]
+)
 def test_bad_searches_are_rejected(spark, awkward_dir, select_list, table):
     with pytest.raises(ValueError):
         archive.car_search(spark, awkward_dir, select=select_list, table=table)
@@ -99,12 +103,14 @@ def test_exported_logs_load_back_and_open_by_name(spark, awkward_dir, tmp_path):
 
     track_log, videos = read_tables(spark, awkward_dir, "track_log", "videos")
     known = track_log.join(videos, "video_id").select("video_name", *TRACK_LOG_FIELDS).distinct()
-    assert_same_rows(load_log_lines(files.read_track_log_lines(spark, f"{tmp_path}/videos"), str(tmp_path)), known.dropna())
+    loaded = load_log_lines(files.read_track_log_lines(spark, f"{tmp_path}/videos"), str(tmp_path))
+    assert_same_rows(loaded, known.dropna())
     assert spark.read.parquet(f"{tmp_path}/quarantine/track_rows").count() == known.count() - lines.count()
 
     name = "Straße 4+%"
-    assert open_video(spark, f"{tmp_path}/track_log", name).count() == known.dropna().where(F.col("video_name") == name).count()
-    assert open_video(spark, f"{tmp_path}/not read again", name).columns == list(TRACK_LOG_FIELDS)
+    opened = open_video(spark, f"{tmp_path}/track_log", name)
+    assert opened.count() == known.dropna().where(F.col("video_name") == name).count()
+    assert open_video(spark, f"{tmp_path}/not read again", name).columns == [*TRACK_LOG_FIELDS, "isMoving"]
     assert search.search(spark, "max(frame)", name).first()[0] > 0
     with pytest.raises(ValueError, match="no video"):
         open_video(spark, f"{tmp_path}/track_log", "video_404")
@@ -133,7 +139,8 @@ def test_a_video_name_cannot_lead_out_of_the_output_folder(spark, tmp_path):
 def test_loading_quarantines_bad_lines_and_lists_the_folders(spark, awkward_dir, tmp_path):
     loaded = archive.track_log_load(spark, awkward_dir, str(tmp_path))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/track_log").select(*loaded.columns), loaded)
-    bodies = {row.file_path: row.body or "" for row in select(awkward_dir, "FROM raw_files WHERE file_path LIKE '/videos/v %'")}
+    stored = select(awkward_dir, "FROM raw_files WHERE file_path LIKE '/videos/v %'")
+    bodies = {row.file_path: row.body or "" for row in stored}
     bad = records(spark.read.parquet(f"{tmp_path}/quarantine/track_lines"))
     assert bad and all(row.line_text in bodies[row.file_path] for row in bad)
     assert len(bad) + loaded.count() == sum(bool(line.strip()) for body in bodies.values() for line in body.split("\n"))
@@ -143,7 +150,7 @@ def test_loading_quarantines_bad_lines_and_lists_the_folders(spark, awkward_dir,
 
 def test_merged_logs_are_sound_and_read_back(spark, awkward_dir, tmp_path):
     boxes = labelling.merge_worker_logs(spark, awkward_dir, str(tmp_path))
-    again = merge_logs(files.read_worker_logs(spark, f"{tmp_path}/videos"))
+    again = merge_logs(files.read_worker_logs(spark, f"{tmp_path}/videos", "detector.log*"))
     assert_same_rows(again.boxes.drop("worker"), boxes.drop("worker"))
     assert again.quarantine.isEmpty()
     assert text_lines(tmp_path / "videos/3/detector.log") == ["    2   0"]

@@ -18,21 +18,25 @@ def long_lists(spark):
     """A list of 4,000 images with uneven gaps between their ids, and one of three."""
     number = F.col("id")
     task = F.when(number < 3, "short").otherwise("long").alias("task")
-    return spark.range(4003).select((number * number).alias("image_id"), F.concat(F.lit("/"), number).alias("image_path"), task)
+    path = F.concat(F.lit("/"), number).alias("image_path")
+    return spark.range(4003).select((number * number).alias("image_id"), path, task)
 
 
 def test_the_holdout_has_its_exact_size_and_both_lists(spark, data_dir, tmp_path):
     rows = records(datasets.holdout_split(spark, data_dir, str(tmp_path)))
-    assert {row.image_path: row.listings for row in rows} == Counter(row.image_path for row in select(data_dir, "FROM images"))
+    listings = Counter(row.image_path for row in select(data_dir, "FROM images"))
+    assert {row.image_path: row.listings for row in rows} == listings
     sides = grouped(rows, "side")
     assert len(sides["val"]) == min(1000, len(rows))
     for side in ("train", "val"):
-        assert sorted(text_lines(tmp_path / "holdout" / f"side={side}")) == sorted(row.image_path for row in sides[side])
+        listed = text_lines(tmp_path / "holdout" / f"side={side}")
+        assert sorted(listed) == sorted(row.image_path for row in sides[side])
 
 
 def test_the_holdout_is_even_and_the_same_by_either_method(long_lists, monkeypatch):
     by_top = splits.hold_out(long_lists)
-    assert np.mean([int(row.image_path[1:]) for row in records(by_top.where("side = 'val'"))]) == pytest.approx(2000, abs=120)
+    chosen = [int(row.image_path[1:]) for row in records(by_top.where("side = 'val'"))]
+    assert np.mean(chosen) == pytest.approx(2000, abs=120)
     monkeypatch.setattr(splits, "MAX_TOP_HOLDOUT", 0)
     assert_same_rows(splits.hold_out(long_lists.repartition(5)), by_top)
 
@@ -41,7 +45,8 @@ def test_an_epoch_draws_uniformly_with_replacement(long_lists):
     epoch = splits.draw_epoch(long_lists)
     listed = {(row.task, row.image_id, row.image_path) for row in records(long_lists)}
     tasks = grouped(records(epoch), "task")
-    assert {task: sorted(row.draw_no for row in rows) for task, rows in tasks.items()} == {"short": [1, 2, 3], "long": list(range(1, 4001))}
+    draws = {task: sorted(row.draw_no for row in rows) for task, rows in tasks.items()}
+    assert draws == {"short": [1, 2, 3], "long": list(range(1, 4001))}
     assert all((row.task, row.image_id, row.image_path) in listed for rows in tasks.values() for row in rows)
     assert 0.61 < len({row.image_id for row in tasks["long"]}) / 4000 < 0.655
     assert np.mean([row.image_id**0.5 for row in tasks["long"]]) == pytest.approx(2000, abs=70)
@@ -57,18 +62,20 @@ def test_shuffles_are_permutations_and_keep_to_their_sections(long_lists):
         for section, members in grouped(rows, "section_no").items():
             places = list(range(size * section // 10, size * (section + 1) // 10))
             assert [row.list_pos for row in members] == sorted(row.section_pos for row in members) == places
-    orders = np.array([(row.list_pos, row.full_pos, row.list_pos % 400, row.section_pos % 400) for row in tasks["long"]])
+    orders = np.array([(r.list_pos, r.full_pos, r.list_pos % 400, r.section_pos % 400) for r in tasks["long"]])
     assert np.abs(np.corrcoef(orders.T)[[0, 2, 1], [1, 3, 3]]).max() < 0.06
     assert_same_rows(splits.shuffle(long_lists.repartition(5)), shuffled)
 
 
 @pytest.mark.parametrize("job", [datasets.sample_with_replacement, datasets.shuffle_lists])
 def test_every_list_keeps_its_length(spark, data_dir, job):
-    assert Counter(row.task for row in records(job(spark, data_dir))) == Counter(row.task for row in select(data_dir, "FROM images"))
+    lengths = Counter(row.task for row in select(data_dir, "FROM images"))
+    assert Counter(row.task for row in records(job(spark, data_dir))) == lengths
 
 
 def test_a_sampled_class_is_where_the_running_sum_reaches_the_draw(spark, data_dir):
-    positive = "SELECT DISTINCT * FROM image_scores WHERE model_name = 'flat_a' AND pass_no = 0 AND list_sum(scores) > 0"
+    scored = "SELECT DISTINCT * FROM image_scores WHERE model_name = 'flat_a' AND pass_no = 0"
+    positive = f"{scored} AND list_sum(scores) > 0"
     drawn = records(classifier.class_sampling(spark, data_dir).orderBy("image_id"))
     for row, image in zip(drawn, select(data_dir, f"{positive} ORDER BY image_id"), strict=True):
         sums = list(accumulate(image.scores))
@@ -90,12 +97,15 @@ def test_training_lists_are_written_in_line_order(spark, awkward_dir, tmp_path):
 
 def test_an_exported_matrix_reads_back_exactly(spark, data_dir, tmp_path):
     exported = classifier.flip_average_export(spark, data_dir, str(tmp_path))
-    file = spark.createDataFrame([("m.csv", "\n".join(text_lines(tmp_path / "score_matrix")))], "file_path string, body string")
-    assert sorted(numeric_rows(file).select("row_no", "values").collect()) == sorted(exported.select("row_no", "scores").collect())
+    body = "\n".join(text_lines(tmp_path / "score_matrix"))
+    file = spark.createDataFrame([("m.csv", body)], "file_path string, body string")
+    read_back = numeric_rows(file).select("row_no", "values")
+    assert sorted(read_back.collect()) == sorted(exported.select("row_no", "scores").collect())
 
 
 def test_binary_batches_are_cut_into_numbered_records(spark, data_dir, tmp_path):
-    files = select(data_dir, "FROM raw_files WHERE file_path LIKE '%.bin' AND payload NOT NULL ORDER BY encode(file_path)")
+    batches = "FROM raw_files WHERE file_path LIKE '%.bin' AND payload NOT NULL"
+    files = select(data_dir, f"{batches} ORDER BY encode(file_path)")
     expected = []
     for file in files:
         for at in range(len(file.payload) // 3073):

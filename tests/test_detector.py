@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, grouped, model_list, records, select
 
 
 def anchor_cells(data_dir: str) -> dict:
-    return grouped(select(data_dir, "SELECT DISTINCT * FROM image_cells WHERE model_name = 'anchor' ORDER BY cell"), "image_id")
+    cells = select(data_dir, "SELECT DISTINCT * FROM image_cells WHERE model_name = 'anchor' ORDER BY cell")
+    return grouped(cells, "image_id")
 
 
 def test_pairwise_suppression_equals_the_plain_loops(spark, data_dir):

@@ -29,7 +29,11 @@ def annotation_labels(body: str | None, names: list[str]) -> list[tuple] | None:
         root = minidom.parseString(body or "").documentElement
         width, height = (int(text(root, "size", side)) for side in ("width", "height"))
         objects = [
-            (text(item, "name"), int(text(item, "difficult")), *(float(text(item, "bndbox", tag)) for tag in ("xmin", "ymin", "xmax", "ymax")))
+            (
+                text(item, "name"),
+                int(text(item, "difficult")),
+                *(float(text(item, "bndbox", tag)) for tag in ("xmin", "ymin", "xmax", "ymax")),
+            )
             for item in children(root, "object")
         ]
     except (ExpatError, IndexError, ValueError):
@@ -37,7 +41,13 @@ def annotation_labels(body: str | None, names: list[str]) -> list[tuple] | None:
     if min(width, height) <= 0:
         return None
     return [
-        (names.index(name), ((x0 + x1) / 2 - 1) / width, ((y0 + y1) / 2 - 1) / height, (x1 - x0) / width, (y1 - y0) / height)
+        (
+            names.index(name),
+            ((x0 + x1) / 2 - 1) / width,
+            ((y0 + y1) / 2 - 1) / height,
+            (x1 - x0) / width,
+            (y1 - y0) / height,
+        )
         for name, difficult, x0, y0, x1, y1 in objects
         if name in names and difficult != 1
     ]
@@ -46,7 +56,8 @@ def annotation_labels(body: str | None, names: list[str]) -> list[tuple] | None:
 def test_annotations_become_label_files(spark, data_dir, tmp_path):
     labels.xml_to_labels(spark, data_dir, str(tmp_path))
     result = labels.xml_to_labels(spark, data_dir, str(tmp_path))
-    names, bodies = model_list(data_dir, "objects"), {row.file_path: row.body for row in select(data_dir, "FROM raw_files")}
+    names = model_list(data_dir, "objects")
+    bodies = {row.file_path: row.body for row in select(data_dir, "FROM raw_files")}
     expected, bad, files = [], set(), set()
     for image in select(data_dir, "FROM images WHERE task = 'xml'"):
         path = image.image_path.replace("JPEGImages", "Annotations", 1).replace(".jpg", ".xml", 1)
@@ -97,10 +108,13 @@ def test_augmented_labels_follow_their_crop(spark, data_dir):
         crop = crops[label.image_id]
         assert max(abs(crop.crop_left), abs(crop.crop_right)) <= label.width // 5
         assert max(abs(crop.crop_top), abs(crop.crop_bottom)) <= label.height // 5
-        xs = (np.array([label.box_left, label.box_right]) * label.width - crop.crop_left) / (label.width - crop.crop_left - crop.crop_right)
-        ys = (np.array([label.box_top, label.box_bottom]) * label.height - crop.crop_top) / (label.height - crop.crop_top - crop.crop_bottom)
+        across, down = label.width - crop.crop_left - crop.crop_right, label.height - crop.crop_top - crop.crop_bottom
+        xs = (np.array([label.box_left, label.box_right]) * label.width - crop.crop_left) / across
+        ys = (np.array([label.box_top, label.box_bottom]) * label.height - crop.crop_top) / down
         (left, right), (top, bottom) = np.clip([1 - xs[::-1] if crop.flipped else xs, ys], 0, 1).tolist()
-        moved = [999999.0] * 4 if label.x == label.y == 0 else [(left + right) / 2, (top + bottom) / 2, right - left, bottom - top]
+        moved = [(left + right) / 2, (top + bottom) / 2, right - left, bottom - top]
+        if label.x == label.y == 0:
+            moved = [999999.0] * 4
         draws = (crop.crop_left, crop.crop_right, crop.crop_top, crop.crop_bottom, crop.flipped)
         expected.append((label.image_id, label.box_no, label.y_class, *draws, *moved, min(moved[2:]) >= 0.001))
     assert_same_rows(result, expected)
@@ -108,8 +122,9 @@ def test_augmented_labels_follow_their_crop(spark, data_dir):
 
 def test_crops_are_uniform_and_independent(spark):
     fixed = {"box_no": 1, "y_class": 0, "x": 0.5, "y": 0.5, "w": 0.1, "h": 0.1, "width": 24, "height": 24}
-    boxes = spark.range(20_000).select(F.col("id").alias("image_id"), *(F.lit(value).alias(name) for name, value in fixed.items()))
-    draws = np.array(truth.augment(boxes).select("crop_left", "crop_right", "crop_top", "crop_bottom", "flipped").collect())
+    boxes = spark.range(20_000).toDF("image_id").withColumns({name: F.lit(value) for name, value in fixed.items()})
+    crops = truth.augment(boxes).select("crop_left", "crop_right", "crop_top", "crop_bottom", "flipped")
+    draws = np.array(crops.collect())
     assert np.abs(np.corrcoef(draws.T) - np.eye(5)).max() < 0.03
     assert draws[:, 4].mean() == pytest.approx(0.5, abs=0.02)
     assert np.bincount(draws[:, :4].ravel() + 4) / 80_000 == pytest.approx([1 / 9] * 9, abs=0.01)
@@ -130,4 +145,5 @@ def test_capping_shuffles_each_image_into_slots(spark, data_dir):
 def test_anchor_codes_decode_back(spark, data_dir):
     boxes, anchors = labels.label_file_load(spark, data_dir).where("w > 0 AND h > 0"), read_anchors(spark, data_dir)
     columns = ["image_id", "box_no", "x", "y", "w", "h"]
-    assert_same_rows(truth.decode_labels(truth.encode_labels(boxes, anchors), anchors).select(*columns), boxes.select(*columns))
+    decoded = truth.decode_labels(truth.encode_labels(boxes, anchors), anchors)
+    assert_same_rows(decoded.select(*columns), boxes.select(*columns))

@@ -21,11 +21,9 @@ def rows(spark):
 
 
 @pytest.fixture
-def tiny_batches(spark):
+def tiny_batches(setting):
     """Arrow batches so small that most groups are cut by their borders."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -47,7 +45,8 @@ def test_previous_rows_are_found_across_sparse_blocks(rows):
 
 
 def test_every_frame_is_listed_once(spark):
-    extents = spark.createDataFrame([(1, 4096), (2, 4097), (3, 0), (4, None), (5, 1)], "video_id int, last_frame bigint")
+    last_frames = [(1, 4096), (2, 4097), (3, 0), (4, None), (5, 1)]
+    extents = spark.createDataFrame(last_frames, "video_id int, last_frame bigint")
     expected = [(video_id, frame) for video_id, last in ((1, 4096), (2, 4097), (5, 1)) for frame in range(1, last + 1)]
     assert_same_rows(ordered.every_frame(extents), expected)
 
@@ -62,7 +61,8 @@ def test_a_rule_that_never_forgets_is_repaired_in_few_passes(rows, tiny_batches)
     expected = []
     for key in (1, 2, 3):
         series_rows = sorted(map(tuple, filled.where(F.col("key") == key).collect()))
-        expected += [row + total for row, total in zip(series_rows, checksum(None, [row[2:] for row in series_rows])[1])]
+        _, totals = checksum(None, [row[2:] for row in series_rows])
+        expected += [row + total for row, total in zip(series_rows, totals)]
     assert_same_rows(fold.run(filled).select("key", "at", "value", "sum"), expected)
 
     guessed = fold.guess(filled)

@@ -6,7 +6,7 @@ import pytest
 from kerbside.operators import pixels
 from kerbside.plans import stills
 from kerbside.plans.shared_sql import CAR_POINTS
-from tests.support import assert_same_rows, box, grouped, records, select, write_tables
+from tests.support import assert_same_rows, box, grouped, picture_row, records, select, video, write_tables
 
 
 def covered(still, columns: range, rows: range) -> list[int]:
@@ -51,7 +51,9 @@ def test_moving_flags(spark, data_dir):
 @pytest.mark.parametrize("broadcast_limit", [pixels.MAX_BROADCAST_BOXES, 0])
 def test_foreground_pixels(spark, data_dir, monkeypatch, broadcast_limit):
     monkeypatch.setattr(pixels, "MAX_BROADCAST_BOXES", broadcast_limit)
-    expected = [(still.video_id, still.frame, car_id, len(seen), len(own)) for still, car_id, seen, own in car_pixels(data_dir)]
+    expected = [
+        (still.video_id, still.frame, car_id, len(seen), len(own)) for still, car_id, seen, own in car_pixels(data_dir)
+    ]
     assert_same_rows(stills.car_foreground_pixels(spark, data_dir), expected)
 
 
@@ -72,10 +74,53 @@ def test_a_car_may_have_the_colour_of_the_road_or_none(spark, tmp_path):
     dark = np.zeros((100, 100, 3), np.uint8)
     odd_columns, few_even_pixels = dark.copy(), dark.copy()
     odd_columns[:, 1::2] = few_even_pixels[:, 1::2] = few_even_pixels[:7] = 200
-    frames = [
-        {"video_id": 1, "frame": frame, "width": 100, "height": 100, "pixels": picture.tobytes(), "background": dark.tobytes()}
-        for frame, picture in enumerate((odd_columns, few_even_pixels), 1)
-    ]
-    folder = write_tables(tmp_path, frame_images=frames, track_log=[box(1, frame, 1, 0, 0, 99, 99, car_id=1) for frame in (1, 2)])
+    pictures = enumerate((odd_columns, few_even_pixels), 1)
+    frames = [picture_row(1, frame, picture, background=dark.tobytes()) for frame, picture in pictures]
+    points = [box(1, frame, 1, 0, 0, 99, 99, car_id=1) for frame in (1, 2)]
+    folder = write_tables(tmp_path, frame_images=frames, track_log=points)
     found = {row.frame: (row.red, row.from_road) for row in records(stills.car_colours(spark, folder))}
     assert found == {1: (None, None), 2: (0, True)}
+
+
+def blend_one_by_one(pictures: dict[int, np.ndarray], vehicles: dict[int, int]) -> np.ndarray:
+    """The road after the stills of one video, given the number of vehicles in the frames that have any."""
+    road, learned, fewest = 0.0, 0.0, 1000
+    for frame in range(1, max(pictures) + 1):
+        fewest = min(fewest, vehicles.get(frame, 0))
+        extra = vehicles.get(frame, 0) - fewest
+        if frame in pictures and extra < 5:
+            rate = 0.05 / (1 + 10 * extra**4)
+            road, learned = (1 - rate) * road + rate * pictures[frame], (1 - rate) * learned + rate
+    return road / learned
+
+
+def test_the_learned_road_equals_blending_still_by_still(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    frames = {1: [1, 2, 3, 5, 8, 4095, 4096, 9000], 2: [2, 3, 4], 3: list(range(1, 900)), 4: [2], 99: [1]}
+    pictures = {key: {frame: rng.integers(0, 256, (3, 5, 3), np.uint8) for frame in frames[key]} for key in frames}
+    vehicles = {1: {1: 2, 2: 3, 3: 1, 5: 6, 8: 1, 4096: 2}, 2: {3: 1, 4: 4}, 3: {}, 4: {2: 5}}
+
+    def boxes(video_id: int) -> list[dict]:
+        counts = vehicles[video_id].items()
+        return [box(video_id, frame, obj_id, 0, 0) for frame, count in counts for obj_id in range(1, count + 1)]
+
+    folder = write_tables(
+        tmp_path,
+        videos=map(video, vehicles),
+        frame_images=[picture_row(key, *entry) for key in pictures for entry in pictures[key].items()],
+        detections=[*boxes(1), *boxes(1), *boxes(4), box(1, 2, 9, 0, 0, y_class=0)],
+        track_log=[*boxes(2), box(2, 2, 1, 0, 0, x_min=None), box(1, 3, 7, 0, 0)],
+    )
+    roads = {row.video_id: row for row in records(stills.learned_background(spark, folder))}
+    assert sorted(roads) == [1, 2, 3]
+    for video_id, row in roads.items():
+        learned = np.frombuffer(row.background, np.uint8).reshape(row.height, row.width, 3)
+        assert np.abs(learned - blend_one_by_one(pictures[video_id], vehicles[video_id])).max() <= 0.5 + 1e-6
+
+
+def test_the_learned_road_is_closer_to_the_real_one_than_the_stills_are(spark, sample_dir):
+    roads = {row.video_id: colours(row.background) for row in records(stills.learned_background(spark, sample_dir))}
+    held_out = select(sample_dir, "FROM frame_images WHERE background IS NOT NULL")
+    road_errors = [(roads[still.video_id] - colours(still.background)) ** 2 for still in held_out]
+    still_errors = [(colours(still.pixels) - colours(still.background)) ** 2 for still in held_out]
+    assert np.mean(road_errors) < 0.6 * np.mean(still_errors)

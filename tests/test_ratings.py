@@ -17,7 +17,8 @@ def players(spark, data_dir):
 
 
 def test_ratings_equal_a_replay_game_by_game(spark, data_dir):
-    played = "SELECT DISTINCT * FROM image_scores WHERE model_name = 'judge' AND scores NOT NULL AND partner_id != image_id"
+    judged = "SELECT DISTINCT * FROM image_scores WHERE model_name = 'judge'"
+    played = f"{judged} AND scores NOT NULL AND partner_id != image_id"
     assert_same_rows(pairs.elo_ratings(spark, data_dir), by_hand.elo(select(data_dir, played)))
 
 
@@ -55,4 +56,5 @@ def test_finalists_are_the_strong_players(spark):
 @pytest.mark.parametrize("max_task_field", [0, 85])
 def test_a_field_too_large_for_one_task_plays_the_same_duels(spark, sample_dir, max_task_field):
     entrants = materialize(players(spark, sample_dir).orderBy("image_id").limit(199))
-    assert_same_rows(play_tournament(entrants, rounds=3, max_task_field=max_task_field), play_tournament(entrants, rounds=3))
+    distributed = play_tournament(entrants, rounds=3, max_task_field=max_task_field)
+    assert_same_rows(distributed, play_tournament(entrants, rounds=3))

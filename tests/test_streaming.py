@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from kerbside.plans import live, live_sql
 from kerbside.sources.tables import read_table, stream_table
-from kerbside.streaming import sequences
+from kerbside.streaming import sequences, tables
 from kerbside.streaming.live import STATE_SETTINGS
 from kerbside.streaming.tables import UpsertTable
 from tests.support import arrow_table, assert_same_rows, box, records, sql_result, video, write_tables
@@ -72,7 +72,8 @@ def test_late_and_repeated_rows_and_a_restart_change_nothing(spark, awkward_dir,
     ],
 )
 def test_a_batch_replayed_after_a_crash_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch, job, last_table):
-    arrivals, out, write = Arrivals(awkward_dir, tmp_path / "in", STREAMS[job]), str(tmp_path / "out"), UpsertTable.write
+    arrivals, out = Arrivals(awkward_dir, tmp_path / "in", STREAMS[job]), str(tmp_path / "out")
+    write = UpsertTable.write
 
     def write_and_crash(table, rows, batch_id):
         write(table, rows, batch_id)
@@ -95,7 +96,8 @@ def test_a_batch_replayed_after_a_crash_changes_nothing(spark, awkward_dir, tmp_
     ],
     ids=["tracks", "alarms", "counters"],
 )
-def test_corrections_travel_through_stored_blocks(spark, awkward_dir, tmp_path, job, build):
+def test_corrections_travel_through_stored_blocks(spark, awkward_dir, tmp_path, monkeypatch, job, build):
+    monkeypatch.setattr(tables, "COMPACTION_FACTOR", 2)
     arrivals = Arrivals(awkward_dir, tmp_path / "in", STREAMS[job])
     for part in (2, 1, 0):
         arrivals.deliver(part)
@@ -108,11 +110,11 @@ def run_in_turn(spark, job, folder: Path, *batches: list[dict]) -> list[list]:
     """The job's table after each of the batches."""
     files = Path(write_tables(folder, videos=[video(1)])) / f"{STREAMS[job]}.parquet"
     files.mkdir()
-    tables = []
+    results = []
     for at, rows in enumerate(batches):
         pq.write_table(arrow_table(STREAMS[job], rows), files / f"{at}.parquet")
-        tables.append(records(job(spark, str(folder), str(folder / "out"))))
-    return tables
+        results.append(records(job(spark, str(folder), str(folder / "out"))))
+    return results
 
 
 def test_a_late_car_renumbers_the_cars_of_distant_blocks(spark, tmp_path):
@@ -132,5 +134,19 @@ def test_a_late_row_joins_two_sightings(spark, tmp_path):
 def test_a_late_cell_can_leave_a_frame_without_boxes(spark, sample_dir, tmp_path):
     shutil.copyfile(f"{sample_dir}/model_lists.parquet", tmp_path / "model_lists.parquet")
     cell = {"video_id": 1, "frame": 1, "tx": 0.5, "ty": 0.5, "th": -1.0, "class_probs": [1.0] + [0.0] * 31}
-    narrow, too_wide = cell | {"cell": 760, "tw": -0.2, "objectness": 0.5}, cell | {"cell": 761, "tw": 0.0, "objectness": 0.9}
+    narrow = cell | {"cell": 760, "tw": -0.2, "objectness": 0.5}
+    too_wide = cell | {"cell": 761, "tw": 0.0, "objectness": 0.9}
     assert list(map(len, run_in_turn(spark, live.label_frames_stream, tmp_path, [narrow], [too_wide]))) == [1, 0]
+
+
+def test_a_table_carries_old_rows_along_so_that_readers_open_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_FACTOR", 2)
+    table, current = UpsertTable(spark, str(tmp_path), ["key"], "key int, value int"), {}
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6, 7, 8):
+        rows = [(key, 10 * batch_id + copy) for key in (batch_id % 3, 10 + batch_id) for copy in (0, 1)]
+        table.write(spark.createDataFrame(rows, table.schema), batch_id)
+        current |= {key: [row for row in rows if row[0] == key] for key, _ in rows}
+    assert_same_rows(table.read(), sum(current.values(), []))
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"folder=7", "folder=8"}
+    assert {row.key for row in records(table.written_by([7]))} == {1, 17}
+    assert {row.value for row in records(table.versions(before=3).where("key = 0"))} == {0, 1}

@@ -56,7 +56,8 @@ def test_a_rerun_replaces_a_video_and_leaves_the_others(spark, tmp_path):
     run("first", {1: 9, 2: 4})
     run("second", {1: 3})
     for video_id, frames in ((1, [1, 2, 3]), (2, [1, 2, 3, 4])):
-        assert [row.frame for row in spark.read.parquet(f"{tmp_path}/out/tracks/video_id={video_id}").collect()] == frames
+        stored = spark.read.parquet(f"{tmp_path}/out/tracks/video_id={video_id}")
+        assert [row.frame for row in stored.collect()] == frames
 
 
 def drive(video_id: int, frames, obj_id: int = 1, y: int = 300, **changes) -> list[dict]:
@@ -116,7 +117,8 @@ def test_a_doubled_box_makes_no_second_car(scenes):
 
 
 def test_crowded_cars_take_longer_to_confirm(scenes):
-    assert {car_id: rows[0].frame for car_id, rows in grouped(scenes[0][7], "car_id").items() if car_id > 0} == {1: 7, 2: 7}
+    confirmed = {car_id: rows[0].frame for car_id, rows in grouped(scenes[0][7], "car_id").items() if car_id > 0}
+    assert confirmed == {1: 7, 2: 7}
 
 
 def test_a_car_that_shrinks_away_ends(scenes):
@@ -160,7 +162,8 @@ def test_the_full_track_log_has_every_cleaned_box_and_dense_car_numbers(spark, d
 def chain_by_hand(data_dir: str, folder: Path) -> list[tuple]:
     merged = select(data_dir, labelling_sql.MERGE_WORKER_LOGS)
     logged = select(data_dir, "FROM videos SEMI JOIN worker_logs USING (video_id)")
-    tracked = tracked_by_hand(write_tables(folder, detections=(vars(row) | {"is_moving": 1} for row in merged), videos=map(vars, logged)))
+    detections = (vars(row) | {"is_moving": 1} for row in merged)
+    tracked = tracked_by_hand(write_tables(folder, detections=detections, videos=map(vars, logged)))
     turns = by_hand.count_turns(tracked)
     return [
         (

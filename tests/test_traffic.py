@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansModel
 
 from kerbside.operators import clustering
 from kerbside.plans import cars_sql, traffic
@@ -39,7 +40,8 @@ def check_model(points: np.ndarray, centres: np.ndarray, tolerance: float) -> np
 
 def test_entry_points_are_clustered_nearly_at_least_cost(spark, data_dir, tmp_path):
     result = traffic.entry_point_clusters(spark, data_dir, str(tmp_path))
-    starts = [(r.video_id, r.car_id, r.start_frame, r.start_x, r.start_y) for r in select(data_dir, cars_sql.CAR_ENDPOINTS)]
+    ends = select(data_dir, cars_sql.CAR_ENDPOINTS)
+    starts = [(row.video_id, row.car_id, row.start_frame, row.start_x, row.start_y) for row in ends]
     assert [tuple(row)[:5] for row in result.collect()] == sorted(starts)
 
     reported, costs = grouped(records(spark.read.parquet(f"{tmp_path}/zones")), "video_id"), 0
@@ -57,13 +59,15 @@ def test_entry_points_are_clustered_nearly_at_least_cost(spark, data_dir, tmp_pa
 def test_zone_flows_count_every_car_between_its_nearest_zones(spark, data_dir):
     result = traffic.origin_destination_zones(spark, data_dir)
     flows, costs = grouped(records(result), "camera"), 0
-    cameras = grouped(select(data_dir, f"FROM ({cars_sql.CAR_ENDPOINTS}) JOIN videos USING (video_id) WHERE camera NOT NULL"), "camera")
+    filmed = f"FROM ({cars_sql.CAR_ENDPOINTS}) JOIN videos USING (video_id) WHERE camera NOT NULL"
+    cameras = grouped(select(data_dir, filmed), "camera")
     assert flows.keys() == cameras.keys()
     for camera, cars in cameras.items():
         zones = {row.origin_zone: (row.origin_x, row.origin_y) for row in flows[camera]}
         zones |= {row.destination_zone: (row.destination_x, row.destination_y) for row in flows[camera]}
         centres = np.array([zones[zone] for zone in range(len(zones))])
-        points = np.array([(x / c.width, y / c.height) for c in cars for x, y in ((c.start_x, c.start_y), (c.end_x, c.end_y))])
+        ends = np.array([[(car.start_x, car.start_y), (car.end_x, car.end_y)] for car in cars])
+        points = (ends / [[(car.width, car.height)] for car in cars]).reshape(-1, 2)
         trips = Counter(map(tuple, distances(points, centres).argmin(axis=1).reshape(-1, 2).tolist()))
         assert {(row.origin_zone, row.destination_zone): row.cars for row in flows[camera]} == trips
         costs += check_model(points, centres, tolerance=0.001)
@@ -72,9 +76,14 @@ def test_zone_flows_count_every_car_between_its_nearest_zones(spark, data_dir):
 
 
 def test_positions_inside_one_seeding_cell_still_get_all_zones(spark):
-    groups = {"close": [(x / 2, 1.0) for x in (*range(9), 90_000)], "three": [(0.1, 0.1)] * 7 + [(0.2, 0.1), (0.3, 0.1)], "one": [(0.1, 0.7)] * 3}
+    groups = {
+        "close": [(x / 2, 1.0) for x in (*range(9), 90_000)],
+        "three": [(0.1, 0.1)] * 7 + [(0.2, 0.1), (0.3, 0.1)],
+        "one": [(0.1, 0.7)] * 3,
+    }
     groups["outside"] = [(-1000.0 * step, 1e6) for step in (1, 2, 9, 10, 30, 31, 70)]
-    positions = spark.createDataFrame([(name, *point) for name, points in groups.items() for point in points], "name string, x double, y double")
+    rows = [(name, *point) for name, points in groups.items() for point in points]
+    positions = spark.createDataFrame(rows, "name string, x double, y double")
     models = records(clustering.fit_zones(positions, "name", tolerance=0.01))
     assert len(models) == len(groups)
     for model in models:
@@ -90,12 +99,18 @@ def test_positions_can_be_taken_at_either_end(spark, awkward_dir):
         clustering.car_positions(track_log, "middle")
 
 
-def test_a_single_spark_ml_model_assigns_nearest_centres(spark, sample_dir):
-    model, assigned = clustering.fit_single_model(clustering.car_positions(read_table(spark, sample_dir, "track_log")))
-    rows = records(assigned)
-    apart = distances(np.array([(row.x, row.y) for row in rows]), np.array(model.clusterCenters()))
+def test_the_saved_entry_zone_model_assigns_nearest_centres(spark, data_dir, tmp_path):
+    result = traffic.entry_zone_model(spark, data_dir, str(tmp_path))
+    cars = select(data_dir, f"FROM ({cars_sql.CAR_ENDPOINTS}) JOIN videos USING (video_id)")
+    starts = [(c.video_id, c.car_id, c.start_frame, c.start_x / c.width, c.start_y / c.height) for c in cars]
+    assert_same_rows(result.drop("prediction"), starts)
+
+    rows, model = records(result), KMeansModel.load(f"{tmp_path}/entry_zone_model")
+    points = np.array([(row.x, row.y) for row in rows])
+    apart = distances(points, np.array(model.clusterCenters()))
     assert [row.prediction for row in rows] == apart.argmin(axis=1).tolist()
-    assert model.summary.trainingCost == pytest.approx(apart.min(axis=1).sum(), rel=0.01)
+    assert apart.min(axis=1).sum() - least_cost(points) <= 0.1 * least_cost(points, 1, 1)
+    assert_same_rows(traffic.entry_zone_model(spark, data_dir), result)
 
 
 def test_the_approximate_profile_stays_within_its_bounds(spark, data_dir):
