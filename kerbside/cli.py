@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from types import ModuleType
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -30,9 +31,6 @@ from kerbside.session import build_session
 VIDEO_JOBS = (labelling, tracking, cars, overlaps, stills, archive, traffic, series, live)
 IMAGE_JOBS = (detector, labels, classifier, hierarchy, pairs, datasets)
 
-# The parameter types that can be given on the command line, and how their text is read.
-_OPTION_TYPES = {int: int, float: float, str: str, int | None: int, str | None: str}
-
 
 def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
     return {
@@ -53,7 +51,9 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name)
-        elif kind := _OPTION_TYPES.get(parameter.annotation):
+        else:
+            accepted = get_args(parameter.annotation) or [parameter.annotation]
+            kind = next(kind for kind in (int, float, str) if kind in accepted)
             flag = f"--{parameter.name.replace('_', '-')}"
             command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
 

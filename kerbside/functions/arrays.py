@@ -35,6 +35,19 @@ def leading(items: Column, accepts: Callable[[Column], Column]) -> Column:
     return bind(items, cut)
 
 
+def cut_before(items: Column, starts_piece: Callable[[Column], Column]) -> Column:
+    """The items as consecutive pieces, with a cut before each item that starts one."""
+
+    def pieces(starts: Column) -> Column:
+        def piece(start: Column, piece_no: Column) -> Column:
+            return F.slice(items, start + 1, F.coalesce(F.get(starts, piece_no + 1), F.size(items)) - start)
+
+        return F.transform(starts, piece)
+
+    marks = F.transform(items, lambda item, at: F.when((at == 0) | starts_piece(item), at))
+    return bind(F.array_compact(marks), pieces)
+
+
 def argmax(values: Column) -> Column:
     """The position of the highest value, the lowest on ties."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.operators.catalog import catalogue_videos
+from kerbside.operators.pixels import measure_motion
+from kerbside.operators.worker_logs import merge_logs
 from kerbside.sources import files
-from kerbside.sources.logs import parse_track_lines
-from kerbside.sources.tables import SCHEMAS, table_path
+from kerbside.sources.logs import DETECTOR_LOG, parse_track_lines
+from kerbside.sources.storage import exists
+from kerbside.sources.tables import SCHEMAS, read_table, table_path
 from kerbside.workspace import materialize
 
 
@@ -43,6 +46,34 @@ def ingest_worker_logs(spark: SparkSession, root: str, data_dir: str) -> None:
     _create_table(files.read_worker_logs(spark, root), data_dir, "worker_logs")
 
 
+def ingest_detections(spark: SparkSession, root: str, data_dir: str, names: str = f"{DETECTOR_LOG}*") -> None:
+    """Build `detections` from the merged detector log in each video's folder, whose files fit the glob `names`.
+
+    Where `frame_images` has a frame's motion mask, that decides whether a box moves. All other boxes count as
+    moving, so that they can open tracks. Unsound records go to `quarantine/detector_lines`.
+    """
+    merged = merge_logs(files.read_worker_logs(spark, root, names))
+    if exists(spark, table_path(data_dir, "frame_images")):
+        measured = measure_motion(merged.boxes, read_table(spark, data_dir, "frame_images"))
+        boxes = merged.boxes.join(measured, ["video_id", "frame", "obj_id"], "left").fillna({"is_moving": 1})
+    else:
+        boxes = merged.boxes.withColumn("is_moving", F.lit(1))
+    _create_table(boxes.withColumn("received_at", F.current_timestamp()), data_dir, "detections")
+    merged.quarantine.write.parquet(f"{data_dir}/quarantine/detector_lines")
+
+
+def ingest_images(spark: SparkSession, root: str, data_dir: str, lists: str = "lists") -> None:
+    """Build `images` from the path lists `<lists>/<task>/<edition>_<image set>.txt` and the pictures' headers.
+
+    The lists and their paths are found below `root`. Entries without a readable picture go to `quarantine/images`.
+    """
+    listed = files.read_image_lists(spark, f"{root}/{lists}")
+    images = materialize(listed.join(files.read_picture_sizes(spark, root), "image_path", "left"))
+    usable = F.coalesce(F.least("width", "height") > 0, F.lit(False))
+    _create_table(images.where(usable), data_dir, "images")
+    images.where(~usable).write.parquet(f"{data_dir}/quarantine/images")
+
+
 def ingest_raw_files(spark: SparkSession, root: str, data_dir: str) -> None:
     """Build `raw_files` from all files under a folder: annotations, labels, masks, matrices and batches."""
     _create_table(files.read_raw_files(spark, root), data_dir, "raw_files")

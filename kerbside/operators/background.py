@@ -1,4 +1,4 @@
-"""Learning what the empty road looks like, from the stills of quiet frames.
+"""Learning what the empty road looks like from the stills of quiet frames, and finding what moves on it.
 
 Each still is blended into the road at its frame's learning rate. That recurrence unrolls into a weighted mean,
 whose weights follow from a running sum, so the pictures themselves need no order.
@@ -11,12 +11,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.ordered import FRAME, counter_block, running
-from kerbside.workspace import materialize
+from kerbside.functions.numbers import part_of, quotient
+from kerbside.operators.joins import lookup
+from kerbside.operators.ordered import FRAME, counter_block, number_rows, running
+from kerbside.operators.pixels import is_foreground
+from kerbside.workspace import materialize, task_count
 
 # Weights are whole multiples of 1 / WEIGHT_SCALE, which makes their sums exact in any order.
 WEIGHT_SCALE = 2**40
 
+# Motion is judged within runs of this many stills, and a moving pixel is marked by this byte.
+STILLS_PER_RUN, MOVING = 32, 255
+
 _PICTURE = ("video_id", "width", "height")
 
 
@@ -51,3 +57,27 @@ def learn_roads(stills: DataFrame, schedule: DataFrame) -> DataFrame:
     weighted = stills.join(weights.hint("shuffle_hash"), FRAME).select(*_PICTURE, "pixels", "weight")
     schema = "video_id bigint, width int, height int, background binary"
     return weighted.groupBy(*_PICTURE).applyInArrow(_weighted_mean, schema)
+
+
+def _against_median(stills: pa.Table) -> pa.Table:
+    pictures = np.stack([np.frombuffer(pixels.as_buffer(), np.uint8).reshape(-1, 3) for pixels in stills["pixels"]])
+    road = np.median(pictures, axis=0).astype(np.uint8)
+    masks = [is_foreground(picture, road) for picture in pictures]
+    motion = pa.array([(mask * np.uint8(MOVING)).tobytes() for mask in masks])
+    described = stills.select([*FRAME, "width", "height"]).append_column("motion", motion)
+    return described.append_column("moving_share", pa.array([mask.mean() for mask in masks]))
+
+
+def find_motion(stills: DataFrame, run_length: int = STILLS_PER_RUN) -> DataFrame:
+    """Each still's `motion` mask: the pixels that differ from their median over a run of neighbouring stills.
+
+    A video's stills are cut into near-equal runs of at most `run_length`. Unlike a blend, a median keeps no trace
+    of a passing car, and takes in a parked one. The runs are found on the frame numbers, without the pixels.
+    """
+    numbered = number_rows(stills.select(*FRAME), ["video_id"], ["frame"], "place", 0, counter_block("frame"), "stills")
+    runs = quotient(F.col("stills") + (run_length - 1), run_length)
+    placed = materialize(numbered.select(*FRAME, part_of(F.col("place"), F.col("stills"), runs).alias("run")))
+    pictures = stills.select(*_PICTURE, "frame", "pixels").join(lookup(placed), FRAME)
+    dealt = pictures.repartition(task_count(stills.sparkSession), *_PICTURE, "run")
+    schema = "video_id bigint, frame bigint, width int, height int, motion binary, moving_share double"
+    return dealt.groupBy(*_PICTURE, "run").applyInArrow(_against_median, schema)

@@ -11,6 +11,7 @@ from kerbside.functions.boxes import CORNERS, Edges, squared_length
 from kerbside.functions.numbers import WORD_BITS, count_in_word, quotient, word_of
 from kerbside.functions.vehicles import HEAVY_CLASSES, box_area, exit_edge, has_shrunk_away, turn_direction
 from kerbside.operators.folds import Rule, fold_series
+from kerbside.operators.joins import with_video
 from kerbside.operators.kinematics import TRACE_SPACING, blend_velocity, steadied_area
 from kerbside.operators.ordered import first_per
 
@@ -160,13 +161,14 @@ def turns(track_log: DataFrame) -> DataFrame:
 
 def exit_reasons(track_log: DataFrame, videos: DataFrame) -> DataFrame:
     """The first point at which each car leaves by an edge or shrinks away; else its last, as 'lost'."""
-    columns = (*CORNERS, *exact_centre(), box_area().alias("area"))
-    points = _fold_points(track_log, WATCHING, *columns, largest=("max", "last_area"))
+    columns = (*CORNERS, "width", "height", *exact_centre(), box_area().alias("area"))
+    known = with_video(track_log, videos, "width", "height")
+    points = _fold_points(known, WATCHING, *columns, largest=("max", "last_area"))
     # A car that is larger than ever before is still coming in.
     tested = ~F.col("is_first") & (F.col("area") <= F.col("largest"))
     edge = exit_edge(F.col("vx"), F.col("vy"), F.col("shrinks"))
     reason = F.when(tested, F.coalesce(edge, F.when(has_shrunk_away(F.col("largest")), "shrunk")))
-    judged = points.join(videos.select("video_id", "width", "height"), "video_id").withColumn("reason", reason)
+    judged = points.withColumn("reason", reason)
     spans = judged.groupBy(*CAR, "reason").agg(F.min("frame").alias("first"), F.max("frame").alias("last"))
     ending = F.when(F.col("reason").isNotNull(), F.col("first"))
     return spans.groupBy(*CAR).agg(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.boxes import CORNERS
 from kerbside.functions.vehicles import has_plausible_size, is_vehicle, may_open_track, repaired_class
+from kerbside.operators.joins import with_video
 
 
 def plausible_detections(detections: DataFrame, videos: DataFrame) -> DataFrame:
@@ -12,7 +13,7 @@ def plausible_detections(detections: DataFrame, videos: DataFrame) -> DataFrame:
 
     Each row is judged alone, so this works on streams too. Rows carry their video's size and frame rate.
     """
-    sized = detections.join(videos.select("video_id", "width", "height", "fps"), "video_id")
+    sized = with_video(detections, videos, "width", "height", "fps")
     repaired = sized.where(has_plausible_size()).withColumn("y_class", repaired_class())
     vehicle = is_vehicle(F.col("y_class"))
     return repaired.select(

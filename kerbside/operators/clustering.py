@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.boxes import squared_length
 from kerbside.functions.draws import DEFAULT_SEED
 from kerbside.operators.cars import CAR, endpoints
+from kerbside.operators.joins import join_groups
 from kerbside.workspace import materialize, task_count
 
 ZONES = 4
@@ -77,18 +78,19 @@ def _seed_centres(sites: DataFrame, group: str, k: int, seed: int) -> DataFrame:
         return pa.array([centres(summary.values) for summary in summaries])
 
     extent = F.greatest(*(F.max(axis) - F.min(axis) for axis in "xy"))
-    gridded = sites.join(sites.groupBy(group).agg((extent / GRID_CELLS).alias("cell_size")), group)
+    grids = materialize(sites.groupBy(group).agg((extent / GRID_CELLS).alias("cell_size")))
+    gridded = join_groups(sites, grids, [group])
     place = (F.floor(F.try_divide(axis, "cell_size")) for axis in "xy")
     cells = gridded.groupBy(group, *place).agg(_weighted_mean().withField("weight", F.sum("weight")).alias("cell"))
     dealt = cells.repartition(task_count(sites.sparkSession), group)
     summaries = dealt.groupBy(group).agg(F.sort_array(F.collect_list("cell")).alias("cells"))
-    return summaries.select(group, seeded("cells").alias("centres"))
+    return materialize(summaries.select(group, seeded("cells").alias("centres")))
 
 
 def _lloyd_step(sites: DataFrame, models: DataFrame, group: str, k: int, tolerance: float) -> DataFrame:
     """Each model with its `cost`, whether it is `settled`, and the `improved` centres to try next."""
     site = F.struct("x", "y")
-    assigned = sites.join(models, group).withColumn("nearest", nearest_centre(site))
+    assigned = join_groups(sites, models, [group]).withColumn("nearest", nearest_centre(site))
     zones = assigned.groupBy(group, "nearest.zone").agg(
         _weighted_mean().alias("mean"),
         _exact_sum(F.col("nearest.distance")).alias("cost"),
@@ -145,7 +147,8 @@ def fit_video_zones(positions: DataFrame, k: int = ZONES, seed: int = DEFAULT_SE
 
 def assign_video_zones(positions: DataFrame, models: DataFrame) -> DataFrame:
     """Each position with its cluster as `prediction`, that cluster's centre and the video's cost."""
-    placed = positions.join(models, "video_id").withColumn("prediction", nearest_centre(F.struct("x", "y"))["zone"])
+    nearest = nearest_centre(F.struct("x", "y"))
+    placed = join_groups(positions, models, ["video_id"]).withColumn("prediction", nearest["zone"])
     centre = (F.get("centres", "prediction")[axis].alias(f"centre_{axis}") for axis in "xy")
     return placed.select(*positions.columns, "prediction", *centre, "cost")
 
@@ -164,7 +167,7 @@ def zone_flows(track_log: DataFrame, videos: DataFrame, k: int = ZONES, seed: in
 
     zones = {f"{name}_zone": nearest_centre(F.col(name))["zone"] for name in ends}
     centres = [F.get("centres", f"{name}_zone")[axis].alias(f"{name}_{axis}") for name in ends for axis in "xy"]
-    flows = trips.join(models, "camera").withColumns(zones).groupBy("camera", *zones, *centres)
+    flows = join_groups(trips, models, ["camera"]).withColumns(zones).groupBy("camera", *zones, *centres)
     return flows.agg(F.count("*").alias("cars"))
 
 
@@ -175,10 +178,14 @@ def relative_positions(positions: DataFrame, videos: DataFrame) -> DataFrame:
     return sized.withColumns(shares).select(*positions.columns)
 
 
-def fit_single_model(positions: DataFrame, k: int = ZONES, seed: int = DEFAULT_SEED) -> tuple[KMeansModel, DataFrame]:
-    """One Spark ML model for all given positions, to save or to apply elsewhere, and their `prediction`."""
+def fit_single_model(
+    positions: DataFrame, k: int = ZONES, seed: int = DEFAULT_SEED
+) -> tuple[KMeansModel | None, DataFrame]:
+    """One Spark ML model for all given positions, None if there are none, and their `prediction`."""
     # Spark ML seeds its draws per partition, so a rerun must find the same rows in the same places.
     dealt = positions.repartition(task_count(positions.sparkSession), *CAR).sortWithinPartitions(*CAR, "frame")
     features = materialize(VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(dealt))
+    if features.isEmpty():
+        return None, features.drop("features").withColumn("prediction", F.lit(0))
     model = KMeans(k=k, seed=seed).fit(features)
     return model, model.transform(features).drop("features")

@@ -1,12 +1,14 @@
 """Counts for every frame of a video, also for frames without rows."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import count_in_word, word_of
 from kerbside.operators.cleaning import plausible_detections
-from kerbside.operators.ordered import FRAME, counter_block, every_frame, running
-from kerbside.workspace import materialize
+from kerbside.operators.ordered import BLOCK, FRAME, counter_block, every_frame, frame_blocks, running
+from kerbside.workspace import materialize, task_count
 
 # Learning the empty road: the rate in the quietest frames, how fast extra vehicles lower it, the number of
 # extra vehicles that stops it, and the count that stands for "no quiet frame seen yet".
@@ -28,22 +30,39 @@ def _box_counts(boxes: DataFrame, number: str, name: str) -> DataFrame:
     return boxes.groupBy(*FRAME, word_of(number)).agg(count_in_word(number).alias(name)).select(*FRAME, name)
 
 
-def _per_frame(extents: DataFrame, *partial_counts: DataFrame) -> DataFrame:
-    """Every frame up to its video's `last_frame`, with the sums of the tables' count columns."""
-    entries = every_frame(extents)
-    for counts in partial_counts:
-        entries = entries.unionByName(counts, allowMissingColumns=True)
-    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in entries.columns if name not in FRAME)
-    return materialize(entries.groupBy(*FRAME).agg(*sums))
+def _stacked(*tables: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
 def count_cars(track_log: DataFrame, extents: DataFrame) -> DataFrame:
-    """Per frame up to the `last_frame` in `extents`, the cars confirmed so far and the boxes matched to a track."""
+    """Per frame up to the `last_frame` in `extents`, the cars confirmed so far and the boxes matched to a track.
+
+    Each block of frames opens with the cars of all blocks before it, and from there counts on by itself.
+    Frames without rows are filled in last, so they are never shuffled.
+    """
     cars = track_log.where(F.col("car_id") > 0).groupBy("video_id", "car_id").agg(F.min("frame").alias("frame"))
+    block = counter_block("frame").alias("block")
     debuts = cars.select(*FRAME, F.lit(1).alias("new_cars"))
-    frames = _per_frame(extents, debuts, _box_counts(track_log.where(is_matched()), "obj_id", "cars_matched"))
-    totals = running(frames, ["video_id"], ["frame"], {"cars_total": ("sum", "new_cars")}, counter_block("frame"))
-    return materialize(totals.where(F.col("frame") >= 1).select(*FRAME, "cars_total", "cars_matched"))
+    blocks = frame_blocks(extents).join(debuts.groupBy("video_id", block).count(), BLOCK, "full")
+    earlier_blocks = Window.partitionBy("video_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    cars_before = F.coalesce(F.sum("count").over(earlier_blocks), F.lit(0))
+    openings = blocks.select(
+        "video_id", F.col("first_frame").alias("frame"), "last_frame", cars_before.alias("new_cars")
+    )
+
+    entries = _stacked(openings, debuts, _box_counts(track_log.where(is_matched()), "obj_id", "cars_matched"))
+    dealt = entries.select("*", block).repartition(task_count(track_log.sparkSession), *BLOCK)
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("new_cars", "cars_matched"))
+    frames = dealt.groupBy(*BLOCK, "frame").agg(*sums, F.max("last_frame").alias("last_frame"))
+
+    so_far = Window.partitionBy(*BLOCK).orderBy("frame")
+    holds_until = F.least(F.lead("frame").over(so_far) - 1, F.max("last_frame").over(so_far))
+    totals = frames.withColumns({"cars_total": F.sum("new_cars").over(so_far), "holds_until": holds_until})
+    filled = totals.where(F.col("frame").between(1, F.col("holds_until"))).select(
+        "video_id", "cars_total", "cars_matched", F.posexplode(F.sequence("frame", "holds_until")).alias("gap", "frame")
+    )
+    matched = F.when(F.col("gap") == 0, F.col("cars_matched")).otherwise(0)
+    return filled.select(*FRAME, "cars_total", matched.alias("cars_matched"))
 
 
 def background_schedule(detections: DataFrame, videos: DataFrame, extents: DataFrame) -> DataFrame:
@@ -52,8 +71,9 @@ def background_schedule(detections: DataFrame, videos: DataFrame, extents: DataF
     Each known video has a row for every frame up to its `last_frame` in `extents`.
     """
     vehicles = plausible_detections(detections, videos).where("is_vehicle")
-    extents = extents.join(videos, "video_id", "left_semi")
-    frames = _per_frame(extents, _box_counts(vehicles, "source_obj_id", "vehicles")).where(F.col("frame") >= 1)
+    counts = _box_counts(vehicles.where(F.col("frame") >= 1), "source_obj_id", "vehicles")
+    entries = _stacked(every_frame(extents.join(videos, "video_id", "left_semi")), counts)
+    frames = materialize(entries.groupBy(*FRAME).agg(F.coalesce(F.sum("vehicles"), F.lit(0)).alias("vehicles")))
     fewest = {"fewest": ("min", F.least("vehicles", F.lit(FEWEST_AT_START)))}
     excess = F.col("vehicles") - F.col("fewest")
     return running(frames, ["video_id"], ["frame"], fewest, counter_block("frame")).withColumns(

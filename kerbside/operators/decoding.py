@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.arrays import argmax, constant
 from kerbside.functions.boxes import Box
 from kerbside.functions.numbers import quotient
+from kerbside.operators.joins import with_video
 from kerbside.sources.lists import Anchors
 
 # The anchor network sees a square of 416 pixels as 13 x 13 cells, with 5 anchors in each.
@@ -15,6 +16,8 @@ CELLS_PER_PICTURE = ANCHORS_PER_CELL * GRID_SIDE * GRID_SIDE
 
 # The direct network sees the stretched picture as 7 x 7 cells, with 2 boxes in each.
 DIRECT_GRID_SIDE, DIRECT_BOXES_PER_CELL = 7, 2
+# In its validation a box must score above the first number, and may overlap a better one by at most the second.
+DIRECT_MIN_SCORE, DIRECT_MAX_IOU = 0.001, 0.5
 
 
 def _output(name: str) -> Column:
@@ -66,7 +69,7 @@ def square_box(picture: Box) -> Box:
 
 def decode_frame_cells(cells: DataFrame, videos: DataFrame, anchors: Anchors) -> DataFrame:
     """Each cell of a known video as a relative box with its likeliest class. Works on streams too."""
-    return cells.join(videos.select("video_id", "width", "height"), "video_id").select(
+    return with_video(cells, videos, "width", "height").select(
         "video_id",
         "frame",
         "cell",
@@ -86,15 +89,19 @@ def class_scores(cells: DataFrame, above: float) -> DataFrame:
     return scored.where(F.col("score") > above).drop("class_probs", "probability")
 
 
-def decode_direct_cells(cells: DataFrame, images: DataFrame, above: float = 0.001) -> DataFrame:
-    """The anchor-free detector's cells as pixel boxes, one row per class that scores above the limit."""
+def direct_box() -> Box:
+    """The box of one of the anchor-free detector's cells, relative to the picture."""
     place = quotient(F.col("cell"), DIRECT_BOXES_PER_CELL)
-    relative = Box(
+    return Box(
         (place % DIRECT_GRID_SIDE + _output("tx")) / DIRECT_GRID_SIDE,
         (quotient(place, DIRECT_GRID_SIDE) + _output("ty")) / DIRECT_GRID_SIDE,
         _output("tw") * _output("tw"),
         _output("th") * _output("th"),
     )
+
+
+def decode_direct_cells(cells: DataFrame, images: DataFrame, above: float = DIRECT_MIN_SCORE) -> DataFrame:
+    """The anchor-free detector's cells as pixel boxes, one row per class that scores above the limit."""
     scored = class_scores(cells.join(images.select("image_id", "width", "height"), "image_id"), above)
-    pixels = relative.scaled(F.col("width"), F.col("height"))
+    pixels = direct_box().scaled(F.col("width"), F.col("height"))
     return scored.select("image_id", "cell", "y_class", "score", *pixels.columns()).distinct()

@@ -5,7 +5,17 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.boxes import Box, Edges, intersection, iou, overlap_share
 from kerbside.operators.classification import image_set_name
-from kerbside.operators.decoding import CELLS_PER_PICTURE, GRID_SIDE, grid_box, grid_place, picture_box, square_box
+from kerbside.operators.decoding import (
+    CELLS_PER_PICTURE,
+    DIRECT_MAX_IOU,
+    DIRECT_MIN_SCORE,
+    GRID_SIDE,
+    direct_box,
+    grid_box,
+    grid_place,
+    picture_box,
+    square_box,
+)
 from kerbside.operators.ordered import running
 from kerbside.operators.scoring import OBJECT_CLASSES
 from kerbside.operators.suppression import suppress_pairwise, suppress_per_class
@@ -19,10 +29,18 @@ def result_boxes(cells: DataFrame, images: DataFrame, anchors: Anchors, origin:
     """The survivors of per-class suppression with their image's columns, in pixels that count from `origin`."""
     width, height = F.col("width"), F.col("height")
     pixels = Edges(*(edge + origin for edge in picture_box(Box.of()).scaled(width, height).edges()))
-    kept = suppress_per_class(cells, anchors).join(images, "image_id")
+    kept = suppress_per_class(cells, grid_box(anchors)).join(images, "image_id")
     return kept.select(*images.columns, "y_class", "cell", "score", *pixels.clipped(origin, width, height).columns())
 
 
+def direct_result_boxes(cells: DataFrame, images: DataFrame) -> DataFrame:
+    """`result_boxes` for the anchor-free detector, in pixels that count from 0."""
+    width, height = F.col("width"), F.col("height")
+    pixels = Box.of().scaled(width, height).edges().clipped(0, width, height)
+    kept = suppress_per_class(cells, direct_box(), DIRECT_MIN_SCORE, DIRECT_MAX_IOU).join(images, "image_id")
+    return kept.select(*images.columns, "y_class", "cell", "score", *pixels.columns())
+
+
 def _outline(box: Box) -> Column:
     """A box with its corners and area worked out, ready to be compared many times."""
     return F.struct(*box.edges().columns(), box.area.alias("area"))
@@ -36,6 +54,13 @@ def proposals(cells: DataFrame, images: DataFrame, anchors: Anchors) -> DataFram
     return outlined.groupBy("image_id").agg(F.collect_list("box").alias("boxes"))
 
 
+def direct_proposals(cells: DataFrame, images: DataFrame) -> DataFrame:
+    """`proposals` for the anchor-free detector: every box with some objectness, none being suppressed."""
+    firing = cells.where(F.col("objectness").cast("double") > DIRECT_MIN_SCORE).join(images, "image_id", "left_semi")
+    outlined = firing.select("image_id", _outline(direct_box()).withField("cell", F.col("cell")).alias("box"))
+    return outlined.groupBy("image_id").agg(F.collect_set("box").alias("boxes"))
+
+
 def best_overlaps(labels: DataFrame, proposed: DataFrame) -> DataFrame:
     """For each label its `best_iou`, the highest with any of its image's `proposals`; 0 without overlap.
 
@@ -49,9 +74,9 @@ def best_overlaps(labels: DataFrame, proposed: DataFrame) -> DataFrame:
     return pairs.groupBy("image_id", "box_no").agg(best.alias("best_iou"))
 
 
-def running_recall(cells: DataFrame, images: DataFrame, labels: DataFrame, anchors: Anchors) -> DataFrame:
-    """Recall, mean best IoU and proposals per image, over each image and all before it in the list."""
-    proposed = materialize(proposals(cells, images, anchors))
+def running_recall(proposed: DataFrame, images: DataFrame, labels: DataFrame) -> DataFrame:
+    """Recall, mean best IoU and `proposals` per image, over each image and all before it in the list."""
+    proposed = materialize(proposed)
     best = F.col("best_iou")
     entries = (
         images.select("image_id")

@@ -7,6 +7,10 @@ A long series is cut into blocks that run side by side. Each block guesses the s
 first replaying a short run-up from the block before. The guess is then checked against the state in which
 that block really ended, and blocks that guessed wrong are redone. The rules soon forget their past, so
 wrong guesses are rare; and the result always equals that of one pass from the first row to the last.
+
+Some things are not forgotten, such as a car that parks for hours. Handing it on from block to block would
+make one task of the whole series. Instead the last state known to be right becomes a hint: all later blocks
+replay their run-ups from it at once, and so each finds out for itself whether the car is still there.
 """
 
 import itertools
@@ -14,7 +18,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +27,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbside.operators.ordered import counter_block, first_per, number_rows, overlay, running
+from kerbside.operators.joins import join_groups, lookup
+from kerbside.operators.ordered import counter_block, first_per, number_rows, running
 from kerbside.workspace import materialize, task_count
 
 SERIES_BLOCK_BITS = 16
 SERIES_RUN_UP = 2048
 
+# A hint is worth trying if at least this many blocks follow the one that began wrongly.
+HINTED_BLOCKS = 4
+
 # The states, as JSON, in which a block began and ended.
 SEAM_COLUMNS = ("entry_state", "exit_state")
+_NO_STATE = json.dumps(None)
 
 _ACCUMULATE = {"sum": np.add.accumulate, "min": np.minimum.accumulate, "max": np.maximum.accumulate}
 
@@ -42,12 +51,14 @@ class Rule:
     `advance(state, rows)` takes consecutive rows, as tuples of the non-null `inputs`, and returns the new
     state and one tuple of `outputs` per row. A state is any JSON value, and None before the first row.
     `forget(state, position)` may drop what cannot matter from that position on, which helps guesses agree.
+    `postpone(state, distance)` moves a state that many positions ahead, to try it as a hint there.
     """
 
     inputs: Sequence[str]
     outputs: Mapping[str, pa.DataType]
     advance: Callable[[Any, list[tuple]], tuple[Any, list[tuple]]]
     forget: Callable[[Any, int], Any] = lambda state, position: state
+    postpone: Callable[[Any, int], Any] = lambda state, distance: state
 
     def read(self, table: pa.Table) -> list[tuple]:
         """The table's rows as `advance` takes them."""
@@ -93,6 +104,17 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Ite
         yield held
 
 
+class Repair(NamedTuple):
+    """The keys of the `blocks` that one pass has redone, and their new `rows`."""
+
+    blocks: DataFrame
+    rows: DataFrame
+
+    def applied_to(self, folded: DataFrame) -> DataFrame:
+        """Folded rows with these blocks replaced."""
+        return folded.join(self.blocks, self.blocks.columns, "left_anti").unionByName(self.rows)
+
+
 @dataclass(frozen=True)
 class BlockFold:
     """A rule run over long series, 2 ** `bits` positions to a block.
@@ -119,54 +141,108 @@ class BlockFold:
     def run(self, rows: DataFrame) -> DataFrame:
         """The rows with the rule's outputs."""
         folded = guessed = self.guess(rows)
-        for redone in self.repairs(self.seams(guessed), lambda blocks: guessed):
-            folded = overlay(folded, redone, self.block_keys)
+        for repair in self.repairs(self.seams(guessed), lambda blocks: guessed):
+            folded = repair.applied_to(folded)
         return folded.drop("block", *SEAM_COLUMNS)
 
     def guess(self, rows: DataFrame) -> DataFrame:
         """Fold every block from the state that its run-up leads to."""
         own = self.block()
-        runs_up = counter_block(F.col(self.order[0]) + self.run_up, self.bits) > own
-        copied = rows.withColumn("block", F.explode(F.when(runs_up, F.array(own, own + 1)).otherwise(F.array(own))))
-        dealt = copied.repartition(task_count(rows.sparkSession), *self.block_keys)
+        blocks = F.when(self._runs_up(), F.array(own, own + 1)).otherwise(F.array(own))
+        dealt = self._dealt(rows.withColumn("block", F.explode(blocks)))
         return self._fold(dealt.withColumn("entry_state", F.lit(None).cast("string")), chained=False)
 
     def seams(self, folded: DataFrame) -> DataFrame:
         """One row per block, with its `entry_state` and `exit_state`."""
         return folded.where(F.col("exit_state").isNotNull()).select(*self.block_keys, *SEAM_COLUMNS)
 
-    def repairs(self, seams: DataFrame, load: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
-        """Redo blocks until each begins as its predecessor ended, and yield the rows of every pass.
+    def repairs(self, seams: DataFrame, load: Callable[[DataFrame], DataFrame]) -> Iterator[Repair]:
+        """Redo blocks until each begins as its predecessor ended, and yield every pass.
 
-        `load(blocks)` returns folded rows that include those blocks. A correction can spoil the next block,
-        as under a parked car, so each pass follows it through stretches four times as long as the last.
+        `load(blocks)` returns folded rows that include those blocks. A correction can spoil the next block, so
+        each pass follows it through stretches four times as long as the last. Where a series goes on well beyond
+        its first wrong block, the state handed to that block is also tried as a hint on the rest.
         """
+        series, hints = Window.partitionBy(*self.keys).orderBy("block"), None
+        links = {
+            "handed": F.lag("exit_state", 1, _NO_STATE).over(series),
+            "blocks_ahead": F.count("*").over(Window.partitionBy(*self.keys)) - F.row_number().over(series),
+        }
         for stretch_bits in itertools.count(0, 2):
-            stale = materialize(self._stale_blocks(seams, min(stretch_bits, 62)))
-            if stale.isEmpty():
+            starts = seams = materialize(seams.withColumns(links))
+            broken = seams.where(F.col("entry_state") != F.col("handed"))
+            if broken.isEmpty():
                 return
-            rows = load(stale).drop(*self.rule.outputs).join(stale, self.block_keys)
-            seeded = rows.withColumn("entry_state", F.when(F.col("exit_state").isNotNull(), F.col("handed")))
-            dealt = seeded.repartition(task_count(rows.sparkSession), *self.keys, "stretch")
-            redone = self._fold(dealt.drop("exit_state", "handed", "stretch"), chained=True)
-            seams = materialize(overlay(seams, self.seams(redone), self.block_keys))
-            yield redone
+            if not broken.where(F.col("blocks_ahead") >= HINTED_BLOCKS).isEmpty():
+                hints = self._hints(broken, hints)
+                starts = self._guess_again(seams, hints, load)
+            stale = lookup(materialize(self._stale_blocks(starts, min(stretch_bits, 62))))
+            repair = Repair(stale.select(*self.block_keys), self._redo(load(stale), stale))
+            seams = Repair(repair.blocks, self.seams(repair.rows)).applied_to(seams.drop(*links))
+            yield repair
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(task_count(rows.sparkSession), *self.block_keys)
+
+    def _runs_up(self) -> Column:
+        """Whether a row is part of the run-up to the next block."""
+        return counter_block(F.col(self.order[0]) + self.run_up, self.bits) > self.block()
+
+    def _hints(self, broken: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """Per series, the state handed to its first wrongly begun block, which is right, and the hint before it."""
+        hints = broken.groupBy(*self.keys).agg(
+            F.min("block").alias("hint_block"), F.min_by("handed", "block").alias("hint")
+        )
+        if earlier is None:
+            return materialize(hints.withColumn("old_hint", F.lit(_NO_STATE)).withColumn("old_hint_block", F.lit(0)))
+        old = earlier.select(*self.keys, *(F.col(name).alias(f"old_{name}") for name in ("hint", "hint_block")))
+        return materialize(hints.join(old, list(self.keys)))
+
+    def _guess_again(self, seams: DataFrame, hints: DataFrame, load: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The seams, with a new guess as `handed` for each block whose run-up leads elsewhere from the new hint."""
+        later = seams.join(hints, list(self.keys)).where(F.col("block") >= F.col("hint_block"))
+        tails = load(later).where(self._runs_up()).join(lookup(hints.select(*self.keys)), list(self.keys), "left_semi")
+        columns = dict.fromkeys([*self.keys, *self.order, *self.rule.inputs])
+        # Both sides descend from the same rows, and a cogroup needs them to have columns of their own.
+        run_ups = tails.select(*columns, F.col("block") + 1).toDF(*columns, "block")
+        hinted = later.where(F.col("block") > F.col("hint_block")).toDF(*later.columns)
+        hinted, run_ups = (self._dealt(side).groupBy(*self.block_keys) for side in (hinted, run_ups))
+        schema = seams.select(*self.block_keys, F.col("handed").alias("guess")).schema.toNullable()
+        guesses = hinted.cogroup(run_ups).applyInArrow(lambda seam, run_up: self._new_guess(seam, run_up), schema)
+        return seams.join(guesses, self.block_keys, "left").withColumn("handed", F.coalesce("guess", "handed"))
+
+    def _new_guess(self, seam: pa.Table, run_up: pa.Table) -> pa.Table:
+        """One block's `guess`, null if the new hint changes nothing or the block's state was handed to it."""
+        guesses = [None] * len(seam)
+        if len(seam) and len(run_up):
+            rule, (block,) = self.rule, seam.to_pylist()
+            run_up = run_up.sort_by([(name, "ascending") for name in self.order])
+            rows, start = rule.read(run_up), run_up[self.order[0]][0].as_py()
+
+            def replayed(hint: str) -> str:
+                state = rule.postpone(json.loads(block[hint]), start - (block[f"{hint}_block"] << self.bits))
+                return json.dumps(rule.forget(rule.advance(state, rows)[0], block["block"] << self.bits))
+
+            if (guess := replayed("hint")) != block["entry_state"] and replayed("old_hint") == block["entry_state"]:
+                guesses = [guess]
+        return seam.select(self.block_keys).append_column("guess", pa.array(guesses, pa.string()))
 
     def _stale_blocks(self, seams: DataFrame, stretch_bits: int) -> DataFrame:
-        """Each stretch from its first wrongly begun block on; that block comes with the state `handed` to it."""
-        series = Window.partitionBy(*self.keys).orderBy("block")
-        linked = seams.withColumns(
-            {
-                "handed": F.lag("exit_state", 1, json.dumps(None)).over(series),
-                "stretch": counter_block("block", stretch_bits),
-            }
-        )
+        """Each stretch from its first wrongly begun block on; only that block keeps the state `handed` to it."""
         wrong = F.when(F.col("entry_state") != F.col("handed"), F.col("block"))
-        marked = linked.withColumn("first_wrong", F.min(wrong).over(Window.partitionBy(*self.keys, "stretch")))
+        stretches = seams.withColumn("stretch", counter_block("block", stretch_bits))
+        marked = stretches.withColumn("first_wrong", F.min(wrong).over(Window.partitionBy(*self.keys, "stretch")))
         return marked.where(F.col("block") >= F.col("first_wrong")).select(
             *self.block_keys, "stretch", F.when(F.col("block") == F.col("first_wrong"), F.col("handed")).alias("handed")
         )
 
+    def _redo(self, folded: DataFrame, stale: DataFrame) -> DataFrame:
+        """The stale blocks folded anew, each stretch in one go from the state that was handed to it."""
+        rows = folded.drop(*self.rule.outputs).join(stale, self.block_keys)
+        seeded = rows.withColumn("entry_state", F.when(F.col("exit_state").isNotNull(), F.col("handed")))
+        dealt = seeded.repartition(task_count(rows.sparkSession), *self.keys, "stretch")
+        return self._fold(dealt.drop("exit_state", "handed", "stretch"), chained=True)
+
     def _fold(self, dealt: DataFrame, chained: bool) -> DataFrame:
         states = dict.fromkeys(SEAM_COLUMNS, pa.string())
         schema = _extended(dealt.drop("entry_state"), {**self.rule.outputs, **states})
@@ -215,12 +291,11 @@ def fold_series(
     """
     measures = measures or {}
     sizes = rows.groupBy(*keys).count()
-    long_keys = sizes.where(F.col("count") > 1 << SERIES_BLOCK_BITS).select(*keys)
+    long_keys = materialize(sizes.where(F.col("count") > 1 << SERIES_BLOCK_BITS).select(*keys))
     if long_keys.isEmpty():
         return _fold_short_series(rows, keys, order, rule, prefer, measures)
 
-    long_keys = materialize(long_keys)
-    short_rows, long_rows = (rows.join(long_keys, list(keys), how) for how in ("left_anti", "left_semi"))
+    short_rows, long_rows = rows.join(lookup(long_keys), list(keys), "left_anti"), join_groups(rows, long_keys, keys)
     unique = first_per(long_rows, [*keys, *order], prefer) if prefer else long_rows.dropDuplicates([*keys, *order])
     blocks = BlockFold(rule, keys, ["_position"], SERIES_BLOCK_BITS, SERIES_RUN_UP)
     folded = blocks.run(number_rows(unique, keys, order, "_position"))

@@ -11,6 +11,30 @@ AREA_NOISE = 0.05
 TRACE_SPACING = 500
 
 
+def area_of(box: Rectangle) -> int:
+    """The product of the sides."""
+    return box[2] * box[3]
+
+
+def centre_of(box: Rectangle) -> tuple[int, int]:
+    """The true centre, rounded down to a whole pixel."""
+    x, y, width, height = box
+    return x + width // 2, y + height // 2
+
+
+def squared_gap(a: Sequence[int], b: Sequence[int]) -> int:
+    """The squared distance between two points."""
+    return (a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2
+
+
+def hull_of(a: Rectangle, b: Rectangle) -> Rectangle:
+    """The smallest rectangle that holds both."""
+    ax, ay, aw, ah = a
+    bx, by, bw, bh = b
+    x, y = min(ax, bx), min(ay, by)
+    return x, y, max(ax + aw, bx + bw) - x, max(ay + ah, by + bh) - y
+
+
 def common_area(a: Rectangle, b: Rectangle) -> float:
     """The overlap of two rectangles as the tracker sees them, each centred on its (x_min, y_min)."""
     ax, ay, aw, ah = a
@@ -19,6 +43,8 @@ def common_area(a: Rectangle, b: Rectangle) -> float:
     if width <= 0:
         return 0.0
     height = (ah + bh) / 2 - abs(ay - by)
+    if height <= 0:
+        return 0.0
     return max(min(width, aw, bw), 0) * max(min(height, ah, bh), 0)
 
 

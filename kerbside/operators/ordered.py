@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kerbside.workspace import materialize, task_count
 
 FRAME = ["video_id", "frame"]
+BLOCK = ["video_id", "block"]
 
 COUNTER_BLOCK_BITS = 12
 SORTED_BLOCK_BITS = 16
@@ -123,13 +124,19 @@ def overlay(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     return kept.unionByName(new, allowMissingColumns=True)
 
 
+def frame_blocks(extents: DataFrame) -> DataFrame:
+    """The frames from 1 to each video's `last_frame`, as one row per `block` with its own first and last frame."""
+    last, block = F.col("last_frame").cast("bigint"), F.col("block")
+    blocks = extents.where(last >= 1).withColumn("block", F.explode(F.sequence(F.lit(0), counter_block(last))))
+    return blocks.select(
+        "video_id",
+        "block",
+        F.greatest(F.shiftleft(block, COUNTER_BLOCK_BITS), F.lit(1)).alias("first_frame"),
+        F.least(F.shiftleft(block + 1, COUNTER_BLOCK_BITS) - 1, last).alias("last_frame"),
+    )
+
+
 def every_frame(extents: DataFrame) -> DataFrame:
     """One row (`video_id`, `frame`) for each frame from 1 to the video's `last_frame`, made block by block."""
-    step = 1 << COUNTER_BLOCK_BITS
-    last = F.col("last_frame").cast("bigint")
-    blocks = extents.where(last >= 1).select(
-        "video_id", "last_frame", F.explode(F.sequence(F.lit(1), last, F.lit(step))).alias("first_frame")
-    )
-    frames = F.sequence("first_frame", F.least(F.col("first_frame") + (step - 1), last))
-    dealt = blocks.repartition(task_count(extents.sparkSession), "video_id", "first_frame")
-    return dealt.select("video_id", F.explode(frames).alias("frame"))
+    dealt = frame_blocks(extents).repartition(task_count(extents.sparkSession), *BLOCK)
+    return dealt.select("video_id", F.explode(F.sequence("first_frame", "last_frame")).alias("frame"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.boxes import CORNERS, Box, Edges, clamp, edges_iou, hull, intersection, squared_length, touches
 from kerbside.functions.vehicles import is_vehicle, repaired_class
 from kerbside.operators.cars import CAR, boxed_rows, pixel_centre, velocities
+from kerbside.operators.joins import lookup
 from kerbside.operators.ordered import FRAME
 from kerbside.operators.staged_tracking import FARTHEST, HALVES_SHARE, ISOLATED_IOU, MERGED_IOU
 from kerbside.workspace import materialize
@@ -98,6 +99,11 @@ def _vehicle_rows(track_log: DataFrame) -> DataFrame:
     return boxed_rows(track_log).where(is_vehicle(F.col("y_class")))
 
 
+def _in_frames_of(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows in those frames that a much smaller, materialized table has."""
+    return rows.join(lookup(stored.select(*FRAME)), FRAME, "left_semi")
+
+
 def _halves(track_log: DataFrame) -> DataFrame:
     """The pairs of vehicle boxes that overlap enough to be one car, with the corners of the box around both."""
     vehicles = _vehicle_rows(track_log).select(*FRAME, "obj_id", *CORNERS).distinct()
@@ -111,14 +117,15 @@ def split_boxes(track_log: DataFrame) -> DataFrame:
     """Overlapping vehicle boxes that may be halves of one car, and the isolated car that their union fits."""
     halves = materialize(_halves(track_log))
     # From here on a point stands in the frame that it predicts.
-    points = materialize(velocities(track_log, *CORNERS).withColumn("frame", F.col("frame") + 1).drop("run_no"))
+    predictions = velocities(track_log, *CORNERS).withColumn("frame", F.col("frame") + 1).drop("run_no")
+    points = materialize(_in_frames_of(predictions, halves))
     own = Box.tracked()
     predicted = own._replace(x=own.x + F.col("vx"), y=own.y + F.col("vy")).edges()
     fits = join_touching(halves, points, right_extent=predicted).where(_pair_iou() > MERGED_IOU)
     fitting = materialize(fits.select(*_PAIR, "car_id", *(f"b.{corner}" for corner in CORNERS)))
 
     in_company = (F.col("a.car_id") != F.col("b.car_id")) & (_pair_iou() >= ISOLATED_IOU)
-    crowded = join_touching(fitting, points).where(in_company).select(*FRAME, "a.car_id")
+    crowded = join_touching(fitting, _in_frames_of(points, fitting)).where(in_company).select(*FRAME, "a.car_id")
     isolated = fitting.join(crowded, [*CAR, "frame"], "left_anti")
     return halves.join(isolated.groupBy(*_PAIR).agg(F.min("car_id").alias("car_id")), _PAIR, "left")
 
@@ -133,7 +140,7 @@ def nearest_to_missing(track_log: DataFrame) -> DataFrame:
         )
     )
     vehicles = _vehicle_rows(track_log).select(*FRAME, "obj_id", *pixel_centre())
-    candidates = vehicles.join(missing, FRAME, "left_semi").distinct()
+    candidates = _in_frames_of(vehicles, missing).distinct()
 
     x, y, reach = F.col("x"), F.col("y"), FARTHEST**0.5
     near = join_touching(missing, candidates, Edges(x - reach, y - reach, x + reach, y + reach), Edges(x, y, x, y))

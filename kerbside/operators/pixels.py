@@ -91,6 +91,11 @@ def _colour_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("...c,...c->...", difference, difference)
 
 
+def is_foreground(picture: np.ndarray, road: np.ndarray) -> np.ndarray:
+    """For each pixel, whether its colour differs clearly from that of the empty road."""
+    return _colour_distance(picture, road) >= FOREGROUND_DISTANCE
+
+
 def _car_masks(still: dict) -> Iterator[tuple[int, tuple[slice, slice], np.ndarray, np.ndarray]]:
     """Per car: its window on the picture, the foreground in it, and the part of that in no other car's window."""
     picture, road = _plane(still, "pixels"), _plane(still, "background")
@@ -102,7 +107,7 @@ def _car_masks(still: dict) -> Iterator[tuple[int, tuple[slice, slice], np.ndarr
     for window in windows.values():
         cover[window] += 1
     for car_id, window in windows.items():
-        foreground = _colour_distance(picture[window], road[window]) >= FOREGROUND_DISTANCE
+        foreground = is_foreground(picture[window], road[window])
         yield car_id, window, foreground, foreground & (cover[window] == 1)
 
 

@@ -17,6 +17,7 @@ PADDING_GREY = 127
 # A detector maps pictures (n, 416, 416, 3) of unsigned bytes to cells (n, 845, 5 + classes): the values of
 # CELL_OUTPUTS and then the class probabilities.
 Detector = Callable[[np.ndarray], np.ndarray]
+DetectorLoader = Callable[[], Detector]
 
 
 def letterbox(picture: np.ndarray) -> np.ndarray:
@@ -31,7 +32,7 @@ def letterbox(picture: np.ndarray) -> np.ndarray:
 
 
 def score_stills(
-    stills: DataFrame, load_detector: Callable[[], Detector], min_objectness: float = 0.01, batch_size: int = 16
+    stills: DataFrame, load_detector: DetectorLoader, min_objectness: float = 0.01, batch_size: int = 16
 ) -> DataFrame:
     """The cells in which the detector sees something, for every still.
 

@@ -12,6 +12,7 @@ Cleaning, the division into blocks and the car numbers are those of `tracking`.
 import itertools
 import math
 from collections import namedtuple
+from collections.abc import Iterable
 from dataclasses import astuple, dataclass
 
 import pyarrow as pa
@@ -31,10 +32,14 @@ from kerbside.operators.folds import Rule
 from kerbside.operators.kinematics import (
     TRACE_SPACING,
     Rectangle,
+    area_of,
+    centre_of,
     common_area,
+    hull_of,
     next_velocity,
     overlap,
     shifted,
+    squared_gap,
     steadied_area,
 )
 from kerbside.operators.tracking import (
@@ -43,6 +48,8 @@ from kerbside.operators.tracking import (
     NO_TRACK,
     RUN_UP_FRAMES,
     UNCONFIRMED,
+    live_tracks,
+    postponed_tracks,
     video_fold,
     with_car_ids,
 )
@@ -66,11 +73,11 @@ _Limits = namedtuple("_Limits", "width height expiry confirm barely_side shrunk_
 
 @dataclass(slots=True, eq=False)
 class _Track:
+    live_until: int
     box: Rectangle
     expected: Rectangle
     area: int
     largest: int
-    live_until: int
     velocity: tuple[int, int] = (0, 0)
     evidence: float = 1.0
     car: tuple[int, int] | None = None
@@ -87,26 +94,18 @@ class _Sighting:
     track: _Track | None = None
 
 
-def _centre(box: Rectangle) -> tuple[int, int]:
-    return box[0] + box[2] // 2, box[1] + box[3] // 2
-
-
-def _apart(a: tuple[int, int], b: tuple[int, int]) -> int:
-    return (a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2
-
-
-def _hull(a: Rectangle, b: Rectangle) -> Rectangle:
-    x, y = min(a[0], b[0]), min(a[1], b[1])
-    return x, y, max(a[0] + a[2], b[0] + b[2]) - x, max(a[1] + a[3], b[1] + b[3]) - y
+def _crowding(box: Rectangle, others: Iterable[Rectangle]) -> float:
+    return max([overlap(box, other) for other in others], default=0.0)
 
 
-def _crowding(item: _Track | _Sighting, others: list) -> float:
-    return max([overlap(item.box, other.box) for other in others if other is not item], default=0.0)
+def _resembles(track: _Track, box: Rectangle) -> bool:
+    reach = int(NEAR_SHARE * math.sqrt(max(area_of(box) * area_of(track.box), 0)))
+    return squared_gap(centre_of(track.expected), centre_of(box)) < reach or overlap(track.expected, box) > FIRM_IOU
 
 
-def _resembles(track: _Track, box: Rectangle) -> bool:
-    reach = int(NEAR_SHARE * math.sqrt(max(box[2] * box[3] * track.box[2] * track.box[3], 0)))
-    return _apart(_centre(track.expected), _centre(box)) < reach or overlap(track.expected, box) > FIRM_IOU
+def _could_be_halves(a: Rectangle, b: Rectangle) -> bool:
+    common = common_area(a, b)
+    return common > 0 and common > HALVES_SHARE * min(area_of(a), area_of(b))
 
 
 class _Frame:
@@ -114,30 +113,36 @@ class _Frame:
 
     def __init__(self, number: int, limits: _Limits, tracks: list[_Track], vehicles: list[_Sighting]):
         self.number, self.limits, self.tracks, self.vehicles = number, limits, tracks, vehicles
-        self.crowding = {track: _crowding(track, tracks if track.car else self.cars()) for track in tracks}
+        self.boxes_before = {track: track.box for track in tracks}
+        self.cars_before = self.cars()
 
     def cars(self) -> list[_Track]:
         return [track for track in self.tracks if track.car]
 
     def cars_first(self) -> list[_Track]:
-        return sorted(self.tracks, key=lambda track: not track.car)
+        return self.cars() + [track for track in self.tracks if not track.car]
+
+    def crowding_before(self, track: _Track) -> float:
+        """A track's greatest IoU with another when the frame began, where at least one of the two was a car."""
+        rivals = self.boxes_before if track in self.cars_before else self.cars_before
+        return _crowding(self.boxes_before[track], (self.boxes_before[rival] for rival in rivals if rival is not track))
 
     def match_sure(self) -> None:
         for seen in self.vehicles:
-            for car in self.cars():
-                needed = SURE_UNCROWDED_IOU if self.crowding[car] < UNCROWDED_IOU else SURE_IOU
-                if overlap(car.expected, seen.box) >= needed and _resembles(car, seen.box):
+            for car in self.tracks:
+                if not car.car or (fit := overlap(car.expected, seen.box)) < SURE_UNCROWDED_IOU:
+                    continue
+                if (fit >= SURE_IOU or self.crowding_before(car) < UNCROWDED_IOU) and _resembles(car, seen.box):
                     self.assign(seen, car, firmly=True)
                     break
 
     def merge_halves(self) -> None:
         for seen, other in itertools.product([seen for seen in self.vehicles if seen.free], self.vehicles):
-            smaller = min(seen.box[2] * seen.box[3], other.box[2] * other.box[3])
-            if seen is other or not seen.free or common_area(seen.box, other.box) <= HALVES_SHARE * max(smaller, 0):
+            if seen is other or not seen.free or not _could_be_halves(seen.box, other.box):
                 continue
-            whole = _hull(seen.box, other.box)
-            isolated = (car for car in self.cars() if self.crowding[car] < ISOLATED_IOU)
-            car = next((car for car in isolated if overlap(car.expected, whole) > MERGED_IOU), None)
+            whole = hull_of(seen.box, other.box)
+            fitting = (car for car in self.cars() if overlap(car.expected, whole) > MERGED_IOU)
+            car = next((car for car in fitting if self.crowding_before(car) < ISOLATED_IOU), None)
             if car and other.track:
                 seen.box, seen.free = other.box, False
             elif car:
@@ -152,33 +157,34 @@ class _Frame:
             if track := next((track for track in similar if track.car or self.weigh(track, seen)), None):
                 self.assign(seen, track, firmly=True)
             else:
-                area = seen.box[2] * seen.box[3]
-                seen.track = _Track(seen.box, seen.box, area, area, self.number + self.limits.expiry + 1)
+                area = area_of(seen.box)
+                seen.track = _Track(self.number + self.limits.expiry + 1, seen.box, seen.box, area, area)
                 seen.free = False
                 self.tracks.append(seen.track)
 
     def match_rest(self) -> None:
         found = {seen.track for seen in self.vehicles}
         missing = [track for track in self.cars_first() if track not in found]
-        missing_cars = [track for track in missing if track.car]
-        self.crowding.update({car: _crowding(car, missing_cars) for car in missing_cars})
+        missing_cars = {track: track.box for track in missing if track.car}
         for track in missing:
             free = [seen for seen in self.vehicles if seen.free]
             if not free:
                 break
-            uncrowded, target = self.crowding[track] < UNCROWDED_IOU, _centre(track.expected)
+            rivals = (box for car, box in missing_cars.items() if car is not track)
+            crowding = _crowding(track.box, rivals) if track.car else self.crowding_before(track)
+            uncrowded, target = crowding < UNCROWDED_IOU, centre_of(track.expected)
             reach = int(int(NEAR_SHARE * track.box[2] * track.box[3]) * (UNCROWDED_STRETCH if uncrowded else 1))
             best = max(free, key=lambda seen: overlap(track.expected, seen.box))
-            nearest = min(free, key=lambda seen: _apart(target, _centre(seen.box)))
+            nearest = min(free, key=lambda seen: squared_gap(target, centre_of(seen.box)))
             if overlap(track.expected, best.box) > (MATCH_IOU if uncrowded else FIRM_IOU):
                 self.assign(best, track, firmly=False)
-            elif _apart(target, _centre(nearest.box)) < min(reach, FARTHEST):
+            elif squared_gap(target, centre_of(nearest.box)) < min(reach, FARTHEST):
                 self.assign(nearest, track, firmly=False)
 
     def widened(self, whole: Rectangle, car: _Track) -> Rectangle:
         """A merged box stretched from the car's expected near corner to its last far one, within the picture."""
         left, top = (max(min(whole[axis], car.expected[axis]), 0) for axis in (0, 1))
-        x, y, width, height = _hull(whole, car.box)
+        x, y, width, height = hull_of(whole, car.box)
         return left, top, min(x + width, self.limits.width - 1) - left, min(y + height, self.limits.height - 1) - top
 
     def is_leaving(self, track: _Track, shrinks: bool) -> bool:
@@ -191,18 +197,19 @@ class _Frame:
     def weigh(self, track: _Track, seen: _Sighting) -> bool:
         """Count a sighting toward confirmation. False if the track ends instead, being on its way out."""
         if overlap(track.expected, seen.box) > FIRM_IOU:
-            track.evidence += max(1 - CROWDING_PENALTY * _crowding(seen, self.vehicles), 0)
+            neighbours = (other.box for other in self.vehicles if other is not seen)
+            track.evidence += max(1 - CROWDING_PENALTY * _crowding(seen.box, neighbours), 0)
             if track.evidence > self.limits.confirm:
-                if self.is_leaving(track, shrinks=track.box[2] * track.box[3] < track.area):
+                if self.is_leaving(track, shrinks=area_of(track.box) < track.area):
                     self.tracks.remove(track)
                     return False
-                track.car, track.trace_end = (self.number, seen.obj_id), _centre(seen.box)
+                track.car, track.trace_end = (self.number, seen.obj_id), centre_of(seen.box)
         return True
 
     def assign(self, seen: _Sighting, track: _Track, firmly: bool) -> None:
         """Move a track to a box. A firm match forgives its earlier misses; any other only adds none."""
         seen.track, seen.free = track, False
-        box, area, side, before = seen.box, seen.box[2] * seen.box[3], min(seen.box[2:]), track.area
+        box, area, side, before = seen.box, area_of(seen.box), min(seen.box[2:]), track.area
         track.live_until = self.number + self.limits.expiry + 1 if firmly else track.live_until + 1
         track.velocity = next_velocity(track.velocity, track.box, box)
         track.box, track.expected, track.area = box, shifted(box, track.velocity), steadied_area(before, area)
@@ -211,7 +218,7 @@ class _Frame:
         shrunk = area * SHRUNK_AREA_FACTOR < track.largest or side < self.limits.shrunk_side
         if area <= track.largest and (shrunk or self.is_leaving(track, shrinks=track.area < before)):
             self.tracks.remove(track)
-        elif track.car and _apart(centre := _centre(box), track.trace_end) > TRACE_SPACING:
+        elif track.car and squared_gap(centre := centre_of(box), track.trace_end) > TRACE_SPACING:
             track.step, track.trace_end = (centre[0] - track.trace_end[0], centre[1] - track.trace_end[1]), centre
         track.largest = max(track.largest, area)
 
@@ -240,10 +247,6 @@ def _link_in_stages(state: list | None, rows: list[tuple]) -> tuple[list, list[t
     return [astuple(track) for track in tracks], outputs
 
 
-def _live_tracks(state: list | None, frame: int) -> list | None:
-    return [values for values in state or () if _Track(*values).live_until >= frame] or None
-
-
 STAGED_LINKING = Rule(
     inputs=("frame", *_Limits._fields, "obj_id", *CORNERS, "opens_track", "is_vehicle"),
     outputs={
@@ -252,7 +255,8 @@ STAGED_LINKING = Rule(
         **dict.fromkeys(["car_obj", "dx", "dy", *(f"logged_{corner}" for corner in CORNERS)], pa.int32()),
     },
     advance=_link_in_stages,
-    forget=_live_tracks,
+    forget=live_tracks,
+    postpone=postponed_tracks,
 )
 
 

@@ -16,6 +16,10 @@ from kerbside.functions.boxes import CORNERS, Box, Edges, intersection
 from kerbside.operators.decoding import class_scores, grid_box
 from kerbside.sources.lists import Anchors
 
+# For each kind of suppression: the score that a class must exceed, and the IoU that two survivors may have.
+PER_CLASS_MIN_SCORE, PER_CLASS_MAX_IOU = 0.005, 0.45
+PAIRWISE_MIN_SCORE, PAIRWISE_MAX_IOU = 0.001, 0.4
+
 
 def candidate(*payload: str) -> Column:
     """The row's `cell`, `score` and box in the form that `greedy_survivors` takes; it sorts best first."""
@@ -37,9 +41,11 @@ def greedy_survivors(candidates: Column, max_iou: float) -> Column:
     return F.aggregate(F.sort_array(candidates), F.slice(candidates, 1, 0), visit)
 
 
-def suppress_per_class(cells: DataFrame, anchors: Anchors, above: float = 0.005, max_iou: float = 0.45) -> DataFrame:
-    """The cells that survive greedy suppression in each image and class, with their boxes in grid cells."""
-    scored = class_scores(cells.select("*", *grid_box(anchors).columns()), above)
+def suppress_per_class(
+    cells: DataFrame, box: Box, above: float = PER_CLASS_MIN_SCORE, max_iou: float = PER_CLASS_MAX_IOU
+) -> DataFrame:
+    """The cells that survive greedy suppression in each image and class, each with its decoded `box`."""
+    scored = class_scores(cells.select("*", *box.columns()), above)
     groups = scored.groupBy("image_id", "y_class").agg(F.collect_set(candidate(*Box._fields)).alias("candidates"))
     kept = groups.select("image_id", "y_class", F.inline(greedy_survivors(F.col("candidates"), max_iou)))
     return kept.select("image_id", "y_class", "cell", "score", *Box._fields)
@@ -59,7 +65,9 @@ def _settle_pairs(corners: np.ndarray, areas: np.ndarray, scores: np.ndarray, ma
                 scores[cell] *= ~weaker
 
 
-def suppress_pairwise(cells: DataFrame, anchors: Anchors, above: float = 0.001, max_iou: float = 0.4) -> DataFrame:
+def suppress_pairwise(
+    cells: DataFrame, anchors: Anchors, above: float = PAIRWISE_MIN_SCORE, max_iou: float = PAIRWISE_MAX_IOU
+) -> DataFrame:
     """The class scores that survive suppression without sorting, with the cells' boxes in grid cells.
 
     Cells take turns by ascending number, and a cell that has lost all its scores misses its turn. As that

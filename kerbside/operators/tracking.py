@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from kerbside.functions.boxes import CORNERS
 from kerbside.functions.vehicles import confirm_frames, expiry_frames
 from kerbside.operators.folds import BlockFold, Rule
+from kerbside.operators.joins import lookup
 from kerbside.operators.kinematics import Rectangle, next_velocity, overlap, shifted
 from kerbside.operators.ordered import counter_block, number_rows
+from kerbside.workspace import materialize
 
 MATCH_IOU = 0.4125
 
@@ -31,9 +33,9 @@ CAR_KEY = ("video_id", "car_frame", "car_obj")
 
 @dataclass(slots=True, eq=False)
 class _Track:
+    live_until: int
     box: Rectangle
     expected: Rectangle
-    live_until: int
     velocity: tuple[int, int] = (0, 0)
     sightings: int = 1
     car: tuple[int, int] | None = None
@@ -60,15 +62,21 @@ def _link(state: list | None, rows: list[tuple]) -> tuple[list, list[tuple]]:
                 match.car = (frame, obj_id) if match.sightings > confirm else None
             cars.append(tuple(match.car or (frame, UNCONFIRMED)))
         elif opens_track:
-            tracks.append(_Track(box, box, frame + expiry + 1))
+            tracks.append(_Track(frame + expiry + 1, box, box))
             cars.append((frame, UNCONFIRMED))
         else:
             cars.append((frame, NO_TRACK))
     return [astuple(track) for track in tracks], cars
 
 
-def _live_tracks(state: list | None, frame: int) -> list | None:
-    return [values for values in state or () if _Track(*values).live_until >= frame] or None
+def live_tracks(state: list | None, frame: int) -> list | None:
+    """The tracks that are still live in a frame. A track is stored as its values, the first being `live_until`."""
+    return [track for track in state or () if track[0] >= frame] or None
+
+
+def postponed_tracks(state: list | None, frames: int) -> list:
+    """The tracks as they would stand that many frames later, had nothing moved."""
+    return [(live_until + frames, *values) for live_until, *values in state or ()]
 
 
 # `car_frame` and `car_obj` name the confirming detection. Without one, `car_obj` is the mark and `car_frame`
@@ -77,7 +85,8 @@ LINKING = Rule(
     inputs=("frame", "obj_id", *CORNERS, "opens_track", "expiry", "confirm"),
     outputs={"car_frame": pa.int64(), "car_obj": pa.int32()},
     advance=_link,
-    forget=_live_tracks,
+    forget=live_tracks,
+    postpone=postponed_tracks,
 )
 
 
@@ -94,7 +103,8 @@ def linking_input(cleaned: DataFrame) -> DataFrame:
 
 def number_cars(confirmations: DataFrame) -> DataFrame:
     """A `car_id` for each confirmation, from 1 per video in the order in which they happened."""
-    return number_rows(confirmations, ["video_id"], CAR_KEY[1:], "car_id", block=counter_block("car_frame"))
+    stored = materialize(confirmations)
+    return materialize(number_rows(stored, ["video_id"], CAR_KEY[1:], "car_id", block=counter_block("car_frame")))
 
 
 def with_car_ids(linked: DataFrame, numbers: DataFrame | None = None) -> DataFrame:
@@ -102,7 +112,7 @@ def with_car_ids(linked: DataFrame, numbers: DataFrame | None = None) -> DataFra
     if numbers is None:
         confirms = (F.col("car_frame") == F.col("frame")) & (F.col("car_obj") == F.col("obj_id"))
         numbers = number_cars(linked.where(confirms).select(*CAR_KEY))
-    return linked.join(numbers, list(CAR_KEY), "left").withColumn("car_id", F.coalesce("car_id", "car_obj"))
+    return linked.join(lookup(numbers), list(CAR_KEY), "left").withColumn("car_id", F.coalesce("car_id", "car_obj"))
 
 
 def track_cars(cleaned: DataFrame, bits: int = BLOCK_BITS, run_up: int = RUN_UP_FRAMES) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.vehicles import box_area, camera_name, period_start
 from kerbside.operators.cars import CAR, car_rows, passages
+from kerbside.operators.joins import with_video
 from kerbside.sources.logs import TRACK_LOG_FIELDS
 
 QUARTER_HOUR = 900
@@ -33,8 +34,8 @@ def turning_movements(track_log: DataFrame, videos: DataFrame, period_seconds: i
 
 def approximate_profile(track_log: DataFrame, videos: DataFrame) -> DataFrame:
     """Per camera, estimates of its cars and of the spread of box areas, from mergeable sketches."""
-    boxes = car_rows(track_log).join(videos.select("video_id", camera_name().alias("camera")), "video_id")
-    profile = boxes.groupBy("camera").agg(
+    boxes = with_video(car_rows(track_log), videos, "camera")
+    profile = boxes.groupBy(camera_name().alias("camera")).agg(
         F.count("*").alias("boxes"),
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*CAR), SKETCH_BITS)).alias("cars"),
         F.percentile_approx(box_area(), [0.5, 0.95], QUANTILE_ACCURACY).alias("areas"),

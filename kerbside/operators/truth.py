@@ -20,6 +20,9 @@ MIN_LIST_SIDE, MIN_GRID_SIDE = 0.001, 0.005
 MAX_LABELS = 30
 NO_PLACE = 999999.0
 
+# The most that a random crop moves each edge, as a share of the picture's side.
+CROP_JITTER = 0.2
+
 
 def _has_no_place() -> Column:
     return (F.col("x") == 0) & (F.col("y") == 0)
@@ -67,7 +70,7 @@ def relabel_by_first_name(images: DataFrame, raw_files: DataFrame, folder: str =
     return annotated.select("image_path", name.alias("label_text")).withColumn("new_path", new_path)
 
 
-def augment(labels: DataFrame, jitter: float = 0.2, seed: int = draws.DEFAULT_SEED) -> DataFrame:
+def augment(labels: DataFrame, jitter: float = CROP_JITTER, seed: int = draws.DEFAULT_SEED) -> DataFrame:
     """Draw a crop and a mirroring per image and move its labels to match. `kept` is false for slivers."""
     sides = {"crop_left": "width", "crop_right": "width", "crop_top": "height", "crop_bottom": "height"}
 

@@ -43,3 +43,15 @@ def distances_to_mean(embeddings: DataFrame, length: int = 64, stride: int = 10)
         arrays.distance(vector, mean).alias("distance"),
         arrays.distance(vector, mean, stride).alias("stride_distance"),
     )
+
+
+def stretch_contrast(records: DataFrame, channels: int = 3) -> DataFrame:
+    """Pictures with their `pixels`, given plane after plane, stretched from 0 to 1: as a whole and per channel."""
+    shades = F.col("shades")
+    stretched = {
+        "stretched": arrays.unit_range(shades),
+        "stretched_per_channel": arrays.unit_range_per_channel(shades, channels),
+    }
+    widened = records.withColumn("shades", arrays.doubles("pixels"))
+    narrowed = {name: values.cast("array<float>") for name, values in stretched.items()}
+    return widened.withColumns(narrowed).drop("pixels", "shades")

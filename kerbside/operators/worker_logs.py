@@ -1,7 +1,9 @@
 """Merging and checking the labelling workers' logs.
 
 A log is a series of records: a header `frame count`, then `count` lines `class x_min y_min x_max y_max
-confidence`. Lines find their header through a blockwise running maximum, so one long log needs no single task.
+confidence`. Each block of a log's lines is cut at its headers into pieces. Nearly every piece is a whole record;
+only those at the borders of blocks have to learn about one another, and they exchange nothing but counts. So the
+lines are shuffled once to find their records, and neither a long log nor a long record needs a single task.
 """
 
 from typing import NamedTuple
@@ -9,9 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.arrays import cut_before
 from kerbside.functions.boxes import CORNERS
 from kerbside.functions.text import INTEGER, is_blank, matches, spaced, tokens
-from kerbside.operators.ordered import counter_block, running, with_previous
+from kerbside.operators.ordered import FRAME, counter_block, with_previous
 from kerbside.sources.logs import BOX_LINE_FIELDS
 from kerbside.workspace import materialize
 
@@ -20,69 +23,79 @@ _RECORD = [*_LOG, "header_line"]
 FAULT_KINDS = ("bad_line", "stray_box", "wrong_count", "repeated_frame", "missing_frames")
 
 
-def _is_header() -> Column:
-    return F.col("frame").isNotNull()
+def _holds_integers(count: int) -> Column:
+    return matches(F.col("line_text"), spaced(*[INTEGER] * count)).eqNullSafe(True)
 
 
-def place_lines(worker_logs: DataFrame) -> DataFrame:
-    """The distinct non-blank lines, each with the `header_line` of its record, null before the first header.
+def _opens_record() -> Column:
+    return F.col("first_line") == F.col("header_line")
 
-    Headers carry their `frame` and `box_count`; `is_box` marks well-formed box lines.
-    """
+
+def _block_pieces(worker_logs: DataFrame) -> DataFrame:
+    """The pieces as their own block sees them. Header columns are null in one that does not start with a header."""
     text = F.col("line_text")
-    header = F.when(matches(text, spaced(INTEGER, INTEGER)), tokens(text))
-    lines = worker_logs.where(text.isNull() | ~is_blank(text)).select(*_LOG, "line_no", "line_text").distinct()
-    parsed = lines.withColumn("header", header).select(
-        *lines.columns,
-        F.col("header")[0].cast("bigint").alias("frame"),
-        F.col("header")[1].cast("int").alias("box_count"),
-        matches(text, spaced(*[INTEGER] * len(BOX_LINE_FIELDS))).eqNullSafe(True).alias("is_box"),
+    kinds = _holds_integers(2).alias("is_header"), _holds_integers(len(BOX_LINE_FIELDS)).alias("is_box")
+    blocks = (
+        worker_logs.where(text.isNull() | ~is_blank(text))
+        .groupBy(*_LOG, counter_block("line_no"))
+        .agg(F.sort_array(F.collect_set(F.struct("line_no", "line_text", *kinds))).alias("lines"))
+        .select(*_LOG, cut_before(F.col("lines"), lambda line: line["is_header"]).alias("pieces"))
     )
-    latest_header = {"header_line": ("max", F.when(_is_header(), F.col("line_no")))}
-    return running(parsed, _LOG, ["line_no"], latest_header, counter_block("line_no"))
-
-
-def log_records(lines: DataFrame) -> DataFrame:
-    """One row per record of the placed lines. `fault` says why it is unsound, and is null if it is sound."""
-    headed = lines.where(F.col("header_line").isNotNull())
-    records = headed.groupBy(*_RECORD).agg(
-        F.max("frame").alias("frame"),
-        F.max("box_count").alias("box_count"),
-        F.count_if(~_is_header()).alias("line_count"),
-        F.count_if("is_box").alias("good_lines"),
+    pieces = blocks.select(*_LOG, F.size("pieces").alias("piece_count"), "pieces").select(
+        *_LOG, "piece_count", F.posexplode("pieces").alias("piece_no", "lines")
     )
-    fault = (
-        F.when(F.col("line_count") != F.col("box_count"), "wrong_count")
-        .when(F.col("good_lines") < F.col("line_count"), "bad_line")
-        .when(F.col("frame") < 1, "bad_frame")
+    first = F.col("lines")[0]
+    return pieces.withColumn("header", F.when(first["is_header"], tokens(first["line_text"]))).select(
+        *_LOG,
+        "lines",
+        first["line_no"].alias("first_line"),
+        F.when(first["is_header"], first["line_no"]).alias("header_line"),
+        F.col("header")[0].cast("bigint").alias("frame"),
+        F.col("header")[1].cast("int").alias("box_count"),
+        (F.size("lines") - first["is_header"].cast("int")).alias("line_count"),
+        F.size(F.array_remove("lines.is_box", False)).alias("good_lines"),
+        (~first["is_header"] | (F.col("piece_no") == F.col("piece_count") - 1)).alias("at_border"),
     )
-    return records.select(*_RECORD, "frame", "box_count", fault.alias("fault"))
 
 
-def _first_per_frame(records: DataFrame) -> DataFrame:
-    first = F.min(F.struct("worker", "header_line", "box_count")).alias("first")
-    return records.groupBy("video_id", "frame").agg(first).select("video_id", "frame", "first.*")
+def _linked_across_blocks(pieces: DataFrame) -> DataFrame:
+    """Pieces at the borders of blocks, with the header and the counts of their whole record."""
+    along = Window.partitionBy(*_LOG).orderBy("first_line")
+    header = {name: F.last(name, ignorenulls=True).over(along) for name in ("header_line", "frame", "box_count")}
+    record = Window.partitionBy(*_RECORD)
+    counts = {name: F.sum(name).over(record) for name in ("line_count", "good_lines")}
+    earlier = F.sum("line_count").over(record.orderBy("first_line")) - F.col("line_count")
+    links = pieces.drop("lines").withColumns(header).withColumns({**counts, "earlier_lines": earlier})
+    return links.join(pieces.select(*_LOG, "first_line", "lines"), [*_LOG, "first_line"])
+
 
+def record_pieces(worker_logs: DataFrame) -> DataFrame:
+    """The distinct non-blank `lines` of the logs in pieces, each of which belongs to one record.
 
-def chosen_records(records: DataFrame) -> DataFrame:
-    """For each frame the sound record of the lowest worker, then the lowest line, even if it is empty."""
-    return _first_per_frame(records.where(F.col("fault").isNull()))
+    A piece carries its record's `header_line`, `frame` and `box_count`, which are null before a log's first header,
+    and the number of `earlier_lines` between that header and itself. `fault` is null if the record is sound.
+    """
+    pieces = materialize(_block_pieces(worker_logs))
+    whole = pieces.where(~F.col("at_border")).withColumn("earlier_lines", F.lit(0))
+    placed = whole.unionByName(materialize(_linked_across_blocks(pieces.where("at_border"))))
+    fault = (
+        F.when(F.col("header_line").isNull(), "stray_line")
+        .when(F.col("line_count") != F.col("box_count"), "wrong_count")
+        .when(F.col("good_lines") < F.col("line_count"), "bad_line")
+        .when(F.col("frame") < 1, "bad_frame")
+    )
+    return placed.select(*_RECORD, "frame", "box_count", fault.alias("fault"), "first_line", "earlier_lines", "lines")
 
 
-def merged_boxes(lines: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The boxes of the chosen records; `obj_id` is a box's position in its record."""
-    boxes = lines.where("is_box").select(*_RECORD, "line_no", "line_text").join(chosen, _RECORD)
-    numbered = boxes.withColumn("obj_id", F.row_number().over(Window.partitionBy(*_RECORD).orderBy("line_no")))
-    fields = numbered.withColumn("fields", tokens(F.col("line_text")).cast("array<int>"))
-    values = fields.withColumns({name: F.col("fields")[at] for at, name in enumerate(BOX_LINE_FIELDS)})
-    return values.select("video_id", "frame", "obj_id", "worker", "y_class", "confidence", *CORNERS)
+def _first_per_frame(pieces: DataFrame) -> DataFrame:
+    """The pieces of each frame's first record: lowest worker, then lowest line. Spark ranks before the shuffle too."""
+    rank = F.rank().over(Window.partitionBy(*FRAME).orderBy("worker", "header_line"))
+    return pieces.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
 
 
-def quarantined_lines(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """The lines of unsound records and those before a log's first header, with the `reason`."""
-    unsound = records.where(F.col("fault").isNotNull()).select(*_RECORD, F.col("fault").alias("reason"))
-    stray = lines.where(F.col("header_line").isNull()).withColumn("reason", F.lit("stray_line"))
-    return lines.join(unsound, _RECORD).unionByName(stray).select(*_RECORD, "line_no", "line_text", "reason")
+def _faulty_lines(pieces: DataFrame) -> DataFrame:
+    """The lines of unsound records, and those before a log's first header."""
+    return pieces.where(F.col("fault").isNotNull()).select(*_RECORD, "fault", F.inline("lines"))
 
 
 class MergedLogs(NamedTuple):
@@ -94,11 +107,20 @@ class MergedLogs(NamedTuple):
 
 
 def merge_logs(worker_logs: DataFrame) -> MergedLogs:
-    """Keep one sound record per video and frame."""
-    lines = materialize(place_lines(worker_logs))
-    records = materialize(log_records(lines))
-    frames = chosen_records(records)
-    return MergedLogs(frames, materialize(merged_boxes(lines, frames)), quarantined_lines(lines, records))
+    """Keep the first sound record of each frame, even if it is empty. `obj_id` is a box's position in its record."""
+    pieces = record_pieces(worker_logs)
+    box_lines = F.filter("lines", lambda line: line["is_box"])["line_text"]
+    parsed = pieces.withColumn("boxes", F.transform(box_lines, tokens).cast("array<array<int>>"))
+    chosen = materialize(_first_per_frame(parsed.where(F.col("fault").isNull()).drop("lines", "fault")))
+
+    values = {name: F.col("box")[at] for at, name in enumerate(BOX_LINE_FIELDS)}
+    obj_id = (F.col("earlier_lines") + F.col("at") + 1).cast("int").alias("obj_id")
+    boxes = chosen.select("*", F.posexplode("boxes").alias("at", "box")).withColumns(values)
+    return MergedLogs(
+        frames=chosen.where(_opens_record()).select(*FRAME, "box_count"),
+        boxes=boxes.select(*FRAME, obj_id, "worker", "y_class", "confidence", *CORNERS),
+        quarantine=_faulty_lines(pieces).select(*_RECORD, "line_no", "line_text", F.col("fault").alias("reason")),
+    )
 
 
 def _missing_runs(records: DataFrame, logged_videos: DataFrame, videos: DataFrame) -> DataFrame:
@@ -115,8 +137,10 @@ def _missing_runs(records: DataFrame, logged_videos: DataFrame, videos: DataFram
     return linked.where(first <= last).select("video_id", first.alias("first_frame"), last.alias("last_frame"))
 
 
-def log_faults(lines: DataFrame, records: DataFrame, logged_videos: DataFrame, videos: DataFrame) -> DataFrame:
+def log_faults(worker_logs: DataFrame, logged_videos: DataFrame, videos: DataFrame) -> DataFrame:
     """One row for every fault that would stop merging or tracking; `kind` is one of `FAULT_KINDS`."""
+    pieces = record_pieces(worker_logs)
+    records = materialize(pieces.where(_opens_record()).select(*_RECORD, "frame", "fault"))
 
     def at_header(faulty: DataFrame, kind: str) -> DataFrame:
         return faulty.select(
@@ -128,7 +152,8 @@ def log_faults(lines: DataFrame, records: DataFrame, logged_videos: DataFrame, v
         )
 
     line_fault = F.when(~F.col("is_box"), "bad_line").when(F.col("header_line").isNull(), "stray_box")
-    faults = lines.where(~_is_header() & line_fault.isNotNull()).select(*_LOG, "line_no", line_fault.alias("kind"))
+    lines = _faulty_lines(pieces).where(~F.col("is_header") & line_fault.isNotNull())
+    faults = lines.select(*_LOG, "line_no", line_fault.alias("kind"))
     for more in (
         at_header(records.where(F.col("fault") == "wrong_count"), "wrong_count"),
         at_header(records.join(_first_per_frame(records), _RECORD, "left_anti"), "repeated_frame"),

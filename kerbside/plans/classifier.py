@@ -33,10 +33,10 @@ def path_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.labels_from_paths(read_images(spark, data_dir, "kinds"), read_list(spark, data_dir, "kinds"))
 
 
-def top_labels(spark: SparkSession, data_dir: str, model: str = MAIN_MODEL) -> DataFrame:
+def top_labels(spark: SparkSession, data_dir: str, model: str = MAIN_MODEL, top: int = classification.TOP) -> DataFrame:
     """List each image's five likeliest classes with their names, values and scores."""
     named_values = parse_named_values(read_list(spark, data_dir, "weights"))
-    return classification.ranked_labels(_scores(spark, data_dir, model), named_values)
+    return classification.ranked_labels(_scores(spark, data_dir, model), named_values, top)
 
 
 def classifier_accuracy(spark: SparkSession, data_dir: str, model: str = MAIN_MODEL) -> DataFrame:

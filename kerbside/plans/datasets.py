@@ -7,7 +7,7 @@ from kerbside.functions.draws import DEFAULT_SEED
 from kerbside.operators import language, splits, vectors
 from kerbside.sources import matrices
 from kerbside.sources.lists import read_list
-from kerbside.sources.sinks import write_lines, write_sorted_lines, write_table
+from kerbside.sources.sinks import add_empty_lists, write_lines, write_sorted_lines, write_table
 from kerbside.sources.tables import read_images, read_table
 from kerbside.workspace import materialize, output_folder, spread
 
@@ -32,7 +32,9 @@ def holdout_split(
 ) -> DataFrame:
     """Set aside an exact number of random pictures for validation, and write both lists."""
     sides = materialize(splits.hold_out(read_table(spark, data_dir, "images"), size, seed))
-    write_lines(sides, F.col("image_path"), f"{output_folder(spark, output_dir)}/holdout", per=["side"])
+    folder = f"{output_folder(spark, output_dir)}/holdout"
+    write_lines(sides, F.col("image_path"), folder, per=["side"])
+    add_empty_lists(spark, folder, "side", ("train", "val"))
     return sides
 
 
@@ -64,6 +66,13 @@ def binary_batch_load(spark: SparkSession, data_dir: str, output_dir: str | None
     return matrices.batch_records(raw_files, sizes)
 
 
+def batch_contrast_stretch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretch each batch picture to full contrast, as a whole and for each colour by itself."""
+    raw_files = read_table(spark, data_dir, "raw_files")
+    records = matrices.batch_records(raw_files, matrices.batch_sizes(raw_files))
+    return vectors.stretch_contrast(records.drop("smooth_label"))
+
+
 def next_token_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn token files into pairs of current and next token, wrapping around at the end."""
     streams = matrices.token_streams(read_table(spark, data_dir, "raw_files"))

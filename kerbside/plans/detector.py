@@ -7,10 +7,10 @@ from kerbside.functions.arrays import constant
 from kerbside.functions.boxes import CORNERS, Edges
 from kerbside.functions.paths import LABEL_PATH, file_stem, image_number
 from kerbside.operators import detector_quality, suppression
-from kerbside.operators.decoding import decode_direct_cells
+from kerbside.operators.decoding import decode_direct_cells, grid_box
 from kerbside.operators.ordered import number_rows
 from kerbside.sources.annotations import label_boxes, without_file
-from kerbside.sources.lists import parse_anchors, parse_numbers, read_anchors, read_lists
+from kerbside.sources.lists import parse_anchors, parse_numbers, read_anchors, read_list, read_lists
 from kerbside.sources.sinks import write_sorted_lines, write_table
 from kerbside.sources.tables import read_images, read_table
 from kerbside.workspace import materialize, output_folder
@@ -20,15 +20,26 @@ def _cells(spark: SparkSession, data_dir: str, model: str = "anchor") -> DataFra
     return read_table(spark, data_dir, "image_cells").where(F.col("model_name") == model)
 
 
-def nms_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def nms_per_class(
+    spark: SparkSession,
+    data_dir: str,
+    min_score: float = suppression.PER_CLASS_MIN_SCORE,
+    max_iou: float = suppression.PER_CLASS_MAX_IOU,
+) -> DataFrame:
     """Remove duplicate detections per image and class, keeping the best box of each object."""
-    kept = suppression.suppress_per_class(_cells(spark, data_dir), read_anchors(spark, data_dir))
+    box = grid_box(read_anchors(spark, data_dir))
+    kept = suppression.suppress_per_class(_cells(spark, data_dir), box, min_score, max_iou)
     return kept.select("image_id", "y_class", "cell", "score")
 
 
-def nms_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
+def nms_pairwise(
+    spark: SparkSession,
+    data_dir: str,
+    min_score: float = suppression.PAIRWISE_MIN_SCORE,
+    max_iou: float = suppression.PAIRWISE_MAX_IOU,
+) -> DataFrame:
     """Remove duplicates without sorting: in each overlapping pair, the weaker box loses the class."""
-    kept = suppression.suppress_pairwise(_cells(spark, data_dir), read_anchors(spark, data_dir))
+    kept = suppression.suppress_pairwise(_cells(spark, data_dir), read_anchors(spark, data_dir), min_score, max_iou)
     return kept.select("image_id", "y_class", "cell", "score")
 
 
@@ -58,25 +69,29 @@ def detector_results_json(spark: SparkSession, data_dir: str, output_dir: str |
     return results
 
 
+def _write_by_class(boxes: DataFrame, class_names: list[str], folder: str) -> DataFrame:
+    """Write lines `stem score x_min y_min x_max y_max` per class, and return their rows."""
+    class_name = F.get(constant(class_names, "array<string>"), "y_class").alias("class_name")
+    stem = file_stem(F.col("image_path")).alias("stem")
+    results = materialize(boxes.select("image_id", "y_class", "cell", class_name, stem, "score", *CORNERS))
+    line = F.format_string("%s %f %f %f %f %f", "stem", "score", *CORNERS)
+    write_sorted_lines(results, line, folder, order=["image_id", "cell"], per=["class_name"])
+    return results
+
+
 def detector_results_by_class(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each class's detections to a result file of its own, in pixels that count from 1."""
     anchors, names = read_lists(spark, data_dir, "anchors", "objects")
     images = read_table(spark, data_dir, "images")
-    results = materialize(
-        detector_quality.result_boxes(_cells(spark, data_dir), images, parse_anchors(anchors), origin=1).select(
-            "image_id",
-            "y_class",
-            "cell",
-            F.get(constant(names, "array<string>"), "y_class").alias("class_name"),
-            file_stem(F.col("image_path")).alias("stem"),
-            "score",
-            *CORNERS,
-        )
-    )
-    line = F.format_string("%s %f %f %f %f %f", "stem", "score", *CORNERS)
-    folder = f"{output_folder(spark, output_dir)}/results_by_class"
-    write_sorted_lines(results, line, folder, order=["image_id", "cell"], per=["class_name"])
-    return results
+    boxes = detector_quality.result_boxes(_cells(spark, data_dir), images, parse_anchors(anchors), origin=1)
+    return _write_by_class(boxes, names, f"{output_folder(spark, output_dir)}/results_by_class")
+
+
+def direct_results_by_class(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the anchor-free detector's de-duplicated detections to a file per class, in pixels that count from 0."""
+    images, names = read_table(spark, data_dir, "images"), read_list(spark, data_dir, "objects")
+    boxes = detector_quality.direct_result_boxes(_cells(spark, data_dir, "direct"), images)
+    return _write_by_class(boxes, names, f"{output_folder(spark, output_dir)}/direct_results_by_class")
 
 
 def detector_results_numbered(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,13 +106,23 @@ def detector_results_numbered(spark: SparkSession, data_dir: str, output_dir: st
     return results
 
 
+def _recall(proposed: DataFrame, images: DataFrame, raw_files: DataFrame, folder: str) -> DataFrame:
+    write_table(without_file(images, raw_files, LABEL_PATH), f"{folder}/images_without_labels")
+    return detector_quality.running_recall(proposed, images, label_boxes(images, raw_files))
+
+
 def detector_recall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow recall, mean best overlap and proposals per image down the list; report images without labels."""
     images, raw_files = read_images(spark, data_dir, "boxes"), read_table(spark, data_dir, "raw_files")
-    unlabelled = without_file(images, raw_files, LABEL_PATH)
-    write_table(unlabelled, f"{output_folder(spark, output_dir)}/images_without_labels")
-    labels = label_boxes(images, raw_files)
-    return detector_quality.running_recall(_cells(spark, data_dir), images, labels, read_anchors(spark, data_dir))
+    proposed = detector_quality.proposals(_cells(spark, data_dir), images, read_anchors(spark, data_dir))
+    return _recall(proposed, images, raw_files, output_folder(spark, output_dir))
+
+
+def direct_detector_recall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Follow the anchor-free detector's recall, mean best overlap and proposals per image down the list."""
+    images, raw_files = read_images(spark, data_dir, "boxes"), read_table(spark, data_dir, "raw_files")
+    proposed = detector_quality.direct_proposals(_cells(spark, data_dir, "direct"), images)
+    return _recall(proposed, images, raw_files, output_folder(spark, output_dir))
 
 
 def detector_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,43 @@ DIRECT_GRID_DECODE = f"""
     JOIN images USING (image_id) WHERE score > 0.001
 """
 
+_DIRECT_BOXES = """
+    boxes AS (
+        SELECT *, (cell // 2 % 7 + tx::DOUBLE) / 7 AS x, (cell // 14 + ty::DOUBLE) / 7 AS y,
+               tw::DOUBLE * tw::DOUBLE AS w, th::DOUBLE * th::DOUBLE AS h
+        FROM (SELECT DISTINCT * FROM image_cells WHERE model_name = 'direct')
+    )"""
+
+DIRECT_RESULTS_BY_CLASS = f"""
+    WITH RECURSIVE {_DIRECT_BOXES},
+    scored AS (
+        SELECT image_id, cell, x, y, w, h, (class_no - 1)::INT AS y_class, objectness::DOUBLE * p::DOUBLE AS score
+        FROM (SELECT *, {numbered("class_probs", "p", "class_no")} FROM boxes)
+    ), {survivors("scored WHERE score > 0.001", "image_id, y_class", 0.5)}
+    SELECT image_id, y_class, cell, line_text AS class_name,
+           split_part(string_split(image_path, '/')[-1], '.', 1) AS stem, score,
+           greatest((x - w / 2) * width, 0) AS x_min, greatest((y - h / 2) * height, 0) AS y_min,
+           least((x + w / 2) * width, width) AS x_max, least((y + h / 2) * height, height) AS y_max
+    FROM survivors JOIN images USING (image_id) LEFT JOIN {model_list("objects")} ON line_no = y_class
+"""
+
+DIRECT_DETECTOR_RECALL = f"""
+    WITH {LABEL_BOXES}, {_DIRECT_BOXES},
+    proposals AS (SELECT * FROM boxes WHERE objectness::DOUBLE > 0.001),
+    best AS (
+        SELECT image_id, box_no, max(if(cell IS NULL, 0, {iou("l", "p")})) AS iou
+        FROM label_boxes l LEFT JOIN proposals p USING (image_id) GROUP BY ALL
+    ),
+    found AS (SELECT image_id, count(*) AS n, count_if(iou > 0.5) AS hits, sum(iou) AS ious FROM best GROUP BY ALL)
+    SELECT image_id, coalesce(sum(n) OVER so_far, 0)::BIGINT AS truths,
+           coalesce(sum(hits) OVER so_far, 0)::BIGINT AS correct,
+           avg(coalesce(proposed, 0)) OVER so_far AS proposals_per_image,
+           sum(ious) OVER so_far / sum(n) OVER so_far AS mean_iou, sum(hits) OVER so_far / sum(n) OVER so_far AS recall
+    FROM images LEFT JOIN found USING (image_id)
+    LEFT JOIN (SELECT image_id, count(*) AS proposed FROM proposals GROUP BY ALL) USING (image_id)
+    WHERE task = 'boxes' WINDOW so_far AS (ORDER BY image_id)
+"""
+
 DETECTOR_FIT_STATS = f"""
     WITH {LABEL_BOXES},
     listed AS (SELECT image_id, coalesce(image_set, 'none') AS image_set, {FITTED_SIZE} FROM images

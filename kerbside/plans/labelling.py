@@ -1,18 +1,18 @@
 """Jobs that lead from stored frames to one detector log per video."""
 
-from collections.abc import Callable
 from functools import partial
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators import labelling, worker_logs
 from kerbside.operators.decoding import decode_frame_cells
-from kerbside.operators.scoring import Detector, colour_detector, score_stills
+from kerbside.operators.scoring import DetectorLoader, colour_detector, score_stills
 from kerbside.sources.lists import read_anchors
 from kerbside.sources.logs import detector_log_file, write_video_files
 from kerbside.sources.sinks import write_table
-from kerbside.sources.tables import read_table, read_tables
+from kerbside.sources.tables import read_table, read_tables, table_path
 from kerbside.workspace import materialize, output_folder, spread
 
 
@@ -20,16 +20,19 @@ def score_frames(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    load_detector: Callable[[], Detector] | None = None,
+    load_detector: DetectorLoader | str | None = None,
 ) -> DataFrame:
     """Run a detector over every stored frame and write its cells as the table `frame_cells`.
 
-    `load_detector` supplies the model; by default it is a baseline that looks for colour on a grey road.
+    `load_detector` is a function that returns the model, or its name as `module:function`. By default the model is
+    a baseline that looks for colour on a grey road. A table that is already in `output_dir` is never replaced.
     """
+    if isinstance(load_detector, str):
+        load_detector = resolve_name(load_detector)
     load_detector = load_detector or partial(colour_detector, read_anchors(spark, data_dir))
     cells = score_stills(spread(read_table(spark, data_dir, "frame_images")), load_detector)
     folder = output_folder(spark, output_dir)
-    write_table(cells.withColumn("received_at", F.current_timestamp()), f"{folder}/frame_cells.parquet")
+    cells.withColumn("received_at", F.current_timestamp()).write.parquet(table_path(folder, "frame_cells"))
     return read_table(spark, folder, "frame_cells").drop("received_at")
 
 
@@ -39,11 +42,17 @@ def frame_box_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_frame_cells(cells, videos, read_anchors(spark, data_dir)).drop("width", "height").distinct()
 
 
-def label_frames(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def label_frames(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_score: float = labelling.MIN_SCORE,
+    max_iou: float = labelling.MAX_IOU,
+) -> DataFrame:
     """Turn the network's cells into pixel boxes without duplicates, and write each video's detector log."""
     cells, videos = read_tables(spark, data_dir, "frame_cells", "videos")
-    candidates = labelling.frame_candidates(cells, videos, read_anchors(spark, data_dir))
-    frames = materialize(labelling.frame_boxes(candidates))
+    candidates = labelling.frame_candidates(cells, videos, read_anchors(spark, data_dir), min_score)
+    frames = materialize(labelling.frame_boxes(candidates, max_iou))
     boxes = labelling.box_rows(frames)
     extents = materialize(labelling.labelled_extents(cells, videos))
     log = detector_log_file(labelling.frame_headers(frames, extents), boxes)
@@ -71,8 +80,6 @@ def worker_log_audit(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, output_dir)
     logs, videos = read_tables(spark, data_dir, "worker_logs", "videos")
     logged_videos = logs.select("video_id").distinct()
-    lines = materialize(worker_logs.place_lines(logs))
-    faults = worker_logs.log_faults(lines, materialize(worker_logs.log_records(lines)), logged_videos, videos)
-    faults = write_table(faults, f"{folder}/log_faults")
+    faults = write_table(worker_logs.log_faults(logs, logged_videos, videos), f"{folder}/log_faults")
     write_table(worker_logs.audit_verdicts(faults, logged_videos), f"{folder}/log_verdicts")
     return faults

@@ -7,6 +7,7 @@ from kerbside.functions.boxes import Box
 from kerbside.functions.draws import DEFAULT_SEED
 from kerbside.functions.paths import LABEL_PATH, MASK_PATH
 from kerbside.operators import masks, truth
+from kerbside.operators.decoding import DIRECT_GRID_SIDE
 from kerbside.sources import annotations
 from kerbside.sources.lists import read_anchors, read_list
 from kerbside.sources.named_files import stays_inside, write_named_files
@@ -53,19 +54,23 @@ def label_file_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return boxes.select(*truth.LABEL, "label_path", "y_class", *Box._fields, *sides)
 
 
-def augmented_labels(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def augmented_labels(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, jitter: float = truth.CROP_JITTER
+) -> DataFrame:
     """Draw a random crop and mirroring per image, and move its label boxes to match."""
-    return truth.augment(_labels(spark, data_dir), seed=seed)
+    return truth.augment(_labels(spark, data_dir), jitter, seed)
 
 
-def capped_truth(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Shuffle each image's label boxes and mark at most 30 usable ones as its training truth."""
-    return truth.cap_labels(_labels(spark, data_dir), seed=seed)
+def capped_truth(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, slots: int = truth.MAX_LABELS
+) -> DataFrame:
+    """Shuffle each image's label boxes and mark the usable ones in the first 30 slots as its training truth."""
+    return truth.cap_labels(_labels(spark, data_dir), slots, seed)
 
 
-def grid_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_truth(spark: SparkSession, data_dir: str, side: int = DIRECT_GRID_SIDE) -> DataFrame:
     """Assign label boxes to the cells of a 7 by 7 grid, one box per cell."""
-    return truth.assign_to_grid(_labels(spark, data_dir))
+    return truth.assign_to_grid(_labels(spark, data_dir), side)
 
 
 def anchor_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from kerbside.functions.draws import DEFAULT_SEED
 from kerbside.operators import preferences, ratings
 from kerbside.operators.ordered import number_rows
 from kerbside.operators.tournament import play_tournament
-from kerbside.sources.annotations import class_strengths
-from kerbside.sources.sinks import write_sorted_lines
+from kerbside.sources.annotations import OVERLAP_CLASSES, class_strengths
+from kerbside.sources.sinks import add_empty_lists, write_sorted_lines
 from kerbside.sources.tables import read_images, read_table
 from kerbside.workspace import materialize, output_folder
 
@@ -54,7 +54,9 @@ def elo_tournament(
     finalists = results.where("finalist").join(players.select("image_id", "image_path"), "image_id")
     placed = number_rows(finalists, ["class_no"], [F.desc("rating"), "image_id"], "place")
     line = F.format_string("%s %f", "image_path", "rating")
-    write_sorted_lines(placed, line, f"{output_folder(spark, output_dir)}/finalists", order=["place"], per=["class_no"])
+    folder = f"{output_folder(spark, output_dir)}/finalists"
+    write_sorted_lines(placed, line, folder, order=["place"], per=["class_no"])
+    add_empty_lists(spark, folder, "class_no", range(OVERLAP_CLASSES))
     return results
 
 

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import pixels
-from kerbside.operators.background import learn_roads
+from kerbside.operators.background import STILLS_PER_RUN, find_motion, learn_roads
 from kerbside.operators.counters import background_schedule, last_frames
-from kerbside.sources.tables import read_tables
+from kerbside.operators.joins import with_video
+from kerbside.sources.tables import read_table, read_tables
+from kerbside.workspace import materialize
 
 
 def moving_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +33,13 @@ def learned_background(spark: SparkSession, data_dir: str) -> DataFrame:
     stills, detections, track_log, videos = read_tables(
         spark, data_dir, "frame_images", "detections", "track_log", "videos"
     )
-    archived = track_log.join(last_frames(detections), "video_id", "left_anti")
-    extents = last_frames(stills)
-    filmed = videos.join(extents, "video_id", "left_semi")
+    extents = materialize(last_frames(stills))
+    filmed = materialize(videos.select("video_id", "width", "height", "fps").join(extents, "video_id", "left_semi"))
+    archived = with_video(track_log, materialize(filmed.join(last_frames(detections), "video_id", "left_anti")))
     boxes = detections.unionByName(archived.select(*detections.columns))
     return learn_roads(stills, background_schedule(boxes, filmed, extents))
+
+
+def motion_masks(spark: SparkSession, data_dir: str, run_length: int = STILLS_PER_RUN) -> DataFrame:
+    """Make a motion mask for every still by comparing it with its neighbours, for cameras that give none."""
+    return find_motion(read_table(spark, data_dir, "frame_images"), run_length)

@@ -8,6 +8,7 @@ from kerbside.functions.vehicles import LEFT, RIGHT, STRAIGHT, U_TURN
 from kerbside.operators.cars import turns
 from kerbside.operators.cleaning import clean_detections
 from kerbside.operators.counters import background_schedule, count_cars, last_frames
+from kerbside.operators.joins import with_video
 from kerbside.operators.staged_tracking import build_track_log
 from kerbside.operators.tracking import NO_TRACK, track_cars
 from kerbside.operators.worker_logs import merge_logs
@@ -46,18 +47,18 @@ def track_vehicles_full(spark: SparkSession, data_dir: str, output_dir: str | No
     """Track with staged matching and split-box merging; write each video's track log, counters and turn file."""
     detections, videos = read_tables(spark, data_dir, "detections", "videos")
     track_log = materialize(build_track_log(clean_detections(detections, videos)))
-    extents = last_frames(detections).join(videos, "video_id", "left_semi")
+    extents = materialize(last_frames(detections).join(videos, "video_id", "left_semi"))
     counters = count_cars(track_log, extents)
-    files = logs.track_log_file(track_log) | logs.counter_files(counters) | logs.turn_file(turns(track_log))
-    logs.write_video_files(output_folder(spark, output_dir), extents, files)
+    files = logs.track_log_file(track_log), logs.counter_files(counters), logs.turn_file(turns(track_log))
+    logs.write_video_files(output_folder(spark, output_dir), extents, *files)
     return track_log
 
 
 def frame_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the cars so far and the matched boxes for every frame, and write both counter files per video."""
     track_log = read_table(spark, data_dir, "track_log")
-    extents = last_frames(track_log)
-    counters = count_cars(track_log, extents)
+    extents = materialize(last_frames(track_log))
+    counters = materialize(count_cars(track_log, extents))
     logs.write_video_files(output_folder(spark, output_dir), extents, logs.counter_files(counters))
     return counters
 
@@ -70,13 +71,14 @@ def _run_chain(worker_logs: DataFrame, videos: DataFrame, folder: str) -> DataFr
     assigned = tracks.withColumn("is_moving", F.when(F.col("car_id") != NO_TRACK, 1).otherwise(NO_TRACK))
     turned = materialize(turns(tracks))
     write_video_table(merged.quarantine, f"{folder}/quarantine/worker_lines", order=["line_no", "worker"])
-    files = {
-        **logs.detector_log_file(merged.frames, merged.boxes),
-        **logs.track_rows_file(tracks),
-        **logs.counter_files(count_cars(assigned, last_frames(merged.frames))),
-        **logs.turn_file(turned),
-    }
-    logs.write_video_files(folder, videos, files)
+    logs.write_video_files(
+        folder,
+        videos,
+        logs.detector_log_file(merged.frames, merged.boxes),
+        logs.track_rows_file(tracks),
+        logs.counter_files(count_cars(assigned, last_frames(merged.frames))),
+        logs.turn_file(turned),
+    )
 
     entries = videos.select("video_id")
     for rows, column in ((merged.boxes, "worker"), (tracks, "car_id"), (turned, "direction")):
@@ -90,7 +92,7 @@ def _run_chain(worker_logs: DataFrame, videos: DataFrame, folder: str) -> DataFr
 
 
 def logs_to_turn_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, videos_per_wave: int = 50_000
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, videos_per_wave: int = 500_000
 ) -> DataFrame:
     """Run the whole offline chain, from the workers' logs to each video's cars by turn direction.
 
@@ -113,7 +115,7 @@ def logs_to_turn_counts(
         first, last, size = wave.agg(F.min("video_id"), F.max("video_id"), F.count("*")).first()
         if size:
             in_range = worker_logs.where(F.col("video_id").between(first, last))
-            counts = _run_chain(in_range.join(F.broadcast(wave), "video_id", "left_semi"), wave, folder)
+            counts = _run_chain(with_video(in_range, wave), wave, folder)
             counts.write.mode("append").parquet(ledger)
         if size < videos_per_wave:
             return finished().join(logged, "video_id", "left_semi")

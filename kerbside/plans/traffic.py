@@ -48,7 +48,8 @@ def entry_zone_model(
     track_log, videos = read_tables(spark, data_dir, "track_log", "videos")
     positions = clustering.relative_positions(clustering.car_positions(track_log), videos)
     model, assigned = clustering.fit_single_model(positions, zones, seed)
-    model.write().overwrite().save(f"{output_folder(spark, output_dir)}/entry_zone_model")
+    if model is not None:
+        model.write().overwrite().save(f"{output_folder(spark, output_dir)}/entry_zone_model")
     return assigned
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.sql import quoted
 from kerbside.functions.text import all_lines, is_blank
+from kerbside.operators.joins import with_video
 from kerbside.operators.ordered import counter_block, number_rows
 from kerbside.sources.logs import TRACK_LOG, TRACK_LOG_FIELDS, parse_track_lines, track_log_line
 from kerbside.sources.named_files import stays_inside, write_logs
@@ -70,7 +71,7 @@ def open_video(spark: SparkSession, table_folder: str, video_name: str) -> DataF
 
 def split_complete_rows(track_log: DataFrame, videos: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct rows of known videos: those that have all twelve values, and those that do not."""
-    known = track_log.join(videos, "video_id", "left_semi").select("video_id", *TRACK_LOG_FIELDS)
+    known = with_video(track_log, videos).select("video_id", *TRACK_LOG_FIELDS)
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in TRACK_LOG_FIELDS))
     return known.where(complete).distinct(), known.where(~complete).distinct()
 

@@ -1,5 +1,8 @@
 """Readers that turn folders of real files into rows. A missing folder reads as an empty one."""
 
+import struct
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,14 @@ from kerbside.sources.storage import exists, qualified
 
 METADATA = "metadata.json"
 
+# An image list is `<task>/<edition>_<image set>.txt`, or `<task>/<edition>.txt` for images of no set.
+LIST_PATH = r"\A/([^/]+)/([0-9]{1,9})(?:_([^/]+))?\.txt\z"
+PICTURE_NAMES = "*.{jpg,jpeg,png,JPG,JPEG,PNG}"
+
+# How the picture formats begin, and the JPEG markers of the segments that state the size.
+PNG_START, JPEG_START = b"\x89PNG\r\n\x1a\n", b"\xff\xd8"
+JPEG_FRAME_MARKERS = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
+
 _SCHEMAS = {
     "binaryFile": "path string, modificationTime timestamp, length bigint, content binary",
     "text": "value string",
@@ -74,6 +85,44 @@ def read_model_lists(spark: SparkSession, root: str) -> DataFrame:
     return lines.withColumn("line_no", F.col("line_no") - 1)
 
 
+def read_image_lists(spark: SparkSession, root: str) -> DataFrame:
+    """The entries of the image lists under `root`, with an `image_id` that ascends along each list."""
+    lines = read_lines(spark, root, "*.txt").where(F.col("file_path").rlike(LIST_PATH) & ~is_blank(F.col("line_text")))
+    task, edition, image_set = (F.regexp_extract("file_path", LIST_PATH, part) for part in (1, 2, 3))
+    return number_rows(lines, [], ["file_path", "line_no"], "image_id").select(
+        "image_id",
+        F.col("line_text").alias("image_path"),
+        task.alias("task"),
+        edition.cast("int").alias("edition"),
+        F.nullif(image_set, F.lit("")).alias("image_set"),
+    )
+
+
+def _picture_size(content: bytes) -> tuple[int, int] | None:
+    """The (width, height) that the header of a PNG or JPEG file states."""
+    if content.startswith(PNG_START) and len(content) >= 24:
+        return struct.unpack_from(">ii", content, 16)
+    at = len(JPEG_START)
+    while content.startswith(JPEG_START) and at + 9 <= len(content) and content[at] == 0xFF:
+        marker, length, _, height, width = struct.unpack_from(">BHBHH", content, at + 1)
+        if marker in JPEG_FRAME_MARKERS:
+            return width, height
+        at += 1 if marker == 0xFF else 2 + length
+    return None
+
+
+def read_picture_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """The `width` and `height` of each picture under `root` by its `image_path`; null if its header is broken."""
+
+    @F.arrow_udf("array<int>")
+    def size_of(contents: pa.Array) -> pa.Array:
+        return pa.array([_picture_size(content.as_py()) for content in contents], pa.list_(pa.int32()))
+
+    sized = _scan(spark, root, "binaryFile", PICTURE_NAMES).select("file_path", size_of("content").alias("size"))
+    width, height = F.col("size")[0].alias("width"), F.col("size")[1].alias("height")
+    return sized.select(F.col("file_path").alias("image_path"), width, height)
+
+
 def read_worker_logs(spark: SparkSession, root: str, names: str = "*_[0-9]*.log") -> DataFrame:
     """The detector logs in each video's folder under `root` as the table `worker_logs`.
 

@@ -1,6 +1,8 @@
 """The text files in a video's folder: detector log, track log, track rows, frame counters and turn file."""
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,20 +36,26 @@ TRACK_LOG_FIELDS = {
 }
 TURN_LINE = "%4d, %7.4f, %7.4f, %7.4f, %7.4f, %7.4f, %7.4f, %s"
 
-# File names, each with its lines for many videos: `video_id`, `position`, `offset` and `line`.
-VideoFiles = dict[str, DataFrame]
 
+class VideoFiles(NamedTuple):
+    """Some file `names`, and their `lines` for many videos: `video_id`, `file`, `position`, `offset` and `line`."""
 
-def _lines(rows: DataFrame, line: Column, position: str, offset: str | None = None) -> DataFrame:
-    place = {"position": F.col(position), "offset": F.col(offset) if offset else F.lit(0)}
-    return rows.select("video_id", *(value.alias(name) for name, value in place.items()), line.alias("line"))
+    names: Sequence[str]
+    lines: DataFrame
+
+
+def _files(rows: DataFrame, lines: Mapping[str, Column], position: str, offset: str | None = None) -> VideoFiles:
+    """Files to each of which every row gives one line. The rows are read once for all of them."""
+    entries = (F.struct(F.lit(name).alias("file"), line.alias("line")) for name, line in lines.items())
+    place = F.col(position).alias("position"), (F.col(offset) if offset else F.lit(0)).alias("offset")
+    return VideoFiles(list(lines), rows.select("video_id", *place, F.inline(F.array(*entries))))
 
 
 def detector_log_file(headers: DataFrame, boxes: DataFrame) -> VideoFiles:
     """For each frame a header `frame count`, then a line `class x_min y_min x_max y_max confidence` per box."""
-    header_lines = _lines(headers, F.concat_ws(" ", padded("frame", 5), padded("box_count", 3)), "frame")
-    box_lines = _lines(boxes, F.concat_ws(" ", *BOX_LINE_FIELDS), "frame", "obj_id")
-    return {DETECTOR_LOG: header_lines.unionByName(box_lines)}
+    heads = _files(headers, {DETECTOR_LOG: F.concat_ws(" ", padded("frame", 5), padded("box_count", 3))}, "frame")
+    bodies = _files(boxes, {DETECTOR_LOG: F.concat_ws(" ", *BOX_LINE_FIELDS)}, "frame", "obj_id")
+    return VideoFiles([DETECTOR_LOG], heads.lines.unionByName(bodies.lines))
 
 
 def track_log_line() -> Column:
@@ -57,35 +65,34 @@ def track_log_line() -> Column:
 
 def track_log_file(track_log: DataFrame) -> VideoFiles:
     """The twelve-column track log."""
-    return {TRACK_LOG: _lines(track_log, track_log_line(), "frame", "obj_id")}
+    return _files(track_log, {TRACK_LOG: track_log_line()}, "frame", "obj_id")
 
 
 def track_rows_file(tracks: DataFrame) -> VideoFiles:
     """Lines `frame, obj_id, car_id, x_min, y_min, x_max, y_max`."""
-    return {TRACK_ROWS: _lines(tracks, F.concat_ws(", ", "frame", "obj_id", "car_id", *CORNERS), "frame", "obj_id")}
+    return _files(tracks, {TRACK_ROWS: F.concat_ws(", ", "frame", "obj_id", "car_id", *CORNERS)}, "frame", "obj_id")
 
 
 def counter_files(counters: DataFrame) -> VideoFiles:
     """The two counter files, with lines `frame count`."""
-    return {
-        file: _lines(counters, F.concat_ws(" ", padded("frame", 6), counter), "frame")
-        for counter, file in COUNTER_FILES.items()
-    }
+    lines = {file: F.concat_ws(" ", padded("frame", 6), counter) for counter, file in COUNTER_FILES.items()}
+    return _files(counters, lines, "frame")
 
 
 def turn_file(turns: DataFrame) -> VideoFiles:
     """Lines `car, dx1, dy1, dx2, dy2, dot product, cross product, direction`."""
     fields = ("car_id", "dx1", "dy1", "dx2", "dy2", "dot_product", "cross_product", "direction")
-    return {TURNS: _lines(turns, F.format_string(TURN_LINE, *fields), "car_id")}
+    return _files(turns, {TURNS: F.format_string(TURN_LINE, *fields)}, "car_id")
 
 
-def write_video_files(folder: str, videos: DataFrame, files: VideoFiles) -> None:
+def write_video_files(folder: str, videos: DataFrame, *files: VideoFiles) -> None:
     """Write `<folder>/videos/<video_id>/<file name>` for every `video_id` in `videos`, empty if it has no lines.
 
     A file replaces the one of the same video and name. Other videos and other files are left alone.
     """
-    heads = videos.select("video_id").distinct().withColumn("file", F.explode(F.lit(list(files))))
-    lines = reduce(DataFrame.unionByName, (rows.withColumn("file", F.lit(name)) for name, rows in files.items()))
+    names = [name for group in files for name in group.names]
+    heads = videos.select("video_id").distinct().withColumn("file", F.explode(F.lit(names)))
+    lines = reduce(DataFrame.unionByName, (group.lines for group in files))
     path = F.concat_ws("/", "video_id", "file")
     placed = lines.unionByName(heads, allowMissingColumns=True).withColumn("file_path", path)
     write_logs(placed, f"{folder}/videos", FILE_FRAME_BITS)

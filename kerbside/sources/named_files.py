@@ -1,6 +1,6 @@
 """Files whose names are prescribed: label files, and the logs in each video's folder.
 
-Spark's writers choose the file names themselves, and commit one folder after the other on the Spark driver,
+Spark's writers choose the file names themselves, and commit one folder after the other in a single thread,
 which does not keep up with a folder per video. Here Spark deals and sorts the lines, and each task writes its
 files under a hidden name and moves them into place. A lost or repeated task leaves no half file.
 """
@@ -82,7 +82,9 @@ def write_named_files(pieces: DataFrame, root: str) -> DataFrame:
     """
     spark = pieces.sparkSession
     order = [name for name in pieces.columns if name not in ("file_path", "text")]
-    dealt = pieces.repartition(task_count(spark), "file_path").sortWithinPartitions("file_path", *order)
+    # Paths share long beginnings, so they deal and sort much faster by their hash.
+    hashed = pieces.withColumn("path_hash", F.xxhash64("file_path"))
+    dealt = hashed.repartition(task_count(spark), "path_hash").sortWithinPartitions("path_hash", "file_path", *order)
     write = partial(_write_files, _root_uri(spark, root))
     return materialize(dealt.select("file_path", "text").mapInArrow(write, _PATHS))
 

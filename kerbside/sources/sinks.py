@@ -3,11 +3,12 @@
 A list is a folder of part files; in the order of their names they read as one text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.sources.storage import create_empty_file, exists
 from kerbside.workspace import task_count
 
 # A video's table or a list is divided between tasks only at multiples of 2 ** PART_BITS frames or lines.
@@ -44,3 +45,10 @@ def write_sorted_lines(
 ) -> None:
     """`write_lines` in the given order, whose first column is an integer such as a line number."""
     write_lines(_in_order(rows, per, order), line, folder, per)
+
+
+def add_empty_lists(spark: SparkSession, folder: str, per: str, values: Iterable[int | str]) -> None:
+    """After `write_lines`, give each of these plain values of `per` that had no rows an empty text."""
+    for value in values:
+        if not exists(spark, f"{folder}/{per}={value}"):
+            create_empty_file(spark, f"{folder}/{per}={value}/part-00000.txt")

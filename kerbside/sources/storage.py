@@ -24,3 +24,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder of that name."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Make a file without content, and its folder. A file that is already there stays as it is."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)

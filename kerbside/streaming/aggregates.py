@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.vehicles import camera_name, expiry_frames, is_vehicle, period_start, repaired_class
 from kerbside.operators.cars import CAR
+from kerbside.operators.joins import with_video
 from kerbside.operators.labelling import frame_boxes, frame_candidates
-from kerbside.operators.ordered import FRAME, counter_block
+from kerbside.operators.ordered import FRAME, counter_block, overlay
 from kerbside.operators.smoothing import watch_alerts
 from kerbside.sources.lists import Anchors
 from kerbside.streaming.live import LiveTable
@@ -46,8 +47,9 @@ def _in_two_steps(
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         parts.write(reduce_groups(changed), batch_id)
-        touched = parts.written_by([batch_id]).select(*wholes.keys)
-        wholes.write(join_parts(parts.versions(batch_id + 1, touched)), batch_id)
+        new_parts = parts.written_by([batch_id])
+        old_parts = parts.versions(batch_id, new_parts.select(*wholes.keys))
+        wholes.write(join_parts(overlay(old_parts, new_parts, parts.keys)), batch_id)
 
     return LiveTable.merging(groups, folder, merge, wholes.read)
 
@@ -89,7 +91,10 @@ def live_car_index(track_log: DataFrame, folder: str) -> LiveTable:
 
 
 def _unbroken_runs(blocks: DataFrame) -> DataFrame:
-    """The runs in each sorted array of `frames` whose gaps the tracker would bridge."""
+    """The runs in each sorted array of `frames` whose gaps the tracker would bridge.
+
+    A block's first and last run are `at_border`: they may go on in other blocks.
+    """
     frames = F.col("frames")
 
     def start_of_run(frame: Column, at: Column) -> Column:
@@ -97,8 +102,12 @@ def _unbroken_runs(blocks: DataFrame) -> DataFrame:
 
     def run(start: Column, run_no: Column) -> Column:
         stop = F.coalesce(F.get("starts", run_no + 1), F.size(frames))
-        first, last = F.get(frames, start), F.get(frames, stop - 1)
-        return F.struct(first.alias("first_frame"), last.alias("last_frame"), (stop - start).alias("frames"))
+        return F.struct(
+            F.get(frames, start).alias("first_frame"),
+            F.get(frames, stop - 1).alias("last_frame"),
+            (stop - start).alias("frames"),
+            ((start == 0) | (stop == F.size(frames))).alias("at_border"),
+        )
 
     marked = blocks.withColumn("starts", F.array_compact(F.transform(frames, start_of_run)))
     return marked.select(*CAR, "block", "fps", F.inline(F.transform("starts", run)))
@@ -108,12 +117,13 @@ def _joined_runs(runs: DataFrame) -> DataFrame:
     """The sightings that result when runs are joined across the borders of their blocks."""
     along = Window.partitionBy(*CAR).orderBy("first_frame")
     goes_on = F.col("first_frame") - F.lag("last_frame").over(along) <= expiry_frames() + 1
-    opened = runs.withColumn("start", F.when(~goes_on.eqNullSafe(True), F.col("first_frame")))
-    sightings = (
+    opened = runs.where("at_border").withColumn("start", F.when(~goes_on.eqNullSafe(True), F.col("first_frame")))
+    joined = (
         opened.withColumn("first_frame", F.max("start").over(along))
         .groupBy(*CAR, "first_frame", "fps")
         .agg(F.max("last_frame").alias("last_frame"), F.sum("frames").alias("frames"))
     )
+    sightings = joined.unionByName(runs.where(~F.col("at_border")).select(*joined.columns))
     return sightings.withColumn("duration_seconds", (F.col("last_frame") - F.col("first_frame") + 1) / F.col("fps"))
 
 
@@ -121,9 +131,10 @@ def live_sightings(track_log: DataFrame, videos: DataFrame, folder: str) -> Live
     """Each car's unbroken sightings. Open ones are shown as far as they go, and a late row can join two."""
     spark = track_log.sparkSession
     span = "video_id bigint, car_id bigint, first_frame bigint, last_frame bigint, frames bigint"
-    runs = UpsertTable(spark, f"{folder}/runs", [*CAR, "block"], f"{span}, block bigint, fps double")
+    run_schema = f"{span}, block bigint, fps double, at_border boolean"
+    runs = UpsertTable(spark, f"{folder}/runs", [*CAR, "block"], run_schema)
     sightings = UpsertTable(spark, f"{folder}/sightings", CAR, f"{span}, duration_seconds double")
-    blocks = _car_blocks(track_log.join(videos.select("video_id", "fps"), "video_id"), "fps")
+    blocks = _car_blocks(with_video(track_log, videos, "fps"), "fps")
     groups = blocks.agg(F.sort_array(F.collect_set("frame")).alias("frames"))
     return _in_two_steps(groups, folder, runs, _unbroken_runs, sightings, _joined_runs)
 
@@ -148,8 +159,7 @@ def live_traffic(detections: DataFrame, videos: DataFrame, folder: str, window_s
         return add_up(frames.withColumn("peak_vehicles", F.col("vehicle_boxes")), per_video.keys)
 
     groups = (
-        detections.where(is_vehicle(repaired_class()))
-        .join(videos, "video_id")
+        with_video(detections.where(is_vehicle(repaired_class())), videos, "camera", "started_at", "fps")
         .withColumns({"camera": camera_name(), "window_start": period_start(F.col("frame"), window_seconds)})
         .groupBy(*per_video.keys)
         .agg(F.collect_set(F.struct("frame", "obj_id", "is_moving")).alias("boxes"))

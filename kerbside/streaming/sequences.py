@@ -12,7 +12,7 @@ from kerbside.functions.boxes import CORNERS
 from kerbside.operators.cleaning import plausible_detections, renumber_boxes
 from kerbside.operators.counters import is_matched
 from kerbside.operators.folds import SEAM_COLUMNS, BlockFold
-from kerbside.operators.ordered import counter_block, overlay
+from kerbside.operators.ordered import BLOCK, counter_block, overlay
 from kerbside.operators.smoothing import ALARM, incident_scores, with_alarm_level
 from kerbside.operators.tracking import (
     CAR_KEY,
@@ -25,7 +25,7 @@ from kerbside.operators.tracking import (
     with_car_ids,
 )
 from kerbside.streaming.live import LiveTable
-from kerbside.streaming.tables import BLOCK, BlockTable
+from kerbside.streaming.tables import BlockTable
 from kerbside.workspace import materialize
 
 # Blocks are shorter than in a batch job, since one late row has its whole block redone.
@@ -51,8 +51,8 @@ def _refold(fold: BlockFold, table: BlockTable, rows: DataFrame, batch_id: int)
     def load(blocks: DataFrame) -> DataFrame:
         return overlay(table.load(stored.join(blocks, BLOCK, "left_semi")).select(*guessed.columns), guessed, BLOCK)
 
-    for redone in fold.repairs(overlay(fold.seams(stored), fold.seams(guessed), BLOCK), load):
-        changed = overlay(changed, redone, BLOCK)
+    for repair in fold.repairs(overlay(fold.seams(stored), fold.seams(guessed), BLOCK), load):
+        changed = repair.applied_to(changed)
     return stored, changed
 
 
@@ -73,7 +73,7 @@ def live_tracks(detections: DataFrame, videos: DataFrame, folder: str, bits: int
         stored, changed = _refold(fold, table, vehicles, batch_id)
         untouched = stored.join(fold.seams(changed), BLOCK, "left_anti").select(*BLOCK, "batch", F.inline("cars"))
         cars = untouched.select(*CAR_KEY).unionByName(changed.where(is_car).select(*CAR_KEY))
-        numbers = materialize(number_cars(cars.distinct()))
+        numbers = number_cars(cars.distinct())
         renumbered = table.load(untouched.join(numbers, [*CAR_KEY, "car_id"], "left_anti")).drop("car_id")
         rows = with_car_ids(renumbered.unionByName(changed), numbers)
         summaries = rows.groupBy(*BLOCK).agg(

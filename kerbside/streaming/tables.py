@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.operators.ordered import overlay
+from kerbside.operators.ordered import BLOCK, overlay
 from kerbside.sources.storage import matching_paths
 
-BLOCK = ["video_id", "block"]
 COMPACTION_FACTOR = 16
 
+# A batch that touches at most this many videos or cameras names them to the scan, which then skips the others.
+MAX_NAMED_KEYS = 2000
+
 
 def _span(batch_id: int) -> int:
     """The number of batches, up to this one, whose rows its folder holds."""
@@ -55,32 +57,38 @@ class UpsertTable:
         stored = rows.select(*columns, F.lit(batch_id).cast("bigint").alias("batch"))
         if carried := list(_covering(batch_id - _span(batch_id) + 1, batch_id - 1)):
             stored = overlay(self._newest(carried), stored, self.keys).select(*stored.columns)
-        writer = stored.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/folder={batch_id}")
+        writer = stored.sortWithinPartitions(self.keys[0]).write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._path(batch_id))
 
     def written_by(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows that these batches wrote themselves."""
         return self._scan(batch_ids).where(F.col("batch") == F.col("folder")).drop("folder")
 
     def versions(self, before: int, among: DataFrame | None = None) -> DataFrame:
-        """The current rows as they were `before` a batch; with `among`, only those that match one of its rows."""
+        """The current rows as they were `before` a batch; with `among`, only those that match its leading keys."""
         return self._newest(list(_covering(0, before - 1)), among)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        markers = matching_paths(self.spark, f"{self.folder}/folder=*/_SUCCESS")
+        markers = matching_paths(self.spark, self._path("*") + "/_SUCCESS")
         last = max((int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers), default=-1)
         return self.versions(last + 1).drop("batch")
 
+    def _path(self, batch_id: int | str) -> str:
+        return f"{self.folder}/folder={batch_id}"
+
     def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
         schema = f"{self.schema}, batch bigint, folder bigint"
         if not batch_ids:
             return self.spark.createDataFrame([], schema).limit(0)
-        folders = (f"{self.folder}/folder={batch_id}" for batch_id in batch_ids)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*map(self._path, batch_ids))
 
     def _newest(self, batch_ids: Sequence[int], among: DataFrame | None = None) -> DataFrame:
         rows = self._scan(batch_ids).drop("folder")
+        if among is not None and batch_ids:
+            named = [key for (key,) in among.select(self.keys[0]).distinct().take(MAX_NAMED_KEYS + 1)]
+            if len(named) <= MAX_NAMED_KEYS:
+                rows = rows.where(F.col(self.keys[0]).isin(named))
         wanted = rows if among is None else rows.join(among.distinct(), among.columns, "left_semi")
         if len(batch_ids) < 2:
             return wanted.select(*rows.columns)

@@ -116,3 +116,16 @@ def test_binary_batches_are_cut_into_numbered_records(spark, data_dir, tmp_path)
     assert_same_rows(datasets.binary_batch_load(spark, data_dir, str(tmp_path)), expected)
     reported = {row.file_path for row in records(spark.read.parquet(f"{tmp_path}/incomplete_batches"))}
     assert reported == {file.file_path for file in files if len(file.payload) % 3073}
+
+
+def test_stretched_pictures_span_the_full_range(spark, data_dir):
+    def stretched(shades: np.ndarray) -> np.ndarray:
+        return (shades - shades.min()) / np.ptp(shades) if np.ptp(shades) else shades
+
+    pictures = {row.row_no: np.array(row.pixels) for row in records(datasets.binary_batch_load(spark, data_dir))}
+    results = records(datasets.batch_contrast_stretch(spark, data_dir))
+    assert sorted(row.row_no for row in results) == sorted(pictures)
+    for row in results:
+        planes = [stretched(plane) for plane in pictures[row.row_no].reshape(3, -1)]
+        assert np.allclose(row.stretched, stretched(pictures[row.row_no]), rtol=0, atol=1e-7)
+        assert np.allclose(row.stretched_per_channel, np.concatenate(planes), rtol=0, atol=1e-7)

@@ -5,8 +5,9 @@ import shutil
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import AnalysisException, PythonException
 
+from kerbside import cli
 from kerbside.plans import detector, labelling, labels_sql
 from tests import by_hand
 from tests.support import assert_same_rows, grouped, model_list, records, select, text_lines, video, write_tables
@@ -90,6 +91,22 @@ def test_scored_frames_lead_back_to_the_painted_box(spark, painted_dir, tmp_path
     assert text_lines(tmp_path / "videos/1/detector.log") == ["    1   0", "    2   1", line, "    3   0"]
 
 
+def test_scoring_never_replaces_a_table_of_cells(spark, painted_dir):
+    labelling.score_frames(spark, painted_dir, painted_dir)
+    with pytest.raises(AnalysisException, match="already exists"):
+        labelling.score_frames(spark, painted_dir, painted_dir)
+
+
+def load_one_cell_detector():
+    return lambda pictures: np.ones((len(pictures), 845, 7)) * (np.arange(845) == 9)[:, None]
+
+
+def test_a_detector_can_be_named_on_the_command_line(spark, painted_dir):
+    option = f"--load-detector={__name__}:load_one_cell_detector"
+    cli.main(["score_frames", painted_dir, f"--output-dir={painted_dir}", option])
+    assert_same_rows(spark.read.parquet(f"{painted_dir}/frame_cells.parquet").select("frame", "cell"), [(2, 9)])
+
+
 def test_a_supplied_detector_sees_the_padded_square(spark, painted_dir):
     def detect(pictures):
         cells = np.zeros((len(pictures), 845, 7))

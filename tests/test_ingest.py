@@ -1,9 +1,11 @@
 """From folders of real files to tables, and on to answers, through the command line."""
 
 import json
+import struct
 from datetime import UTC, datetime
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -12,7 +14,7 @@ from kerbside.plans import labelling, tracking
 from kerbside.sources import files
 from kerbside.sources.logs import TRACK_LOG_FIELDS
 from kerbside.sources.tables import read_table
-from tests.support import assert_same_rows, records, text_lines
+from tests.support import assert_same_rows, picture_row, records, text_lines, write_tables
 
 LOG = (
     "    3,     1,     1,     1,  2, 90,   10,   20,  110,   80,    0,    0\r\n"
@@ -112,6 +114,49 @@ def test_worker_logs_are_ingested_per_worker(spark, tmp_path):
     assert_same_rows(merged, [(7, 1, 0, 2), (7, 2, 11, 5)])
 
 
+def test_merged_logs_become_detections(spark, awkward_dir, tmp_path):
+    merged = labelling.merge_worker_logs(spark, awkward_dir, str(tmp_path)).drop("worker")
+    ingest.ingest_detections(spark, f"{tmp_path}/videos", str(tmp_path))
+    detections = read_table(spark, str(tmp_path), "detections")
+    assert_same_rows(detections.where("is_moving = 1").select(*merged.columns), merged)
+
+
+def test_motion_masks_decide_whether_ingested_detections_move(spark, tmp_path):
+    motion = np.zeros((10, 20), np.uint8)
+    motion[:, 10:] = 255
+    still = picture_row(7, 1, np.zeros((10, 20, 3), np.uint8), motion=motion.tobytes())
+    data_dir = write_tables(tmp_path / "tables", frame_images=[still])
+    log = "1 2\n2 0 0 10 10 80\n2 10 0 20 10 80\n2 1\n2 0 0 10 10 80\n3 1\n"
+    cli.main(["ingest_detections", write_files(tmp_path / "in", {"7/boxes.log": log}), data_dir, "--names=boxes.log"])
+    flags = read_table(spark, data_dir, "detections").select("frame", "obj_id", "is_moving")
+    assert_same_rows(flags, [(1, 1, 0), (1, 2, 1), (2, 1, 1)])
+    set_aside = spark.read.parquet(f"{data_dir}/quarantine/detector_lines").select("line_text", "reason")
+    assert_same_rows(set_aside, [("3 1", "wrong_count")])
+
+
+def test_image_lists_are_ingested_with_the_sizes_of_their_pictures(spark, tmp_path):
+    # The pictures are made up for the test: bare headers, one of them cut off.
+    png = b"\x89PNG\r\n\x1a\n" + struct.pack(">I4sII", 13, b"IHDR", 640, 480)
+    thumbnail = b"\xff\xc0" + struct.pack(">HBHH", 7, 8, 1, 1)
+    jpeg = b"\xff\xd8\xff\xe1\x00\x0b" + thumbnail + b"\xff\xff\xc2" + struct.pack(">HBHH", 17, 8, 375, 500)
+    contents = {
+        "lists/boxes/2024_val.txt": "/images/b.jpg\r\n\r\n/images/a ü.png\n/images/cut.JPEG\n/images/gone.jpg",
+        "lists/kinds/2023.txt": "/images/b.jpg",
+        "lists/notes.txt": "/images/b.jpg",
+        "images/a ü.png": png,
+        "images/b.jpg": jpeg,
+        "images/cut.JPEG": jpeg[:20],
+    }
+    ingest.ingest_images(spark, write_files(tmp_path / "in", contents), str(tmp_path))
+    expected = [
+        (1, "/images/b.jpg", "boxes", 2024, "val", 500, 375),
+        (2, "/images/a ü.png", "boxes", 2024, "val", 640, 480),
+        (5, "/images/b.jpg", "kinds", 2023, None, 500, 375),
+    ]
+    assert_same_rows(read_table(spark, str(tmp_path), "images"), expected)
+    assert {row.image_id for row in records(spark.read.parquet(f"{tmp_path}/quarantine/images"))} == {3, 4}
+
+
 def test_raw_files_and_model_lists_are_ingested(spark, tmp_path):
     contents = {"a b/label.txt": "1 2\r\nü", "batch.bin": b"\x00\xff", "latin1.txt": b"\xfc"}
     ingest.ingest_raw_files(spark, write_files(tmp_path / "files", contents), str(tmp_path))

@@ -124,3 +124,27 @@ def test_the_learned_road_is_closer_to_the_real_one_than_the_stills_are(spark, s
     road_errors = [(roads[still.video_id] - colours(still.background)) ** 2 for still in held_out]
     still_errors = [(colours(still.pixels) - colours(still.background)) ** 2 for still in held_out]
     assert np.mean(road_errors) < 0.6 * np.mean(still_errors)
+
+
+@pytest.mark.parametrize("run_length", [4, 32])
+def test_motion_masks_mark_what_differs_from_the_neighbouring_stills(spark, data_dir, run_length):
+    expected = []
+    for frames in grouped(select(data_dir, "FROM frame_images ORDER BY frame"), "video_id").values():
+        count, runs = len(frames), -(-len(frames) // run_length)
+        for run in (frames[count * at // runs : count * (at + 1) // runs] for at in range(runs)):
+            shades = np.sort([colours(still.pixels) for still in run], axis=0)
+            road = (shades[(len(run) - 1) // 2] + shades[len(run) // 2]) // 2
+            for still in run:
+                moves = ((colours(still.pixels) - road) ** 2).sum(axis=1) >= 700
+                mask = bytes(255 * pixel for pixel in moves.tolist())
+                expected.append((still.video_id, still.frame, still.width, still.height, mask, float(moves.mean())))
+    assert_same_rows(stills.motion_masks(spark, data_dir, run_length), expected)
+
+
+def test_motion_masks_agree_with_those_of_the_cameras(spark, sample_dir):
+    made = {(row.video_id, row.frame): row.motion for row in records(stills.motion_masks(spark, sample_dir))}
+    held_out = select(sample_dir, "FROM frame_images")
+    ours = np.frombuffer(b"".join(made[still.video_id, still.frame] for still in held_out), np.uint8)
+    theirs = np.frombuffer(b"".join(still.motion for still in held_out), np.uint8)
+    assert np.mean(ours[theirs == 255] == 255) > 0.75
+    assert np.mean(ours[theirs == 0] == 0) > 0.75

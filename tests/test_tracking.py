@@ -8,7 +8,7 @@ import pytest
 
 from kerbside.operators.cleaning import clean_detections
 from kerbside.operators.staged_tracking import build_track_log
-from kerbside.operators.tracking import track_cars
+from kerbside.operators.tracking import LINKING, linking_input, track_cars, video_fold
 from kerbside.plans import labelling_sql, tracking, tracking_sql
 from kerbside.sources import logs
 from kerbside.sources.tables import read_tables
@@ -47,6 +47,24 @@ def test_a_parked_car_keeps_its_number_through_many_blocks(spark, tmp_path):
     assert Counter(row.car_id for row in records(tracking.track_vehicles(spark, folder))) == {0: 5, 1: 8994}
 
 
+def test_cars_that_park_for_good_are_not_handed_on_block_by_block(spark, tmp_path):
+    def parked(obj_id: int, x: int, start: int, stop: int) -> list[dict]:
+        return [box(1, frame, obj_id, x, 450, is_moving=int(frame < start + 9)) for frame in range(start, stop)]
+
+    passing = [box(1, frame, 1, 100 + 8 * (frame % 20), 100) for frame in range(1, 20_000) if frame % 20 < 10]
+    detections = passing + parked(2, 100, 5, 20_000) + parked(3, 400, 7000, 15_000)
+    folder = write_tables(tmp_path, detections=detections, videos=[video(1)])
+    fold = video_fold(LINKING, bits=5, run_up=20)
+    folded = guessed = fold.guess(linking_input(cleaned(spark, folder)))
+    repairs = list(fold.repairs(fold.seams(guessed), lambda blocks: guessed))
+    # Three passes join at most 16 of the 625 blocks in one task.
+    assert len(repairs) <= 3
+    for repair in repairs:
+        folded = repair.applied_to(folded)
+    in_one_block = video_fold(LINKING, bits=40, run_up=0).run(linking_input(cleaned(spark, folder)))
+    assert_same_rows(folded.select(*in_one_block.columns), in_one_block)
+
+
 def test_a_rerun_replaces_a_video_and_leaves_the_others(spark, tmp_path):
     def run(name: str, frames: dict[int, int]) -> None:
         rows = [box(video_id, frame, 1, 50, 50) for video_id, last in frames.items() for frame in range(last, 0, -1)]
