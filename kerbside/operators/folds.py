@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from kerbside.operators.joins import join_groups, lookup
 from kerbside.operators.ordered import counter_block, first_per, number_rows, running
-from kerbside.workspace import materialize, task_count
+from kerbside.workspace import materialize, snapshot, task_count
 
 SERIES_BLOCK_BITS = 16
 SERIES_RUN_UP = 2048
@@ -173,10 +173,11 @@ class BlockFold:
             broken = seams.where(F.col("entry_state") != F.col("handed"))
             if broken.isEmpty():
                 return
-            if not broken.where(F.col("blocks_ahead") >= HINTED_BLOCKS).isEmpty():
-                hints = self._hints(broken, hints)
+            far_from_end = broken.where(F.col("blocks_ahead") >= HINTED_BLOCKS)
+            if not far_from_end.isEmpty():
+                hints = self._hints(far_from_end, hints)
                 starts = self._guess_again(seams, hints, load)
-            stale = lookup(materialize(self._stale_blocks(starts, min(stretch_bits, 62))))
+            stale = lookup(snapshot(self._stale_blocks(starts, min(stretch_bits, 62))))
             repair = Repair(stale.select(*self.block_keys), self._redo(load(stale), stale))
             seams = Repair(repair.blocks, self.seams(repair.rows)).applied_to(seams.drop(*links))
             yield repair

@@ -39,13 +39,11 @@ def common_area(a: Rectangle, b: Rectangle) -> float:
     """The overlap of two rectangles as the tracker sees them, each centred on its (x_min, y_min)."""
     ax, ay, aw, ah = a
     bx, by, bw, bh = b
-    width = (aw + bw) / 2 - abs(ax - bx)
-    if width <= 0:
+    # Most pairs lie apart, so these two tests come first, and in whole numbers.
+    if (twice_width := aw + bw - 2 * abs(ax - bx)) <= 0 or (twice_height := ah + bh - 2 * abs(ay - by)) <= 0:
         return 0.0
-    height = (ah + bh) / 2 - abs(ay - by)
-    if height <= 0:
-        return 0.0
-    return max(min(width, aw, bw), 0) * max(min(height, ah, bh), 0)
+    width, height = min(twice_width / 2, aw, bw), min(twice_height / 2, ah, bh)
+    return width * height if width > 0 and height > 0 else 0.0
 
 
 def overlap(a: Rectangle, b: Rectangle) -> float:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbside.operators.ordered import number_rows
 from kerbside.operators.preferences import verdicts
 from kerbside.sources.annotations import OVERLAP_CLASSES
-from kerbside.workspace import materialize
+from kerbside.workspace import snapshot
 
 # Elo's system: the first rating, the most that a game can change it, and the lead that makes odds of ten to one.
 START_RATING, MAX_CHANGE, TENFOLD_LEAD = 1500.0, 32.0, 400.0
@@ -49,12 +49,12 @@ def replay(games: DataFrame) -> DataFrame:
 
     All games of a round use the ratings from before it, so a round is two joins and one aggregation.
     """
-    games = materialize(games)
+    games = snapshot(games.sortWithinPartitions("pass_no"))
     gains = F.array(*(F.sum(F.col("gains")[class_no]) for class_no in range(OVERLAP_CLASSES)))
     standings = games.sparkSession.createDataFrame([], "player bigint, gains array<double>, games bigint").limit(0)
     for (pass_no,) in sorted(games.select("pass_no").distinct().collect()):
         entries = standings.unionByName(_game_results(games.where(F.col("pass_no") == pass_no), standings))
-        standings = materialize(entries.groupBy("player").agg(gains.alias("gains"), F.sum("games").alias("games")))
+        standings = snapshot(entries.groupBy("player").agg(gains.alias("gains"), F.sum("games").alias("games")))
     ratings = F.transform("gains", lambda gain: START_RATING + gain)
     return standings.select(F.col("player").alias("image_id"), ratings.alias("ratings"), "games")
 

@@ -163,6 +163,8 @@ class _Frame:
                 self.tracks.append(seen.track)
 
     def match_rest(self) -> None:
+        if not any(seen.free for seen in self.vehicles):
+            return
         found = {seen.track for seen in self.vehicles}
         missing = [track for track in self.cars_first() if track not in found]
         missing_cars = {track: track.box for track in missing if track.car}

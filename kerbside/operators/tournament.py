@@ -21,7 +21,7 @@ from kerbside.functions import draws
 from kerbside.functions.numbers import part_of, quotient
 from kerbside.operators.ordered import number_rows
 from kerbside.operators.ratings import START_RATING, rating_change, replay
-from kerbside.workspace import materialize, task_count
+from kerbside.workspace import snapshot, task_count
 
 OPENING_ROUNDS, CLASS_ROUNDS, SHRINKING_ROUNDS, SECTIONS = 4, 100, 20, 10
 MAX_TASK_FIELD = 1_000_000
@@ -79,7 +79,7 @@ def _opening_games(players: DataFrame, seed: int) -> DataFrame:
 
 def _ranked(field: DataFrame) -> DataFrame:
     order = [F.desc("rating"), "image_id"]
-    return materialize(number_rows(field.select(*_PLAYER), ["class_no"], order, "rank", start=0))
+    return snapshot(number_rows(field.select(*_PLAYER), ["class_no"], order, "rank", start=0))
 
 
 def _play_round(field: DataFrame, current: Round, seed: int) -> DataFrame:

@@ -38,6 +38,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def snapshot(rows: DataFrame) -> DataFrame:
+    """`materialize` as a Parquet table, for rows that a loop joins with themselves. The table is left in place.
+
+    A checkpoint inherits the estimated size of its plan, which each such join squares; after a few dozen turns the
+    planner would choke on that number. A table has its true size, and lets filters skip most of it.
+    """
+    folder = f"{shared_folder(rows.sparkSession)}/snapshot-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """The width of stages that cost much per byte, which adaptive execution would merge too far."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)

@@ -9,7 +9,7 @@ from kerbside.sources.annotations import class_strengths
 from kerbside.sources.tables import read_images, read_table
 from kerbside.workspace import materialize
 from tests import by_hand
-from tests.support import assert_same_rows, grouped, records, select, text_lines
+from tests.support import assert_same_rows, grouped, records, select, text_lines, write_tables
 
 
 def players(spark, data_dir):
@@ -22,6 +22,16 @@ def test_ratings_equal_a_replay_game_by_game(spark, data_dir):
     assert_same_rows(pairs.elo_ratings(spark, data_dir), by_hand.elo(select(data_dir, played)))
 
 
+def test_a_long_series_of_games_can_be_replayed(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    games = [
+        {"image_id": 1, "partner_id": 2 + pass_no % 3, "pass_no": pass_no, "scores": rng.random(40).tolist()}
+        for pass_no in range(36)
+    ]
+    folder = write_tables(tmp_path, image_scores=[game | {"model_name": "judge"} for game in games])
+    assert_same_rows(pairs.elo_ratings(spark, folder), by_hand.elo(select(folder, "FROM image_scores")))
+
+
 def test_the_tournament_keeps_its_laws(spark, data_dir, tmp_path):
     result = pairs.elo_tournament(spark, data_dir, str(tmp_path))
     entrants = {row.image_id: row for row in records(players(spark, data_dir))}
