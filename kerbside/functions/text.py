@@ -1,9 +1,11 @@
 """Lines, tokens and numbers in the text formats. Every pattern runs in time linear in the text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbside.functions.arrays import bind, leading
+from kerbside.functions.arrays import leading
 
 # The lexical rules that all text formats share.
 SPACE = r"[ \t\r\n]"
@@ -84,12 +86,7 @@ def without_spaces(text: Column, characters: str = " \t\n") -> Column:
 
 def replace_first(text: Column, old: str, new: str) -> Column:
     """The text with only the first occurrence of `old` replaced."""
-
-    def splice(bound: Column) -> Column:
-        at = F.instr(bound, old)
-        return F.when(at > 0, F.overlay(bound, F.lit(new), at, len(old))).otherwise(bound)
-
-    return bind(text, splice)
+    return F.array_join(F.split(text, re.escape(old), 2), new)
 
 
 def code_numbers(code: Column, length: int) -> Column:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import arrays
+from kerbside.operators.joins import join_groups
+from kerbside.workspace import materialize
 
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def describe_vectors(embeddings: DataFrame) -> DataFrame:
 
 def mean_vectors(vectors: DataFrame, length: int) -> DataFrame:
     """The `mean` vector of each label. Positions are summed before the shuffle, so a large label costs no more."""
-    means = (F.sum(F.col("embedding")[at]) / F.count("*") for at in range(length))
+    means = (F.expr(f"sum(embedding[{at}]) / count(*)") for at in range(length))
     return vectors.groupBy("label").agg(F.array(*means).alias("mean"))
 
 
@@ -37,7 +39,7 @@ def distances_to_mean(embeddings: DataFrame, length: int = 64, stride: int = 10)
     """How far each labelled vector of this length lies from its label's mean, in full and at a stride."""
     vectors = finite_vectors(embeddings).where(F.col("label").isNotNull() & (F.size("embedding") == length))
     vector, mean = F.col("vector"), F.col("mean")
-    return vectors.join(mean_vectors(vectors, length), "label").select(
+    return join_groups(vectors, materialize(mean_vectors(vectors, length)), ["label"]).select(
         "vec_id",
         "label",
         arrays.distance(vector, mean).alias("distance"),

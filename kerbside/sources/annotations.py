@@ -37,7 +37,8 @@ def _readable(raw_files: DataFrame) -> DataFrame:
 
 def with_file(images: DataFrame, raw_files: DataFrame, rule: paths.PathRule) -> DataFrame:
     """Images with the `file_path` that a folder convention gives and that file's `body`, null if unreadable."""
-    return _join_file(images, _readable(raw_files), rule, "left")
+    # An outer join could only broadcast the files, and their text compresses too well to trust its stored size.
+    return _join_file(images, _readable(raw_files).hint("merge"), rule, "left")
 
 
 def with_readable_file(images: DataFrame, raw_files: DataFrame, rule: paths.PathRule) -> DataFrame:
