@@ -210,7 +210,11 @@ class BlockFold:
         hinted, run_ups = (self._dealt(side).groupBy(*self.block_keys) for side in (hinted, run_ups))
         schema = seams.select(*self.block_keys, F.col("handed").alias("guess")).schema.toNullable()
         guesses = hinted.cogroup(run_ups).applyInArrow(lambda seam, run_up: self._new_guess(seam, run_up), schema)
-        return seams.join(guesses, self.block_keys, "left").withColumn("handed", F.coalesce("guess", "handed"))
+        guesses = guesses.union(hints.select(*self.keys, "hint_block", "hint"))
+        # What a block with a new start handed on is out of date, so its successor waits for the next pass.
+        waits = F.lag("guess").over(Window.partitionBy(*self.keys).orderBy("block")).isNotNull()
+        handed = F.coalesce("guess", F.when(waits, F.col("entry_state")), "handed")
+        return seams.join(guesses, self.block_keys, "left").withColumn("handed", handed)
 
     def _new_guess(self, seam: pa.Table, run_up: pa.Table) -> pa.Table:
         """One block's `guess`, null if the new hint changes nothing or the block's state was handed to it."""

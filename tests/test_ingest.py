@@ -1,6 +1,7 @@
 """From folders of real files to tables, and on to answers, through the command line."""
 
 import json
+import shutil
 import struct
 from datetime import UTC, datetime
 from pathlib import Path
@@ -14,7 +15,7 @@ from kerbside.plans import labelling, tracking
 from kerbside.sources import files
 from kerbside.sources.logs import TRACK_LOG_FIELDS
 from kerbside.sources.tables import read_table
-from tests.support import assert_same_rows, picture_row, records, text_lines, write_tables
+from tests.support import assert_same_rows, picture_row, records, text_lines, video, write_tables
 
 LOG = (
     "    3,     1,     1,     1,  2, 90,   10,   20,  110,   80,    0,    0\r\n"
@@ -134,6 +135,25 @@ def test_motion_masks_decide_whether_ingested_detections_move(spark, tmp_path):
     assert_same_rows(set_aside, [("3 1", "wrong_count")])
 
 
+def test_the_commands_lead_from_stills_to_a_search(spark, sample_dir, tmp_path):
+    def still(frame: int) -> dict:
+        picture = np.full((208, 416, 3), 100, np.uint8)
+        picture[58:86, 98 + frame // 4 : 124 + frame // 4] = (220, 30, 30)
+        return picture_row(1, frame, picture, motion=((picture[..., 0] > 200) * np.uint8(255)).tobytes())
+
+    catalogue = [video(1, width=416, height=208)]
+    data, out = write_tables(tmp_path, frame_images=map(still, range(1, 11)), videos=catalogue), f"{tmp_path}/results"
+    shutil.copyfile(f"{sample_dir}/model_lists.parquet", tmp_path / "model_lists.parquet")
+    cli.main(["score_frames", data, "--output-dir", data])
+    cli.main(["label_frames", data, "--output-dir", out])
+    cli.main(["ingest_detections", f"{out}/videos", data])
+    cli.main(["track_vehicles_full", data, "--output-dir", out])
+    cli.main(["ingest_track_logs", f"{out}/videos", data])
+    cli.main(["car_search", data, "--output-dir", out])
+    (found,) = json.loads("".join(text_lines(Path(out) / "answer")))
+    assert (found["car_id"], found["is_moving"], found["start_frame"], found["last_frame"]) == (1, 1, 6, 10)
+
+
 def test_image_lists_are_ingested_with_the_sizes_of_their_pictures(spark, tmp_path):
     # The pictures are made up for the test: bare headers, one of them cut off.
     png = b"\x89PNG\r\n\x1a\n" + struct.pack(">I4sII", 13, b"IHDR", 640, 480)

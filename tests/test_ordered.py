@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kerbside.operators import folds, ordered
+from kerbside.operators.cars import THINNING
 from kerbside.plans import cars, cars_sql, overlaps, overlaps_sql, series, series_sql
 from tests.support import assert_same_rows, sql_result
 
@@ -70,6 +71,15 @@ def test_a_rule_that_never_forgets_is_repaired_in_few_passes(rows, tiny_batches)
     assert len(list(fold.repairs(fold.seams(guessed), lambda blocks: guessed))) <= 7
 
 
+def test_the_trace_of_a_parked_car_is_repaired_in_one_pass(spark):
+    rng = random.Random(1)
+    centres = [(1, frame, min(30 * frame, 150) + rng.randint(0, 1), 40) for frame in range(3000)]
+    fold = folds.BlockFold(THINNING, ["car_id"], ["frame"], bits=4, run_up=4)
+    guessed = fold.guess(spark.createDataFrame(centres, "car_id int, frame bigint, x int, y int"))
+    (repair,) = fold.repairs(fold.seams(guessed), lambda blocks: guessed)
+    assert_same_rows(repair.applied_to(guessed).where("kept").select("frame"), [(frame,) for frame in range(6)])
+
+
 @pytest.mark.parametrize(
     "job, statement",
     [
