@@ -7,11 +7,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm import corpus, ragged
-from kerbside.llm.vocabularies import TOKEN, Encoder, per_worker
+from kerbside.llm.vocabularies import TOKEN, TOKEN_BYTES, Encoder, per_worker
 
 SEQUENCE_TOKENS = 2048
 
@@ -134,3 +134,15 @@ def pack_sequences(
 
     pool = F.pmod(F.xxhash64("doc_id", "start"), F.lit(math.ceil(load / pool_bytes)))
     return corpus.map_texts(rows, cut, _PIECES).withColumn("pool", pool).groupBy("pool").applyInArrow(pack, _SEQUENCES)
+
+
+def placed_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of `pack_sequences`, with the `token_ids` that stand at its place and their CRC-32."""
+
+    def filled(piece: Column) -> Column:
+        first, length = (TOKEN_BYTES * piece[name].cast("int") for name in ("offset", "length"))
+        return piece.withField("token_ids", F.substring("token_ids", first + 1, length))
+
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", filled)))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")

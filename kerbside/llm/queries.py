@@ -5,7 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.llm import decontamination, packing, repeats, secret_scan, spans, token_counts, token_files
+from kerbside.llm import (
+    decontamination,
+    fertility,
+    jaccard_join,
+    packing,
+    quality,
+    repeats,
+    secret_scan,
+    spans,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from kerbside.llm.vocabularies import TOKEN_BYTES, vocabulary_path
 from kerbside.sources.tables import read_table, read_tables
 from kerbside.workspace import output_folder
@@ -13,6 +25,18 @@ from kerbside.workspace import output_folder
 TOKENIZER = "word_bpe_49k.json"
 FILE_END_ID = 2
 PACKING_END_ID = 1
+FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
+
+# The documents have no address: their source stands for the host, and its language sections for the paths.
+SITE_LEVELS = ("source", "lang")
+
+# One in this many documents is kept out of the toxicity model's training, to judge it by.
+HOLD_OUT_ONE_IN = 5
+
+
+def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One column of the table `labels`, as `doc_id` and `label`."""
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
 
 
 def _listed(findings: Column, rules: Sequence[secret_scan.Rule]) -> Column:
@@ -73,6 +97,26 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the least id of its group of copies and near copies."""
+    return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def fertility_verdicts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Judge each document by plain counts, and by how its tokens compare with those of its language."""
+    paths = [vocabulary_path(name, tokenizer_dir) for name in FERTILITY_VOCABULARIES]
+    verdicts = fertility.apply_quality_rules(read_table(spark, data_dir, "documents"), paths)
+    measures = (measure.name for measure in fertility.MEASURES)
+    reasons = F.array_join("out_of_band", ",").alias("out_of_band")
+    return verdicts.select("doc_id", *fertility.COUNTS, "base_failed", "kept", "script", *measures, reasons)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality from its text and the record of its source, and say whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.classify_quality(docs, read_labels(spark, data_dir, "quality"), SITE_LEVELS)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from each document the passages of earlier ones, and report how much goes and a digest of the rest."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
@@ -84,18 +128,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def piece_places(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with a checksum of the ids that stand at its place."""
-
-    def checked(piece: Column) -> Column:
-        first, length = (TOKEN_BYTES * piece[name].cast("int") for name in ("offset", "length"))
-        return piece.withField("ids_crc32", F.crc32(F.substring("token_ids", first + 1, length)))
-
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", checked)))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity. The labels of the documents marked `held_out` are not learned from."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_ONE_IN == 0
+    model = toxicity.train_toxicity(docs, read_labels(spark, data_dir, "toxic").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_hits")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the corpus into training sequences, and list where each piece of each document lies."""
     docs = read_table(spark, data_dir, "documents")
-    return piece_places(packing.pack_sequences(docs, vocabulary_path(TOKENIZER, tokenizer_dir), PACKING_END_ID))
+    sequences = packing.pack_sequences(docs, vocabulary_path(TOKENIZER, tokenizer_dir), PACKING_END_ID)
+    return packing.placed_pieces(sequences).drop("token_ids")
