@@ -84,7 +84,7 @@ def _split_by_later_grams(data: np.ndarray, runs: _Runs, window: int) -> _Runs:
 def _context_rows(
     runs: _Runs, padded: np.ndarray, bounds: np.ndarray, doc_ids: np.ndarray, window: int, n_groups: int
 ) -> pa.Table:
-    """Each distinct text of the runs once, for the earliest document that has it.
+    """Each distinct text of the ordered runs once, for the earliest document that has it.
 
     Its places in later documents are repeats for certain, and go on as spans without `context`.
     """
@@ -137,6 +137,7 @@ def _crowded_contexts(window: int, n_groups: int, hot_anchor: int, shard: pa.Tab
     totals = totals_of(runs.keys)[:, 0]
     hot = _split_by_later_grams(data, runs.take(totals >= hot_anchor), window)
     crowded = _Runs(*map(np.concatenate, zip(runs.take((totals > 1) & (totals < hot_anchor)), hot)))
+    crowded = crowded.take(np.argsort(crowded.firsts, kind="stable"))
     padded, doc_ids = np.pad(data, (0, 2 * window)), shard["doc_id"].to_numpy()
     steps = (crowded.take(slice(at, at + _STEP)) for at in range(0, len(crowded.keys) + 1, _STEP))
     return pa.concat_tables(_context_rows(step, padded, bounds, doc_ids, window, n_groups) for step in steps)
