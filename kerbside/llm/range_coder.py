@@ -4,10 +4,10 @@ The block is cut into lanes that advance together, one id per step, so that each
 Every lane has its own coder; all share one model, which starts empty and learns after each step. It mixes
 
 - order 0: how often each id has come so far,
-- order 1: the id that usually follows the last id,
-- order 2: the id that usually follows the last two ids,
+- order 1: the id that last followed the previous id,
+- order 2: the id that last followed the previous two ids,
 
-with weights that are learned too: how often each order was right when it was as confident as it is now.
+with weights that are learned too: how often each order was right when its recent record was what it is now.
 """
 
 import zlib
@@ -16,30 +16,34 @@ import numpy as np
 
 from kerbside.llm import ragged
 
-LANE_LENGTH = 512
+LANE_LENGTH = 500
 
 WEIGHT_BITS = 10
-FREQUENCY_BITS = 20
-MAX_ALPHABET = 1 << (FREQUENCY_BITS - 1)
-CONFIDENCE_BITS = 3
-ORDER_2_SLOTS = 1 << 18
+MAX_FREQUENCY_BITS = 20
+MAX_ALPHABET = 1 << (MAX_FREQUENCY_BITS - 1)
+RECORD_BITS = 5
+ORDER_2_SLOTS = 1 << 17
 REFRESH_STEPS = 64
 
-_SURE = (1 << CONFIDENCE_BITS) - 1
-_SITUATIONS = 2 << (2 * CONFIDENCE_BITS)
-_TOTAL_BITS = np.uint64(WEIGHT_BITS + FREQUENCY_BITS)
+_RECORD_MASK = (1 << RECORD_BITS) - 1
+_SITUATIONS = 2 << (2 * RECORD_BITS)
 _DIGIT_BITS = np.uint64(32)
 _DIGIT_MASK = np.uint64(0xFFFFFFFF)
 _LENGTH_BYTES = 4
 
 
 class _Model:
-    """Gives every symbol a share of 2 ** 30. All arithmetic is on integers, so that any machine can decode."""
+    """Gives every symbol a share of 2 ** `total_bits`. All arithmetic is on integers, so any machine can decode.
+
+    Arrays with two rows hold order 1 and order 2.
+    """
 
     def __init__(self, n_symbols: int, n_lanes: int):
-        # An entry is a guessed symbol followed by the bits of its confidence.
-        self._tables = (np.zeros(n_symbols, np.int32), np.zeros(ORDER_2_SLOTS, np.int32))
-        self._slots = (np.zeros(n_lanes, np.int64), np.zeros(n_lanes, np.int64))
+        self._frequency_bits = min(n_symbols.bit_length() + 4, MAX_FREQUENCY_BITS)
+        self.total_bits = np.uint64(WEIGHT_BITS + self._frequency_bits)
+        # An entry is a guessed symbol, and then a bit for each of the last times: whether the guess was right.
+        self._table = np.zeros(ORDER_2_SLOTS + n_symbols, np.int32)
+        self._slots = np.zeros((2, n_lanes), np.int64)
         self._unguessed = np.zeros(n_symbols, np.int64)
         self._outcomes = np.tile([2, 1, 1], (_SITUATIONS, 1))
         self._recent, self._steps = [], 0
@@ -50,60 +54,55 @@ class _Model:
         """Work the recent steps into the order-0 frequencies and the mixing weights."""
         n_symbols = len(self._unguessed)
         if self._recent:
-            symbols, situations, right_order = map(np.concatenate, zip(*self._recent))
-            self._unguessed += np.bincount(symbols[right_order == 0], minlength=n_symbols)
-            self._outcomes += np.bincount(3 * situations + right_order, minlength=3 * _SITUATIONS).reshape(-1, 3)
+            by_symbol, by_situation = map(np.concatenate, zip(*self._recent))
+            self._unguessed += np.bincount(by_symbol, minlength=3 * n_symbols)[::3]
+            self._outcomes += np.bincount(by_situation, minlength=3 * _SITUATIONS).reshape(-1, 3)
             self._recent = []
         counts = 4 * self._unguessed + 1
-        self._frequencies = 1 + counts * ((1 << FREQUENCY_BITS) - n_symbols) // counts.sum()
-        self._below = ragged.bounds_of(self._frequencies)
+        self._frequencies = (1 + counts * ((1 << self._frequency_bits) - n_symbols) // counts.sum()).astype(np.int32)
+        self._below = ragged.bounds_of(self._frequencies).astype(np.int32)
         self._symbol_at = None
-        shares = self._outcomes * ((1 << WEIGHT_BITS) - 1) // self._outcomes.sum(axis=1, keepdims=True)
-        self._weights = (1 << WEIGHT_BITS) - shares[:, 1] - shares[:, 2]
-        self._bonuses = (shares[:, 1] << FREQUENCY_BITS, shares[:, 2] << FREQUENCY_BITS)
+        shares = (self._outcomes.T[1:] * ((1 << WEIGHT_BITS) - 1) // self._outcomes.sum(axis=1)).astype(np.int32, "C")
+        self._bonuses = shares << self._frequency_bits
 
     def _predict(self) -> None:
-        first, second = self._entries = [table.take(slots) for table, slots in zip(self._tables, self._slots)]
-        self._guesses = [(entry >> CONFIDENCE_BITS).astype(np.int64) for entry in self._entries]
-        confidences = (first & _SURE) << (CONFIDENCE_BITS + 1) | (second & _SURE) << 1
-        self._situation = (confidences | (self._guesses[0] == self._guesses[1])).astype(np.int64)
-        self._weight = self._weights.take(self._situation)
-        self._bonus = [bonuses.take(self._situation) for bonuses in self._bonuses]
-
-    def intervals(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and width of each lane's symbol: its order-0 share, widened by each order that guessed it."""
-        starts = self._weight * self._below.take(symbols)
-        widths = self._weight * self._frequencies.take(symbols)
-        for guess, bonus in zip(self._guesses, self._bonus):
-            starts += bonus * (guess < symbols)
-            widths += bonus * (guess == symbols)
-        return starts.view(np.uint64), widths.view(np.uint64)
+        entries = self._table.take(self._slots)
+        self._guesses, self._records = entries >> RECORD_BITS, entries & _RECORD_MASK
+        agree = self._guesses[0] == self._guesses[1]
+        self._situation = (self._records[0] << RECORD_BITS | self._records[1]) << 1 | agree
+        self._bonus = self._bonuses.take(self._situation, axis=1)
+        self._weight = (1 << WEIGHT_BITS) - ((self._bonus[0] + self._bonus[1]) >> self._frequency_bits)
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds each lane's point: take the two bonuses out, and order 0 remains."""
         if self._symbol_at is None:
             self._symbol_at = np.repeat(np.arange(len(self._frequencies), dtype=np.int32), self._frequencies)
-        (first, second), (first_bonus, second_bonus) = self._guesses, self._bonus
-        first_start = self._weight * self._below.take(first) + second_bonus * (second < first)
-        second_start = self._weight * self._below.take(second) + first_bonus * (first <= second)
-        rest = points - np.minimum(np.maximum(points - first_start, 0), first_bonus)
-        rest -= np.minimum(np.maximum(points - second_start, 0), second_bonus)
-        return self._symbol_at.take(rest.astype(np.uint32) // self._weight.astype(np.uint32)).astype(np.int64)
-
-    def learn(self, symbols: np.ndarray) -> None:
-        """A right guess gains confidence, a wrong one loses it, and one without any gives way to what came."""
-        hits = [guess == symbols for guess in self._guesses]
-        newcomers = (symbols << CONFIDENCE_BITS).astype(np.int32)
-        for table, slots, entries, hit in zip(self._tables, self._slots, self._entries, hits):
-            confidence = entries & _SURE
-            kept = entries + (hit & (confidence < _SURE)) - ~hit
-            table[slots] = kept + (newcomers - kept) * (~hit & (confidence == 0))
-        self._recent.append((symbols, self._situation, np.maximum(hits[0], hits[1] * np.int8(2))))
-        self._slots = (symbols, (self._slots[0] * 40503 + symbols) & (ORDER_2_SLOTS - 1))
+        into_bonus = points - self._weight * self._below.take(self._guesses)
+        into_bonus[0] -= self._bonus[1] * (self._guesses[1] < self._guesses[0])
+        into_bonus[1] -= self._bonus[0] * (self._guesses[0] <= self._guesses[1])
+        passed = np.minimum(np.maximum(into_bonus, np.zeros_like(into_bonus)), self._bonus)
+        return self._symbol_at.take((points - passed[0] - passed[1]).view(np.uint32) // self._weight.view(np.uint32))
+
+    def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Learn from each lane's symbol, and return the start and width that its interval had.
+
+        That is its order-0 share, widened by the bonus of each order that guessed it.
+        """
+        places, hits = symbols.astype(np.int64), self._guesses == symbols
+        before, own = self._bonus * (self._guesses < symbols), self._bonus * hits
+        starts = self._weight * self._below.take(places) + before[0] + before[1]
+        widths = self._weight * self._frequencies.take(places) + own[0] + own[1]
+
+        self._table[self._slots.ravel()] = (symbols << RECORD_BITS | (self._records << 1) & _RECORD_MASK | hits).ravel()
+        right_order = np.maximum(hits[0].view(np.int8), 2 * hits[1].view(np.int8)).astype(np.int32)
+        self._recent.append((3 * symbols + right_order, 3 * self._situation + right_order))
+        self._slots[1] = (self._slots[0] * 40503 + places) & (ORDER_2_SLOTS - 1)
+        self._slots[0] = places + ORDER_2_SLOTS
         self._steps += 1
         if self._steps % REFRESH_STEPS == 0 or self._steps.bit_count() == 1:
             self._refresh()
         self._predict()
+        return starts.astype(np.uint64), widths.astype(np.uint64)
 
 
 def _lane_shape(n_ids: int) -> tuple[int, int]:
@@ -114,30 +113,30 @@ def _lane_shape(n_ids: int) -> tuple[int, int]:
 def _encode_lanes(steps: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
     """The 32-bit digits of all lanes, one lane after the other, and how many each has."""
     n_steps, n_lanes = steps.shape
-    model = _Model(n_symbols, n_lanes)
-    low, carry = np.zeros(n_lanes, np.uint64), np.zeros(n_lanes, np.uint64)
-    extent = ~low
-    digits, is_due = np.empty((n_steps + 2, n_lanes), np.uint64), np.ones((n_steps + 2, n_lanes), bool)
-    for step in range(n_steps):
-        symbols = steps[step].astype(np.int64)
-        starts, widths = model.intervals(symbols)
-        unit = extent >> _TOTAL_BITS
-        raised = low + unit * starts
-        carry += raised < low
-        extent = unit * widths
-        narrow = is_due[step] = extent <= _DIGIT_MASK
-        digits[step] = carry << _DIGIT_BITS | raised >> _DIGIT_BITS
-        shift = narrow * _DIGIT_BITS
-        low, extent, carry = raised << shift, extent << shift, carry >> shift
-        model.learn(symbols)
-    digits[n_steps:] = carry << _DIGIT_BITS | low >> _DIGIT_BITS, low & _DIGIT_MASK
-
-    # A digit's 33rd bit is a carry into the digit before it. The first digit of a lane never has one.
-    stream = digits.T[is_due.T]
+    model, room = _Model(n_symbols, n_lanes), n_steps + 2
+    low, extent = np.zeros(n_lanes, np.uint64), ~np.zeros(n_lanes, np.uint64)
+    digits, firsts = np.empty(n_lanes * room, np.uint64), np.arange(n_lanes) * room
+    cursors = firsts.copy()
+    for symbols in steps:
+        unit = extent >> model.total_bits
+        starts, widths = model.advance(symbols)
+        rise, extent = unit * starts, unit * widths
+        low += rise
+        digits[cursors[np.flatnonzero(low < rise)] - 1] += np.uint64(1)
+        narrow = np.flatnonzero(extent <= _DIGIT_MASK)
+        digits[cursors[narrow]] = low[narrow] >> _DIGIT_BITS
+        cursors[narrow] += 1
+        low[narrow] <<= _DIGIT_BITS
+        extent[narrow] <<= _DIGIT_BITS
+    digits[cursors], digits[cursors + 1] = low >> _DIGIT_BITS, low & _DIGIT_MASK
+
+    # A digit that has taken a carry may overflow into the one before it. The first digit of a lane never does.
+    digit_counts = cursors + 2 - firsts
+    stream = digits[ragged.ranges(firsts, digit_counts)]
     while (carries := stream >> _DIGIT_BITS).any():
         stream &= _DIGIT_MASK
         stream[:-1] += carries[1:]
-    return stream, is_due.sum(axis=0)
+    return stream, digit_counts
 
 
 def _decode_lanes(stream: np.ndarray, digit_counts: np.ndarray, n_steps: int, n_symbols: int) -> np.ndarray:
@@ -145,19 +144,18 @@ def _decode_lanes(stream: np.ndarray, digit_counts: np.ndarray, n_steps: int, n_
     model = _Model(n_symbols, n_lanes)
     firsts = ragged.bounds_of(digit_counts)[:-1]
     value = stream[firsts].astype(np.uint64) << _DIGIT_BITS | stream[firsts + 1]
-    extent, cursor = ~np.zeros(n_lanes, np.uint64), firsts + 2
+    extent, cursors = ~np.zeros(n_lanes, np.uint64), firsts + 2
     steps = np.empty((n_steps, n_lanes), np.int32)
-    for step in range(n_steps):
-        unit = extent >> _TOTAL_BITS
-        symbols = steps[step] = model.symbols_at((value // unit).view(np.int64))
-        starts, widths = model.intervals(symbols)
+    for symbols in steps:
+        unit = extent >> model.total_bits
+        symbols[:] = model.symbols_at((value // unit).astype(np.int32))
+        starts, widths = model.advance(symbols)
+        value -= unit * starts
         extent = unit * widths
-        narrow = extent <= _DIGIT_MASK
-        shift = narrow * _DIGIT_BITS
-        value = (value - unit * starts) << shift | stream.take(cursor, mode="clip") * narrow
-        extent <<= shift
-        cursor += narrow
-        model.learn(symbols)
+        narrow = np.flatnonzero(extent <= _DIGIT_MASK)
+        value[narrow] = value[narrow] << _DIGIT_BITS | stream[cursors[narrow]]
+        cursors[narrow] += 1
+        extent[narrow] <<= _DIGIT_BITS
     return steps
 
 

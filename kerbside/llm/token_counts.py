@@ -67,8 +67,8 @@ class TokenCounter:
         self._normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._cut = tokenizer.pre_tokenizer.pre_tokenize_str
         # Words that differ only in case or punctuation share their pieces, so these are remembered as well.
-        self._count_pieces = WordMemo(lambda pieces: map(self._count_piece, pieces), MAX_REMEMBERED_WORDS)
-        self._count_units = WordMemo(self._count_new_units)
+        self._count_pieces = WordMemo(lambda pieces: map(self._count_piece, pieces), MAX_REMEMBERED_WORDS * 2 // 3)
+        self._count_units = WordMemo(self._count_new_units, MAX_REMEMBERED_WORDS * 2 // 3)
 
     def _count_piece(self, piece: str) -> int:
         symbols = [*piece[:-1], piece[-1] + self._word_end]

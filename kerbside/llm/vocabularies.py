@@ -2,6 +2,8 @@
 
 import itertools
 import os
+import re
+import string
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -9,7 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
+from kerbside.llm import ragged
 from kerbside.llm.words import WordMemo, Words, split_words, whole_texts
 
 # Token ids in binary columns and checksums: little-endian unsigned 32-bit integers.
@@ -17,7 +21,11 @@ TOKEN = "<u4"
 TOKEN_BYTES = 4
 
 MAX_VOCABULARY_BYTES = 64 << 20
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 1024
+
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_STOPS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+[{_STOPS}]?")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -56,6 +64,43 @@ def unit_splitter(tokenizer: Tokenizer) -> Callable[[pa.Array], Words]:
     return split_words if whole == list(itertools.chain(*parts)) else whole_texts
 
 
+def _encode_fully(tokenizer: Tokenizer, units: list[str]) -> list[bytes]:
+    encodings = tokenizer.encode_batch_fast(units, add_special_tokens=False)
+    return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
+
+
+class _PlainWords:
+    """Hands words of Latin-1 letters, with at most one stop after them, straight to the library's model.
+
+    Two thirds of the library's time go into normalising and splitting, which for such words is a fixed spelling of
+    each character. That holds for vocabularies that mark word ends; `applies` says whether a trial bore it out.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        word_end = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self.applies = bool(word_end and tokenizer.normalizer and tokenizer.pre_tokenizer)
+        if not self.applies:
+            return
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
+        self._ends_piece = np.zeros(tokenizer.get_vocab_size(), bool)
+        self._ends_piece[[at for token, at in tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
+        self._spellings = {ord(" "): " "}
+        for character in _LETTERS + _STOPS:
+            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(character))
+            self._spellings[ord(character)] = " " * (character in _STOPS) + "".join(piece for piece, _ in pieces)
+        trial = [f"{letter}he{letter}{stop}" for letter in _LETTERS for stop in ("", *_STOPS)]
+        self.applies = list(self.encode(trial)) == _encode_fully(tokenizer, trial)
+
+    def encode(self, words: list[str]) -> np.ndarray:
+        """The ids of each word, as bytes."""
+        (encoding,) = self._bare.encode_batch_fast([" ".join(words).translate(self._spellings)])
+        ids = np.array(encoding.ids, TOKEN)
+        piece_bounds = np.append(0, np.flatnonzero(self._ends_piece[ids]) + 1)
+        n_pieces = np.fromiter((1 + (word[-1] in _STOPS) for word in words), np.int64, len(words))
+        return ragged.to_binary(ids, piece_bounds[ragged.bounds_of(n_pieces)]).to_numpy(zero_copy_only=False)
+
+
 class Encoder:
     """The ids that the `tokenizers` library gives a text without special tokens, followed by `end_id`."""
 
@@ -63,12 +108,16 @@ class Encoder:
         self._end_id = end_id
         self._tokenizer = load_tokenizer(content)
         self._split = unit_splitter(self._tokenizer)
+        self._plain = _PlainWords(self._tokenizer)
         self._encode_units = WordMemo(self._encode)
 
     def _encode(self, units: list[str]) -> Iterator[bytes]:
         for some in itertools.batched(units, _WORDS_PER_CALL):
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, TOKEN).tobytes()
+            plain = list(filter(_PLAIN_WORD.fullmatch, some)) if self._plain.applies else []
+            known = dict(zip(plain, self._plain.encode(plain))) if plain else {}
+            others = [unit for unit in some if unit not in known]
+            known.update(zip(others, _encode_fully(self._tokenizer, others)))
+            yield from map(known.get, some)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and their bounds."""

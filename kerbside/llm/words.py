@@ -14,7 +14,7 @@ from kerbside.llm import ragged
 LOWER_CASE = bytes(range(256)).lower()
 ALPHANUMERIC = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in LOWER_CASE)
 
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_WORDS = 1_500_000
 MAX_REMEMBERED_LENGTH = 40
 
 
