@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -73,7 +73,8 @@ class _Vocabulary:
         else:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
             self.is_raw_byte = np.zeros(max(ranks.values()) + 1, bool)
-            self.is_raw_byte[[rank for token, rank in ranks.items() if "�" in token.decode(errors="replace")]] = True
+            fragments = [rank for token, rank in ranks.items() if "\ufffd" in token.decode(errors="replace")]
+            self.is_raw_byte[fragments] = True
             encoding = tiktoken.Encoding(path, pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
             self._encode = lambda words: (encoding.encode_ordinary(f" {word}") for word in words)
         self._records = WordMemo(self._encode_new, capacity)
@@ -174,6 +175,10 @@ def measure_texts(docs: DataFrame, vocabulary_paths: Sequence[str]) -> DataFrame
     return corpus.map_texts(rows, lambda batch: gauge()(batch), ", ".join(columns)).withColumn("base_failed", failed)
 
 
+def _band(low: Column, high: Column) -> Column:
+    return F.struct(low.alias("low"), high.alias("high"))
+
+
 def learn_bands(measured: DataFrame) -> DataFrame:
     """For each `script` and `lang`, the `bands` (`low`, `high`) of the measures, in their order.
 
@@ -195,12 +200,12 @@ def learn_bands(measured: DataFrame) -> DataFrame:
     slack_above = F.lit([measure.slack_above for measure in MEASURES])[F.col("pos")]
     low = median - F.greatest(BAND_REACH * (median - lower), slack_below)
     high = median + F.greatest(BAND_REACH * (upper - median), slack_above)
-    in_order = F.sort_array(F.collect_list(F.struct("pos", F.struct(low.alias("low"), high.alias("high")).alias("band"))))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", _band(low, high).alias("band"))))
     founded = quartiles.where(F.col("n_docs") >= MIN_BAND_DOCUMENTS)
     learned = snapshot(founded.groupBy("script", "lang").agg(in_order["band"].alias("own")))
 
     of_script = learned.where("lang IS NULL").select("script", F.col("own").alias("of_script"))
-    defaults = (F.struct(F.lit(one.default_low).alias("low"), F.lit(one.default_high).alias("high")) for one in MEASURES)
+    defaults = (_band(F.lit(one.default_low), F.lit(one.default_high)) for one in MEASURES)
     groups = measured.select("script", "lang").distinct()
     chosen = groups.join(learned, ["script", "lang"], "left").join(of_script, "script", "left")
     return chosen.select("script", "lang", F.coalesce("own", "of_script", F.array(*defaults)).alias("bands"))

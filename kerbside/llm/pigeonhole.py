@@ -100,7 +100,8 @@ def entries(percent: int, sets: pa.Table, totals_of: Callable[[np.ndarray], np.n
     found = _signatures(sets, percent)
     n_segments, of_token = len(found.subsets), found.token_segments
     totals = totals_of(np.concatenate([found.subsets, found.neighbours])).astype(np.int64)
-    equal, longer, shorter = totals[:n_segments, SUBSET] - 1, totals[:n_segments, NEIGHBOUR], totals[n_segments:, SUBSET]
+    equal, longer = totals[:n_segments, SUBSET] - 1, totals[:n_segments, NEIGHBOUR]
+    shorter = totals[n_segments:, SUBSET]
     one_apart = longer + np.bincount(of_token, shorter, n_segments).astype(np.int64)
 
     differences = np.minimum(_max_difference(sizes, percent), shared * (100 - percent) // percent) - (sizes - shared)

@@ -156,7 +156,8 @@ def classify_quality(
     levels = [f"level_{depth}" for depth in range(len(site))]
     named = (F.concat_ws("", level).alias(name) for level, name in zip(site, levels))
     schema = ", ".join(["doc_id bigint", *(f"{name} string" for name in levels), "features array<float>"])
-    described = snapshot(corpus.map_texts(corpus.texts(docs.select("doc_id", "text", *named), *levels), _describe, schema))
+    rows = corpus.texts(docs.select("doc_id", "text", *named), *levels)
+    described = snapshot(corpus.map_texts(rows, _describe, schema))
     worded = described.where("features IS NOT NULL")
 
     sample = corpus.labelled_sample(worded.drop(*levels), labels, max_training_rows).toArrow().sort_by("doc_id")

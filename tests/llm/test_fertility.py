@@ -19,7 +19,8 @@ def paths() -> list[str]:
 def _assert_base_columns(rows: list, texts: dict[int, str]) -> None:
     counts = {doc_id: plain.text_counts(text) for doc_id, text in texts.items()}
     expected = [(doc_id, *own, own[0] < 20 or 100 * own[4] > 30 * own[0]) for doc_id, own in counts.items()]
-    assert_same_rows([(row.doc_id, *(getattr(row, name) for name in COUNTS), row.base_failed) for row in rows], expected)
+    found = [(row.doc_id, *(getattr(row, name) for name in COUNTS), row.base_failed) for row in rows]
+    assert_same_rows(found, expected)
     assert not any(row.base_failed and row.kept for row in rows)
 
 
@@ -48,7 +49,8 @@ def test_each_language_has_its_own_bands(spark, paths):
     docs = samples.documents(spark, enumerate(texts), lang=["xx"] * 39 + ["rare"] + ["yy"] * 40 + ["xx"] * 3)
     rejected = {row.doc_id: row.out_of_band for row in records(apply_quality_rules(docs, paths)) if not row.kept}
     assert rejected.keys() == {80, 81, 82}
-    assert "token_entropy" in rejected[80] and "byte_fallback_share" in rejected[81] and "chars_per_token" in rejected[82]
+    assert "token_entropy" in rejected[80] and "byte_fallback_share" in rejected[81]
+    assert "chars_per_token" in rejected[82]
 
 
 def test_odd_tables(case, paths):
@@ -60,5 +62,6 @@ def test_the_job_keeps_good_documents_and_rejects_junk(spark, sample_dir, sample
     rows = records(queries.fertility_verdicts(spark, sample_dir))
     _assert_base_columns(rows, sample_texts)
     labels = dict(samples.stored_rows(sample_dir, "labels", "doc_id", "quality"))
-    bad, good = ([row.kept for row in rows if labels.get(row.doc_id) == label and not row.base_failed] for label in (0, 1))
+    judged = [row for row in rows if not row.base_failed]
+    bad, good = ([row.kept for row in judged if labels.get(row.doc_id) == label] for label in (0, 1))
     assert np.mean(good) > 0.99 and np.mean(bad) < 0.2

@@ -31,7 +31,7 @@ def model(training):
 def test_insults_are_found_in_new_forms_and_at_the_end_of_a_long_text(spark, model):
     texts = [samples.prose(900, 60), f"{samples.prose(901, 60)} GROBNIKS, quaggled!", samples.prose(902, 20_000)]
     texts.append(f"{texts[-1]} zwerp grobnik")
-    rows = sorted(records(score_toxicity(samples.documents(spark, enumerate(texts)), model)), key=lambda row: row.doc_id)
+    rows = records(score_toxicity(samples.documents(spark, enumerate(texts)), model).orderBy("doc_id"))
     assert [(row.n_hits, row.score >= 0.5) for row in rows] == [(0, False), (2, True), (0, False), (2, True)]
 
 
