@@ -4,31 +4,49 @@ Opening rounds pair all players at random and count in every class. Then the bet
 on: the ranked field is shuffled within ten sections, neighbours duel, and at first the weakest tenth leaves
 after each round. The stronger player wins a duel, the lower id on ties.
 
-A round over a large field is a distributed ranking and seating. Once a class's field is small enough for one
-task, its remaining rounds are played there on arrays, with the same seats and the same results.
+Every class is spread over all blocks, and a round is two shuffles with no pause for counting in between:
+
+1. A block plays its share of the tables. It also replays a sample of all tables, the same in every block, and so
+   all agree on where to cut the new ranking into ranges. It sends each player to the block of its range, and tells
+   each block how many it has sent to the ranges before.
+2. A block sorts its range, and thereby knows exact ranks. A seat follows from the rank by arithmetic.
 """
 
-from collections.abc import Sequence
+import itertools
+import math
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import draws
-from kerbside.functions.numbers import part_of, quotient
+from kerbside.functions.numbers import quotient
 from kerbside.operators.ordered import number_rows
 from kerbside.operators.ratings import START_RATING, rating_change, replay
-from kerbside.workspace import snapshot, task_count
+from kerbside.sources.annotations import OVERLAP_CLASSES
+from kerbside.workspace import snapshot
 
 OPENING_ROUNDS, CLASS_ROUNDS, SHRINKING_ROUNDS, SECTIONS = 4, 100, 20, 10
-MAX_TASK_FIELD = 1_000_000
 
-_PLAYER = ("class_no", "image_id", "strength", "rating", "games")
+# A block has about this many players of each class, and stands for this many tables in the common sample.
+BLOCK_PLAYERS, MIN_BLOCKS, SAMPLE_TABLES = 100_000, 2, 16
+ROUNDS_PER_SNAPSHOT = 5
+
+_SWAP_PASSES = 24
 _PRIME = 2**31 - 1
 
+# What a row stands for. A COUNT has in `place` the number of players that were sent to earlier blocks.
+_PLAYING, _RETIRED, _SAMPLED, _COUNT = range(4)
+_ROW = np.dtype(
+    [(name, np.int64) for name in ("block", "kind", "place", "class_no", "image_id", "games")]
+    + [(name, np.float64) for name in ("strength", "rating")]
+)
+_SCHEMA = ", ".join(f"{name} {'double' if _ROW[name] == np.float64 else 'bigint'}" for name in _ROW.names)
+
 
 class Round(NamedTuple):
     """A round's number, the size of its field and how many of them stay for the next."""
@@ -48,18 +66,97 @@ def schedule(players: int, rounds: int = CLASS_ROUNDS) -> list[Round]:
     return planned
 
 
-def _lot(rank, class_no, round_no: int, seed: int):
-    """A scrambled number for a rank, in arithmetic that columns and arrays do alike."""
-    lot = rank % _PRIME
-    for salt in (seed * 48_271 + 1_234_567_891, class_no * 69_621 + 987_654_321, round_no * 16_807 + 192_837_465):
-        lot = (lot + salt % _PRIME) % _PRIME
+def _lot(*keys: np.ndarray | int) -> np.ndarray:
+    """A scrambled number for some whole numbers."""
+    lot = 0
+    for key in (*keys, 1):
+        lot = (lot + key % _PRIME * 48_271 + 1_234_567_891) % _PRIME
         lot = lot * lot % _PRIME
     return lot
 
 
-def _after_duel(rating, other, won):
-    """The new rating. The change is rounded to 2 ** -30, so equal careers tie exactly in any engine."""
-    return rating + (rating_change(rating, other, won) + 1.5 * 2**22 - 1.5 * 2**22)
+def seats(ranks: np.ndarray, class_nos: np.ndarray, current: Round, seed: int) -> np.ndarray:
+    """Each rank's seat: a random permutation of its section by the swap-or-not shuffle, which needs no other rank."""
+    sections = ((ranks + 1) * SECTIONS - 1) // max(current.players, 1)
+    first = current.players * sections // SECTIONS
+    size, at = current.players * (sections + 1) // SECTIONS - first, ranks - first
+    for swap in range(_SWAP_PASSES):
+        key = _lot(seed, current.number, swap, class_nos * SECTIONS + sections)
+        partner = (key - at) % size
+        at = np.where(_lot(key, np.maximum(at, partner)) % 2, partner, at)
+    return first + at
+
+
+def _by_standing(rows: np.ndarray) -> np.ndarray:
+    return rows[np.lexsort((rows["kind"], rows["image_id"], -rows["rating"], rows["class_no"]))]
+
+
+def _places_in_class(class_nos: np.ndarray, counted: np.ndarray) -> np.ndarray:
+    """For rows in the order of their classes, how many counted ones of the same class come before each."""
+    before = np.cumsum(counted) - counted
+    return before - before[np.searchsorted(class_nos, class_nos)]
+
+
+def _seat(current: Round, n_blocks: int, seed: int, ranked: np.ndarray) -> np.ndarray:
+    """Retire the players beyond the field, and send the others to their tables and, if sampled, to all blocks."""
+    retired, playing = ranked[ranked["place"] >= current.players], ranked[ranked["place"] < current.players]
+    retired["kind"] = _RETIRED
+    playing["place"] = seats(playing["place"], playing["class_no"], current, seed)
+    tables = playing["place"] // 2
+    playing["block"] = tables % n_blocks
+    sampled = np.repeat(playing[tables % max(current.players // (2 * SAMPLE_TABLES * n_blocks), 1) == 0], n_blocks)
+    sampled["kind"], sampled["block"] = _SAMPLED, np.arange(len(sampled)) % n_blocks
+    return np.concatenate([retired, playing, sampled])
+
+
+def _rank(rows: np.ndarray) -> np.ndarray:
+    counts, playing = rows[rows["kind"] == _COUNT], _by_standing(rows[rows["kind"] == _PLAYING])
+    earlier = np.bincount(counts["class_no"], counts["place"], OVERLAP_CLASSES).astype(np.int64)
+    playing["place"] = earlier[playing["class_no"]] + _places_in_class(playing["class_no"], np.ones(len(playing), int))
+    return playing
+
+
+def _duel(n_blocks: int, rows: np.ndarray) -> np.ndarray:
+    """Play the tables, and send the players on by their range in the new ranking, with the counts."""
+    rows["place"] //= 2
+    rows = rows[np.lexsort((rows["image_id"], -rows["strength"], rows["place"], rows["class_no"], rows["kind"]))]
+    table = rows[["kind", "class_no", "place"]]
+    winners = np.flatnonzero(table[1:] == table[:-1])
+    # The change is rounded to 2 ** -30, so that equal careers tie exactly.
+    change = np.round(rating_change(rows["rating"][winners], rows["rating"][winners + 1], 1) * 2**30) / 2**30
+    for side, sign in ((winners, 1), (winners + 1, -1)):
+        rows["rating"][side] += sign * change
+        rows["games"][side] += 1
+
+    rows = _by_standing(rows)
+    is_sampled = rows["kind"] == _SAMPLED
+    sample_sizes = np.bincount(rows["class_no"][is_sampled], minlength=OVERLAP_CLASSES)
+    rows["block"] = _places_in_class(rows["class_no"], is_sampled) * n_blocks // (sample_sizes[rows["class_no"]] + 1)
+    playing = rows[~is_sampled]
+
+    counts = np.zeros((OVERLAP_CLASSES, n_blocks), _ROW)
+    sent = np.bincount(playing["class_no"] * n_blocks + playing["block"], minlength=counts.size).reshape(counts.shape)
+    counts["class_no"], counts["block"] = np.indices(counts.shape)
+    counts["kind"], counts["place"] = _COUNT, sent.cumsum(axis=1) - sent
+    return np.concatenate([playing, counts.ravel()])
+
+
+def _applied(step: Callable[[np.ndarray], np.ndarray], table: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+    """A step applied to all rows but the retired ones, which only pass through."""
+    rows = np.rec.fromarrays([table[name].to_numpy() for name in _ROW.names], _ROW).view(np.ndarray)
+    is_retired = rows["kind"] == _RETIRED
+    result = np.concatenate([rows[is_retired], step(rows[~is_retired])])
+    return pa.record_batch({name: np.ascontiguousarray(result[name]) for name in _ROW.names})
+
+
+def _in_blocks(rows: DataFrame, n_blocks: int, step: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Send every row to the task of its block, and apply a step there."""
+
+    def run(batches):
+        if held := list(batches):
+            yield _applied(step, pa.Table.from_batches(held))
+
+    return rows.repartitionById(n_blocks, F.col("block").cast("int")).mapInArrow(run, _SCHEMA)
 
 
 def _opening_games(players: DataFrame, seed: int) -> DataFrame:
@@ -77,77 +174,41 @@ def _opening_games(players: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _ranked(field: DataFrame) -> DataFrame:
-    order = [F.desc("rating"), "image_id"]
-    return snapshot(number_rows(field.select(*_PLAYER), ["class_no"], order, "rank", start=0))
-
-
-def _play_round(field: DataFrame, current: Round, seed: int) -> DataFrame:
-    """One round of every class, on ranked rows."""
-    rank = F.col("rank")
-    drawn = field.withColumns(
-        {
-            "section": part_of(rank, current.players, SECTIONS),
-            "lot": _lot(rank, F.col("class_no").cast("bigint"), current.number, seed),
-        }
-    )
-    seated = number_rows(drawn, ["class_no"], ["section", "lot", "rank"], "seat", start=0)
-    table = Window.partitionBy("class_no", quotient(F.col("seat"), 2)).orderBy(F.desc("strength"), "image_id")
-    loser, winner = F.lead("rating").over(table), F.lag("rating").over(table)
-    duels = seated.withColumns({"other": F.coalesce(loser, winner), "won": loser.isNotNull().cast("int")})
-    return duels.withColumns(
-        {
-            "rating": F.coalesce(_after_duel(F.col("rating"), F.col("other"), F.col("won")), "rating"),
-            "games": F.col("games") + F.col("other").isNotNull().cast("int"),
-        }
-    )
-
-
-def _play_out(rounds: Sequence[Round], seed: int, players: pa.Table) -> pa.Table:
-    """The remaining rounds of one class, on arrays."""
-    class_no = players["class_no"][0].as_py()
-    ids, strengths, ratings, games = (players[name].to_numpy().copy() for name in _PLAYER[1:])
-    field = np.lexsort((ids, -ratings))
-    for current in (current for current in rounds if current.players):
-        ranks = np.arange(current.players)
-        sections = ((ranks + 1) * SECTIONS - 1) // current.players
-        seated = field[np.lexsort((_lot(ranks, class_no, current.number, seed), sections))]
-        tables = seated[: current.players // 2 * 2].reshape(-1, 2)
-        own, other = tables.ravel(), tables[:, ::-1].ravel()
-        won = (strengths[own] > strengths[other]) | ((strengths[own] == strengths[other]) & (ids[own] < ids[other]))
-        ratings[own] = _after_duel(ratings[own], ratings[other], won)
-        games[own] += 1
-        field = field[np.lexsort((ids[field], -ratings[field]))][: current.survivors]
-    columns = (players["class_no"], ids, strengths, ratings, games, np.isin(np.arange(len(ids)), field))
-    return pa.table(dict(zip((*_PLAYER, "finalist"), columns)))
+def _after_opening(players: DataFrame, n_blocks: int, seed: int) -> DataFrame:
+    """Every player of every class, with the rank after the opening rounds as `place`."""
+    opened = players.join(replay(_opening_games(players, seed)), "image_id", "left")
+    per_class = opened.select("*", F.posexplode("strengths").alias("class_no", "strength"))
+    rated = per_class.withColumn("rating", F.get("ratings", "class_no")).fillna({"rating": START_RATING, "games": 0})
+    ranked = number_rows(rated.drop("strengths", "ratings"), ["class_no"], [F.desc("rating"), "image_id"], "place", 0)
+    placed = ranked.withColumns({"block": F.col("place") % n_blocks, "kind": F.lit(_PLAYING)})
+    return placed.select(*_ROW.names)
 
 
 def play_tournament(
-    players: DataFrame, seed: int = draws.DEFAULT_SEED, rounds: int = CLASS_ROUNDS, max_task_field: int = MAX_TASK_FIELD
+    players: DataFrame, seed: int = draws.DEFAULT_SEED, rounds: int = CLASS_ROUNDS, block_players: int = BLOCK_PLAYERS
 ) -> DataFrame:
     """Per player and class: the final `rating`, the `games` played, and whether the player is a `finalist`.
 
-    `players` has `image_id` and `strengths`, and is read several times. `max_task_field` never changes the result.
+    `players` has `image_id` and `strengths`, and is read several times. `block_players` never changes the result.
     """
     players = players.select("image_id", "strengths")
     count = players.count()
-    opened = players.join(replay(_opening_games(players, seed)), "image_id", "left")
-    per_class = opened.select("*", F.posexplode("strengths").alias("class_no", "strength"))
-    rated = per_class.withColumn("rating", F.get("ratings", "class_no")).fillna({"rating": START_RATING, "games": 0})
-
-    remaining, ranked, size, results = schedule(count, rounds), _ranked(rated), count // 2, []
-    while True:
-        if len(results) <= SHRINKING_ROUNDS:
-            results.append(ranked.where(F.col("rank") >= size).select(*_PLAYER, F.lit(False).alias("finalist")))
-        field = ranked.where(F.col("rank") < size)
-        if not remaining or size <= max_task_field:
-            break
-        current, *remaining = remaining
-        ranked, size = _ranked(_play_round(field, current, seed)), current.survivors
-
-    finals = field.select(*_PLAYER, F.lit(True).alias("finalist"))
-    if remaining:
-        classes = finals.repartition(task_count(players.sparkSession), "class_no").groupBy("class_no")
-        play = partial(_play_out, remaining, seed)
-        finals = classes.applyInArrow(lambda table: play(table), finals.schema.toNullable())
-    return reduce(DataFrame.unionByName, results, finals).select("image_id", "class_no", "rating", "games", "finalist")
+    n_blocks = max(math.ceil(count / 2 / block_players), MIN_BLOCKS)
+    # The round after the last is only seated, which retires those who did not survive the last.
+    first, *later = schedule(count, rounds + 1)
+    field = _in_blocks(_after_opening(players, n_blocks, seed), n_blocks, partial(_seat, first, n_blocks, seed))
+
+    results = []
+    contested = [current for before, current in itertools.pairwise([first, *later]) if before.players]
+    for some_rounds in itertools.batched(contested, ROUNDS_PER_SNAPSHOT):
+        for current in some_rounds:
+            seat = partial(_seat, current, n_blocks, seed)
+            played = _in_blocks(field, n_blocks, partial(_duel, n_blocks))
+            field = _in_blocks(played, n_blocks, lambda rows, seat=seat: seat(_rank(rows)))
+        stored = snapshot(field)
+        results.append(stored.where(F.col("kind") == _RETIRED))
+        field = stored.where(F.col("kind") != _RETIRED)
+
+    everyone = reduce(DataFrame.union, results, field.where(F.col("kind") != _SAMPLED))
+    finalist = (F.col("kind") == _PLAYING).alias("finalist")
+    return everyone.select("image_id", F.col("class_no").cast("int"), "rating", "games", finalist)

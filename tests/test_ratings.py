@@ -1,9 +1,12 @@
 """Elo ratings and the tournament."""
 
+import itertools
+
 import numpy as np
 import pytest
 
-from kerbside.operators.tournament import play_tournament
+from kerbside.operators import ratings, tournament
+from kerbside.operators.tournament import Round, play_tournament, seats
 from kerbside.plans import pairs
 from kerbside.sources.annotations import class_strengths
 from kerbside.sources.tables import read_images, read_table
@@ -52,19 +55,26 @@ def test_the_tournament_keeps_its_laws(spark, data_dir, tmp_path):
         assert strongest.rating > 1540
         listed = [f"{entrants[row.image_id].image_path} {row.rating:f}" for row in finalists]
         assert text_lines(tmp_path / "finalists" / f"class_no={class_no}") == listed
-    assert sorted(result.collect()) == sorted(pairs.elo_tournament(spark, data_dir).collect())
+    in_more_blocks = play_tournament(players(spark, data_dir), block_players=len(entrants) // 7)
+    assert sorted(result.collect()) == sorted(in_more_blocks.collect())
 
 
-def test_finalists_are_the_strong_players(spark):
+def test_the_strong_become_finalists_and_the_strongest_never_loses(spark, monkeypatch):
+    # With a point for a win and one off for a defeat, a rating tells how many games were lost.
+    for module in (ratings, tournament):
+        monkeypatch.setattr(module, "rating_change", lambda own, other, won: 2.0 * won - 1)
     strengths = np.random.default_rng(1).random((1001, 20))
     entrants = spark.createDataFrame(list(enumerate(strengths.tolist())), "image_id bigint, strengths array<double>")
-    finalists = records(play_tournament(entrants).where("finalist"))
+    finalists = records(play_tournament(entrants, block_players=200).where("finalist"))
     assert np.mean([strengths[row.image_id, row.class_no] for row in finalists]) > 0.95
-    assert set(enumerate(strengths.argmax(axis=0).tolist())) <= {(row.class_no, row.image_id) for row in finalists}
+    unbeaten = {(row.class_no, row.image_id) for row in finalists if row.rating == 1500 + row.games}
+    assert set(enumerate(strengths.argmax(axis=0).tolist())) <= unbeaten
 
 
-@pytest.mark.parametrize("max_task_field", [0, 85])
-def test_a_field_too_large_for_one_task_plays_the_same_duels(spark, sample_dir, max_task_field):
-    entrants = materialize(players(spark, sample_dir).orderBy("image_id").limit(199))
-    distributed = play_tournament(entrants, rounds=3, max_task_field=max_task_field)
-    assert_same_rows(distributed, play_tournament(entrants, rounds=3))
+@pytest.mark.parametrize("field", [1, 7, 10, 1234])
+def test_seats_shuffle_the_ranks_within_ten_sections(field):
+    ranks = np.arange(field)
+    one, other = (seats(ranks, np.full(field, class_no), Round(3, field, field), seed=1) for class_no in (0, 1))
+    for start, stop in itertools.pairwise(field * section // 10 for section in range(11)):
+        assert sorted(one[start:stop]) == list(range(start, stop))
+    assert field < 100 or max(np.mean(one == ranks), np.mean(one == other)) < 0.05
