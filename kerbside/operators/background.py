@@ -20,6 +20,11 @@ from kerbside.workspace import materialize, task_count
 # Weights are whole multiples of 1 / WEIGHT_SCALE, which makes their sums exact in any order.
 WEIGHT_SCALE = 2**40
 
+SUM_BLOCK_BITS, PARTIAL_SUMS = 10, 256
+
+# Two colours are the same if no channel differs by more than this.
+SAME_COLOUR = 8
+
 # Motion is judged within runs of this many stills, and a moving pixel is marked by this byte.
 STILLS_PER_RUN, MOVING = 32, 255
 
@@ -36,32 +41,57 @@ def still_weights(stills: DataFrame, schedule: DataFrame) -> DataFrame:
     return faded.select(*FRAME, F.round(weight * WEIGHT_SCALE).cast("bigint").alias("weight"))
 
 
-def _weighted_mean(picture: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums, total = 0, 0
     for batch in batches:
         for pixels, weight in zip(batch["pixels"], batch["weight"].to_pylist()):
             sums += np.frombuffer(pixels.as_buffer(), np.uint8).astype(np.int64) * weight
             total += weight
-    road = ((2 * sums + total) // (2 * total)).astype(np.uint8)
-    columns = {name: pa.array([value], value.type) for name, value in zip(_PICTURE, picture)}
-    yield pa.record_batch({**columns, "background": [road.tobytes()]})
+    yield _picture_row(key, sums=sums.tobytes(), weight=total)
+
+
+def _weighted_mean(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums, total = 0, 0
+    for batch in batches:
+        sums += sum(np.frombuffer(part.as_buffer(), np.int64) for part in batch["sums"])
+        total += sum(batch["weight"].to_pylist())
+    yield _picture_row(key, background=((2 * sums + total) // max(2 * total, 1)).astype(np.uint8).tobytes())
+
+
+def _picture_row(key: tuple[pa.Scalar, ...], **values: bytes | int) -> pa.RecordBatch:
+    columns = {name: pa.array([value], value.type) for name, value in zip(_PICTURE, key)}
+    return pa.record_batch(columns | {name: [value] for name, value in values.items()})
 
 
 def learn_roads(stills: DataFrame, schedule: DataFrame) -> DataFrame:
     """Each video's empty road as `background`, laid out like a still's pixels. `schedule` gives the rates.
 
-    The weights of old stills fade to 0, so the number of pictures that meet in a task does not grow with the
-    length of the video; they are added up one batch at a time.
+    A video's blocks of frames are dealt to at most `PARTIAL_SUMS` tasks, which add them up one batch at a time, and
+    only these sums meet in one task.
     """
-    weights = still_weights(stills, schedule).where(F.col("weight") > 0)
-    weighted = stills.join(weights.hint("shuffle_hash"), FRAME).select(*_PICTURE, "pixels", "weight")
-    schema = "video_id bigint, width int, height int, background binary"
-    return weighted.groupBy(*_PICTURE).applyInArrow(_weighted_mean, schema)
-
-
-def _against_median(stills: pa.Table) -> pa.Table:
+    weighted = stills.join(still_weights(stills, schedule).hint("shuffle_hash"), FRAME)
+    share = F.pmod(counter_block("frame", SUM_BLOCK_BITS), F.lit(PARTIAL_SUMS)).alias("share")
+    picture = "video_id bigint, width int, height int"
+    shares = weighted.select(*_PICTURE, share, "pixels", "weight").groupBy(*_PICTURE, "share")
+    sums = shares.applyInArrow(_add_up, f"{picture}, sums binary, weight bigint")
+    return sums.groupBy(*_PICTURE).applyInArrow(_weighted_mean, f"{picture}, background binary")
+
+
+def _usual_colours(pictures: np.ndarray) -> np.ndarray:
+    """Each pixel's colour in the picture that most others agree with there, the earliest on ties."""
+    agreements = np.zeros(pictures.shape[:2], np.int16)
+    planes = np.moveaxis(pictures, 2, 0).astype(np.int16)
+    for at in range(1, len(pictures)):
+        agrees = (np.abs(planes[:, :at] - planes[:, at, None]) <= SAME_COLOUR).all(axis=0)
+        agreements[:at] += agrees
+        agreements[at] += agrees.sum(axis=0, dtype=np.int16)
+    return pictures[agreements.argmax(axis=0), np.arange(pictures.shape[1])]
+
+
+def _against_road(stills: pa.Table) -> pa.Table:
+    stills = stills.sort_by("frame")
     pictures = np.stack([np.frombuffer(pixels.as_buffer(), np.uint8).reshape(-1, 3) for pixels in stills["pixels"]])
-    road = np.median(pictures, axis=0).astype(np.uint8)
+    road = _usual_colours(pictures)
     masks = [is_foreground(picture, road) for picture in pictures]
     motion = pa.array([(mask * np.uint8(MOVING)).tobytes() for mask in masks])
     described = stills.select([*FRAME, "width", "height"]).append_column("motion", motion)
@@ -69,10 +99,11 @@ def _against_median(stills: pa.Table) -> pa.Table:
 
 
 def find_motion(stills: DataFrame, run_length: int = STILLS_PER_RUN) -> DataFrame:
-    """Each still's `motion` mask: the pixels that differ from their median over a run of neighbouring stills.
+    """Each still's `motion` mask: the pixels that differ from their usual colour in a run of neighbouring stills.
 
-    A video's stills are cut into near-equal runs of at most `run_length`. Unlike a blend, a median keeps no trace
-    of a passing car, and takes in a parked one. The runs are found on the frame numbers, without the pixels.
+    A video's stills are cut into near-equal runs of at most `run_length`. The usual colour is the road's even
+    where cars of different colours cover it most of the time, which a median is not. The runs are found on the
+    frame numbers, without the pixels.
     """
     numbered = number_rows(stills.select(*FRAME), ["video_id"], ["frame"], "place", 0, counter_block("frame"), "stills")
     runs = quotient(F.col("stills") + (run_length - 1), run_length)
@@ -80,4 +111,4 @@ def find_motion(stills: DataFrame, run_length: int = STILLS_PER_RUN) -> DataFram
     pictures = stills.select(*_PICTURE, "frame", "pixels").join(lookup(placed), FRAME)
     dealt = pictures.repartition(task_count(stills.sparkSession), *_PICTURE, "run")
     schema = "video_id bigint, frame bigint, width int, height int, motion binary, moving_share double"
-    return dealt.groupBy(*_PICTURE, "run").applyInArrow(_against_median, schema)
+    return dealt.groupBy(*_PICTURE, "run").applyInArrow(_against_road, schema)

@@ -132,8 +132,9 @@ def test_motion_masks_mark_what_differs_from_the_neighbouring_stills(spark, data
     for frames in grouped(select(data_dir, "FROM frame_images ORDER BY frame"), "video_id").values():
         count, runs = len(frames), -(-len(frames) // run_length)
         for run in (frames[count * at // runs : count * (at + 1) // runs] for at in range(runs)):
-            shades = np.sort([colours(still.pixels) for still in run], axis=0)
-            road = (shades[(len(run) - 1) // 2] + shades[len(run) // 2]) // 2
+            shades = np.array([colours(still.pixels) for still in run], np.int16)
+            agreements = [(abs(shades - one).max(axis=2) <= 8).sum(axis=0) for one in shades]
+            road = np.take_along_axis(shades, np.argmax(agreements, axis=0)[None, :, None], axis=0)[0]
             for still in run:
                 moves = ((colours(still.pixels) - road) ** 2).sum(axis=1) >= 700
                 mask = bytes(255 * pixel for pixel in moves.tolist())
@@ -148,3 +149,9 @@ def test_motion_masks_agree_with_those_of_the_cameras(spark, sample_dir):
     theirs = np.frombuffer(b"".join(still.motion for still in held_out), np.uint8)
     assert np.mean(ours[theirs == 255] == 255) > 0.75
     assert np.mean(ours[theirs == 0] == 0) > 0.75
+
+    # The cameras' masks have holes inside the cars, so precision is judged against the cameras' empty road.
+    with_road = [still for still in held_out if still.background]
+    marked = np.frombuffer(b"".join(made[still.video_id, still.frame] for still in with_road), np.uint8) == 255
+    differences = np.concatenate([colours(still.pixels) - colours(still.background) for still in with_road])
+    assert np.mean((differences[marked] ** 2).sum(axis=1) >= 700) > 0.85
