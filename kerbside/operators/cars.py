@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from kerbside.functions.boxes import CORNERS, Edges, squared_length
 from kerbside.functions.numbers import WORD_BITS, count_in_word, quotient, word_of
 from kerbside.functions.vehicles import HEAVY_CLASSES, box_area, exit_edge, has_shrunk_away, turn_direction
-from kerbside.operators.folds import Rule, fold_series
-from kerbside.operators.joins import with_video
+from kerbside.operators.folds import Rule, fold_series, stepwise_rule
+from kerbside.operators.joins import join_groups, lookup, with_video
 from kerbside.operators.kinematics import TRACE_SPACING, blend_velocity, steadied_area
-from kerbside.operators.ordered import first_per
+from kerbside.operators.ordered import FRAME, first_per
+from kerbside.workspace import materialize
 
 CAR = ["video_id", "car_id"]
 GALLERY_TILE_PIXELS = 80
@@ -50,45 +51,41 @@ def _fold_points(track_log: DataFrame, rule: Rule, *columns: Column | str, **mea
     return fold_series(rows, CAR, ["frame"], rule, prefer="obj_id", measures=measures).drop("obj_id")
 
 
-def _thin(state: list | None, centres: list[tuple]) -> tuple[list, list[tuple]]:
-    steps = [] if state else [(True, 0, 0)]
-    last_x, last_y = state or centres[0]
-    for x, y in centres[len(steps) :]:
-        dx, dy = x - last_x, y - last_y
-        if dx * dx + dy * dy > TRACE_SPACING:
-            steps.append((True, dx, dy))
-            last_x, last_y = x, y
-        else:
-            steps.append((False, 0, 0))
-    return [last_x, last_y], steps
+def _begin_trace(x, y):
+    return (x, y), (True, 0, 0)
 
 
-def _smooth(state: list | None, points: list[tuple]) -> tuple[list, list[tuple]]:
-    last_frame, last_x, last_y, vx, vy = state or (*points[0], 0, 0)
-    velocities = []
-    for frame, x, y in points:
-        vx, vy = blend_velocity(vx, x - last_x), blend_velocity(vy, y - last_y)
-        velocities.append((vx, vy, frame > last_frame + 1))
-        last_frame, last_x, last_y = frame, x, y
-    return [last_frame, last_x, last_y, vx, vy], velocities
+def _thin(last_x, last_y, x, y):
+    dx, dy = x - last_x, y - last_y
+    kept = 1.0 * dx * dx + 1.0 * dy * dy > TRACE_SPACING
+    return (last_x + dx * kept, last_y + dy * kept), (kept, dx * kept, dy * kept)
 
 
-def _watch(state: list | None, points: list[tuple]) -> tuple[list, list[tuple]]:
-    last_x, last_y, last_area, stored, vx, vy = state or (*points[0], points[0][2], 0, 0)
-    is_first, trends = state is None, []
-    for x, y, area in points:
-        vx, vy, steady = blend_velocity(vx, x - last_x), blend_velocity(vy, y - last_y), steadied_area(stored, area)
-        trends.append((vx, vy, steady < stored, last_area, is_first))
-        last_x, last_y, last_area, stored, is_first = x, y, area, steady, False
-    return [last_x, last_y, last_area, stored, vx, vy], trends
+def _begin_smoothing(frame, x, y):
+    return _smooth(frame, x, y, 0, 0, frame, x, y)
+
+
+def _smooth(last_frame, last_x, last_y, vx, vy, frame, x, y):
+    vx, vy = blend_velocity(vx, x - last_x), blend_velocity(vy, y - last_y)
+    return (frame, x, y, vx, vy), (vx, vy, frame > last_frame + 1)
+
+
+def _begin_watching(x, y, area):
+    state, (*trend, _) = _watch(x, y, area, area, 0, 0, x, y, area)
+    return state, (*trend, True)
+
+
+def _watch(last_x, last_y, last_area, stored, vx, vy, x, y, area):
+    vx, vy, steady = blend_velocity(vx, x - last_x), blend_velocity(vy, y - last_y), steadied_area(stored, area)
+    return (x, y, area, steady, vx, vy), (vx, vy, steady < stored, last_area, False)
 
 
 _VELOCITY = {"vx": pa.int32(), "vy": pa.int32()}
-THINNING = Rule(("x", "y"), {"kept": pa.bool_(), "step_x": pa.int32(), "step_y": pa.int32()}, _thin)
-SMOOTHING = Rule(("frame", "x", "y"), {**_VELOCITY, "after_gap": pa.bool_()}, _smooth)
-WATCHING = Rule(
-    ("x", "y", "area"), {**_VELOCITY, "shrinks": pa.bool_(), "last_area": pa.int64(), "is_first": pa.bool_()}, _watch
-)
+_TREND = {**_VELOCITY, "shrinks": pa.bool_(), "last_area": pa.int64(), "is_first": pa.bool_()}
+_STEP = {"kept": pa.bool_(), "step_x": pa.int32(), "step_y": pa.int32()}
+THINNING = stepwise_rule(("x", "y"), _STEP, _begin_trace, _thin)
+SMOOTHING = stepwise_rule(("frame", "x", "y"), {**_VELOCITY, "after_gap": pa.bool_()}, _begin_smoothing, _smooth)
+WATCHING = stepwise_rule(("x", "y", "area"), _TREND, _begin_watching, _watch)
 
 
 def endpoints(track_log: DataFrame) -> DataFrame:
@@ -128,6 +125,13 @@ def velocities(track_log: DataFrame, *columns: str) -> DataFrame:
     return smoothed.select(*CAR, "frame", *columns, "vx", "vy", "run_no")
 
 
+def velocities_at(track_log: DataFrame, frames: DataFrame) -> DataFrame:
+    """The points in a materialized table's frames, with corners and velocity. Only the cars in them are followed."""
+    wanted = lookup(frames.select(*FRAME))
+    present = materialize(car_rows(track_log).join(wanted, FRAME, "left_semi").select(*CAR).distinct())
+    return velocities(join_groups(track_log, present, CAR), *CORNERS).join(wanted, FRAME, "left_semi").drop("run_no")
+
+
 def passages(track_log: DataFrame) -> DataFrame:
     """One row per car: its frames, whether it is heavy, and its turn between its first and last trace step.
 

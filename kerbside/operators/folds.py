@@ -37,9 +37,12 @@ SERIES_RUN_UP = 2048
 # A hint is worth trying if at least this many blocks follow the one that began wrongly.
 HINTED_BLOCKS = 4
 
+# Stepping series together pays as long as this many are left.
+MIN_LOCKSTEP_SERIES = 12
+
 # The states, as JSON, in which a block began and ended.
 SEAM_COLUMNS = ("entry_state", "exit_state")
-_NO_STATE = json.dumps(None)
+NO_STATE = json.dumps(None)
 
 _ACCUMULATE = {"sum": np.add.accumulate, "min": np.minimum.accumulate, "max": np.maximum.accumulate}
 
@@ -52,6 +55,7 @@ class Rule:
     state and one tuple of `outputs` per row. A state is any JSON value, and None before the first row.
     `forget(state, position)` may drop what cannot matter from that position on, which helps guesses agree.
     `postpone(state, distance)` moves a state that many positions ahead, to try it as a hint there.
+    `advance_all(columns, starts)`, if given, runs many whole series at once and returns the output columns.
     """
 
     inputs: Sequence[str]
@@ -59,6 +63,11 @@ class Rule:
     advance: Callable[[Any, list[tuple]], tuple[Any, list[tuple]]]
     forget: Callable[[Any, int], Any] = lambda state, position: state
     postpone: Callable[[Any, int], Any] = lambda state, distance: state
+    advance_all: Callable[[list[np.ndarray], np.ndarray], list[np.ndarray]] | None = None
+
+    def output_schema(self) -> StructType:
+        """The outputs as Spark's types."""
+        return from_arrow_schema(pa.schema(self.outputs.items()))
 
     def read(self, table: pa.Table) -> list[tuple]:
         """The table's rows as `advance` takes them."""
@@ -72,6 +81,38 @@ class Rule:
         return table
 
 
+def stepwise_rule(inputs: Sequence[str], outputs: Mapping[str, pa.DataType], begin: Callable, step: Callable) -> Rule:
+    """A rule in plain arithmetic, which takes numbers and arrays alike and so can advance all series together.
+
+    `begin(*row)` takes a series' first row and `step(*state, *row)` any other. Both return the state and the outputs.
+    """
+
+    def advance(state: Sequence | None, rows: Iterable[tuple]) -> tuple[list, list[tuple]]:
+        results = []
+        for row in rows:
+            state, result = step(*state, *row) if state else begin(*row)
+            results.append(tuple(result))
+        return list(state), results
+
+    def advance_all(columns: list[np.ndarray], starts: np.ndarray) -> list[np.ndarray]:
+        results = [np.empty(len(columns[0]), kind.to_pandas_dtype()) for kind in outputs.values()]
+        rows, stops, state = starts, np.append(starts[1:], len(columns[0])), None
+        while state is None or len(rows) >= MIN_LOCKSTEP_SERIES:
+            values = (column[rows] for column in columns)
+            state, found = step(*state, *values) if state else begin(*values)
+            for result, column in zip(results, found):
+                result[rows] = column
+            goes_on = rows + 1 < stops
+            rows, stops, state = rows[goes_on] + 1, stops[goes_on], [part[goes_on] for part in state]
+        for row, stop, *own in zip(rows, stops, *(part.tolist() for part in state)):
+            _, found = advance(own, zip(*(column[row:stop].tolist() for column in columns)))
+            for result, column in zip(results, zip(*found)):
+                result[row:stop] = column
+        return results
+
+    return Rule(inputs, outputs, advance, advance_all=advance_all)
+
+
 def _extended(rows: DataFrame, columns: Mapping[str, pa.DataType]) -> StructType:
     return StructType([*rows.schema, *from_arrow_schema(pa.schema(columns.items()))])
 
@@ -165,7 +206,7 @@ class BlockFold:
         """
         series, hints = Window.partitionBy(*self.keys).orderBy("block"), None
         links = {
-            "handed": F.lag("exit_state", 1, _NO_STATE).over(series),
+            "handed": F.lag("exit_state", 1, NO_STATE).over(series),
             "blocks_ahead": F.count("*").over(Window.partitionBy(*self.keys)) - F.row_number().over(series),
         }
         for stretch_bits in itertools.count(0, 2):
@@ -195,7 +236,7 @@ class BlockFold:
             F.min("block").alias("hint_block"), F.min_by("handed", "block").alias("hint")
         )
         if earlier is None:
-            return materialize(hints.withColumn("old_hint", F.lit(_NO_STATE)).withColumn("old_hint_block", F.lit(0)))
+            return materialize(hints.withColumn("old_hint", F.lit(NO_STATE)).withColumn("old_hint_block", F.lit(0)))
         old = earlier.select(*self.keys, *(F.col(name).alias(f"old_{name}") for name in ("hint", "hint_block")))
         return materialize(hints.join(old, list(self.keys)))
 
@@ -288,7 +329,7 @@ def fold_series(
     prefer: str | None = None,
     measures: Mapping[str, tuple[str, str]] | None = None,
 ) -> DataFrame:
-    """Run a rule over many series, most of them short, and add its outputs to their rows.
+    """Run a `stepwise_rule` over many series, most of them short, and add its outputs to their rows.
 
     Rows that agree in `keys` and `order` count once; the one with the lowest `prefer` stays. `measures` are
     running integer measures over input or output columns, as in `running`. They stay out of the rule's state
@@ -321,11 +362,10 @@ def _fold_short_series(
     def fold_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, keys):
             table = table.take(_group_starts(table, [*keys, *order]))
-            inputs, series = rule.read(table), _groups(table, keys)
-            results = []
-            for start, stop in series:
-                results += rule.advance(None, inputs[start:stop])[1]
-            table = rule.attach(table, results)
+            series, columns = _groups(table, keys), [table[name].to_numpy() for name in rule.inputs]
+            wide = [column.astype(np.int64) if column.dtype.kind == "i" else column for column in columns]
+            for name, result in zip(rule.outputs, rule.advance_all(wide, _group_starts(table, keys))):
+                table = table.append_column(name, pa.array(result))
             for name, (kind, source) in measures.items():
                 values = table[source].to_numpy().astype(np.int64)
                 totals = np.concatenate([_ACCUMULATE[kind](values[start:stop]) for start, stop in series])

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+
 Rectangle = Sequence[int]
 
 # A velocity keeps three quarters of its old value. A stored area follows changes of more than a twentieth.
@@ -52,9 +54,10 @@ def overlap(a: Rectangle, b: Rectangle) -> float:
     return common and common / (a[2] * a[3] + b[2] * b[3] - common)
 
 
-def blend_velocity(velocity: int, shift: float) -> int:
-    """The smoothed whole-pixel velocity after a centre has shifted, truncated toward zero."""
-    return int(VELOCITY_MEMORY * velocity + (1 - VELOCITY_MEMORY) * shift)
+def blend_velocity(velocity, shift):
+    """The smoothed whole-pixel velocity after a centre has shifted, truncated toward zero. Takes numbers or arrays."""
+    blend = VELOCITY_MEMORY * velocity + (1 - VELOCITY_MEMORY) * shift
+    return int(blend) if isinstance(blend, float) else blend.astype(np.int64)
 
 
 def next_velocity(velocity: Sequence[int], old: Rectangle, new: Rectangle) -> tuple[int, int]:
@@ -70,6 +73,6 @@ def shifted(box: Rectangle, velocity: Sequence[int]) -> Rectangle:
     return box[0] + velocity[0], box[1] + velocity[1], box[2], box[3]
 
 
-def steadied_area(stored: int, area: int) -> int:
-    """The area to remember: small changes are the detector's jitter and are ignored."""
-    return area if abs(area - stored) > AREA_NOISE * stored else stored
+def steadied_area(stored, area):
+    """The area to remember: small changes are the detector's jitter and are ignored. Takes numbers or arrays."""
+    return stored + (area - stored) * (abs(area - stored) > AREA_NOISE * stored)

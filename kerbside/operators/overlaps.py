@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.boxes import CORNERS, Box, Edges, clamp, edges_iou, hull, intersection, squared_length, touches
 from kerbside.functions.vehicles import is_vehicle, repaired_class
-from kerbside.operators.cars import CAR, boxed_rows, pixel_centre, velocities
+from kerbside.operators.cars import CAR, boxed_rows, pixel_centre, velocities, velocities_at
 from kerbside.operators.joins import lookup
 from kerbside.operators.ordered import FRAME
 from kerbside.operators.staged_tracking import FARTHEST, HALVES_SHARE, ISOLATED_IOU, MERGED_IOU
@@ -117,8 +117,8 @@ def split_boxes(track_log: DataFrame) -> DataFrame:
     """Overlapping vehicle boxes that may be halves of one car, and the isolated car that their union fits."""
     halves = materialize(_halves(track_log))
     # From here on a point stands in the frame that it predicts.
-    predictions = velocities(track_log, *CORNERS).withColumn("frame", F.col("frame") + 1).drop("run_no")
-    points = materialize(_in_frames_of(predictions, halves))
+    predictions = velocities_at(track_log, halves.withColumn("frame", F.col("frame") - 1))
+    points = materialize(predictions.withColumn("frame", F.col("frame") + 1))
     own = Box.tracked()
     predicted = own._replace(x=own.x + F.col("vx"), y=own.y + F.col("vy")).edges()
     fits = join_touching(halves, points, right_extent=predicted).where(_pair_iou() > MERGED_IOU)
