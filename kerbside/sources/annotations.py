@@ -21,9 +21,11 @@ from kerbside.functions.text import (
     spaced,
     tokens,
 )
+from kerbside.operators.joins import fits_broadcast
 
 MASK_CLASSES, OVERLAP_CLASSES, TAG_COUNT = 32, 20, 40
 XML_CORNERS = ("xmin", "ymin", "xmax", "ymax")
+PATH_KINDS = 1 << 20
 
 
 def _join_file(images: DataFrame, files: DataFrame, rule: paths.PathRule, how: str) -> DataFrame:
@@ -31,19 +33,38 @@ def _join_file(images: DataFrame, files: DataFrame, rule: paths.PathRule, how: s
     return wanted.join(files, "file_path", how)
 
 
-def _readable(raw_files: DataFrame) -> DataFrame:
-    return raw_files.where(F.col("body").isNotNull()).select("file_path", "body")
+def _kind_of_path(path: Column) -> Column:
+    """A path's folders without their digits, and its ending, hashed into one of `PATH_KINDS` numbers."""
+    return F.pmod(F.xxhash64(F.regexp_replace(path, r"[0-9]+|(?<=/)[^/]*(?=\.[^./]*\z)", "")), F.lit(PATH_KINDS))
+
+
+def wanted_files(images: DataFrame, raw_files: DataFrame, *rules: paths.PathRule) -> DataFrame:
+    """The `file_path` and `body` of at least the files that the rules give for the images, picked out in the scan.
+
+    So a join with them shuffles no unrelated bodies. The hashes of the wanted paths are broadcast if they fit, and
+    otherwise the kinds of these paths, whose number is bounded.
+    """
+    derived = (paths.derived_path(F.col("image_path"), rule) for rule in rules)
+    wanted = images.select(F.explode(F.array(*derived)).alias("file_path"))
+    one_number_each = images.select(*(F.lit(at) for at in range(len(rules))))
+    sieve = (F.xxhash64 if fits_broadcast(one_number_each) else _kind_of_path)(F.col("file_path"))
+    passing = F.broadcast(wanted.select(sieve.alias("passing")).distinct())
+    return raw_files.select("file_path", "body").join(passing, sieve == F.col("passing"), "left_semi")
+
+
+def _readable(images: DataFrame, raw_files: DataFrame, *rules: paths.PathRule) -> DataFrame:
+    return wanted_files(images, raw_files.where(F.col("body").isNotNull()), *rules)
 
 
 def with_file(images: DataFrame, raw_files: DataFrame, rule: paths.PathRule) -> DataFrame:
     """Images with the `file_path` that a folder convention gives and that file's `body`, null if unreadable."""
     # An outer join could only broadcast the files, and their text compresses too well to trust its stored size.
-    return _join_file(images, _readable(raw_files).hint("merge"), rule, "left")
+    return _join_file(images, _readable(images, raw_files, rule).hint("merge"), rule, "left")
 
 
 def with_readable_file(images: DataFrame, raw_files: DataFrame, rule: paths.PathRule) -> DataFrame:
     """`with_file` for just the images whose file can be read."""
-    return _join_file(images, _readable(raw_files), rule, "inner")
+    return _join_file(images, _readable(images, raw_files, rule), rule, "inner")
 
 
 def without_file(images: DataFrame, raw_files: DataFrame, rule: paths.PathRule) -> DataFrame:
@@ -167,9 +188,13 @@ def class_strengths(images: DataFrame, raw_files: DataFrame) -> DataFrame:
 
 def image_tags(images: DataFrame, raw_files: DataFrame) -> DataFrame:
     """Each image's tags as a multi-hot vector, from its tag file or else the one in the fallback folder."""
-    found = F.when(F.col("body").isNotNull(), F.struct("file_path", leading_integers(F.col("body")).alias("tags")))
-    first = with_file(images, raw_files, paths.TAG_PATH).select("image_id", "image_path", found.alias("file"))
-    either = with_file(first, raw_files, paths.FALLBACK_TAG_PATH).withColumn("file", F.coalesce("file", found))
+    rules = (paths.TAG_PATH, paths.FALLBACK_TAG_PATH)
+    choices = F.array(*(paths.derived_path(F.col("image_path"), rule) for rule in rules))
+    candidates = images.select("image_id", F.posexplode(choices).alias("choice", "file_path"))
+    files = _readable(images, raw_files, *rules).select("file_path", leading_integers(F.col("body")).alias("tags"))
+    found = F.when(F.col("tags").isNotNull(), F.struct("choice", "file_path", "tags"))
+    both = candidates.join(files.hint("merge"), "file_path", "left")
+    either = both.groupBy("image_id").agg(F.min(found).alias("file"))
     vector = multi_hot(F.col("file.tags"), TAG_COUNT)
     return either.select("image_id", F.col("file.file_path").alias("tag_path"), vector.alias("tag_vector"))
 

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.functions.paths import LABEL_PATH
 from kerbside.operators import joins
 from kerbside.operators.cleaning import clean_detections
 from kerbside.operators.worker_logs import merge_logs, record_pieces
-from kerbside.plans import archive, cars, labelling, live, stills, tracking, traffic
+from kerbside.plans import archive, cars, labelling, labels, live, stills, tracking, traffic
+from kerbside.sources.annotations import wanted_files
 from kerbside.sources.tables import read_tables
 from tests.support import assert_same_rows, box, records, video, write_tables
 
@@ -40,6 +42,7 @@ def test_texts_count_toward_the_size_of_a_broadcast(spark, monkeypatch):
         traffic.origin_destination_zones,
         stills.motion_masks,
         live.traffic_windows_stream,
+        labels.tag_vectors,
     ],
     ids=lambda job: job.__name__,
 )
@@ -74,3 +77,15 @@ def test_a_record_that_spans_many_blocks_stays_in_pieces(spark):
     assert_same_rows(merged.frames, [(1, 1, 20_000), (1, 2, 0)])
     assert_same_rows(merged.boxes.select("obj_id", "confidence"), [(at, at + 1) for at in range(1, 20_001)])
     assert_same_rows(merged.quarantine.groupBy("worker", "reason").count(), [(0, "stray_line", 10_000)])
+
+
+def test_unrelated_files_are_left_behind_in_the_scan(spark, tmp_path, nothing_fits, capsys):
+    paths = ["/set1/labels/a.txt", "/set2/labels/b.txt", "/set1/labels/a.csv", "/videos/gate/out.log"]
+    raw_files = [{"file_path": path, "body": "0 0 0 0 0\n" * 10_000} for path in paths]
+    folder = write_tables(tmp_path, raw_files=raw_files, images=[{"image_id": 1, "image_path": "/set1/images/a.jpg"}])
+    for passing in (paths[:1], paths[:2]):
+        files = wanted_files(*read_tables(spark, folder, "images", "raw_files"), LABEL_PATH)
+        files.explain()
+        assert "BroadcastHashJoin" in capsys.readouterr().out
+        assert sorted(row.file_path for row in records(files)) == passing
+        nothing_fits()
