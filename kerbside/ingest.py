@@ -1,22 +1,23 @@
-"""Building the input tables from folders of files. A table that already exists is never replaced."""
+"""Building the input tables from folders of files, and letting them grow.
 
-from pyspark.sql import DataFrame, SparkSession
+Each command adds the videos, images or files that its table lacks, as new Parquet files. What the table already holds
+stays as it is, so a repeated command adds nothing.
+"""
+
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kerbside.operators.catalog import catalogue_videos
+from kerbside.operators.ordered import number_rows
 from kerbside.operators.pixels import measure_motion
 from kerbside.operators.worker_logs import merge_logs
 from kerbside.sources import files
 from kerbside.sources.logs import DETECTOR_LOG, parse_track_lines
 from kerbside.sources.storage import exists
-from kerbside.sources.tables import SCHEMAS, read_table, table_path
+from kerbside.sources.tables import add_missing, add_to_table, missing_from, read_table, table_path
 from kerbside.workspace import materialize
 
-
-def _create_table(rows: DataFrame, data_dir: str, name: str) -> None:
-    columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name]))
-    rows.select(*columns).write.parquet(table_path(data_dir, name))
+_LIST_ENTRY = ("task", "edition", "image_set", "image_path")
 
 
 def ingest_videos(spark: SparkSession, root: str, data_dir: str) -> None:
@@ -27,8 +28,8 @@ def ingest_videos(spark: SparkSession, root: str, data_dir: str) -> None:
     folders = files.read_video_folders(spark, root).withColumn("video_id", files.video_id_of(F.col("video_name")))
     videos = materialize(catalogue_videos(folders))
     usable = F.coalesce((F.col("width") > 0) & (F.col("height") > 0) & (F.col("fps") > 0), F.lit(False))
-    _create_table(videos.where(usable), data_dir, "videos")
-    videos.where(~usable).write.parquet(f"{data_dir}/quarantine/videos")
+    add_to_table(videos.where(usable), data_dir, "videos")
+    add_missing(videos.where(~usable), f"{data_dir}/quarantine/videos", ["video_id"])
 
 
 def ingest_track_logs(spark: SparkSession, root: str, data_dir: str) -> None:
@@ -37,48 +38,56 @@ def ingest_track_logs(spark: SparkSession, root: str, data_dir: str) -> None:
     parsed = parse_track_lines(lines).withColumns(
         {"video_id": files.video_id_of(F.col("video_name")), "received_at": F.current_timestamp()}
     )
-    _create_table(parsed.where("is_good"), data_dir, "track_log")
-    parsed.where(~F.col("is_good")).select(*lines.columns).write.parquet(f"{data_dir}/quarantine/track_lines")
+    add_to_table(parsed.where("is_good"), data_dir, "track_log")
+    add_missing(parsed.where("NOT is_good").select(*lines.columns), f"{data_dir}/quarantine/track_lines", ["file_path"])
 
 
 def ingest_worker_logs(spark: SparkSession, root: str, data_dir: str) -> None:
     """Build `worker_logs` from the files `<name>_<worker>.log` in each video's folder."""
-    _create_table(files.read_worker_logs(spark, root), data_dir, "worker_logs")
+    add_to_table(files.read_worker_logs(spark, root), data_dir, "worker_logs", ["video_id", "worker"])
 
 
-def ingest_detections(spark: SparkSession, root: str, data_dir: str, names: str = f"{DETECTOR_LOG}*") -> None:
+def ingest_detections(spark: SparkSession, root: str, data_dir: str, names: str = DETECTOR_LOG) -> None:
     """Build `detections` from the merged detector log in each video's folder, whose files fit the glob `names`.
 
     Where `frame_images` has a frame's motion mask, that decides whether a box moves. All other boxes count as
     moving, so that they can open tracks. Unsound records go to `quarantine/detector_lines`.
     """
-    merged = merge_logs(files.read_worker_logs(spark, root, names))
+    lines = files.read_worker_logs(spark, root, names)
+    merged = merge_logs(missing_from(lines, table_path(data_dir, "detections"), ["video_id"]))
     if exists(spark, table_path(data_dir, "frame_images")):
         measured = measure_motion(merged.boxes, read_table(spark, data_dir, "frame_images"))
         boxes = merged.boxes.join(measured, ["video_id", "frame", "obj_id"], "left").fillna({"is_moving": 1})
     else:
         boxes = merged.boxes.withColumn("is_moving", F.lit(1))
-    _create_table(boxes.withColumn("received_at", F.current_timestamp()), data_dir, "detections")
-    merged.quarantine.write.parquet(f"{data_dir}/quarantine/detector_lines")
+    add_to_table(boxes.withColumn("received_at", F.current_timestamp()), data_dir, "detections")
+    add_missing(merged.quarantine, f"{data_dir}/quarantine/detector_lines", ["video_id"])
 
 
 def ingest_images(spark: SparkSession, root: str, data_dir: str, lists: str = "lists") -> None:
     """Build `images` from the path lists `<lists>/<task>/<edition>_<image set>.txt` and the pictures' headers.
 
     The lists and their paths are found below `root`. Entries without a readable picture go to `quarantine/images`.
+    New entries are numbered after the stored ones.
     """
     listed = files.read_image_lists(spark, f"{root}/{lists}")
+    if exists(spark, table_path(data_dir, "images")):
+        stored, entry = read_table(spark, data_dir, "images"), F.struct(*_LIST_ENTRY).alias("entry")
+        first_free = (stored.agg(F.max("image_id")).first()[0] or 0) + 1
+        entries = listed.select(F.col("image_id").alias("place"), entry)
+        new_entries = entries.join(stored.select(entry), "entry", "left_anti")
+        listed = number_rows(new_entries, [], ["place"], "image_id", first_free).select("image_id", "entry.*")
     images = materialize(listed.join(files.read_picture_sizes(spark, root), "image_path", "left"))
     usable = F.coalesce(F.least("width", "height") > 0, F.lit(False))
-    _create_table(images.where(usable), data_dir, "images")
-    images.where(~usable).write.parquet(f"{data_dir}/quarantine/images")
+    add_to_table(images.where(usable), data_dir, "images", ["image_id"])
+    add_missing(images.where(~usable), f"{data_dir}/quarantine/images", ["task", "edition", "image_path"])
 
 
 def ingest_raw_files(spark: SparkSession, root: str, data_dir: str) -> None:
     """Build `raw_files` from all files under a folder: annotations, labels, masks, matrices and batches."""
-    _create_table(files.read_raw_files(spark, root), data_dir, "raw_files")
+    add_to_table(files.read_raw_files(spark, root), data_dir, "raw_files", ["file_path"])
 
 
 def ingest_model_lists(spark: SparkSession, root: str, data_dir: str) -> None:
     """Build `model_lists` from a folder of line files, such as `anchors.txt` and `objects.names`."""
-    _create_table(files.read_model_lists(spark, root), data_dir, "model_lists")
+    add_to_table(files.read_model_lists(spark, root), data_dir, "model_lists", ["list_name"])

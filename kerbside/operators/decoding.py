@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.arrays import argmax, constant
+from kerbside.functions.arrays import argmax, constant, doubles
 from kerbside.functions.boxes import Box
 from kerbside.functions.numbers import quotient
 from kerbside.operators.joins import with_video
@@ -67,6 +67,36 @@ def square_box(picture: Box) -> Box:
     )
 
 
+def best_score() -> Column:
+    """The score of a cell's likeliest class."""
+    return _output("objectness") * F.array_max("class_probs").cast("double")
+
+
+def average_with_mirror(plain: DataFrame, mirrored: DataFrame) -> DataFrame:
+    """The cells of each image averaged over two passes, the second of which saw its mirror image.
+
+    A cell that only one pass has keeps its values, with half its objectness.
+    """
+    offsets = ("tx", "ty", "tw", "th")
+
+    def widened(cells: DataFrame, name: str, **changes: Column) -> DataFrame:
+        values = {value: _output(value) for value in (*offsets, "objectness")} | {"class_probs": doubles("class_probs")}
+        distinct = cells.select("image_id", "cell", *values).distinct().withColumns(values).withColumns(changes)
+        return distinct.select("image_id", "cell", F.struct(*values).alias(name))
+
+    col, _ = grid_place()
+    turned_back = widened(mirrored, "b", cell=(F.col("cell") + GRID_SIDE - 1 - 2 * col), tx=1 - F.col("tx"))
+    a, b = F.col("a"), F.col("b")
+    probabilities = F.zip_with(a["class_probs"], b["class_probs"], lambda one, other: (one + other) / 2)
+    return widened(plain, "a").join(turned_back, ["image_id", "cell"], "full").select(
+        "image_id",
+        "cell",
+        *(F.coalesce((a[name] + b[name]) / 2, a[name], b[name]).alias(name) for name in offsets),
+        (sum(F.coalesce(side["objectness"], F.lit(0.0)) for side in (a, b)) / 2).alias("objectness"),
+        F.coalesce(probabilities, a["class_probs"], b["class_probs"]).alias("class_probs"),
+    )
+
+
 def decode_frame_cells(cells: DataFrame, videos: DataFrame, anchors: Anchors) -> DataFrame:
     """Each cell of a known video as a relative box with its likeliest class. Works on streams too."""
     return with_video(cells, videos, "width", "height").select(
@@ -75,7 +105,7 @@ def decode_frame_cells(cells: DataFrame, videos: DataFrame, anchors: Anchors) ->
         "cell",
         *picture_box(grid_box(anchors)).columns(),
         argmax(F.col("class_probs")).alias("y_class"),
-        (_output("objectness") * F.array_max("class_probs").cast("double")).alias("score"),
+        best_score().alias("score"),
         "width",
         "height",
     )

@@ -86,8 +86,17 @@ def absolute_probabilities(scored: DataFrame, tree: Sequence[Node], class_nodes:
     )
 
 
-def descend(scored: DataFrame, tree: Sequence[Node], min_probability: float = 0.5) -> DataFrame:
-    """Follow the best child from above the roots for as long as its probability stays above the limit."""
+def node_probabilities(class_probs: Column, tree: Sequence[Node], class_nodes: Sequence[int]) -> Column:
+    """Per node, the sum of the probabilities of the classes that belong to it or to a node below it."""
+    members = [[at for at, own in enumerate(class_nodes) if node.node in tree[own].lineage] for node in tree]
+    return F.transform(
+        constant(members, "array<array<int>>"),
+        lambda classes: F.aggregate(classes, F.lit(0.0), lambda total, at: total + F.get(class_probs, at)),
+    )
+
+
+def descend(scored: DataFrame, tree: Sequence[Node], min_probability: float = 0.5, *columns: str) -> DataFrame:
+    """Follow the best child from above the roots while its probability stays above the limit. `columns` are kept."""
     roots = [node.node for node in tree if node.parent == NO_PARENT]
     choices = constant([roots, *(node.children for node in tree)], "array<array<int>>")
 
@@ -106,9 +115,9 @@ def descend(scored: DataFrame, tree: Sequence[Node], min_probability: float = 0.
 
     levels = constant(list(range(max((len(node.lineage) for node in tree), default=0))), "array<int>")
     above_roots = place(F.lit(NO_PARENT), F.lit(1.0), F.lit(0))
-    ends = scored.select("image_id", F.aggregate(levels, above_roots, step).alias("end"))
+    ends = scored.select("image_id", *columns, F.aggregate(levels, above_roots, step).alias("end"))
     name = F.get(_nodes(tree), "end.node")["node_name"].alias("node_name")
-    return ends.select("image_id", "end.node", name, "end.probability", "end.depth")
+    return ends.select("image_id", *columns, "end.node", name, "end.probability", "end.depth")
 
 
 def hierarchical_truth(images: DataFrame, scored: DataFrame, tree: Sequence[Node]) -> DataFrame:

@@ -44,13 +44,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> Data
 
     After a shuffle by `keys`, Spark would run all later steps whose keys include these, such as those per frame, in
     the same tasks, and so could not split a skewed one. Therefore the largest groups are never shuffled: if
-    `groups` is too large to broadcast, just their rows of it are. A stream's batches are bounded by its trigger.
+    `groups` is too large to broadcast, just their rows of it are.
     """
     keys = list(keys)
     if fits_broadcast(groups):
         return rows.join(F.broadcast(groups), keys)
-    if rows.isStreaming:
-        return rows.join(groups.hint("merge"), keys)
     largest = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(HOT_GROUPS)
     hot = F.broadcast(materialize(largest.select(*keys)))
     in_place = rows.join(F.broadcast(groups.join(hot, keys, "left_semi")), keys)

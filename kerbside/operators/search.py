@@ -16,27 +16,35 @@ def _row_json(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*map(quoted, columns)), {"ignoreNullFields": "true"})
 
 
+def video_view(video_name: str) -> str:
+    """The view that holds one video. Names of views ignore case, so the video's name is spelled in hexadecimal."""
+    return f"video_{video_name.encode().hex()}_log"
+
+
 def search(spark: SparkSession, select: str, table: str, condition: str = "") -> DataFrame:
     """Run `SELECT select FROM table WHERE condition`. The condition may end in GROUP BY and ORDER BY.
 
+    `table` is the exact name of a video that the session has opened, or else any table or view.
     The texts are SQL and run with the session's rights, so they must come from someone who has those rights.
     """
     if not select.strip():
         raise ValueError("the select list is empty")
     if not table.strip():
         raise ValueError("no table is named")
-    if not spark.catalog.tableExists(quoted(table)):
+    source = next(filter(spark.catalog.tableExists, (video_view(table), quoted(table))), None)
+    if not source:
         raise ValueError(f"there is no table {table!r}")
     where = f"WHERE {condition}" if condition.strip() else ""
-    return spark.sql(f"SELECT {select}\nFROM {quoted(table)} {where}")
+    return spark.sql(f"SELECT {select}\nFROM {source} AS {quoted(table)} {where}")
 
 
-def with_seek_times(answer: DataFrame, videos: DataFrame) -> DataFrame:
-    """An answer in `SEEK_ORDER`, with its `start_frame` as `start_seconds`; null for an unknown video."""
+def with_seek_times(answer: DataFrame, videos: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """An answer with its `start_frame` as `start_seconds`, null for an unknown video; in `order`, or else its own."""
     rates = videos.select("video_id", F.col("fps").alias("video_fps"))
     seconds = (F.col("start_frame") / F.col("video_fps")).alias("start_seconds")
-    timed = answer.join(rates, "video_id", "left").select(*map(quoted, answer.columns), seconds)
-    return timed.orderBy(*SEEK_ORDER)
+    placed = answer if order else materialize(answer).withColumn("_place", F.monotonically_increasing_id())
+    in_order = placed.join(rates, "video_id", "left").orderBy(*(order or ["_place"]))
+    return in_order.select(*map(quoted, answer.columns), seconds)
 
 
 def top_results(spark: SparkSession, request: str, limit: int = MAX_RESULTS) -> DataFrame:

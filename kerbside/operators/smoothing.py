@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.arrays import argmax, doubles
-from kerbside.operators.folds import Rule, fold_series
+from kerbside.operators.folds import Rule, fold_series, stepwise_rule
 from kerbside.operators.ordered import FRAME, with_previous
 
 # Exponential smoothing as (weight of the past, weight of the new value).
@@ -23,17 +23,15 @@ WATCH_SCORE = 0.01
 def exponential_rule(column: str, weights: Mapping[str, tuple[float, float]], start: float | None = None) -> Rule:
     """Smooth `column` once per pair of weights, from `start`, or else from the first value itself."""
 
-    def advance(state: list | None, rows: list[tuple]) -> tuple[list, list[tuple]]:
-        curves = []
-        for level, (past, new) in zip(state or [start] * len(weights), weights.values()):
-            curve = []
-            for (value,) in rows:
-                level = value if level is None else past * level + new * value
-                curve.append(level)
-            curves.append(curve)
-        return [curve[-1] for curve in curves], list(zip(*curves))
+    def step(*values):
+        *levels, value = values
+        levels = [past * level + new * value for level, (past, new) in zip(levels, weights.values())]
+        return levels, levels
 
-    return Rule((column,), dict.fromkeys(weights, pa.float64()), advance)
+    def begin(value):
+        return ([value] * len(weights),) * 2 if start is None else step(*[start] * len(weights), value)
+
+    return stepwise_rule((column,), dict.fromkeys(weights, pa.float64()), begin, step)
 
 
 ALARM = exponential_rule("raw_score", ALARM_WEIGHTS, start=0.0)
@@ -74,9 +72,9 @@ def with_alarm_level(alarms: DataFrame) -> DataFrame:
 
 
 def watch_alerts(frame_scores: DataFrame, scenes: Sequence[str], watched: Sequence[int]) -> DataFrame:
-    """One alert per frame in which a watched scene class is likely enough. Works on streams too."""
+    """An alert for each row in which a watched scene class is likely enough. Works on streams too."""
     scores = {scenes[scene]: F.col("scores")[scene].cast("double") for scene in sorted(set(watched))}
     names = F.array_compact(F.array(*(F.when(score > WATCH_SCORE, name) for name, score in scores.items())))
     top = F.array_max(F.array(*scores.values())).cast("double")
     alerts = frame_scores.select(*FRAME, names.cast("array<string>").alias("class_names"), top.alias("top_score"))
-    return alerts.where(F.col("top_score") > WATCH_SCORE).dropDuplicates(FRAME)
+    return alerts.where(F.col("top_score") > WATCH_SCORE)

@@ -5,7 +5,8 @@
 3. Good detections go to a track that they resemble, adding to its evidence, or else open a new one.
 4. Tracks still without a box take the best one left, more readily if no other car is near.
 
-A track ends when it leaves the picture, shrinks away or is missed too often. Older tracks go first on ties.
+A track ends when it leaves the picture, shrinks away or is missed too often. That holds for unconfirmed tracks
+too, or every false alarm of an endless feed would be carried along for ever. Older tracks go first on ties.
 Cleaning, the division into blocks and the car numbers are those of `tracking`.
 """
 
@@ -54,6 +55,7 @@ from kerbside.operators.tracking import (
     with_car_ids,
 )
 from kerbside.sources.logs import TRACK_LOG_FIELDS
+from kerbside.workspace import materialize
 
 # IoU with the prediction: for a sure match, the same for an uncrowded car, a firm match and a merged pair.
 SURE_IOU, SURE_UNCROWDED_IOU, FIRM_IOU, MERGED_IOU = 0.85, 0.7225, 0.75, 0.57
@@ -90,7 +92,7 @@ class _Sighting:
     obj_id: int
     box: Rectangle
     opens_track: bool
-    free: bool
+    free: bool = True
     track: _Track | None = None
 
 
@@ -238,11 +240,11 @@ def _link_in_stages(state: list | None, rows: list[tuple]) -> tuple[list, list[t
     shared = 1 + len(_Limits._fields)
     for (number, *limits), frame_rows in itertools.groupby(rows, key=lambda row: row[:shared]):
         boxes = [
-            _Sighting(obj_id, (x_min, y_min, x_max - x_min, y_max - y_min), opens_track, free=is_vehicle)
-            for obj_id, x_min, y_min, x_max, y_max, opens_track, is_vehicle in (row[shared:] for row in frame_rows)
+            _Sighting(obj_id, (x_min, y_min, x_max - x_min, y_max - y_min), opens_track)
+            for obj_id, x_min, y_min, x_max, y_max, opens_track in (row[shared:] for row in frame_rows)
         ]
         tracks = [track for track in tracks if track.live_until >= number]
-        frame = _Frame(number, _Limits(*limits), tracks, [seen for seen in boxes if seen.free])
+        frame = _Frame(number, _Limits(*limits), tracks, boxes)
         for stage in (frame.match_sure, frame.merge_halves, frame.open_and_confirm, frame.match_rest):
             stage()
         outputs += map(frame.logged, boxes)
@@ -250,7 +252,7 @@ def _link_in_stages(state: list | None, rows: list[tuple]) -> tuple[list, list[t
 
 
 STAGED_LINKING = Rule(
-    inputs=("frame", *_Limits._fields, "obj_id", *CORNERS, "opens_track", "is_vehicle"),
+    inputs=("frame", *_Limits._fields, "obj_id", *CORNERS, "opens_track"),
     outputs={
         "assigned": pa.bool_(),
         "car_frame": pa.int64(),
@@ -262,24 +264,41 @@ STAGED_LINKING = Rule(
 )
 
 
-def build_track_log(cleaned: DataFrame, bits: int = BLOCK_BITS, run_up: int = RUN_UP_FRAMES) -> DataFrame:
-    """The twelve-column track log: one row per cleaned detection, vehicle or not.
-
-    `is_moving` is 1 or 0 for a box that went to a track and -1 otherwise. Merged halves show the merged box,
-    and (`dx`, `dy`) is the last step of the car's thinned trace.
-    """
+def staged_input(cleaned: DataFrame) -> DataFrame:
+    """The vehicles among the cleaned detections, with the columns that `STAGED_LINKING` and the log need."""
     limits = {
         "expiry": expiry_frames(),
         "confirm": confirm_frames(),
         "barely_side": F.floor(BARELY_LARGE_SHARE * opening_side()),
         "shrunk_side": shrunk_side(),
     }
-    rows = cleaned.withColumns(limits).select("video_id", "is_moving", "y_class", "confidence", *STAGED_LINKING.inputs)
-    linked = with_car_ids(video_fold(STAGED_LINKING, bits, run_up).run(rows))
+    vehicles = cleaned.where("is_vehicle").withColumns(limits)
+    return vehicles.select("video_id", "is_moving", "y_class", "confidence", *STAGED_LINKING.inputs)
+
+
+def as_track_log(numbered: DataFrame) -> DataFrame:
+    """Linked vehicles with their `car_id` as rows of the track log."""
     counts = F.col("assigned") & (F.col("frame") >= FIRST_LOGGED_FRAME)
     logged = {
         "is_moving": F.when(counts, F.coalesce("is_moving", F.lit(0))).otherwise(NO_TRACK),
         "car_id": F.when(counts, F.col("car_id")).otherwise(NO_TRACK),
         **{corner: F.col(f"logged_{corner}") for corner in CORNERS},
     }
-    return linked.withColumns(logged).select("video_id", *TRACK_LOG_FIELDS)
+    return numbered.withColumns(logged).select("video_id", *TRACK_LOG_FIELDS)
+
+
+def untracked_rows(cleaned: DataFrame) -> DataFrame:
+    """The cleaned detections that are no vehicles, as rows of the track log."""
+    marks = {"is_moving": F.lit(NO_TRACK), "car_id": F.lit(NO_TRACK).cast("bigint"), "dx": F.lit(0), "dy": F.lit(0)}
+    return cleaned.where("NOT is_vehicle").withColumns(marks).select("video_id", *TRACK_LOG_FIELDS)
+
+
+def build_track_log(cleaned: DataFrame, bits: int = BLOCK_BITS, run_up: int = RUN_UP_FRAMES) -> DataFrame:
+    """The twelve-column track log: one row per cleaned detection, vehicle or not.
+
+    `is_moving` is 1 or 0 for a box that went to a track and -1 otherwise. Merged halves show the merged box,
+    and (`dx`, `dy`) is the last step of the car's thinned trace.
+    """
+    stored = materialize(cleaned)
+    linked = video_fold(STAGED_LINKING, bits, run_up).run(staged_input(stored))
+    return as_track_log(with_car_ids(linked)).unionByName(untracked_rows(stored))

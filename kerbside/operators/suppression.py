@@ -51,6 +51,15 @@ def suppress_per_class(
     return kept.select("image_id", "y_class", "cell", "score", *Box._fields)
 
 
+def suppress_objects(cells: DataFrame, box: Box, above: float, max_iou: float) -> DataFrame:
+    """The cells that survive greedy suppression by objectness in each image, whatever their classes."""
+    scored = cells.select("*", *box.columns(), F.col("objectness").cast("double").alias("score"))
+    candidates = F.collect_set(candidate(*Box._fields, "class_probs")).alias("candidates")
+    images = scored.where(F.col("score") > above).groupBy("image_id").agg(candidates)
+    kept = images.select("image_id", F.inline(greedy_survivors(F.col("candidates"), max_iou)))
+    return kept.select("image_id", "cell", "score", *Box._fields, "class_probs")
+
+
 def _settle_pairs(corners: np.ndarray, areas: np.ndarray, scores: np.ndarray, max_iou: float) -> None:
     """Let one picture's cells take turns; in each overlapping pair the weaker loses its score, class by class."""
     sides = np.minimum(corners[:, None, 2:], corners[:, 2:]) - np.maximum(corners[:, None, :2], corners[:, :2])

@@ -58,3 +58,13 @@ def describe_videos(track_log: DataFrame) -> DataFrame:
     ]
     described = track_log.groupBy("video_id").agg(F.array(*summaries).alias("columns"))
     return described.select("video_id", F.inline("columns"))
+
+
+def archive_contents(track_log: DataFrame) -> DataFrame:
+    """Each video's number of `records` and of `cars`, and its `first_frame` and `last_frame`."""
+    return track_log.groupBy("video_id").agg(
+        F.count("*").alias("records"),
+        F.count_distinct(F.when(F.col("car_id") > 0, F.col("car_id"))).alias("cars"),
+        F.min("frame").alias("first_frame"),
+        F.max("frame").alias("last_frame"),
+    )

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from kerbside.functions.sql import register_functions
 from kerbside.operators import search
 from kerbside.operators.catalog import flatten_metadata
-from kerbside.operators.traffic import describe_videos
+from kerbside.operators.joins import lookup
+from kerbside.operators.traffic import archive_contents, describe_videos
 from kerbside.sources import archive
 from kerbside.sources.named_files import stays_inside
 from kerbside.sources.sinks import write_lines, write_table
-from kerbside.sources.tables import read_table, read_tables
-from kerbside.workspace import materialize, output_folder
+from kerbside.sources.tables import add_missing, add_to_table, missing_from, read_table, read_tables, table_path
+from kerbside.workspace import materialize, output_folder, spread
 
 # When each car was seen moving, standing or neither.
 CAR_SEARCH_SELECT = (
@@ -19,15 +20,17 @@ CAR_SEARCH_SELECT = (
 )
 CAR_SEARCH_CONDITION = "car_id > 0 GROUP BY video_id, car_id, coalesce(is_moving, -1) ORDER BY start_frame, car_id"
 
-# The videos and vehicle classes with most records, with subtotals.
+# The videos and vehicle classes with most records, with subtotals. ROLLUP would give no grand total without rows.
 BUSIEST_VIDEOS_REQUEST = """
-    SELECT video_id, y_class, coalesce(sum(records), 0) AS total_records, count(DISTINCT video, car_id) AS cars
-    FROM (
-        SELECT video_id, video_id AS video, y_class, car_id, count(*) AS records
+    WITH per_car AS (
+        SELECT video_id, y_class, car_id, count(*) AS records
         FROM track_log WHERE car_id > 0 AND y_class IN (2, 5, 7)
         GROUP BY video_id, y_class, car_id
     )
-    GROUP BY ROLLUP (video_id, y_class)
+    SELECT video_id, y_class, sum(records) AS total_records, count(DISTINCT car_id) AS cars
+    FROM per_car GROUP BY GROUPING SETS ((video_id, y_class), (video_id))
+    UNION ALL
+    SELECT NULL, NULL, coalesce(sum(records), 0), count(DISTINCT video_id, car_id) FROM per_car
     ORDER BY total_records DESC, video_id NULLS FIRST, y_class NULLS FIRST
 """
 
@@ -56,7 +59,8 @@ def track_log_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir)
     raw_files = read_table(spark, data_dir, "raw_files")
     write_table(archive.stored_video_folders(raw_files), f"{folder}/video_folders")
-    return archive.load_log_lines(archive.stored_log_lines(raw_files), folder)
+    logs = archive.stored_logs(raw_files)
+    return archive.load_log_lines(archive.log_lines(spread(logs)), logs, folder)
 
 
 def track_log_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,10 +75,39 @@ def track_log_export(spark: SparkSession, data_dir: str, output_dir: str | None
     lines = materialize(archive.export_lines(complete)).join(paths, "video_id")
     write_table(incomplete, f"{folder}/quarantine/track_rows")
     write_table(paths.where(~stays_inside(F.col("file_path"))), f"{folder}/quarantine/video_paths")
-    archive.publish_logs(lines, folder)
+    archive.publish_logs(lines, paths.join(track_log.select("video_id").distinct(), "video_id"), folder)
     return lines.select("video_id", "line_no", "file_path", "line_text")
 
 
+def archive_add_videos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add newly delivered video folders to the stored archive, and list what it then holds.
+
+    The archive is the pair of tables `track_log` and `videos` in `output_dir`, so searches and streams take that as
+    their folder of tables. It starts as a copy of those in `data_dir`. A delivered `/videos/<name>/out.log` belongs to
+    the lowest id with that name, and is added unless the archive has rows of that video. Bad lines are quarantined,
+    and folders of unknown videos are listed in `unknown_folders`.
+    """
+    folder = output_folder(spark, output_dir)
+    track_log, raw_files, videos = read_tables(spark, data_dir, "track_log", "raw_files", "videos")
+    add_to_table(videos, folder, "videos")
+    add_to_table(track_log.distinct(), folder, "track_log")
+
+    logs = archive.stored_logs(raw_files)
+    ids = videos.groupBy("video_name").agg(F.min("video_id").alias("video_id"))
+    delivered = materialize(logs.drop("body").join(ids, "video_name", "left"))
+    write_table(delivered.where("video_id IS NULL").drop("video_id"), f"{folder}/unknown_folders")
+    known = delivered.where("video_id IS NOT NULL").select("video_name", "video_id")
+    lacking = materialize(missing_from(known, table_path(folder, "track_log"), ["video_id"]))
+    rows, bad = archive.sort_out_lines(archive.log_lines(spread(logs).join(lookup(lacking), "video_name")))
+    add_missing(bad, f"{folder}/quarantine/track_lines", ["file_path"])
+    add_to_table(rows.distinct().withColumn("received_at", F.current_timestamp()), folder, "track_log")
+
+    first_held = track_log.select("video_id", F.lit(False).alias("added")).distinct()
+    held = archive_contents(read_table(spark, folder, "track_log")).join(first_held, "video_id", "left")
+    named = held.fillna({"added": True}).join(videos, "video_id", "left")
+    return named.select("video_id", "video_name", "added", "records", "cars", "first_frame", "last_frame")
+
+
 def video_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all videos with their metadata as ordered key and value rows."""
     entries = flatten_metadata(read_table(spark, data_dir, "videos"))
@@ -97,14 +130,16 @@ def car_search(
     """Search the archive and write the answer as a JSON array; by default, when each car moved or stood.
 
     `table` is `track_log`, `videos` or the name of one video. An answer with `video_id`, `start_frame` and
-    `car_id` is put in that order and gains `start_seconds`, the place to seek the video to.
+    `car_id` gains `start_seconds`, the place to seek the video to. The default answer is in the order of these
+    three columns, and any other in that which its condition asks for.
     """
     _offer_tables(spark, data_dir)
-    if table.lower() not in SEARCH_TABLES:
+    if table not in SEARCH_TABLES:
         _offer_video(spark, table)
     answer = search.search(spark, select, table, condition)
     if set(search.SEEK_ORDER) <= set(answer.columns):
-        answer = search.with_seek_times(answer, spark.table("videos"))
+        order = search.SEEK_ORDER if condition == CAR_SEARCH_CONDITION else ()
+        answer = search.with_seek_times(answer, spark.table("videos"), order)
     answer = materialize(answer)
     write_lines(search.json_array_lines(answer), F.col("line"), f"{output_folder(spark, output_dir)}/answer")
     return answer

@@ -7,11 +7,11 @@ from kerbside.functions.arrays import constant
 from kerbside.functions.boxes import CORNERS, Edges
 from kerbside.functions.paths import LABEL_PATH, file_stem, image_number
 from kerbside.operators import detector_quality, suppression
-from kerbside.operators.decoding import decode_direct_cells, grid_box
+from kerbside.operators.decoding import average_with_mirror, decode_direct_cells, grid_box
 from kerbside.operators.ordered import number_rows
-from kerbside.sources.annotations import label_boxes, without_file
+from kerbside.sources.annotations import label_boxes, wanted_files, without_file
 from kerbside.sources.lists import parse_anchors, parse_numbers, read_anchors, read_list, read_lists
-from kerbside.sources.sinks import write_sorted_lines, write_table
+from kerbside.sources.sinks import add_empty_lists, write_sorted_lines, write_table
 from kerbside.sources.tables import read_images, read_table
 from kerbside.workspace import materialize, output_folder
 
@@ -70,12 +70,13 @@ def detector_results_json(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _write_by_class(boxes: DataFrame, class_names: list[str], folder: str) -> DataFrame:
-    """Write lines `stem score x_min y_min x_max y_max` per class, and return their rows."""
+    """Write lines `stem score x_min y_min x_max y_max` per class, even if it has none, and return their rows."""
     class_name = F.get(constant(class_names, "array<string>"), "y_class").alias("class_name")
     stem = file_stem(F.col("image_path")).alias("stem")
     results = materialize(boxes.select("image_id", "y_class", "cell", class_name, stem, "score", *CORNERS))
     line = F.format_string("%s %f %f %f %f %f", "stem", "score", *CORNERS)
     write_sorted_lines(results, line, folder, order=["image_id", "cell"], per=["class_name"])
+    add_empty_lists(boxes.sparkSession, folder, "class_name", class_names)
     return results
 
 
@@ -87,6 +88,20 @@ def detector_results_by_class(spark: SparkSession, data_dir: str, output_dir: st
     return _write_by_class(boxes, names, f"{output_folder(spark, output_dir)}/results_by_class")
 
 
+def detector_results_mirrored(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mirror_model: str = "anchor"
+) -> DataFrame:
+    """Average the detector's output for each picture and its mirror image, and write a result file per class.
+
+    The pass over the mirror images is the cells of `mirror_model`; by default the plain pass stands in for it.
+    """
+    anchors, names = read_lists(spark, data_dir, "anchors", "objects")
+    cells = average_with_mirror(_cells(spark, data_dir), _cells(spark, data_dir, mirror_model))
+    images = read_table(spark, data_dir, "images")
+    boxes = detector_quality.result_boxes(cells, images, parse_anchors(anchors), origin=1)
+    return _write_by_class(boxes, names, f"{output_folder(spark, output_dir)}/mirrored_results_by_class")
+
+
 def direct_results_by_class(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the anchor-free detector's de-duplicated detections to a file per class, in pixels that count from 0."""
     images, names = read_table(spark, data_dir, "images"), read_list(spark, data_dir, "objects")
@@ -107,8 +122,9 @@ def detector_results_numbered(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def _recall(proposed: DataFrame, images: DataFrame, raw_files: DataFrame, folder: str) -> DataFrame:
-    write_table(without_file(images, raw_files, LABEL_PATH), f"{folder}/images_without_labels")
-    return detector_quality.running_recall(proposed, images, label_boxes(images, raw_files))
+    label_files = materialize(wanted_files(images, raw_files, LABEL_PATH))
+    write_table(without_file(images, label_files, LABEL_PATH), f"{folder}/images_without_labels")
+    return detector_quality.running_recall(proposed, images, label_boxes(images, label_files))
 
 
 def detector_recall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,11 +1,17 @@
 """Jobs on the class hierarchy and the model that scores it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbside.functions.boxes import Box
 from kerbside.operators import hierarchy
 from kerbside.operators.classification import model_scores
+from kerbside.operators.decoding import grid_box, picture_box
 from kerbside.operators.hierarchy import parse_tree
-from kerbside.sources.lists import parse_numbers, read_list, read_lists
+from kerbside.operators.labelling import MAX_IOU, MIN_SCORE
+from kerbside.operators.scoring import OBJECT_CLASSES
+from kerbside.operators.suppression import suppress_objects
+from kerbside.sources.lists import parse_anchors, parse_numbers, read_list, read_lists
 from kerbside.sources.tables import read_images, read_table
 
 
@@ -30,6 +36,22 @@ def tree_descent(spark: SparkSession, data_dir: str, min_probability: float = 0.
     return hierarchy.descend(_scores(spark, data_dir), parse_tree(read_list(spark, data_dir, "tree")), min_probability)
 
 
+def tree_detections(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
+    """Keep one box per object, and name it by the most specific class of the tree that the detector is sure of.
+
+    The detector's classes take the nodes of the list `remap` in turn. A box that is sure of no root is left out.
+    """
+    anchors, lines, remap = read_lists(spark, data_dir, "anchors", "tree", "remap")
+    tree, nodes = parse_tree(lines), parse_numbers(remap)
+    cells = read_table(spark, data_dir, "image_cells").where("model_name = 'anchor'")
+    sized = cells.join(read_table(spark, data_dir, "images").select("image_id", "width", "height"), "image_id")
+    kept = suppress_objects(sized, picture_box(grid_box(parse_anchors(anchors))), MIN_SCORE, MAX_IOU)
+    class_nodes = [nodes[y_class % len(nodes)] for y_class in range(OBJECT_CLASSES)]
+    scored = kept.withColumn("scores", hierarchy.node_probabilities(F.col("class_probs"), tree, class_nodes))
+    named = hierarchy.descend(scored, tree, min_probability, "cell", "score", *Box._fields).where("depth > 0")
+    return named.select("image_id", "cell", "node", "node_name", "depth", "score", *Box._fields)
+
+
 def tree_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend path labels to all ancestors, and measure the model's error on the sibling groups that apply."""
     tree = parse_tree(read_list(spark, data_dir, "tree"))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from kerbside.operators import labelling, worker_logs
 from kerbside.operators.decoding import decode_frame_cells
+from kerbside.operators.ordered import FRAME
 from kerbside.operators.scoring import DetectorLoader, colour_detector, score_stills
 from kerbside.sources.lists import read_anchors
 from kerbside.sources.logs import detector_log_file, write_video_files
 from kerbside.sources.sinks import write_table
-from kerbside.sources.tables import read_table, read_tables, table_path
+from kerbside.sources.tables import missing_from, read_table, read_tables, table_path
 from kerbside.workspace import materialize, output_folder, spread
 
 
@@ -25,14 +26,17 @@ def score_frames(
     """Run a detector over every stored frame and write its cells as the table `frame_cells`.
 
     `load_detector` is a function that returns the model, or its name as `module:function`. By default the model is
-    a baseline that looks for colour on a grey road. A table that is already in `output_dir` is never replaced.
+    a baseline that looks for colour on a grey road. Frames whose cells are already in `output_dir` are not scored
+    again; the cells of the others are added.
     """
     if isinstance(load_detector, str):
         load_detector = resolve_name(load_detector)
     load_detector = load_detector or partial(colour_detector, read_anchors(spark, data_dir))
-    cells = score_stills(spread(read_table(spark, data_dir, "frame_images")), load_detector)
     folder = output_folder(spark, output_dir)
-    cells.withColumn("received_at", F.current_timestamp()).write.parquet(table_path(folder, "frame_cells"))
+    table = table_path(folder, "frame_cells")
+    stills = missing_from(spread(read_table(spark, data_dir, "frame_images")), table, FRAME)
+    cells = score_stills(stills, load_detector).withColumn("received_at", F.current_timestamp())
+    cells.write.mode("append").parquet(table)
     return read_table(spark, folder, "frame_cells").drop("received_at")
 
 

@@ -74,7 +74,10 @@ def grid_truth(spark: SparkSession, data_dir: str, side: int = DIRECT_GRID_SIDE)
 
 
 def anchor_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Express each label box relative to its nearest anchor box. `truth.decode_labels` is the inverse."""
+    """Express each label box relative to its nearest anchor box.
+
+    To get boxes back, keep the grid cell as well: `truth.decode_labels` undoes `truth.encode_labels`.
+    """
     return truth.encode_labels(_labels(spark, data_dir), read_anchors(spark, data_dir)).drop("grid_row", "grid_col")
 
 

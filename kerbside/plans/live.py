@@ -7,8 +7,9 @@ a micro-batch. To keep a stream running instead, use `start` on the tables of `k
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.sources.lists import parse_numbers, read_anchors, read_lists
-from kerbside.sources.tables import read_table, stream_table
-from kerbside.streaming import aggregates, sequences
+from kerbside.sources.tables import stream_table
+from kerbside.streaming import aggregates, sequences, tracks
+from kerbside.streaming.live import Catalogue
 from kerbside.workspace import output_folder
 
 
@@ -18,7 +19,7 @@ def label_frames_stream(
     """Label frames as the network's cells arrive, keeping one current set of boxes per frame."""
     folder = f"{output_folder(spark, output_dir)}/live_labels"
     cells = stream_table(spark, data_dir, "frame_cells", files_per_batch)
-    videos = read_table(spark, data_dir, "videos")
+    videos = Catalogue(spark, data_dir)
     return aggregates.live_labels(cells, videos, read_anchors(spark, data_dir), folder).catch_up()
 
 
@@ -28,8 +29,23 @@ def track_vehicles_stream(
     """Track vehicles live, carrying each video's open tracks and car numbers from batch to batch."""
     folder = f"{output_folder(spark, output_dir)}/live_tracks"
     detections = stream_table(spark, data_dir, "detections", files_per_batch)
-    videos = read_table(spark, data_dir, "videos")
-    return sequences.live_tracks(detections, videos, folder).catch_up()
+    videos = Catalogue(spark, data_dir)
+    return tracks.live_tracks(detections, videos, folder).catch_up()
+
+
+def track_vehicles_full_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Run the complete tracker live: keep its log and counters current, and report each car's turn as it leaves.
+
+    When the input ends, the turns of the tracks that are still open are flushed.
+    """
+    folder = f"{output_folder(spark, output_dir)}/live_track_log"
+    detections = stream_table(spark, data_dir, "detections", files_per_batch)
+    tracker = tracks.LiveTrackLog(detections, Catalogue(spark, data_dir), folder)
+    track_log = tracker.log.catch_up()
+    tracker.flush_turns()
+    return track_log
 
 
 def car_index_stream_upsert(
@@ -56,7 +72,7 @@ def car_sightings_stream(
     """Report each unbroken sighting of a car; it ends where the car stays unseen beyond the tracker's expiry."""
     folder = f"{output_folder(spark, output_dir)}/live_sightings"
     track_log = stream_table(spark, data_dir, "track_log", files_per_batch)
-    videos = read_table(spark, data_dir, "videos")
+    videos = Catalogue(spark, data_dir)
     return aggregates.live_sightings(track_log, videos, folder).catch_up()
 
 
@@ -66,7 +82,7 @@ def traffic_windows_stream(
     """Keep the traffic load per camera and minute of recording time current."""
     folder = f"{output_folder(spark, output_dir)}/live_traffic"
     detections = stream_table(spark, data_dir, "detections", files_per_batch)
-    videos = read_table(spark, data_dir, "videos")
+    videos = Catalogue(spark, data_dir)
     return aggregates.live_traffic(detections, videos, folder).catch_up()
 
 

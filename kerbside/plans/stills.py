@@ -6,6 +6,7 @@ from kerbside.operators import pixels
 from kerbside.operators.background import STILLS_PER_RUN, find_motion, learn_roads
 from kerbside.operators.counters import background_schedule, last_frames
 from kerbside.operators.joins import with_video
+from kerbside.operators.recovery import follow_lost_cars
 from kerbside.sources.tables import read_table, read_tables
 from kerbside.workspace import materialize
 
@@ -25,6 +26,11 @@ def car_colours(spark: SparkSession, data_dir: str) -> DataFrame:
     return pixels.find_colours(*read_tables(spark, data_dir, "track_log", "frame_images"))
 
 
+def recover_missing_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a car has no box, follow it through the next stills by searching for its last patch."""
+    return follow_lost_cars(*read_tables(spark, data_dir, "track_log", "frame_clips", "videos"))
+
+
 def learned_background(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each video's empty road by blending its stills, the faster the fewer vehicles they show.
 

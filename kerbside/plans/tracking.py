@@ -12,7 +12,8 @@ from kerbside.operators.joins import with_video
 from kerbside.operators.staged_tracking import build_track_log
 from kerbside.operators.tracking import NO_TRACK, track_cars
 from kerbside.operators.worker_logs import merge_logs
-from kerbside.sources import logs
+from kerbside.plans.labelling import label_frames
+from kerbside.sources import files, logs
 from kerbside.sources.sinks import write_video_table
 from kerbside.sources.storage import exists
 from kerbside.sources.tables import read_table, read_tables
@@ -38,8 +39,9 @@ def background_learning_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_vehicles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Link each video's vehicle detections into numbered cars, and write the rows per video in frame order."""
-    tracks = materialize(track_cars(clean_detections(*read_tables(spark, data_dir, "detections", "videos"))))
-    write_video_table(tracks, f"{output_folder(spark, output_dir)}/tracks")
+    detections, videos = read_tables(spark, data_dir, "detections", "videos")
+    tracks = track_cars(clean_detections(detections, videos))
+    write_video_table(tracks, detections, f"{output_folder(spark, output_dir)}/tracks")
     return tracks
 
 
@@ -63,20 +65,44 @@ def frame_counters(spark: SparkSession, data_dir: str, output_dir: str | None =
     return counters
 
 
+def _all_moving(tracks: DataFrame) -> DataFrame:
+    """Track rows with the motion flag of a video without masks, in which every assigned box counts as moving."""
+    return tracks.withColumn("is_moving", F.when(F.col("car_id") != NO_TRACK, 1).otherwise(NO_TRACK))
+
+
+def cells_to_car_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Label the network's cells, track the vehicles, publish the logs, and search them for when each car was seen.
+
+    Each video's folder, `videos/<video_id>`, gets a new detector log and track log. Other videos are left alone and
+    are not searched.
+    """
+    folder = output_folder(spark, output_dir)
+    cells, videos = read_tables(spark, data_dir, "frame_cells", "videos")
+    detections = label_frames(spark, data_dir, folder).withColumn("is_moving", F.lit(1))
+    tracks = _all_moving(track_cars(clean_detections(detections, videos))).withColumns({"dx": F.lit(0), "dy": F.lit(0)})
+    labelled = materialize(videos.select("video_id", "fps").join(cells.select("video_id").distinct(), "video_id"))
+    logs.write_video_files(folder, labelled, logs.track_log_file(tracks))
+
+    published = logs.parse_track_lines(files.read_track_log_lines(spark, f"{folder}/videos")).where("car_id > 0")
+    cars = published.groupBy(files.video_id_of(F.col("video_name")).alias("video_id"), "car_id").agg(
+        F.min("frame").alias("start_frame"), F.max("frame").alias("last_frame"), F.count("*").alias("boxes")
+    )
+    return cars.join(labelled, "video_id").withColumn("start_seconds", F.col("start_frame") / F.col("fps")).drop("fps")
+
+
 def _run_chain(worker_logs: DataFrame, videos: DataFrame, folder: str) -> DataFrame:
     """Merge, clean and track the logs of these videos, write their files, and return their counts."""
     merged = merge_logs(worker_logs)
     # These videos have no motion masks, so every box counts as moving.
     tracks = materialize(track_cars(clean_detections(merged.boxes.withColumn("is_moving", F.lit(1)), videos)))
-    assigned = tracks.withColumn("is_moving", F.when(F.col("car_id") != NO_TRACK, 1).otherwise(NO_TRACK))
     turned = materialize(turns(tracks))
-    write_video_table(merged.quarantine, f"{folder}/quarantine/worker_lines", order=["line_no", "worker"])
+    write_video_table(merged.quarantine, videos, f"{folder}/quarantine/worker_lines", order=["line_no", "worker"])
     logs.write_video_files(
         folder,
         videos,
         logs.detector_log_file(merged.frames, merged.boxes),
         logs.track_rows_file(tracks),
-        logs.counter_files(count_cars(assigned, last_frames(merged.frames))),
+        logs.counter_files(count_cars(_all_moving(tracks), last_frames(merged.frames))),
         logs.turn_file(turned),
     )
 

@@ -3,22 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.sql import quoted
 from kerbside.functions.text import all_lines, is_blank
 from kerbside.operators.joins import with_video
 from kerbside.operators.ordered import counter_block, number_rows
+from kerbside.operators.search import video_view
 from kerbside.sources.logs import TRACK_LOG, TRACK_LOG_FIELDS, parse_track_lines, track_log_line
 from kerbside.sources.named_files import stays_inside, write_logs
 from kerbside.sources.sinks import write_table, write_video_table
-from kerbside.workspace import materialize, spread
+from kerbside.workspace import materialize
 
 ARCHIVE_ROOT = "/videos/"
 LOG_PATH = r"\A/videos/([^/]+)/out\.log\z"
 LOADED_SCHEMA = ", ".join(["video_name string", *(f"{name} {kind}" for name, (kind, _) in TRACK_LOG_FIELDS.items())])
 
-# One file holds 2 ** 20 lines, about 70 MB; an endless feed goes on in sequels.
-FILE_LINE_BITS = 20
-
 
 def stored_logs(raw_files: DataFrame) -> DataFrame:
     """The track log files among the raw files, with their `video_name`."""
@@ -27,9 +24,9 @@ def stored_logs(raw_files: DataFrame) -> DataFrame:
     return logs.select(F.regexp_extract(path, LOG_PATH, 1).alias("video_name"), "file_path", "body")
 
 
-def stored_log_lines(raw_files: DataFrame) -> DataFrame:
-    """The non-blank lines of those files, as `video_name`, `file_path` and `line_text`."""
-    lines = spread(stored_logs(raw_files)).withColumn("line_text", F.explode(all_lines(F.col("body"))))
+def log_lines(logs: DataFrame) -> DataFrame:
+    """The non-blank lines of such files, each as `line_text` in place of the `body`."""
+    lines = logs.withColumn("line_text", F.explode(all_lines(F.col("body"))))
     return lines.where(~is_blank(F.col("line_text"))).drop("body")
 
 
@@ -41,26 +38,34 @@ def stored_video_folders(raw_files: DataFrame, root: str = ARCHIVE_ROOT) -> Data
     return files.select(F.substring_index(inside, "/", 1).alias("video_name")).distinct()
 
 
-def load_log_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Write log lines as the typed table `<folder>/track_log`, divided by video, and quarantine the bad ones."""
+def sort_out_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Log lines as the twelve values of the good ones, with the lines' other columns, and the bad ones as they are."""
     is_bad = ~F.col("is_good")
     # Only the bad lines keep their text, so that the stored rows stay narrow.
     evidence = {name: F.when(is_bad, F.col(name)) for name in ("file_path", "line_text")}
     parsed = materialize(parse_track_lines(lines).withColumns(evidence))
-    rows = parsed.where("is_good").select("video_name", *TRACK_LOG_FIELDS)
-    write_table(parsed.where(is_bad).select(*lines.columns), f"{folder}/quarantine/track_lines")
-    write_video_table(rows, f"{folder}/track_log", video="video_name")
+    return parsed.where("is_good").drop("is_good", *evidence), parsed.where(is_bad).select(*lines.columns)
+
+
+def load_log_lines(lines: DataFrame, logs: DataFrame, folder: str) -> DataFrame:
+    """Write log lines as the typed table `<folder>/track_log`, divided by video, and quarantine the bad ones.
+
+    Every `video_name` in `logs` loses its earlier rows, even if it has no good line now.
+    """
+    rows, bad = sort_out_lines(lines)
+    write_table(bad, f"{folder}/quarantine/track_lines")
+    write_video_table(rows, logs, f"{folder}/track_log", video="video_name")
     return rows
 
 
 def offer_video(rows: DataFrame, video_name: str) -> None:
-    """Make one video's rows a view of that name, in which requests may also spell the motion flag `isMoving`."""
-    rows.withColumn("isMoving", F.col("is_moving")).createOrReplaceTempView(quoted(video_name))
+    """Let searches find one video's rows under its exact name. They may also spell the motion flag `isMoving`."""
+    rows.withColumn("isMoving", F.col("is_moving")).createOrReplaceTempView(video_view(video_name))
 
 
 def open_video(spark: SparkSession, table_folder: str, video_name: str) -> DataFrame:
     """Make one video of a loaded table queryable under its own name, unless the session already has it."""
-    view = quoted(video_name)
+    view = video_view(video_name)
     if not spark.catalog.tableExists(view):
         rows = spark.read.schema(LOADED_SCHEMA).parquet(table_folder).where(F.col("video_name") == video_name)
         if rows.isEmpty():
@@ -88,15 +93,16 @@ def export_lines(complete: DataFrame) -> DataFrame:
     return numbered.select("video_id", "line_no", track_log_line().alias("line_text"))
 
 
-def publish_logs(lines: DataFrame, folder: str, file_line_bits: int = FILE_LINE_BITS) -> None:
-    """Write exported lines to their `file_path` under `folder`, in place of these videos' earlier logs.
+def publish_logs(lines: DataFrame, paths: DataFrame, folder: str) -> None:
+    """Write a log for every `file_path` in `paths` under `folder`, with its exported lines or else empty.
 
-    Lines whose path would leave the folder are not written.
+    It replaces that video's earlier log. Logs whose path would leave the folder are not written.
     """
-    placed = lines.where(stays_inside(F.col("file_path"))).select(
+    entries = lines.unionByName(paths.select("file_path"), allowMissingColumns=True)
+    placed = entries.where(stays_inside(F.col("file_path"))).select(
         F.substr("file_path", F.lit(len(ARCHIVE_ROOT) + 1)).alias("file_path"),
         F.col("line_no").alias("position"),
         F.col("video_id").alias("offset"),
         F.col("line_text").alias("line"),
     )
-    write_logs(placed, folder + ARCHIVE_ROOT, file_line_bits)
+    write_logs(placed, folder + ARCHIVE_ROOT)

@@ -10,7 +10,6 @@ from kerbside.functions.paths import file_name, file_stem
 from kerbside.functions.text import is_blank
 from kerbside.operators.ordered import number_rows
 from kerbside.sources.logs import TRACK_LOG
-from kerbside.sources.named_files import SEQUEL_ENDING
 from kerbside.sources.storage import exists, qualified
 
 METADATA = "metadata.json"
@@ -126,8 +125,8 @@ def read_picture_sizes(spark: SparkSession, root: str) -> DataFrame:
 def read_worker_logs(spark: SparkSession, root: str, names: str = "*_[0-9]*.log") -> DataFrame:
     """The detector logs in each video's folder under `root` as the table `worker_logs`.
 
-    A file `<name>_<n>.log` is worker n's log. Any other files that fit the glob `names`, such as a merged log
-    and its sequels, together are worker 0's.
+    A file `<name>_<n>.log` is worker n's log. Any other files that fit the glob `names`, such as a merged log,
+    together are worker 0's.
     """
     video = F.when(_top_folder().isNotNull(), video_id_of(_top_folder()))
     worker = F.regexp_extract(file_name(F.col("file_path")), r"_([0-9]+)\.log\z", 1).try_cast("int")
@@ -135,9 +134,9 @@ def read_worker_logs(spark: SparkSession, root: str, names: str = "*_[0-9]*.log"
 
 
 def read_track_log_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The non-blank lines of every `<root>/<video name>/out.log` and its sequels, read in splits."""
-    lines = _scan(spark, root, "text", f"{TRACK_LOG}*").where(~is_blank(F.col("value")))
-    logs = lines.where(_in_top_folder(rf"\Q{TRACK_LOG}\E(?:{SEQUEL_ENDING})?"))
+    """The non-blank lines of every `<root>/<video name>/out.log`, read in splits."""
+    lines = _scan(spark, root, "text", TRACK_LOG).where(~is_blank(F.col("value")))
+    logs = lines.where(_in_top_folder(rf"\Q{TRACK_LOG}\E"))
     return logs.select(_top_folder().alias("video_name"), "file_path", F.col("value").alias("line_text"))
 
 

@@ -14,9 +14,6 @@ from kerbside.sources.named_files import write_logs
 DETECTOR_LOG, TRACK_LOG, TRACK_ROWS, TURNS = "detector.log", "out.log", "tracks.csv", "turns.csv"
 COUNTER_FILES = {"cars_total": "cars_total.txt", "cars_matched": "cars_matched.txt"}
 
-# One file holds 2 ** 18 frames, over two hours of video; an endless feed goes on in sequels.
-FILE_FRAME_BITS = 18
-
 BOX_LINE_FIELDS = ("y_class", *CORNERS, "confidence")
 
 # The twelve columns of a track log, each with its type and printed width.
@@ -95,7 +92,7 @@ def write_video_files(folder: str, videos: DataFrame, *files: VideoFiles) -> Non
     lines = reduce(DataFrame.unionByName, (group.lines for group in files))
     path = F.concat_ws("/", "video_id", "file")
     placed = lines.unionByName(heads, allowMissingColumns=True).withColumn("file_path", path)
-    write_logs(placed, f"{folder}/videos", FILE_FRAME_BITS)
+    write_logs(placed, f"{folder}/videos")
 
 
 def parse_track_lines(lines: DataFrame) -> DataFrame:

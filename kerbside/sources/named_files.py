@@ -6,28 +6,19 @@ files under a hidden name and moves them into place. A lost or repeated task lea
 """
 
 import itertools
-import posixpath
-import re
-import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.text import padded
-from kerbside.sources.storage import exists, qualified
-from kerbside.workspace import materialize, task_count
+from kerbside.sources.task_files import TaskFolder, folder_uri
+from kerbside.workspace import task_count
 
-# The ending of a file that continues a long log: out.log goes on in out.log.000001, out.log.000002 and so on.
-SEQUEL_DIGITS = 6
-SEQUEL_ENDING = rf"\.[0-9]{{{SEQUEL_DIGITS},}}"
-
-_PATHS = "file_path string"
+# A log is sorted and joined in blocks of 2 ** LOG_BLOCK_BITS frames or lines.
+LOG_BLOCK_BITS = 12
 
 
 def stays_inside(path: Column) -> Column:
@@ -35,80 +26,56 @@ def stays_inside(path: Column) -> Column:
     return ~path.rlike(r"(?:\A|/)\.\.(?:/|\z)")
 
 
-def _root_uri(spark: SparkSession, root: str) -> str:
-    return quote(qualified(spark, root), safe=":/@").replace("s3a://", "s3://", 1)
+def _join_runs(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
+    """Each run of rows that agree in `keys` as its first row, with the `text` of them all."""
+    bounds = sorted({0, *(end for key in keys for end in pc.run_end_encode(batch[key]).run_ends.to_pylist())})
+    texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"]), "")
+    return batch.take(bounds[:-1]).set_column(batch.schema.get_field_index("text"), "text", texts)
 
 
-def _path_batch(paths: list[str]) -> pa.RecordBatch:
-    return pa.record_batch({"file_path": pa.array(paths, pa.string())})
+def _write_files(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder, runs = TaskFolder(root_uri), (_join_runs(batch, ["file_path"]) for batch in batches)
+    chunks = (chunk for run in runs for chunk in zip(run["file_path"].to_pylist(), run["text"]))
+    for path, own in itertools.groupby(chunks, key=lambda chunk: chunk[0]):
+        with folder.replacing(path) as stream:
+            for _, text in own:
+                stream.write(text.as_buffer())
+        yield pa.record_batch({"file_path": [path]})
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """Each run of rows that go to one file, as its path and its joined text."""
-    for batch in batches:
-        runs = pc.run_end_encode(batch["file_path"])
-        texts = pc.binary_join(pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"]), "")
-        yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in texts))
+def _by_file(pieces: DataFrame, order: Sequence[str], *divided_by: str) -> DataFrame:
+    # Paths share long beginnings, so they deal and sort much faster by their hash.
+    hashed = pieces.withColumn("path_hash", F.xxhash64("file_path", *divided_by))
+    dealt = hashed.repartition(task_count(pieces.sparkSession), "path_hash")
+    return dealt.sortWithinPartitions("path_hash", "file_path", *order).drop("path_hash")
 
 
-def _write_files(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, root = fs.FileSystem.from_uri(root_uri)
-    for path, chunks in itertools.groupby(_chunks(batches), key=lambda chunk: chunk[0]):
-        if ".." in path.split("/"):
-            raise ValueError(f"{path!r} would leave the output folder")
-        target = posixpath.join(root, path.lstrip("/"))
-        draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.draft")
-        store.create_dir(posixpath.dirname(target))
-        with store.open_output_stream(draft) as stream:
-            for _, text in chunks:
-                stream.write(text)
-        store.move(draft, target)
-        yield _path_batch([path])
-
-
-def _list_sequels(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, root = fs.FileSystem.from_uri(root_uri)
-    for log in (path for batch in batches for path in batch["file_path"].to_pylist()):
-        folder, name = posixpath.split(log)
-        files = store.get_file_info(fs.FileSelector(posixpath.join(root, folder.lstrip("/"))))
-        sequels = (file.base_name for file in files if re.fullmatch(re.escape(name) + SEQUEL_ENDING, file.base_name))
-        yield _path_batch([posixpath.join(folder, sequel) for sequel in sequels])
-
-
-def write_named_files(pieces: DataFrame, root: str) -> DataFrame:
-    """Write files under `root`, in place of those of the same names, and return each one's `file_path`.
+def write_named_files(pieces: DataFrame, root: str) -> None:
+    """Write files under `root`, in place of those of the same names.
 
     `pieces` has `file_path` and `text`. Its other columns, from left to right, order the pieces of a file.
     """
-    spark = pieces.sparkSession
     order = [name for name in pieces.columns if name not in ("file_path", "text")]
-    # Paths share long beginnings, so they deal and sort much faster by their hash.
-    hashed = pieces.withColumn("path_hash", F.xxhash64("file_path"))
-    dealt = hashed.repartition(task_count(spark), "path_hash").sortWithinPartitions("path_hash", "file_path", *order)
-    write = partial(_write_files, _root_uri(spark, root))
-    return materialize(dealt.select("file_path", "text").mapInArrow(write, _PATHS))
+    write = partial(_write_files, folder_uri(pieces.sparkSession, root))
+    written = _by_file(pieces, order).select("file_path", "text").mapInArrow(write, "file_path string")
+    written.write.format("noop").mode("append").save()
 
 
-def write_logs(lines: DataFrame, root: str, part_bits: int) -> None:
-    """Write ordered logs under `root`, in place of those of the same names. Other files are left alone.
+def write_logs(lines: DataFrame, root: str) -> None:
+    """Write ordered logs under `root`, each as one file in place of that of the same name. Others are left alone.
 
     `lines` has `file_path`, a frame or line number as `position`, an `offset` among equal positions, and `line`.
-    A null line adds nothing, but has its file written. No file, and so no task, takes more than 2 ** `part_bits`
-    positions: a longer log goes on in sequels.
+    A null line adds nothing, but has its file written. All tasks sort and join the blocks of a log; the one task
+    that writes the file only copies their finished text.
     """
-    spark = lines.sparkSession
-    is_rerun = exists(spark, root)
-    part = F.shiftright(F.col("position") - 1, part_bits)
-    sequel_ending = F.when(part > 0, padded(part, SEQUEL_DIGITS, "0"))
     pieces = lines.select(
-        F.concat_ws(".", "file_path", sequel_ending).alias("file_path"),
+        "file_path",
+        F.coalesce(F.shiftright("position", LOG_BLOCK_BITS), F.lit(0)).alias("block"),
         "position",
         "offset",
         F.coalesce(F.concat("line", F.lit("\n")), F.lit("")).alias("text"),
     )
-    written = write_named_files(pieces, root)
-    if is_rerun:
-        # A log that has become shorter must not go on in its old sequels, so these are emptied.
-        logs = written.where(~F.col("file_path").rlike(SEQUEL_ENDING + r"\z"))
-        sequels = logs.mapInArrow(partial(_list_sequels, _root_uri(spark, root)), _PATHS)
-        write_named_files(sequels.join(written, "file_path", "left_anti").withColumn("text", F.lit("")), root)
+    blocks = _by_file(pieces, ["position", "offset"], "block").mapInArrow(
+        lambda batches: (_join_runs(batch, ["file_path", "block"]) for batch in batches), pieces.schema.toNullable()
+    )
+    write_named_files(blocks, root)

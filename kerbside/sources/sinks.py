@@ -1,19 +1,33 @@
-"""Tables and ordered lists, written by Spark's own writers.
+"""Tables and ordered lists.
 
 A list is a folder of part files; in the order of their names they read as one text.
 """
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from kerbside.sources.storage import create_empty_file, exists
+from kerbside.sources.task_files import TaskFolder, folder_uri
 from kerbside.workspace import task_count
 
 # A video's table or a list is divided between tasks only at multiples of 2 ** PART_BITS frames or lines.
 PART_BITS = 16
 
+# The characters that Spark escapes in the folder of a partition, and its name for an empty value.
+_ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_folder(column: str, value: int | str) -> str:
+    """The folder in which Spark expects the rows with this value."""
+    return f"{column}={re.sub(_ESCAPED, lambda match: f'%{ord(match[0]):02X}', str(value)) or _NO_VALUE}"
+
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write a Parquet table in place of the previous run's, and return it as written."""
@@ -27,11 +41,42 @@ def _in_order(rows: DataFrame, per: Sequence[str], order: Sequence[str]) -> Data
 
 
 def write_video_table(
-    rows: DataFrame, folder: str, video: str = "video_id", order: Sequence[str] = ("frame", "obj_id")
+    rows: DataFrame, videos: DataFrame, folder: str, video: str = "video_id", order: Sequence[str] = ("frame", "obj_id")
 ) -> None:
-    """Write ordered Parquet rows per video. Videos that `rows` does not hold are left alone."""
-    writer = _in_order(rows, [video], order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(video).parquet(folder)
+    """Write ordered Parquet rows per video, in place of all earlier rows of the `videos`. Others are left alone.
+
+    The tasks move their own files into place, so no single thread commits a folder per video. Parts that a video no
+    longer needs are emptied.
+    """
+    spark = rows.sparkSession
+    uri, no_rows = folder_uri(spark, folder), to_arrow_schema(rows.drop(video).schema).empty_table()
+
+    def store(table: pa.Table, key: int | str, name: str) -> None:
+        with TaskFolder(uri).replacing(f"{partition_folder(video, key)}/{name}") as stream:
+            pq.write_table(table, stream)
+
+    def write_part(part: pa.Table) -> pa.Table:
+        name = f"part-{part['_part'][0].as_py():08d}.parquet"
+        in_order = part.sort_by([(column, "ascending") for column in order])
+        store(in_order.select(no_rows.column_names), part[video][0].as_py(), name)
+        return pa.table({video: part[video][:1], "name": [name]})
+
+    def empty_the_rest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, names in zip(batch[video].to_pylist(), batch["names"].to_pylist()):
+                for name in set(TaskFolder(uri).names_in(partition_folder(video, key))) - set(names):
+                    if re.fullmatch(r"part-.*\.parquet", name):
+                        store(no_rows, key, name)
+            yield batch
+
+    parts = rows.withColumn("_part", F.shiftright(order[0], PART_BITS)).repartition(task_count(spark), video, "_part")
+    listed = videos.select(video, F.lit(None).cast("string").alias("name")).distinct()
+    written = parts.groupBy(video, "_part").applyInArrow(write_part, listed.schema.toNullable())
+    if exists(spark, folder):
+        current = written.union(listed).groupBy(video).agg(F.collect_list("name").alias("names"))
+        written = current.mapInArrow(empty_the_rest, current.schema)
+    written.write.format("noop").mode("append").save()
+    create_empty_file(spark, f"{folder}/_SUCCESS")
 
 
 def write_lines(rows: DataFrame, line: Column, folder: str, per: Sequence[str] = ()) -> None:
@@ -48,7 +93,7 @@ def write_sorted_lines(
 
 
 def add_empty_lists(spark: SparkSession, folder: str, per: str, values: Iterable[int | str]) -> None:
-    """After `write_lines`, give each of these plain values of `per` that had no rows an empty text."""
+    """After `write_lines`, give each of these values of `per` that had no rows an empty text."""
     for value in values:
-        if not exists(spark, f"{folder}/{per}={value}"):
-            create_empty_file(spark, f"{folder}/{per}={value}/part-00000.txt")
+        if not exists(spark, f"{folder}/{partition_folder(per, value)}"):
+            create_empty_file(spark, f"{folder}/{partition_folder(per, value)}/part-00000.txt")

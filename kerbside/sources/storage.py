@@ -30,3 +30,9 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     """Make a file without content, and its folder. A file that is already there stays as it is."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate results that the caller has itself written in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

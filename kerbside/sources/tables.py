@@ -1,7 +1,17 @@
 """The input tables: `<data_dir>/<name>.parquet`, each a Parquet file or a folder of them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from kerbside.operators.joins import join_groups
+from kerbside.sources.storage import exists
+from kerbside.workspace import materialize
+
+# Unless told otherwise, a stream takes in a backlog in batches of this size.
+BYTES_PER_BATCH = 16 << 30
 
 _CORNERS = "x_min int, y_min int, x_max int, y_max int"
 _CELL = "cell int, tx float, ty float, tw float, th float, objectness float, class_probs array<float>"
@@ -24,6 +34,7 @@ SCHEMAS = {
     "frame_images": (
         "video_id bigint, frame bigint, width int, height int, pixels binary, background binary, motion binary"
     ),
+    "frame_clips": "video_id bigint, frame bigint, width int, height int, pixels binary",
     "frame_scores": "video_id bigint, frame bigint, scores array<float>, received_at timestamp",
     "images": "image_id bigint, image_path string, task string, edition int, image_set string, width int, height int",
     "image_cells": f"image_id bigint, model_name string, {_CELL}",
@@ -56,8 +67,29 @@ def read_images(spark: SparkSession, data_dir: str, task: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**bound)
     # A plain path would have to be a folder; as a pattern it may also be a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def missing_from(rows: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
+    """The rows whose `keys`, which are never null, no row of the Parquet table in `folder` has."""
+    spark, offered = rows.sparkSession, rows.select(*keys).distinct()
+    if not exists(spark, folder):
+        return rows
+    stored = spark.read.schema(offered.schema).parquet(folder).distinct()
+    return join_groups(rows, materialize(offered.join(stored, list(keys), "left_anti")), keys).select(*rows.columns)
+
+
+def add_missing(rows: DataFrame, folder: str, keys: Sequence[str]) -> None:
+    """Add those rows to a Parquet table, or start it with them. Stored files are never touched."""
+    new_rows = missing_from(rows, folder, keys)
+    if not exists(rows.sparkSession, folder) or not new_rows.isEmpty():
+        new_rows.write.mode("append").parquet(folder)
+
+
+def add_to_table(rows: DataFrame, data_dir: str, name: str, keys: Sequence[str] = ("video_id",)) -> None:
+    """`add_missing` for an input table. Streams over it take in the new files."""
+    columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name]))
+    add_missing(rows.select(*columns), table_path(data_dir, name), keys)

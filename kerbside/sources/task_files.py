@@ -29,6 +29,11 @@ class TaskFolder:
             raise ValueError(f"{path!r} would leave the output folder")
         return posixpath.join(self._root, path.lstrip("/"))
 
+    def names_in(self, path: str) -> list[str]:
+        """The names of the files in a subfolder; none if it is missing."""
+        files = self._store.get_file_info(fs.FileSelector(self._resolve(path), allow_not_found=True))
+        return [file.base_name for file in files]
+
     def open(self, path: str) -> pa.NativeFile:
         """A file for reading at any position."""
         return self._store.open_input_file(self._resolve(path))

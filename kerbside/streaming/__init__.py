@@ -1,6 +1,6 @@
 """Tables that Structured Streaming keeps current.
 
-Rows can arrive late by any time, and twice. So there is no watermark, and nothing is held back: each batch
-publishes the best answer so far, and a late row corrects what it touches. The state store keeps the distinct
-rows of small groups, such as a frame or a block of frames, so even an endless feed is spread over all tasks.
+Rows can arrive late by any time, and twice. So there is no watermark: each batch publishes the best answer so far,
+and a late row corrects what it touches. The streams keep no state on the executors. Their history lies in Parquet
+tables by video and block of frames, of which a batch reads only the blocks that it touches.
 """

@@ -2,61 +2,62 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.vehicles import camera_name, expiry_frames, is_vehicle, period_start, repaired_class
 from kerbside.operators.cars import CAR
+from kerbside.operators.decoding import best_score
 from kerbside.operators.joins import with_video
-from kerbside.operators.labelling import frame_boxes, frame_candidates
-from kerbside.operators.ordered import FRAME, counter_block, overlay
+from kerbside.operators.labelling import MIN_SCORE, frame_boxes, frame_candidates
+from kerbside.operators.ordered import FRAME, overlay
 from kerbside.operators.smoothing import watch_alerts
 from kerbside.sources.lists import Anchors
-from kerbside.streaming.live import LiveTable
+from kerbside.streaming.live import BLOCK_BITS, Catalogue, LiveTable, by_blocks, by_known_blocks
 from kerbside.streaming.tables import UpsertTable
 
 
-def live_labels(cells: DataFrame, videos: DataFrame, anchors: Anchors, folder: str) -> LiveTable:
+def live_labels(cells: DataFrame, catalogue: Catalogue, anchors: Anchors, folder: str) -> LiveTable:
     """The boxes of each frame. A late cell has its whole frame suppressed again, and may displace a box."""
     schema = (
         "video_id bigint, frame bigint, obj_id int, y_class int, confidence int, "
         "x_min int, y_min int, x_max int, y_max int"
     )
     table = UpsertTable(cells.sparkSession, f"{folder}/boxes", FRAME, schema)
-    # A frame that has lost its last box keeps a row of nulls, which supersedes the old boxes.
-    boxes = frame_boxes(frame_candidates(cells, videos, anchors)).select(*FRAME, F.inline_outer("boxes"))
-    return LiveTable.merging(boxes, folder, table.write, lambda: table.read().where(F.col("obj_id").isNotNull()))
+
+    def merge(frames: DataFrame, videos: DataFrame, batch_id: int) -> None:
+        # A frame that has lost its last box keeps a row of nulls, which supersedes the old boxes.
+        boxes = frame_boxes(frame_candidates(frames, videos, anchors))
+        table.write(boxes.select(*FRAME, F.inline_outer("boxes")), batch_id)
+
+    strong = cells.where(best_score() > MIN_SCORE).drop("received_at")
+    return by_known_blocks(strong, catalogue, folder, 0, merge, lambda: table.read().where("obj_id IS NOT NULL"))
 
 
 def live_alerts(frame_scores: DataFrame, scenes: Sequence[str], watched: Sequence[int], folder: str) -> LiveTable:
     """Watch list alerts, each appended exactly once."""
-    spark, alerts = frame_scores.sparkSession, watch_alerts(frame_scores, scenes, watched)
-    writer = alerts.writeStream.format("parquet").option("path", f"{folder}/alerts")
-    return LiveTable(spark, folder, writer, lambda: spark.read.schema(alerts.schema).parquet(f"{folder}/alerts"))
+    alerts = watch_alerts(frame_scores, scenes, watched)
+    table = UpsertTable(frame_scores.sparkSession, f"{folder}/alerts", FRAME, alerts.schema.toNullable().toDDL())
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        raised = table.versions(batch_id, batch.select(*FRAME))
+        table.write(batch.dropDuplicates(FRAME).join(raised, FRAME, "left_anti"), batch_id)
+
+    return LiveTable(alerts, folder, merge, table.read)
 
 
-def _in_two_steps(
-    groups: DataFrame,
-    folder: str,
+def _write_in_two_steps(
+    changed: DataFrame,
     parts: UpsertTable,
-    reduce_groups: Callable[[DataFrame], DataFrame],
     wholes: UpsertTable,
     join_parts: Callable[[DataFrame], DataFrame],
-) -> LiveTable:
-    """A table whose keys can be too large for one state entry: changed parts are stored, then joined anew."""
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        parts.write(reduce_groups(changed), batch_id)
-        new_parts = parts.written_by([batch_id])
-        old_parts = parts.versions(batch_id, new_parts.select(*wholes.keys))
-        wholes.write(join_parts(overlay(old_parts, new_parts, parts.keys)), batch_id)
-
-    return LiveTable.merging(groups, folder, merge, wholes.read)
-
-
-def _car_blocks(track_log: DataFrame, *columns: str) -> GroupedData:
-    """The rows of confirmed cars, grouped by car and block of frames: a parked car spreads over many groups."""
-    return track_log.where(F.col("car_id") > 0).groupBy(*CAR, counter_block("frame").alias("block"), *columns)
+    batch_id: int,
+) -> None:
+    """Update a table whose keys span many blocks: the changed parts are stored, then joined anew with the others."""
+    parts.write(changed, batch_id)
+    new_parts = parts.written_by(batch_id)
+    old_parts = parts.versions(batch_id, new_parts.select(*wholes.keys))
+    wholes.write(join_parts(overlay(old_parts, new_parts, parts.keys)), batch_id)
 
 
 def live_car_index(track_log: DataFrame, folder: str) -> LiveTable:
@@ -68,10 +69,6 @@ def live_car_index(track_log: DataFrame, folder: str) -> LiveTable:
     parts = UpsertTable(track_log.sparkSession, f"{folder}/car_blocks", [*CAR, "block"], f"{schema}, block bigint")
     index = UpsertTable(track_log.sparkSession, f"{folder}/cars", CAR, schema)
 
-    def count_boxes(blocks: DataFrame) -> DataFrame:
-        moving = F.filter("seen.is_moving", lambda is_moving: is_moving == 1)
-        return blocks.withColumns({"boxes": F.size("seen"), "moving_boxes": F.size(moving)})
-
     def add_up(blocks: DataFrame) -> DataFrame:
         return blocks.groupBy(*CAR).agg(
             F.min("start_frame").alias("start_frame"),
@@ -81,13 +78,18 @@ def live_car_index(track_log: DataFrame, folder: str) -> LiveTable:
             F.max("best_confidence").alias("best_confidence"),
         )
 
-    groups = _car_blocks(track_log).agg(
-        F.min("frame").alias("start_frame"),
-        F.max("frame").alias("last_frame"),
-        F.max("confidence").alias("best_confidence"),
-        F.collect_set(F.struct("frame", "obj_id", "is_moving")).alias("seen"),
-    )
-    return _in_two_steps(groups, folder, parts, count_boxes, index, add_up)
+    def merge(blocks: DataFrame, batch_id: int) -> None:
+        changed = blocks.groupBy(*parts.keys).agg(
+            F.min("frame").alias("start_frame"),
+            F.max("frame").alias("last_frame"),
+            F.count("*").alias("boxes"),
+            F.count_if(F.col("is_moving") == 1).alias("moving_boxes"),
+            F.max("confidence").alias("best_confidence"),
+        )
+        _write_in_two_steps(changed, parts, index, add_up, batch_id)
+
+    boxes = track_log.where("car_id > 0").select(*CAR, "frame", "obj_id", "is_moving", "confidence")
+    return by_blocks(boxes, folder, BLOCK_BITS, merge, index.read)
 
 
 def _unbroken_runs(blocks: DataFrame) -> DataFrame:
@@ -127,41 +129,50 @@ def _joined_runs(runs: DataFrame) -> DataFrame:
     return sightings.withColumn("duration_seconds", (F.col("last_frame") - F.col("first_frame") + 1) / F.col("fps"))
 
 
-def live_sightings(track_log: DataFrame, videos: DataFrame, folder: str) -> LiveTable:
+def live_sightings(track_log: DataFrame, catalogue: Catalogue, folder: str) -> LiveTable:
     """Each car's unbroken sightings. Open ones are shown as far as they go, and a late row can join two."""
     spark = track_log.sparkSession
     span = "video_id bigint, car_id bigint, first_frame bigint, last_frame bigint, frames bigint"
     run_schema = f"{span}, block bigint, fps double, at_border boolean"
     runs = UpsertTable(spark, f"{folder}/runs", [*CAR, "block"], run_schema)
     sightings = UpsertTable(spark, f"{folder}/sightings", CAR, f"{span}, duration_seconds double")
-    blocks = _car_blocks(with_video(track_log, videos, "fps"), "fps")
-    groups = blocks.agg(F.sort_array(F.collect_set("frame")).alias("frames"))
-    return _in_two_steps(groups, folder, runs, _unbroken_runs, sightings, _joined_runs)
 
+    def merge(blocks: DataFrame, videos: DataFrame, batch_id: int) -> None:
+        per_car = with_video(blocks, videos, "fps").groupBy(*runs.keys, "fps")
+        changed = _unbroken_runs(per_car.agg(F.sort_array(F.collect_list("frame")).alias("frames")))
+        _write_in_two_steps(changed, runs, sightings, _joined_runs, batch_id)
 
-def live_traffic(detections: DataFrame, videos: DataFrame, folder: str, window_seconds: int = 60) -> LiveTable:
+    points = track_log.where("car_id > 0").select(*CAR, "frame")
+    return by_known_blocks(points, catalogue, folder, BLOCK_BITS, merge, sightings.read)
+
+
+def live_traffic(detections: DataFrame, catalogue: Catalogue, folder: str, window_seconds: int = 60) -> LiveTable:
     """Vehicle boxes per camera and window of recording time, and the most in any one frame."""
-    spark, window = detections.sparkSession, ["camera", "window_start"]
-    load = "camera string, window_start timestamp, vehicle_boxes bigint, moving_boxes bigint, peak_vehicles bigint"
-    per_video = UpsertTable(spark, f"{folder}/video_windows", [*window, "video_id"], f"{load}, video_id bigint")
-    per_camera = UpsertTable(spark, f"{folder}/windows", window, load)
+    # A window is stored by its second, since scans skip by numbers better than by timestamps.
+    spark, window = detections.sparkSession, ["camera", "second"]
+    load = "camera string, second bigint, vehicle_boxes bigint, moving_boxes bigint, peak_vehicles bigint"
+    part_keys, part_schema = [*window, "video_id", "block"], f"{load}, video_id bigint, block bigint"
+    parts = UpsertTable(spark, f"{folder}/block_windows", part_keys, part_schema)
+    windows = UpsertTable(spark, f"{folder}/windows", window, load)
 
     def add_up(rows: DataFrame, keys: Sequence[str] = window) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("vehicle_boxes", "moving_boxes"))
         return rows.groupBy(*keys).agg(*sums, F.max("peak_vehicles").alias("peak_vehicles"))
 
-    def count_boxes(changed: DataFrame) -> DataFrame:
+    def merge(blocks: DataFrame, videos: DataFrame, batch_id: int) -> None:
+        second = F.unix_seconds(period_start(F.col("frame"), window_seconds))
         frames = (
-            changed.select(*per_video.keys, F.inline("boxes"))
-            .groupBy(*per_video.keys, "frame")
+            with_video(blocks, videos, "camera", "started_at", "fps")
+            .withColumns({"camera": camera_name(), "second": second})
+            .groupBy(*part_keys, "frame")
             .agg(F.count("*").alias("vehicle_boxes"), F.count_if(F.col("is_moving") == 1).alias("moving_boxes"))
         )
-        return add_up(frames.withColumn("peak_vehicles", F.col("vehicle_boxes")), per_video.keys)
+        changed = add_up(frames.withColumn("peak_vehicles", F.col("vehicle_boxes")), part_keys)
+        _write_in_two_steps(changed, parts, windows, add_up, batch_id)
 
-    groups = (
-        with_video(detections.where(is_vehicle(repaired_class())), videos, "camera", "started_at", "fps")
-        .withColumns({"camera": camera_name(), "window_start": period_start(F.col("frame"), window_seconds)})
-        .groupBy(*per_video.keys)
-        .agg(F.collect_set(F.struct("frame", "obj_id", "is_moving")).alias("boxes"))
-    )
-    return _in_two_steps(groups, folder, per_video, count_boxes, per_camera, add_up)
+    def read() -> DataFrame:
+        timed = windows.read().withColumn("second", F.timestamp_seconds("second"))
+        return timed.withColumnRenamed("second", "window_start")
+
+    vehicles = detections.where(is_vehicle(repaired_class())).select(*FRAME, "obj_id", "is_moving")
+    return by_known_blocks(vehicles, catalogue, folder, BLOCK_BITS, merge, read)

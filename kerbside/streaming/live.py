@@ -1,60 +1,109 @@
-"""Starting a stream and reading the table that it keeps."""
+"""Starting a stream, merging its rows into their history, and reading the table that it keeps."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from kerbside.workspace import task_count
+from kerbside.operators.ordered import BLOCK, counter_block
+from kerbside.sources.tables import read_table, stream_table
+from kerbside.streaming.tables import UpsertTable
+from kerbside.workspace import materialize, passing_snapshots
 
-# State is never evicted, so it lives on the executors' disks and not in their heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just while a stream starts and takes its copy."""
-    wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}
-    added = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-    for key, value in added.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in added:
-            spark.conf.unset(key)
+# Blocks are shorter than in a batch job, since one late row has its whole block redone.
+BLOCK_BITS = 9
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stream that keeps a table in `folder`, where it also records its progress. `read` returns the table."""
+    """A stream whose batches `merge` works into a table in `folder`, where it also records its progress."""
 
-    spark: SparkSession
+    stream: DataFrame
     folder: str
-    writer: DataStreamWriter
+    merge: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
 
-    @classmethod
-    def merging(
-        cls, groups: DataFrame, folder: str, merge: Callable[[DataFrame, int], None], read: Callable[[], DataFrame]
-    ) -> "LiveTable":
-        """A table into which `merge` works the groups of a streaming aggregation that each batch has changed."""
-        return cls(groups.sparkSession, folder, groups.writeStream.outputMode("update").foreachBatch(merge), read)
-
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream, for example with `processingTime="10 seconds"`."""
-        writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        with _stream_settings(self.spark):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+
+        def merge_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with passing_snapshots(self.stream.sparkSession):
+                self.merge(batch, batch_id)
+
+        writer = self.stream.writeStream.foreachBatch(merge_and_tidy)
+        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self) -> DataFrame:
         """Process the files that have arrived since the last stop, stop again, and return the table."""
         self.start(availableNow=True).awaitTermination()
         return self.read()
+
+
+@dataclass(frozen=True)
+class Catalogue:
+    """The table `videos` of a folder, which may grow while a stream runs."""
+
+    spark: SparkSession
+    data_dir: str
+
+    def read(self) -> DataFrame:
+        """The videos as of now."""
+        return read_table(self.spark, self.data_dir, "videos")
+
+    def arrivals(self) -> DataFrame:
+        """A stream that has rows whenever videos are added."""
+        return stream_table(self.spark, self.data_dir, "videos").select("video_id")
+
+
+class _History:
+    """The distinct rows that a stream has had, by video and block of frames."""
+
+    def __init__(self, stream: DataFrame, folder: str, bits: int):
+        self._block = counter_block("frame", bits).alias("block")
+        schema = stream.select("*", self._block).schema.toNullable().toDDL()
+        self.table = UpsertTable(stream.sparkSession, f"{folder}/history", BLOCK, schema)
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch, and return all rows of the blocks that it touches."""
+        arrived = batch.where(F.col("frame").isNotNull()).select("*", self._block)
+        stored = self.table.versions(batch_id, arrived.select(*BLOCK)).drop("batch")
+        self.table.write(stored.unionByName(arrived).distinct(), batch_id)
+        return self.table.written_by(batch_id)
+
+
+def by_blocks(
+    stream: DataFrame, folder: str, bits: int, merge: Callable[[DataFrame, int], None], read: Callable[[], DataFrame]
+) -> LiveTable:
+    """A table into which `merge` works each `block` of frames that has got rows, with all its distinct rows so far."""
+    history = _History(stream, folder, bits)
+    return LiveTable(stream, folder, lambda batch, batch_id: merge(history.add(batch, batch_id), batch_id), read)
+
+
+def by_known_blocks(
+    stream: DataFrame,
+    catalogue: Catalogue,
+    folder: str,
+    bits: int,
+    merge: Callable[[DataFrame, DataFrame, int], None],
+    read: Callable[[], DataFrame],
+) -> LiveTable:
+    """`by_blocks` for a `merge` that also gets the videos, and passes over the rows of unknown ones.
+
+    Such videos are noted, and as soon as one is catalogued, `merge` gets all its blocks.
+    """
+    history = _History(stream, folder, bits)
+    unknown = UpsertTable(stream.sparkSession, f"{folder}/unknown", ["video_id"], "video_id bigint, waits boolean")
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        blocks, videos = history.add(batch, batch_id), catalogue.read()
+        released = unknown.versions(batch_id).where("waits").join(videos, "video_id", "left_semi").select("video_id")
+        strangers = blocks.select("video_id").distinct().join(videos, "video_id", "left_anti")
+        unknown.write(strangers.withColumn("waits", F.lit(True)).unionByName(released, True), batch_id)
+        if batch_id and not released.isEmpty():
+            held = history.table.versions(batch_id + 1, released).where(F.col("batch") < batch_id)
+            blocks = materialize(blocks.unionByName(held.drop("batch")))
+        merge(blocks, videos, batch_id)
+
+    return LiveTable(stream.unionByName(catalogue.arrivals(), allowMissingColumns=True), folder, take_in, read)

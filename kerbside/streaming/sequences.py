@@ -1,145 +1,99 @@
-"""Live tables in which a frame depends on the frames before it: tracks, alarm levels and counters.
+"""Live tables in which a frame depends on the frames before it: alarm levels and counters.
 
-The state store gathers each block of frames. A batch redoes the blocks that got new rows, and then those
-later blocks whose starting point has changed through that. What a block hands on, such as its open tracks,
-is kept in its summary and so survives a restart.
+A batch redoes the blocks that got new rows, and then those later blocks whose starting point has changed through
+that. What a block hands on is kept in its summary and so survives a restart.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.boxes import CORNERS
-from kerbside.operators.cleaning import plausible_detections, renumber_boxes
+from kerbside.operators.cars import CAR
 from kerbside.operators.counters import is_matched
-from kerbside.operators.folds import SEAM_COLUMNS, BlockFold
+from kerbside.operators.folds import NO_STATE, SEAM_COLUMNS, BlockFold
 from kerbside.operators.ordered import BLOCK, counter_block, overlay
 from kerbside.operators.smoothing import ALARM, incident_scores, with_alarm_level
-from kerbside.operators.tracking import (
-    CAR_KEY,
-    LINKING,
-    RUN_UP_FRAMES,
-    TRACK_ROW_COLUMNS,
-    linking_input,
-    number_cars,
-    video_fold,
-    with_car_ids,
-)
-from kerbside.streaming.live import LiveTable
-from kerbside.streaming.tables import BlockTable
+from kerbside.operators.tracking import RUN_UP_FRAMES
+from kerbside.streaming.live import BLOCK_BITS, LiveTable, by_blocks
+from kerbside.streaming.tables import BlockTable, UpsertTable
 from kerbside.workspace import materialize
 
-# Blocks are shorter than in a batch job, since one late row has its whole block redone.
-BLOCK_BITS = 9
+SEAM_SCHEMA = ", ".join(f"{state} string" for state in SEAM_COLUMNS)
 
-_SEAM_SCHEMA = ", ".join(f"{state} string" for state in SEAM_COLUMNS)
 
-
-def _gathered(stream: DataFrame, bits: int, *columns: Column | str) -> DataFrame:
-    """The distinct `rows` of each block of a stream."""
-    blocks = stream.groupBy("video_id", counter_block("frame", bits).alias("block"))
-    return blocks.agg(F.collect_set(F.struct("frame", *columns)).alias("rows"))
-
-
-def _refold(fold: BlockFold, table: BlockTable, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Fold whole blocks of rows into their videos' history.
-
-    Returns the stored summaries of these videos, and the rows of all blocks that had to be folded anew.
-    """
-    changed = guessed = fold.guess(rows)
-    stored = table.summaries.versions(batch_id, guessed.select("video_id"))
+def refold(fold: BlockFold, table: BlockTable, guessed: DataFrame, context: DataFrame, batch_id: int) -> DataFrame:
+    """Fit guessed blocks into their `context`, and return the rows of all blocks that had to be folded anew."""
 
     def load(blocks: DataFrame) -> DataFrame:
-        return overlay(table.load(stored.join(blocks, BLOCK, "left_semi")).select(*guessed.columns), guessed, BLOCK)
-
-    for repair in fold.repairs(overlay(fold.seams(stored), fold.seams(guessed), BLOCK), load):
-        changed = repair.applied_to(changed)
-    return stored, changed
-
-
-def live_tracks(detections: DataFrame, videos: DataFrame, folder: str, bits: int = BLOCK_BITS) -> LiveTable:
-    """The rows of `track_cars` for all detections so far. A late car renumbers the cars after it."""
-    fold = video_fold(LINKING, bits, min(RUN_UP_FRAMES, 1 << bits))
-    table = BlockTable(
-        detections.sparkSession,
-        folder,
-        "frame bigint, obj_id int, car_id bigint, x_min int, y_min int, x_max int, y_max int, "
-        f"opens_track boolean, expiry bigint, confirm bigint, car_frame bigint, car_obj int, {_SEAM_SCHEMA}",
-        f"{_SEAM_SCHEMA}, cars array<struct<car_frame: bigint, car_obj: int, car_id: bigint>>",
+        stored = table.load(context.join(blocks, BLOCK, "left_semi"), batch_id)
+        return overlay(stored.select(*guessed.columns), guessed, BLOCK)
+
+    # The last block before the change is right, and stands in for all before it as if the video began there.
+    last_earlier = context.where("is_earlier").groupBy("video_id").agg(
+        F.max("block").alias("block"),
+        F.lit(NO_STATE).alias("entry_state"),
+        F.max_by("exit_state", "block").alias("exit_state"),
     )
-    is_car = F.col("car_obj") > 0
-
-    def merge(blocks: DataFrame, batch_id: int) -> None:
-        vehicles = linking_input(renumber_boxes(blocks.select("video_id", F.inline("rows"))))
-        stored, changed = _refold(fold, table, vehicles, batch_id)
-        untouched = stored.join(fold.seams(changed), BLOCK, "left_anti").select(*BLOCK, "batch", F.inline("cars"))
-        cars = untouched.select(*CAR_KEY).unionByName(changed.where(is_car).select(*CAR_KEY))
-        numbers = number_cars(cars.distinct())
-        renumbered = table.load(untouched.join(numbers, [*CAR_KEY, "car_id"], "left_anti")).drop("car_id")
-        rows = with_car_ids(renumbered.unionByName(changed), numbers)
-        summaries = rows.groupBy(*BLOCK).agg(
-            *(F.max(state).alias(state) for state in SEAM_COLUMNS),
-            F.collect_set(F.when(is_car, F.struct("car_frame", "car_obj", "car_id"))).alias("cars"),
-        )
-        table.write(rows, summaries, batch_id)
-
-    columns = ("source_obj_id", *CORNERS, "is_vehicle", "opens_track", "fps")
-    groups = _gathered(plausible_detections(detections, videos), bits, *columns)
-    return LiveTable.merging(groups, folder, merge, lambda: table.rows.read().select(*TRACK_ROW_COLUMNS))
+    seams = overlay(fold.seams(context.where("NOT is_earlier")), fold.seams(guessed), BLOCK).unionByName(last_earlier)
+    changed = guessed
+    for repair in fold.repairs(seams, load):
+        changed = repair.applied_to(changed)
+    return changed
 
 
 def live_alarms(frame_scores: DataFrame, folder: str, bits: int = BLOCK_BITS) -> LiveTable:
     """Each scored frame's incident score, smoothed in frame order and graded into alarm levels."""
     fold = BlockFold(ALARM, ["video_id"], ["frame"], bits, min(RUN_UP_FRAMES, 1 << bits))
-    row_schema = f"frame bigint, raw_score double, alarm double, alarm_level int, {_SEAM_SCHEMA}"
-    table = BlockTable(frame_scores.sparkSession, folder, row_schema, _SEAM_SCHEMA)
+    row_schema = f"frame bigint, raw_score double, alarm double, alarm_level int, {SEAM_SCHEMA}"
+    table = BlockTable(frame_scores.sparkSession, folder, row_schema, SEAM_SCHEMA)
 
     def merge(blocks: DataFrame, batch_id: int) -> None:
-        _, changed = _refold(fold, table, blocks.select("video_id", F.inline("rows")), batch_id)
+        changed = refold(fold, table, fold.guess(blocks.drop("block")), table.context(blocks, batch_id), batch_id)
         table.write(with_alarm_level(changed), fold.seams(changed), batch_id)
 
-    groups = _gathered(incident_scores(frame_scores), bits, "raw_score")
-    return LiveTable.merging(groups, folder, merge, lambda: table.rows.read().drop("block", *SEAM_COLUMNS))
+    scores = incident_scores(frame_scores)
+    return by_blocks(scores, folder, bits, merge, lambda: table.rows.read().drop("block", *SEAM_COLUMNS))
 
 
-def _with_debuts(summaries: DataFrame) -> DataFrame:
-    """Block summaries with the frames of the cars that are new in the block, and the number seen before it."""
-    firsts = summaries.select(*BLOCK, F.inline("cars")).groupBy("video_id", "car_id").agg(
-        F.min("block").alias("block"), F.min("frame").alias("frame")
-    )
-    debuts = firsts.groupBy(*BLOCK).agg(F.sort_array(F.collect_list("frame")).alias("debuts"))
-    earlier = Window.partitionBy("video_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = summaries.join(debuts, BLOCK, "left").withColumn("debuts", F.coalesce("debuts", F.array()))
-    return blocks.withColumn("cars_before", F.coalesce(F.sum(F.size("debuts")).over(earlier), F.lit(0)))
+def with_cars_before(summaries: DataFrame) -> DataFrame:
+    """Count `cars_before` anew from each block's number of `new_cars`, going on from the first stored count."""
+    video = Window.partitionBy("video_id")
+    earlier = video.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (F.min("cars_before").over(video), F.sum("new_cars").over(earlier))
+    return summaries.withColumn("cars_before", sum(F.coalesce(count, F.lit(0)) for count in counts))
 
 
 def live_counters(track_log: DataFrame, folder: str, bits: int = BLOCK_BITS) -> LiveTable:
     """For each frame that has rows, the cars so far and the matched boxes. Late cars correct later totals."""
+    spark = track_log.sparkSession
+    firsts = UpsertTable(spark, f"{folder}/first_frames", CAR, "video_id bigint, car_id bigint, frame bigint")
     table = BlockTable(
-        track_log.sparkSession,
+        spark,
         folder,
         "frame bigint, cars_total bigint, cars_matched bigint",
-        "cars array<struct<car_id: bigint, frame: bigint>>, debuts array<bigint>, cars_before bigint",
+        "debuts array<struct<frame: bigint, car_id: bigint>>, cars_before bigint",
     )
 
     def merge(blocks: DataFrame, batch_id: int) -> None:
-        frames = materialize(
-            blocks.select(*BLOCK, F.inline("rows"))
-            .groupBy(*BLOCK, "frame")
-            .agg(F.count_if("matched").alias("cars_matched"), F.collect_set("car_id").alias("car_ids"))
+        seen = blocks.where("car_id > 0").groupBy(*CAR).agg(F.min("frame").alias("frame"))
+        known = firsts.versions(batch_id, seen.select(*CAR)).select(*CAR, F.col("frame").alias("known"))
+        firsts.write(seen.join(known, CAR, "left").where("known IS NULL OR frame < known"), batch_id)
+
+        context = table.context(blocks, batch_id)
+        debuts = overlay(context.select("video_id", F.inline("debuts")), firsts.written_by(batch_id), CAR)
+        per_block = debuts.groupBy("video_id", counter_block("frame", bits).alias("block")).agg(
+            F.sort_array(F.collect_list(F.struct("frame", "car_id"))).alias("debuts"), F.count("*").alias("new_cars")
         )
-        appearances = frames.withColumn("car_id", F.explode_outer("car_ids"))
-        seen = appearances.groupBy(*BLOCK, "car_id").agg(F.min("frame").alias("frame"))
-        car = F.when(F.col("car_id").isNotNull(), F.struct("car_id", "frame"))
-        arrived = seen.groupBy(*BLOCK).agg(F.collect_list(car).alias("cars"))
-
         standing = F.struct("debuts", "cars_before")
-        stored = table.summaries.versions(batch_id, frames.select("video_id"))
-        current = _with_debuts(overlay(stored.select(*BLOCK, "cars", "batch", standing.alias("was")), arrived, BLOCK))
-        revised = materialize(current.where(~standing.eqNullSafe(F.col("was"))))
-        rows = table.load(revised.dropna(subset="batch")).unionByName(frames, allowMissingColumns=True)
-        total = F.col("cars_before") + F.size(F.filter("debuts", lambda debut: debut <= F.col("frame")))
+        stored = context.select(*BLOCK, "cars_before", standing.alias("was"))
+        touched = blocks.select(*BLOCK, F.lit(True).alias("touched")).distinct()
+        current = with_cars_before(stored.join(touched, BLOCK, "full").join(per_block, BLOCK, "left"))
+        revised = materialize(current.where(F.col("touched") | ~standing.eqNullSafe(F.col("was"))))
+
+        frames = blocks.groupBy(*BLOCK, "frame").agg(F.count_if("matched").alias("cars_matched"))
+        rows = table.load(revised.where("touched IS NULL"), batch_id).unionByName(frames, allowMissingColumns=True)
+        so_far = F.filter("debuts", lambda debut: debut["frame"] <= F.col("frame"))
+        total = F.col("cars_before") + F.coalesce(F.array_size(so_far), F.lit(0))
         table.write(rows.join(revised, BLOCK).withColumn("cars_total", total), revised, batch_id)
 
-    car_id = F.when(F.col("car_id") > 0, F.col("car_id")).alias("car_id")
-    groups = _gathered(track_log, bits, "obj_id", car_id, is_matched().alias("matched"))
-    return LiveTable.merging(groups, folder, merge, lambda: table.rows.read().drop("block"))
+    boxes = track_log.select("video_id", "frame", "obj_id", "car_id", is_matched().alias("matched"))
+    return by_blocks(boxes, folder, bits, merge, lambda: table.rows.read().drop("block"))

@@ -4,24 +4,30 @@ Every batch writes the keys that it changed into a folder of its own, and reader
 version. A replayed batch sees only earlier batches and rewrites its own folder, so it changes nothing.
 
 Every 16th batch also carries the current rows of the 15 before it along, every 256th those of the 255 before
-it, and so on. However long a stream has run, a reader therefore opens only a few dozen folders.
+it, and so on. However long a stream has run, a reader therefore opens only a few dozen folders, and in their
+sorted files it skips everything outside the range of keys that it asks for.
 """
 
+import itertools
+import operator
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.operators.ordered import BLOCK, overlay
-from kerbside.sources.storage import matching_paths
+from kerbside.sources.storage import matching_paths, remove
+from kerbside.workspace import materialize
 
 COMPACTION_FACTOR = 16
 
 # A batch that touches at most this many videos or cameras names them to the scan, which then skips the others.
 MAX_NAMED_KEYS = 2000
+MAX_SCAN_CLAUSES = 32
 
 
 def _span(batch_id: int) -> int:
@@ -39,6 +45,21 @@ def _covering(first: int, last: int) -> Iterator[int]:
         last -= _span(last)
 
 
+def _scan_filter(wanted: DataFrame) -> Column:
+    """A condition for the scan that the wanted keys meet: a named first key, and a lower bound on the second."""
+    first, *later = wanted.columns
+    bounded = [name for name in later[:1] if wanted.schema[name].dataType.typeName() == "long"]
+    least = F.min(*bounded) if bounded else F.lit(0)
+    starts = wanted.groupBy(first).agg(least.alias("least")).take(MAX_NAMED_KEYS + 1)
+    if len(starts) > MAX_NAMED_KEYS:
+        return F.lit(True)
+    clauses, keys_per_clause = [], len(starts) // MAX_SCAN_CLAUSES + 1
+    for group in itertools.batched(sorted(starts, key=lambda row: row.least), keys_per_clause):
+        named = F.col(first).isin([row[first] for row in group])
+        clauses.append(reduce(operator.and_, (F.col(name) >= group[0].least for name in bounded), named))
+    return reduce(operator.or_, clauses, F.lit(False))
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table in which a batch's rows replace all earlier rows with the same `keys`.
@@ -50,56 +71,76 @@ class UpsertTable:
     folder: str
     keys: Sequence[str]
     schema: str
+    _own_batches: set[int] = field(default_factory=set, init=False, repr=False)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch. Readers see them once they are complete."""
-        columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema))
+        columns = (F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema))
         stored = rows.select(*columns, F.lit(batch_id).cast("bigint").alias("batch"))
         if carried := list(_covering(batch_id - _span(batch_id) + 1, batch_id - 1)):
             stored = overlay(self._newest(carried), stored, self.keys).select(*stored.columns)
-        writer = stored.sortWithinPartitions(self.keys[0]).write.mode("overwrite")
+        writer = stored.sortWithinPartitions(*self.keys).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._path(batch_id))
+        self._own_batches.add(batch_id)
+        self._retire(batch_id - COMPACTION_FACTOR)
 
-    def written_by(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows that these batches wrote themselves."""
-        return self._scan(batch_ids).where(F.col("batch") == F.col("folder")).drop("folder")
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows that a batch wrote itself."""
+        return self._scan([batch_id]).where(F.col("batch") == batch_id).drop("batch")
 
     def versions(self, before: int, among: DataFrame | None = None) -> DataFrame:
         """The current rows as they were `before` a batch; with `among`, only those that match its leading keys."""
-        return self._newest(list(_covering(0, before - 1)), among)
+        batch_ids = list(_covering(0, before - 1))
+        if among is None or not batch_ids:
+            return self._newest(batch_ids)
+        rows = self._newest(batch_ids, _scan_filter(among))
+        return rows.join(among.distinct(), among.columns, "left_semi").select(*rows.columns)
+
+    def onward(self, before: int, starts: DataFrame) -> DataFrame:
+        """`versions` for the rows whose second key is at least that which `starts` has for their first."""
+        batch_ids, (first, second) = list(_covering(0, before - 1)), starts.columns
+        if not batch_ids:
+            return self._newest(batch_ids)
+        rows = self._newest(batch_ids, _scan_filter(starts))
+        return rows.join(starts.toDF(first, "_start"), first).where(F.col(second) >= F.col("_start")).drop("_start")
 
     def read(self) -> DataFrame:
         """The current rows."""
+        return self.versions(self.batches()).drop("batch")
+
+    def batches(self) -> int:
+        """The number of batches that have been written."""
         markers = matching_paths(self.spark, self._path("*") + "/_SUCCESS")
-        last = max((int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers), default=-1)
-        return self.versions(last + 1).drop("batch")
+        return max((int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers), default=-1) + 1
 
     def _path(self, batch_id: int | str) -> str:
         return f"{self.folder}/folder={batch_id}"
 
+    def _retire(self, settled: int) -> None:
+        """Remove this run's folders that were superseded by batch `settled`, too long ago to have readers."""
+        needed = set(_covering(0, settled))
+        for batch_id in [own for own in self._own_batches if own < settled and own not in needed]:
+            remove(self.spark, self._path(batch_id))
+            self._own_batches.remove(batch_id)
+
     def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema}, batch bigint, folder bigint"
+        schema = f"{self.schema}, batch bigint"
         if not batch_ids:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*map(self._path, batch_ids))
-
-    def _newest(self, batch_ids: Sequence[int], among: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(batch_ids).drop("folder")
-        if among is not None and batch_ids:
-            named = [key for (key,) in among.select(self.keys[0]).distinct().take(MAX_NAMED_KEYS + 1)]
-            if len(named) <= MAX_NAMED_KEYS:
-                rows = rows.where(F.col(self.keys[0]).isin(named))
-        wanted = rows if among is None else rows.join(among.distinct(), among.columns, "left_semi")
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*map(self._path, batch_ids))
+
+    def _newest(self, batch_ids: Sequence[int], condition: Column | None = None) -> DataFrame:
+        rows = self._scan(batch_ids) if condition is None else self._scan(batch_ids).where(condition)
         if len(batch_ids) < 2:
-            return wanted.select(*rows.columns)
-        newest = wanted.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
+            return rows
+        newest = rows.groupBy(*self.keys).agg(F.max("batch").alias("batch"))
         return rows.join(newest, [*self.keys, "batch"], "left_semi").select(*rows.columns)
 
 
 class BlockTable:
     """Rows of videos that are replaced a block of frames at a time, with one summary row per block.
 
-    A batch works out from the summaries which blocks it must revise, and opens only the folders that hold those.
+    A batch works out from the summaries which blocks it must revise, and reads the rows of only those.
     """
 
     def __init__(self, spark: SparkSession, folder: str, row_schema: str, summary_schema: str):
@@ -107,11 +148,30 @@ class BlockTable:
         self.rows = UpsertTable(spark, f"{folder}/rows", BLOCK, f"{key_schema}, {row_schema}")
         self.summaries = UpsertTable(spark, f"{folder}/blocks", BLOCK, f"{key_schema}, {summary_schema}")
 
-    def load(self, summaries: DataFrame) -> DataFrame:
-        """The rows of the blocks with these stored summaries."""
-        wanted = summaries.select(*BLOCK, "batch")
-        batch_ids = [batch_id for (batch_id,) in wanted.select("batch").distinct().collect()]
-        return self.rows.written_by(batch_ids).join(wanted, wanted.columns, "left_semi").drop("batch")
+    def context(self, changed: DataFrame, batch_id: int, reach: Column | None = None) -> DataFrame:
+        """The stored summaries on which `changed` blocks depend, and all that depend on them.
+
+        These begin `reach` blocks (by default one) before a video's first changed block, and with its last earlier
+        block in any case. `is_earlier` marks those before the change. Only after a gap are older summaries read.
+        """
+        if not batch_id:
+            return self.summaries.versions(0).drop("batch").withColumn("is_earlier", F.lit(True))
+        lowest = F.min(F.col("block") - (1 if reach is None else reach)).alias("block")
+        starts = materialize(changed.groupBy("video_id").agg(lowest, F.min("block").alias("first_changed")))
+
+        def marked(summaries: DataFrame) -> DataFrame:
+            placed = summaries.drop("batch").join(starts.drop("block"), "video_id")
+            return placed.withColumn("is_earlier", F.col("block") < F.col("first_changed")).drop("first_changed")
+
+        near = materialize(marked(self.summaries.onward(batch_id, starts.select(*BLOCK))))
+        after_gap = starts.select("video_id").join(near.where("is_earlier"), "video_id", "left_anti")
+        older = marked(self.summaries.versions(batch_id, after_gap)).where("is_earlier")
+        latest = older.groupBy("video_id").agg(F.max_by(F.struct(*older.columns), "block").alias("latest"))
+        return materialize(near.unionByName(latest.select("latest.*")))
+
+    def load(self, blocks: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that these blocks had before a batch."""
+        return self.rows.versions(batch_id, blocks.select(*BLOCK)).drop("batch")
 
     def write(self, rows: DataFrame, summaries: DataFrame, batch_id: int) -> None:
         """Store the revised blocks of one batch."""

@@ -3,12 +3,20 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.sources.storage import remove
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The snapshots made so far by each thread that is inside `passing_snapshots`.
+_passing: dict[int, list[str]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by the cluster.
@@ -39,16 +47,28 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def snapshot(rows: DataFrame) -> DataFrame:
-    """`materialize` as a Parquet table, for rows that a loop joins with themselves. The table is left in place.
+    """`materialize` as a Parquet table, for rows that a loop joins with themselves.
 
     A checkpoint inherits the estimated size of its plan, which each such join squares; after a few dozen turns the
     planner would choke on that number. A table has its true size, and lets filters skip most of it.
     """
     folder = f"{shared_folder(rows.sparkSession)}/snapshot-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
+    _passing.get(threading.get_ident(), []).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def passing_snapshots(spark: SparkSession) -> Iterator[None]:
+    """Remove the snapshots made inside the block when it ends. Others are left in place, as results may need them."""
+    _passing[threading.get_ident()] = []
+    try:
+        yield
+    finally:
+        for folder in _passing.pop(threading.get_ident()):
+            remove(spark, folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """The width of stages that cost much per byte, which adaptive execution would merge too far."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)

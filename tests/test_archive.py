@@ -1,19 +1,21 @@
 """Searching the archive, its catalogue, and its logs on their way to real files and back."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from kerbside import ingest
 from kerbside.operators import search
 from kerbside.operators.worker_logs import merge_logs
-from kerbside.plans import archive, cars, labelling, tracking
-from kerbside.sources import files, logs
-from kerbside.sources.archive import load_log_lines, open_video, publish_logs
+from kerbside.plans import archive, cars, labelling, live, tracking
+from kerbside.sources import files, named_files
+from kerbside.sources.archive import load_log_lines, open_video
 from kerbside.sources.logs import TRACK_LOG_FIELDS
-from kerbside.sources.tables import read_tables
+from kerbside.sources.tables import read_table, read_tables
 from tests.support import assert_same_rows, box, grouped, records, select, text_lines, video, write_tables
 
 
@@ -65,6 +67,19 @@ def test_any_other_search_writes_an_array_in_its_own_order(spark, awkward_dir, t
     assert ask("video_id < 0") == []
 
 
+def test_a_search_with_seek_times_keeps_its_own_order(spark, tmp_path):
+    boxes = [box(1, 50 * car + at, 1, 0, 0, car_id=car) for car, n in ((1, 2), (2, 5), (3, 3)) for at in range(n)]
+    folder = write_tables(tmp_path, videos=[video(1)], track_log=boxes)
+    request = {"select": "video_id, car_id, min(frame) AS start_frame, count(*) AS n"}
+    rows = records(archive.car_search(spark, folder, condition="true GROUP BY 1, 2 ORDER BY n DESC", **request))
+    assert [(row.n, row.start_seconds) for row in rows] == [(5, 4.0), (3, 6.0), (2, 2.0)]
+
+
+def test_the_grand_total_is_there_when_nothing_matches(spark, tmp_path):
+    folder = write_tables(tmp_path, videos=[video(1)], track_log=[box(1, 1, 1, 0, 0)])
+    assert_same_rows(archive.adhoc_top_results(spark, folder), [(1, '{"total_records":0,"cars":0}')])
+
+
 def test_a_search_without_condition_answers_as_json(spark):
     spark.range(3).createOrReplaceTempView("`three rows`")
     assert search.to_json_array(search.search(spark, "count(*) AS total", "three rows", " ")) == '[{"total":3}]'
@@ -103,7 +118,8 @@ def test_exported_logs_load_back_and_open_by_name(spark, awkward_dir, tmp_path):
 
     track_log, videos = read_tables(spark, awkward_dir, "track_log", "videos")
     known = track_log.join(videos, "video_id").select("video_name", *TRACK_LOG_FIELDS).distinct()
-    loaded = load_log_lines(files.read_track_log_lines(spark, f"{tmp_path}/videos"), str(tmp_path))
+    published = files.read_track_log_lines(spark, f"{tmp_path}/videos")
+    loaded = load_log_lines(published, published, str(tmp_path))
     assert_same_rows(loaded, known.dropna())
     assert spark.read.parquet(f"{tmp_path}/quarantine/track_rows").count() == known.count() - lines.count()
 
@@ -116,16 +132,88 @@ def test_exported_logs_load_back_and_open_by_name(spark, awkward_dir, tmp_path):
         open_video(spark, f"{tmp_path}/track_log", "video_404")
 
 
-def test_a_long_log_goes_on_in_sequels_which_a_shorter_one_replaces(spark, tmp_path):
-    def publish(count: int, *names: str) -> list[str]:
-        rows = [(1, f"/videos/{name}/out.log", at, f"{count}:{at}") for name in names for at in range(1, count + 1)]
-        lines = spark.createDataFrame(rows, "video_id bigint, file_path string, line_no bigint, line_text string")
-        publish_logs(lines, str(tmp_path), file_line_bits=2)
-        return [path.read_text().replace("\n", " ") for path in sorted(tmp_path.glob("videos/*/*"))]
-
-    nine = ["9:1 9:2 9:3 9:4 ", "9:5 9:6 9:7 9:8 ", "9:9 "]
-    assert publish(9, "a", "b") == nine * 2
-    assert publish(5, "a") == ["5:1 5:2 5:3 5:4 ", "5:5 ", "", *nine]
+def test_a_log_of_a_million_lines_is_one_file_and_loads_back_whole(spark, tmp_path):
+    count, folder = 2**20 + 100, write_tables(tmp_path / "in", videos=[video(1)], detections=[box(1, 1, 1, 0, 0)])
+    numbers = {"frame": F.expr("id DIV 4 + 1"), "obj_id": (F.col("id") % 4 + 1).cast("int"), "car_id": F.col("id")}
+    rows = read_table(spark, folder, "detections").withColumn("id", F.expr(f"explode(sequence(0L, {count - 1}L))"))
+    rows.withColumns(numbers | {"dx": F.lit(0), "dy": F.lit(0)}).write.parquet(f"{folder}/track_log.parquet")
+    archive.track_log_export(spark, folder, str(tmp_path / "out"))
+
+    (log,) = (tmp_path / "out/videos/video_1").iterdir()
+    assert [int(line.split(",")[3]) for line in text_lines(log)] == list(range(count))
+    ingest.ingest_raw_files(spark, str(tmp_path / "out"), folder)
+    loaded = archive.track_log_load(spark, folder).agg(F.count("*"), F.count_distinct("car_id"), F.max("frame"))
+    assert tuple(loaded.first()) == (count, count, count // 4)
+
+
+def test_high_frames_and_car_numbers_stay_in_the_named_files(spark, tmp_path):
+    boxes = [box(1, 2**18 - 10 + step, 1, 100 + 12 * step, 200, car_id=300_000) for step in range(30)]
+    folder = write_tables(tmp_path, videos=[video(1)], detections=boxes, track_log=boxes)
+    tracking.track_vehicles_full(spark, folder, f"{tmp_path}/out")
+    cars.turn_vectors(spark, folder, f"{tmp_path}/out")
+    written = {path.name: text_lines(path) for path in (tmp_path / "out/videos/1").iterdir()}
+    lengths = {"out.log": 30, "turns.csv": 1, "cars_total.txt": 2**18 + 19, "cars_matched.txt": 2**18 + 19}
+    assert {name: len(lines) for name, lines in written.items()} == lengths
+    assert written["turns.csv"][0].startswith("300000,")
+
+
+def stored_log(name: str, *frames: int, tail: str = "") -> dict:
+    lines = "".join(f"{frame}, 1, 1, {frame // 10}, 2, 90, 0, 0, 9, 9, 0, 0\n" for frame in frames)
+    return {"file_path": f"/videos/{name}/out.log", "body": lines + tail}
+
+
+def test_a_rerun_leaves_nothing_of_a_video_that_has_become_empty(spark, tmp_path):
+    def run(name: str, boxes: list[dict], logs: list[dict]) -> list[Counter]:
+        videos = map(video, (1, 2, 3))
+        folder = write_tables(tmp_path / name, detections=boxes, track_log=boxes, raw_files=logs, videos=videos)
+        for job in (tracking.track_vehicles, archive.track_log_export, archive.track_log_load):
+            job(spark, folder, str(out))
+        return [
+            Counter(row.video_id for row in records(spark.read.parquet(f"{out}/tracks"))),
+            +Counter({at: len(text_lines(out / f"videos/video_{at}/out.log")) for at in (1, 2, 3)}),
+            Counter(row.video_name for row in records(spark.read.parquet(f"{out}/track_log"))),
+        ]
+
+    out, frames = tmp_path / "out", (5, 100_000)
+    first = [box(at, frame, 1, 0, 0) for at in (1, 2, 3) for frame in frames]
+    assert run("first", first, [stored_log(str(at), *frames) for at in (1, 2, 3)]) == [{1: 2, 2: 2, 3: 2}] * 3
+    second = [box(1, 5, 1, 0, 0, y_class=0, dx=None), box(2, 5, 1, 0, 0)]
+    assert run("second", second, [stored_log("1"), stored_log("2", 5)]) == [{2: 1, 3: 2}] * 3
+
+
+def test_videos_whose_names_differ_only_in_case_are_kept_apart(spark, tmp_path):
+    folder = write_tables(tmp_path, raw_files=[stored_log("gate", 1), stored_log("Gate", 2)])
+    archive.track_log_load(spark, folder, folder)
+    assert [open_video(spark, f"{folder}/track_log", name).first().frame for name in ("gate", "Gate")] == [1, 2]
+    assert [search.search(spark, f"{name}.frame", name).first().frame for name in ("gate", "Gate")] == [1, 2]
+
+
+def test_the_archive_grows_by_the_videos_that_it_lacks(spark, tmp_path):
+    catalogue = [video(1), video(2, video_name="gate"), video(3, video_name="gate"), video(4, video_name="Gate")]
+    held = [box(1, 7, 1, 0, 0, car_id=1), box(1, 7, 1, 0, 0, car_id=1), box(99, 3, 1, 0, 0, car_id=None)]
+    deliveries = [stored_log("video_1", 50), stored_log("gate", 5, 12, 12, 25, tail="junk"), stored_log("nowhere", 1)]
+    out = tmp_path / "archive"
+
+    def deliver(name: str, logs: list[dict]):
+        folder = write_tables(tmp_path / name, videos=catalogue, track_log=held, raw_files=logs)
+        return archive.archive_add_videos(spark, folder, str(out))
+
+    def stored_files() -> set:
+        return {(path, path.stat().st_mtime_ns) for path in out.glob("track_log.parquet/part-*")}
+
+    expected = [(1, "video_1", False, 1, 1, 7, 7), (99, None, False, 1, 0, 3, 3), (2, "gate", True, 3, 2, 5, 25)]
+    assert_same_rows(deliver("first", deliveries), expected)
+    assert live.car_index_stream_upsert(spark, str(out), str(out)).count() == 3
+    before = stored_files()
+    assert_same_rows(deliver("again", deliveries), expected)
+    assert stored_files() == before
+    assert [row.line_text for row in records(spark.read.parquet(f"{out}/quarantine/track_lines"))] == ["junk"]
+    assert [row.video_name for row in records(spark.read.parquet(f"{out}/unknown_folders"))] == ["nowhere"]
+
+    assert_same_rows(deliver("later", [stored_log("Gate", 30)]), [*expected, (4, "Gate", True, 1, 1, 30, 30)])
+    assert stored_files() > before
+    for found in (archive.car_search(spark, str(out)), live.car_index_stream_upsert(spark, str(out), str(out))):
+        assert_same_rows(found.select("video_id", "car_id"), [(1, 1), (2, 1), (2, 2), (4, 3)])
 
 
 def test_a_video_name_cannot_lead_out_of_the_output_folder(spark, tmp_path):
@@ -168,13 +256,12 @@ def test_the_audit_passes_only_videos_without_faults(spark, data_dir, tmp_path):
 
 
 def test_counter_files_hold_the_results_in_order(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(logs, "FILE_FRAME_BITS", 11)
+    monkeypatch.setattr(named_files, "LOG_BLOCK_BITS", 7)
     counters = tracking.frame_counters(spark, awkward_dir, str(tmp_path))
     rows = records(counters.where("video_id = 1").orderBy("frame"))
     for name in ("cars_total", "cars_matched"):
-        parts = [text_lines(part) for part in sorted(tmp_path.glob(f"videos/1/{name}.txt*"))]
-        assert [len(part) for part in parts[:-1]] == [2048, 2048]
-        assert sum(parts, []) == [f"{row.frame:6d} {getattr(row, name)}" for row in rows]
+        (file,) = tmp_path.glob(f"videos/1/{name}.txt*")
+        assert text_lines(file) == [f"{row.frame:6d} {getattr(row, name)}" for row in rows]
 
 
 def test_turn_files_hold_the_results_in_order(spark, awkward_dir, tmp_path):

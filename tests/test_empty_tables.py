@@ -8,7 +8,7 @@ from kerbside.cli import all_jobs
 from tests.support import table_names, write_tables
 
 # These report on the model's own lists or give a grand total, and so have rows even without data.
-ALWAYS_FILLED = {"class_tree_load", "pair_preference_accuracy"}
+ALWAYS_FILLED = {"adhoc_top_results", "class_tree_load", "pair_preference_accuracy"}
 
 
 @pytest.fixture(scope="module")

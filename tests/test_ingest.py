@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from kerbside import cli, ingest
-from kerbside.plans import labelling, tracking
+from kerbside.plans import archive, labelling, live, tracking
 from kerbside.sources import files
 from kerbside.sources.logs import TRACK_LOG_FIELDS
 from kerbside.sources.tables import read_table
@@ -89,9 +89,22 @@ def test_a_result_can_be_saved_but_nothing_is_saved_over(spark, archive_dir, tmp
     arguments = ["frame_work_plan", archive_dir, "--nodes=1", "--workers-per-node=2", f"--save={tmp_path}/plan"]
     cli.main(arguments)
     assert [row.frames for row in records(spark.read.parquet(f"{tmp_path}/plan"))] == [25, 25]
-    for command in (arguments, ["ingest_videos", str(tmp_path), archive_dir]):
-        with pytest.raises(AnalysisException, match="already exists"):
-            cli.main(command)
+    with pytest.raises(AnalysisException, match="already exists"):
+        cli.main(arguments)
+
+
+def test_a_new_video_is_added_once_and_reaches_searches_and_streams(spark, tmp_path):
+    root, data_dir = tmp_path / "in", str(tmp_path / "tables")
+    for name, log in (("1", LOG), ("2", LOG), ("1", LOG + "\n" + LOG)):
+        write_files(root, {f"{name}/metadata.json": '[{"size": "640x480", "fps": 3}]', f"{name}/out.log": log})
+        for command in ("ingest_videos", "ingest_track_logs"):
+            cli.main([command, str(root), data_dir])
+        sightings = live.car_sightings_stream(spark, data_dir, str(tmp_path / "out"))
+    assert [read_table(spark, data_dir, name).count() for name in ("videos", "track_log")] == [2, 6]
+    assert spark.read.parquet(f"{data_dir}/quarantine/track_lines").count() == 2
+    assert_same_rows(sightings.select("video_id", "first_frame", "last_frame"), [(1, 3, 4), (2, 3, 4)])
+    found = archive.car_search(spark, data_dir).where("is_moving = 1")
+    assert_same_rows(found.select("video_id", "start_seconds"), [(1, 1.0), (2, 1.0)])
 
 
 def test_every_job_is_described_on_the_command_line(capsys):
@@ -176,6 +189,12 @@ def test_image_lists_are_ingested_with_the_sizes_of_their_pictures(spark, tmp_pa
     assert_same_rows(read_table(spark, str(tmp_path), "images"), expected)
     assert {row.image_id for row in records(spark.read.parquet(f"{tmp_path}/quarantine/images"))} == {3, 4}
 
+    write_files(tmp_path / "in", {"lists/kinds/2023.txt": "/images/b.jpg\n/images/a ü.png"})
+    for _ in range(2):
+        ingest.ingest_images(spark, str(tmp_path / "in"), str(tmp_path))
+    added = (8, "/images/a ü.png", "kinds", 2023, None, 640, 480)
+    assert_same_rows(read_table(spark, str(tmp_path), "images"), [*expected, added])
+
 
 def test_raw_files_and_model_lists_are_ingested(spark, tmp_path):
     contents = {"a b/label.txt": "1 2\r\nü", "batch.bin": b"\x00\xff", "latin1.txt": b"\xfc"}

@@ -3,16 +3,20 @@
 import random
 import shutil
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kerbside.plans import live, live_sql
+from kerbside.operators.cars import turns
+from kerbside.operators.counters import count_cars, last_frames
+from kerbside.plans import live, live_sql, tracking
 from kerbside.sources.tables import read_table, stream_table
-from kerbside.streaming import sequences, tables
-from kerbside.streaming.live import STATE_SETTINGS
+from kerbside.streaming import sequences, tables, tracks
+from kerbside.streaming.live import Catalogue
 from kerbside.streaming.tables import UpsertTable
+from kerbside.workspace import passing_snapshots, snapshot
 from tests.support import arrow_table, assert_same_rows, box, records, sql_result, video, write_tables
 from tests.test_tracking import tracked_by_hand
 
@@ -59,7 +63,7 @@ def test_late_and_repeated_rows_and_a_restart_change_nothing(spark, awkward_dir,
     arrivals.deliver(0, 2)
     assert_same_rows(job(spark, arrivals.data_dir, out, files_per_batch=1), expected(job, awkward_dir))
     assert_same_rows(job(spark, arrivals.data_dir, out), expected(job, awkward_dir))
-    assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
+    assert not list(Path(out).glob("*/progress/state"))
 
 
 @pytest.mark.parametrize(
@@ -90,7 +94,7 @@ def test_a_batch_replayed_after_a_crash_changes_nothing(spark, awkward_dir, tmp_
 @pytest.mark.parametrize(
     "job, build",
     [
-        (live.track_vehicles_stream, lambda rows, videos, out: sequences.live_tracks(rows, videos, out, bits=4)),
+        (live.track_vehicles_stream, lambda rows, videos, out: tracks.live_tracks(rows, videos, out, bits=4)),
         (live.alarm_levels_stream, lambda rows, videos, out: sequences.live_alarms(rows, out, bits=4)),
         (live.frame_counters_stream, lambda rows, videos, out: sequences.live_counters(rows, out, bits=4)),
     ],
@@ -102,7 +106,7 @@ def test_corrections_travel_through_stored_blocks(spark, awkward_dir, tmp_path,
     for part in (2, 1, 0):
         arrivals.deliver(part)
         rows = stream_table(spark, arrivals.data_dir, STREAMS[job])
-        result = build(rows, read_table(spark, awkward_dir, "videos"), str(tmp_path / "out")).catch_up()
+        result = build(rows, Catalogue(spark, awkward_dir), str(tmp_path / "out")).catch_up()
     assert_same_rows(result, expected(job, awkward_dir))
 
 
@@ -148,5 +152,84 @@ def test_a_table_carries_old_rows_along_so_that_readers_open_few_folders(spark,
         current |= {key: [row for row in rows if row[0] == key] for key, _ in rows}
     assert_same_rows(table.read(), sum(current.values(), []))
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"folder=7", "folder=8"}
-    assert {row.key for row in records(table.written_by([7]))} == {1, 17}
+    assert {row.key for row in records(table.written_by(7))} == {1, 17}
     assert {row.value for row in records(table.versions(before=3).where("key = 0"))} == {0, 1}
+
+
+def test_a_run_removes_its_own_superseded_folders_and_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_FACTOR", 2)
+    earlier_run, table = (UpsertTable(spark, str(tmp_path), ["id"], "id bigint") for _ in range(2))
+    for batch_id in range(6):
+        (table if batch_id else earlier_run).write(spark.range(batch_id, batch_id + 1), batch_id)
+    assert sorted(path.name for path in tmp_path.iterdir()) == [f"folder={batch_id}" for batch_id in (0, 3, 4, 5)]
+    assert table.read().count() == 6
+
+    with passing_snapshots(spark):
+        passing = snapshot(spark.range(1)).inputFiles()[0]
+    lasting = snapshot(spark.range(1)).inputFiles()[0]
+    assert [Path(urlparse(file).path).exists() for file in (passing, lasting)] == [False, True]
+
+
+def test_rows_wait_until_their_video_is_catalogued(spark, tmp_path):
+    def deliver(table: str, name: str, rows: list[dict]) -> list:
+        pq.write_table(arrow_table(table, rows), tmp_path / f"{table}.parquet" / f"{name}.parquet")
+        return records(live.track_vehicles_stream(spark, str(tmp_path), str(tmp_path / "out")))
+
+    for table in ("videos", "detections"):
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert not deliver("detections", "early", [box(1, frame, 1, 200, 200) for frame in range(508, 517)])
+    assert sorted(row.car_id for row in deliver("videos", "late", [video(1)])) == [0] * 5 + [1] * 4
+
+
+@pytest.mark.parametrize("job", [live.track_vehicles_stream, live.frame_counters_stream], ids=lambda job: job.__name__)
+def test_a_batch_on_time_reads_no_more_when_the_history_is_longer(spark, tmp_path, monkeypatch, job):
+    newest, scanned = UpsertTable._newest, []
+
+    def counting(table, batch_ids, condition=None):
+        if condition is not None:
+            scanned[-1] += table._scan(batch_ids).where(condition).count()
+        return newest(table, batch_ids, condition)
+
+    def cars(*blocks: int) -> list[dict]:
+        return [box(1, 512 * block + step, 1, 200, 200, car_id=block) for block in blocks for step in range(8)]
+
+    monkeypatch.setattr(UpsertTable, "_newest", counting)
+    for length in (4, 60):
+        scanned.append(0)
+        _, result = run_in_turn(spark, job, tmp_path / str(length), cars(*range(1, length)), cars(length))
+        assert max(getattr(row, "cars_total", None) or row.car_id for row in result) == length
+    assert 0 < scanned[0] == scanned[1]
+
+
+def assert_equals_the_batch_tracker(spark, tracker: tracks.LiveTrackLog, data_dir: str) -> None:
+    track_log = tracking.track_vehicles_full(spark, data_dir)
+    known = read_table(spark, data_dir, "detections").join(read_table(spark, data_dir, "videos"), "video_id")
+    assert_same_rows(tracker.log.read(), track_log)
+    assert_same_rows(tracker.counters(), count_cars(track_log, last_frames(known)))
+    assert_same_rows(tracker.flush_turns(), turns(track_log))
+
+
+def test_the_complete_tracker_ends_as_the_batch_job_after_late_rows_and_restarts(spark, awkward_dir, tmp_path):
+    arrivals = Arrivals(awkward_dir, tmp_path / "in", "detections")
+    for part in (1, 0, 2):
+        arrivals.deliver(part)
+        detections = stream_table(spark, arrivals.data_dir, "detections")
+        tracker = tracks.LiveTrackLog(detections, Catalogue(spark, awkward_dir), str(tmp_path / "out"), bits=7)
+        tracker.log.catch_up()
+    assert_equals_the_batch_tracker(spark, tracker, awkward_dir)
+
+
+def test_a_turn_is_reported_when_the_track_ends_and_withdrawn_when_a_late_row_joins_two_cars(spark, tmp_path):
+    def deliver(name: str, frames: list[int]) -> list[int]:
+        rows = [box(1, frame, 1, 100 + 8 * (frame - 490), 200) for frame in frames]
+        pq.write_table(arrow_table("detections", rows), tmp_path / "detections.parquet" / f"{name}.parquet")
+        tracker.log.catch_up()
+        return sorted(row.car_id for row in records(tracker.ended_turns()))
+
+    folder = write_tables(tmp_path, videos=[video(1)])
+    (tmp_path / "detections.parquet").mkdir()
+    tracker = tracks.LiveTrackLog(stream_table(spark, folder, "detections"), Catalogue(spark, folder), f"{folder}/out")
+    assert deliver("apart", [*range(490, 510), *range(516, 540)]) == [1]
+    assert sorted(row.car_id for row in records(tracker.flush_turns())) == [1, 2]
+    assert deliver("between", list(range(510, 516))) == []
+    assert_equals_the_batch_tracker(spark, tracker, folder)

@@ -116,6 +116,12 @@ def test_a_car_survives_three_missed_frames_but_not_four(scenes):
     assert [cars[frame] for frame in (10, 14, 20, 25, 32)] == [1, 1, 1, 0, 2]
 
 
+def test_a_vehicle_that_keeps_vanishing_before_it_is_confirmed_is_never_counted(spark, tmp_path):
+    flickering = [box(1, frame, 1, 200, 200) for frame in range(8, 88) if frame % 8 < 4]
+    log = tracking.track_vehicles_full(spark, write_tables(tmp_path, detections=flickering, videos=[video(1)]))
+    assert [row.car_id for row in records(log)] == [0] * 40
+
+
 def test_two_halves_become_one_box_of_the_car(scenes):
     halves = [(row.car_id, row.is_moving, row.x_min, row.x_max) for row in scenes[0][3] if row.frame == 15]
     assert halves == [(1, 1, 217, 320), (-1, -1, 217, 320)]
@@ -221,3 +227,22 @@ def test_a_restarted_chain_keeps_finished_videos_and_redoes_the_rest(spark, awkw
     assert written(1) == finished
     assert unfinished and all(written(2)[name] > moment for name, moment in unfinished.items())
     assert spark.read.parquet(f"{out}/quarantine/worker_lines").select("video_id").distinct().count() == 3
+
+
+def test_the_search_over_published_logs_finds_every_tracked_car(spark, sample_dir, tmp_path):
+    detections = (vars(row) | {"is_moving": 1} for row in select(sample_dir, labelling_sql.LABEL_FRAMES))
+    catalogue = select(sample_dir, "FROM videos")
+    tracked = tracked_by_hand(write_tables(tmp_path / "tables", detections=detections, videos=map(vars, catalogue)))
+    rates, frames = {row.video_id: row.fps for row in catalogue}, {}
+    for video_id, frame, _, car_id, *_ in tracked:
+        if car_id > 0:
+            frames.setdefault((video_id, car_id), []).append(frame)
+    expected = [(*car, min(own), max(own), len(own), min(own) / rates[car[0]]) for car, own in frames.items()]
+
+    other_video = tmp_path / "out/videos/-5/out.log"
+    other_video.parent.mkdir(parents=True)
+    other_video.write_text("1, 1, 1, 1, 2, 90, 0, 0, 9, 9, 0, 0\n")
+    assert expected
+    assert_same_rows(tracking.cells_to_car_search(spark, sample_dir, str(tmp_path / "out")), expected)
+    assert other_video.stat().st_size
+    assert {path.name for path in (tmp_path / f"out/videos/{expected[0][0]}").iterdir()} == {"detector.log", "out.log"}
