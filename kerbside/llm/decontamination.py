@@ -32,7 +32,7 @@ def winnow(hashes: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarr
     """The windows at `starts` as runs of neighbours with one fingerprint: that, the first start, and their number."""
     gram = width // 2 + 1
     least = ragged.sliding_min(ragged.gram_hashes(hashes, gram), width - gram + 1)[starts]
-    firsts = np.flatnonzero(ragged.changes(least, starts - np.arange(len(starts))) | (width == 1))
+    firsts = np.flatnonzero(ragged.changes(least, starts - np.arange(len(starts))))
     return least[firsts], starts[firsts], np.diff(firsts, append=len(starts))
 
 

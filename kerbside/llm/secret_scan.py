@@ -15,7 +15,7 @@ from kerbside.functions.arrays import bind
 from kerbside.llm import corpus, spans
 from kerbside.operators.joins import join_groups, lookup
 from kerbside.sources.storage import exists
-from kerbside.workspace import snapshot, spread
+from kerbside.workspace import snapshot
 
 REDACTED = "[REDACTED]"
 
@@ -112,7 +112,7 @@ def scan_versions(
     """
     spark = versions.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = spread(versions.select(F.struct(*keys).alias("path"), text.alias("text")))
+    rows = versions.select(F.struct(*keys).alias("path"), text.alias("text"))
     addressed = rows.withColumn("blob_id", F.sha2("text", 256))
     paths = snapshot(addressed.drop("text"))
 

@@ -91,15 +91,15 @@ def _is_hit(toxic: np.ndarray, ordinary: np.ndarray, max_cost: int, min_gain: in
     return (toxic <= max_cost) & (ordinary - toxic >= min_gain)
 
 
-def _features(words: Words, windows: Words, window_hits: np.ndarray) -> np.ndarray:
-    """Per text, on a log scale: its hits, those in its densest stretch, and its words."""
+def _hit_counts(words: Words, windows: Words, window_hits: np.ndarray) -> np.ndarray:
+    """Per text: its hits, those in its densest stretch, and its words."""
     n_words = np.diff(words.bounds)
     places = np.flatnonzero(window_hits[windows.ids].reshape(-1, 2).any(axis=1)[words.ids])
     texts = np.searchsorted(words.bounds, places, side="right") - 1
     reach = np.minimum(places + STRETCH_WORDS, words.bounds[texts + 1])
     densest = np.zeros_like(n_words)
     np.maximum.at(densest, texts, np.searchsorted(places, reach) - np.arange(len(places)))
-    return np.log1p(np.column_stack([np.bincount(texts, minlength=len(n_words)), densest, n_words]))
+    return np.column_stack([np.bincount(texts, minlength=len(n_words)), densest, n_words])
 
 
 class _Sample:
@@ -149,7 +149,7 @@ def _fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
         windows = _windows(words)
         lengths = [compressed_lengths(content, windows.distinct()) for content in sample.train(folds != fold)]
         for thresholds, rows in features.items():
-            rows[folds == fold] = _features(words, windows, _is_hit(*lengths, *thresholds))
+            rows[folds == fold] = np.log1p(_hit_counts(words, windows, _is_hit(*lengths, *thresholds)))
     calibrations = {thresholds: fit_logistic(rows, labels, penalty=0.3) for thresholds, rows in features.items()}
     best = min(features, key=lambda thresholds: calibrations[thresholds].loss(features[thresholds], labels))
     return ToxicityModel(sample.train(np.ones(len(labels), bool)), *best, calibrations[best])
@@ -195,9 +195,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in corpus.slices(batches):
             words = split_words(batch["text"], ALPHANUMERIC)
             windows = _windows(words)
-            features = _features(words, windows, np.array(judge_once(windows.distinct()), bool))
-            scores = sigmoid(model.calibration.log_odds(features)) * (np.diff(words.bounds) > 0)
-            n_hits = np.expm1(features[:, 0]).round().astype(np.int64)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_hits": n_hits, "score": scores})
+            counts = _hit_counts(words, windows, np.array(judge_once(windows.distinct()), bool))
+            scores = sigmoid(model.calibration.log_odds(np.log1p(counts))) * (np.diff(words.bounds) > 0)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_hits": counts[:, 0], "score": scores})
 
     return spread(corpus.texts(docs)).mapInArrow(score, "doc_id bigint, n_hits bigint, score double")
