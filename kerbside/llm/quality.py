@@ -35,7 +35,8 @@ _BYTE_CLASSES = {
     "separators": "|/\\<>[]{}_=~",
     "symbols": "#*$%&@^+",
 }
-FEATURES = (*_BYTE_CLASSES, "letterless_words", "word_length", "distinct_words", "top_word", "distinct_pairs", "length")
+_WORD_FEATURES = ("letterless_words", "word_length", "distinct_words", "top_word", "distinct_pairs", "doubled_words")
+FEATURES = (*_BYTE_CLASSES, *_WORD_FEATURES, "length")
 
 
 def url_levels(url: Column) -> tuple[Column, Column]:
@@ -70,6 +71,7 @@ def text_features(words: Words) -> np.ndarray:
     distinct, top = _variety(texts, words.ids, len(n_words))
     pairs = ragged.gram_hashes(words.hashes(), 2)[pair_starts].astype(np.uint32)
     distinct_pairs, _ = _variety(texts[pair_starts], pairs, len(n_words))
+    doubled = np.bincount(texts[pair_starts], words.ids[pair_starts] == words.ids[pair_starts + 1], len(n_words))
     return np.column_stack(
         [
             *(np.sqrt(total(per_word(members.encode())) / n_bytes) for members in _BYTE_CLASSES.values()),
@@ -78,6 +80,7 @@ def text_features(words: Words) -> np.ndarray:
             np.sqrt(distinct / n_words),
             np.sqrt(np.maximum(top - 1, 0) / n_words),
             np.sqrt((distinct_pairs + 1) / n_words),
+            np.sqrt(doubled / n_words),
             np.log(n_words),
         ]
     )
