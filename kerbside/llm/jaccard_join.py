@@ -5,7 +5,7 @@
 2. The remaining sets enter the inverted lists of `pigeonhole`, in which every similar pair meets.
 3. Pairs that meet are verified on their words. A pair that is already connected needs no verifying, and that keeps
    a large group of near copies linear: first each document tries one likely partner, and only the lists that still
-   span several groups are then searched in full.
+   span several groups are then searched in full. There a small sketch turns away most near misses within the join.
 
 Hashes only choose what is verified, so they can add no link.
 """
@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions import draws
 from kerbside.llm import corpus, pigeonhole, ragged
 from kerbside.llm.components import connected_components
 from kerbside.llm.tally import Tally, column, plan_shards
@@ -32,10 +33,9 @@ THRESHOLD_PERCENT = 75
 SHARD_BYTES = 4 << 20
 SHARD_TOKENS = 300_000
 
-# The lists are searched in full once that takes at most this many comparisons per entry that they began with.
-FULL_SEARCH_FACTOR = 2
-
-_PROFILES = "doc_id bigint, size int, shared int, core binary, text string"
+# A sketch of 512 bits: the parity of the core's tokens that hash to each.
+_SKETCH = [f"sketch_{word}" for word in range(8)]
+_PROFILES = "doc_id bigint, size int, shared int, core binary, text string, " + " bigint, ".join(_SKETCH) + " bigint"
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,19 +58,23 @@ def _list_shingles(width: int, shard: pa.Table) -> tuple[np.ndarray, int]:
 
 
 def _profile(width: int, percent: int, shard: pa.Table, totals_of: Callable) -> pa.Table:
-    """Each set's size and shared tokens. Only sets that can have a partner keep their `core` and `text`."""
+    """Each set's size and shared tokens. Only sets that can have a partner keep `core`, `text` and sketch."""
     shingles, bounds = _shingle_sets(column(shard, "text"), width)
     is_shared = totals_of(shingles)[:, 0] > 1
     core_bounds = ragged.bounds_of(is_shared)[bounds]
     sizes, shared = np.diff(bounds), np.diff(core_bounds)
     may_link = pa.array((sizes > 0) & (100 * shared >= percent * sizes))
+    cores, sketches = shingles[is_shared], np.zeros((len(_SKETCH), len(sizes)), np.uint64)
+    places = (cores >> np.uint64(6)).astype(np.int64) % len(_SKETCH) * len(sizes) + ragged.owners(core_bounds)
+    np.bitwise_xor.at(sketches.ravel(), places, np.uint64(1) << (cores & np.uint64(63)))
     return pa.table(
         {
             "doc_id": shard["doc_id"],
             "size": sizes.astype(np.int32),
             "shared": shared.astype(np.int32),
-            "core": pc.if_else(may_link, ragged.to_binary(shingles[is_shared], core_bounds), None),
+            "core": pc.if_else(may_link, ragged.to_binary(cores, core_bounds), None),
             "text": pc.if_else(may_link, column(shard, "text"), None),
+            **{name: pc.if_else(may_link, words, None) for name, words in zip(_SKETCH, sketches.view(np.int64))},
         }
     )
 
@@ -97,56 +101,62 @@ def _open_lists(entries: DataFrame, attempt: int) -> DataFrame:
     Each has its largest group as `main`, the number of `pairs` that are not both in that, and a `pivot`: first the
     entry with the greatest part of shared tokens, the likeliest source of copies, and later one at random.
     """
-    probing = F.col("probing")
-    rank = F.xxhash64("doc_id", F.lit(attempt)) if attempt else -F.col("shared") * (1 << 40) / F.col("size")
+    probing, lot = F.col("probing"), draws.uniform(attempt, "pivot", "doc_id")
+    rank = F.when(~probing, lot if attempt else lot * 1e-6 - F.col("shared") / F.col("size"))
     per_group = entries.groupBy("key", "group").agg(
-        F.count_if(probing).alias("probes"),
+        F.count_if(probing).cast("double").alias("probes"),
         F.count_if(~probing).alias("members"),
-        F.min(F.when(~probing, F.struct(rank.cast("bigint").alias("rank"), "doc_id", "group"))).alias("pivot"),
+        F.min(rank).alias("rank"),
+        F.min_by("doc_id", rank).alias("pivot"),
     )
-    inner_pairs = (F.col("probes").cast("double") * F.col("members")).alias("pairs")
+    inner_pairs = F.col("probes") * F.col("members")
     lists = per_group.groupBy("key").agg(
-        (F.sum("probes").cast("double") * F.sum("members")).alias("all_pairs"),
-        F.max(F.struct(inner_pairs, "group")).alias("largest"),
-        F.min("pivot").alias("pivot"),
+        (F.sum("probes") * F.sum("members") - F.max(inner_pairs)).alias("pairs"),
+        F.max_by("group", inner_pairs).alias("main"),
+        F.min_by("pivot", "rank").alias("pivot"),
+        F.min_by("group", "rank").alias("pivot_group"),
     )
-    pairs = F.col("all_pairs") - F.col("largest.pairs")
-    return lists.select("key", "pivot", F.col("largest.group").alias("main"), pairs.alias("pairs")).where("pairs > 0")
+    return lists.where("pairs > 0")
 
 
 def _likeliest_partners(entries: DataFrame) -> DataFrame:
     """For each document, the pivot from another group that it meets in most lists."""
-    meetings = entries.where(F.col("group") != F.col("pivot.group")).groupBy("doc_id", "pivot").count()
-    best = F.min(F.struct(-F.col("count"), "pivot"))
-    return meetings.groupBy("doc_id").agg(best["pivot"]["doc_id"].alias("other_id"))
+    meetings = entries.where(F.col("group") != F.col("pivot_group")).groupBy("doc_id", "pivot").count()
+    return meetings.groupBy("doc_id").agg(F.max(F.struct("count", "pivot"))["pivot"].alias("other_id"))
 
 
 def _remaining_partners(entries: DataFrame, percent: int) -> DataFrame:
-    """Every probe with every entry of its list that is in another group and whose sizes allow a link."""
-    in_main = F.col("group") == F.col("main")
-    described = F.struct("size", "doc_id", "shared", "group")
-    probes = entries.where("probing").select("key", in_main.alias("from_main"), described.alias("probe"))
-    seen_from = F.when(in_main, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    members = entries.where("NOT probing").select("key", F.explode(seen_from).alias("from_main"), described.alias("met"))
+    """Every probe with every entry of its list that is in another group, unless sizes or sketches rule a link out."""
 
     def of(name: str) -> tuple[Column, Column]:
         return F.col(f"probe.{name}").cast("bigint"), F.col(f"met.{name}").cast("bigint")
 
-    can_reach = (100 + percent) * F.least(*of("shared")) >= percent * sum(of("size"))
-    is_new = (F.col("probe") > F.col("met")) & (F.col("probe.group") != F.col("met.group"))
-    pairs = probes.join(members, ["key", "from_main"]).where(is_new & can_reach)
-    return pairs.select(F.col("probe.doc_id").alias("doc_id"), F.col("met.doc_id").alias("other_id")).distinct()
+    # Each bit in which two sketches differ stands for a token of its own that only one of the cores has.
+    apart = sum(F.bit_count(one.bitwiseXOR(other)) for one, other in map(of, _SKETCH))
+    most_common = F.least(*of("shared"), (sum(of("shared")) - apart) / 2)
+    (size, other_size), (doc_id, other_id), (group, other_group) = map(of, ("size", "doc_id", "group"))
+    is_larger = (size > other_size) | ((size == other_size) & (doc_id > other_id))
+    may_link = is_larger & (group != other_group) & ((100 + percent) * most_common >= percent * (size + other_size))
+
+    def meetings(probes: Column, members: Column) -> DataFrame:
+        pairs = entries.where(probes).alias("probe").join(entries.where(members).alias("met"), "key")
+        return pairs.where(may_link).select(doc_id.alias("doc_id"), other_id.alias("other_id"))
 
+    probing, in_main = F.col("probing"), F.col("group") == F.col("main")
+    return meetings(probing & ~in_main, ~probing).union(meetings(probing & in_main, ~probing & ~in_main)).distinct()
 
-def _connect(entries: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+
+def _connect(entries: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """`connected_components` of the similar pairs among those that meet in the lists."""
+    texts = sets.select("doc_id", "text")
 
     def with_links(groups: DataFrame, candidates: DataFrame) -> DataFrame:
         spelled = candidates.join(texts, "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
         links = spelled.mapInArrow(partial(_verify, width, percent), "doc_id bigint, other_id bigint")
         return connected_components(groups.union(links))
 
-    affordable = FULL_SEARCH_FACTOR * entries.count()
+    entries = snapshot(entries.join(lookup(sets.select("doc_id", *_SKETCH)), "doc_id"))
+    n_entries = entries.count()
     groups = entries.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
     entries, attempt, pairs_before = entries.withColumn("group", F.col("doc_id")), 0, float("inf")
     while True:
@@ -154,13 +164,13 @@ def _connect(entries: DataFrame, texts: DataFrame, width: int, percent: int) ->
         pairs = lists.agg(F.sum("pairs")).first()[0]
         if not pairs:
             return groups
-        entries = entries.join(lists.drop("pairs"), "key")
-        if pairs <= affordable or pairs > pairs_before / 2:
-            return with_links(groups, _remaining_partners(entries, percent))
-        entries = snapshot(entries)
-        groups = with_links(groups, _likeliest_partners(entries))
-        regrouped = entries.join(lookup(groups.toDF("doc_id", "component")), "doc_id", "left")
-        entries = regrouped.withColumn("group", F.coalesce("component", "doc_id")).drop("component", "pivot", "main")
+        placed = snapshot(entries.join(lists.drop("pairs"), "key"))
+        # The full search comes once it is linear, or once trying likely partners has stopped paying.
+        if pairs <= 2 * n_entries or pairs > pairs_before / 2:
+            return with_links(groups, _remaining_partners(placed, percent))
+        groups = with_links(groups, _likeliest_partners(placed))
+        regrouped = placed.join(lookup(groups.toDF("doc_id", "component")), "doc_id", "left")
+        entries = regrouped.withColumn("group", F.coalesce("component", "doc_id")).select(*entries.columns)
         attempt, pairs_before = attempt + 1, pairs
 
 
@@ -185,13 +195,12 @@ def near_duplicates(
     n_tokens = sets.agg(F.sum("shared")).first()[0] or 0
     list_tally = Tally(plan_shards(docs, n_tokens, SHARD_TOKENS), len(pigeonhole.KINDS))
     list_keys, enter = partial(pigeonhole.list_keys, percent), partial(pigeonhole.entries, percent)
-    entries = snapshot(list_tally.apply(sets.drop("text"), list_keys, enter, pigeonhole.ENTRIES))
-    groups = _connect(entries, sets.select("doc_id", "text"), shingle_words, percent)
+    entries = snapshot(list_tally.apply(sets.drop("text", *_SKETCH), list_keys, enter, pigeonhole.ENTRIES))
+    groups = _connect(entries, sets, shingle_words, percent)
 
-    originals = profiles.join(groups.toDF("doc_id", "component"), "doc_id", "left").select(
-        "doc_id", F.col("size").cast("bigint").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
-    )
-    originals = snapshot(originals)
+    grouped = profiles.join(groups.toDF("doc_id", "component"), "doc_id", "left")
+    n_shingles = F.col("size").cast("bigint").alias("n_shingles")
+    originals = snapshot(grouped.select("doc_id", n_shingles, F.coalesce("component", "doc_id").alias("component_id")))
     later = copies.later.join(originals.withColumnRenamed("doc_id", "original_id"), "original_id")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return originals.unionByName(later.select("doc_id", "n_shingles", component.alias("component_id")))
