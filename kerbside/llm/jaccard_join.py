@@ -155,7 +155,8 @@ def _connect(entries: DataFrame, sets: DataFrame, width: int, percent: int) -> D
         links = spelled.mapInArrow(partial(_verify, width, percent), "doc_id bigint, other_id bigint")
         return connected_components(groups.union(links))
 
-    entries = snapshot(entries.join(lookup(sets.select("doc_id", *_SKETCH)), "doc_id"))
+    probed = entries.join(snapshot(entries.where("probing").select("key").distinct()), "key", "left_semi")
+    entries = snapshot(probed.join(lookup(sets.select("doc_id", *_SKETCH)), "doc_id"))
     n_entries = entries.count()
     groups = entries.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
     entries, attempt, pairs_before = entries.withColumn("group", F.col("doc_id")), 0, float("inf")
@@ -166,7 +167,7 @@ def _connect(entries: DataFrame, sets: DataFrame, width: int, percent: int) -> D
             return groups
         placed = snapshot(entries.join(lists.drop("pairs"), "key"))
         # The full search comes once it is linear, or once trying likely partners has stopped paying.
-        if pairs <= 2 * n_entries or pairs > pairs_before / 2:
+        if pairs <= n_entries or pairs > pairs_before / 2:
             return with_links(groups, _remaining_partners(placed, percent))
         groups = with_links(groups, _likeliest_partners(placed))
         regrouped = placed.join(lookup(groups.toDF("doc_id", "component")), "doc_id", "left")
