@@ -16,6 +16,19 @@ from kerbside.workspace import snapshot, spread
 # Python sees about this much text at a time, or one longer text.
 SLICE_BYTES = 3 << 20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def finish_step(rows: DataFrame) -> DataFrame:
+    """`snapshot` that frees the executors' disks of its shuffle files at once, not at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return snapshot(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
 
 def one_per_id(docs: DataFrame) -> DataFrame:
     """One row per `doc_id`, with all its columns: of several, that with the greatest text. Null ids are left out.

@@ -156,16 +156,16 @@ def _connect(entries: DataFrame, sets: DataFrame, width: int, percent: int) -> D
         return connected_components(groups.union(links))
 
     probed = entries.join(snapshot(entries.where("probing").select("key").distinct()), "key", "left_semi")
-    entries = snapshot(probed.join(lookup(sets.select("doc_id", *_SKETCH)), "doc_id"))
+    entries = corpus.finish_step(probed.join(lookup(sets.select("doc_id", *_SKETCH)), "doc_id"))
     n_entries = entries.count()
     groups = entries.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
     entries, attempt, pairs_before = entries.withColumn("group", F.col("doc_id")), 0, float("inf")
     while True:
-        lists = snapshot(_open_lists(entries, attempt))
+        lists = corpus.finish_step(_open_lists(entries, attempt))
         pairs = lists.agg(F.sum("pairs")).first()[0]
         if not pairs:
             return groups
-        placed = snapshot(entries.join(lists.drop("pairs"), "key"))
+        placed = corpus.finish_step(entries.join(lists.drop("pairs"), "key"))
         # The full search comes once it is linear, or once trying likely partners has stopped paying.
         if pairs <= n_entries or pairs > pairs_before / 2:
             return with_links(groups, _remaining_partners(placed, percent))
@@ -190,13 +190,13 @@ def near_duplicates(
     copies = corpus.exact_copies(corpus.texts(docs))
     shingle_tally = Tally(plan_shards(docs, copies.original_bytes, SHARD_BYTES))
     list_shingles, profile = partial(_list_shingles, shingle_words), partial(_profile, shingle_words, percent)
-    profiles = snapshot(shingle_tally.apply(copies.originals, list_shingles, profile, _PROFILES))
+    profiles = corpus.finish_step(shingle_tally.apply(copies.originals, list_shingles, profile, _PROFILES))
 
     sets = profiles.where("core IS NOT NULL")
     n_tokens = sets.agg(F.sum("shared")).first()[0] or 0
     list_tally = Tally(plan_shards(docs, n_tokens, SHARD_TOKENS), len(pigeonhole.KINDS))
     list_keys, enter = partial(pigeonhole.list_keys, percent), partial(pigeonhole.entries, percent)
-    entries = snapshot(list_tally.apply(sets.drop("text", *_SKETCH), list_keys, enter, pigeonhole.ENTRIES))
+    entries = corpus.finish_step(list_tally.apply(sets.drop("text", *_SKETCH), list_keys, enter, pigeonhole.ENTRIES))
     groups = _connect(entries, sets, shingle_words, percent)
 
     grouped = profiles.join(groups.toDF("doc_id", "component"), "doc_id", "left")
