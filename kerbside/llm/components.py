@@ -4,11 +4,15 @@ Each step takes a minimum per node and joins it back, so no node's neighbours ar
 the number of links never grows.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.workspace import snapshot
 
+LINKS_PER_TASK = 500_000
+
 
 def _both_ways(links: DataFrame) -> DataFrame:
     ends = [F.struct(F.col(one).alias("node"), F.col(other).alias("other")) for one, other in ("ab", "ba")]
@@ -21,17 +25,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has two integer columns. Their direction, repeats and loops do not matter.
     """
     ends = links.columns
-    links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component")).where("node > component")
+    links = snapshot(links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component")))
+    # The links are far fewer than the rows that the session's shuffle partitions are meant for.
+    tasks = max(math.ceil(links.count() / LINKS_PER_TASK), 1)
+
+    def stored(rows: DataFrame) -> DataFrame:
+        return snapshot(rows.coalesce(tasks))
+
     while True:
-        links = snapshot(links.distinct())
+        links = stored(links.where("node > component").distinct())
         neighbours = _both_ways(links)
-        least = snapshot(neighbours.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree")))
+        least = stored(neighbours.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree")))
         if not least.where("least < node AND degree > 1").count():
             return links
 
         # Large star: each node hands its larger neighbours to the least node that it knows.
         handed = neighbours.where("other > node").join(least, "node")
-        links = snapshot(handed.select(F.col("other").alias("node"), F.least("node", "least").alias("component")))
+        links = stored(handed.select(F.col("other").alias("node"), F.least("node", "least").alias("component")))
         # Small star: each node hands its smaller neighbours, and itself, to the least of them.
         handed = links.join(links.groupBy("node").agg(F.min("component").alias("least")), "node")
         moved = F.when(F.col("component") == F.col("least"), F.col("node")).otherwise(F.col("component"))
