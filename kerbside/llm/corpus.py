@@ -16,6 +16,9 @@ from kerbside.workspace import snapshot, spread
 # Python sees about this much text at a time, or one longer text.
 SLICE_BYTES = 3 << 20
 
+# When work is divided, even an empty text counts as this many bytes.
+ROW_BYTES = 64
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -83,10 +86,12 @@ def exact_copies(rows: DataFrame, min_bytes: int = 0) -> Copies:
     groups = snapshot(
         prints.groupBy("digest", "n_bytes").agg(F.min("doc_id").alias("original_id"), F.count("*").alias("n_docs"))
     )
-    repeated = groups.where((F.col("n_docs") > 1) & (F.col("n_bytes") >= min_bytes)).select("digest", "original_id")
+    is_long = F.col("n_bytes") >= min_bytes
+    repeated = groups.where((F.col("n_docs") > 1) & is_long).select("digest", "original_id")
     later = snapshot(join_groups(prints, repeated, ["digest"]).where("doc_id > original_id").drop("digest"))
     originals = rows.join(lookup(later.select("doc_id")), "doc_id", "left_anti")
-    return Copies(originals, later, groups.agg(F.sum("n_bytes")).first()[0] or 0)
+    load = F.sum((F.col("n_bytes") + ROW_BYTES) * F.when(is_long, 1).otherwise(F.col("n_docs")))
+    return Copies(originals, later, groups.agg(load).first()[0] or 0)
 
 
 def labelled_sample(rows: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:

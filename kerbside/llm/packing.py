@@ -123,8 +123,7 @@ def pack_sequences(
     """
     rows = corpus.texts(docs)
     encoder = per_worker(docs.sparkSession, partial(Encoder, end_id), tokenizer_path)
-    # Even an empty text takes a piece's bookkeeping.
-    load = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
+    load = rows.agg(F.sum(F.octet_length("text") + corpus.ROW_BYTES)).first()[0] or 1
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         return _cut(batch["doc_id"].to_numpy(), *encoder()(batch["text"]), capacity)
