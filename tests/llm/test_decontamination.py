@@ -3,10 +3,10 @@ import random
 
 import pytest
 
-from kerbside.llm import decontamination, queries
+from kerbside.llm import decontamination, queries, queries_sql
 from kerbside.operators import joins
 from tests.llm import plain, samples
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, records, sql_result
 
 
 def _found(docs, items: list[tuple], **options) -> dict:
@@ -52,4 +52,5 @@ def test_the_job_reports_the_sample(spark, sample_dir, sample_texts):
         digest = hashlib.sha256(",".join(named).encode()).hexdigest()
         expected.append((doc_id, n_words, sum(end - start for start, end in spans), len(named), digest, bool(spans)))
     assert any(row[-1] for row in expected)
+    assert_same_rows(expected, sql_result(sample_dir, queries_sql.BENCHMARK_OVERLAP))
     assert_same_rows(queries.benchmark_overlap(spark, sample_dir), expected)

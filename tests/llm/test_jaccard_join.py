@@ -6,12 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kerbside.llm import jaccard_join, pigeonhole, queries, ragged
+from kerbside.llm import jaccard_join, pigeonhole, queries, queries_sql, ragged
 from kerbside.llm.components import connected_components
 from kerbside.llm.jaccard_join import near_duplicates
 from kerbside.operators import joins
 from tests.llm import plain, samples
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sql_result
 
 
 @pytest.mark.parametrize("percent", [40, 75, 90, 100])
@@ -79,4 +79,6 @@ def test_odd_tables(case):
 
 
 def test_the_job_groups_the_sample(spark, sample_dir, sample_texts):
-    assert_same_rows(queries.near_duplicate_groups(spark, sample_dir), plain.near_duplicates(sample_texts))
+    groups = queries.near_duplicate_groups(spark, sample_dir)
+    assert_same_rows(groups, plain.near_duplicates(sample_texts))
+    assert_same_rows(groups, sql_result(sample_dir, queries_sql.NEAR_DUPLICATE_GROUPS))
