@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.boxes import squared_length
 from kerbside.functions.draws import DEFAULT_SEED
 from kerbside.operators.cars import CAR, endpoints
-from kerbside.operators.joins import join_groups
+from kerbside.operators.joins import fits_broadcast, join_groups
 from kerbside.workspace import materialize, task_count
 
 ZONES = 4
@@ -87,10 +87,10 @@ def _seed_centres(sites: DataFrame, group: str, k: int, seed: int) -> DataFrame:
     return materialize(summaries.select(group, seeded("cells").alias("centres")))
 
 
-def _lloyd_step(sites: DataFrame, models: DataFrame, group: str, k: int, tolerance: float) -> DataFrame:
-    """Each model with its `cost`, whether it is `settled`, and the `improved` centres to try next."""
+def _lloyd_step(sites: DataFrame, group: str, k: int, tolerance: float) -> DataFrame:
+    """From sites with their `centres`: each model's `cost`, whether it is `settled`, and the `improved` centres."""
     site = F.struct("x", "y")
-    assigned = join_groups(sites, models, [group]).withColumn("nearest", nearest_centre(site))
+    assigned = sites.withColumn("nearest", nearest_centre(site))
     zones = assigned.groupBy(group, "nearest.zone").agg(
         _weighted_mean().alias("mean"),
         _exact_sum(F.col("nearest.distance")).alias("cost"),
@@ -121,8 +121,11 @@ def fit_zones(
     """
     sites = materialize(positions.groupBy(group, "x", "y").agg(F.count("*").alias("weight")))
     models, finished = _seed_centres(sites, group, k, seed), []
+    # The models only get fewer, so they are measured once, each as if it had all its centres.
+    all_fit = fits_broadcast(models.select(group, F.array_repeat(F.get("centres", 0), k).alias("centres")))
     while True:
-        step = materialize(_lloyd_step(sites, models, group, k, tolerance))
+        with_centres = sites.join(F.broadcast(models), group) if all_fit else join_groups(sites, models, [group])
+        step = materialize(_lloyd_step(with_centres, group, k, tolerance))
         finished.append(step.where("settled").select(group, "centres", "cost"))
         models = step.where(~F.col("settled")).select(group, F.col("improved").alias("centres"))
         if models.isEmpty():
