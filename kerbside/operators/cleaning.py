@@ -11,7 +11,7 @@ from kerbside.operators.joins import with_video
 def plausible_detections(detections: DataFrame, videos: DataFrame) -> DataFrame:
     """The detections of known videos that are not oversized, with repaired classes and the tracker's flags.
 
-    Each row is judged alone, so this works on streams too. Rows carry their video's size and frame rate.
+    Each row is judged alone, and carries its video's size and frame rate.
     """
     sized = with_video(detections, videos, "width", "height", "fps")
     repaired = sized.where(has_plausible_size()).withColumn("y_class", repaired_class())

@@ -98,7 +98,7 @@ def average_with_mirror(plain: DataFrame, mirrored: DataFrame) -> DataFrame:
 
 
 def decode_frame_cells(cells: DataFrame, videos: DataFrame, anchors: Anchors) -> DataFrame:
-    """Each cell of a known video as a relative box with its likeliest class. Works on streams too."""
+    """Each cell of a known video as a relative box with its likeliest class."""
     return with_video(cells, videos, "width", "height").select(
         "video_id",
         "frame",

@@ -16,7 +16,7 @@ MIN_SCORE, MAX_IOU, MAX_RELATIVE_WIDTH = 0.24, 0.4, 0.6
 
 
 def frame_candidates(cells: DataFrame, videos: DataFrame, anchors: Anchors, min_score: float = MIN_SCORE) -> DataFrame:
-    """Per frame, the set of cells that score well enough to be labelled. Works on streams too."""
+    """Per frame, the set of cells that score well enough to be labelled."""
     strong = decode_frame_cells(cells, videos, anchors).where(F.col("score") > min_score)
     frames = strong.groupBy("video_id", "frame", "width", "height")
     return frames.agg(F.collect_set(candidate("y_class", "w")).alias("candidates"))

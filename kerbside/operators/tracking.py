@@ -5,6 +5,7 @@ the detection that confirmed it. The running car numbers, which would chain ever
 are dealt afterwards by ranking those confirmations.
 """
 
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 import pyarrow as pa
@@ -95,10 +96,10 @@ def video_fold(rule: Rule, bits: int = BLOCK_BITS, run_up: int = RUN_UP_FRAMES)
     return BlockFold(rule, ["video_id"], ["frame", "obj_id"], bits, run_up)
 
 
-def linking_input(cleaned: DataFrame) -> DataFrame:
-    """The vehicles among the cleaned detections, with just the columns that `LINKING` reads."""
+def linking_input(cleaned: DataFrame, *carried: str) -> DataFrame:
+    """The vehicles among the cleaned detections, with just the columns that `LINKING` reads and the `carried`."""
     timed = cleaned.where("is_vehicle").withColumns({"expiry": expiry_frames(), "confirm": confirm_frames()})
-    return timed.select("video_id", *LINKING.inputs)
+    return timed.select("video_id", *LINKING.inputs, *carried)
 
 
 def number_cars(confirmations: DataFrame) -> DataFrame:
@@ -115,10 +116,13 @@ def with_car_ids(linked: DataFrame, numbers: DataFrame | None = None) -> DataFra
     return linked.join(lookup(numbers), list(CAR_KEY), "left").withColumn("car_id", F.coalesce("car_id", "car_obj"))
 
 
-def track_cars(cleaned: DataFrame, bits: int = BLOCK_BITS, run_up: int = RUN_UP_FRAMES) -> DataFrame:
+def track_cars(
+    cleaned: DataFrame, bits: int = BLOCK_BITS, run_up: int = RUN_UP_FRAMES, carried: Sequence[str] = ()
+) -> DataFrame:
     """One row per vehicle of the cleaned detections. `car_id` is 0 until confirmed and -1 without a track.
 
     A detection joins the live, still unmatched track whose predicted box fits it best, the oldest on ties.
-    `bits` and `run_up` set how the work is divided and never change the result.
+    `bits` and `run_up` set how the work is divided and never change the result. The columns `carried` are kept.
     """
-    return with_car_ids(video_fold(LINKING, bits, run_up).run(linking_input(cleaned))).select(*TRACK_ROW_COLUMNS)
+    linked = video_fold(LINKING, bits, run_up).run(linking_input(cleaned, *carried))
+    return with_car_ids(linked).select(*TRACK_ROW_COLUMNS, *carried)

@@ -23,6 +23,20 @@ TRACK_LOG_EXPORT = f"""
     WHERE {" AND ".join(f"{name} IS NOT NULL" for name in _COLUMNS)}
 """
 
+ARCHIVE_ADD_VIDEOS = f"""
+    WITH ids AS (SELECT video_name, min(video_id) AS video_id FROM videos GROUP BY video_name),
+    held AS (
+        SELECT video_id, frame, car_id, false AS added FROM (SELECT DISTINCT * FROM track_log)
+        UNION ALL
+        SELECT video_id, frame, car_id, true
+        FROM (SELECT DISTINCT * FROM ({TRACK_LOG_LOAD})) JOIN ids USING (video_name)
+        WHERE video_id NOT IN (SELECT video_id FROM track_log)
+    )
+    SELECT video_id, video_name, added, count(*) AS records, count(DISTINCT car_id) FILTER (car_id > 0) AS cars,
+           min(frame) AS first_frame, max(frame) AS last_frame
+    FROM held LEFT JOIN videos USING (video_id) GROUP BY ALL
+"""
+
 TRACK_LOG_DESCRIBE = " UNION ALL ".join(
     f"""SELECT video_id, '{name}' AS column_name, count({name}) AS value_count, avg({name}) AS mean,
                stddev_samp({name}) AS stddev, min({name})::BIGINT AS min_value, max({name})::BIGINT AS max_value

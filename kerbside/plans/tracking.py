@@ -73,15 +73,16 @@ def _all_moving(tracks: DataFrame) -> DataFrame:
 def cells_to_car_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label the network's cells, track the vehicles, publish the logs, and search them for when each car was seen.
 
-    Each video's folder, `videos/<video_id>`, gets a new detector log and track log. Other videos are left alone and
-    are not searched.
+    Each video's folder, `videos/<video_id>`, gets a new detector log and a new track log, in which every tracked box
+    counts as moving and `dx` and `dy` are 0. Other videos are left alone and are not searched.
     """
     folder = output_folder(spark, output_dir)
     cells, videos = read_tables(spark, data_dir, "frame_cells", "videos")
     detections = label_frames(spark, data_dir, folder).withColumn("is_moving", F.lit(1))
-    tracks = _all_moving(track_cars(clean_detections(detections, videos))).withColumns({"dx": F.lit(0), "dy": F.lit(0)})
+    tracks = track_cars(clean_detections(detections, videos), carried=["y_class", "confidence"])
+    track_log = _all_moving(tracks).withColumns({"dx": F.lit(0), "dy": F.lit(0)})
     labelled = materialize(videos.select("video_id", "fps").join(cells.select("video_id").distinct(), "video_id"))
-    logs.write_video_files(folder, labelled, logs.track_log_file(tracks))
+    logs.write_video_files(folder, labelled, logs.track_log_file(track_log))
 
     published = logs.parse_track_lines(files.read_track_log_lines(spark, f"{folder}/videos")).where("car_id > 0")
     cars = published.groupBy(files.video_id_of(F.col("video_name")).alias("video_id"), "car_id").agg(

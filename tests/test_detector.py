@@ -5,7 +5,7 @@ import shutil
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import PythonException
 
 from kerbside import cli
 from kerbside.plans import detector, labelling, labels_sql
@@ -61,9 +61,10 @@ def test_json_results_are_replaced_by_a_rerun(spark, sample_dir, awkward_dir, tm
 def test_each_class_gets_its_result_file(spark, sample_dir, awkward_dir, tmp_path):
     detector.detector_results_by_class(spark, sample_dir, str(tmp_path))
     classes = grouped(records(detector.detector_results_by_class(spark, awkward_dir, str(tmp_path))), "class_name")
-    assert len(list(tmp_path.glob("results_by_class/class_name=*"))) == len(classes)
-    for name, rows in classes.items():
-        wanted = (f"{r.stem} {r.score:f} {r.x_min:f} {r.y_min:f} {r.x_max:f} {r.y_max:f}" for r in rows)
+    names = model_list(awkward_dir, "objects")
+    assert len(list(tmp_path.glob("results_by_class/class_name=*"))) == len(names) > len(classes)
+    for name in names:
+        wanted = (f"{r.stem} {r.score:f} {r.x_min:f} {r.y_min:f} {r.x_max:f} {r.y_max:f}" for r in classes[name])
         assert sorted(text_lines(tmp_path / "results_by_class" / f"class_name={name}")) == sorted(wanted)
 
 
@@ -91,10 +92,15 @@ def test_scored_frames_lead_back_to_the_painted_box(spark, painted_dir, tmp_path
     assert text_lines(tmp_path / "videos/1/detector.log") == ["    1   0", "    2   1", line, "    3   0"]
 
 
-def test_scoring_never_replaces_a_table_of_cells(spark, painted_dir):
-    labelling.score_frames(spark, painted_dir, painted_dir)
-    with pytest.raises(AnalysisException, match="already exists"):
-        labelling.score_frames(spark, painted_dir, painted_dir)
+def test_scoring_adds_only_the_frames_that_the_table_of_cells_lacks(spark, painted_dir, tmp_path):
+    first = labelling.score_frames(spark, painted_dir, painted_dir).toArrow()
+    stills = [vars(row) | {"video_id": at} for row in select(painted_dir, "FROM frame_images") for at in (1, 2)]
+    more_stills = write_tables(tmp_path / "more", frame_images=stills)
+    shutil.copyfile(f"{painted_dir}/model_lists.parquet", f"{more_stills}/model_lists.parquet")
+    for _ in range(2):
+        cells = labelling.score_frames(spark, more_stills, painted_dir)
+    assert_same_rows(cells.where("video_id = 1"), first)
+    assert cells.count() == 2 * len(first)
 
 
 def load_one_cell_detector():

@@ -153,7 +153,7 @@ def test_a_table_carries_old_rows_along_so_that_readers_open_few_folders(spark,
     assert_same_rows(table.read(), sum(current.values(), []))
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"folder=7", "folder=8"}
     assert {row.key for row in records(table.written_by(7))} == {1, 17}
-    assert {row.value for row in records(table.versions(before=3).where("key = 0"))} == {0, 1}
+    assert {row.value for row in records(table.versions(before=7).where("key = 2"))} == {50, 51}
 
 
 def test_a_run_removes_its_own_superseded_folders_and_snapshots(spark, tmp_path, monkeypatch):
