@@ -58,23 +58,26 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
             command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="python -m kerbside", description="Run one job on a folder of tables.")
+def _parser(package: str, modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=f"python -m {package}", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    jobs = all_jobs()
-    for name, function in (_public_functions(ingest) | jobs).items():
+    for name, function in _public_functions(*modules).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(run=function, save=None)
         _add_parameters(command, function)
-        if name in jobs:
+        if inspect.signature(function).return_annotation is DataFrame:
             command.add_argument("--save", metavar="FOLDER", help="store the result as a new Parquet table")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and show or save its result."""
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    package: str = "kerbside",
+    modules: Sequence[ModuleType] = (ingest, *VIDEO_JOBS, *IMAGE_JOBS),
+) -> None:
+    """Run the job that the arguments name, a public function of one of the `modules`, and show or save its result."""
+    options = vars(_parser(package, modules).parse_args(arguments))
     run, save = options.pop("run"), options.pop("save")
     result = run(build_session(), **options)
     if save:
