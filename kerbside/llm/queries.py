@@ -18,6 +18,7 @@ from kerbside.llm import (
     token_files,
     toxicity,
 )
+from kerbside.llm.corpus import read_labels
 from kerbside.llm.vocabularies import TOKEN_BYTES, vocabulary_path
 from kerbside.sources.tables import read_table, read_tables
 from kerbside.workspace import output_folder
@@ -34,11 +35,6 @@ SITE_LEVELS = ("source", "lang")
 HOLD_OUT_ONE_IN = 5
 
 
-def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One column of the table `labels`, as `doc_id` and `label`."""
-    return read_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
-
-
 def _listed(findings: Column, rules: Sequence[secret_scan.Rule]) -> Column:
     chosen = F.filter(findings, lambda one: one["kind"].isin([rule.kind for rule in rules]))
     return F.array_join(F.transform(chosen, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm import corpus, decontamination, jaccard_join, packing, quality, secret_scan
-from kerbside.llm.queries import PACKING_END_ID, SITE_LEVELS, TOKENIZER, read_labels
+from kerbside.llm.queries import PACKING_END_ID, SITE_LEVELS, TOKENIZER
 from kerbside.llm.vocabularies import vocabulary_path
 from kerbside.sources.tables import read_table
 from kerbside.workspace import output_folder
@@ -17,7 +17,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. It learns from the labelled ones among these documents."""
     rows = corpus.one_per_id(docs)
-    verdicts = quality.classify_quality(rows, read_labels(spark, data_dir, "quality"), SITE_LEVELS)
+    verdicts = quality.classify_quality(rows, corpus.read_labels(spark, data_dir, "quality"), SITE_LEVELS)
     return corpus.without(rows, verdicts.where("NOT kept"))
 
 

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm import queries
+from kerbside.llm.corpus import read_labels
 from kerbside.llm.logistic import fit_logistic, sigmoid
 from kerbside.llm.quality import classify_quality, url_levels, with_site_priors
 from kerbside.operators import joins
@@ -55,6 +56,6 @@ def test_odd_tables_without_bad_examples_keep_every_text_with_words(spark, case,
 
 def test_the_job_is_right_about_labels_that_it_has_not_seen(spark, sample_dir):
     labels = dict(samples.stored_rows(sample_dir, "labels", "doc_id", "quality"))
-    known = queries.read_labels(spark, sample_dir, "quality").where("doc_id % 2 = 0")
+    known = read_labels(spark, sample_dir, "quality").where("doc_id % 2 = 0")
     rows = records(classify_quality(read_table(spark, sample_dir, "documents"), known, queries.SITE_LEVELS))
     assert np.mean([row.kept == labels[row.doc_id] for row in rows if row.doc_id % 2 and row.doc_id in labels]) > 0.98

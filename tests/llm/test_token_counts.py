@@ -1,4 +1,5 @@
 import json
+import runpy
 from pathlib import Path
 
 import pyarrow as pa
@@ -6,7 +7,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kerbside.llm import queries
 from kerbside.llm.token_counts import TokenCounter, count_merged, count_tokens
 from kerbside.llm.vocabularies import Encoder, vocabulary_path
 from kerbside.llm.words import WordMemo
@@ -57,7 +57,9 @@ def test_odd_tables(case, tokenizer_path):
     assert_same_rows(count_tokens(docs, tokenizer_path), expected)
 
 
-def test_the_job_counts_the_sample(spark, sample_dir, sample_texts):
+def test_the_job_counts_the_sample_from_the_command_line(spark, sample_dir, sample_texts, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["llm", "document_token_counts", sample_dir, f"--save={tmp_path}/counts"])
+    runpy.run_module("kerbside.llm")
     counts = {doc_id: len(plain.token_ids(text)) for doc_id, text in sample_texts.items()}
     expected = [(doc_id, len(sample_texts[doc_id].encode()), count, count > 2048) for doc_id, count in counts.items()]
-    assert_same_rows(queries.document_token_counts(spark, sample_dir), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/counts"), expected)
