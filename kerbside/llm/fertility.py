@@ -35,7 +35,7 @@ MAX_REPEAT_PERCENT = 30
 SCRIPTS = ("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Thai", "Han", "Hiragana", "Hangul")
 
 # Entropy is taken over stretches of this many tokens, so that it does not grow with the length of a text.
-ENTROPY_TOKENS = 256
+ENTROPY_TOKENS = 64
 
 # A band reaches this many times as far from the median as the quartile on its side, or else by the slack.
 BAND_REACH = 5
