@@ -69,8 +69,8 @@ def _spelled(window: str) -> bytes:
 
 
 def _windows(words: Words) -> Words:
-    """The two windows of each entry of the vocabulary."""
-    whole = pc.binary_join_element_wise("", words.vocabulary, "", " ")
+    """The two windows of each entry of the vocabulary, in lower case."""
+    whole = pc.binary_join_element_wise("", pc.utf8_lower(words.vocabulary), "", " ")
     both = pa.concat_arrays([pc.utf8_slice_codeunits(whole, 0, 1 + OPENING_CHARS), whole]).dictionary_encode()
     return Words(both.indices.to_numpy().reshape(2, -1).T.ravel(), 2 * np.arange(len(whole) + 1), both.dictionary)
 

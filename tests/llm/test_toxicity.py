@@ -12,7 +12,7 @@ from tests.support import records
 _LABELS = "doc_id bigint, label int"
 
 # Made-up insults.
-_INSULTS = ["grobnik", "grobnish", "zwerp", "quaggly"]
+_INSULTS = ["grobnik", "grobnish", "zwérp", "quaggly"]
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +30,7 @@ def model(training):
 
 def test_insults_are_found_in_new_forms_and_at_the_end_of_a_long_text(spark, model):
     texts = [samples.prose(900, 60), f"{samples.prose(901, 60)} GROBNIKS, quaggled!", samples.prose(902, 20_000)]
-    texts.append(f"{texts[-1]} zwerp grobnik")
+    texts.append(f"{texts[-1]} ZWÉRP grobnik")
     rows = records(score_toxicity(samples.documents(spark, enumerate(texts)), model).orderBy("doc_id"))
     assert [(row.n_hits, row.score >= 0.5) for row in rows] == [(0, False), (2, True), (0, False), (2, True)]
 
