@@ -154,4 +154,4 @@ def test_motion_masks_agree_with_those_of_the_cameras(spark, sample_dir):
     with_road = [still for still in held_out if still.background]
     marked = np.frombuffer(b"".join(made[still.video_id, still.frame] for still in with_road), np.uint8) == 255
     differences = np.concatenate([colours(still.pixels) - colours(still.background) for still in with_road])
-    assert np.mean((differences[marked] ** 2).sum(axis=1) >= 700) > 0.85
+    assert np.mean((differences[marked] ** 2).sum(axis=1) >= 700) > 0.9
