@@ -19,6 +19,9 @@ from kerbside.workspace import snapshot
 
 REDACTED = "[REDACTED]"
 
+# A scan counts as incremental if at most this share of its rows hold a blob that is due.
+INCREMENT_SHARE = 0.1
+
 _LEDGER = f"blob_id string, kind string, version int, spans {spans.SPANS}"
 _FINDINGS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -121,8 +124,10 @@ def scan_versions(
     holders = paths.groupBy("blob_id").agg(F.min("path").alias("path")).join(seen, "blob_id", "left")
     unseen = F.coalesce(F.array_except(every_rule, "seen"), every_rule)
     due = snapshot(holders.select("blob_id", "path", unseen.alias("unseen")).where(F.size("unseen") > 0))
-    if not due.isEmpty():
-        _scan(addressed.join(lookup(due), ["blob_id", "path"]), rules).write.mode("append").parquet(ledger_folder)
+    if n_due := due.count():
+        # A few new blobs are picked out where they lie. The addresses of a whole corpus are never broadcast.
+        wanted = lookup(due) if n_due <= INCREMENT_SHARE * paths.count() else due.hint("shuffle_hash")
+        _scan(addressed.join(wanted, ["blob_id", "path"]), rules).write.mode("append").parquet(ledger_folder)
 
     found = _entries_for(spark, ledger_folder, rules).select("blob_id", "rule", "kind", F.inline("spans"))
     ordered = F.sort_array(F.collect_set(F.struct("start", "rule", "kind", "end")))
