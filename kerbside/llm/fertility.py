@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from kerbside.llm import corpus, ragged
 from kerbside.llm.bucket_pointers import bucket_pointers
 from kerbside.llm.vocabularies import TOKEN, per_worker
-from kerbside.llm.words import MAX_REMEMBERED_WORDS, WordMemo, Words, from_lists, split_words
+from kerbside.llm.words import WordMemo, Words, from_lists, split_words
 from kerbside.operators.joins import join_groups
 from kerbside.workspace import snapshot
 
@@ -41,6 +41,9 @@ ENTROPY_TOKENS = 64
 BAND_REACH = 5
 MIN_BAND_DOCUMENTS = 30
 
+# How many words a worker remembers over all vocabularies, which take much memory themselves.
+MAX_REMEMBERED_WORDS = 800_000
+
 # The published split pattern of byte-level rank files.
 _RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
