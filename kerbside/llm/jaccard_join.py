@@ -12,6 +12,7 @@ Hashes only choose what is verified, so they can add no link.
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,9 @@ THRESHOLD_PERCENT = 75
 SHARD_BYTES = 4 << 20
 SHARD_TOKENS = 300_000
 
+# A long list is searched in strips: about this many of its probes meet this many of its members in one place.
+STRIP_ENTRIES = 1024
+
 # A sketch of 512 bits: the parity of the core's tokens that hash to each.
 _SKETCH = [f"sketch_{word}" for word in range(8)]
 _PROFILES = "doc_id bigint, size int, shared int, core binary, text string, " + " bigint, ".join(_SKETCH) + " bigint"
@@ -79,27 +83,62 @@ def _profile(width: int, percent: int, shard: pa.Table, totals_of: Callable) ->
     )
 
 
+class _Index(NamedTuple):
+    """The exact `copies`, the `profiles` of the other texts, and their `entries` in the lists, each its own `group`."""
+
+    copies: corpus.Copies
+    profiles: DataFrame
+    entries: DataFrame
+
+
+def _build_index(docs: DataFrame, width: int, percent: int) -> _Index:
+    if not 0 < percent <= 100:
+        raise ValueError("the threshold must be 1 to 100 percent")
+    copies = corpus.exact_copies(corpus.texts(docs))
+    shingle_tally = Tally(plan_shards(docs, copies.original_bytes, SHARD_BYTES))
+    list_shingles, profile = partial(_list_shingles, width), partial(_profile, width, percent)
+    profiles = corpus.finish_step(shingle_tally.apply(copies.originals, list_shingles, profile, _PROFILES))
+
+    sets = profiles.where("core IS NOT NULL")
+    n_tokens = sets.agg(F.sum("shared")).first()[0] or 0
+    list_tally = Tally(plan_shards(docs, n_tokens, SHARD_TOKENS), len(pigeonhole.KINDS))
+    list_keys, enter = partial(pigeonhole.list_keys, percent), partial(pigeonhole.entries, percent)
+    entries = corpus.finish_step(list_tally.apply(sets.drop("text", *_SKETCH), list_keys, enter, pigeonhole.ENTRIES))
+    probed = entries.join(snapshot(entries.where("probing").select("key").distinct()), "key", "left_semi")
+    sketched = corpus.finish_step(probed.join(lookup(sets.select("doc_id", *_SKETCH)), "doc_id"))
+    return _Index(copies, profiles, sketched.withColumn("group", F.col("doc_id")))
+
+
 def _verify(width: int, percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     @lru_cache(maxsize=4)
     def shingles(text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
         return set(zip(*(words[shift:] for shift in range(min(width, len(words))))))
 
-    def is_similar(text: pa.Scalar, other_text: pa.Scalar) -> bool:
+    def overlap(text: pa.Scalar, other_text: pa.Scalar) -> tuple[int, int]:
         one, other = (shingles(scalar.as_buffer().to_pybytes()) for scalar in (text, other_text))
         common = len(one & other)
-        return 100 * common >= percent * (len(one) + len(other) - common)
+        return common, len(one) + len(other) - common
 
-    for batch in batches:
-        verdicts = pa.array(map(is_similar, batch["text"], batch["other_text"]), pa.bool_())
-        yield batch.select(["doc_id", "other_id"]).filter(verdicts)
+    for batch in filter(len, batches):
+        common, union = np.array(list(map(overlap, batch["text"], batch["other_text"]))).T
+        pairs = batch.select(["doc_id", "other_id"]).append_column("similarity", pa.array(common / union))
+        yield pairs.filter(pa.array(100 * common >= percent * union))
+
+
+def _links(candidates: DataFrame, profiles: DataFrame, width: int, percent: int) -> DataFrame:
+    """The candidate pairs whose words bear them out, with their `similarity`."""
+    texts = profiles.where("text IS NOT NULL").select("doc_id", "text")
+    spelled = candidates.join(texts, "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
+    return spelled.mapInArrow(partial(_verify, width, percent), "doc_id bigint, other_id bigint, similarity double")
 
 
 def _open_lists(entries: DataFrame, attempt: int) -> DataFrame:
     """The lists in which a probe meets an entry of another group.
 
     Each has its largest group as `main`, the number of `pairs` that are not both in that, and a `pivot`: first the
-    entry with the greatest part of shared tokens, the likeliest source of copies, and later one at random.
+    entry with the greatest part of shared tokens, the likeliest source of copies, and later one at random. It also
+    says into how many strips its probes and its members are cut, inside the main group and outside.
     """
     probing, lot = F.col("probing"), draws.uniform(attempt, "pivot", "doc_id")
     rank = F.when(~probing, lot if attempt else lot * 1e-6 - F.col("shared") / F.col("size"))
@@ -110,11 +149,18 @@ def _open_lists(entries: DataFrame, attempt: int) -> DataFrame:
         F.min_by("doc_id", rank).alias("pivot"),
     )
     inner_pairs = F.col("probes") * F.col("members")
+    sides = {
+        "main_probe_strips": F.max_by("probes", inner_pairs),
+        "outer_probe_strips": F.sum("probes") - F.max_by("probes", inner_pairs),
+        "member_strips": F.sum("members"),
+        "outer_member_strips": F.sum("members") - F.max_by("members", inner_pairs),
+    }
     lists = per_group.groupBy("key").agg(
         (F.sum("probes") * F.sum("members") - F.max(inner_pairs)).alias("pairs"),
         F.max_by("group", inner_pairs).alias("main"),
         F.min_by("pivot", "rank").alias("pivot"),
         F.min_by("group", "rank").alias("pivot_group"),
+        *((count / STRIP_ENTRIES + 1).cast("int").alias(name) for name, count in sides.items()),
     )
     return lists.where("pairs > 0")
 
@@ -125,8 +171,17 @@ def _likeliest_partners(entries: DataFrame) -> DataFrame:
     return meetings.groupBy("doc_id").agg(F.max(F.struct("count", "pivot"))["pivot"].alias("other_id"))
 
 
+def _in_strips(side: DataFrame, own_strips: str, other_strips: str) -> DataFrame:
+    """One side of the lists, each entry in its `strip` and once for every strip of the other side that it `faces`."""
+    strip = F.pmod(F.hash("doc_id"), F.col(own_strips)).alias("strip")
+    return side.select("*", strip, F.explode(F.sequence(F.lit(0), F.col(other_strips) - 1)).alias("faces"))
+
+
 def _remaining_partners(entries: DataFrame, percent: int) -> DataFrame:
-    """Every probe with every entry of its list that is in another group, unless sizes or sketches rule a link out."""
+    """Every probe with every entry of its list that is in another group, unless sizes or sketches rule a link out.
+
+    The sides meet strip by strip, so the pairs of a long list are spread over as many tasks as they need.
+    """
 
     def of(name: str) -> tuple[Column, Column]:
         return F.col(f"probe.{name}").cast("bigint"), F.col(f"met.{name}").cast("bigint")
@@ -137,29 +192,29 @@ def _remaining_partners(entries: DataFrame, percent: int) -> DataFrame:
     (size, other_size), (doc_id, other_id), (group, other_group) = map(of, ("size", "doc_id", "group"))
     is_larger = (size > other_size) | ((size == other_size) & (doc_id > other_id))
     may_link = is_larger & (group != other_group) & ((100 + percent) * most_common >= percent * (size + other_size))
+    facing = F.expr("probe.key = met.key AND probe.strip = met.faces AND probe.faces = met.strip")
 
-    def meetings(probes: Column, members: Column) -> DataFrame:
-        pairs = entries.where(probes).alias("probe").join(entries.where(members).alias("met"), "key")
-        return pairs.where(may_link).select(doc_id.alias("doc_id"), other_id.alias("other_id"))
+    def meetings(probes: Column, members: Column, probe_strips: str, member_strips: str) -> DataFrame:
+        probe = _in_strips(entries.where(probes), probe_strips, member_strips).alias("probe")
+        met = _in_strips(entries.where(members), member_strips, probe_strips).alias("met")
+        # Neither side may be broadcast: the planner does not see how much the copies add.
+        pairs = probe.join(met.hint("merge"), facing & may_link)
+        return pairs.select(doc_id.alias("doc_id"), other_id.alias("other_id"))
 
     probing, in_main = F.col("probing"), F.col("group") == F.col("main")
-    return meetings(probing & ~in_main, ~probing).union(meetings(probing & in_main, ~probing & ~in_main)).distinct()
+    from_outside = meetings(probing & ~in_main, ~probing, "outer_probe_strips", "member_strips")
+    from_main = meetings(probing & in_main, ~probing & ~in_main, "main_probe_strips", "outer_member_strips")
+    return from_outside.union(from_main).distinct()
 
 
-def _connect(entries: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+def _connect(index: _Index, width: int, percent: int) -> DataFrame:
     """`connected_components` of the similar pairs among those that meet in the lists."""
-    texts = sets.select("doc_id", "text")
 
     def with_links(groups: DataFrame, candidates: DataFrame) -> DataFrame:
-        spelled = candidates.join(texts, "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
-        links = spelled.mapInArrow(partial(_verify, width, percent), "doc_id bigint, other_id bigint")
-        return connected_components(groups.union(links))
+        return connected_components(groups.union(_links(candidates, index.profiles, width, percent).drop("similarity")))
 
-    probed = entries.join(snapshot(entries.where("probing").select("key").distinct()), "key", "left_semi")
-    entries = corpus.finish_step(probed.join(lookup(sets.select("doc_id", *_SKETCH)), "doc_id"))
-    n_entries = entries.count()
+    entries, n_entries, attempt, pairs_before = index.entries, index.entries.count(), 0, float("inf")
     groups = entries.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
-    entries, attempt, pairs_before = entries.withColumn("group", F.col("doc_id")), 0, float("inf")
     while True:
         lists = corpus.finish_step(_open_lists(entries, attempt))
         pairs = lists.agg(F.sum("pairs")).first()[0]
@@ -175,6 +230,17 @@ def _connect(entries: DataFrame, sets: DataFrame, width: int, percent: int) -> D
         attempt, pairs_before = attempt + 1, pairs
 
 
+def _with_copies(index: _Index, classes: DataFrame, name: str) -> DataFrame:
+    """Each document's `doc_id`, `n_shingles` and class id `name`, from those of the profiles in `classes`.
+
+    A copy takes the class of its original, unless it has no words.
+    """
+    originals = snapshot(classes.select("doc_id", F.col("size").cast("bigint").alias("n_shingles"), name))
+    of_original = originals.toDF("original_id", "n_shingles", "inherited")
+    class_id = F.when(F.col("n_shingles") > 0, F.col("inherited")).otherwise(F.col("doc_id"))
+    return originals.union(index.copies.later.join(of_original, "original_id").select("doc_id", "n_shingles", class_id))
+
+
 def near_duplicates(
     docs: DataFrame, percent: int = THRESHOLD_PERCENT, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -185,23 +251,34 @@ def near_duplicates(
     of their union. A text without words has an empty set and links with nothing, not even its copies. Odd rows are
     treated as `kerbside.llm` describes.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("the threshold must be 1 to 100 percent")
-    copies = corpus.exact_copies(corpus.texts(docs))
-    shingle_tally = Tally(plan_shards(docs, copies.original_bytes, SHARD_BYTES))
-    list_shingles, profile = partial(_list_shingles, shingle_words), partial(_profile, shingle_words, percent)
-    profiles = corpus.finish_step(shingle_tally.apply(copies.originals, list_shingles, profile, _PROFILES))
+    index = _build_index(docs, shingle_words, percent)
+    groups = _connect(index, shingle_words, percent).toDF("doc_id", "component")
+    grouped = index.profiles.join(groups, "doc_id", "left")
+    return _with_copies(index, grouped.withColumn("component_id", F.coalesce("component", "doc_id")), "component_id")
 
-    sets = profiles.where("core IS NOT NULL")
-    n_tokens = sets.agg(F.sum("shared")).first()[0] or 0
-    list_tally = Tally(plan_shards(docs, n_tokens, SHARD_TOKENS), len(pigeonhole.KINDS))
-    list_keys, enter = partial(pigeonhole.list_keys, percent), partial(pigeonhole.entries, percent)
-    entries = corpus.finish_step(list_tally.apply(sets.drop("text", *_SKETCH), list_keys, enter, pigeonhole.ENTRIES))
-    groups = _connect(entries, sets, shingle_words, percent)
-
-    grouped = profiles.join(groups.toDF("doc_id", "component"), "doc_id", "left")
-    n_shingles = F.col("size").cast("bigint").alias("n_shingles")
-    originals = snapshot(grouped.select("doc_id", n_shingles, F.coalesce("component", "doc_id").alias("component_id")))
-    later = copies.later.join(originals.withColumnRenamed("doc_id", "original_id"), "original_id")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return originals.unionByName(later.select("doc_id", "n_shingles", component.alias("component_id")))
+
+class SimilarPairs(NamedTuple):
+    """The `links` between different texts, and the `members` that each text stands for.
+
+    A member has `doc_id`, `n_shingles` and `text_id`, the least id with the same text. A link has the `text_id` of
+    two texts as `doc_id` and the smaller `other_id`, and their Jaccard `similarity`.
+    """
+
+    links: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame, percent: int = THRESHOLD_PERCENT, shingle_words: int = SHINGLE_WORDS
+) -> SimilarPairs:
+    """The join itself: every link as `near_duplicates` defines it, once, with exact copies left unexpanded.
+
+    A group of n near copies has up to n * (n - 1) / 2 links, so use `near_duplicates` if only the groups matter.
+    A text without words stands only for itself. Odd rows are treated as `kerbside.llm` describes.
+    """
+    index = _build_index(docs, shingle_words, percent)
+    placed = corpus.finish_step(index.entries.join(corpus.finish_step(_open_lists(index.entries, 0)), "key"))
+    links = _links(_remaining_partners(placed, percent), index.profiles, shingle_words, percent)
+    ends = ("doc_id", "other_id")
+    members = _with_copies(index, index.profiles.withColumn("text_id", F.col("doc_id")), "text_id")
+    return SimilarPairs(links.withColumns({"doc_id": F.greatest(*ends), "other_id": F.least(*ends)}), members)

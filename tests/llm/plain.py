@@ -92,6 +92,18 @@ def components(nodes, links) -> dict[int, int]:
     return {node: min(group) for node, group in groups.items()}
 
 
+def similar_pairs(texts: dict[int, str], percent: int = 75) -> tuple[list[tuple], list[tuple]]:
+    """The links between the first holders of different texts, and each document with its text's first holder."""
+    sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
+    first = {texts[doc_id]: doc_id for doc_id in sorted(texts, reverse=True) if sets[doc_id]}
+    links = []
+    for lower, higher in itertools.combinations(sorted(first.values()), 2):
+        common, union = len(sets[lower] & sets[higher]), len(sets[lower] | sets[higher])
+        if 100 * common >= percent * union:
+            links.append((higher, lower, common / union))
+    return links, [(doc_id, len(sets[doc_id]), first.get(text, doc_id)) for doc_id, text in texts.items()]
+
+
 def near_duplicates(texts: dict[int, str], percent: int = 75, width: int = 5) -> list[tuple[int, int, int]]:
     sets = {doc_id: set(map(hash, shingles(text, width))) for doc_id, text in texts.items()}
 

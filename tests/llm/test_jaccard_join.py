@@ -8,7 +8,7 @@ import pytest
 
 from kerbside.llm import jaccard_join, pigeonhole, queries, queries_sql, ragged
 from kerbside.llm.components import connected_components
-from kerbside.llm.jaccard_join import near_duplicates
+from kerbside.llm.jaccard_join import near_duplicates, similar_pairs
 from kerbside.operators import joins
 from tests.llm import plain, samples
 from tests.support import assert_same_rows, sql_result
@@ -64,6 +64,7 @@ def test_large_groups_at_the_threshold_and_shared_passages(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(jaccard_join, "SHARD_BYTES", 10_000)
     monkeypatch.setattr(jaccard_join, "SHARD_TOKENS", 2_000)
+    monkeypatch.setattr(jaccard_join, "STRIP_ENTRIES", 16)
     passage = samples.prose(0, 50)
     texts = [samples.edited(samples.prose(1, 90), seed, seed % 5) for seed in range(300)]
     texts += [f"{passage} {samples.prose(100 + seed, 4 + seed % 14)}" for seed in range(100)]
@@ -73,6 +74,23 @@ def test_large_groups_at_the_threshold_and_shared_passages(spark, monkeypatch):
     assert_same_rows(near_duplicates(samples.documents(spark, numbered)), plain.near_duplicates(numbered))
 
 
+@pytest.mark.parametrize(("percent", "strip_entries"), [(75, 4), (50, 1024)])
+def test_the_join_loses_no_link_however_its_lists_are_cut(spark, monkeypatch, percent, strip_entries):
+    monkeypatch.setattr(jaccard_join, "STRIP_ENTRIES", strip_entries)
+    texts = {seed: samples.edited(samples.prose(seed % 2, 60), seed, seed % 5) for seed in range(200)}
+    links, members = plain.similar_pairs(texts, percent)
+    found = similar_pairs(samples.documents(spark, texts), percent)
+    assert len(links) > len(texts)
+    assert_same_rows(found.links, links)
+    assert_same_rows(found.members, members)
+
+
+def test_the_join_on_odd_tables(case):
+    docs, texts = case
+    for found, expected in zip(similar_pairs(docs), plain.similar_pairs(texts)):
+        assert_same_rows(found, expected)
+
+
 def test_odd_tables(case):
     docs, texts = case
     assert_same_rows(near_duplicates(docs), plain.near_duplicates(texts))
