@@ -4,7 +4,6 @@ Natural text in one language costs a steady number of characters per token, need
 tokens. Menus, shouting, symbol noise and broken encodings fall outside the bands that the corpus itself shows.
 """
 
-import base64
 import itertools
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
@@ -21,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 
 from kerbside.llm import corpus, ragged
 from kerbside.llm.bucket_pointers import bucket_pointers
-from kerbside.llm.vocabularies import TOKEN, per_worker
+from kerbside.llm.vocabularies import RANK_FILE_PATTERN, TOKEN, load_ranks, per_worker
 from kerbside.llm.words import WordMemo, Words, from_lists, split_words
 from kerbside.operators.joins import join_groups
 from kerbside.workspace import snapshot
@@ -44,9 +43,6 @@ MIN_BAND_DOCUMENTS = 30
 # How many words a worker remembers over all vocabularies, which take much memory themselves.
 MAX_REMEMBERED_WORDS = 800_000
 
-# The published split pattern of byte-level rank files.
-_RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 class Measure(NamedTuple):
     """How far a learned band reaches at least, and the band for a script with too few documents to learn from."""
@@ -74,11 +70,11 @@ class _Vocabulary:
             self.is_raw_byte = np.array([pieces.is_byte(at) or pieces.is_unknown(at) for at in range(len(pieces))])
             self._encode = lambda words: pieces.encode(list(words), num_threads=1)
         else:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+            ranks = load_ranks(content)
             self.is_raw_byte = np.zeros(max(ranks.values()) + 1, bool)
             fragments = [rank for token, rank in ranks.items() if "\ufffd" in token.decode(errors="replace")]
             self.is_raw_byte[fragments] = True
-            encoding = tiktoken.Encoding(path, pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            encoding = tiktoken.Encoding(path, pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
             self._encode = lambda words: (encoding.encode_ordinary(f" {word}") for word in words)
         self._records = WordMemo(self._encode_new, capacity)
 

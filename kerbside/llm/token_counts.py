@@ -4,21 +4,27 @@ import heapq
 import itertools
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
+from sentencepiece import SentencePieceProcessor
 
 from kerbside.llm import corpus, ragged
-from kerbside.llm.vocabularies import load_tokenizer, per_worker, unit_splitter
-from kerbside.llm.words import MAX_REMEMBERED_WORDS, WordMemo
+from kerbside.llm.vocabularies import RANK_FILE_PATTERN, load_ranks, load_tokenizer, per_worker, unit_splitter
+from kerbside.llm.words import MAX_REMEMBERED_WORDS, WordMemo, from_lists
 
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
+# SentencePiece writes a blank as U+2581, and has blanks only at the start of a piece.
+_BLANK_LED = re.compile("\u2581*[^\u2581]+|\u2581+")
 
-def count_merged(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> int:
+
+def count_merged(symbols: list[str], ranks: Mapping[tuple[str, str], float]) -> int:
     """How many symbols remain when the adjacent pair of lowest rank, leftmost first, is merged again and again.
 
     The symbols form a linked list and their pairs wait in a heap. An entry that a merge has outdated is skipped
@@ -90,13 +96,70 @@ class TokenCounter:
         return ragged.sums(np.array(self._count_units(units.distinct()), np.int64)[units.ids], units.bounds)
 
 
+class RankedTokenCounter:
+    """Counts by a vocabulary without a list of merges: two symbols merge at the rank of the token that they spell.
+
+    `cut` gives a text's pieces, which no merge crosses, and `spell` the symbols that a piece starts with.
+    """
+
+    def __init__(self, tokens: Mapping[str, float], cut: Callable[[str], list[str]], spell: Callable[[str], list[str]]):
+        ranks = {(token[:at], token[at:]): rank for token, rank in tokens.items() for at in range(1, len(token))}
+        self._cut = cut
+        self._count_pieces = WordMemo(lambda pieces: (count_merged(spell(piece), ranks) for piece in pieces))
+
+    def __call__(self, texts: pa.Array) -> np.ndarray:
+        pieces = from_lists(pa.array(map(self._cut, texts.to_pylist()), pa.list_(pa.string())))
+        return ragged.sums(np.array(self._count_pieces(pieces.distinct()), np.int64)[pieces.ids], pieces.bounds)
+
+
+def _rank_file_counter(content: bytes) -> RankedTokenCounter:
+    """The symbols are bytes, held as Latin-1 characters. A piece that is itself a token needs no merging."""
+    tokens = {token.decode("latin-1"): rank for token, rank in load_ranks(content).items()}
+
+    def spell(piece: str) -> list[str]:
+        spelled = piece.encode().decode("latin-1")
+        return [spelled] if spelled in tokens else list(spelled)
+
+    return RankedTokenCounter(tokens, regex.compile(RANK_FILE_PATTERN).findall, spell)
+
+
+def _sentencepiece_counter(content: bytes) -> RankedTokenCounter:
+    """The symbols are characters, and the highest score merges first. An unknown character falls back to its bytes."""
+    model = SentencePieceProcessor(model_proto=content)
+    special_kinds = (model.is_control, model.is_unknown, model.is_byte)
+    ordinary = (at for at in range(len(model)) if not any(is_kind(at) for is_kind in special_kinds))
+    tokens = {model.id_to_piece(at): -model.get_score(at) for at in ordinary}
+
+    def symbols(character: str) -> list[str]:
+        return [character] if character in tokens else [f"<0x{byte:02X}>" for byte in character.encode()]
+
+    counter = RankedTokenCounter(
+        tokens,
+        cut=lambda text: _BLANK_LED.findall(model.normalize(text)),
+        spell=lambda piece: [symbol for character in piece for symbol in symbols(character)],
+    )
+    # The library does not tell a model's kind, so it is tried on its own tokens and on a character that none has.
+    trial = "".join(itertools.islice(tokens, 0, None, 16)) + "\U0010fffd"
+    if counter(pa.array([trial]))[0] != len(model.encode(trial)):
+        raise ValueError("only byte-pair models with byte fallback can be counted")
+    return counter
+
+
+COUNTERS = {".json": TokenCounter, ".model": _sentencepiece_counter, ".tiktoken": _rank_file_counter}
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Each document's `doc_id`, `n_bytes` in UTF-8, and `n_tokens` as the `tokenizers` library would give them.
+    """Each document's `doc_id`, `n_bytes` in UTF-8, and `n_tokens` as the vocabulary's own library would give them.
 
-    Nothing is added at either end, and a special token's string inside a text counts as one token. A null or empty
-    text has 0 of both. No text is shuffled. Odd rows are treated as `kerbside.llm` describes.
+    That is `tokenizers` for a `.json` file, `sentencepiece` for a `.model` and `tiktoken` for a `.tiktoken`. Nothing
+    is added at either end. A special token's string inside a text is one token with the first, and ordinary text
+    with the others. A null or empty text has 0 of both. No text is shuffled. Odd rows are treated as `kerbside.llm`
+    describes.
     """
-    counter = per_worker(docs.sparkSession, TokenCounter, tokenizer_path)
+    suffix = Path(tokenizer_path).suffix
+    if suffix not in COUNTERS:
+        raise ValueError(f"a vocabulary's name must end in one of {', '.join(COUNTERS)}")
+    counter = per_worker(docs.sparkSession, COUNTERS[suffix], tokenizer_path)
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         n_bytes = pc.binary_length(batch["text"]).cast(pa.int64())

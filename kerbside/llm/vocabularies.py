@@ -1,5 +1,6 @@
 """Public tokenizer files: shipping them to the tasks, and encoding texts with them."""
 
+import base64
 import itertools
 import os
 import re
@@ -20,6 +21,9 @@ from kerbside.llm.words import WordMemo, Words, split_words, whole_texts
 TOKEN = "<u4"
 TOKEN_BYTES = 4
 
+# The published split pattern of byte-level rank files.
+RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 MAX_VOCABULARY_BYTES = 64 << 20
 _WORDS_PER_CALL = 1024
 
@@ -48,6 +52,11 @@ def per_worker(spark: SparkSession, build: Callable, *paths: str) -> Callable:
     return built
 
 
+def load_ranks(content: bytes) -> dict[bytes, int]:
+    """The tokens of a `.tiktoken` rank file, with their ranks."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+
+
 def load_tokenizer(content: bytes) -> Tokenizer:
     """A `tokenizers` file, set to encode whole texts on the task's own core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

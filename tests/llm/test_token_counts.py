@@ -4,17 +4,23 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 
-from kerbside.llm.token_counts import TokenCounter, count_merged, count_tokens
-from kerbside.llm.vocabularies import Encoder, vocabulary_path
+from kerbside.llm.token_counts import COUNTERS, TokenCounter, count_merged, count_tokens
+from kerbside.llm.vocabularies import RANK_FILE_PATTERN, Encoder, load_ranks, vocabulary_path
 from kerbside.llm.words import WordMemo
 from tests.llm import plain
 from tests.support import assert_same_rows
 
 _FRAGMENTS = st.sampled_from([" ", "\n", "'s", "<|endoftext|>", "\u0301", "aaa", "the", "Σ"]) | st.text(max_size=6)
 
+# Regular expression engines differ on code points that only newer versions of Unicode assign.
+_ASSIGNED = st.text(st.characters(max_codepoint=0x1FFFF, exclude_categories=["Cn", "Cs"]), max_size=6)
+_ASSIGNED_FRAGMENTS = st.sampled_from([" ", " " * 19, "\n", "'s", "<s>", "<0x0A>", "\u2581", "aaa", "the"]) | _ASSIGNED
+
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def vocabulary(request):
@@ -22,6 +28,19 @@ def vocabulary(request):
     return request.param, TokenCounter(content), Encoder(7, content)
 
 
+@pytest.fixture(scope="module", params=["piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"])
+def ranked_vocabulary(request):
+    """A file that ranks whole tokens, its counter, and how its own library encodes a text."""
+    path = Path(vocabulary_path(request.param))
+    content = path.read_bytes()
+    if path.suffix == ".model":
+        library = SentencePieceProcessor(model_proto=content)
+    else:
+        ranks = load_ranks(content)
+        library = tiktoken.Encoding(path.stem, pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return str(path), COUNTERS[path.suffix](content), library.encode
+
+
 def test_the_lowest_rank_merges_first_and_the_leftmost_on_ties():
     assert count_merged(list("abc"), {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 2
     assert count_merged(list("aaab"), {("a", "a"): 0, ("a", "b"): 1}) == 2
@@ -37,6 +56,24 @@ def test_counts_and_ids_agree_with_the_library_on_any_text(vocabulary, texts):
     assert encoder(pa.array(texts))[0].tolist() == [one for ids in expected for one in (*ids, 7)]
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(texts=st.lists(st.lists(_ASSIGNED_FRAGMENTS, max_size=12).map("".join), min_size=1, max_size=4))
+def test_counts_by_ranked_tokens_agree_with_their_library(ranked_vocabulary, texts):
+    _, counter, encode = ranked_vocabulary
+    assert counter(pa.array(texts)).tolist() == [len(encode(text)) for text in texts]
+
+
+def test_odd_tables_by_ranked_tokens(case, ranked_vocabulary):
+    (docs, texts), (path, _, encode) = case, ranked_vocabulary
+    expected = [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text in texts.items()]
+    assert_same_rows(count_tokens(docs, path), expected)
+
+
+def test_a_file_of_an_unknown_kind_is_refused(spark):
+    with pytest.raises(ValueError, match="must end in"):
+        count_tokens(spark.range(0), "vocabulary.txt")
+
+
 def test_a_vocabulary_with_other_rules_is_refused(tokenizer_path):
     description = json.loads(Path(tokenizer_path).read_bytes())
     description["model"]["byte_fallback"] = True
