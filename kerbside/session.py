@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -21,8 +22,12 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Python workers answer in half the time over Unix sockets. A cluster's working folders can be too deep for them.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session or join the running one. The jobs give the same results on any session."""
-    builder = SparkSession.builder.appName("kerbside").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("kerbside").config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
