@@ -1,11 +1,27 @@
 """Tiny inputs whose results are worked out by hand, with ties and with values exactly on the thresholds."""
 
 from datetime import datetime
+from math import nan, sqrt
+from string import ascii_lowercase, digits
 
 import pytest
 
 from kerbside.operators import truth
-from kerbside.plans import cars, classifier, datasets, detector, hierarchy, labels, overlaps, traffic
+from kerbside.plans import (
+    cars,
+    classifier,
+    datasets,
+    detector,
+    hierarchy,
+    labelling,
+    labels,
+    overlaps,
+    pairs,
+    series,
+    tracking,
+    traffic,
+)
+from kerbside.plans.archive import track_log_describe
 from tests.support import assert_same_rows, box, text_lines, video, write_tables
 
 TREE = ["animal -1", "vehicle -1", "cat 0", "dog 0", "bus 1"]
@@ -220,3 +236,172 @@ def test_classifier_accuracy_when_all_scores_tie(spark, tables):
     assert_same_rows(classifier.multi_crop_accuracy(spark, folder), per_truth)
     assert_same_rows(classifier.split_accuracy(spark, folder), [(0, 4, 0.25, 0.5, 0.25, 0.5)])
     assert_same_rows(classifier.paired_model_test(spark, folder), [("none", 2, 1, 1, 0, 0.5)])
+
+
+def text_files(bodies: dict[str, str | None]) -> list[dict]:
+    return [{"file_path": path, "body": body} for path, body in bodies.items()]
+
+
+def ones_at(length: int, *places: int) -> list[int]:
+    return [int(at in places) for at in range(length)]
+
+
+def test_a_box_between_two_anchors_takes_the_first(spark, tables):
+    files = text_files({"/d/labels/a.txt": "0 0.5 0.5 0.5 0.25\n0 0.5 0.5 0 0.25"})
+    anchors = {"anchors": ["13 3.25", "3.25 3.25", "9.75 3.25"]}
+    folder = tables(anchors, images=[image(1, "/d/images/a.jpg", "boxes")], raw_files=files)
+    assert_same_rows(labels.anchor_encoding(spark, folder), [(1, 1, 1, 0.25, 0.0, 0.0, 1.0, 0.0)])
+
+
+def test_a_grid_cell_keeps_its_first_box(spark, tables):
+    # Just wide enough; in the same cell; on the far edge; just too narrow; on the near edge.
+    lines = ["1 0.5 0.5 0.005 0.25", "2 0.45 0.55 0.2 0.2", "3 1 0.5 0.2 0.2", "4 0.25 0 0.004 0.2", "5 0.25 0 0.2 0.2"]
+    files = text_files({"/d/labels/a.txt": "\n".join(lines)})
+    folder = tables(images=[image(1, "/d/images/a.jpg", "boxes")], raw_files=files)
+    expected = [(1, 3, 3, 1, 1, 0.5, 0.5, 0.005, 0.25, 1), (1, 0, 1, 5, 5, 0.75, 0.0, 0.2, 0.2, 0)]
+    assert_same_rows(labels.grid_truth(spark, folder), expected)
+
+
+def test_the_road_is_learned_until_five_more_vehicles_come(spark, tables):
+    rows = [box(1, 1, 1, 0, 0), box(1, 1, 2, 0, 0), box(1, 2, 1, 0, 0), box(1, 2, 2, 0, 0, w=500)]
+    rows += [box(1, 2, 3, 0, 0, 40, 41, y_class=28), box(1, 4, 1, 0, 0, 41, 41, y_class=28)]
+    rows += [box(1, 5, obj_id, 0, 0) for obj_id in range(1, 6)]
+    expected = [(1, 1, 2, 2, 0.05, True), (1, 2, 1, 1, 0.05, True), (1, 3, 0, 0, 0.05, True)]
+    expected += [(1, 4, 1, 0, 0.05 / 11, True), (1, 5, 5, 0, 0.05 / 6251, False)]
+    assert_same_rows(tracking.background_learning_rate(spark, tables(videos=[video(1)], detections=rows * 2)), expected)
+
+
+def test_a_car_starts_and_ends_at_its_first_whole_box_of_a_frame(spark, tables):
+    rows = [box(1, 3, 2, 500, 500, car_id=7), box(1, 3, 1, 0, 0, w=101, car_id=7), box(1, 9, 1, 10, 20, car_id=7)]
+    rows += [box(1, 10, 1, 0, 0, car_id=7, x_max=None), box(1, 3, 3, 0, 0, car_id=0)]
+    assert_same_rows(cars.car_endpoints(spark, tables(track_log=rows * 2)), [(1, 7, 2, 3, 9, 50.5, 30.0, 60.0, 50.0)])
+
+
+def test_the_summary_counts_repeated_rows_and_skips_nulls(spark, tables):
+    twice, once = box(1, 1, 1, 0, 0, dx=1, dy=None, confidence=None), box(1, 2, 1, 0, 0, dx=4, dy=5, confidence=None)
+    summary = track_log_describe(spark, tables(track_log=[twice, twice, once]))
+    expected = [(1, "dx", 3, 2.0, sqrt(3), 1, 4), (1, "dy", 1, 5.0, None, 5, 5), (1, "confidence", 0, *[None] * 4)]
+    assert_same_rows(summary.where("column_name IN ('dx', 'dy', 'confidence')"), expected)
+
+
+def test_decoding_undoes_the_padding_and_clips_nothing(spark, tables):
+    # The network sees 416 by 208 pixels, under a margin of 104.
+    cells = [cell(number, 0.5, [0.25, 0.5, 0.5], video_id=1, frame=1) for number in (0, 169 + 13 * 6 + 6)]
+    folder = tables({"anchors": ["1 1", "6.5 3.25"]}, videos=[video(1, width=832, height=416)], frame_cells=cells * 2)
+    expected = [(1, 1, 0, 16 / 416, -88 / 208, 32 / 416, 32 / 208, 1, 0.25), (1, 1, 253, 0.5, 0.5, 0.5, 0.5, 1, 0.25)]
+    assert_same_rows(labelling.frame_box_decode(spark, folder), expected)
+
+
+def test_the_direct_grid_squares_its_sizes(spark, tables):
+    fired = cell(2 * (7 * 3 + 1) + 1, 0.5, [0.5, 1 / 512, 1 / 256], model_name="direct", tw=0.5, th=1.0)
+    folder = tables(images=[image(1, "/d/images/a.jpg", "boxes", width=700, height=70)], image_cells=[fired] * 2)
+    expected = [(1, 45, y_class, score, 150.0, 35.0, 175.0, 70.0) for y_class, score in ((0, 0.25), (2, 1 / 512))]
+    assert_same_rows(detector.direct_grid_decode(spark, folder), expected)
+
+
+def test_code_accuracy_minds_case_and_surplus_characters(spark, tables):
+    def reading(code: str) -> list[float]:
+        return [float(own == symbol) for own in code.ljust(10, ".") for symbol in f"{digits}{ascii_lowercase}."]
+
+    images = [image(1, "/c/ab1.x.png", "codes"), image(2, "/c/Ab.png", "codes")]
+    images += [image(3, "/c/0000000000x.png", "codes", image_set="val")]
+    read = [scores(1, "reader", reading("ab1")), scores(2, "reader", reading("abc")), scores(3, "reader", [0.0] * 370)]
+    accuracy = classifier.code_reader_accuracy(spark, tables(images=images, image_scores=read * 2))
+    assert_same_rows(accuracy, [("none", 2, 0.5, 4 / 6), ("val", 1, 1.0, 1.0)])
+
+
+def test_class_names_match_inside_words_but_not_in_another_case(spark, tables):
+    paths = ["/k/plant.jpg", "/k/Cow.jpg", "/fox/bee_bee.jpg"]
+    folder = tables({"kinds": KINDS}, images=[image(at, path, "kinds") for at, path in enumerate(paths)])
+    expected = [(0, ones_at(7, 0), 1, 0, True), (1, ones_at(7), 0, -1, False), (2, ones_at(7, 1, 5), 2, 1, False)]
+    assert_same_rows(classifier.path_labels(spark, folder), expected)
+
+
+def test_top_labels_break_ties_by_class(spark, tables):
+    weights = {"weights": [f"kind{class_no} {class_no}.5" for class_no in range(24)]}
+    folder = tables(weights, image_scores=[scores(1, "flat_a", [0.0, 0.5, 0.0, 0.5] + [0.0] * 20)] * 2)
+    ranked = enumerate([(1, 0.5), (3, 0.5), (0, 0.0), (2, 0.0), (4, 0.0)], 1)
+    expected = [(1, rank, class_no, f"kind{class_no}", class_no + 0.5, score) for rank, (class_no, score) in ranked]
+    assert_same_rows(classifier.top_labels(spark, folder), expected)
+
+
+def test_regression_errors_on_both_sides_of_one(spark, tables):
+    images = [image(at, f"/r/images/{at}.jpg", "targets", image_set="val" if at == 4 else None) for at in range(5)]
+    files = text_files({f"/r/targets/{at}.txt": body for at, body in enumerate(["1.5 x", "0", " 3", "x 1"])})
+    folder = tables(images=images, raw_files=files, image_scores=[scores(at, "regressor", [1.0]) for at in range(5)])
+    expected = [("none", 3, 1, 3.5, 5.25, 4.25), ("val", 0, 1, 0.0, 0.0, 0.0)]
+    assert_same_rows(classifier.regression_errors(spark, folder), expected)
+
+
+def test_an_empty_tag_file_hides_the_second_choice(spark, tables):
+    bodies = {"/labels/1.txt": "", "/labels2/1.txt": "3", "/labels/2.txt": None, "/labels2/2.txt": "39 40 -1 0 0 x 5"}
+    images = [image(at, f"/imgs/{at}_iconl.jpeg", "tags") for at in (1, 2, 3)]
+    folder = tables(images=images, raw_files=text_files(bodies))
+    expected = [(1, "/labels/1.txt", ones_at(40)), (2, "/labels2/2.txt", ones_at(40, 0, 39)), (3, None, ones_at(40))]
+    assert_same_rows(labels.tag_vectors(spark, folder), expected)
+
+
+def test_half_an_overlap_decides_nothing_and_a_tie_prefers_the_image(spark, tables):
+    files = text_files({"/labels/a.txt": "0 0.25\n0 0.75\n1 0.5\nbad\n3 0.9", "/labels/b.txt": "1 0.9\n\n2 0.6"})
+    images = [image(1, "/imgs/a.jpg", "pairs"), image(2, "/imgs/b.jpg", "pairs")]
+    folder = tables(images=images, raw_files=files, image_scores=[scores(1, "judge", [0.5] * 40) | {"partner_id": 2}])
+    decided = [(1, 0, 0, 2, 0.75, 0.0, True), (1, 0, 2, 2, 0.0, 0.6, False)]
+    assert_same_rows(pairs.pair_preference_truth(spark, folder), decided)
+    assert_same_rows(pairs.pair_preference_accuracy(spark, folder), [(0, 1, 1, 1.0), (2, 1, 0, 0.0), (-1, 2, 1, 0.5)])
+
+
+def test_ranking_by_wins_then_fewest_games(spark, tables):
+    def game(image_id: int, partner_id: int, pass_no: int, own: float) -> dict:
+        return scores(image_id, "judge", [0.5] * 14 + [own] + [0.5] * 25, pass_no) | {"partner_id": partner_id}
+
+    folder = tables(image_scores=[game(1, 2, 0, 0.5), game(3, 1, 1, 0.75), game(3, 4, 0, 0.25), game(5, 5, 0, 1.0)] * 2)
+    assert_same_rows(pairs.pairwise_ranking(spark, folder), [(2, 1, 1, 1), (4, 1, 1, 2), (3, 2, 1, 3), (1, 2, 0, 4)])
+
+
+def test_the_moving_average_always_divides_by_three(spark, tables):
+    rest = [0.0] * 6
+    scored = {1: [0.75, 0.0, *rest], 5: [0.0, 0.75, *rest], 6: None, 7: [0.0, 0.75, *rest], 9000: [0.0, 0.0, *rest]}
+    folder = tables(frame_scores=[{"video_id": 1, "frame": frame, "scores": own} for frame, own in scored.items()] * 2)
+    expected = [(1, 1, [0.25, 0.0, *rest], 0), (1, 5, [0.25, 0.25, *rest], 0)]
+    expected += [(1, 7, [0.25, 0.5, *rest], 1), (1, 9000, [0.0, 0.5, *rest], 1)]
+    assert_same_rows(series.score_moving_average(spark, folder), expected)
+
+
+def test_a_short_list_leaves_folds_empty(spark, tables):
+    folder = tables(images=[*(image(at, "/a.jpg", "kinds") for at in (9, 2, 5)), image(3, "/a.jpg", "tags")])
+    expected = [(2, "kinds", 0, 3, "test", 0), (5, "kinds", 1, 6, "train", 0), (9, "kinds", 2, 9, "train", 0)]
+    assert_same_rows(datasets.fold_split(spark, folder), [*expected, (3, "tags", 0, 9, "train", 0)])
+
+
+def test_the_first_line_of_a_matrix_fixes_its_width(spark, tables):
+    folder = tables(raw_files=text_files({"/m.csv": "2.9, 1,x\r\n\n10,3 \n-0.5,1,2,3"}))
+    rows = [(1, [1.0, nan], 2, ones_at(10, 2)), (2, [nan, 0.0], None, ones_at(10)), (3, [1.0, 2.0], 0, ones_at(10, 0))]
+    assert_same_rows(datasets.numeric_csv_load(spark, folder), [("/m.csv", *row) for row in rows])
+
+
+def test_an_unclosed_quote_ends_with_its_line(spark, tables):
+    folder = tables(raw_files=text_files({"/r.notes": '"e,f\r\n\na b,"c, d",'}))
+    fields = [(1, 1, '"e,f', '"e,f'), (2, 1, "a b", "ab"), (2, 2, '"c, d"', '"c,d"'), (2, 3, "", "")]
+    assert_same_rows(datasets.quoted_csv_fields(spark, folder), [("/r.notes", *field) for field in fields])
+
+
+def test_the_last_token_is_followed_by_the_first(spark, tables):
+    folder = tables({"vocab": ["a", "b"]}, raw_files=text_files({"/x.tok": "1 0\n5 x 1", "/y.tok": "0"}))
+    expected = [("/x.tok", 1, 1, 0, "b", "a", True), ("/x.tok", 2, 0, 5, "a", None, False)]
+    expected += [("/x.tok", 3, 5, 1, None, "b", False), ("/y.tok", 1, 0, 0, "a", "a", True)]
+    assert_same_rows(datasets.next_token_pairs(spark, folder), expected)
+
+
+def test_a_constant_vector_is_neither_standardised_nor_scaled(spark, tables):
+    vectors = [[1.0, 3.0], [2.0, 2.0], [], [1.0, nan], [1.0, None], None]
+    folder = tables(embeddings=[{"vec_id": at, "embedding": vector} for at, vector in enumerate(vectors)])
+    varied = (0, 4.0, 2.0, 1.0, sqrt(10), sqrt(5), [-1.0, 1.0], [0.0, 1.0])
+    constant = (1, 4.0, 2.0, 0.0, sqrt(8), 2.0, None, [2.0, 2.0])
+    assert_same_rows(datasets.vector_normalise(spark, folder), [varied, constant])
+
+
+def test_distances_from_the_mean_of_a_label(spark, tables):
+    labelled = [([0.0] * 64, 0), ([2.0] * 64, 0), ([5.0] * 64, 1), ([9.0] * 63, 0), ([9.0] * 64, None)]
+    rows = [{"vec_id": at, "embedding": vector, "label": label} for at, (vector, label) in enumerate(labelled)]
+    expected = [(0, 0, 8.0, sqrt(7)), (1, 0, 8.0, sqrt(7)), (2, 1, 0.0, 0.0)]
+    assert_same_rows(datasets.mean_vector_distance(spark, tables(embeddings=rows)), expected)
