@@ -10,6 +10,8 @@ Every class is spread over all blocks, and a round is two shuffles with no pause
    all agree on where to cut the new ranking into ranges. It sends each player to the block of its range, and tells
    each block how many it has sent to the ranges before.
 2. A block sorts its range, and thereby knows exact ranks. A seat follows from the rank by arithmetic.
+
+Classes never meet, so those of a large block are shared out among several tasks.
 """
 
 import itertools
@@ -36,6 +38,9 @@ OPENING_ROUNDS, CLASS_ROUNDS, SHRINKING_ROUNDS, SECTIONS = 4, 100, 20, 10
 BLOCK_PLAYERS, MIN_BLOCKS, SAMPLE_TABLES = 100_000, 2, 16
 ROUNDS_PER_SNAPSHOT = 5
 
+# A task takes as many classes of its block as have about this many players together, and at least one.
+TASK_PLAYERS = 100_000
+
 _SWAP_PASSES = 24
 _PRIME = 2**31 - 1
 
@@ -138,25 +143,38 @@ def _duel(n_blocks: int, rows: np.ndarray) -> np.ndarray:
     sent = np.bincount(playing["class_no"] * n_blocks + playing["block"], minlength=counts.size).reshape(counts.shape)
     counts["class_no"], counts["block"] = np.indices(counts.shape)
     counts["kind"], counts["place"] = _COUNT, sent.cumsum(axis=1) - sent
-    return np.concatenate([playing, counts.ravel()])
+    return np.concatenate([playing, counts[counts["place"] > 0]])
+
+
+def _to_rows(batch: pa.RecordBatch) -> np.ndarray:
+    return np.rec.fromarrays([batch[name].to_numpy() for name in _ROW.names], _ROW).view(np.ndarray)
+
+
+def _to_batch(rows: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({name: np.ascontiguousarray(rows[name]) for name in _ROW.names})
 
 
-def _applied(step: Callable[[np.ndarray], np.ndarray], table: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
-    """A step applied to all rows but the retired ones, which only pass through."""
-    rows = np.rec.fromarrays([table[name].to_numpy() for name in _ROW.names], _ROW).view(np.ndarray)
-    is_retired = rows["kind"] == _RETIRED
-    result = np.concatenate([rows[is_retired], step(rows[~is_retired])])
-    return pa.record_batch({name: np.ascontiguousarray(result[name]) for name in _ROW.names})
+def _in_batches(rows: DataFrame, step: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Apply a step that takes every row by itself, where the rows are."""
+    return rows.mapInArrow(lambda batches: (_to_batch(step(_to_rows(batch))) for batch in batches), _SCHEMA)
 
 
-def _in_blocks(rows: DataFrame, n_blocks: int, step: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Send every row to the task of its block, and apply a step there."""
+def _in_blocks(rows: DataFrame, n_blocks: int, players: int, step: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Send every row to the task of its block and class, and apply a step there. Retired rows only pass through."""
 
     def run(batches):
-        if held := list(batches):
-            yield _applied(step, pa.Table.from_batches(held))
+        held = []
+        for some in map(_to_rows, batches):
+            is_retired = some["kind"] == _RETIRED
+            held.append(some[~is_retired])
+            if is_retired.any():
+                yield _to_batch(some[is_retired])
+        if held:
+            yield _to_batch(step(np.concatenate(held)))
 
-    return rows.repartitionById(n_blocks, F.col("block").cast("int")).mapInArrow(run, _SCHEMA)
+    n_shares = math.ceil(OVERLAP_CLASSES / max(TASK_PLAYERS * n_blocks // players, 1))
+    task = F.col("block") * n_shares + F.col("class_no") % n_shares
+    return rows.repartitionById(n_blocks * n_shares, task.cast("int")).mapInArrow(run, _SCHEMA)
 
 
 def _opening_games(players: DataFrame, seed: int) -> DataFrame:
@@ -196,15 +214,15 @@ def play_tournament(
     n_blocks = max(math.ceil(count / 2 / block_players), MIN_BLOCKS)
     # The round after the last is only seated, which retires those who did not survive the last.
     first, *later = schedule(count, rounds + 1)
-    field = _in_blocks(_after_opening(players, n_blocks, seed), n_blocks, partial(_seat, first, n_blocks, seed))
+    field = _in_batches(_after_opening(players, n_blocks, seed), partial(_seat, first, n_blocks, seed))
 
     results = []
-    contested = [current for before, current in itertools.pairwise([first, *later]) if before.players]
+    contested = [(current, coming) for current, coming in itertools.pairwise([first, *later]) if current.players]
     for some_rounds in itertools.batched(contested, ROUNDS_PER_SNAPSHOT):
-        for current in some_rounds:
-            seat = partial(_seat, current, n_blocks, seed)
-            played = _in_blocks(field, n_blocks, partial(_duel, n_blocks))
-            field = _in_blocks(played, n_blocks, lambda rows, seat=seat: seat(_rank(rows)))
+        for current, coming in some_rounds:
+            seat = partial(_seat, coming, n_blocks, seed)
+            played = _in_blocks(field, n_blocks, current.players, partial(_duel, n_blocks))
+            field = _in_blocks(played, n_blocks, current.players, lambda rows, seat=seat: seat(_rank(rows)))
         stored = snapshot(field)
         results.append(stored.where(F.col("kind") == _RETIRED))
         field = stored.where(F.col("kind") != _RETIRED)

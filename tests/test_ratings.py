@@ -71,6 +71,23 @@ def test_the_strong_become_finalists_and_the_strongest_never_loses(spark, monkey
     assert set(enumerate(strengths.argmax(axis=0).tolist())) <= unbeaten
 
 
+def test_a_task_holds_only_a_few_classes_of_a_large_block(spark, monkeypatch):
+    def bounded(step):
+        def checked(*arguments):
+            assert len(arguments[-1]) <= 10_000
+            return step(*arguments)
+
+        return checked
+
+    strengths = np.random.default_rng(3).random((6001, 20))
+    entrants = spark.createDataFrame(list(enumerate(strengths.tolist())), "image_id bigint, strengths array<double>")
+    expected = play_tournament(entrants, rounds=3).orderBy("image_id", "class_no").toArrow()
+    monkeypatch.setattr(tournament, "TASK_PLAYERS", 5000, raising=False)
+    for name in ("_seat", "_duel", "_rank"):
+        monkeypatch.setattr(tournament, name, bounded(getattr(tournament, name)))
+    assert play_tournament(entrants, rounds=3).orderBy("image_id", "class_no").toArrow().equals(expected)
+
+
 @pytest.mark.parametrize("field", [1, 7, 10, 1234])
 def test_seats_shuffle_the_ranks_within_ten_sections(field):
     ranks = np.arange(field)
