@@ -14,7 +14,7 @@ from kerbside.operators.folds import Rule, fold_series, stepwise_rule
 from kerbside.operators.joins import join_groups, lookup, with_video
 from kerbside.operators.kinematics import TRACE_SPACING, blend_velocity, steadied_area
 from kerbside.operators.ordered import FRAME, first_per
-from kerbside.workspace import materialize
+from kerbside.workspace import deal, materialize
 
 CAR = ["video_id", "car_id"]
 GALLERY_TILE_PIXELS = 80
@@ -126,10 +126,12 @@ def velocities(track_log: DataFrame, *columns: str) -> DataFrame:
 
 
 def velocities_at(track_log: DataFrame, frames: DataFrame) -> DataFrame:
-    """The points in a materialized table's frames, with corners and velocity. Only the cars in them are followed."""
-    wanted = lookup(frames.select(*FRAME))
+    """The points in a table's frames, with corners and velocity, dealt by frame. Only the cars in them are followed."""
+    wanted = lookup(materialize(frames.select(*FRAME).distinct()))
     present = materialize(car_rows(track_log).join(wanted, FRAME, "left_semi").select(*CAR).distinct())
-    return velocities(join_groups(track_log, present, CAR), *CORNERS).join(wanted, FRAME, "left_semi").drop("run_no")
+    followed = join_groups(track_log, present, CAR)
+    # A semi-join would be planned before the deal, and then shuffle the points once more.
+    return deal(velocities(followed, *CORNERS).drop("run_no"), FRAME, followed.count()).join(wanted, FRAME)
 
 
 def passages(track_log: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from kerbside.operators.cars import CAR, boxed_rows, pixel_centre, velocities, v
 from kerbside.operators.joins import lookup
 from kerbside.operators.ordered import FRAME
 from kerbside.operators.staged_tracking import FARTHEST, HALVES_SHARE, ISOLATED_IOU, MERGED_IOU
-from kerbside.workspace import materialize
+from kerbside.workspace import deal, materialize
 
 DUPLICATE_IOU = 0.6
 
@@ -37,6 +37,11 @@ def _tiled(rows: DataFrame, extent: Edges) -> DataFrame:
     return rows.withColumns({"tile": tile, **starts}).drop("offset_x", "offset_y", "tile_x", "tile_y")
 
 
+def _in_first_common_tile() -> Column:
+    first_x, first_y = (F.col(f"a.starts_{axis}") | F.col(f"b.starts_{axis}") for axis in "xy")
+    return first_x & first_y
+
+
 def join_touching(
     left: DataFrame, right: DataFrame, left_extent: Edges | None = None, right_extent: Edges | None = None
 ) -> DataFrame:
@@ -47,18 +52,28 @@ def join_touching(
     """
     tracked = Box.tracked().edges()
     a, b = _tiled(left, left_extent or tracked).alias("a"), _tiled(right, right_extent or tracked).alias("b")
-    first_x, first_y = (F.col(f"a.starts_{axis}") | F.col(f"b.starts_{axis}") for axis in "xy")
     # Neither side may be broadcast: the planner does not see how much the copies add. The frame sorts fastest.
     same_tile = a.join(b.hint("merge"), ["frame", "video_id", "tile"])
-    return same_tile.where(touches(_extent("a"), _extent("b")) & first_x & first_y)
+    return same_tile.where(touches(_extent("a"), _extent("b")) & _in_first_common_tile())
+
+
+def _self_join_touching(dealt: DataFrame) -> DataFrame:
+    """The pairs of `join_touching(dealt, dealt)` as structs `a` and `b`, for rows that are dealt by frame.
+
+    The join would shuffle every copy again by its tile. Grouping by tile leaves the copies in their tasks.
+    """
+    tiled, tile = _tiled(dealt, Box.tracked().edges()), ["frame", "video_id", "tile"]
+    tiles = tiled.groupBy(*tile).agg(F.collect_list(F.struct(*tiled.drop(*tile).columns)).alias("boxes"))
+    same_tile = tiles.withColumn("a", F.explode("boxes")).select(*FRAME, "a", F.explode("boxes").alias("b"))
+    return same_tile.where(touches(_extent("a"), _extent("b")) & _in_first_common_tile())
 
 
 def _pair_iou() -> Column:
     return edges_iou(_extent("a"), _extent("b"))
 
 
-def _distinct_pairs(boxes: DataFrame) -> DataFrame:
-    pairs = join_touching(boxes, boxes).where(F.col("a.obj_id") < F.col("b.obj_id"))
+def _distinct_pairs(touching: DataFrame) -> DataFrame:
+    pairs = touching.where(F.col("a.obj_id") < F.col("b.obj_id"))
     return pairs.withColumns({"obj_a": F.col("a.obj_id"), "obj_b": F.col("b.obj_id")})
 
 
@@ -81,7 +96,8 @@ def vehicle_crowding(detections: DataFrame) -> DataFrame:
 
 def duplicate_pairs(detections: DataFrame, min_iou: float = DUPLICATE_IOU) -> DataFrame:
     """The pairs of detections, of any class, whose IoU is above `min_iou`."""
-    pairs = _distinct_pairs(detections.select(*FRAME, "obj_id", "y_class", *CORNERS).distinct())
+    boxes = detections.select(*FRAME, "obj_id", "y_class", *CORNERS).distinct()
+    pairs = _distinct_pairs(join_touching(boxes, boxes))
     same_class = F.col("a.y_class") == F.col("b.y_class")
     return pairs.select(*_PAIR, _pair_iou().alias("iou"), same_class.alias("same_class")).where(F.col("iou") > min_iou)
 
@@ -106,28 +122,31 @@ def _in_frames_of(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _halves(track_log: DataFrame) -> DataFrame:
     """The pairs of vehicle boxes that overlap enough to be one car, with the corners of the box around both."""
-    vehicles = _vehicle_rows(track_log).select(*FRAME, "obj_id", *CORNERS).distinct()
+    vehicles = deal(_vehicle_rows(track_log).select(*FRAME, "obj_id", *CORNERS), FRAME).distinct()
     a, b = _extent("a"), _extent("b")
     overlapping = intersection(a, b) > HALVES_SHARE * F.greatest(F.least(a.area, b.area), F.lit(0.0))
     around = (corner.cast("int") for corner in hull(Edges.of("a"), Edges.of("b")).columns())
-    return _distinct_pairs(vehicles).where(overlapping).select(*_PAIR, *around)
+    return _distinct_pairs(_self_join_touching(vehicles)).where(overlapping).select(*_PAIR, *around)
+
+
+def _isolated(points: DataFrame) -> DataFrame:
+    """Of points that are dealt by frame, those that no other car overlaps much."""
+    in_company = (F.col("a.car_id") != F.col("b.car_id")) & (_pair_iou() >= ISOLATED_IOU)
+    own = (f"a.{name}" for name in points.drop(*FRAME).columns)
+    met = _self_join_touching(points).select(*FRAME, *own, in_company.alias("crowded"))
+    return met.groupBy(*points.columns).agg(F.max("crowded").alias("crowded")).where("NOT crowded").drop("crowded")
 
 
 def split_boxes(track_log: DataFrame) -> DataFrame:
     """Overlapping vehicle boxes that may be halves of one car, and the isolated car that their union fits."""
     halves = materialize(_halves(track_log))
     # From here on a point stands in the frame that it predicts.
-    predictions = velocities_at(track_log, halves.withColumn("frame", F.col("frame") - 1))
-    points = materialize(predictions.withColumn("frame", F.col("frame") + 1))
+    predictions = _isolated(velocities_at(track_log, halves.withColumn("frame", F.col("frame") - 1)))
+    points = predictions.withColumn("frame", F.col("frame") + 1)
     own = Box.tracked()
     predicted = own._replace(x=own.x + F.col("vx"), y=own.y + F.col("vy")).edges()
     fits = join_touching(halves, points, right_extent=predicted).where(_pair_iou() > MERGED_IOU)
-    fitting = materialize(fits.select(*_PAIR, "car_id", *(f"b.{corner}" for corner in CORNERS)))
-
-    in_company = (F.col("a.car_id") != F.col("b.car_id")) & (_pair_iou() >= ISOLATED_IOU)
-    crowded = join_touching(fitting, _in_frames_of(points, fitting)).where(in_company).select(*FRAME, "a.car_id")
-    isolated = fitting.join(crowded, [*CAR, "frame"], "left_anti")
-    return halves.join(isolated.groupBy(*_PAIR).agg(F.min("car_id").alias("car_id")), _PAIR, "left")
+    return halves.join(fits.groupBy(*_PAIR).agg(F.min("car_id").alias("car_id")), _PAIR, "left")
 
 
 def nearest_to_missing(track_log: DataFrame) -> DataFrame:

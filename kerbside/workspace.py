@@ -1,19 +1,23 @@
 """The shared folder for intermediate results, and how wide the jobs spread their work."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from kerbside.sources.storage import remove
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# How many narrow rows a task should hold at most, and how many make it worth using a further idle core.
+MAX_TASK_ROWS, MIN_TASK_ROWS = 500_000, 25_000
+
 # The snapshots made so far by each thread that is inside `passing_snapshots`.
 _passing: dict[int, list[str]] = {}
 
@@ -74,6 +78,16 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
+def deal(rows: DataFrame, keys: Sequence[Column | str], n_rows: int | None = None) -> DataFrame:
+    """Shuffle rows by `keys` into tasks of bounded size. They are counted first, unless `n_rows` bounds their number.
+
+    Spark sizes tasks by compressed bytes, so a task can get more narrow rows than it can hash or sort in memory.
+    """
+    n_rows = rows.count() if n_rows is None else n_rows
+    busy_cores = min(n_rows // MIN_TASK_ROWS + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(max(math.ceil(n_rows / MAX_TASK_ROWS), busy_cores), *keys)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a table scan out to all cores if it has too few splits; a large table is left where it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
