@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.operators.ordered import BLOCK, counter_block
 from kerbside.sources.tables import read_table, stream_table
 from kerbside.streaming.tables import UpsertTable
-from kerbside.workspace import materialize, passing_snapshots
+from kerbside.workspace import deal, materialize, passing_snapshots
 
 # Blocks are shorter than in a batch job, since one late row has its whole block redone.
 BLOCK_BITS = 9
@@ -69,7 +69,7 @@ class _History:
         """Store a batch, and return all rows of the blocks that it touches."""
         arrived = batch.where(F.col("frame").isNotNull()).select("*", self._block)
         stored = self.table.versions(batch_id, arrived.select(*BLOCK)).drop("batch")
-        self.table.write(stored.unionByName(arrived).distinct(), batch_id)
+        self.table.write(deal(stored.unionByName(arrived), BLOCK).distinct(), batch_id)
         return self.table.written_by(batch_id)
 
 

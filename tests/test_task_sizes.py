@@ -1,8 +1,14 @@
 """What a task holds must not grow with the tables, and rows must not be shuffled more often than needed."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
+
+from kerbside import workspace
 from kerbside.operators.overlaps import join_touching
-from kerbside.plans import overlaps, overlaps_sql
-from tests.support import assert_same_rows, box, sql_result, write_tables
+from kerbside.plans import live, live_sql, overlaps, overlaps_sql
+from tests.support import assert_same_rows, box, sql_result, video, write_tables
 
 
 def test_only_halves_and_isolated_cars_are_shuffled_by_tile(spark, tmp_path, monkeypatch):
@@ -23,3 +29,23 @@ def test_only_halves_and_isolated_cars_are_shuffled_by_tile(spark, tmp_path, mon
     assert_same_rows(result, sql_result(folder, overlaps_sql.SPLIT_BOX_CANDIDATES))
     assert_same_rows(result.select("video_id", "car_id"), [(1, 7), (2, None)])
     assert shuffled == [2, 1]
+
+
+@pytest.fixture
+def feed(tmp_path, monkeypatch) -> str:
+    """The tables of one long video of 3,000 rows that all come twice, with room for 200 rows in a task."""
+    monkeypatch.setattr(workspace, "MAX_TASK_ROWS", 200, raising=False)
+    rows = [box(1, 500 * step, 1, 0, 0, car_id=step // 10) for step in range(1, 3001)]
+    return write_tables(tmp_path / "in", track_log=rows * 2, videos=[video(1)], raw_files=[])
+
+
+def assert_written_by_small_tasks(folder: Path, n_rows: int) -> None:
+    sizes = [pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet")]
+    assert sum(sizes) == n_rows
+    assert max(sizes) <= 200
+
+
+def test_live_counters_take_in_a_backlog_in_small_tasks(spark, feed, tmp_path):
+    counters = live.frame_counters_stream(spark, feed, str(tmp_path))
+    assert_same_rows(counters, sql_result(feed, live_sql.FRAME_COUNTERS_STREAM))
+    assert_written_by_small_tasks(tmp_path / "live_counters/history", 3000)
