@@ -5,17 +5,18 @@ import itertools
 import os
 import re
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from kerbside.llm import ragged
-from kerbside.llm.words import WordMemo, Words, split_words, whole_texts
+from kerbside.llm.words import RecordMemo, Words, split_words, whole_texts
 
 # Token ids in binary columns and checksums: little-endian unsigned 32-bit integers.
 TOKEN = "<u4"
@@ -28,8 +29,8 @@ MAX_VOCABULARY_BYTES = 64 << 20
 _WORDS_PER_CALL = 1024
 
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_STOPS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"[{_LETTERS}]+[{_STOPS}]?")
+_MARKS = string.punctuation.replace("'", "")
+_PLAIN_WORD = f"^[{_LETTERS}]*[{re.escape(_MARKS)}]*$"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -73,41 +74,58 @@ def unit_splitter(tokenizer: Tokenizer) -> Callable[[pa.Array], Words]:
     return split_words if whole == list(itertools.chain(*parts)) else whole_texts
 
 
-def _encode_fully(tokenizer: Tokenizer, units: list[str]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(units, add_special_tokens=False)
-    return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
+def _portions(units: pa.Array) -> list[pa.Array]:
+    return [units.slice(start, _WORDS_PER_CALL) for start in range(0, len(units), _WORDS_PER_CALL)]
+
+
+def _lines(units: pa.Array) -> str:
+    return pc.binary_join(ragged.to_lists(units, np.array([0, len(units)])), "\n")[0].as_py()
+
+
+def _encode_fully(tokenizer: Tokenizer, units: pa.Array) -> pa.Array:
+    calls = (tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False) for some in _portions(units))
+    return pa.array([np.array(encoding.ids, TOKEN).tobytes() for call in calls for encoding in call], pa.binary())
 
 
 class _PlainWords:
-    """Hands words of Latin-1 letters, with at most one stop after them, straight to the library's model.
+    """Hands words of Latin-1 letters, with any punctuation after them, straight to the library's model.
 
     Two thirds of the library's time go into normalising and splitting, which for such words is a fixed spelling of
     each character. That holds for vocabularies that mark word ends; `applies` says whether a trial bore it out.
+    Words that differ only in case or in their punctuation have a piece in common, which the model gets once.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         word_end = getattr(tokenizer.model, "end_of_word_suffix", None)
-        self.applies = bool(word_end and tokenizer.normalizer and tokenizer.pre_tokenizer)
+        added = tokenizer.get_added_tokens_decoder().values()
+        hides_token = any(re.match(_PLAIN_WORD, token.content) for token in added)
+        self.applies = bool(word_end and tokenizer.normalizer and tokenizer.pre_tokenizer) and not hides_token
         if not self.applies:
             return
         self._bare = Tokenizer(tokenizer.model)
         self._bare.pre_tokenizer = WhitespaceSplit()
         self._ends_piece = np.zeros(tokenizer.get_vocab_size(), bool)
         self._ends_piece[[at for token, at in tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
-        self._spellings = {ord(" "): " "}
-        for character in _LETTERS + _STOPS:
+        self._spellings = {ord(" "): " ", ord("\n"): "\n"}
+        for character in _LETTERS + _MARKS:
             pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(character))
-            self._spellings[ord(character)] = " " * (character in _STOPS) + "".join(piece for piece, _ in pieces)
-        trial = [f"{letter}he{letter}{stop}" for letter in _LETTERS for stop in ("", *_STOPS)]
-        self.applies = list(self.encode(trial)) == _encode_fully(tokenizer, trial)
+            self._spellings[ord(character)] = "".join(piece for piece, _ in pieces)
+        self._encode_pieces = RecordMemo(self._encode_new_pieces)
+        words = [f"{letter}he{letter}{mark}" for letter in _LETTERS for mark in ("", *_MARKS)]
+        trial = pa.array([*words, *map("".join, itertools.product(("", "the"), _MARKS, _MARKS))])
+        self.applies = self.encode(trial).equals(_encode_fully(tokenizer, trial))
+
+    def _encode_new_pieces(self, pieces: pa.Array) -> pa.Array:
+        encodings = (self._bare.encode_batch_fast([_lines(some)])[0] for some in _portions(pieces))
+        ids = np.concatenate([np.array(encoding.ids, TOKEN) for encoding in encodings])
+        return ragged.to_binary(ids, np.append(0, np.flatnonzero(self._ends_piece[ids]) + 1))
 
-    def encode(self, words: list[str]) -> np.ndarray:
-        """The ids of each word, as bytes."""
-        (encoding,) = self._bare.encode_batch_fast([" ".join(words).translate(self._spellings)])
-        ids = np.array(encoding.ids, TOKEN)
-        piece_bounds = np.append(0, np.flatnonzero(self._ends_piece[ids]) + 1)
-        n_pieces = np.fromiter((1 + (word[-1] in _STOPS) for word in words), np.int64, len(words))
-        return ragged.to_binary(ids, piece_bounds[ragged.bounds_of(n_pieces)]).to_numpy(zero_copy_only=False)
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids of each of at least one word, as bytes."""
+        parted = pc.binary_join_element_wise(pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS), " ")
+        spelled = pc.split_pattern(pa.array([_lines(parted).translate(self._spellings)]), "\n").flatten()
+        pieces = split_words(spelled)
+        return ragged.to_binary(*pieces.join_records(self._encode_pieces(pieces.vocabulary)))
 
 
 class Encoder:
@@ -118,18 +136,18 @@ class Encoder:
         self._tokenizer = load_tokenizer(content)
         self._split = unit_splitter(self._tokenizer)
         self._plain = _PlainWords(self._tokenizer)
-        self._encode_units = WordMemo(self._encode)
+        self._encode_units = RecordMemo(self._encode)
 
-    def _encode(self, units: list[str]) -> Iterator[bytes]:
-        for some in itertools.batched(units, _WORDS_PER_CALL):
-            plain = list(filter(_PLAIN_WORD.fullmatch, some)) if self._plain.applies else []
-            known = dict(zip(plain, self._plain.encode(plain))) if plain else {}
-            others = [unit for unit in some if unit not in known]
-            known.update(zip(others, _encode_fully(self._tokenizer, others)))
-            yield from map(known.get, some)
+    def _encode(self, units: pa.Array) -> pa.Array:
+        if not self._plain.applies or not (is_plain := pc.match_substring_regex(units, _PLAIN_WORD)).true_count:
+            return _encode_fully(self._tokenizer, units)
+        others = _encode_fully(self._tokenizer, units.filter(pc.invert(is_plain)))
+        records = pa.concat_arrays([others, self._plain.encode(units.filter(is_plain))])
+        return records.take(pc.sort_indices(pc.sort_indices(is_plain)))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and their bounds."""
         units = self._split(texts)
-        ids, bounds = units.expand(self._encode_units(units.distinct()), TOKEN)
-        return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+        data, byte_bounds = units.join_records(self._encode_units(units.vocabulary.cast(pa.string())))
+        bounds = byte_bounds // TOKEN_BYTES
+        return np.insert(data.view(TOKEN), bounds[1:], self._end_id), bounds + np.arange(len(bounds))

@@ -16,6 +16,7 @@ ALPHANUMERIC = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for by
 
 MAX_REMEMBERED_WORDS = 1_500_000
 MAX_REMEMBERED_LENGTH = 40
+MEMO_SLOT_BITS = 22
 
 
 class Words(NamedTuple):
@@ -36,8 +37,13 @@ class Words(NamedTuple):
 
     def expand(self, records: list[bytes], dtype: str) -> tuple[np.ndarray, np.ndarray]:
         """Replace each word by the values in its vocabulary entry's record; return them and each text's bounds."""
-        data, byte_bounds = ragged.from_binary(pa.array(records, pa.large_binary()).take(self.ids))
-        return data.view(dtype), byte_bounds[self.bounds] // np.dtype(dtype).itemsize
+        data, byte_bounds = self.join_records(pa.array(records, pa.large_binary()))
+        return data.view(dtype), byte_bounds // np.dtype(dtype).itemsize
+
+    def join_records(self, records: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Replace each word by the bytes of its vocabulary entry's record; return them and each text's bounds."""
+        data, byte_bounds = ragged.from_binary(records.cast(pa.large_binary()).take(self.ids))
+        return data, byte_bounds[self.bounds]
 
 
 def from_lists(pieces: pa.Array) -> Words:
@@ -79,3 +85,53 @@ class WordMemo:
             self._known, fresh = {}, range(min(len(words), self._capacity))
         self._known.update((words[at], answers[at]) for at in fresh if len(words[at]) <= MAX_REMEMBERED_LENGTH)
         return answers
+
+
+def _end_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of the length and the first and last eight bytes of each word."""
+    data, bounds = ragged.from_binary(words)
+    octets = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    lengths = np.diff(bounds).astype(np.uint64)
+    beyond = 64 - 8 * np.minimum(lengths, 8)
+    heads, tails = (octets[starts] << beyond for starts in (bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - 8)))
+    return ragged.scramble(ragged.scramble(heads) + tails + lengths)
+
+
+class RecordMemo:
+    """`WordMemo` from an Arrow array of words to one of bytes, without a Python object for every word.
+
+    A word's hash leads to one remembered word, which is then compared with it. Words with the same hash displace each
+    other, which costs time but never gives a wrong answer.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = MAX_REMEMBERED_WORDS):
+        self._compute, self._capacity = compute, capacity
+        self._forget()
+
+    def _forget(self) -> None:
+        # The empty string is no word and always has the first entry, without bytes. Unused slots lead there too.
+        self._entries = np.zeros(1 << MEMO_SLOT_BITS, np.int32)
+        self._words, self._records = pa.array([""]), pa.array([b""])
+
+    def _remember(self, words: pa.Array, records: pa.Array, slots: np.ndarray) -> None:
+        room = self._capacity + 1 - len(self._words)
+        kept = np.flatnonzero(pc.utf8_length(words).to_numpy() <= MAX_REMEMBERED_LENGTH)[:room]
+        self._entries[slots[kept]] = len(self._words) + np.arange(len(kept))
+        self._words = pa.concat_arrays([self._words, words.take(kept)])
+        self._records = pa.concat_arrays([self._records, records.take(kept)])
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        slots = (_end_hashes(words) >> 64 - MEMO_SLOT_BITS).astype(np.intp)
+        entries = np.where(pc.binary_length(words).to_numpy() > 0, self._entries[slots], 0)
+        answers, is_fresh = self._records.take(entries), pc.not_equal(self._words.take(entries), words)
+        if not is_fresh.true_count:
+            return answers
+        fresh = words.filter(is_fresh)
+        computed = self._compute(fresh)
+        answers = pc.replace_with_mask(answers, is_fresh, computed)
+        if len(self._words) - 1 + len(fresh) > self._capacity:
+            self._forget()
+            self._remember(words, answers, slots)
+        else:
+            self._remember(fresh, computed, slots[is_fresh.to_numpy(zero_copy_only=False)])
+        return answers

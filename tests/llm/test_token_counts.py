@@ -1,5 +1,6 @@
 import json
 import runpy
+import string
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from kerbside.llm import vocabularies, words
 from kerbside.llm.token_counts import COUNTERS, TokenCounter, count_merged, count_tokens
 from kerbside.llm.vocabularies import RANK_FILE_PATTERN, Encoder, load_ranks, vocabulary_path
 from kerbside.llm.words import WordMemo
@@ -88,6 +90,42 @@ def test_a_full_memo_forgets_words_but_still_answers():
     assert asked == ["a", "bb", "ccc", "d", "a"]
 
 
+def test_a_memo_of_records_tells_words_with_one_hash_apart_and_answers_when_full():
+    asked, twins = [], ["12345678-a-12345678", "12345678-b-12345678"]
+    memo = words.RecordMemo(lambda fresh: asked.extend(fresh.to_pylist()) or fresh.cast(pa.binary()), capacity=3)
+    for some in (["a", "é"], ["é", "ccc", "d"], ["a", "d"], [], twins[:1], twins[1:], ["x" * 41], ["x" * 41]):
+        assert memo(pa.array(some, pa.string())).to_pylist() == [word.encode() for word in some]
+    assert asked == ["a", "é", "ccc", "d", "a", *twins, "x" * 41, "x" * 41]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(text=st.text("aAsStTéÉßÿ    " + string.punctuation, max_size=40))
+def test_words_with_any_punctuation_get_the_ids_of_the_library(vocabulary, text):
+    name, _, encoder = vocabulary
+    assert encoder(pa.array([text]))[0].tolist() == [*plain.token_ids(text, name), 7]
+
+
+def test_ids_stay_right_when_all_words_and_the_gaps_between_blanks_share_their_slots(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(words, "MEMO_SLOT_BITS", 1)
+    encoder = Encoder(7, Path(tokenizer_path).read_bytes())
+    for text in (" Two  blanks, then ... one ", "  ", "one  more  7", "") * 2:
+        assert encoder(pa.array([text]))[0].tolist() == [*plain.token_ids(text), 7]
+
+
+def test_a_word_is_merged_once_whatever_its_case_and_punctuation(tokenizer_path, monkeypatch):
+    encoder, asked = Encoder(7, Path(tokenizer_path).read_bytes()), []
+    text, encode = "kerb Kerb, KERB?! kerb, lane?!", vocabularies.Tokenizer.encode_batch_fast
+    expected = [*plain.token_ids(text), 7]
+
+    def noting(tokenizer, texts, **options):
+        asked.extend(" ".join(texts).split())
+        return encode(tokenizer, texts, **options)
+
+    monkeypatch.setattr(vocabularies.Tokenizer, "encode_batch_fast", noting)
+    assert encoder(pa.array([text]))[0].tolist() == expected
+    assert sorted(word for word in asked if word[0].isalpha()) == ["kerb", "lane"]
+
+
 def test_odd_tables(case, tokenizer_path):
     docs, texts = case
     expected = [(doc_id, len(text.encode()), len(plain.token_ids(text))) for doc_id, text in texts.items()]
