@@ -49,3 +49,9 @@ def test_live_counters_take_in_a_backlog_in_small_tasks(spark, feed, tmp_path):
     counters = live.frame_counters_stream(spark, feed, str(tmp_path))
     assert_same_rows(counters, sql_result(feed, live_sql.FRAME_COUNTERS_STREAM))
     assert_written_by_small_tasks(tmp_path / "live_counters/history", 3000)
+
+
+def test_the_car_index_takes_in_a_backlog_in_small_tasks(spark, feed, tmp_path):
+    index = live.car_index_stream_upsert(spark, feed, str(tmp_path))
+    assert_same_rows(index, sql_result(feed, live_sql.CAR_INDEX_STREAM_UPSERT))
+    assert_written_by_small_tasks(tmp_path / "live_car_index/history", 2991)
