@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.sql import register_functions
 from kerbside.operators import search
 from kerbside.operators.catalog import flatten_metadata
-from kerbside.operators.joins import lookup
+from kerbside.operators.joins import join_groups, lookup
 from kerbside.operators.traffic import archive_contents, describe_videos
 from kerbside.sources import archive
 from kerbside.sources.named_files import stays_inside
@@ -72,10 +72,11 @@ def track_log_export(spark: SparkSession, data_dir: str, output_dir: str | None
     track_log, videos = read_tables(spark, data_dir, "track_log", "videos")
     complete, incomplete = archive.split_complete_rows(track_log, videos)
     paths = archive.log_paths(videos)
-    lines = materialize(archive.export_lines(complete)).join(paths, "video_id")
+    logged = materialize(paths.join(track_log.select("video_id").distinct(), "video_id"))
+    lines = join_groups(materialize(archive.export_lines(complete)), logged, ["video_id"])
     write_table(incomplete, f"{folder}/quarantine/track_rows")
     write_table(paths.where(~stays_inside(F.col("file_path"))), f"{folder}/quarantine/video_paths")
-    archive.publish_logs(lines, paths.join(track_log.select("video_id").distinct(), "video_id"), folder)
+    archive.publish_logs(lines, logged, folder)
     return lines.select("video_id", "line_no", "file_path", "line_text")
 
 

@@ -6,16 +6,18 @@ files under a hidden name and moves them into place. A lost or repeated task lea
 """
 
 import itertools
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.sources.task_files import TaskFolder, folder_uri
-from kerbside.workspace import task_count
+from kerbside.operators.joins import lookup
+from kerbside.sources.task_files import TaskFolder, folder_uri, is_mounted
+from kerbside.workspace import materialize, task_count
 
 # A log is sorted and joined in blocks of 2 ** LOG_BLOCK_BITS frames or lines.
 LOG_BLOCK_BITS = 12
@@ -61,12 +63,56 @@ def write_named_files(pieces: DataFrame, root: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def _write_pieces(root_uri: str, mark: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each text at its `start` in the draft of its file. A text without a start is a whole file."""
+    folder = TaskFolder(root_uri)
+    for batch in batches:
+        for path, start, text in zip(batch["file_path"].to_pylist(), batch["start"].to_pylist(), batch["text"]):
+            if start is None:
+                with folder.replacing(path) as stream:
+                    stream.write(text.as_buffer())
+            else:
+                folder.write_into_draft(path, mark, start, text.as_buffer())
+        yield batch.select(["file_path"])
+
+
+def _for_each_file(files: DataFrame, root_uri: str, action: Callable[[TaskFolder, str, int], None]) -> None:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = TaskFolder(root_uri)
+        for batch in batches:
+            for path, size in zip(batch["file_path"].to_pylist(), batch["size"].to_pylist()):
+                action(folder, path, size)
+            yield batch
+
+    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+    dealt.mapInArrow(run, files.schema).write.format("noop").mode("append").save()
+
+
+def _write_side_by_side(pieces: DataFrame, root_uri: str) -> None:
+    """Have every task write its own pieces straight to their places in the files. Only their lengths meet."""
+    stored = materialize(pieces.select("file_path", "block", F.monotonically_increasing_id().alias("piece"), "text"))
+    whole = Window.partitionBy("file_path")
+    end = F.sum("length").over(whole.orderBy("block", "piece").rowsBetween(Window.unboundedPreceding, 0))
+    measures = {"start": end - F.col("length"), "size": F.sum("length").over(whole), "pieces": F.count("*").over(whole)}
+    lengths = stored.withColumn("length", F.octet_length("text")).drop("text")
+    places = materialize(lengths.withColumns(measures).where(F.col("pieces") > 1))
+
+    drafts, has_drafts, mark = places.select("file_path", "size").distinct(), not places.isEmpty(), uuid.uuid4().hex
+    if has_drafts:
+        _for_each_file(drafts, root_uri, lambda folder, path, size: folder.begin_draft(path, mark))
+    placed = stored.join(lookup(places.select("piece", "start")), "piece", "left").select("file_path", "start", "text")
+    written = placed.mapInArrow(partial(_write_pieces, root_uri, mark), "file_path string")
+    written.write.format("noop").mode("append").save()
+    if has_drafts:
+        _for_each_file(drafts, root_uri, lambda folder, path, size: folder.finish_draft(path, mark, size))
+
+
 def write_logs(lines: DataFrame, root: str) -> None:
     """Write ordered logs under `root`, each as one file in place of that of the same name. Others are left alone.
 
     `lines` has `file_path`, a frame or line number as `position`, an `offset` among equal positions, and `line`.
-    A null line adds nothing, but has its file written. All tasks sort and join the blocks of a log; the one task
-    that writes the file only copies their finished text.
+    A null line adds nothing, but has its file written. All tasks sort and join the blocks of a log, and in a mounted
+    folder they also write them. Other stores take a file only from front to back, so there one task copies its text.
     """
     pieces = lines.select(
         "file_path",
@@ -78,4 +124,8 @@ def write_logs(lines: DataFrame, root: str) -> None:
     blocks = _by_file(pieces, ["position", "offset"], "block").mapInArrow(
         lambda batches: (_join_runs(batch, ["file_path", "block"]) for batch in batches), pieces.schema.toNullable()
     )
-    write_named_files(blocks, root)
+    root_uri = folder_uri(lines.sparkSession, root)
+    if is_mounted(root_uri):
+        _write_side_by_side(blocks, root_uri)
+    else:
+        write_named_files(blocks, root)

@@ -18,6 +18,11 @@ def folder_uri(spark: SparkSession, folder: str) -> str:
     return quote(qualified(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
 
 
+def is_mounted(uri: str) -> bool:
+    """Whether a folder lies in an ordinary file system, where several tasks can write different parts of a file."""
+    return uri.startswith("file:")
+
+
 class TaskFolder:
     """A folder as seen from inside a task. Paths are relative to it and may not leave it."""
 
@@ -29,6 +34,10 @@ class TaskFolder:
             raise ValueError(f"{path!r} would leave the output folder")
         return posixpath.join(self._root, path.lstrip("/"))
 
+    def _draft(self, path: str, mark: str) -> str:
+        target = self._resolve(path)
+        return posixpath.join(posixpath.dirname(target), f".{posixpath.basename(target)}.{mark}.draft")
+
     def names_in(self, path: str) -> list[str]:
         """The names of the files in a subfolder; none if it is missing."""
         files = self._store.get_file_info(fs.FileSelector(self._resolve(path), allow_not_found=True))
@@ -47,3 +56,23 @@ class TaskFolder:
         with self._store.open_output_stream(draft) as stream:
             yield stream
         self._store.move(draft, target)
+
+    def begin_draft(self, path: str, mark: str) -> None:
+        """In a mounted folder, make the hidden draft of a file that tasks with the same `mark` write together."""
+        draft = self._draft(path, mark)
+        self._store.create_dir(posixpath.dirname(draft))
+        self._store.open_append_stream(draft).close()
+
+    def write_into_draft(self, path: str, mark: str, start: int, data: pa.Buffer) -> None:
+        """Put bytes at their place in such a draft. Doing so again changes nothing."""
+        with open(self._draft(path, mark), "r+b") as stream:
+            stream.seek(start)
+            stream.write(data)
+
+    def finish_draft(self, path: str, mark: str, size: int) -> None:
+        """Move the draft, which must have this `size`, into place, unless an earlier attempt has done so."""
+        draft, target = self._draft(path, mark), self._resolve(path)
+        if self._store.get_file_info(draft).size == size:
+            self._store.move(draft, target)
+        elif self._store.get_file_info(target).size != size:
+            raise OSError(f"the draft of {path!r} is missing or incomplete")

@@ -4,11 +4,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside import workspace
+from kerbside.operators import joins
 from kerbside.operators.overlaps import join_touching
-from kerbside.plans import live, live_sql, overlaps, overlaps_sql
-from tests.support import assert_same_rows, box, sql_result, video, write_tables
+from kerbside.plans import archive, live, live_sql, overlaps, overlaps_sql
+from kerbside.sources import named_files
+from kerbside.sources.task_files import TaskFolder
+from tests.support import assert_same_rows, box, records, sql_result, text_lines, video, write_tables
 
 
 def test_only_halves_and_isolated_cars_are_shuffled_by_tile(spark, tmp_path, monkeypatch):
@@ -55,3 +59,47 @@ def test_the_car_index_takes_in_a_backlog_in_small_tasks(spark, feed, tmp_path):
     index = live.car_index_stream_upsert(spark, feed, str(tmp_path))
     assert_same_rows(index, sql_result(feed, live_sql.CAR_INDEX_STREAM_UPSERT))
     assert_written_by_small_tasks(tmp_path / "live_car_index/history", 2991)
+
+
+def test_the_lines_of_a_long_video_do_not_meet_in_one_task(spark, feed, monkeypatch, setting):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    tasks = records(archive.track_log_export(spark, feed).groupBy(F.spark_partition_id().alias("task")).count())
+    assert sum(task.count for task in tasks) == 3000
+    assert max(task.count for task in tasks) < 1000
+
+
+def numbered_lines(spark, count: int):
+    columns = ("'out.log' AS file_path", "id AS position", "0 AS offset", "concat('é', id) AS line")
+    return spark.range(count).selectExpr(*columns)
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_long_log_has_a_single_writer_only_where_the_store_demands_it(spark, tmp_path, monkeypatch, setting, mounted):
+    write_whole, single_writers = named_files.write_named_files, []
+    monkeypatch.setattr(named_files, "write_named_files", lambda *given: single_writers.append(write_whole(*given)))
+    if not mounted:
+        monkeypatch.setattr(named_files, "is_mounted", lambda uri: False)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    for count in (50_000, 20_000):
+        named_files.write_logs(numbered_lines(spark, count), str(tmp_path))
+        (log,) = tmp_path.iterdir()
+        assert text_lines(log) == [f"é{number}" for number in range(count)]
+    assert bool(single_writers) != mounted
+
+
+def test_a_shared_draft_bears_repeated_tasks_and_replaces_the_old_file_only_when_whole(tmp_path):
+    folder, log = TaskFolder(tmp_path.as_uri()), tmp_path / "out.log"
+    log.write_text("old\n")
+    folder.begin_draft("out.log", "run")
+    folder.write_into_draft("out.log", "run", 0, b"one\n")
+    folder.begin_draft("out.log", "run")
+    with pytest.raises(OSError, match="incomplete"):
+        folder.finish_draft("out.log", "run", 8)
+    for _ in range(2):
+        folder.write_into_draft("out.log", "run", 4, b"two\n")
+    assert log.read_text() == "old\n"
+    for _ in range(2):
+        folder.finish_draft("out.log", "run", 8)
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"out.log": "one\ntwo\n"}
