@@ -91,7 +91,7 @@ def archive_add_videos(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_folder(spark, output_dir)
     track_log, raw_files, videos = read_tables(spark, data_dir, "track_log", "raw_files", "videos")
     add_to_table(videos, folder, "videos")
-    add_to_table(track_log.distinct(), folder, "track_log")
+    add_to_table(archive.distinct_rows(track_log), folder, "track_log")
 
     logs = archive.stored_logs(raw_files)
     ids = videos.groupBy("video_name").agg(F.min("video_id").alias("video_id"))
@@ -101,7 +101,7 @@ def archive_add_videos(spark: SparkSession, data_dir: str, output_dir: str | Non
     lacking = materialize(missing_from(known, table_path(folder, "track_log"), ["video_id"]))
     rows, bad = archive.sort_out_lines(archive.log_lines(spread(logs).join(lookup(lacking), "video_name")))
     add_missing(bad, f"{folder}/quarantine/track_lines", ["file_path"])
-    add_to_table(rows.distinct().withColumn("received_at", F.current_timestamp()), folder, "track_log")
+    add_to_table(archive.distinct_rows(rows).withColumn("received_at", F.current_timestamp()), folder, "track_log")
 
     first_held = track_log.select("video_id", F.lit(False).alias("added")).distinct()
     held = archive_contents(read_table(spark, folder, "track_log")).join(first_held, "video_id", "left")

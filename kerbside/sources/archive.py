@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.text import all_lines, is_blank
 from kerbside.operators.joins import with_video
-from kerbside.operators.ordered import counter_block, number_rows
+from kerbside.operators.ordered import BLOCK, counter_block, number_rows
 from kerbside.operators.search import video_view
 from kerbside.sources.logs import TRACK_LOG, TRACK_LOG_FIELDS, parse_track_lines, track_log_line
 from kerbside.sources.named_files import stays_inside, write_logs
 from kerbside.sources.sinks import write_table, write_video_table
-from kerbside.workspace import materialize
+from kerbside.workspace import deal, materialize
 
 ARCHIVE_ROOT = "/videos/"
 LOG_PATH = r"\A/videos/([^/]+)/out\.log\z"
@@ -74,11 +74,16 @@ def open_video(spark: SparkSession, table_folder: str, video_name: str) -> DataF
     return spark.table(view)
 
 
+def distinct_rows(track_rows: DataFrame) -> DataFrame:
+    """Track rows without repeats. Each task takes a bounded number of rows, in whole blocks of frames."""
+    return deal(track_rows.withColumn("block", counter_block("frame")), BLOCK).distinct().drop("block")
+
+
 def split_complete_rows(track_log: DataFrame, videos: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct rows of known videos: those that have all twelve values, and those that do not."""
     known = with_video(track_log, videos).select("video_id", *TRACK_LOG_FIELDS)
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in TRACK_LOG_FIELDS))
-    return known.where(complete).distinct(), known.where(~complete).distinct()
+    return distinct_rows(known.where(complete)), distinct_rows(known.where(~complete))
 
 
 def log_paths(videos: DataFrame) -> DataFrame:

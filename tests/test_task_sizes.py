@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbside import workspace
 from kerbside.operators import joins
 from kerbside.operators.overlaps import join_touching
-from kerbside.plans import archive, live, live_sql, overlaps, overlaps_sql
+from kerbside.plans import archive, archive_sql, live, live_sql, overlaps, overlaps_sql
 from kerbside.sources import named_files
 from kerbside.sources.task_files import TaskFolder
 from tests.support import assert_same_rows, box, records, sql_result, text_lines, video, write_tables
@@ -103,3 +103,9 @@ def test_a_shared_draft_bears_repeated_tasks_and_replaces_the_old_file_only_when
     for _ in range(2):
         folder.finish_draft("out.log", "run", 8)
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"out.log": "one\ntwo\n"}
+
+
+def test_the_archive_is_copied_in_small_tasks(spark, feed, tmp_path):
+    contents = archive.archive_add_videos(spark, feed, str(tmp_path))
+    assert_same_rows(contents, sql_result(feed, archive_sql.ARCHIVE_ADD_VIDEOS))
+    assert_written_by_small_tasks(tmp_path / "track_log.parquet", 3000)
