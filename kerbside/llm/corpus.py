@@ -17,10 +17,14 @@ from kerbside.workspace import snapshot, spread
 # Python sees about this much text at a time, or one longer text.
 SLICE_BYTES = 3 << 20
 
+# Spark ends a batch with the row that takes it past this size, so that nearly every batch is a single slice.
+BATCH_BYTES = SLICE_BYTES * 15 // 16
+
 # When work is divided, even an empty text counts as this many bytes.
 ROW_BYTES = 64
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def finish_step(rows: DataFrame) -> DataFrame:
@@ -59,10 +63,19 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
         yield from (batch[start:end] for start, end in itertools.pairwise([0, *cuts, len(batch)]))
+        # Workers outlive their tasks, and Arrow would keep what it has freed from all other users of their memory.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply `function` to bounded slices of the rows, where they lie."""
+    """Apply `function` to bounded slices of the rows, where they lie.
+
+    A slice keeps its whole batch in memory, both in the JVM and in Python. So a session that names no size for Arrow
+    batches is given `BATCH_BYTES`, and keeps it, as the rows are only computed later.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, BATCH_BYTES)
     return spread(rows).mapInArrow(lambda batches: map(function, slices(batches)), schema)
 
 

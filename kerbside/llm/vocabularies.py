@@ -6,6 +6,7 @@ import os
 import re
 import string
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -87,6 +88,12 @@ def _encode_fully(tokenizer: Tokenizer, units: pa.Array) -> pa.Array:
     return pa.array([np.array(encoding.ids, TOKEN).tobytes() for call in calls for encoding in call], pa.binary())
 
 
+def _encode_pieces(bare: Tokenizer, ends_piece: np.ndarray, pieces: pa.Array) -> pa.Array:
+    encodings = (bare.encode_batch_fast([_lines(some)])[0] for some in _portions(pieces))
+    ids = np.concatenate([np.array(encoding.ids, TOKEN) for encoding in encodings])
+    return ragged.to_binary(ids, np.append(0, np.flatnonzero(ends_piece[ids]) + 1))
+
+
 class _PlainWords:
     """Hands words of Latin-1 letters, with any punctuation after them, straight to the library's model.
 
@@ -102,24 +109,19 @@ class _PlainWords:
         self.applies = bool(word_end and tokenizer.normalizer and tokenizer.pre_tokenizer) and not hides_token
         if not self.applies:
             return
-        self._bare = Tokenizer(tokenizer.model)
-        self._bare.pre_tokenizer = WhitespaceSplit()
-        self._ends_piece = np.zeros(tokenizer.get_vocab_size(), bool)
-        self._ends_piece[[at for token, at in tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
+        bare = Tokenizer(tokenizer.model)
+        bare.pre_tokenizer = WhitespaceSplit()
+        ends_piece = np.zeros(tokenizer.get_vocab_size(), bool)
+        ends_piece[[at for token, at in tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
         self._spellings = {ord(" "): " ", ord("\n"): "\n"}
         for character in _LETTERS + _MARKS:
             pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(character))
             self._spellings[ord(character)] = "".join(piece for piece, _ in pieces)
-        self._encode_pieces = RecordMemo(self._encode_new_pieces)
+        self._encode_pieces = RecordMemo(partial(_encode_pieces, bare, ends_piece))
         words = [f"{letter}he{letter}{mark}" for letter in _LETTERS for mark in ("", *_MARKS)]
         trial = pa.array([*words, *map("".join, itertools.product(("", "the"), _MARKS, _MARKS))])
         self.applies = self.encode(trial).equals(_encode_fully(tokenizer, trial))
 
-    def _encode_new_pieces(self, pieces: pa.Array) -> pa.Array:
-        encodings = (self._bare.encode_batch_fast([_lines(some)])[0] for some in _portions(pieces))
-        ids = np.concatenate([np.array(encoding.ids, TOKEN) for encoding in encodings])
-        return ragged.to_binary(ids, np.append(0, np.flatnonzero(self._ends_piece[ids]) + 1))
-
     def encode(self, words: pa.Array) -> pa.Array:
         """The ids of each of at least one word, as bytes."""
         parted = pc.binary_join_element_wise(pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS), " ")
@@ -128,22 +130,23 @@ class _PlainWords:
         return ragged.to_binary(*pieces.join_records(self._encode_pieces(pieces.vocabulary)))
 
 
+def _encode_units(tokenizer: Tokenizer, plain: _PlainWords, units: pa.Array) -> pa.Array:
+    if not plain.applies or not (is_plain := pc.match_substring_regex(units, _PLAIN_WORD)).true_count:
+        return _encode_fully(tokenizer, units)
+    others = _encode_fully(tokenizer, units.filter(pc.invert(is_plain)))
+    records = pa.concat_arrays([others, plain.encode(units.filter(is_plain))])
+    return records.take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+
 class Encoder:
     """The ids that the `tokenizers` library gives a text without special tokens, followed by `end_id`."""
 
     def __init__(self, end_id: int, content: bytes):
         self._end_id = end_id
-        self._tokenizer = load_tokenizer(content)
-        self._split = unit_splitter(self._tokenizer)
-        self._plain = _PlainWords(self._tokenizer)
-        self._encode_units = RecordMemo(self._encode)
-
-    def _encode(self, units: pa.Array) -> pa.Array:
-        if not self._plain.applies or not (is_plain := pc.match_substring_regex(units, _PLAIN_WORD)).true_count:
-            return _encode_fully(self._tokenizer, units)
-        others = _encode_fully(self._tokenizer, units.filter(pc.invert(is_plain)))
-        records = pa.concat_arrays([others, self._plain.encode(units.filter(is_plain))])
-        return records.take(pc.sort_indices(pc.sort_indices(is_plain)))
+        tokenizer = load_tokenizer(content)
+        self._split = unit_splitter(tokenizer)
+        # No memo refers back to its owner, so all are freed as soon as a worker drops the encoder for the next stage.
+        self._encode_units = RecordMemo(partial(_encode_units, tokenizer, _PlainWords(tokenizer)))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and their bounds."""

@@ -18,6 +18,9 @@ MAX_REMEMBERED_WORDS = 1_500_000
 MAX_REMEMBERED_LENGTH = 40
 MEMO_SLOT_BITS = 22
 
+# The room that a `RecordMemo` has for its words, and again for their records.
+MEMO_BYTES = 24 << 20
+
 
 class Words(NamedTuple):
     """The words of several texts: text i has the entries `ids[bounds[i]:bounds[i + 1]]` of `vocabulary`."""
@@ -97,28 +100,62 @@ def _end_hashes(words: pa.Array) -> np.ndarray:
     return ragged.scramble(ragged.scramble(heads) + tails + lengths)
 
 
+class _Shelf:
+    """A bounded row of strings that grows in place. The first is the empty string."""
+
+    def __init__(self, kind: pa.DataType, capacity: int):
+        self._kind, self.count = kind, 1
+        self._data, self._bounds = np.empty(MEMO_BYTES, np.uint8), np.zeros(capacity + 2, np.int32)
+
+    def clear(self) -> None:
+        """Keep only the empty string."""
+        self.count = 1
+
+    def room_for(self, strings: pa.Array) -> int:
+        """How many of the strings, from the first on, can still be added."""
+        ends = ragged.from_binary(strings)[1][1 : len(self._bounds) - self.count]
+        return int(np.searchsorted(ends, len(self._data) - self._bounds[self.count], "right"))
+
+    def add(self, strings: pa.Array) -> None:
+        """Append strings that there is room for."""
+        (data, bounds), used = ragged.from_binary(strings), self._bounds[self.count]
+        self._data[used : used + len(data)] = data
+        self._bounds[self.count : self.count + len(bounds)] = used + bounds
+        self.count += len(strings)
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        """Copies of the strings at these places."""
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(self._kind, self.count, buffers).take(entries)
+
+
 class RecordMemo:
     """`WordMemo` from an Arrow array of words to one of bytes, without a Python object for every word.
 
     A word's hash leads to one remembered word, which is then compared with it. Words with the same hash displace each
-    other, which costs time but never gives a wrong answer.
+    other, which costs time but never gives a wrong answer. The memo is full at `capacity` words or at `MEMO_BYTES`.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = MAX_REMEMBERED_WORDS):
-        self._compute, self._capacity = compute, capacity
-        self._forget()
-
-    def _forget(self) -> None:
+        self._compute = compute
         # The empty string is no word and always has the first entry, without bytes. Unused slots lead there too.
         self._entries = np.zeros(1 << MEMO_SLOT_BITS, np.int32)
-        self._words, self._records = pa.array([""]), pa.array([b""])
+        self._words, self._records = _Shelf(pa.string(), capacity), _Shelf(pa.binary(), capacity)
 
-    def _remember(self, words: pa.Array, records: pa.Array, slots: np.ndarray) -> None:
-        room = self._capacity + 1 - len(self._words)
-        kept = np.flatnonzero(pc.utf8_length(words).to_numpy() <= MAX_REMEMBERED_LENGTH)[:room]
-        self._entries[slots[kept]] = len(self._words) + np.arange(len(kept))
-        self._words = pa.concat_arrays([self._words, words.take(kept)])
-        self._records = pa.concat_arrays([self._records, records.take(kept)])
+    def _forget(self) -> None:
+        self._entries.fill(0)
+        self._words.clear()
+        self._records.clear()
+
+    def _remember(self, words: pa.Array, records: pa.Array, slots: np.ndarray) -> bool:
+        """Keep as many of the short words as there is room for, and say whether that was all of them."""
+        short = np.flatnonzero(pc.utf8_length(words).to_numpy() <= MAX_REMEMBERED_LENGTH)
+        words, records = words.take(short), records.take(short)
+        room = min(self._words.room_for(words), self._records.room_for(records))
+        self._entries[slots[short[:room]]] = self._words.count + np.arange(room)
+        self._words.add(words[:room])
+        self._records.add(records[:room])
+        return room == len(short)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         slots = (_end_hashes(words) >> 64 - MEMO_SLOT_BITS).astype(np.intp)
@@ -129,9 +166,7 @@ class RecordMemo:
         fresh = words.filter(is_fresh)
         computed = self._compute(fresh)
         answers = pc.replace_with_mask(answers, is_fresh, computed)
-        if len(self._words) - 1 + len(fresh) > self._capacity:
+        if not self._remember(fresh, computed, slots[is_fresh.to_numpy(zero_copy_only=False)]):
             self._forget()
             self._remember(words, answers, slots)
-        else:
-            self._remember(fresh, computed, slots[is_fresh.to_numpy(zero_copy_only=False)])
         return answers
