Shuffle fewer and narrower rows in split_box_candidates

Symptom: split_box_candidates wrote and read 500 MB of shuffle for a track log of 49 MB.
Evidence: Much of it was redundant: halves and cars travelled once per tile (143 MB), the halves again to collect their car (42 MB), and points carried a centre beside the corners it comes from (113 MB).
Fix: Shuffle each fact once: deal by frame and make the tile copies inside the task, attach the car in that same join, derive centres after the shuffle, and pick the cars to follow from frame spans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1098 -> 1035 s, shuffle 5.79 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.82 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 5547 -> 4762 s, shuffle 39.77 -> 26.47 GB, spill 13.69 -> 10.04 GB, read 11.00 -> 10.84 GB, longest task 85 -> 74 s, peak JVM execution memory of a task 1577 -> 1812 MB; with hot keys, at 1 GB of input CPU 1400 -> 1046 s, shuffle 5.93 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.24 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -3,6 +3,8 @@
 A car's points are its rows with all four corners, one per frame: that with the lowest `obj_id`.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,8 @@ from kerbside.functions.vehicles import HEAVY_CLASSES, box_area, exit_edge, has_
 from kerbside.operators.folds import Rule, fold_series, stepwise_rule
 from kerbside.operators.joins import join_groups, lookup, with_video
 from kerbside.operators.kinematics import TRACE_SPACING, blend_velocity, steadied_area
-from kerbside.operators.ordered import FRAME, first_per
-from kerbside.workspace import deal, materialize
+from kerbside.operators.ordered import FRAME, TASK, deal_frames, first_per
+from kerbside.workspace import materialize, tasks_for
 
 CAR = ["video_id", "car_id"]
 GALLERY_TILE_PIXELS = 80
@@ -46,9 +48,15 @@ def pixel_centre() -> list[Column]:
     return [F.floor(value).cast("int").alias(name) for name, value in zip("xy", Edges.of().box())]
 
 
-def _fold_points(track_log: DataFrame, rule: Rule, *columns: Column | str, **measures: tuple[str, str]) -> DataFrame:
+def _fold_points(
+    track_log: DataFrame,
+    rule: Rule,
+    *columns: Column | str,
+    derived: Sequence[Column] = (),
+    **measures: tuple[str, str],
+) -> DataFrame:
     rows = car_rows(track_log).select(*CAR, "frame", "obj_id", *columns)
-    return fold_series(rows, CAR, ["frame"], rule, prefer="obj_id", measures=measures).drop("obj_id")
+    return fold_series(rows, CAR, ["frame"], rule, prefer="obj_id", measures=measures, derived=derived).drop("obj_id")
 
 
 def _begin_trace(x, y):
@@ -121,17 +129,37 @@ def traces(track_log: DataFrame) -> DataFrame:
 
 def velocities(track_log: DataFrame, *columns: str) -> DataFrame:
     """Each point with `columns` and the smoothed velocity; `run_no` goes up after every skipped frame."""
-    smoothed = _fold_points(track_log, SMOOTHING, *columns, *exact_centre(), run_no=("sum", "after_gap"))
+    # Where the corners are shuffled anyway, the centre need not be.
+    shuffled, derived = ([], exact_centre()) if set(CORNERS) <= set(columns) else (exact_centre(), [])
+    smoothed = _fold_points(track_log, SMOOTHING, *columns, *shuffled, derived=derived, run_no=("sum", "after_gap"))
     return smoothed.select(*CAR, "frame", *columns, "vx", "vy", "run_no")
 
 
+def _spans(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each group's first and last frame in every `stretch` of 64 frames."""
+    stretches = rows.groupBy(*keys, word_of("frame").alias("stretch"))
+    return stretches.agg(F.min("frame").alias("first_frame"), F.max("frame").alias("last_frame"))
+
+
+def _cars_around(track_log: DataFrame, frames: DataFrame) -> DataFrame:
+    """All cars in these frames, and those few that just miss them. Spans are joined, so no point is shuffled."""
+    seen, asked = _spans(car_rows(track_log), *CAR), lookup(materialize(_spans(frames, "video_id")))
+    spans = seen.alias("seen").join(asked.alias("asked"), ["video_id", "stretch"])
+    meeting = spans.where("seen.first_frame <= asked.last_frame AND asked.first_frame <= seen.last_frame")
+    return meeting.select(*CAR).distinct()
+
+
 def velocities_at(track_log: DataFrame, frames: DataFrame) -> DataFrame:
-    """The points in a table's frames, with corners and velocity, dealt by frame. Only the cars in them are followed."""
-    wanted = lookup(materialize(frames.select(*FRAME).distinct()))
-    present = materialize(car_rows(track_log).join(wanted, FRAME, "left_semi").select(*CAR).distinct())
-    followed = join_groups(track_log, present, CAR)
+    """The points in a table's frames, with corners and velocity, as `deal_frames` leaves them.
+
+    Only the cars around those frames are followed.
+    """
+    wanted = materialize(frames.select(*FRAME).distinct())
+    followed = join_groups(track_log, materialize(_cars_around(track_log, wanted)), CAR)
+    tasks = tasks_for(track_log.sparkSession, followed.count() + wanted.count())
+    points = deal_frames(velocities(followed, *CORNERS).drop("run_no"), tasks)
     # A semi-join would be planned before the deal, and then shuffle the points once more.
-    return deal(velocities(followed, *CORNERS).drop("run_no"), FRAME, followed.count()).join(wanted, FRAME)
+    return points.join(deal_frames(wanted, tasks).hint("shuffle_hash"), [*FRAME, TASK])
 
 
 def passages(track_log: DataFrame) -> DataFrame:

@@ -328,27 +328,30 @@ def fold_series(
     rule: Rule,
     prefer: str | None = None,
     measures: Mapping[str, tuple[str, str]] | None = None,
+    derived: Sequence[Column] = (),
 ) -> DataFrame:
     """Run a `stepwise_rule` over many series, most of them short, and add its outputs to their rows.
 
     Rows that agree in `keys` and `order` count once; the one with the lowest `prefer` stays. `measures` are
     running integer measures over input or output columns, as in `running`. They stay out of the rule's state
     because a count never forgets. Series that fit one block take a single shuffle; the others a `BlockFold`.
+    `derived` are further input columns that follow from the others, and so are added only after that shuffle.
     """
     measures = measures or {}
     sizes = rows.groupBy(*keys).count()
     long_keys = materialize(sizes.where(F.col("count") > 1 << SERIES_BLOCK_BITS).select(*keys))
     if long_keys.isEmpty():
-        return _fold_short_series(rows, keys, order, rule, prefer, measures)
+        return _fold_short_series(rows, keys, order, rule, prefer, measures, derived)
 
     short_rows, long_rows = rows.join(lookup(long_keys), list(keys), "left_anti"), join_groups(rows, long_keys, keys)
     unique = first_per(long_rows, [*keys, *order], prefer) if prefer else long_rows.dropDuplicates([*keys, *order])
     blocks = BlockFold(rule, keys, ["_position"], SERIES_BLOCK_BITS, SERIES_RUN_UP)
-    folded = blocks.run(number_rows(unique, keys, order, "_position"))
+    folded = blocks.run(number_rows(unique.select("*", *derived), keys, order, "_position"))
     if measures:
         integers = {name: (kind, F.col(source).cast("bigint")) for name, (kind, source) in measures.items()}
         folded = running(folded, keys, ["_position"], integers, blocks.block())
-    return _fold_short_series(short_rows, keys, order, rule, prefer, measures).unionByName(folded.drop("_position"))
+    short = _fold_short_series(short_rows, keys, order, rule, prefer, measures, derived)
+    return short.unionByName(folded.drop("_position"))
 
 
 def _fold_short_series(
@@ -358,6 +361,7 @@ def _fold_short_series(
     rule: Rule,
     prefer: str | None,
     measures: Mapping[str, tuple[str, str]],
+    derived: Sequence[Column],
 ) -> DataFrame:
     def fold_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, keys):
@@ -372,6 +376,7 @@ def _fold_short_series(
                 table = table.append_column(name, pa.array(totals))
             yield from table.to_batches()
 
-    schema = _extended(rows, {**rule.outputs, **dict.fromkeys(measures, pa.int64())})
     dealt = rows.repartition(task_count(rows.sparkSession), *keys)
-    return dealt.sortWithinPartitions(*keys, *order, *filter(None, [prefer])).mapInArrow(fold_partition, schema)
+    ordered = dealt.sortWithinPartitions(*keys, *order, *filter(None, [prefer])).select("*", *derived)
+    schema = _extended(ordered, {**rule.outputs, **dict.fromkeys(measures, pa.int64())})
+    return ordered.mapInArrow(fold_partition, schema)

@@ -10,14 +10,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.workspace import materialize, task_count
+from kerbside.workspace import deal, materialize, task_count
 
 FRAME = ["video_id", "frame"]
 BLOCK = ["video_id", "block"]
+TASK = "_task"
 
 COUNTER_BLOCK_BITS = 12
 SORTED_BLOCK_BITS = 16
 
+# Consecutive frames are much alike, so they compress better if 64 of them go to one task.
+DEALT_BLOCK_BITS = 6
+
 Order = Sequence[Column | str]
 Measures = Mapping[str, tuple[str, Column | str]]
 
@@ -34,6 +38,15 @@ def counter_block(counter: Column | str, bits: int = COUNTER_BLOCK_BITS) -> Colu
     return F.shiftright(counter, bits)
 
 
+def deal_frames(rows: DataFrame, tasks: int) -> DataFrame:
+    """Deal whole frames to the tasks, and note each row's in the column `TASK`.
+
+    A grouping whose keys include that column needs no further shuffle, whatever its other keys. Nor does such a join,
+    for which both sides must have been dealt to the same number of tasks.
+    """
+    return deal(rows, ["video_id", counter_block("frame", DEALT_BLOCK_BITS)], tasks, label=TASK)
+
+
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Order, block: Column | None) -> DataFrame:
     if block is not None:
         # Stating the join's null filters here lets both readers of the rows share the shuffles before them.

@@ -1,15 +1,15 @@
 """Boxes that meet in a frame, found by a spatial join."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.boxes import CORNERS, Box, Edges, clamp, edges_iou, hull, intersection, squared_length, touches
 from kerbside.functions.vehicles import is_vehicle, repaired_class
 from kerbside.operators.cars import CAR, boxed_rows, pixel_centre, velocities, velocities_at
 from kerbside.operators.joins import lookup
-from kerbside.operators.ordered import FRAME
+from kerbside.operators.ordered import FRAME, TASK, deal_frames
 from kerbside.operators.staged_tracking import FARTHEST, HALVES_SHARE, ISOLATED_IOU, MERGED_IOU
-from kerbside.workspace import deal, materialize
+from kerbside.workspace import materialize, tasks_for
 
 DUPLICATE_IOU = 0.6
 
@@ -18,6 +18,9 @@ TILE_PIXELS, TILES_PER_SIDE = 512, 16
 
 _PAIR = [*FRAME, "obj_a", "obj_b"]
 
+# The frame sorts fastest, except in rows from `deal_frames`, which arrive in runs of one video.
+_TILE, _DEALT_TILE = ["frame", "video_id", "tile"], [*FRAME, "tile", TASK]
+
 
 def _extent(side: str | None = None) -> Edges:
     """The extent of a tiled row, or of side `a` or `b` of a pair."""
@@ -43,28 +46,38 @@ def _in_first_common_tile() -> Column:
 
 
 def join_touching(
-    left: DataFrame, right: DataFrame, left_extent: Edges | None = None, right_extent: Edges | None = None
+    left: DataFrame,
+    right: DataFrame,
+    left_extent: Edges | None = None,
+    right_extent: Edges | None = None,
+    tasks: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
     """The pairs of rows in one frame whose extents touch, under the aliases `a` and `b`.
 
     Every row is copied to the tiles that it touches, and the tile is part of the join key, so distant boxes
     are never compared. A pair is reported only in its first common tile. Extents default to `Box.tracked`.
+    Given `tasks`, both sides are first dealt to as many by `deal_frames`, and the copies are never shuffled.
+    If `how` is "left", a left row also appears once for each of its tiles in which it has no pair.
     """
-    tracked = Box.tracked().edges()
+    tracked, keys = Box.tracked().edges(), _TILE
+    if tasks:
+        left, right, keys = deal_frames(left, tasks), deal_frames(right, tasks), _DEALT_TILE
     a, b = _tiled(left, left_extent or tracked).alias("a"), _tiled(right, right_extent or tracked).alias("b")
-    # Neither side may be broadcast: the planner does not see how much the copies add. The frame sorts fastest.
-    same_tile = a.join(b.hint("merge"), ["frame", "video_id", "tile"])
-    return same_tile.where(touches(_extent("a"), _extent("b")) & _in_first_common_tile())
+    same_tile = [F.col(f"a.{key}") == F.col(f"b.{key}") for key in keys]
+    # Neither side may be broadcast: the planner does not see how much the copies add.
+    pairs = a.join(b.hint("merge"), [*same_tile, touches(_extent("a"), _extent("b")), _in_first_common_tile()], how)
+    return pairs.drop(*(F.col(f"b.{key}") for key in keys))
 
 
 def _self_join_touching(dealt: DataFrame) -> DataFrame:
-    """The pairs of `join_touching(dealt, dealt)` as structs `a` and `b`, for rows that are dealt by frame.
+    """The pairs of `join_touching(dealt, dealt)` as structs `a` and `b`, for rows from `deal_frames`.
 
-    The join would shuffle every copy again by its tile. Grouping by tile leaves the copies in their tasks.
+    The join would fetch every row once for each side. Grouping by tile reads them once.
     """
-    tiled, tile = _tiled(dealt, Box.tracked().edges()), ["frame", "video_id", "tile"]
+    tiled, tile = _tiled(dealt, Box.tracked().edges()), _DEALT_TILE
     tiles = tiled.groupBy(*tile).agg(F.collect_list(F.struct(*tiled.drop(*tile).columns)).alias("boxes"))
-    same_tile = tiles.withColumn("a", F.explode("boxes")).select(*FRAME, "a", F.explode("boxes").alias("b"))
+    same_tile = tiles.withColumn("a", F.explode("boxes")).select(*FRAME, TASK, "a", F.explode("boxes").alias("b"))
     return same_tile.where(touches(_extent("a"), _extent("b")) & _in_first_common_tile())
 
 
@@ -120,9 +133,9 @@ def _in_frames_of(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(lookup(stored.select(*FRAME)), FRAME, "left_semi")
 
 
-def _halves(track_log: DataFrame) -> DataFrame:
+def _halves(track_log: DataFrame, tasks: int) -> DataFrame:
     """The pairs of vehicle boxes that overlap enough to be one car, with the corners of the box around both."""
-    vehicles = deal(_vehicle_rows(track_log).select(*FRAME, "obj_id", *CORNERS), FRAME).distinct()
+    vehicles = deal_frames(_vehicle_rows(track_log).select(*FRAME, "obj_id", *CORNERS), tasks).distinct()
     a, b = _extent("a"), _extent("b")
     overlapping = intersection(a, b) > HALVES_SHARE * F.greatest(F.least(a.area, b.area), F.lit(0.0))
     around = (corner.cast("int") for corner in hull(Edges.of("a"), Edges.of("b")).columns())
@@ -130,23 +143,36 @@ def _halves(track_log: DataFrame) -> DataFrame:
 
 
 def _isolated(points: DataFrame) -> DataFrame:
-    """Of points that are dealt by frame, those that no other car overlaps much."""
+    """Of points from `deal_frames`, those that no other car overlaps much."""
     in_company = (F.col("a.car_id") != F.col("b.car_id")) & (_pair_iou() >= ISOLATED_IOU)
-    own = (f"a.{name}" for name in points.drop(*FRAME).columns)
-    met = _self_join_touching(points).select(*FRAME, *own, in_company.alias("crowded"))
+    own = (f"a.{name}" for name in points.drop(*FRAME, TASK).columns)
+    met = _self_join_touching(points).select(*FRAME, TASK, *own, in_company.alias("crowded"))
     return met.groupBy(*points.columns).agg(F.max("crowded").alias("crowded")).where("NOT crowded").drop("crowded")
 
 
+def _with_fitting_car(halves: DataFrame, points: DataFrame, tasks: int) -> DataFrame:
+    """The halves with the lowest car among the points whose predicted box fits their union, if any does."""
+    own = Box.tracked()
+    predicted = own._replace(x=own.x + F.col("vx"), y=own.y + F.col("vy")).edges()
+    # MERGED_IOU is above a half, so a box that fits covers the union's centre, which lies in a single tile.
+    centre = Edges(own.x, own.y, own.x, own.y)
+    covered = join_touching(halves, points, centre, predicted, tasks, how="left")
+    fits = edges_iou(Box.tracked("a").edges(), _extent("b")) > MERGED_IOU
+    tried = covered.select(*_PAIR, TASK, *(f"a.{corner}" for corner in CORNERS), "car_id", fits.alias("fits"))
+    # Unlike a grouping, ranking keeps every row of the halves, even where a frame has two boxes of one `obj_id`.
+    ranked = tried.withColumn("rank", F.rank().over(Window.partitionBy(*_PAIR, TASK, *CORNERS).orderBy("car_id")))
+    lowest = F.min(F.when(F.col("fits"), F.col("car_id"))).over(Window.partitionBy(*_PAIR, TASK))
+    return ranked.withColumn("car_id", lowest).where(F.col("rank") == 1).select(*halves.columns, "car_id")
+
+
 def split_boxes(track_log: DataFrame) -> DataFrame:
     """Overlapping vehicle boxes that may be halves of one car, and the isolated car that their union fits."""
-    halves = materialize(_halves(track_log))
+    spark, n_boxes = track_log.sparkSession, boxed_rows(track_log).count()
+    halves = materialize(_halves(track_log, tasks_for(spark, n_boxes)))
     # From here on a point stands in the frame that it predicts.
     predictions = _isolated(velocities_at(track_log, halves.withColumn("frame", F.col("frame") - 1)))
     points = predictions.withColumn("frame", F.col("frame") + 1)
-    own = Box.tracked()
-    predicted = own._replace(x=own.x + F.col("vx"), y=own.y + F.col("vy")).edges()
-    fits = join_touching(halves, points, right_extent=predicted).where(_pair_iou() > MERGED_IOU)
-    return halves.join(fits.groupBy(*_PAIR).agg(F.min("car_id").alias("car_id")), _PAIR, "left")
+    return _with_fitting_car(halves, points, tasks_for(spark, n_boxes + halves.count()))
 
 
 def nearest_to_missing(track_log: DataFrame) -> DataFrame:

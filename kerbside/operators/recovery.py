@@ -17,7 +17,7 @@ from kerbside.functions.vehicles import expiry_frames
 from kerbside.operators.cars import CAR, velocities_at
 from kerbside.operators.joins import with_video
 from kerbside.operators.kinematics import blend_velocity
-from kerbside.operators.ordered import BLOCK, FRAME, counter_block
+from kerbside.operators.ordered import BLOCK, FRAME, TASK, counter_block
 from kerbside.workspace import materialize, task_count
 
 # The search reaches this many pixels around the expected box, or this many times the speed.
@@ -88,7 +88,7 @@ def _search_block(gaps: pa.Table, stills: pa.Table) -> pa.Table:
 def _gaps(track_log: DataFrame, clips: DataFrame, videos: DataFrame) -> DataFrame:
     """The points on a still after which a car can be searched for, up to `last_frame`."""
     filmed = materialize(with_video(clips.select(*FRAME).distinct(), videos, "fps"))
-    points = materialize(velocities_at(track_log, filmed))
+    points = materialize(velocities_at(track_log, filmed).drop(TASK))
     reach = F.sequence(F.col("frame") + 1, F.col("frame") + expiry_frames() + 1)
     ahead = points.join(filmed, FRAME).select(*CAR, F.col("frame").alias("start"), F.explode(reach).alias("frame"))
     # `fps` shows that a frame has a still, and `vx` that the car is back in it.

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.sources.storage import remove
 
@@ -78,14 +79,24 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
-def deal(rows: DataFrame, keys: Sequence[Column | str], n_rows: int | None = None) -> DataFrame:
-    """Shuffle rows by `keys` into tasks of bounded size. They are counted first, unless `n_rows` bounds their number.
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The number of tasks that this many narrow rows need."""
+    busy_cores = min(n_rows // MIN_TASK_ROWS + 1, spark.sparkContext.defaultParallelism)
+    return max(math.ceil(n_rows / MAX_TASK_ROWS), busy_cores)
+
+
+def deal(
+    rows: DataFrame, keys: Sequence[Column | str], tasks: int | None = None, label: str | None = None
+) -> DataFrame:
+    """Shuffle rows by `keys` into tasks of bounded size. They are counted first, unless `tasks` is given.
 
     Spark sizes tasks by compressed bytes, so a task can get more narrow rows than it can hash or sort in memory.
+    `label` names a further column for the number of each row's task.
     """
-    n_rows = rows.count() if n_rows is None else n_rows
-    busy_cores = min(n_rows // MIN_TASK_ROWS + 1, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(max(math.ceil(n_rows / MAX_TASK_ROWS), busy_cores), *keys)
+    tasks = tasks or tasks_for(rows.sparkSession, rows.count())
+    if label is None:
+        return rows.repartition(tasks, *keys)
+    return rows.withColumn(label, F.pmod(F.hash(*keys), F.lit(tasks))).repartitionById(tasks, label)
 
 
 def spread(scan: DataFrame) -> DataFrame:
