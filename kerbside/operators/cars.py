Work out car_occlusion after a single shuffle by frame

Symptom: car_occlusion wrote 359 MB of shuffle and read 524 MB for a track log of 49 MB.
Evidence: Every step stays inside one frame, yet each had its own shuffle: by car and frame for repeats (125 MB), by tile for the self-join (165 MB, read twice), and by car and frame for the worst overlap (69 MB).
Fix: Deal the car rows by frame once, into tasks sized from the row count, and drop repeats, pair the boxes by tile and pick the worst overlap inside those tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 712 -> 484 s, shuffle 4.26 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 503 -> 126 MB; at 6 GB of input CPU 3373 -> 1779 s, shuffle 24.42 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 658 -> 380 s, shuffle 4.11 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 503 -> 122 MB.

@@ -32,10 +32,16 @@ def car_rows(track_log: DataFrame) -> DataFrame:
     return boxed_rows(track_log).where(F.col("car_id") > 0)
 
 
-def car_points(track_log: DataFrame) -> DataFrame:
-    """The corners of each car in each of its frames."""
-    rows = car_rows(track_log).select(*CAR, "frame", "obj_id", *CORNERS)
-    return first_per(rows, [*CAR, "frame"], "obj_id").drop("obj_id")
+def car_points(track_log: DataFrame, by_frame: bool = False) -> DataFrame:
+    """The corners of each car in each of its frames.
+
+    With `by_frame` the one shuffle that this takes is `deal_frames`, so later steps within a frame need no other.
+    """
+    rows, keys = car_rows(track_log).select(*CAR, "frame", "obj_id", *CORNERS), [*CAR, "frame"]
+    if by_frame:
+        # Those steps run in the same tasks, which therefore get half the usual number of rows.
+        rows, keys = deal_frames(rows, tasks_for(rows.sparkSession, 2 * track_log.count())), [*keys, TASK]
+    return first_per(rows, keys, "obj_id").drop("obj_id")
 
 
 def exact_centre() -> list[Column]:

@@ -47,6 +47,11 @@ def deal_frames(rows: DataFrame, tasks: int) -> DataFrame:
     return deal(rows, ["video_id", counter_block("frame", DEALT_BLOCK_BITS)], tasks, label=TASK)
 
 
+def frame_keys(rows: DataFrame) -> list[str]:
+    """The columns to group frames by: with `TASK` if the rows come from `deal_frames`, so that they stay in place."""
+    return [*FRAME, TASK] if TASK in rows.columns else FRAME
+
+
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Order, block: Column | None) -> DataFrame:
     if block is not None:
         # Stating the join's null filters here lets both readers of the rows share the shuffles before them.

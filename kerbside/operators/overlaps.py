@@ -7,7 +7,7 @@ from kerbside.functions.boxes import CORNERS, Box, Edges, clamp, edges_iou, hull
 from kerbside.functions.vehicles import is_vehicle, repaired_class
 from kerbside.operators.cars import CAR, boxed_rows, pixel_centre, velocities, velocities_at
 from kerbside.operators.joins import lookup
-from kerbside.operators.ordered import FRAME, TASK, deal_frames
+from kerbside.operators.ordered import FRAME, TASK, deal_frames, frame_keys
 from kerbside.operators.staged_tracking import FARTHEST, HALVES_SHARE, ISOLATED_IOU, MERGED_IOU
 from kerbside.workspace import materialize, tasks_for
 
@@ -59,7 +59,10 @@ def join_touching(
     are never compared. A pair is reported only in its first common tile. Extents default to `Box.tracked`.
     Given `tasks`, both sides are first dealt to as many by `deal_frames`, and the copies are never shuffled.
     If `how` is "left", a left row also appears once for each of its tiles in which it has no pair.
+    Rows from `deal_frames` that are simply joined with themselves are not shuffled at all.
     """
+    if left is right and TASK in left.columns and how == "inner" and not (left_extent or right_extent):
+        return _self_join_touching(left.where("video_id IS NOT NULL AND frame IS NOT NULL"))
     tracked, keys = Box.tracked().edges(), _TILE
     if tasks:
         left, right, keys = deal_frames(left, tasks), deal_frames(right, tasks), _DEALT_TILE
@@ -97,7 +100,7 @@ def _neighbours(boxes: DataFrame, identity: str) -> DataFrame:
     """
     own, other = F.col(f"a.{identity}"), F.col(f"b.{identity}")
     shared = F.when(own != other, _pair_iou()).otherwise(0.0)
-    return join_touching(boxes, boxes).select(*FRAME, own, other.alias("other"), shared.alias("iou"))
+    return join_touching(boxes, boxes).select(*frame_keys(boxes), own, other.alias("other"), shared.alias("iou"))
 
 
 def vehicle_crowding(detections: DataFrame) -> DataFrame:
@@ -118,7 +121,7 @@ def duplicate_pairs(detections: DataFrame, min_iou: float = DUPLICATE_IOU) -> Da
 def occlusion(points: DataFrame) -> DataFrame:
     """For each of the car points, the other car that overlaps it most, the lowest on ties."""
     ranked = F.struct("iou", (-F.col("other")).alias("rank"))
-    worst = _neighbours(points, "car_id").groupBy(*CAR, "frame").agg(F.max(ranked).alias("worst"))
+    worst = _neighbours(points, "car_id").groupBy(*frame_keys(points), "car_id").agg(F.max(ranked).alias("worst"))
     overlap = F.col("worst.iou")
     other = F.when(overlap > 0, -F.col("worst.rank"))
     return worst.select(*CAR, "frame", overlap.alias("max_iou"), other.alias("other_car_id"))

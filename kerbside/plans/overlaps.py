@@ -19,7 +19,7 @@ def duplicate_boxes(spark: SparkSession, data_dir: str, min_iou: float = overlap
 
 def car_occlusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, for each car and frame, the other car that overlaps it most."""
-    return overlaps.occlusion(car_points(read_table(spark, data_dir, "track_log")))
+    return overlaps.occlusion(car_points(read_table(spark, data_dir, "track_log"), by_frame=True))
 
 
 def split_box_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,3 +95,24 @@ def test_the_points_of_an_endless_feed_are_spread_over_small_tasks(spark, tmp_pa
     tasks = records(cars.velocities_at(track_log, track_log).groupBy(F.spark_partition_id().alias("task")).count())
     assert sum(task.count for task in tasks) == 10_000
     assert max(task.count for task in tasks) <= 2000
+
+
+def test_occlusion_takes_one_shuffle(spark, tmp_path, shuffles):
+    # Cars 2 and 9 overlap car 5 equally, across the corner of four tiles.
+    places = {5: 500, 9: 460, 2: 540, 4: 2000}
+    rows = [box(1, frame, car, x, 500, car_id=car) for frame in range(200) for car, x in places.items()]
+    folder = write_tables(tmp_path, track_log=rows * 2)
+    result = overlaps.car_occlusion(spark, folder)
+    (columns,) = shuffles(result)
+    assert not columns & {"tile", "confidence"}
+    assert_same_rows(result, sql_result(folder, overlaps_sql.CAR_OCCLUSION))
+
+
+def test_occlusion_leaves_out_null_keys_and_takes_a_repeated_car_once(spark, tmp_path):
+    # Made up for the test: cars without a video, frame, `obj_id` or corner, one with two boxes, and empty boxes.
+    rows = [box(*key, 0, 0, car_id=car) for car in (1, 2) for key in ((None, 1, car), (1, None, car), (1, 1, None))]
+    rows += [box(1, 1, 3, 0, 0, car_id=3), box(1, 1, 4, 900, 0, car_id=4), box(1, 1, 5, 0, 0, car_id=4)]
+    rows += [box(1, 1, 6, 0, 0, 0, car_id=6), box(1, 1, 7, 0, 0, -50, -50, car_id=7)]
+    rows += [box(1, 1, 8, 0, 0, car_id=8, x_max=None), box(1, 1, 9, 0, 0, car_id=None)]
+    result = overlaps.car_occlusion(spark, write_tables(tmp_path, track_log=rows * 2))
+    assert_same_rows(result, [(1, car, 1, 0.0, None) for car in (3, 4, 6, 7)])
