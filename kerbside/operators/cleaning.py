Keep merged frames in their tasks in logs_to_turn_counts

Symptom: logs_to_turn_counts wrote and read 165 MB of shuffle for 10 MB of input.
Evidence: Merging already puts each frame in one task, but its checkpoint forgot that, so the boxes were shuffled to drop repeats (26 MB), again to be numbered (20 MB), and line by line for the files (46 MB).
Fix: Store the merged records with their partitioning by frame, and clean the boxes and join each frame's detector lines where they lie.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 673 -> 706 s, shuffle 1.77 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 2232 -> 2053 s, shuffle 10.57 -> 7.09 GB, spill 1.58 -> 2.05 GB, read 0.58 -> 0.58 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 772 -> 839 MB; with hot keys, at 1 GB of input CPU 746 -> 739 s, shuffle 1.77 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -32,12 +32,23 @@ def plausible_detections(detections: DataFrame, videos: DataFrame) -> DataFrame:
     )
 
 
-def renumber_boxes(plausible: DataFrame) -> DataFrame:
-    """Drop repeated rows and give each frame's boxes an `obj_id` from 1, in their given order."""
-    in_frame = Window.partitionBy("video_id", "frame").orderBy("source_obj_id")
-    return plausible.distinct().withColumn("obj_id", F.row_number().over(in_frame))
+def renumber_boxes(plausible: DataFrame, by_frame: bool = False) -> DataFrame:
+    """Drop repeated rows and give each frame's boxes an `obj_id` from 1, in their given order.
 
-
-def clean_detections(detections: DataFrame, videos: DataFrame) -> DataFrame:
+    Where the rows are partitioned `by_frame` already, one task does both. Its sort then finds the repeats too,
+    so that it does not hold every row in hash tables as well.
+    """
+    frame = Window.partitionBy("video_id", "frame")
+    if by_frame:
+        values = plausible.drop("video_id", "frame").columns
+        previous = F.lag(F.struct(*values)).over(frame.orderBy("source_obj_id", *values))
+        marked = plausible.withColumn("repeats", F.struct(*values).eqNullSafe(previous))
+        unique = marked.where("NOT repeats").drop("repeats")
+    else:
+        unique = plausible.distinct()
+    return unique.withColumn("obj_id", F.row_number().over(frame.orderBy("source_obj_id")))
+
+
+def clean_detections(detections: DataFrame, videos: DataFrame, by_frame: bool = False) -> DataFrame:
     """Detections as the trackers take them: plausible, distinct and numbered anew."""
-    return renumber_boxes(plausible_detections(detections, videos))
+    return renumber_boxes(plausible_detections(detections, videos), by_frame)

@@ -16,7 +16,7 @@ from kerbside.functions.boxes import CORNERS
 from kerbside.functions.text import INTEGER, is_blank, matches, spaced, tokens
 from kerbside.operators.ordered import FRAME, counter_block, with_previous
 from kerbside.sources.logs import BOX_LINE_FIELDS
-from kerbside.workspace import materialize
+from kerbside.workspace import materialize, materialize_partitioned
 
 _LOG = ["video_id", "worker"]
 _RECORD = [*_LOG, "header_line"]
@@ -106,12 +106,16 @@ class MergedLogs(NamedTuple):
     quarantine: DataFrame
 
 
-def merge_logs(worker_logs: DataFrame) -> MergedLogs:
-    """Keep the first sound record of each frame, even if it is empty. `obj_id` is a box's position in its record."""
+def merge_logs(worker_logs: DataFrame, by_frame: bool = False) -> MergedLogs:
+    """Keep the first sound record of each frame, even if it is empty. `obj_id` is a box's position in its record.
+
+    With `by_frame` the frames and boxes stay partitioned by frame, so later steps within a frame need no shuffle.
+    """
     pieces = record_pieces(worker_logs)
     box_lines = F.filter("lines", lambda line: line["is_box"])["line_text"]
     parsed = pieces.withColumn("boxes", F.transform(box_lines, tokens).cast("array<array<int>>"))
-    chosen = materialize(_first_per_frame(parsed.where(F.col("fault").isNull()).drop("lines", "fault")))
+    store = materialize_partitioned if by_frame else materialize
+    chosen = store(_first_per_frame(parsed.where(F.col("fault").isNull()).drop("lines", "fault")))
 
     values = {name: F.col("box")[at] for at, name in enumerate(BOX_LINE_FIELDS)}
     obj_id = (F.col("earlier_lines") + F.col("at") + 1).cast("int").alias("obj_id")

@@ -93,15 +93,16 @@ def cells_to_car_search(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def _run_chain(worker_logs: DataFrame, videos: DataFrame, folder: str) -> DataFrame:
     """Merge, clean and track the logs of these videos, write their files, and return their counts."""
-    merged = merge_logs(worker_logs)
+    merged = merge_logs(worker_logs, by_frame=True)
     # These videos have no motion masks, so every box counts as moving.
-    tracks = materialize(track_cars(clean_detections(merged.boxes.withColumn("is_moving", F.lit(1)), videos)))
+    cleaned = clean_detections(merged.boxes.withColumn("is_moving", F.lit(1)), videos, by_frame=True)
+    tracks = materialize(track_cars(cleaned))
     turned = materialize(turns(tracks))
     write_video_table(merged.quarantine, videos, f"{folder}/quarantine/worker_lines", order=["line_no", "worker"])
     logs.write_video_files(
         folder,
         videos,
-        logs.detector_log_file(merged.frames, merged.boxes),
+        logs.joined_by_frame(logs.detector_log_file(merged.frames, merged.boxes)),
         logs.track_rows_file(tracks),
         logs.counter_files(count_cars(_all_moving(tracks), last_frames(merged.frames))),
         logs.turn_file(turned),

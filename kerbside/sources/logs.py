@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.boxes import CORNERS
 from kerbside.functions.text import INTEGER, SPACE, matches, padded, spaced
-from kerbside.sources.named_files import write_logs
+from kerbside.sources.named_files import LOG_BLOCK_BITS, write_logs
 
 DETECTOR_LOG, TRACK_LOG, TRACK_ROWS, TURNS = "detector.log", "out.log", "tracks.csv", "turns.csv"
 COUNTER_FILES = {"cars_total": "cars_total.txt", "cars_matched": "cars_matched.txt"}
@@ -48,6 +48,15 @@ def _files(rows: DataFrame, lines: Mapping[str, Column], position: str, offset:
     return VideoFiles(list(lines), rows.select("video_id", *place, F.inline(F.array(*entries))))
 
 
+def joined_by_frame(files: VideoFiles) -> VideoFiles:
+    """The same files with each frame's lines as one, which shuffles less if the rows are partitioned by frame."""
+    # A frame with very many lines is joined in parts.
+    frames = files.lines.groupBy("video_id", "position", "file", F.shiftright("offset", LOG_BLOCK_BITS))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "line")))["line"]
+    joined = frames.agg(F.min("offset").alias("offset"), F.array_join(in_order, "\n").alias("line"))
+    return VideoFiles(files.names, joined.select(*files.lines.columns))
+
+
 def detector_log_file(headers: DataFrame, boxes: DataFrame) -> VideoFiles:
     """For each frame a header `frame count`, then a line `class x_min y_min x_max y_max confidence` per box."""
     heads = _files(headers, {DETECTOR_LOG: F.concat_ws(" ", padded("frame", 5), padded("box_count", 3))}, "frame")

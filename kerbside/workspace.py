@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kerbside.sources.storage import remove
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 # How many narrow rows a task should hold at most, and how many make it worth using a further idle core.
 MAX_TASK_ROWS, MIN_TASK_ROWS = 500_000, 25_000
@@ -51,6 +52,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_partitioned(rows: DataFrame) -> DataFrame:
+    """`materialize`, such that later steps by the keys of the rows' last shuffle need no other.
+
+    A checkpoint of an adaptive plan forgets its partitioning, so the session does not adapt while this one is made.
+    """
+    settings = rows.sparkSession.conf
+    adaptive = settings.get(ADAPTIVE_SETTING)
+    settings.set(ADAPTIVE_SETTING, "false")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(ADAPTIVE_SETTING, adaptive)
+
+
 def snapshot(rows: DataFrame) -> DataFrame:
     """`materialize` as a Parquet table, for rows that a loop joins with themselves.
 

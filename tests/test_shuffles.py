@@ -1,16 +1,20 @@
-"""Rows are shuffled as seldom and as narrow as the jobs allow, and odd rows come out as they always did."""
+"""Rows are shuffled as seldom and as narrow as the jobs allow, with the right results for odd rows too."""
 
 import re
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside import workspace
 from kerbside.operators import cars, folds, joins
-from kerbside.plans import overlaps, overlaps_sql
-from kerbside.sources.tables import read_table
-from tests.support import assert_same_rows, box, records, sql_result, write_tables
+from kerbside.operators.cleaning import clean_detections
+from kerbside.operators.joins import MAX_BROADCAST_BYTES
+from kerbside.plans import overlaps, overlaps_sql, tracking
+from kerbside.sources import logs
+from kerbside.sources.tables import read_table, read_tables
+from tests.support import assert_same_rows, box, records, sql_result, text_lines, video, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -116,3 +120,52 @@ def test_occlusion_leaves_out_null_keys_and_takes_a_repeated_car_once(spark, tmp
     rows += [box(1, 1, 8, 0, 0, car_id=8, x_max=None), box(1, 1, 9, 0, 0, car_id=None)]
     result = overlaps.car_occlusion(spark, write_tables(tmp_path, track_log=rows * 2))
     assert_same_rows(result, [(1, car, 1, 0.0, None) for car in (3, 4, 6, 7)])
+
+
+def log_lines(worker: int, texts: list[str | None], video_id: int | None = 1) -> list[dict]:
+    return [{"video_id": video_id, "worker": worker, "line_no": at, "line_text": text} for at, text in enumerate(texts)]
+
+
+def test_merged_boxes_are_cleaned_and_printed_without_a_shuffle(spark, tmp_path, monkeypatch, earlier_shuffles):
+    # The videos of one wave fit a broadcast however large the tables are.
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", MAX_BROADCAST_BYTES)
+    folder = write_tables(tmp_path, worker_logs=log_lines(0, ["1 1", "2 10 10 110 70 90"]), videos=[video(1)])
+    assert_same_rows(tracking.logs_to_turn_counts(spark, folder), [(1, 1, 1, 0, 0, 0, 0, 0)])
+    assert sum("x_min" in columns for columns in earlier_shuffles) == 1
+    assert not any(columns & {"source_obj_id", "file"} for columns in earlier_shuffles)
+
+
+def test_the_chain_writes_the_sound_part_of_odd_logs(spark, tmp_path):
+    # Made up for the test: a repeated frame, a null line, a wrong count, an oversized box and lines without a video.
+    car, person, oversized = "2 10 10 110 70 90", "0 300 10 330 70 90", "2 0 0 999 599 90"
+    rows = log_lines(0, ["2 4", oversized, car, person, car, "3 1", None, "4 2", car, "1 0"])
+    rows += log_lines(1, ["2 1", person]) + log_lines(0, [None], 2) + log_lines(0, ["1 1", car], None)
+    folder = write_tables(tmp_path / "in", worker_logs=rows * 2, videos=[video(1), video(2)])
+    counts = tracking.logs_to_turn_counts(spark, folder, str(tmp_path))
+    assert_same_rows(counts, [(1, 4, 2, 0, 0, 0, 0, 0), (2, 0, 0, 0, 0, 0, 0, 0)])
+    assert text_lines(tmp_path / "videos/1/detector.log") == ["    1   0", "    2   4", oversized, car, person, car]
+    assert text_lines(tmp_path / "videos/1/tracks.csv") == ["2, 1, 0, 10, 10, 110, 70", "2, 3, 0, 10, 10, 110, 70"]
+    assert text_lines(tmp_path / "videos/2/detector.log") == []
+
+
+def test_cleaning_by_frame_drops_the_same_repeats(spark, tmp_path):
+    rows = [box(1, frame, obj_id, 0, 0, is_moving=None) for frame in (None, 1, 2) for obj_id in (None, 5, 3)]
+    folder = write_tables(tmp_path, detections=rows * 3, videos=[video(1)] * 2)
+    tables = read_tables(spark, folder, "detections", "videos")
+    expected = clean_detections(*tables).toArrow()
+    assert expected.num_rows == 9
+    assert_same_rows(clean_detections(*tables, by_frame=True), expected)
+
+
+def test_the_lines_of_a_huge_frame_are_joined_in_parts(spark):
+    columns = ("1 AS video_id", "1 AS position", "id AS offset", "'out.log' AS file", "string(id) AS line")
+    files = logs.VideoFiles(["out.log"], spark.range(9999, -1, -1).selectExpr(*columns))
+    parts = [row.line.split("\n") for row in records(logs.joined_by_frame(files).lines.orderBy("offset"))]
+    assert list(map(len, parts)) == [4096, 4096, 1808]
+    assert [line for part in parts for line in part] == list(map(str, range(10_000)))
+
+
+def test_a_failed_partitioned_checkpoint_leaves_the_session_adaptive(spark):
+    with pytest.raises(PySparkException, match="stopped"):
+        workspace.materialize_partitioned(spark.range(1).select(F.raise_error("stopped")))
+    assert spark.conf.get(workspace.ADAPTIVE_SETTING) == "true"
